@@ -1,0 +1,251 @@
+"""Flat tables from nested event annotations.
+
+The input has one row per document: key columns, ``entities`` that group mentions, and ``events`` that group
+triggers and arguments. An argument points at an entity of its own document by 0-based position, so every
+link is followed inside the row and nothing here shuffles. All other columns are carried along as the key.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import bind, or_empty
+from corpusmill.functions.numbers import exceeds
+from corpusmill.functions.text import or_blank
+from corpusmill.operators.rows import unnest
+
+CONFIDENCE_THRESHOLD = 0.5
+SPAN_FIELDS = ("begin_offset", "end_offset", "text", "type", "score", "group_score")
+
+
+def document_keys(documents: DataFrame) -> list[str]:
+    """The columns that identify a document."""
+    return [name for name in documents.columns if name not in ("entities", "events")]
+
+
+def points_at_entity(entity_index: Column) -> Column:
+    """Whether the index is a position in the row's ``entities``."""
+    return F.coalesce((entity_index >= 0) & (entity_index < F.size("entities")), F.lit(False))
+
+
+def mentions_of(entity_index: Column) -> Column:
+    """The mentions of the row's entity at that index; empty if there is no such entity."""
+    return or_empty(F.get("entities", entity_index)["mentions"])
+
+
+def longest_mention_index(mentions: Column) -> Column:
+    """The position of the mention with the longest text, the last on a tie."""
+    lengths = F.transform(mentions, lambda m, i: F.struct(F.length(or_blank(m["text"])), i.alias("position")))
+    return F.array_max(lengths)["position"]
+
+
+def explode_events(documents: DataFrame) -> DataFrame:
+    """One row per ``event`` with its ``event_index`` and its document's ``entities``."""
+    return unnest(documents, [*document_keys(documents), "entities"], "events", "event", "event_index")
+
+
+def flatten_mentions(documents: DataFrame) -> DataFrame:
+    """One row per mention, with its ``entity_index`` and ``mention_index``."""
+    keys = [*document_keys(documents), "entity_index"]
+    mentions = unnest(_explode_entities(documents), keys, "entity.mentions", "mention", "mention_index")
+    return mentions.select(*keys, "mention_index", "mention.*")
+
+
+def canonical_mentions(documents: DataFrame) -> DataFrame:
+    """Each entity's longest mention, which serves as its name, and its number of mentions."""
+    mentions = F.col("entity.mentions")
+    chosen = _explode_entities(documents).where(F.size(mentions) > 0).withColumn(
+        "mention_index", longest_mention_index(mentions)
+    )
+    return chosen.select(
+        *document_keys(documents),
+        "entity_index",
+        "mention_index",
+        *[mentions[F.col("mention_index")][name].alias(name) for name in ("text", "type", "score", "group_score")],
+        F.size(mentions).alias("n_mentions"),
+    )
+
+
+def flatten_events(documents: DataFrame) -> DataFrame:
+    """One row per argument and trigger of each event; the trigger's fields end in ``_event``."""
+    return _arguments_with_triggers(documents).drop("entities")
+
+
+def join_events_entities(documents: DataFrame) -> DataFrame:
+    """:func:`flatten_events` once per mention of the argument's entity, whose fields end in ``_entity``."""
+    flat = _arguments_with_triggers(documents)
+    positions = [*document_keys(documents), "event_index", "argument_index", "trigger_index"]
+    values = [name for name in flat.columns if name not in (*positions, "entities")]
+    mentions = unnest(flat, positions + values, mentions_of(F.col("entity_index")), "mention", "mention_index")
+    return mentions.select(*positions, "mention_index", *values, *_span_columns("mention", "entity"))
+
+
+def unlinked_arguments(documents: DataFrame) -> DataFrame:
+    """The arguments whose index is null, negative or beyond their document's entities."""
+    broken = _explode_arguments(documents).where(~points_at_entity(F.col("argument.entity_index")))
+    return broken.select(*document_keys(documents), "event_index", "argument_index", "argument.*")
+
+
+def confident_items(documents: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """The triggers, mentions and arguments whose confidence exceeds the threshold, at their old indexes."""
+
+    def items(groups: str, kind: str, label: str, confidence: str) -> Column:
+        def describe(item: Column, group_index: Column, item_index: Column) -> Column:
+            is_span = kind != "argument"
+            return F.struct(
+                F.lit(kind).alias("kind"),
+                group_index.alias("group_index"),
+                item_index.alias("item_index"),
+                item[label].alias("label"),
+                (item["text"] if is_span else F.lit(None).cast("string")).alias("text"),
+                (F.lit(None).cast("int") if is_span else item["entity_index"]).alias("entity_index"),
+                item[confidence].alias("confidence"),
+            )
+
+        return map_nested(F.col(groups), describe)
+
+    everything = F.concat(
+        items("events.triggers", "trigger", "type", "group_score"),
+        items("entities.mentions", "mention", "type", "group_score"),
+        items("events.arguments", "argument", "role", "score"),
+    )
+    return documents.select(*document_keys(documents), F.inline(everything)).where(
+        exceeds(F.col("confidence"), threshold)
+    )
+
+
+def ordered_spans(documents: DataFrame) -> DataFrame:
+    """All mention and trigger spans of each document in text order, numbered by ``span_index``.
+
+    On equal offsets mentions come before triggers, and then the order of the input holds.
+    """
+
+    def sortable(groups: str, kind: str) -> Column:
+        return map_nested(
+            F.col(groups),
+            lambda span, group_index, item_index: F.struct(
+                span["begin_offset"].isNull().alias("unplaced"),
+                span["begin_offset"].alias("begin_offset"),
+                F.lit(kind).alias("kind"),
+                group_index.alias("group_index"),
+                item_index.alias("item_index"),
+                span["end_offset"].alias("end_offset"),
+                span["type"].alias("label"),
+            ),
+        )
+
+    keys = document_keys(documents)
+    spans = F.sort_array(F.concat(sortable("entities.mentions", "mention"), sortable("events.triggers", "trigger")))
+    return unnest(documents, keys, spans, "span", "span_index").select(
+        *keys, "span_index", "span.kind", "span.begin_offset", "span.end_offset", "span.label"
+    )
+
+
+def misplaced_spans(documents: DataFrame, text: str) -> DataFrame:
+    """The mentions and triggers whose offsets do not select their own text in the ``text`` column."""
+    spans = map_nested(F.concat(or_empty("entities.mentions"), or_empty("events.triggers")), lambda span, *_: span)
+
+    def misplaced(span: Column) -> Column:
+        selected = F.col(text).substr(span["begin_offset"] + 1, span["end_offset"] - span["begin_offset"])
+        return ~selected.eqNullSafe(span["text"])
+
+    return documents.select(*document_keys(documents.drop(text)), F.inline(F.filter(spans, misplaced)))
+
+
+def compact_events(documents: DataFrame) -> DataFrame:
+    """One row per event and role: the commonest type, the distinct triggers and the role's distinct mentions.
+
+    Events without triggers, and arguments that reach no mention, are left out.
+    """
+    keys = [*document_keys(documents), "event_index"]
+    held = F.transform(
+        "event.arguments",
+        lambda a: F.struct(a["role"].alias("role"), mentions_of(a["entity_index"])["text"].alias("texts")),
+    )
+    events = explode_events(documents).where(F.size("event.triggers") > 0).select(
+        *keys,
+        _commonest(F.col("event.triggers.type")).alias("event_type"),
+        _sorted_set(F.col("event.triggers.text")).alias("triggers"),
+        F.filter(held, lambda h: h["role"].isNotNull() & (F.size(h["texts"]) > 0)).alias("held"),
+    )
+
+    def role_with_mentions(role: Column) -> Column:
+        texts = F.flatten(F.filter("held", lambda h: h["role"] == role)["texts"])
+        return F.struct(role.alias("role"), _sorted_set(texts).alias("mentions"))
+
+    roles = F.transform(F.array_distinct("held.role"), role_with_mentions)
+    return events.select(*keys, "event_type", "triggers", F.inline(roles)).select(
+        *keys, "role", "event_type", "triggers", "mentions"
+    )
+
+
+def pivot_roles(compact: DataFrame) -> DataFrame:
+    """Widen :func:`compact_events` to one row per event and one column of mentions per role found.
+
+    Spark limits the number of roles by ``spark.sql.pivotMaxValues``. A role whose name is already taken,
+    ignoring case, gets underscores appended.
+    """
+    fixed = [name for name in compact.columns if name not in ("role", "mentions")]
+    max_roles = int(compact.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    roles = sorted(row.role for row in compact.select("role").distinct().take(max_roles + 1))
+    if len(roles) > max_roles:
+        raise ValueError(f"more than {max_roles} roles; raise spark.sql.pivotMaxValues or use the long form")
+    by_role = F.map_from_entries(F.collect_list(F.struct("role", "mentions")))
+    taken, columns = {name.lower() for name in fixed} | {""}, []
+    for role in roles:
+        name = role
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(or_empty(F.col("by_role")[role]).alias(name))
+    return compact.groupBy(*fixed).agg(by_role.alias("by_role")).select(*fixed, *columns)
+
+
+def map_nested(groups: Column, describe: Callable[[Column, Column, Column], Column]) -> Column:
+    """``describe(item, group_index, item_index)`` for all items of an array of arrays; null lists are empty."""
+    return F.flatten(
+        F.transform(or_empty(groups), lambda group, g: F.transform(or_empty(group), lambda x, i: describe(x, g, i)))
+    )
+
+
+def _explode_entities(documents: DataFrame) -> DataFrame:
+    return unnest(documents, document_keys(documents), "entities", "entity", "entity_index")
+
+
+def _explode_arguments(documents: DataFrame) -> DataFrame:
+    return unnest(explode_events(documents), ["*"], "event.arguments", "argument", "argument_index")
+
+
+def _arguments_with_triggers(documents: DataFrame) -> DataFrame:
+    return unnest(_explode_arguments(documents), ["*"], "event.triggers", "trigger", "trigger_index").select(
+        *document_keys(documents),
+        "entities",
+        "event_index",
+        "argument_index",
+        "trigger_index",
+        "argument.entity_index",
+        "argument.role",
+        F.col("argument.score").alias("score_argument"),
+        *_span_columns("trigger", "event"),
+    )
+
+
+def _span_columns(span: str, suffix: str) -> list[Column]:
+    return [F.col(span)[name].alias(f"{name}_{suffix}") for name in SPAN_FIELDS]
+
+
+def _sorted_set(values: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact(values)))
+
+
+def _commonest(values: Column) -> Column:
+    """The most frequent non-null element, the one seen first on a tie."""
+
+    def ranked(present: Column) -> Column:
+        return F.transform(
+            F.array_distinct(present),
+            lambda value, i: F.struct(F.size(F.array_remove(present, value)), i, value.alias("value")),
+        )
+
+    return F.array_min(bind(F.array_compact(values), ranked))["value"]

@@ -1,0 +1,93 @@
+"""The three cleaning recipes: for sentiment models, for phrase reports and for topic models.
+
+Each takes documents identified by a unique ``key`` column and keeps every document, also an empty one.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.functions.messages import message_body
+from corpusmill.functions.stemming import stem_tokens
+from corpusmill.functions.text import decode_latin1, remove_tags, remove_urls
+from corpusmill.functions.tokens import drop_numbers, drop_short, find_all, terms, whitespace_tokens, word_tokens
+from corpusmill.operators.frequencies import token_counts
+from corpusmill.operators.lexicon import Lexicon
+from corpusmill.operators.rows import unnest
+
+MIN_WORD_LENGTH = 3
+
+
+def message_bodies(messages: DataFrame) -> DataFrame:
+    """Add ``body``: the Latin-1 ``content`` without header, quoted lines and signature."""
+    return messages.withColumn("body", message_body(decode_latin1("content")))
+
+
+def tokenize(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``(key, mode, pos, token)`` for every token of the whitespace, word and vectorizer tokenizers."""
+    by_mode = F.create_map(
+        F.lit("whitespace"), whitespace_tokens(text),
+        F.lit("word"), word_tokens(F.lower(text), punctuation=True),
+        F.lit("vectorizer"), terms(text),
+    )
+    modes = documents.select(key, F.explode(by_mode).alias("mode", "tokens"))
+    return unnest(modes, [key, "mode"], "tokens", "token", "pos")
+
+
+def sentiment_tokens(documents: DataFrame, key: str, columns: Mapping[str, str], lexicon: Lexicon) -> DataFrame:
+    """Add, for each ``text column: new column``, the words that may carry sentiment.
+
+    Tags, numbers, short tokens and stop words go; negations and auxiliaries on the keep list stay.
+    """
+    words = {
+        target: drop_numbers(drop_short(word_tokens(remove_tags(F.lower(source))), MIN_WORD_LENGTH))
+        for source, target in columns.items()
+    }
+    return lexicon.sentiment_stop_filter.apply(documents.withColumns(words), key, *words)
+
+
+def clean_for_sentiment(documents: DataFrame, key: str, columns: Mapping[str, str], lexicon: Lexicon) -> DataFrame:
+    """Add, for each ``text column: new column``, the stems of its sentiment tokens joined by spaces."""
+    tokenized = sentiment_tokens(documents, key, columns, lexicon)
+    return tokenized.withColumns({name: F.array_join(stem_tokens(name), " ") for name in columns.values()})
+
+
+def stem_table(documents: DataFrame, tokens: Column) -> DataFrame:
+    """Each distinct token with its ``stem``, its ``occurrences`` and the number of forms sharing the stem."""
+    stemmed = token_counts(documents, tokens).withColumn("stem", stem_tokens(F.array("token"))[0])
+    # The suffix rules allow only so many forms of one stem, so these groups are bounded.
+    forms = F.count("*").over(Window.partitionBy("stem"))
+    return stemmed.select("token", "stem", "occurrences", forms.alias("stem_forms"))
+
+
+def lemmatize_lines(documents: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
+    """``(key, lemmas, n_changed)``: the white-space tokens as lemmas, and how many of them changed."""
+    tokens = documents.select(key, whitespace_tokens(text).alias("tokens")).withColumn("lemmas", F.col("tokens"))
+    changed = F.filter("lemmas", lambda lemma, i: lemma != F.col("tokens")[i])
+    return lexicon.lemmatizer.apply_keeping_places(tokens, key, "lemmas").select(
+        key, F.array_join("lemmas", " ").alias("lemmas"), F.size(changed).alias("n_changed")
+    )
+
+
+def letter_words(documents: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
+    """Add ``words``: the runs of ASCII letters outside URLs, lower-cased, without stop words, as lemmas."""
+    # Lower-casing comes second, because it turns a few other letters into ASCII ones.
+    words = F.transform(find_all(remove_urls(text), "[A-Za-z]+"), lambda word: F.lower(word))
+    return _content_lemmas(documents, key, F.array_remove(words, "br"), lexicon)
+
+
+def topic_words(documents: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
+    """Add ``words``: the lower-cased words without tags, digits, short words or stop words, as lemmas."""
+    words = find_all(remove_tags(F.lower(text)), rf"[\p{{L}}_\p{{Nl}}\p{{No}}]{{{MIN_WORD_LENGTH},}}")
+    return _content_lemmas(documents, key, drop_numbers(words), lexicon)
+
+
+def report_words(cleaned: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
+    """Narrow ``words`` for reports: no single letters, and no lemma that is itself a stop word."""
+    return lexicon.stop_filter.apply(cleaned.withColumn("words", drop_short("words", 2)), key, "words")
+
+
+def _content_lemmas(documents: DataFrame, key: str, words: Column, lexicon: Lexicon) -> DataFrame:
+    content = lexicon.stop_filter.apply(documents.withColumn("words", words), key, "words")
+    return lexicon.lemmatizer.apply_keeping_places(content, key, "words")

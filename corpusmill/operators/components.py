@@ -1,0 +1,90 @@
+"""Connected components of an undirected graph."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.operators.joins import Lookup
+from corpusmill.sources.scratch import materialize
+
+CONTRACTION_EDGES = 1_000_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every end of the two-column ``edges``; a component is its smallest node.
+
+    Large-star and small-star steps (Kiveris et al. 2014) turn each component into a star in a number of
+    iterations that grows with the logarithm of its size, not with its diameter. Between the steps each task
+    contracts the edges it holds. No step gathers a node's neighbours, so hubs are safe, and each
+    iteration is stored, so a lost executor costs one step at most.
+    """
+    current = materialize(_contract(edges.toDF("node", "parent")), "edges")
+    while not _is_forest_of_stars(current):
+        current = materialize(_contract(_large_star(current)), "edges")
+        current = materialize(_contract(_small_star(current)), "edges")
+    roots = current.select(F.col("parent").alias("node"), "parent")
+    return current.unionByName(roots).distinct().withColumnRenamed("parent", "component")
+
+
+def describe_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, component_size, degree)`` for a graph that lists each edge once."""
+    stored = materialize(edges, "edges")
+    degrees = stored.select(F.explode(F.array(*stored.columns)).alias("node")).groupBy("node").agg(
+        F.count("*").alias("degree")
+    )
+    members = materialize(connected_components(stored).join(degrees, "node"), "members")
+    sizes = Lookup(members.groupBy("component").agg(F.count("*").alias("component_size")), "component")
+    return sizes.join(members).select("node", "component", "component_size", "degree")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each edge's larger end at the smallest neighbour of its smaller end."""
+    lowest = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("lowest"))
+    moved = Lookup(lowest, "via").join(edges.withColumnRenamed("parent", "via"), "left")
+    return moved.select("node", F.coalesce("lowest", "via").alias("parent")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node, and all its smaller neighbours, at the smallest of them."""
+    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    neighbours = Lookup(lowest, "node").join(edges).where("parent != lowest").select("parent", "lowest")
+    return lowest.union(neighbours).toDF("node", "parent").distinct()
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether no node has two parents, counting a parent as its own."""
+    claims = edges.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
+    return claims.distinct().groupBy("node").count().where("count > 1").isEmpty()
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """Replace each bounded run of edges by stars that connect the same nodes and point at their smallest."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= CONTRACTION_EDGES:
+                yield from _stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield from _stars(pa.Table.from_batches(held))
+
+    return edges.mapInArrow(contract, edges.schema)
+
+
+def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
+    nodes = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks).unique().sort()
+    left, right = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    # A node whose only edge is a loop has to stay as that loop.
+    listed = (root != np.arange(len(nodes))) | (np.bincount(root, minlength=len(nodes)) == 1)
+    return pa.table({"node": nodes.filter(listed), "parent": nodes.take(root[listed])}).to_batches()

@@ -1,0 +1,72 @@
+"""Attaching pronouns and descriptions such as "the company" to the entities they stand for."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.operators.entities import MENTION, scan_spans, with_entities, with_sentences
+from corpusmill.operators.lexicon import Lexicon
+from corpusmill.operators.rows import small_frame
+
+PRONOUN, DESCRIPTION = "pronoun", "description"
+
+# The expressions that can stand for an entity of each type.
+ANAPHORS = {
+    (PRONOUN, "PERSON"): ("he", "him", "his", "himself", "she", "her", "hers", "herself"),
+    (PRONOUN, "ORGANIZATION"): ("it", "its", "itself"),
+    (DESCRIPTION, "ORGANIZATION"): ("the company", "the firm", "the group", "the corporation", "we", "our"),
+    (DESCRIPTION, "LOCATION"): ("the city", "the town"),
+}
+MAX_SENTENCE_DISTANCE = 2
+
+
+def resolve_coreferences(documents: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon) -> DataFrame:
+    """One row per resolved expression, with the entity it stands for and the mention it points back to.
+
+    A description, like a writer's "we", stands for what the document is about: the first entity of its type.
+    Its ``score`` is that entity's share of the type's mentions so far. A pronoun stands for the subject, the
+    first mention of its type, of the latest sentence that has one, at most two sentences back. Its score
+    halves with each sentence in between. Entity indexes are those of :func:`.entities.with_entities`.
+    """
+    names = lexicon.entries(MENTION).select("kind", "entry", "base", "tag", "weight")
+    anaphors = [(kind, word, word, tag, 1.0) for (kind, tag), words in ANAPHORS.items() for word in words]
+    entries = names.unionByName(small_frame(documents.sparkSession, anaphors, names.schema))
+    spans = with_entities(with_sentences(scan_spans(documents, keys, text, entries), keys), keys)
+
+    is_mention = F.col("kind") == MENTION
+    mention = F.when(is_mention, F.struct("begin_offset", "sentence", "entity_index", "canonical"))
+    same_type = Window.partitionBy(*keys, "type").orderBy("begin_offset")
+    tracked = _outside_mentions(spans, keys).withColumns({
+        "topic": F.min(mention).over(same_type),
+        "subject": F.min(mention).over(Window.partitionBy(*keys, "type", "sentence").orderBy("begin_offset")),
+    })
+    on_topic = F.when(is_mention, (F.col("entity_index") == F.col("topic.entity_index")).cast("int"))
+    resolved = tracked.withColumns({"subject": F.max("subject").over(same_type), "share": F.avg(on_topic).over(same_type)})
+
+    distance = F.col("sentence") - F.col("subject.sentence")
+    is_description = F.col("kind") == DESCRIPTION
+    is_near_pronoun = (F.col("kind") == PRONOUN) & (distance <= MAX_SENTENCE_DISTANCE)
+    antecedent = F.when(is_description, F.col("topic")).when(is_near_pronoun, F.col("subject"))
+    return resolved.withColumn("antecedent", antecedent).where(F.col("antecedent").isNotNull()).select(
+        *keys,
+        "begin_offset",
+        "end_offset",
+        F.col("text").alias("mention"),
+        "kind",
+        "type",
+        "antecedent.entity_index",
+        "antecedent.canonical",
+        F.col("antecedent.begin_offset").alias("antecedent_offset"),
+        F.when(is_description, F.col("share")).otherwise(F.pow(0.5, distance)).alias("score"),
+    )
+
+
+def _outside_mentions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mentions, and the other spans that overlap none of them."""
+    is_mention = F.col("kind") == MENTION
+    document = Window.partitionBy(*keys)
+    reach = F.max(F.when(is_mention, F.col("end_offset"))).over(document.orderBy("begin_offset"))
+    upcoming = F.min(F.when(is_mention, F.col("begin_offset"))).over(document.orderBy(F.desc("begin_offset")))
+    overlaps = (reach > F.col("begin_offset")) | (upcoming < F.col("end_offset"))
+    return spans.withColumn("free", is_mention | ~F.coalesce(overlaps, F.lit(False))).where("free").drop("free")

@@ -1,0 +1,89 @@
+"""Entity mentions from name lists and patterns, and their grouping into entities.
+
+Scores are the weights of the rules that matched, not calibrated probabilities.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.functions.text import SPACE, or_blank
+from corpusmill.functions.tokens import ALNUM
+from corpusmill.operators.lexicon import Lexicon
+from corpusmill.operators.spans import find_listed, find_pattern, leftmost_longest
+
+# The kinds of span; the first two are also the names of their lists in a lexicon.
+MENTION, TRIGGER, SENTENCE_END = "name", "trigger", "sentence_end"
+MIN_GROUP_SCORE = 0.01
+
+MONTHS = (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+)
+_WORD_END = f"(?!{ALNUM})"
+_DATE = rf"(?:{'|'.join(MONTHS)}) [0-9]{{1,2}}, [0-9]{{4}}{_WORD_END}"
+_AMOUNT = rf"\$[0-9]++{_WORD_END}(?:[,.][0-9]++{_WORD_END})*+(?: (?:million|billion){_WORD_END})?"
+# The look-ahead rejects most positions on one character, before the costlier look-behind runs.
+_INITIALS = "".join(sorted({month[0] for month in MONTHS}))
+_PATTERNS = rf"(?i)(?=[${_INITIALS}])(?<!{ALNUM}{{1,2}})(?:{_DATE}|{_AMOUNT})|[.!?](?={SPACE})"
+
+
+def scan_spans(documents: DataFrame, keys: Sequence[str], text: str, entries: DataFrame) -> DataFrame:
+    """Find lexicon ``entries``, dates, amounts and sentence ends; spans of one kind never overlap.
+
+    Returns ``(keys, kind, begin_offset, end_offset, text, type, canonical, score)``. Dates and amounts are
+    mentions, and lose only against a listed name of the same extent. Every document ends a sentence, so
+    each has at least one row. Only the spans are shuffled, once, and they stay partitioned by document.
+    """
+    listed = find_listed(documents, keys, F.col(text), entries).select(
+        *keys,
+        "kind",
+        "begin_offset",
+        "text",
+        F.col("tag").alias("type"),
+        F.col("base").alias("canonical"),
+        F.col("weight").alias("score"),
+        F.lit(False).alias("by_pattern"),
+    )
+    matches = find_pattern(documents, keys, F.concat(or_blank(text), F.lit(". ")), _PATTERNS)
+    is_mention = F.length("text") > 1
+    matched = matches.withColumns({
+        "kind": F.when(is_mention, MENTION).otherwise(SENTENCE_END),
+        "type": F.when(F.col("text").startswith("$"), "MONETARY_VALUE").when(is_mention, "DATE"),
+        "canonical": F.lower("text"),
+        "score": F.lit(1.0),
+        "by_pattern": F.lit(True),
+    })
+    candidates = listed.unionByName(matched).withColumn("end_offset", F.col("begin_offset") + F.length("text"))
+    return leftmost_longest(candidates.repartition(*keys), [*keys, "kind"], F.col("by_pattern")).drop("by_pattern")
+
+
+def detect_entities(documents: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon) -> DataFrame:
+    """The mentions of listed names, dates and amounts, with the columns of :func:`scan_spans`."""
+    return scan_spans(documents, keys, text, lexicon.entries(MENTION)).where(F.col("kind") == MENTION)
+
+
+def with_sentences(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the 0-based ``sentence`` in which each span begins."""
+    earlier = Window.partitionBy(*keys).orderBy("begin_offset").rangeBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("sentence", F.count_if(F.col("kind") == SENTENCE_END).over(earlier))
+
+
+def with_entities(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Group a document's mentions of equal type and canonical name.
+
+    Mentions get ``entity_index``, by the entity's first appearance, and ``mention_index`` within it. Their
+    ``group_score`` is 1 for a full name. For an alias it is the alias's weight, raised halfway to 1 if the
+    document also uses the full name.
+    """
+    entity = Window.partitionBy(*keys, "kind", "type", "canonical")
+    is_full_name = F.lower("text") == F.lower("canonical")
+    weight = F.least(F.greatest("score", F.lit(MIN_GROUP_SCORE)), F.lit(1.0))
+    grouped = spans.withColumns({
+        "first_offset": F.min("begin_offset").over(entity),
+        "mention_index": F.row_number().over(entity.orderBy("begin_offset")) - 1,
+        "group_score": F.when(is_full_name, 1.0).when(F.max(is_full_name).over(entity), (1 + weight) / 2).otherwise(weight),
+    })
+    appearance = F.dense_rank().over(Window.partitionBy(*keys, "kind").orderBy("first_offset"))
+    return grouped.withColumn("entity_index", F.when(F.col("kind") == MENTION, appearance - 1)).drop("first_offset")

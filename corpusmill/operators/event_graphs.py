@@ -1,0 +1,164 @@
+"""Node and edge tables from nested event annotations, per document and across documents."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import bind, map_runs, or_empty
+from corpusmill.functions.numbers import exceeds
+from corpusmill.operators.annotations import (
+    CONFIDENCE_THRESHOLD,
+    document_keys,
+    longest_mention_index,
+    map_nested,
+    mentions_of,
+    points_at_entity,
+)
+from corpusmill.operators.rows import unnest
+
+# Scores lie between 0 and 1; these factors turn them into sizes and weights for drawing.
+NODE_SIZE_FACTOR = 10
+EDGE_WEIGHT_FACTOR = 100
+
+
+def compact_edges(documents: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """``(src, dst, role, weight)`` from event ``tr<i>`` to entity ``en<j>`` for each confident argument."""
+    edges = map_nested(
+        _links(threshold),
+        lambda argument, event_index, _: F.struct(
+            _node_id("tr", event_index).alias("src"),
+            _node_id("en", argument["entity_index"]).alias("dst"),
+            argument["role"].alias("role"),
+            (argument["score"] * EDGE_WEIGHT_FACTOR).alias("weight"),
+        ),
+    )
+    return documents.select(*document_keys(documents), F.inline(edges))
+
+
+def compact_nodes(documents: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """``(node_id, kind, tag, label, size)`` for the ends of :func:`compact_edges`, so no node is isolated.
+
+    An event is described by its first trigger and an entity by its longest mention. If that span is missing
+    or not confident, the node stays, without attributes.
+    """
+
+    def node(node_id: Column, kind: str, span: Column) -> Column:
+        return F.struct(node_id.alias("node_id"), F.lit(kind).alias("kind"), span.alias("span"))
+
+    def event_node(links: Column, index: Column) -> Column:
+        first_trigger = F.get(F.col("events")[index]["triggers"], 0)
+        return F.when(F.size(links) > 0, node(_node_id("tr", index), "trigger", first_trigger))
+
+    def entity_node(index: Column) -> Column:
+        return node(_node_id("en", index), "entity", _longest_mention(mentions_of(index)))
+
+    keys = document_keys(documents)
+    nodes = F.concat(
+        F.array_compact(F.transform("links", event_node)),
+        F.transform(F.array_distinct(F.flatten("links")["entity_index"]), entity_node),
+    )
+    attributes = {
+        "kind": F.col("kind"),
+        "tag": F.col("span.type"),
+        "label": F.when(F.col("kind") == "trigger", F.col("span.type")).otherwise(F.col("span.text")),
+        "size": F.col("span.score") * NODE_SIZE_FACTOR,
+    }
+    confident = exceeds(F.col("span.group_score"), threshold)
+    return (
+        documents.withColumn("links", _links(threshold))
+        .select(*keys, F.inline(nodes))
+        .select(*keys, "node_id", *[F.when(confident, value).alias(name) for name, value in attributes.items()])
+    )
+
+
+def full_edges(documents: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """``(src, dst, kind, label, confidence)`` for the confident edges of each document's complete graph.
+
+    Edges run from events to their triggers, from events to entity groups, and from groups to their mentions.
+    """
+
+    def edge(src: Column, dst: Column, kind: str, label: Column, confidence: Column) -> Column:
+        return F.struct(
+            src.alias("src"),
+            dst.alias("dst"),
+            F.lit(kind).alias("kind"),
+            label.alias("label"),
+            confidence.alias("confidence"),
+        )
+
+    def to_spans(groups: str, parent: str, child: str, kind: str) -> Column:
+        return map_nested(
+            F.col(groups),
+            lambda span, g, i: edge(_node_id(parent, g), _node_id(child, g, i), kind, span["text"], span["group_score"]),
+        )
+
+    def to_group(argument: Column, event_index: Column, _: Column) -> Column:
+        index = argument["entity_index"]
+        ends = _node_id("event:", event_index), _node_id("entity_group:", index)
+        return F.when(points_at_entity(index), edge(*ends, "argument", argument["role"], argument["score"]))
+
+    edges = F.concat(
+        to_spans("events.triggers", "event:", "trigger:", "trigger"),
+        to_spans("entities.mentions", "entity_group:", "entity:", "mention"),
+        F.array_compact(map_nested(_links(threshold), to_group)),
+    )
+    return documents.select(*document_keys(documents), F.inline(edges)).where(exceeds(F.col("confidence"), threshold))
+
+
+def full_nodes(edges: DataFrame) -> DataFrame:
+    """``(node_id, kind, label)`` for the ends of :func:`full_edges`; only triggers and mentions have a label."""
+    keys = [name for name in edges.columns if name not in ("src", "dst", "kind", "label", "confidence")]
+    ends = F.array(
+        F.struct(F.col("src").alias("node_id"), F.lit(None).cast("string").alias("label")),
+        F.struct(F.col("dst").alias("node_id"), F.when(F.col("kind") != "argument", F.col("label")).alias("label")),
+    )
+    nodes = edges.select(*keys, F.inline(ends)).distinct()
+    return nodes.select(*keys, "node_id", F.substring_index("node_id", ":", 1).alias("kind"), "label")
+
+
+def entity_network(
+    documents: DataFrame, entity_type: str = "ORGANIZATION", threshold: float = CONFIDENCE_THRESHOLD
+) -> DataFrame:
+    """``(name_a, name_b, n_events, n_documents)`` for the entities that confidently share an event.
+
+    Entities are the same across documents when their longest mentions agree, ignoring case. Names are paired
+    within a single event only, so a company that appears in a third of all documents costs no more than others.
+    """
+
+    def name_of(mention: Column) -> Column:
+        is_named = (mention["type"] == entity_type) & exceeds(mention["group_score"], threshold)
+        return F.when(is_named, F.lower(mention["text"]))
+
+    def participants(links: Column) -> Column:
+        names = F.transform(links, lambda argument: F.get("names", argument["entity_index"]))
+        return F.sort_array(F.array_distinct(F.array_compact(names)))
+
+    keys = document_keys(documents)
+    named = documents.withColumn("names", F.transform("entities.mentions", lambda m: bind(_longest_mention(m), name_of)))
+    events = unnest(named, keys, F.transform(_links(threshold), participants), "parties")
+    firsts = unnest(events, ["*"], "parties", "name_a", "position")
+    pairs = unnest(firsts, [*keys, "name_a"], F.slice("parties", F.col("position") + 2, F.size("parties")), "name_b")
+    return pairs.groupBy(*keys, "name_a", "name_b").count().groupBy("name_a", "name_b").agg(
+        F.sum("count").alias("n_events"), F.count("*").alias("n_documents")
+    )
+
+
+def _links(threshold: float) -> Column:
+    """Per event, its confident arguments; of several for one entity, only the last."""
+
+    def last_per_entity(arguments: Column) -> Column:
+        passing = F.filter(or_empty(arguments), lambda a: a["entity_index"].isNotNull() & exceeds(a["score"], threshold))
+        numbered = F.transform(passing, lambda a, i: F.struct(a["entity_index"].alias("index"), i, a.alias("argument")))
+        return bind(
+            F.sort_array(numbered),
+            lambda ordered: map_runs(ordered, lambda start, n: ordered[start + n - 1]["argument"], field="index"),
+        )
+
+    return F.transform(or_empty("events.arguments"), last_per_entity)
+
+
+def _longest_mention(mentions: Column) -> Column:
+    return F.get(mentions, longest_mention_index(mentions))
+
+
+def _node_id(prefix: str, *indexes: Column) -> Column:
+    return F.concat(F.lit(prefix), F.concat_ws(":", *[index.cast("string") for index in indexes]))

@@ -1,0 +1,92 @@
+"""Business events from trigger words and the entities mentioned beside them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import collect_in_order, map_runs
+from corpusmill.operators.annotations import SPAN_FIELDS, document_keys, explode_events
+from corpusmill.operators.entities import MENTION, TRIGGER, scan_spans, with_entities, with_sentences
+from corpusmill.operators.lexicon import Lexicon
+
+# An entity type's role when the entity comes before the event's first trigger, and when it does not.
+ROLES = {
+    "PERSON": ("ACTOR", "TARGET"),
+    "ORGANIZATION": ("ACTOR", "TARGET"),
+    "LOCATION": ("PLACE", "PLACE"),
+    "DATE": ("DATE", "DATE"),
+    "MONETARY_VALUE": ("AMOUNT", "AMOUNT"),
+}
+
+
+def annotate_events(
+    documents: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon, event_types: Sequence[str] = ()
+) -> DataFrame:
+    """One row of ``(keys, entities, events)`` per document, nested as in :mod:`.annotations`.
+
+    The triggers of one type in one sentence form an event, and the entities mentioned in that sentence are
+    its arguments. ``event_types`` narrows the search; by default every type of the lexicon is found.
+    """
+    entries = lexicon.entries(MENTION, TRIGGER)
+    if event_types:
+        entries = entries.where((F.col("kind") == MENTION) | F.col("tag").isin(*event_types))
+    spans = with_entities(with_sentences(scan_spans(documents, keys, text, entries), keys), keys)
+    collected = _sentences(spans, keys).groupBy(*keys).agg(
+        F.sort_array(F.flatten(F.collect_list("mentions"))).alias("mentions"),
+        F.flatten(collect_in_order(F.col("sentence"), F.col("events"))).alias("events"),
+    )
+
+    def entity(start: Column, count: Column) -> Column:
+        return F.struct(
+            F.col("mentions")[start]["canonical"].alias("canonical"),
+            F.slice("mentions", start + 1, count)["span"].alias("mentions"),
+        )
+
+    return collected.select(*keys, map_runs(F.col("mentions"), entity, "entity_index").alias("entities"), "events")
+
+
+def event_arguments(annotated: DataFrame) -> DataFrame:
+    """One row per event and argument of :func:`annotate_events`; an event without any gets index -1."""
+    arguments = explode_events(annotated).withColumn("argument", F.explode_outer("event.arguments"))
+    trigger = F.col("event.triggers")[0]
+    return arguments.select(
+        *document_keys(annotated),
+        "event_index",
+        F.coalesce("argument.entity_index", F.lit(-1)).alias("entity_index"),
+        trigger["type"].alias("event_type"),
+        trigger["text"].alias("trigger_text"),
+        trigger["begin_offset"].alias("trigger_offset"),
+        F.get("entities", F.col("argument.entity_index"))["canonical"].alias("canonical"),
+        "argument.role",
+    )
+
+
+def _sentences(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each sentence's mentions and events."""
+    span, offset = F.struct(*SPAN_FIELDS), F.col("begin_offset")
+    is_mention = F.col("kind") == MENTION
+    same_entity = Window.partitionBy(*keys, "kind", "type", "canonical").orderBy(offset)
+    is_repeat = F.col("sentence").eqNullSafe(F.lag("sentence").over(same_entity))
+    marked = spans.withColumn("is_party", is_mention & F.col("type").isin(*ROLES) & ~is_repeat)
+    sentences = marked.groupBy(*keys, "sentence").agg(
+        F.collect_list(F.when(is_mention, F.struct("entity_index", span.alias("span"), "canonical"))).alias("mentions"),
+        collect_in_order(F.when(F.col("kind") == TRIGGER, offset), span).alias("triggers"),
+        collect_in_order(F.when(F.col("is_party"), offset), span.withField("entity_index", F.col("entity_index"))).alias("parties"),
+    )
+    by_type = F.transform(F.array_distinct("triggers.type"), lambda kind: F.filter("triggers", lambda t: t["type"] == kind))
+    return sentences.select(*keys, "sentence", "mentions", F.transform(by_type, _event).alias("events"))
+
+
+def _event(triggers: Column) -> Column:
+    roles = F.create_map(*[F.lit(value) for kind, pair in ROLES.items() for value in (kind, list(pair))])
+
+    def argument(party: Column) -> Column:
+        side = (party["begin_offset"] >= triggers[0]["begin_offset"]).cast("int")
+        return F.struct(
+            party["entity_index"].alias("entity_index"),
+            roles[party["type"]][side].alias("role"),
+            party["group_score"].alias("score"),
+        )
+
+    return F.struct(triggers.alias("triggers"), F.transform("parties", argument).alias("arguments"))

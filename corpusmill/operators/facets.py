@@ -1,0 +1,65 @@
+"""Facet counts over documents whose fields are arrays of values."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.operators.ranking import number_rows, top_k_per_group
+from corpusmill.operators.rows import unnest
+
+FACET_SIZE = 25
+
+
+def facet_counts(documents: DataFrame, fields: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """``(field, value, n_documents)``; a document counts once per value, or with its ``weight``."""
+    lists = F.create_map(*[part for field in fields for part in (F.lit(field), F.array_distinct(field))])
+    counted = (F.lit(1) if weight is None else weight).alias("weight")
+    per_field = documents.select(counted, F.explode(lists).alias("field", "values"))
+    values = unnest(per_field, ["field", "weight"], "values", "value")
+    return values.groupBy("field", "value").agg(F.sum("weight").alias("n_documents"))
+
+
+def top_values(counts: DataFrame, total_documents: Column, size: int = FACET_SIZE) -> DataFrame:
+    """The dashboard: each field's ``size`` commonest values, with the document total in every row."""
+    return _dashboard(top_k_per_group(counts, ["field"], _commonest_first(), size), total_documents)
+
+
+def facet_terms(documents: DataFrame, fields: Sequence[str], size: int = FACET_SIZE) -> DataFrame:
+    """The dashboard of a set of documents."""
+    return top_values(facet_counts(documents, fields), _count(documents), size)
+
+
+def commonest_value(documents: DataFrame, field: str) -> str | None:
+    """The value that heads a field's facet, if it has any."""
+    first = facet_counts(documents, [field]).orderBy(*_commonest_first()).first()
+    return first.value if first else None
+
+
+def holding(documents: DataFrame, choices: Sequence[tuple[str, str | None]]) -> DataFrame:
+    """The documents that hold every chosen ``(field, value)``; no document holds None."""
+    for field, value in choices:
+        documents = documents.where(F.array_contains(field, F.lit(value).cast("string")))
+    return documents
+
+
+def drill_down(
+    documents: DataFrame, fields: Sequence[str], choices: Sequence[tuple[str, str | None]], listed: str
+) -> DataFrame:
+    """The dashboard of the documents that hold all choices, plus every value of their ``listed`` column."""
+    kept = holding(documents, choices)
+    names = facet_counts(kept.select(F.array_compact(F.array(listed)).alias(listed)), [listed])
+    listing = _dashboard(number_rows(names, _commonest_first(), "rank", start=1), _count(kept))
+    return facet_terms(kept, fields).unionByName(listing)
+
+
+def _commonest_first() -> list[Column]:
+    return [F.desc("n_documents"), F.asc("value")]
+
+
+def _count(documents: DataFrame) -> Column:
+    return documents.agg(F.count("*")).scalar()
+
+
+def _dashboard(ranked: DataFrame, total: Column) -> DataFrame:
+    return ranked.select("field", F.col("rank").cast("int"), "value", "n_documents", total.alias("total_documents"))

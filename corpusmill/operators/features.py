@@ -1,0 +1,106 @@
+"""Model features from numeric and text columns, fitted on training rows and frozen for all others."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corpusmill.functions.numbers import finite_or_null
+from corpusmill.functions.tokens import terms
+from corpusmill.functions.vectors import zeros
+from corpusmill.operators.vocabulary import commonest_terms, with_term_vector
+from corpusmill.runtime import concurrently
+from corpusmill.sources.storage import Location
+
+
+@dataclass(frozen=True)
+class NumericFeature:
+    """A number whose gaps are filled with the training mean and which is scaled by the training range."""
+
+    column: str
+    mean: float
+    minimum: float
+    maximum: float
+
+    def filled(self) -> Column:
+        return F.coalesce(finite_or_null(F.col(self.column)), F.lit(self.mean))
+
+    def scaled(self) -> Column:
+        """0 at the training minimum and 1 at the maximum; values beyond them are not clipped."""
+        return (self.filled() - self.minimum) / (self.maximum - self.minimum or 1.0)
+
+
+@dataclass(frozen=True)
+class TextFeature:
+    """``width`` flags that say which of ``terms`` a text holds; spare flags stay 0."""
+
+    column: str
+    terms: list[str]
+    width: int
+
+
+def fit_numeric_features(train: DataFrame, columns: Sequence[str]) -> list[NumericFeature]:
+    """Fit all columns in one pass; a column without a finite value gets 0 for each statistic."""
+
+    def statistics(column: str) -> Column:
+        value = finite_or_null(F.col(column))
+        return F.array(*[F.coalesce(statistic(value), F.lit(0.0)) for statistic in (F.avg, F.min, F.max)])
+
+    fitted = train.agg(*map(statistics, columns)).first() if columns else []
+    return [NumericFeature(column, *values) for column, values in zip(columns, fitted)]
+
+
+def fit_text_feature(train: DataFrame, column: str, width: int) -> TextFeature:
+    """Choose the ``width`` terms found in the most training rows."""
+    return TextFeature(column, commonest_terms(train, F.array_distinct(terms(column)), width), width)
+
+
+@dataclass(frozen=True)
+class FeatureModel:
+    """Numeric features followed by the flags of each text feature."""
+
+    numeric: list[NumericFeature]
+    text: list[TextFeature]
+
+    @classmethod
+    def fit(cls, train: DataFrame, numeric: Sequence[str], text_widths: Mapping[str, int]) -> "FeatureModel":
+        numbers, *texts = concurrently(
+            train.sparkSession,
+            partial(fit_numeric_features, train, numeric),
+            *[partial(fit_text_feature, train, column, width) for column, width in text_widths.items()],
+        )
+        return cls(numbers, texts)
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> "FeatureModel":
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(
+            [NumericFeature(**feature) for feature in stored["numeric"]],
+            [TextFeature(**feature) for feature in stored["text"]],
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
+        return cls.from_dict(Location(spark, path).read_json())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the statistics and vocabularies as one new JSON file."""
+        Location(spark, path).write_json(asdict(self))
+
+    @property
+    def width(self) -> int:
+        return len(self.numeric) + sum(feature.width for feature in self.text)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, an array of ``width`` 32-bit numbers."""
+        encoded, parts = rows, [F.array(*[feature.scaled().cast("float") for feature in self.numeric])]
+        for feature in self.text:
+            if feature.terms:
+                name = f"_{feature.column}_flags"
+                encoded = with_term_vector(encoded, name, terms(feature.column), feature.terms, binary=True)
+                parts.append(vector_to_array(F.col(name), "float32"))
+            parts.append(zeros(feature.width - len(feature.terms), "float"))
+        return encoded.select(*rows.columns, F.concat(*parts).alias("features"))

@@ -1,0 +1,84 @@
+"""The most frequent words and phrases of a corpus."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.functions.tokens import ngrams
+from corpusmill.operators.ranking import top_k, top_k_per_group
+from corpusmill.operators.rows import unnest
+
+
+def token_counts(documents: DataFrame, tokens: Column, name: str = "token") -> DataFrame:
+    """Each distinct token, in a column called ``name``, with its ``occurrences``."""
+    return unnest(documents, [], tokens, name).groupBy(name).agg(F.count("*").alias("occurrences"))
+
+
+def top_tokens(documents: DataFrame, tokens: Column, k: int, name: str = "token") -> DataFrame:
+    """The ``k`` commonest tokens as ``(rank, name, occurrences)``, ties in code point order."""
+    counts = token_counts(documents, tokens, name)
+    return top_k(counts, [F.desc("occurrences"), name], k).select("rank", name, "occurrences")
+
+
+def cloud_weights(documents: DataFrame, words: Column, k: int = 100) -> DataFrame:
+    """The ``k`` words of a word cloud, each with a ``weight`` relative to the commonest."""
+    commonest = F.first("occurrences").over(Window.orderBy("rank"))
+    return top_tokens(documents, words, k, "word").withColumn("weight", F.col("occurrences") / commonest)
+
+
+def top_ngrams(documents: DataFrame, tokens: Column, sizes: Sequence[int], k: int) -> DataFrame:
+    """The ``k`` commonest n-grams of each size as ``(size, rank, ngram, occurrences)``, in one pass."""
+    by_size = F.array(*[F.struct(F.lit(n).alias("size"), ngrams(F.col("tokens"), [n]).alias("grams")) for n in sizes])
+    grams = documents.select(tokens.alias("tokens")).select(F.inline(by_size))
+    counts = unnest(grams, ["size"], "grams", "ngram").groupBy("size", "ngram").agg(F.count("*").alias("occurrences"))
+    return _rank_ngrams(counts, "occurrences", k)
+
+
+def approximate_top_ngrams(
+    documents: DataFrame, tokens: Column, max_size: int, k: int, error: float = 0.0001
+) -> DataFrame:
+    """Like :func:`top_ngrams` for sizes 1 to ``max_size``, without shuffling the long tail.
+
+    Each batch of documents reports its own top ``k`` and the n-grams above ``error`` times its occurrences of
+    that size, so at most ``k + 1 / error`` rows per size. What goes unreported adds up to at most ``error``
+    times all occurrences, which therefore bounds how far an ``estimate`` falls short of the true count.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _heavy_ngrams(batch["tokens"], max_size, k, error)
+
+    reported = documents.select(tokens.alias("tokens")).mapInArrow(summarize, "size int, ngram string, count bigint")
+    return _rank_ngrams(reported.groupBy("size", "ngram").agg(F.sum("count").alias("estimate")), "estimate", k)
+
+
+def _rank_ngrams(counts: DataFrame, measure: str, k: int) -> DataFrame:
+    return top_k_per_group(counts, ["size"], [F.desc(measure), "ngram"], k).select("size", "rank", "ngram", measure)
+
+
+def _heavy_ngrams(token_lists: pa.ListArray, max_size: int, k: int, error: float) -> Iterator[pa.RecordBatch]:
+    """Count a batch's n-grams as integers, and spell out only those that are reported."""
+    tokens = token_lists.flatten()
+    codes = tokens.dictionary_encode().indices.to_numpy().astype(np.int64)
+    lengths = token_lists.value_lengths().to_numpy()
+    document_end = np.repeat(np.cumsum(lengths), lengths)
+    starts, gram_ids = np.arange(len(codes)), np.zeros_like(codes)
+    for size in range(1, max_size + 1):
+        fits = starts + size <= document_end[starts]
+        starts = starts[fits]
+        extended = pa.array(gram_ids[fits] * len(codes) + codes[starts + size - 1])
+        gram_ids = extended.dictionary_encode().indices.to_numpy().astype(np.int64)
+        counts = np.bincount(gram_ids)
+        heavy = np.union1d(np.flatnonzero(counts > error * len(starts)), np.argsort(counts)[-k:])
+        example = np.empty_like(counts)
+        example[gram_ids] = starts
+        words = [tokens.take(example[heavy] + offset) for offset in range(size)]
+        yield pa.record_batch({
+            "size": np.full(len(heavy), size, np.int32),
+            "ngram": pc.binary_join_element_wise(*words, " "),
+            "count": counts[heavy],
+        })

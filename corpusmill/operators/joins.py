@@ -1,0 +1,62 @@
+"""Joins against lookup tables, safe both for large tables and for keys that hold most of the rows."""
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
+
+MAX_BYTES_SETTING = "spark.corpusmill.broadcast.maxBytes"
+MAX_ROWS_SETTING = "spark.corpusmill.broadcast.maxRows"
+DEFAULT_MAX_BYTES = 64 << 20
+DEFAULT_MAX_ROWS = 200_000
+HOT_KEYS = 10_000
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table and say whether it is small enough to send to every executor."""
+    limit = int(table.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def collect_if_small(table: DataFrame) -> list[Row] | None:
+    """All rows of a word list or model, or None if it has too many to hold in one process."""
+    limit = int(table.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    rows = table.take(limit + 1)
+    return rows if len(rows) <= limit else None
+
+
+class Lookup:
+    """A table with one row, or a few, per value of ``key``; it is measured once and joined many times."""
+
+    def __init__(self, table: DataFrame, key: str):
+        self._table = table
+        self._key = key
+        self._small = fits_broadcast(table)
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``facts`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        A small table is broadcast. Of a large one, only the rows of the commonest keys are, and just the
+        remaining facts are shuffled; no key among those holds more than one fact in ``HOT_KEYS``.
+        """
+        if self._small:
+            return facts.join(F.broadcast(self._table), self._key, how)
+        commonest = facts.groupBy(F.col(self._key).alias("_hot")).count().orderBy(F.desc("count"))
+        hot_keys = F.broadcast(facts.sparkSession.createDataFrame(commonest.limit(HOT_KEYS).toArrow()))
+        is_hot = F.col(self._key).eqNullSafe(F.col("_hot"))
+        hot_rows = F.broadcast(self._table.join(hot_keys, is_hot, "left_semi"))
+        hot = facts.join(hot_keys, is_hot, "left_semi").join(hot_rows, self._key, how)
+        rest = facts.join(hot_keys, is_hot, "left_anti").join(self._table.hint("merge"), self._key, how)
+        return hot.unionByName(rest)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        extra = F.octet_length(value)
+    elif isinstance(kind, AtomicType):
+        return F.lit(8)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        extra = F.size(value) * 8
+    else:
+        extra = F.octet_length(F.to_json(value))
+    return F.coalesce(extra.cast("long"), F.lit(0)) + 8

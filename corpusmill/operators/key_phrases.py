@@ -1,0 +1,51 @@
+"""Key phrases by the RAKE rule (Rose et al. 2010)."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.functions.tokens import ALNUM, NOT_ALNUM, find_all
+from corpusmill.operators.lexicon import Lexicon
+from corpusmill.operators.rows import unnest
+
+_WORD = f"{ALNUM}++(?:['-]{ALNUM}++)*+"
+_PHRASE = f"{ALNUM}++(?:(?:['-]| ++){ALNUM}++)*+"
+
+
+def detect_key_phrases(documents: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
+    """``(key, begin_offset, end_offset, text, score)`` for each phrase of a lower-case text.
+
+    A phrase is a run of words between stop words and punctuation. Within a document, a word is worth the
+    mean length of the phrases it occurs in, a phrase the sum of its words, and the best phrase scores 1.
+    """
+    # Overwriting stop words with bars of the same length keeps offsets and lets one pattern find phrases.
+    pieces = documents.select(key, find_all(text, f"{_WORD}|{NOT_ALNUM}++").alias("pieces"))
+    marked = lexicon.stop_filter.apply_keeping_places(pieces.withColumn("kept", F.col("pieces")), key, "kept")
+    masked = F.zip_with("kept", "pieces", lambda kept, piece: F.coalesce(kept, F.repeat(F.lit("|"), F.length(piece))))
+    gaps_with_phrases = find_all(F.array_join(masked, ""), rf"\G{NOT_ALNUM}*+{_PHRASE}")
+    phrases = unnest(marked, [key], gaps_with_phrases, "stretch", "phrase_index").select(
+        key,
+        "phrase_index",
+        F.length("stretch").alias("advance"),
+        F.regexp_replace("stretch", f"^{NOT_ALNUM}++", "").alias("text"),
+    ).withColumn("words", F.split("text", " +"))
+
+    # Only a phrase's first word carries its text through the shuffle.
+    words = unnest(phrases, ["*"], "words", "word", "word_index").withColumns(
+        {"n_words": F.size("words"), "text": F.when(F.col("word_index") == 0, F.col("text"))}
+    )
+    whole_phrase = Window.partitionBy(key, "phrase_index").orderBy("word_index").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    valued = (
+        words.withColumn("word_value", F.avg("n_words").over(Window.partitionBy(key, "word")))
+        .withColumn("value", F.sum("word_value").over(whole_phrase))
+        .where(F.col("word_index") == 0)
+    )
+    end = F.sum("advance").over(Window.partitionBy(key).orderBy("phrase_index")).cast("int")
+    return valued.withColumn("end_offset", end).select(
+        key,
+        (F.col("end_offset") - F.length("text")).alias("begin_offset"),
+        "end_offset",
+        "text",
+        (F.col("value") / F.max("value").over(Window.partitionBy(key))).alias("score"),
+    )

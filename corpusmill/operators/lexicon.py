@@ -1,0 +1,79 @@
+"""The hand-kept word lists that steer cleaning and extraction."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corpusmill.operators.rewriting import TokenRewriter
+from corpusmill.sources.tables import read_parquet
+
+# English plural endings, each with the singular ending that it stands for.
+PLURAL_ENDINGS = {
+    "s": "", "ses": "s", "ves": "f", "xes": "x", "zes": "z", "ches": "ch", "shes": "sh", "men": "man", "ies": "y",
+}
+
+
+class Lexicon:
+    """A table of ``(kind, entry, base, tag, weight)`` in which each lower-case entry occurs once per kind.
+
+    ============= ==================================================================
+    ``stop``      words without content
+    ``keep``      stop words that carry sentiment, such as negations
+    ``noun``      known nouns
+    ``irregular`` an irregular plural; ``base`` is its singular
+    ``name``      a name or alias; ``base`` is the full name and ``tag`` its type
+    ``trigger``   words that signal an event; ``tag`` is the event type
+    ``polarity``  a term whose ``weight`` above 0 speaks for a negative review
+    ``topic``     a topic number in decimal; ``base`` is the topic's name
+    ============= ==================================================================
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Lexicon":
+        """The lexicon stored as Parquet at ``path``."""
+        return cls(read_parquet(spark, path, "lexicon"))
+
+    def entries(self, *kinds: str) -> DataFrame:
+        """The rows of the given lists."""
+        return self._table.where(F.col("kind").isin(*kinds))
+
+    @cached_property
+    def stop_filter(self) -> TokenRewriter:
+        """Drops every stop word."""
+        return TokenRewriter.dropping(self.entries("stop").select("entry"))
+
+    @cached_property
+    def sentiment_stop_filter(self) -> TokenRewriter:
+        """Drops the stop words that carry no sentiment."""
+        neutral = self.entries("stop").join(self.entries("keep"), "entry", "left_anti")
+        return TokenRewriter.dropping(neutral.select("entry"))
+
+    @cached_property
+    def lemmatizer(self) -> TokenRewriter:
+        """Replaces plural nouns by their singular."""
+        return TokenRewriter(self.lemma_table().toDF("token", "replacement"))
+
+    def lemma_table(self) -> DataFrame:
+        """Every ``(form, lemma)`` whose lemma, the shortest known noun that it may stand for, differs.
+
+        The forms are made by inflecting the nouns, so the table does not grow with any corpus.
+        """
+        nouns = self.entries("noun").select(F.col("entry").alias("lemma"))
+        irregular = self.entries("irregular").select(F.col("entry").alias("form"), F.col("base").alias("lemma"))
+        lemma = F.col("lemma")
+        plurals = [
+            F.when(lemma.endswith(singular), F.concat(F.left(lemma, F.length(lemma) - len(singular)), F.lit(plural)))
+            for plural, singular in PLURAL_ENDINGS.items()
+        ]
+        regular = nouns.select(F.explode(F.array_compact(F.array(*plurals))).alias("form"), lemma)
+        candidates = (
+            regular.join(irregular, "form", "left_anti")
+            .unionByName(irregular.join(nouns, "lemma", "left_semi"))
+            .unionByName(nouns.withColumn("form", lemma))
+        )
+        shortest = F.min(F.struct(F.length(lemma), lemma))["lemma"]
+        return candidates.groupBy("form").agg(shortest.alias("lemma")).where(F.col("form") != lemma)

@@ -1,0 +1,63 @@
+"""How well predictions agree with the truth."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.functions.numbers import softplus
+from corpusmill.operators.joins import Lookup
+from corpusmill.operators.ranking import number_rows
+from corpusmill.operators.rows import unnest
+
+
+def classification_metrics(scored: DataFrame, groups: Sequence[str], label: str, beta: float = 1) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall, F-beta and log loss per group.
+
+    ``scored`` holds a log-odds ``margin`` and a 0 or 1 ``predicted``. Rows without a label are left out, and
+    a ratio with divisor 0 is null. The F score is named after its beta, as in ``f1``.
+    """
+    actual, found = F.col(label) == 1, F.col("predicted") == 1
+    counts = scored.where(F.col(label).isNotNull()).groupBy(*groups).agg(
+        F.count("*").alias("n"),
+        F.count_if(actual & found).alias("tp"),
+        F.count_if(~actual & found).alias("fp"),
+        F.count_if(actual & ~found).alias("fn"),
+        F.count_if(~actual & ~found).alias("tn"),
+        F.avg(softplus(F.when(actual, -F.col("margin")).otherwise(F.col("margin")))).alias("log_loss"),
+    )
+    n, tp, fp, fn, tn = map(F.col, ("n", "tp", "fp", "fn", "tn"))
+    weighted_hits = (1 + beta**2) * tp
+    return counts.select(
+        *groups, n, tp, fp, fn, tn,
+        F.try_divide(tp + tn, n).alias("accuracy"),
+        F.try_divide(tp, tp + fp).alias("precision_score"),
+        F.try_divide(tp, tp + fn).alias("recall_score"),
+        F.try_divide(weighted_hits, weighted_hits + beta**2 * fn + fp).alias(f"f{beta:g}".replace(".", "_")),
+        "log_loss",
+    )
+
+
+def regression_metrics(scored: DataFrame, groups: Sequence[str], target: str) -> DataFrame:
+    """The root mean squared and mean absolute error of ``predicted`` per group."""
+    error = F.col("predicted") - F.col(target)
+    return scored.where(F.col(target).isNotNull()).groupBy(*groups).agg(
+        F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae")
+    )
+
+
+def rank_correlation(rows: DataFrame, key: str, left: str, right: str) -> DataFrame:
+    """One row of ``n_used`` and Spearman's ``spearman`` over the rows that have both values.
+
+    Tied values share the mean of their ranks. Both columns are ranked in one distributed sort; that shifts
+    the second column's ranks by a constant, which a correlation ignores.
+    """
+    values = unnest(rows.dropna(subset=[left, right]), [key], F.array(left, right), "value", "side")
+    numbered = number_rows(values, ["side", "value", key], "position").withColumn("tie", F.struct("side", "value"))
+    shared_ranks = Lookup(numbered.groupBy("tie").agg(F.avg("position").alias("rank")), "tie")
+    paired = shared_ranks.join(numbered).groupBy(key).agg(
+        *[F.max(F.when(F.col("side") == side, F.col("rank"))).alias(name) for side, name in enumerate("xy")]
+    )
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    clamped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    return paired.agg(F.count("*").alias("n_used"), clamped.alias("spearman"))

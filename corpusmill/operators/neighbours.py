@@ -1,0 +1,140 @@
+"""Approximate nearest neighbours by cosine, through an inverted file of k-means cells."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.operators.ranking import top_k_per_group
+from corpusmill.operators.rows import small_frame, unnest
+from corpusmill.sources.scratch import materialize
+
+MAX_CELLS = 4_096
+SAMPLE_PER_CELL = 32
+KMEANS_ITERATIONS = 8
+CALIBRATION_WORDS = 500
+TILE_ROWS = 2_000
+_MATCHES = "word string, neighbour string, cosine double"
+
+
+def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
+    """``(word, rank, neighbour, cosine)`` for the ``k`` nearest of each ``(word, vector)`` of unit length.
+
+    Each word lives in the cell of its nearest centre and searches only its nearest few cells. How many is
+    measured, not assumed: the exact neighbours of a fixed number of words show what ``recall`` requires.
+    Crowded cells are cut into tiles of bounded size. Every reported cosine is exact.
+    """
+    words = materialize(directions, "directions")
+    n_cells = min(math.isqrt(words.count()) + 1, MAX_CELLS)
+    sample = words.orderBy(F.xxhash64("word"), "word").limit(CALIBRATION_WORDS + n_cells * SAMPLE_PER_CELL).toArrow()
+    if len(sample) < 2:
+        return _best(small_frame(directions.sparkSession, [], _MATCHES), k)
+    centres, sampled_sizes = _fit_centres(_matrix(sample["vector"])[-n_cells * SAMPLE_PER_CELL :], n_cells)
+    cells_for_k = np.searchsorted(np.cumsum(np.sort(sampled_sizes)), k + 1) + 1
+    n_probes = max(_probes_for_recall(words, sample[:CALIBRATION_WORDS], centres, k, recall), int(cells_for_k))
+    placed = materialize(words.withColumn("cells", _nearest_cells(centres, n_probes)), "cells")
+
+    # Of many equal vectors only the first k + 1 can be anyone's neighbours, since ties go by word.
+    residents = top_k_per_group(placed, ["vector"], ["word"], k + 1).select("word", "vector", F.col("cells")[0].alias("cell"))
+    visitors = unnest(placed, ["word", "vector"], "cells", "cell")
+    tiles = ["cell", "row", "column"]
+    # One row per cell, so at most MAX_CELLS.
+    grid = F.broadcast(_tile_counts(visitors, "n_row").join(_tile_counts(residents, "n_column"), "cell"))
+    matches = (
+        _deal(visitors.join(grid, "cell"), one_of="row", all_of="column").groupBy(tiles)
+        .cogroup(_deal(residents.join(grid, "cell"), one_of="column", all_of="row").groupBy(tiles))
+        .applyInArrow(lambda left, right: _closest(left, right.sort_by("word"), k), _MATCHES)
+    )
+    return _best(matches, k)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    ranked = top_k_per_group(matches, ["word"], [F.desc("cosine"), "neighbour"], k)
+    return ranked.select("word", "rank", *matches.columns[1:])
+
+
+def _tile_counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+
+def _deal(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
+    """Give each word one place along one side of its cell's grid of tiles, and every place along the other."""
+    return rows.select(
+        "word",
+        "vector",
+        "cell",
+        F.pmod(F.xxhash64("word"), F.col(f"n_{one_of}")).alias(one_of),
+        F.explode(F.sequence(F.lit(0), F.col(f"n_{all_of}") - 1)).alias(all_of),
+    )
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _similarities(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    for start in range(0, len(vectors), TILE_ROWS):
+        yield vectors[start : start + TILE_ROWS] @ centres.T
+
+
+def _home_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([block.argmax(axis=1) for block in _similarities(vectors, centres)])
+
+
+def _fit_centres(sample: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means on a bounded sample: the centres of the occupied cells and their sample sizes."""
+    centres = sample[:n_cells]
+    for _ in range(KMEANS_ITERATIONS):
+        # A trace of the old centre keeps an empty or perfectly balanced cell from losing its direction.
+        sums = centres * 1e-6
+        np.add.at(sums, _home_cells(sample, centres), sample)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    occupied, sizes = np.unique(_home_cells(sample, centres), return_counts=True)
+    return centres[occupied], sizes
+
+
+def _nearest_cells(centres: np.ndarray, n_probes: int) -> Column:
+    def nearest(vectors: pa.Array) -> pa.Array:
+        blocks = _similarities(_matrix(vectors), centres)
+        cells = np.concatenate([np.argsort(-block, axis=1, kind="stable")[:, :n_probes] for block in blocks])
+        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
+
+    return F.arrow_udf(nearest, "array<int>")("vector")
+
+
+def _probes_for_recall(words: DataFrame, probes: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many cells hold the wanted share of the exact neighbours of ``probes``; takes one pass."""
+
+    def closest_with_depth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        depths = np.argsort(np.argsort(-_matrix(probes["vector"]) @ centres.T, axis=1, kind="stable"), axis=1)
+        for batch in batches:
+            matches = _closest(probes, batch, k)
+            homes = _home_cells(_matrix(batch["vector"]), centres)
+            probe = pc.index_in(matches["word"], probes["word"]).to_numpy()
+            neighbour = pc.index_in(matches["neighbour"], batch["word"]).to_numpy()
+            yield from matches.append_column("depth", pa.array(depths[probe, homes[neighbour]] + 1)).to_batches()
+
+    exact = _best(words.mapInArrow(closest_with_depth, f"{_MATCHES}, depth bigint"), k)
+    return math.ceil(exact.agg(F.percentile("depth", recall)).first()[0])
+
+
+def _closest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
+    """The matches of each query that include its ``k`` nearest candidates other than itself."""
+    if len(queries) and len(candidates):
+        # Rounding makes equal vectors tie exactly, wherever they sit in the matrix product.
+        cosines = (_matrix(queries["vector"]) @ _matrix(candidates["vector"]).T).round(12)
+    else:
+        cosines = np.empty((len(queries), len(candidates)))
+    width = min(k + 1, len(candidates))
+    columns = np.argpartition(-cosines, width - 1, axis=1)[:, :width].ravel()
+    rows = np.repeat(np.arange(len(queries)), width)
+    matches = pa.table({
+        "word": queries["word"].take(rows),
+        "neighbour": candidates["word"].take(columns),
+        "cosine": cosines[rows, columns],
+    })
+    return matches.filter(pc.not_equal(matches["word"], matches["neighbour"]))

@@ -1,0 +1,91 @@
+"""A first look at a table or corpus: shape, missing values, class balance and lengths."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import collect_in_order, or_empty
+from corpusmill.operators.ranking import number_rows, top_k_per_group
+from corpusmill.operators.rows import unnest
+from corpusmill.sources.scratch import materialize
+
+QUARTILES = (0.25, 0.5, 0.75)
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+SKETCH_BITS = 14
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """One row per column with its position, type, the row count and its nulls and NaNs, in one pass."""
+
+    def describe(position: int, name: str, kind: str) -> Column:
+        missing = F.isnull(name) | F.isnan(name) if kind in ("float", "double") else F.isnull(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count_if(missing).alias("n_missing"),
+        )
+
+    columns = [describe(position, name, kind) for position, (name, kind) in enumerate(table.dtypes)]
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def swap_labels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exchange 0 and 1 in the named columns, making the other class the target."""
+    return table.replace({0: 1, 1: 0}, subset=list(columns))
+
+
+def value_counts(table: DataFrame, column: str, count: str = "n_rows") -> DataFrame:
+    """Each non-null value with its number of rows, its ``share`` of them and its ``rank`` from 1."""
+    counts = table.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(count))
+    ranked = number_rows(counts, [F.desc(count), column], "rank", start=1)
+    share = F.col(count) / ranked.agg(F.sum(count)).scalar()
+    return ranked.select(column, count, share.alias("share"), F.col("rank").cast("int"))
+
+
+def describe_lengths(table: DataFrame, length: Column) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact, interpolated quartiles of a length.
+
+    The exact percentile keeps one counter per distinct value, and a corpus has few distinct lengths.
+    """
+    value = F.col("length")
+    quartiles = F.percentile(value, QUARTILES)
+    return table.select(length.cast("long").alias("length")).agg(
+        F.count(value).alias("count"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min"),
+        *[quartiles[i].alias(f"q{i + 1}") for i in range(3)],
+        F.max(value).alias("max"),
+    )
+
+
+def sketch_corpus(documents: DataFrame, group: str, tokens: Column) -> DataFrame:
+    """Per group: ``n_documents``, estimated ``distinct_terms`` and estimated length quartiles.
+
+    One pass fills fixed-size sketches, and only those are shuffled.
+    """
+    occurrences = documents.select(group, tokens.alias("tokens")).select(
+        group, F.size("tokens").cast("long").alias("length"), F.posexplode_outer("tokens").alias("pos", "term")
+    )
+    once_per_document = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("length"))
+    quartiles = F.percentile_approx(once_per_document, QUARTILES)
+    return occurrences.groupBy(group).agg(
+        F.count(once_per_document).alias("n_documents"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", SKETCH_BITS)).alias("distinct_terms"),
+        *[quartiles[i].alias(f"q{i + 1}") for i in range(3)],
+    )
+
+
+def profile_words(documents: DataFrame, group: str, words: str, n_top: int = 10) -> DataFrame:
+    """Per group that has words: ``n_words``, the exact ``n_distinct_words`` and the ``top_words``."""
+    counts = materialize(unnest(documents, [group], words, "word").groupBy(group, "word").count(), "word-counts")
+    totals = counts.groupBy(group).agg(F.sum("count").alias("n_words"), F.count("*").alias("n_distinct_words"))
+    top = (
+        top_k_per_group(counts, [group], [F.desc("count"), "word"], n_top)
+        .groupBy(group)
+        .agg(collect_in_order(F.col("rank"), F.col("word")).alias("top_words"))
+    )
+    return totals.join(top, group, "left").withColumn("top_words", or_empty("top_words"))

@@ -1,0 +1,51 @@
+"""Top-k lists, row numbers and newest-row selection, none of which sends a whole group to one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import constant_array
+from corpusmill.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
+_ROW_BITS = 33
+
+
+def top_k(rows: DataFrame, order: Order, k: int, name: str = "rank", start: int = 1) -> DataFrame:
+    """The first ``k`` rows, numbered from ``start``; only ``k`` rows leave each partition."""
+    return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)) + (start - 1))
+
+
+def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group with their ``rank`` from 1; Spark trims groups before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def row_range(rows: DataFrame, order: Order, start: int, stop: int) -> DataFrame:
+    """The rows whose 0-based ``position`` in the given order is at least ``start`` and below ``stop``."""
+    return top_k(rows, order, stop, "position", start=0).where(F.col("position") >= start)
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
+    """Number any number of rows without gaps; ``order`` must leave no ties.
+
+    The rows are sorted into ranges and stored with their place in the range. Adding the sizes of the
+    earlier ranges, one number per partition, gives the final position.
+    """
+    stored = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "numbered")
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
+    within = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    return stored.withColumn(name, constant_array(list(offsets), "bigint")[partition] + within)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each key's row with the highest ``version``."""
+    newest_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
+    return rows.withColumn("_age", newest_first).where(F.col("_age") == 1).drop("_age")

@@ -1,0 +1,59 @@
+"""Replacing or dropping tokens by a table, in place and in order."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import collect_in_order, or_empty
+from corpusmill.functions.tokens import map_distinct
+from corpusmill.operators.joins import Lookup, collect_if_small
+from corpusmill.operators.rows import unnest
+
+MAX_INLINE_WORDS = 1_000
+
+
+class TokenRewriter:
+    """Applies a table of unique ``(token, replacement)`` rows; a null replacement drops the token.
+
+    The table's size is checked once. A short drop list becomes a set inside the plan, a table that fits in
+    memory is broadcast, and neither shuffles the corpus. A larger table is joined to the exploded tokens.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._dropped = self._shared = self._lookup = None
+        rows = collect_if_small(table.select("token", "replacement"))
+        if rows is None:
+            self._lookup = Lookup(table.withColumn("listed", F.lit(True)), "token")
+        elif len(rows) <= MAX_INLINE_WORDS and all(row.replacement is None for row in rows):
+            self._dropped = sorted(row.token for row in rows)
+        else:
+            self._shared = table.sparkSession.sparkContext.broadcast(dict(rows))
+
+    @classmethod
+    def dropping(cls, words: DataFrame) -> "TokenRewriter":
+        """A rewriter that drops the words of a one-column table."""
+        return cls(words.toDF("token").withColumn("replacement", F.lit(None).cast("string")))
+
+    def apply(self, documents: DataFrame, key: str, *columns: str) -> DataFrame:
+        """Rewrite the token arrays in ``columns``; ``key`` identifies a document."""
+        marked = self.apply_keeping_places(documents, key, *columns)
+        return marked.withColumns({column: F.array_compact(column) for column in columns})
+
+    def apply_keeping_places(self, documents: DataFrame, key: str, *columns: str) -> DataFrame:
+        """Like :meth:`apply`, but a dropped token leaves a null in its place."""
+        if self._lookup is None:
+            return documents.withColumns({column: self._within_row(F.col(column)) for column in columns})
+        for column in columns:
+            documents = self._by_join(documents, key, column)
+        return documents
+
+    def _within_row(self, tokens: Column) -> Column:
+        if self._shared is None:
+            return F.transform(tokens, lambda token: F.when(~token.isin(self._dropped), token))
+        shared = self._shared
+        return map_distinct(tokens, lambda token: shared.value.get(token, token))
+
+    def _by_join(self, documents: DataFrame, key: str, column: str) -> DataFrame:
+        tokens = self._lookup.join(unnest(documents, [key], column, "token", "position"), "left")
+        rewritten = F.when(F.col("listed"), F.col("replacement")).otherwise(F.col("token"))
+        arrays = tokens.groupBy(key).agg(collect_in_order(F.col("position"), rewritten).alias("_rewritten"))
+        return documents.join(arrays, key, "left").withColumn(column, or_empty("_rewritten")).drop("_rewritten")

@@ -1,0 +1,29 @@
+"""Making rows: from arrays, and from short Python lists."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def unnest(
+    frame: DataFrame, keep: Sequence[Column | str], items: Column | str, name: str, position: str | None = None
+) -> DataFrame:
+    """One row per element of ``items``, with the ``keep`` columns and optionally its 0-based position.
+
+    A plain ``explode`` lets the optimizer add a filter on the array's size and push it down, which computes
+    a costly array twice. The outer form with a filter on the position gives the same rows without that.
+    """
+    index = position or "_position"
+    rows = frame.select(*keep, F.posexplode_outer(items).alias(index, name)).where(F.col(index).isNotNull())
+    return rows if position else rows.drop(index)
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A frame of a few rows that lives in the plan, so reading it starts no Python worker."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

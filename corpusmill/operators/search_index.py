@@ -1,0 +1,62 @@
+"""Keeping stored search documents, and their facet counts, current as deliveries come in."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corpusmill.operators.facets import facet_counts, top_values
+from corpusmill.operators.ranking import latest_per_key
+from corpusmill.operators.search import FACET_FIELDS, delivered_documents, document_table, span_texts
+from corpusmill.runtime import cached, concurrently
+from corpusmill.sources.deliveries import RECORD_SCHEMA
+from corpusmill.sources.keyed_table import KeyedTable
+
+# The document total is counted like a facet that every document holds.
+_TOTAL = "_total"
+
+
+class SearchIndex:
+    """The documents of an output location, and the newest valid record of each line and job behind them.
+
+    Because the records are remembered, loads may come in any order and may be repeated: an older or equal
+    record never displaces a newer one. A load writes only the lines that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, titled_plots: DataFrame):
+        self._spark = spark
+        self._titled_plots = titled_plots
+        self._records = KeyedTable(spark, f"{output}/records", ["line_no", "job"], RECORD_SCHEMA)
+        self.documents = document_table(spark, output)
+
+    def load(self, records: DataFrame, before_commit: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+        """Take in valid records; ``before_commit`` is given the touched documents as they were and will be."""
+        with cached(records):
+            lines = records.select("line_no").distinct()
+            newest = latest_per_key(records.unionByName(self._records.read(lines)), ["line_no", "job"], "delivery_id")
+            with cached(newest), cached(delivered_documents(self._titled_plots, newest)) as changed:
+                if before_commit:
+                    before_commit(self.documents.read(lines), changed)
+                concurrently(self._spark, lambda: self.documents.upsert(changed), lambda: self._records.upsert(newest))
+
+
+class FacetCounts:
+    """Stored facet counts that are adjusted by what changed, so the documents are never recounted."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        schema = "field string, value string, n_documents bigint"
+        self._table = KeyedTable(spark, f"{output}/facet_counts", ["field", "value"], schema)
+
+    def replace(self, old: DataFrame, new: DataFrame, load_id: int) -> None:
+        """Count the ``new`` documents in place of the ``old``; repeating the latest load does nothing."""
+        signed = span_texts(old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1))))
+        deltas = facet_counts(signed.withColumn(_TOTAL, F.lit([""])), [*FACET_FIELDS, _TOTAL], F.col("sign"))
+        changes = deltas.where("n_documents != 0")
+        totals = changes.unionByName(self._table.read(changes.select("field", "value"))).groupBy("field", "value")
+        self._table.upsert(totals.agg(F.sum("n_documents").alias("n_documents")), load_id)
+
+    def dashboard(self) -> DataFrame:
+        """The top values of each facet, with the document total."""
+        counts = self._table.read().where("n_documents > 0")
+        is_total = F.col("field") == _TOTAL
+        return top_values(counts.where(~is_total), counts.where(is_total).select("n_documents").scalar())

@@ -1,0 +1,73 @@
+"""The review model: how reviews are labelled, cleaned, encoded and scored."""
+
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corpusmill.functions.numbers import TRAIN, split_of
+from corpusmill.operators.cleaning import clean_for_sentiment
+from corpusmill.operators.features import FeatureModel
+from corpusmill.operators.lexicon import Lexicon
+from corpusmill.operators.linear_models import LinearModel, TermWeights
+from corpusmill.operators.profiling import swap_labels, value_counts
+from corpusmill.sources.scratch import materialize
+from corpusmill.sources.storage import Location
+
+LABEL = "is_negative"
+TEXT_COLUMNS = {"summary": "summary_clean", "review_text": "text_clean"}
+NUMERIC_FEATURES = ("review_time", "log_votes")
+TEXT_FEATURE_WIDTHS = {"summary_clean": 50, "text_clean": 150}
+
+
+def label_reviews(reviews: DataFrame) -> DataFrame:
+    """Add ``split`` and the target ``is_negative``, which is null unless ``is_positive`` is 0 or 1."""
+    positive = F.col("is_positive")
+    return reviews.withColumns({"split": split_of(F.col("review_id")), LABEL: F.when(positive.isin(0, 1), 1 - positive)})
+
+
+def label_counts(reviews: DataFrame) -> DataFrame:
+    """The class balance, with 1 standing for negative reviews."""
+    labels = swap_labels(reviews.select(F.col("is_positive").alias("label")), ["label"])
+    return value_counts(labels, "label", "n_reviews")
+
+
+def clean_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``summary_clean`` and ``text_clean``."""
+    return clean_for_sentiment(reviews, "review_id", TEXT_COLUMNS, lexicon)
+
+
+def prepare_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Label and clean the reviews once, for the several passes that fitting a model takes."""
+    return materialize(clean_reviews(label_reviews(reviews), lexicon).drop(*TEXT_COLUMNS), "reviews")
+
+
+def fit_review_features(prepared: DataFrame, numeric: tuple[str, ...] = NUMERIC_FEATURES) -> FeatureModel:
+    """Fit statistics and vocabularies on the train split of prepared reviews."""
+    return FeatureModel.fit(prepared.where(F.col("split") == TRAIN), numeric, TEXT_FEATURE_WIDTHS)
+
+
+def polarity_model(lexicon: Lexicon) -> TermWeights:
+    """The hand-set linear model of the lexicon."""
+    return TermWeights(lexicon.entries("polarity").select("entry", "weight"))
+
+
+@dataclass(frozen=True)
+class ReviewModel:
+    """Fitted features together with the linear model over them."""
+
+    features: FeatureModel
+    linear: LinearModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ReviewModel":
+        stored = Location(spark, path).read_json()
+        return cls(FeatureModel.from_dict(stored["features"]), LinearModel(**stored["linear"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store statistics, vocabularies and weights as one new JSON file."""
+        Location(spark, path).write_json(asdict(self))
+
+    def with_margin(self, cleaned: DataFrame) -> DataFrame:
+        """Add the linear model's value for each cleaned review."""
+        return self.features.transform(cleaned).withColumn("margin", self.linear.margin()).drop("features")

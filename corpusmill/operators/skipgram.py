@@ -1,0 +1,96 @@
+"""Learning word vectors from sentences (Mikolov et al. 2013)."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import collect_in_order
+from corpusmill.functions.numbers import DEFAULT_SEED, uniform_draw
+from corpusmill.functions.vectors import divide, sum_vectors, zeros
+from corpusmill.operators.frequencies import token_counts
+from corpusmill.operators.joins import Lookup
+from corpusmill.operators.ranking import number_rows
+from corpusmill.operators.rows import small_frame, unnest
+from corpusmill.sources.scratch import materialize
+
+_NO_SENTENCE_LIMIT = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class SkipGram:
+    """The settings of a training run."""
+
+    dimension: int = 100
+    window: int = 5
+    epochs: int = 5
+    learning_rate: float = 0.05
+    min_count: int = 5
+    sampling_threshold: float = 0.0001
+    max_trained_words: int = 500_000
+    seed: int = DEFAULT_SEED
+
+    def frequent_words(self, sentences: DataFrame, tokens: Column) -> DataFrame:
+        """``(word, occurrences, keep_probability)`` for the words that reach ``min_count``.
+
+        A word with a share ``f`` of all tokens is kept with probability ``sqrt(sampling_threshold / f)``.
+        """
+        stored = materialize(token_counts(sentences, tokens, "word"), "word-counts")
+        share = F.col("occurrences") / stored.agg(F.sum("occurrences")).first()[0]
+        probability = F.least(F.sqrt(self.sampling_threshold / share), F.lit(1.0))
+        return stored.where(F.col("occurrences") >= self.min_count).withColumn("keep_probability", probability)
+
+    def draw_tokens(self, sentences: DataFrame, key: str, tokens: Column, words: DataFrame) -> DataFrame:
+        """``(key, pos, word, keep_probability, kept)`` for each occurrence of :meth:`frequent_words`."""
+        probabilities = Lookup(words.select("word", "keep_probability"), "word")
+        kept = uniform_draw(key, "pos", seed=self.seed) < F.col("keep_probability")
+        occurrences = probabilities.join(unnest(sentences, [key], tokens, "word", "pos"))
+        return occurrences.select(key, "pos", "word", "keep_probability", kept.alias("kept"))
+
+    def fit(self, sentences: DataFrame, key: str, tokens: Column) -> DataFrame:
+        """``(word, occurrences, freq_rank, vector)`` for every frequent word.
+
+        MLlib sends its model to all executors, so it trains at most ``max_trained_words`` words. The rarer
+        ones, and any that thinning removed entirely, get the mean vector of the words around them.
+        """
+        words = number_rows(self.frequent_words(sentences, tokens), [F.desc("occurrences"), "word"], "freq_rank", 1)
+        draws = self.draw_tokens(sentences, key, tokens, words.where(F.col("freq_rank") <= self.max_trained_words))
+        vectors = self._train(materialize(thinned_sentences(draws, key), "thinned"))
+        untrained = words.join(vectors, "word", "left_anti").select("word")
+        if not untrained.isEmpty():
+            vectors = vectors.unionByName(self._from_contexts(sentences, tokens, untrained, vectors))
+        vector = F.coalesce("vector", zeros(self.dimension, "float")).alias("vector")
+        return words.join(vectors, "word", "left").select("word", "occurrences", "freq_rank", vector)
+
+    def _train(self, thinned: DataFrame) -> DataFrame:
+        spark = thinned.sparkSession
+        if thinned.isEmpty():
+            return small_frame(spark, [], "word string, vector array<float>")
+        model = Word2Vec(
+            inputCol="words",
+            vectorSize=self.dimension,
+            windowSize=self.window,
+            maxIter=self.epochs,
+            stepSize=self.learning_rate,
+            minCount=1,
+            maxSentenceLength=_NO_SENTENCE_LIMIT,
+            numPartitions=spark.sparkContext.defaultParallelism,
+            seed=self.seed,
+        ).fit(thinned)
+        return materialize(model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32")), "vectors")
+
+    def _from_contexts(self, sentences: DataFrame, tokens: Column, words: DataFrame, trained: DataFrame) -> DataFrame:
+        occurrences = unnest(sentences.select(tokens.alias("tokens")), ["tokens"], "tokens", "centre", "pos")
+        first = F.greatest(F.col("pos") - self.window, F.lit(0))
+        context = F.slice("tokens", first + 1, F.col("pos") + self.window + 1 - first).alias("context")
+        contexts = Lookup(words.toDF("centre"), "centre").join(occurrences.select("centre", context))
+        around = Lookup(trained, "word").join(unnest(contexts, ["centre"], "context", "word"))
+        mean = divide(sum_vectors("vector", self.dimension), F.count("*")).cast("array<float>")
+        return around.groupBy(F.col("centre").alias("word")).agg(mean.alias("vector"))
+
+
+def thinned_sentences(draws: DataFrame, key: str) -> DataFrame:
+    """``(key, words)``: the kept tokens of each sentence that has any, in order."""
+    return draws.where("kept").groupBy(key).agg(collect_in_order(F.col("pos"), F.col("word")).alias("words"))

@@ -1,0 +1,46 @@
+"""Assigning documents to one of many categories from their words."""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.operators.vocabulary import commonest_terms
+
+
+def fit_text_classifier(
+    train: DataFrame, words: str, category: str, max_terms: int = 5_000, penalty: float = 0.0001
+) -> PipelineModel:
+    """Fit multinomial logistic regression on TF-IDF vectors of unit length.
+
+    The result is a plain MLlib pipeline: saving it stores the vocabulary and category names with the weights.
+    """
+    vocabulary = commonest_terms(train, F.col(words), max_terms) or [""]
+    indexer = StringIndexer(inputCol=category, outputCol="_label", stringOrderType="alphabetAsc").fit(train)
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, words, "_counts"),
+        IDF(inputCol="_counts", outputCol="_tfidf"),
+        Normalizer(inputCol="_tfidf", outputCol="_features"),
+        LogisticRegression(
+            family="multinomial",
+            featuresCol="_features",
+            labelCol="_label",
+            predictionCol="_prediction",
+            probabilityCol="_probabilities",
+            rawPredictionCol="_margins",
+            regParam=penalty,
+            standardization=False,
+            maxIter=30,
+            tol=1e-4,
+        ),
+        IndexToString(inputCol="_prediction", outputCol="predicted", labels=indexer.labels),
+    ]
+    return Pipeline(stages=stages).fit(indexer.transform(train))
+
+
+def classify_text(documents: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the most probable category as ``predicted``, and its ``probability``."""
+    probability = F.array_max(vector_to_array(F.col("_probabilities")))
+    return model.transform(documents).select(*documents.columns, "predicted", probability.alias("probability"))

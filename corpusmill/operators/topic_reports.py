@@ -1,0 +1,107 @@
+"""Reports on a topic model given as ``(term, weights)``, where element ``t`` belongs to topic ``t``."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import collect_in_order, constant_array
+from corpusmill.functions.numbers import finite_or_null, is_finite
+from corpusmill.functions.vectors import argmax, dot, sum_vectors
+from corpusmill.operators.lexicon import Lexicon
+from corpusmill.operators.ranking import top_k_per_group
+from corpusmill.operators.rows import unnest
+from corpusmill.operators.word_vectors import WordVectors
+
+QUALITY_TERMS = 20
+
+
+def weight_rows(model: DataFrame) -> DataFrame:
+    """The long form ``(topic, term, weight)`` with the model's other columns, for finite weights only."""
+    others = [name for name in model.columns if name != "weights"]
+    return unnest(model, others, "weights", "weight", "topic").where(is_finite(F.col("weight")))
+
+
+def softmax(model: DataFrame) -> DataFrame:
+    """Turn each topic's log weights into probabilities; a weight that is not finite becomes null.
+
+    Two numbers per topic, its largest weight and the sum relative to that, are all that is collected.
+    """
+    rows = weight_rows(model)
+
+    def per_topic(measure: Column) -> Column:
+        values = dict(rows.groupBy("topic").agg(measure).collect())
+        return constant_array([values.get(topic) for topic in range(max(values, default=-1) + 1)], "double")
+
+    peaks = per_topic(F.max("weight"))
+    sums = per_topic(F.sum(F.exp(F.col("weight") - peaks[F.col("topic")])))
+    return model.withColumn(
+        "weights", F.transform("weights", lambda w, t: F.exp(finite_or_null(w) - F.get(peaks, t)) / F.get(sums, t))
+    )
+
+
+def top_terms(model: DataFrame, k: int) -> DataFrame:
+    """``(topic, rank, term, weight)`` for each topic's ``k`` heaviest terms, ties in code point order."""
+    ranked = top_k_per_group(weight_rows(model), ["topic"], [F.desc("weight"), "term"], k)
+    return ranked.select("topic", "rank", "term", "weight")
+
+
+def term_lists(top: DataFrame) -> DataFrame:
+    """``(topic, terms, weights)`` from rows of ``(topic, term, weight)``, heaviest first."""
+    ordered = collect_in_order(-F.col("weight"), F.struct("term", "weight"))
+    return top.groupBy("topic").agg(ordered["term"].alias("terms"), ordered["weight"].alias("weights"))
+
+
+def with_main_topic(mixtures: DataFrame, top: DataFrame) -> DataFrame:
+    """Add ``main_topic``, the position of the largest of the ``proportions``, and its top ``main_terms``."""
+    # One short list per topic.
+    lists = F.broadcast(term_lists(top).select(F.col("topic").alias("main_topic"), F.col("terms").alias("main_terms")))
+    labelled = mixtures.withColumn("main_topic", argmax("proportions")).join(lists, "main_topic", "left")
+    return labelled.select(*mixtures.columns, "main_topic", "main_terms")
+
+
+def with_topic_names(rows: DataFrame, topic: str, lexicon: Lexicon, name: str = "name") -> DataFrame:
+    """Add the name that people gave the topic, or ``topic <number>``; a null topic has no name."""
+    names = lexicon.entries("topic").select(F.col("entry").alias("_number"), F.col("base").alias(name))
+    number = F.col(topic).cast("string")
+    named = rows.join(names, number == F.col("_number"), "left").drop("_number")
+    return named.withColumn(name, F.coalesce(name, F.concat(F.lit("topic "), number)))
+
+
+def topic_uniqueness(top: DataFrame) -> DataFrame:
+    """``(topic, top_terms, uniqueness)``: the mean of 1 over the topics sharing a term (Nan et al. 2019)."""
+    return _with_exclusivity(top).groupBy("topic").agg(
+        collect_in_order(F.col("rank"), F.col("term")).alias("top_terms"), F.avg("exclusivity").alias("uniqueness")
+    )
+
+
+def topic_quality(top: DataFrame, vectors: WordVectors) -> DataFrame:
+    """Uniqueness and embedding coherence (Ding et al. 2018) per topic, and their means over the model.
+
+    Coherence is the mean cosine over all pairs of top terms. For ``n`` unit vectors with sum ``s`` that is
+    ``(s.s - n) / (n (n - 1))``, so no pair is ever formed.
+    """
+    n = F.col("n_known")
+    terms = _with_exclusivity(top).join(vectors.directions(), F.col("term") == F.col("word"), "left")
+    topics = terms.groupBy("topic").agg(
+        F.avg("exclusivity").alias("uniqueness"),
+        F.count("vector").cast("int").alias("n_known"),
+        sum_vectors("vector", vectors.dimension).alias("sum"),
+    )
+    scored = topics.withColumn("coherence", F.try_divide(dot("sum", "sum") - n, n * (n - 1))).drop("sum")
+    all_topics = Window.partitionBy()
+    return scored.withColumns({f"model_{name}": F.avg(name).over(all_topics) for name in ("uniqueness", "coherence")})
+
+
+def topic_matrix(proportions: DataFrame, row: str, topics: Sequence[int], threshold: float = 0.0) -> DataFrame:
+    """Pivot ``(row, topic, proportion)`` to one ``topic_<n>`` column per topic.
+
+    A cell is the mean of its proportions above the threshold, and null if there is none.
+    """
+    listed = F.when(F.col("proportion") > threshold, F.col("proportion"))
+    matrix = proportions.groupBy(row).pivot("topic", list(topics)).agg(F.avg(listed))
+    return matrix.toDF(row, *[f"topic_{topic}" for topic in topics])
+
+
+def _with_exclusivity(top: DataFrame) -> DataFrame:
+    return top.withColumn("exclusivity", 1 / F.count("*").over(Window.partitionBy("term")))

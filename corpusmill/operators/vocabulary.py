@@ -1,0 +1,100 @@
+"""Vocabularies and the bag-of-words weightings built on them."""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpusmill.functions.tokens import count_terms
+from corpusmill.operators.frequencies import token_counts
+from corpusmill.operators.joins import Lookup
+from corpusmill.operators.ranking import number_rows
+from corpusmill.operators.rows import unnest
+
+
+def term_statistics(documents: DataFrame, tokens: Column) -> DataFrame:
+    """``(term, term_count, doc_count)``, from one aggregation that is combined before its shuffle."""
+    listed = documents.select(tokens.alias("tokens")).select("tokens", F.array_distinct("tokens").alias("distinct"))
+    both = unnest(listed, [F.size("tokens").alias("n_tokens")], F.concat("tokens", "distinct"), "term", "position")
+    is_occurrence = F.col("position") < F.col("n_tokens")
+    return both.groupBy("term").agg(
+        F.count_if(is_occurrence).alias("term_count"), F.count_if(~is_occurrence).alias("doc_count")
+    )
+
+
+def fit_vocabulary(
+    documents: DataFrame,
+    tokens: Column,
+    max_terms: int | None = None,
+    min_documents: int = 1,
+    max_document_share: float = 1.0,
+) -> DataFrame:
+    """Fit ``(term, term_id, term_count, doc_count, idf)``, with ids in code point order.
+
+    The inclusive bounds on the number of documents apply first; then the ``max_terms`` commonest terms are
+    kept. ``idf`` is ``ln((N + 1) / (doc_count + 1)) + 1``, where N also counts documents without terms.
+    """
+    n_documents = documents.count()
+    max_documents = int(Fraction(str(max_document_share)) * n_documents)
+    kept = term_statistics(documents, tokens).where(F.col("doc_count").between(min_documents, max_documents))
+    if max_terms is None:
+        numbered = number_rows(kept, ["term"], "term_id")
+    else:
+        capped = kept.orderBy(F.desc("term_count"), "term").limit(max_terms)
+        numbered = capped.withColumn("term_id", F.row_number().over(Window.orderBy("term")) - 1)
+    idf = F.log((n_documents + 1) / (F.col("doc_count") + 1)) + 1
+    return numbered.select("term", "term_id", "term_count", "doc_count", idf.alias("idf"))
+
+
+def commonest_terms(documents: DataFrame, tokens: Column, max_terms: int) -> list[str]:
+    """The ``max_terms`` tokens with the most occurrences, listed in code point order."""
+    commonest = token_counts(documents, tokens).orderBy(F.desc("occurrences"), "token").take(max_terms)
+    return sorted(row.token for row in commonest)
+
+
+def count_known_terms(documents: DataFrame, key: str, tokens: Column, vocabulary: DataFrame) -> DataFrame:
+    """``(key, term, term_id, idf, term_count)`` for each document and vocabulary term in it."""
+    counts = unnest(documents, [key], count_terms(tokens), "entry").select(key, "entry.*")
+    known = Lookup(vocabulary.select("term", "term_id", "idf"), "term").join(counts)
+    return known.select(key, "term", "term_id", "idf", "term_count")
+
+
+def weigh_terms(documents: DataFrame, key: str, tokens: Column, vocabulary: DataFrame) -> DataFrame:
+    """Encode documents in long form as binary, count, TF and TF-IDF vectors; unknown terms are skipped.
+
+    TF and TF-IDF are scaled to Euclidean length 1 per document.
+    """
+
+    def unit_length(weight: Column) -> Column:
+        return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
+
+    count = F.col("term_count")
+    return count_known_terms(documents, key, tokens, vocabulary).select(
+        key,
+        "term",
+        "term_id",
+        F.lit(1).alias("present"),
+        count,
+        unit_length(count).alias("tf"),
+        "idf",
+        unit_length(count * F.col("idf")).alias("tfidf"),
+    )
+
+
+def with_term_vector(
+    documents: DataFrame, name: str, tokens: Column, terms: Sequence[str], binary: bool = False
+) -> DataFrame:
+    """Add a sparse MLlib vector of counts, or of flags, over a short list of terms, without a shuffle."""
+    # MLlib refuses an empty vocabulary; the empty string matches no token.
+    model = CountVectorizerModel.from_vocabulary(list(terms) or [""], "_tokens", name, binary=binary)
+    return model.transform(documents.withColumn("_tokens", tokens)).drop("_tokens")
+
+
+def with_count_arrays(documents: DataFrame, tokens: Column, terms: Sequence[str]) -> DataFrame:
+    """Add a sparse count vector as plain arrays: ascending ``term_ids`` and 32-bit ``term_counts``."""
+    parts = F.unwrap_udt("_vector")
+    return with_term_vector(documents, "_vector", tokens, terms).withColumns(
+        {"term_ids": parts["indices"], "term_counts": parts["values"].cast("array<float>")}
+    ).drop("_vector")

@@ -1,0 +1,109 @@
+"""Using a table of ``(word, vector)``: lookups, document means, similarity and a 2-D map."""
+
+from functools import cached_property
+
+import numpy as np
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusmill.functions.arrays import constant_array
+from corpusmill.functions.tokens import character_ngrams
+from corpusmill.functions.vectors import cosine, divide, dot, is_complete, norm, sum_vectors, unit, zeros
+from corpusmill.operators.joins import Lookup
+from corpusmill.operators.metrics import rank_correlation
+from corpusmill.operators.rows import unnest
+from corpusmill.runtime import cached
+from corpusmill.sources.scratch import materialize
+
+SUBWORD_SIZES = range(3, 7)
+# Cosines are rounded before ranking, so that equal ones tie whatever their last bits are.
+COSINE_DECIMALS = 9
+
+
+class WordVectors:
+    """The rows of a vector table that hold exactly ``dimension`` finite numbers; each word occurs once."""
+
+    def __init__(self, table: DataFrame, dimension: int):
+        self.table = table.where(is_complete(F.col("vector"), dimension))
+        self.dimension = dimension
+
+    @cached_property
+    def _by_word(self) -> Lookup:
+        return Lookup(self.table.select("word", "vector"), "word")
+
+    def directions(self) -> DataFrame:
+        """``(word, vector)`` at unit length, without the zero vectors, which have no direction."""
+        return self.table.where(norm("vector") > 0).select("word", unit("vector").alias("vector"))
+
+    def look_up(self, words: DataFrame) -> DataFrame:
+        """Add ``known`` and ``vector`` to rows with a ``word``; unknown words get zeros."""
+        found = self._by_word.join(words, "left")
+        vector = F.coalesce("vector", zeros(self.dimension, "float"))
+        return found.select(*words.columns, F.col("vector").isNotNull().alias("known"), vector.alias("vector"))
+
+    def document_means(self, documents: DataFrame, key: str, tokens: Column) -> DataFrame:
+        """``(key, n_words, n_known, vector)``: the mean over all tokens, an unknown one counting as zeros."""
+        occurrences = self._by_word.join(documents.select(key, F.explode_outer(tokens).alias("word")), "left")
+        sums = occurrences.groupBy(key).agg(
+            F.count("word").alias("n_words"),
+            F.count("vector").alias("n_known"),
+            sum_vectors("vector", self.dimension).alias("vector"),
+        )
+        return sums.withColumn("vector", divide("vector", F.col("n_words")))
+
+    def estimate_unknown(self, words: DataFrame) -> DataFrame:
+        """``(word, n_grams, n_known_grams, vector)`` for those of the distinct ``words`` that have no vector.
+
+        A character n-gram stands for the mean of the known words that contain it, and an unknown word for
+        the mean of its known n-grams.
+        """
+        grams = character_ngrams(F.col("word"), SUBWORD_SIZES)
+        wanted = materialize(unnest(words.join(self.table, "word", "left_anti"), ["word"], grams, "gram"), "grams")
+        offered = Lookup(wanted.select("gram").distinct(), "gram").join(
+            unnest(self.table, ["vector"], grams, "gram"), "left_semi"
+        )
+        gram_means = offered.groupBy("gram").agg(self._mean().alias("vector"))
+        return Lookup(materialize(gram_means, "gram-vectors"), "gram").join(wanted, "left").groupBy("word").agg(
+            F.count("*").cast("int").alias("n_grams"),
+            F.count("vector").cast("int").alias("n_known_grams"),
+            self._mean().alias("vector"),
+        )
+
+    def pair_cosines(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``cosine`` of the lower-cased ``word1`` and ``word2``; null if either has no direction."""
+        joined = pairs
+        for side in ("1", "2"):
+            keyed = joined.withColumn("word", F.lower(f"word{side}"))
+            joined = self._by_word.join(keyed, "left").withColumnRenamed("vector", f"vector{side}")
+        return joined.select(*pairs.columns, cosine("vector1", "vector2").alias("cosine"))
+
+    def evaluate(self, pairs: DataFrame) -> DataFrame:
+        """``(n_pairs, n_used, spearman)``: how well cosines rank the pairs like their ``human_score``."""
+        scored = self.pair_cosines(pairs).withColumn("cosine", F.round("cosine", COSINE_DECIMALS))
+        correlation = rank_correlation(materialize(scored, "cosines"), "pair_id", "cosine", "human_score")
+        return correlation.select(pairs.agg(F.count("*")).scalar().alias("n_pairs"), "n_used", "spearman")
+
+    def project(self) -> DataFrame:
+        """Add ``x`` and ``y``, the first two principal components of the vectors at unit length.
+
+        Each axis points so that its largest element is positive, which makes the map repeatable.
+        """
+        units = self.table.withColumn("vector", unit("vector"))
+        with cached(units.select("vector")) as vectors:
+            count, centre = vectors.agg(F.count("*"), self._mean()).first()
+            if count < 2:
+                axes = np.zeros((2, self.dimension))
+            else:
+                features = vectors.select(array_to_vector(F.col("vector")).alias("features"))
+                axes = PCA(k=2, inputCol="features").fit(features).pc.toArray().T
+
+        def coordinate(axis: np.ndarray) -> Column:
+            signed = axis * np.sign(axis[np.abs(axis).argmax()])
+            return dot("vector", constant_array(signed.tolist(), "double")) - float(signed @ centre)
+
+        return units.withColumns(dict(zip("xy", map(coordinate, axes))))
+
+    def _mean(self) -> Column:
+        return divide(sum_vectors("vector", self.dimension), F.count("vector"))

@@ -1,0 +1,33 @@
+"""Running Spark actions: the session, scoped caching and concurrent submission."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+
+
+def get_session(name: str) -> SparkSession:
+    """The active session, or a new one; master, memory and partitions come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).getOrCreate()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the actions inside the block; lost partitions are recomputed from lineage."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Submit independent Spark actions together, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

@@ -1,0 +1,44 @@
+"""Intermediate data in the cluster's shared folder, where it outlives any executor."""
+
+import tempfile
+from collections.abc import Sequence
+from functools import lru_cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from corpusmill.sources.storage import Location, unique_name
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach and that lasts until the application ends."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{unique_name(label)}"
+
+
+def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``frame`` as a new Parquet table and return that table."""
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute ``frame`` once and cut its lineage; later reads prune columns and know the true size."""
+    return store(frame, scratch_path(frame.sparkSession, label))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names; only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="corpusmill-"))
+    return context.getCheckpointDir()
+
+
+@lru_cache(maxsize=16)
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return str(Location(spark, parent).make_temporary_folder("corpusmill"))

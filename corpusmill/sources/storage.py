@@ -1,0 +1,85 @@
+"""Small file operations of the application itself, on any file system that Spark is set up for."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder; ``str(location)`` is its full URI and ``location / name`` a path below it."""
+
+    def __init__(self, spark: SparkSession, path: "str | Location"):
+        self.spark = spark
+        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def require_new(self) -> "Location":
+        """This location, provided that nothing is stored there yet."""
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+        return self
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder, without those that Spark treats as hidden."""
+        listing = self._files.listStatus(self._path) if self.exists() else []
+        found = (status.getPath().getName() for status in listing)
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def make_temporary_folder(self, label: str) -> "Location":
+        """A new, uniquely named folder below this one, which is removed when the application ends."""
+        folder = self / unique_name(label)
+        folder.make_folder()
+        self._files.deleteOnExit(folder._path)
+        return folder
+
+    def pending(self) -> "Location":
+        """A hidden, unused sibling in which to prepare this location's content."""
+        return Location(self.spark, self._path.getParent().toString()) / unique_name("_pending")
+
+    def rename_to(self, target: "Location") -> None:
+        if not self._files.rename(self._path, target.require_new()._path):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def read_json(self) -> Any:
+        stream = self._files.open(self._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value, indent=1).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
+        pending = self.pending()
+        stream = self._files.create(pending._path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        pending.rename_to(self)
+
+
+def unique_name(label: str) -> str:
+    """A file name that no other run will choose."""
+    return f"{label}-{uuid.uuid4().hex}"
