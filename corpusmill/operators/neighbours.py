@@ -64,9 +64,7 @@ def _tile_counts(rows: DataFrame, name: str) -> DataFrame:
 def _deal(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
     """Give each word one place along one side of its cell's grid of tiles, and every place along the other."""
     return rows.select(
-        "word",
-        "vector",
-        "cell",
+        *[F.col(name).alias(name) for name in ("word", "vector", "cell")],
         F.pmod(F.xxhash64("word"), F.col(f"n_{one_of}")).alias(one_of),
         F.explode(F.sequence(F.lit(0), F.col(f"n_{all_of}") - 1)).alias(all_of),
     )

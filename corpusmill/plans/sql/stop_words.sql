@@ -1,0 +1 @@
+SELECT entry FROM lexicon WHERE kind = 'stop'

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 _QUOTING = {
     "quote": '"',
     "escape": '"',
+    # Left at its default, this option makes the reader swallow NUL characters.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
