@@ -7,7 +7,6 @@ messages were dropped as too short.
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.operators.cleaning import message_bodies, topic_words
-from corpusmill.operators.joins import collect_if_small
 from corpusmill.operators.lexicon import Lexicon
 from corpusmill.operators.rows import small_frame
 from corpusmill.operators.topic_corpus import VOCABULARY_SIZE, TopicCorpus
@@ -47,10 +46,8 @@ def publish_corpus(spark: SparkSession, corpus: TopicCorpus, output: str) -> str
 def read_corpus(spark: SparkSession, output: str) -> TopicCorpus:
     """The current corpus of an output location, provided that its vectors were made for its vocabulary."""
     folder = published(spark, output)
-    rows = collect_if_small(read_vocabulary(spark, f"{folder}/vocabulary.txt").select("term_id", "term"))
-    if rows is None:
-        raise ValueError(f"the vocabulary in {folder} is too large to train on; prepare a smaller one")
     length = Location(spark, f"{folder}/summary.json").read_json()["vector_length"]
-    if length != len(rows):
-        raise ValueError(f"the vectors in {folder} have length {length}, but the vocabulary has {len(rows)} terms")
-    return TopicCorpus([row.term for row in sorted(rows)], read_shards(spark, f"{folder}/vectors", "message_id"))
+    rows = read_vocabulary(spark, f"{folder}/vocabulary.txt").orderBy("term_id").take(length + 1)
+    if len(rows) != length:
+        raise ValueError(f"the vectors in {folder} have length {length}, which is not the size of the vocabulary")
+    return TopicCorpus([row.term for row in rows], read_shards(spark, f"{folder}/vectors", "message_id"))

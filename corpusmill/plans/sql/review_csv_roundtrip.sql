@@ -1,6 +1,6 @@
 SELECT * REPLACE (
     nullif(review_text, '') AS review_text,
     nullif(summary, '') AS summary,
-    nullif(log_votes, 'NaN'::DOUBLE) AS log_votes
+    if(isnan(log_votes), NULL, log_votes) AS log_votes
 )
 FROM reviews

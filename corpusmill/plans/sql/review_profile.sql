@@ -6,6 +6,6 @@ SELECT
     count(*) AS n_rows,
     count(*) - unnest([
         count(review_id), count(review_text), count(summary), count(verified), count(review_time),
-        count(nullif(log_votes, 'NaN'::DOUBLE)), count(is_positive)
+        count(if(isnan(log_votes), NULL, log_votes)), count(is_positive)
     ]) AS n_missing
 FROM reviews

@@ -9,7 +9,6 @@ from corpusmill.functions.tokens import terms
 from corpusmill.jobs import message_topics, topic_corpus, topic_model
 from corpusmill.operators import topic_reports
 from corpusmill.operators.ranking import number_rows
-from corpusmill.operators.rows import unnest
 from corpusmill.operators.topic_corpus import TopicCorpus
 from corpusmill.operators.topic_inference import TopicTable
 from corpusmill.operators.topic_training import TopicTrainer, compare_topic_counts
@@ -94,7 +93,7 @@ def topic_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infer_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every plot's proportion of every topic of the given model."""
-    return _plot_topics(spark, sf_dir).select("line_no", "topic", "n_tokens", "proportion")
+    return _plot_topics(spark, sf_dir).select("line_no", "topic", "n_tokens", "proportion").dropna(subset="topic")
 
 
 def doc_topic_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def doc_topic_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _plot_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = TopicTable(topic_reports.softmax(read_table(spark, sf_dir, "topic_weights")))
     mixtures = model.infer(plots_of(spark, sf_dir), ["line_no", "movie_id"], terms("plot"))
-    rows = unnest(mixtures, ["line_no", "movie_id", "n_tokens"], "proportions", "proportion", "position")
+    rows = mixtures.select("*", F.posexplode_outer("proportions").alias("position", "proportion"))
     return rows.withColumn("topic", constant_array(model.topics, "int")[F.col("position")])
 
 
