@@ -1,5 +1,8 @@
 """Joins against lookup tables, safe both for large tables and for keys that hold most of the rows."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
@@ -50,6 +53,17 @@ class Lookup:
         return hot.unionByName(rest)
 
 
+def within_key_ranges(rows: DataFrame, key: str, width: int = 100_000, max_ranges: int = 50) -> Column:
+    """A filter that keeps at least the integer keys of ``rows``, for the other side of a join with them.
+
+    If the keys lie in a few ranges, the filter reaches that side's Parquet scan and skips most of it.
+    """
+    ranges = rows.groupBy(F.floor(F.col(key) / width)).agg(F.min(key), F.max(key)).take(max_ranges + 1)
+    if len(ranges) > max_ranges:
+        return F.lit(True)
+    return reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges], F.lit(False))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, (StringType, BinaryType)):
         extra = F.octet_length(value)

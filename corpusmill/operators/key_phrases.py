@@ -22,17 +22,18 @@ def detect_key_phrases(documents: DataFrame, key: str, text: str, lexicon: Lexic
     marked = lexicon.stop_filter.apply_keeping_places(pieces.withColumn("kept", F.col("pieces")), key, "kept")
     masked = F.zip_with("kept", "pieces", lambda kept, piece: F.coalesce(kept, F.repeat(F.lit("|"), F.length(piece))))
     gaps_with_phrases = find_all(F.array_join(masked, ""), rf"\G{NOT_ALNUM}*+{_PHRASE}")
-    phrases = unnest(marked, [key], gaps_with_phrases, "stretch", "phrase_index").select(
+    # The only shuffle: every window below is within a document.
+    stretches = marked.select(key, gaps_with_phrases.alias("stretches")).repartition(key)
+    phrases = unnest(stretches, [key], "stretches", "stretch", "phrase_index").select(
         key,
         "phrase_index",
         F.length("stretch").alias("advance"),
         F.regexp_replace("stretch", f"^{NOT_ALNUM}++", "").alias("text"),
-    ).withColumn("words", F.split("text", " +"))
-
-    # Only a phrase's first word carries its text through the shuffle.
-    words = unnest(phrases, ["*"], "words", "word", "word_index").withColumns(
-        {"n_words": F.size("words"), "text": F.when(F.col("word_index") == 0, F.col("text"))}
     )
+
+    # Only a phrase's first word carries its text through the sorts.
+    words = unnest(phrases.withColumn("words", F.split("text", " +")), ["*"], "words", "word", "word_index")
+    words = words.withColumns({"n_words": F.size("words"), "text": F.when(F.col("word_index") == 0, F.col("text"))})
     whole_phrase = Window.partitionBy(key, "phrase_index").orderBy("word_index").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators.facets import facet_counts, top_values
+from corpusmill.operators.joins import within_key_ranges
 from corpusmill.operators.ranking import latest_per_key
 from corpusmill.operators.search import FACET_FIELDS, delivered_documents, document_table, span_texts
 from corpusmill.runtime import cached, concurrently
 from corpusmill.sources.deliveries import RECORD_SCHEMA
 from corpusmill.sources.keyed_table import KeyedTable
 
+_RECORD_KEYS = ["line_no", "job"]
 # The document total is counted like a facet that every document holds.
 _TOTAL = "_total"
 
@@ -26,17 +28,18 @@ class SearchIndex:
     def __init__(self, spark: SparkSession, output: str, titled_plots: DataFrame):
         self._spark = spark
         self._titled_plots = titled_plots
-        self._records = KeyedTable(spark, f"{output}/records", ["line_no", "job"], RECORD_SCHEMA)
+        self._records = KeyedTable(spark, f"{output}/records", _RECORD_KEYS, RECORD_SCHEMA)
         self.documents = document_table(spark, output)
 
     def load(self, records: DataFrame, before_commit: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
         """Take in valid records; ``before_commit`` is given the touched documents as they were and will be."""
-        with cached(records):
-            lines = records.select("line_no").distinct()
-            newest = latest_per_key(records.unionByName(self._records.read(lines)), ["line_no", "job"], "delivery_id")
-            with cached(newest), cached(delivered_documents(self._titled_plots, newest)) as changed:
+        with cached(latest_per_key(records, _RECORD_KEYS, "delivery_id")) as incoming:
+            lines, nearby = incoming.select("line_no"), within_key_ranges(incoming, "line_no")
+            remembered = self._records.read_matching(lines).where(nearby)
+            newest = latest_per_key(incoming.unionByName(remembered), _RECORD_KEYS, "delivery_id")
+            with cached(newest), cached(delivered_documents(self._titled_plots.where(nearby), newest)) as changed:
                 if before_commit:
-                    before_commit(self.documents.read(lines), changed)
+                    before_commit(self.documents.read_matching(lines).where(nearby), changed)
                 concurrently(self._spark, lambda: self.documents.upsert(changed), lambda: self._records.upsert(newest))
 
 
@@ -51,9 +54,9 @@ class FacetCounts:
         """Count the ``new`` documents in place of the ``old``; repeating the latest load does nothing."""
         signed = span_texts(old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1))))
         deltas = facet_counts(signed.withColumn(_TOTAL, F.lit([""])), [*FACET_FIELDS, _TOTAL], F.col("sign"))
-        changes = deltas.where("n_documents != 0")
-        totals = changes.unionByName(self._table.read(changes.select("field", "value"))).groupBy("field", "value")
-        self._table.upsert(totals.agg(F.sum("n_documents").alias("n_documents")), load_id)
+        with cached(deltas.where("n_documents != 0")) as changes:
+            both = changes.unionByName(self._table.read_matching(changes.select("field", "value")))
+            self._table.upsert(both.groupBy("field", "value").agg(F.sum("n_documents").alias("n_documents")), load_id)
 
     def dashboard(self) -> DataFrame:
         """The top values of each facet, with the document total."""

@@ -30,16 +30,20 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._max_parts = max_parts
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which holds key columns."""
-        return self._combine(self._versions.latest().get("parts", []), matching)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combine(self._parts())
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, which holds some or all of the key columns."""
+        return self._newest(self._stack(self._parts()).join(keys, keys.columns, "left_semi"))
 
     def fetch(self, *key) -> DataFrame:
         """The row with this key, if there is one; the filter reaches the Parquet scans."""
-        rows = self.read()
+        rows = self._stack(self._parts())
         for name, value in zip(self._keys, key, strict=True):
             rows = rows.where(F.col(name) == value)
-        return rows
+        return self._newest(rows)
 
     def upsert(self, load: DataFrame, load_id: int | None = None) -> None:
         """Add ``load``, which has one row per key; repeating the latest ``load_id`` does nothing."""
@@ -60,19 +64,23 @@ class KeyedTable:
         rows.select(self._schema.names).sortWithinPartitions(self._keys).write.parquet(str(folder))
         return {"folder": name, "bytes": folder.size()}
 
-    def _combine(self, parts: list[dict], matching: DataFrame | None = None) -> DataFrame:
+    def _parts(self) -> list[dict]:
+        return self._versions.latest().get("parts", [])
+
+    def _stack(self, parts: list[dict]) -> DataFrame:
+        """All rows of the parts, hidden ones included, with their ``_part`` number."""
         reader = self._spark.read.schema(self._schema)
-        frames = [reader.parquet(str(self._versions.root / part["folder"])) for part in parts]
-        if not frames:
-            return small_frame(self._spark, [], self._schema)
-        if matching is not None:
-            frames = [frame.join(matching, matching.columns, "left_semi") for frame in frames]
-        oldest, *newer = frames
-        if not newer:
-            return oldest
-        changes = reduce(
-            DataFrame.unionByName, (frame.withColumn("_part", F.lit(i)) for i, frame in enumerate(newer))
-        )
-        unchanged = oldest.join(changes, self._keys, "left_anti")
-        changed = latest_per_key(changes, self._keys, "_part").drop("_part")
-        return unchanged.unionByName(changed).select(self._schema.names)
+        frames = [reader.parquet(f"{self._versions.root}/{part['folder']}") for part in parts]
+        numbered = enumerate(frames or [small_frame(self._spark, [], self._schema)])
+        return reduce(DataFrame.union, [frame.withColumn("_part", F.lit(number)) for number, frame in numbered])
+
+    def _newest(self, stacked: DataFrame) -> DataFrame:
+        return latest_per_key(stacked, self._keys, "_part").select(self._schema.names)
+
+    def _combine(self, parts: list[dict]) -> DataFrame:
+        """The visible rows. The oldest part, usually the largest, is only filtered by the others' keys."""
+        oldest = self._stack(parts[:1])
+        if len(parts) < 2:
+            return oldest.drop("_part")
+        changes = self._stack(parts[1:])
+        return self._newest(changes).unionByName(oldest.join(changes, self._keys, "left_anti").drop("_part"))
