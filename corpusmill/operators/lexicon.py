@@ -2,17 +2,23 @@
 
 from functools import cached_property
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators.rewriting import TokenRewriter
-from corpusmill.sources.tables import read_parquet
+from corpusmill.operators.rows import small_frame
+from corpusmill.sources.tables import SCHEMAS, read_parquet
 
 # English plural endings, each with the singular ending that it stands for.
 PLURAL_ENDINGS = {
     "s": "", "ses": "s", "ves": "f", "xes": "x", "zes": "z", "ches": "ch", "shes": "sh", "men": "man", "ies": "y",
 }
 
+# English stop words that carry sentiment: negations, and auxiliaries with their negated forms.
+AUXILIARIES = "are could did does had has have is might must need should was were would".split()
+SENTIMENT_WORDS = ["against", "not", "ain", "don", "don't", "won't", *AUXILIARIES, *[f"{verb}n't" for verb in AUXILIARIES]]
+
 
 class Lexicon:
     """A table of ``(kind, entry, base, tag, weight)`` in which each lower-case entry occurs once per kind.
@@ -37,6 +43,13 @@ class Lexicon:
         """The lexicon stored as Parquet at ``path``."""
         return cls(read_parquet(spark, path, "lexicon"))
 
+    @classmethod
+    def english(cls, spark: SparkSession) -> "Lexicon":
+        """A starting point that needs no file: Spark's English stop words, with negations kept for sentiment."""
+        lists = {"stop": StopWordsRemover.loadDefaultStopWords("english"), "keep": SENTIMENT_WORDS}
+        rows = [(kind, word, word, "WORD", 1.0) for kind, words in lists.items() for word in sorted(set(words))]
+        return cls(small_frame(spark, rows, SCHEMAS["lexicon"]))
+
     def entries(self, *kinds: str) -> DataFrame:
         """The rows of the given lists."""
         return self._table.where(F.col("kind").isin(*kinds))

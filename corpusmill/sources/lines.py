@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from corpusmill.sources.task_files import (
     BUFFER_BYTES,
     create_file,
     escape_name,
-    file_names,
     for_each_partition,
     open_file,
+    rows_of,
     unescape_name,
 )
 
@@ -66,49 +67,52 @@ def write_numbered_lines(documents: DataFrame, path: str, key: str, text: str) -
     return number_rows(documents.select(key), [key], "line")
 
 
-def write_named_files(
-    documents: DataFrame, folder: str, file_name: Column, order_by: str, text: str = "text"
-) -> None:
-    """Write one new file per value of ``file_name``, with one line per document in the given order.
-
-    Even a file that holds most of the documents is sorted and encoded by many tasks, in parts. Only
-    joining the parts, a streamed copy of bytes, falls to one task per file.
-    """
-    spark = documents.sparkSession
-    target = Location(spark, folder)
+def write_named_files(documents: DataFrame, folder: str, file_name: Column, order_by: str, text: str = "text") -> None:
+    """Write a new folder with one file per value of ``file_name``, and a line per document in the given order."""
+    target = Location(documents.sparkSession, folder).require_new()
     target.make_folder()
-    target_uri, parts_uri = str(target), scratch_path(spark, "parts")
-
-    def write_parts(rows: Iterator[tuple]) -> None:
-        part = f"{TaskContext.get().partitionId():010d}"
-        for name, lines in groupby(rows, key=itemgetter(0)):
-            with create_file(f"{parts_uri}/{name}/{part}") as stream:
-                stream.writelines(line for _, line in lines)
-
-    def join_parts(names: Iterator[tuple]) -> None:
-        for (name,) in names:
-            with create_file(f"{target_uri}/{name}") as stream:
-                for part in sorted(file_names(f"{parts_uri}/{name}")):
-                    with open_file(f"{parts_uri}/{name}/{part}") as source:
-                        shutil.copyfileobj(source, stream, BUFFER_BYTES)
-
-    named = documents.select(file_name.alias("name"), F.col(order_by).alias("position"), F.col(text).alias("text"))
-    encoded = F.concat(single_line(or_blank("text")), F.lit("\n")).cast("binary").alias("line")
-    name = escape_name(F.col("name")).alias("name")
-    for_each_partition(named.orderBy("name", "position").select(name, encoded), write_parts)
-    names = named.select("name").distinct().repartition(spark.sparkContext.defaultParallelism, "name")
-    for_each_partition(names.select(name), join_parts)
+    _write_in_parts(documents.select(escape_name(file_name), order_by, text), str(target))
 
 
 def write_file(documents: DataFrame, path: str, order_by: str, text: str = "text") -> None:
     """Write a single new file with one line per document in the given order."""
     target = Location(documents.sparkSession, path).require_new()
     folder, _, name = str(target).rpartition("/")
-    write_named_files(documents, folder, F.lit(name), order_by, text)
+    _write_in_parts(documents.select(F.lit(name), order_by, text), folder)
     if not target.exists():
         target.write_bytes(b"")
 
 
+def _write_in_parts(lines: DataFrame, folder_uri: str) -> None:
+    """Write rows of file name, position and text.
+
+    Even a file that holds most of the lines is sorted and encoded by many tasks, in parts. Only joining the
+    parts, a streamed copy of bytes, falls to one task per file.
+    """
+    spark = lines.sparkSession
+    parts_uri = scratch_path(spark, "parts")
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for name, rows in groupby(rows_of(batches), key=itemgetter(0)):
+            with create_file(f"{parts_uri}/{name}/{part}") as stream:
+                stream.writelines(line for _, line in rows)
+            yield pa.record_batch({"name": [name], "part": [part]})
+
+    def join_parts(written: Iterator[tuple]) -> None:
+        for name, parts in groupby(written, key=itemgetter(0)):
+            with create_file(f"{folder_uri}/{name}") as stream:
+                for _, part in parts:
+                    with open_file(f"{parts_uri}/{name}/{part}") as source:
+                        shutil.copyfileobj(source, stream, BUFFER_BYTES)
+
+    encoded = F.concat(single_line(or_blank("text")), F.lit("\n")).cast("binary").alias("line")
+    ordered = lines.toDF("name", "position", "text").orderBy("name", "position").select("name", encoded)
+    parts = ordered.mapInArrow(write_parts, "name string, part bigint")
+    per_file = parts.repartition(spark.sparkContext.defaultParallelism, "name").sortWithinPartitions("name", "part")
+    for_each_partition(per_file, join_parts)
+
+
 def _file_name(uri: Column) -> Column:
     stored_name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
     return unescape_name(stored_name)
