@@ -16,7 +16,7 @@ from corpusmill.sources.versions import publish
 
 def run(spark: SparkSession, deliveries: str, plots: str, movies: str, output: str) -> str:
     """Upsert a document for every plot with a known film and a valid record of both jobs."""
-    parsed = parse_deliveries(read_parquet(spark, deliveries, "plot_annotations", spread_by="line_no"))
+    parsed = parse_deliveries(read_parquet(spark, deliveries, "plot_annotations", spread=True))
     titled = Titles(read_parquet(spark, movies, "movies")).attach(read_parquet(spark, plots, "plots"))
     index = SearchIndex(spark, output, titled)
     with publish(spark, output) as folder:

@@ -14,7 +14,7 @@ from corpusmill.sources.versions import publish
 
 def run(spark: SparkSession, documents: str, output: str) -> str:
     """Fit the vocabulary on a Parquet table of ``(doc_id, text)`` and encode every document with it."""
-    corpus = read_parquet(spark, documents, "documents", spread_by="doc_id")
+    corpus = read_parquet(spark, documents, "documents", spread=True)
     with publish(spark, output) as folder:
         vocabulary = store(fit_vocabulary(corpus, terms("text")), f"{folder}/vocabulary")
         weigh_terms(corpus, "doc_id", terms("text"), vocabulary).write.parquet(f"{folder}/vectors")

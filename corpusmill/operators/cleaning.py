@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusmill.functions.messages import message_body
+from corpusmill.functions.messages import message_body, strip_footer, strip_header, strip_quotes
 from corpusmill.functions.stemming import stem_tokens
 from corpusmill.functions.text import decode_latin1, remove_tags, remove_urls
 from corpusmill.functions.tokens import drop_numbers, drop_short, find_all, terms, whitespace_tokens, word_tokens
@@ -24,6 +24,23 @@ def message_bodies(messages: DataFrame) -> DataFrame:
     return messages.withColumn("body", message_body(decode_latin1("content")))
 
 
+def stripping_losses(messages: DataFrame, key: str) -> DataFrame:
+    """``(key, n_header, n_quoted, n_footer, n_body)``: the characters that each step removes, and the rest."""
+    stages = (
+        messages.select(key, decode_latin1("content").alias("whole"))
+        .withColumn("headless", strip_header(F.col("whole")))
+        .withColumn("unquoted", strip_quotes(F.col("headless")))
+        .withColumn("body", strip_footer(F.col("unquoted")))
+    )
+    return stages.select(
+        key,
+        (F.length("whole") - F.length("headless")).alias("n_header"),
+        (F.length("headless") - F.length("unquoted")).alias("n_quoted"),
+        (F.length("unquoted") - F.length("body")).alias("n_footer"),
+        F.length("body").alias("n_body"),
+    )
+
+
 def tokenize(documents: DataFrame, key: str, text: str) -> DataFrame:
     """``(key, mode, pos, token)`` for every token of the whitespace, word and vectorizer tokenizers."""
     by_mode = F.create_map(

@@ -37,7 +37,7 @@ def describe_components(edges: DataFrame) -> DataFrame:
         F.count("*").alias("degree")
     )
     members = materialize(connected_components(stored).join(degrees, "node"), "members")
-    sizes = Lookup(members.groupBy("component").agg(F.count("*").alias("component_size")), "component")
+    sizes = Lookup(members.groupBy("component").agg(F.count("*").alias("component_size")), "component", "component_size")
     return sizes.join(members).select("node", "component", "component_size", "degree")
 
 

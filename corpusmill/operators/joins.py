@@ -29,29 +29,37 @@ def collect_if_small(table: DataFrame) -> list[Row] | None:
 
 
 class Lookup:
-    """A table with one row, or a few, per value of ``key``; it is measured once and joined many times."""
+    """A table with one row, or a few, per value of ``key``; it is measured once and joined many times.
 
-    def __init__(self, table: DataFrame, key: str):
+    ``frequency`` names a column that says how common each key is among the facts, which saves counting them.
+    """
+
+    def __init__(self, table: DataFrame, key: str, frequency: str | None = None):
         self._table = table
         self._key = key
+        self._frequency = frequency
         self._small = fits_broadcast(table)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        A small table is broadcast. Of a large one, only the rows of the commonest keys are, and just the
-        remaining facts are shuffled; no key among those holds more than one fact in ``HOT_KEYS``.
+        A small table is broadcast. Of a large one, only the rows of the ``HOT_KEYS`` commonest keys are. The
+        remaining facts are shuffled, and none of their keys can hold more than one fact in ``HOT_KEYS``.
         """
         if self._small:
             return facts.join(F.broadcast(self._table), self._key, how)
-        commonest = facts.groupBy(F.col(self._key).alias("_hot")).count().orderBy(F.desc("count"))
-        hot_keys = F.broadcast(facts.sparkSession.createDataFrame(commonest.limit(HOT_KEYS).toArrow()))
-        is_hot = F.col(self._key).eqNullSafe(F.col("_hot"))
+        hot_keys, is_hot = F.broadcast(self._hot_keys(facts)), F.col(self._key).eqNullSafe(F.col("_hot"))
         hot_rows = F.broadcast(self._table.join(hot_keys, is_hot, "left_semi"))
         hot = facts.join(hot_keys, is_hot, "left_semi").join(hot_rows, self._key, how)
         rest = facts.join(hot_keys, is_hot, "left_anti").join(self._table.hint("merge"), self._key, how)
         return hot.unionByName(rest)
 
+    def _hot_keys(self, facts: DataFrame) -> DataFrame:
+        """The keys are fixed here, so that both halves of the join agree on them whatever the ties."""
+        counts = self._table.select(self._key, self._frequency) if self._frequency else facts.groupBy(self._key).count()
+        commonest = counts.toDF("_hot", "count").orderBy(F.desc("count")).limit(HOT_KEYS)
+        return facts.sparkSession.createDataFrame(commonest.select("_hot").toArrow())
+
 
 def within_key_ranges(rows: DataFrame, key: str, width: int = 100_000, max_ranges: int = 50) -> Column:
     """A filter that keeps at least the integer keys of ``rows``, for the other side of a join with them.

@@ -109,7 +109,8 @@ def _probes_for_recall(words: DataFrame, probes: pa.Table, centres: np.ndarray,
 
     def closest_with_depth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         depths = np.argsort(np.argsort(-_matrix(probes["vector"]) @ centres.T, axis=1, kind="stable"), axis=1)
-        for batch in batches:
+        tiles = (whole.slice(start, TILE_ROWS) for whole in batches for start in range(0, len(whole), TILE_ROWS))
+        for batch in tiles:
             matches = _closest(probes, batch, k)
             homes = _home_cells(_matrix(batch["vector"]), centres)
             probe = pc.index_in(matches["word"], probes["word"]).to_numpy()

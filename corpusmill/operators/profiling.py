@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.arrays import collect_in_order, or_empty
+from corpusmill.functions.arrays import collect_in_order
 from corpusmill.operators.ranking import number_rows, top_k_per_group
 from corpusmill.operators.rows import unnest
 from corpusmill.sources.scratch import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
-SKETCH_BITS = 14
+# These sizes give a standard error of 0.8% for distinct counts and a rank error below 0.2% for quantiles.
+DISTINCT_SKETCH_BITS = 14
+QUANTILE_SKETCH_SIZE = 2_000
+MERGE_BRANCHES = 512
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -46,18 +48,22 @@ def value_counts(table: DataFrame, column: str, count: str = "n_rows") -> DataFr
 
 
 def describe_lengths(table: DataFrame, length: Column) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact, interpolated quartiles of a length.
+    """Count, mean, sample deviation, extremes and exact, interpolated quartiles of an integer length.
 
-    The exact percentile keeps one counter per distinct value, and a corpus has few distinct lengths.
+    All come from a histogram, which is small however large the corpus, and the sums are exact.
     """
-    value = F.col("length")
-    quartiles = F.percentile(value, QUARTILES)
-    return table.select(length.cast("long").alias("length")).agg(
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
+    histogram = table.groupBy(length.cast("long").alias("length")).agg(F.count("*").alias("n")).dropna()
+    value, n = F.col("length"), F.col("n")
+    exact = value.cast("decimal(38, 0)")
+    count, total, squares = F.sum(n), F.sum(exact * n), F.sum(exact * exact * n)
+    variance = F.try_divide((squares * count - total * total).cast("double"), count * (count - 1.0))
+    quartiles = F.percentile(value, QUARTILES, n)
+    return histogram.agg(
+        F.coalesce(count, F.lit(0)).alias("count"),
+        (total.cast("double") / count).alias("mean"),
+        F.sqrt(variance).alias("std"),
         F.min(value).alias("min"),
-        *[quartiles[i].alias(f"q{i + 1}") for i in range(3)],
+        *[quartiles[i].alias(f"q{i + 1}") for i in range(len(QUARTILES))],
         F.max(value).alias("max"),
     )
 
@@ -65,17 +71,22 @@ def describe_lengths(table: DataFrame, length: Column) -> DataFrame:
 def sketch_corpus(documents: DataFrame, group: str, tokens: Column) -> DataFrame:
     """Per group: ``n_documents``, estimated ``distinct_terms`` and estimated length quartiles.
 
-    One pass fills fixed-size sketches, and only those are shuffled.
+    One pass fills fixed-size sketches. Only those are shuffled, and each group's are merged in two levels.
     """
     occurrences = documents.select(group, tokens.alias("tokens")).select(
         group, F.size("tokens").cast("long").alias("length"), F.posexplode_outer("tokens").alias("pos", "term")
     )
     once_per_document = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("length"))
-    quartiles = F.percentile_approx(once_per_document, QUARTILES)
-    return occurrences.groupBy(group).agg(
+    sketches = occurrences.groupBy(group, (F.spark_partition_id() % MERGE_BRANCHES).alias("branch")).agg(
         F.count(once_per_document).alias("n_documents"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("term", SKETCH_BITS)).alias("distinct_terms"),
-        *[quartiles[i].alias(f"q{i + 1}") for i in range(3)],
+        F.hll_sketch_agg("term", DISTINCT_SKETCH_BITS).alias("terms"),
+        F.kll_sketch_agg_bigint(once_per_document, QUANTILE_SKETCH_SIZE).alias("lengths"),
+    )
+    lengths = F.kll_merge_agg_bigint("lengths", QUANTILE_SKETCH_SIZE)
+    return sketches.groupBy(group).agg(
+        F.sum("n_documents").alias("n_documents"),
+        F.hll_sketch_estimate(F.hll_union_agg("terms")).alias("distinct_terms"),
+        *[F.kll_sketch_get_quantile_bigint(lengths, F.lit(p)).alias(f"q{i}") for i, p in enumerate(QUARTILES, 1)],
     )
 
 
@@ -88,4 +99,4 @@ def profile_words(documents: DataFrame, group: str, words: str, n_top: int = 10)
         .groupBy(group)
         .agg(collect_in_order(F.col("rank"), F.col("word")).alias("top_words"))
     )
-    return totals.join(top, group, "left").withColumn("top_words", or_empty("top_words"))
+    return totals.join(top, group)

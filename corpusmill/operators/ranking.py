@@ -26,9 +26,14 @@ def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def row_range(rows: DataFrame, order: Order, start: int, stop: int) -> DataFrame:
-    """The rows whose 0-based ``position`` in the given order is at least ``start`` and below ``stop``."""
-    return top_k(rows, order, stop, "position", start=0).where(F.col("position") >= start)
+def row_range(rows: DataFrame, key: str, start: int, stop: int) -> DataFrame:
+    """The rows whose 0-based ``position`` in the order of a unique key is at least ``start`` and below ``stop``.
+
+    The last key is found from the keys alone, so whole rows are read only where they are wanted.
+    """
+    keys = rows.select(key).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    last_key = keys.orderBy(key).limit(stop).agg(F.max(key)).first()[0]
+    return top_k(rows.where(F.col(key) <= last_key), [key], stop, "position", start=0).where(F.col("position") >= start)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:

@@ -57,7 +57,7 @@ def commonest_terms(documents: DataFrame, tokens: Column, max_terms: int) -> lis
 def count_known_terms(documents: DataFrame, key: str, tokens: Column, vocabulary: DataFrame) -> DataFrame:
     """``(key, term, term_id, idf, term_count)`` for each document and vocabulary term in it."""
     counts = unnest(documents, [key], count_terms(tokens), "entry").select(key, "entry.*")
-    known = Lookup(vocabulary.select("term", "term_id", "idf"), "term").join(counts)
+    known = Lookup(vocabulary.select("term", "term_id", "idf", "doc_count"), "term", "doc_count").join(counts)
     return known.select(key, "term", "term_id", "idf", "term_count")
 
 

@@ -18,7 +18,7 @@ from corpusmill.sources.tables import read_table, table_path
 
 def normalize_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each web page's text without URLs and tags, in lower case and with white space collapsed."""
-    return read_table(spark, sf_dir, "pages", spread_by="page_id").select("page_id", normalize("html").alias("text"))
+    return read_table(spark, sf_dir, "pages", spread=True).select("page_id", normalize("html").alias("text"))
 
 
 def token_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def vectorize_unseen(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "documents", spread_by="doc_id")
+    return read_table(spark, sf_dir, "documents", spread=True)

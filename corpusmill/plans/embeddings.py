@@ -88,7 +88,7 @@ def nearest_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _corpus_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "corpus_lines", spread_by="line_id")
+    return read_table(spark, sf_dir, "corpus_lines", spread=True)
 
 
 def _plot_words(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,19 +20,19 @@ def word_vectors_of(spark: SparkSession, sf_dir: str) -> WordVectors:
 
 
 def messages_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "messages", spread_by="message_id")
+    return read_table(spark, sf_dir, "messages", spread=True)
 
 
 def plots_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "plots", spread_by="line_no")
+    return read_table(spark, sf_dir, "plots", spread=True)
 
 
 def reviews_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "reviews", spread_by="review_id")
+    return read_table(spark, sf_dir, "reviews", spread=True)
 
 
 def deliveries_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "plot_annotations", spread_by="delivery_id")
+    return read_table(spark, sf_dir, "plot_annotations", spread=True)
 
 
 def export_tsv(table: DataFrame) -> str:

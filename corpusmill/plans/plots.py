@@ -43,7 +43,7 @@ def document_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def first_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 4,000 plots in file order, with their positions and word counts."""
-    first = row_range(read_table(spark, sf_dir, "plots"), ["line_no"], 0, 4_000)
+    first = row_range(read_table(spark, sf_dir, "plots"), "line_no", 0, 4_000)
     return first.select("position", "line_no", "movie_id", "plot", word_count("plot").alias("word_count"))
 
 

@@ -51,7 +51,7 @@ def resolve_coreferences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _releases(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "press_releases", spread_by="release_id")
+    return read_table(spark, sf_dir, "press_releases", spread=True)
 
 
 def _mentions(spark: SparkSession, sf_dir: str) -> DataFrame:

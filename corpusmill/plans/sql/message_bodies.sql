@@ -1,17 +1,9 @@
-WITH unquoted AS (
-    SELECT message_id, category, coalesce(array_to_string([
-        line
-        FOR line IN string_split(regexp_extract(text, '(?s)\n\n(.*)', 1), chr(10))
-        IF NOT regexp_matches(line, 'writes in|writes:|wrote:|says:|said:|^(In article|Quoted from|\||>)')
-    ], chr(10)), '') AS text
-    FROM ${message_folder_scan}
-),
-cut AS (
+WITH cut AS (
     SELECT
         *,
         string_split(regexp_replace(text, ${outer_white_space}, '', 'g'), chr(10)) AS lines,
         list_max([i FOR line, i IN lines IF trim(regexp_replace(line, ${outer_white_space}, '', 'g'), '-') = ''])
             AS last_rule
-    FROM unquoted
+    FROM ${unquoted_messages}
 )
 SELECT message_id, category, if(last_rule > 1, array_to_string(lines[:last_rule - 1], chr(10)), text) AS body FROM cut

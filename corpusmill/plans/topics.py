@@ -70,6 +70,15 @@ def topic_count_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare_topic_counts(corpus.long_documents().where(F.col("split") == TRAIN), corpus.terms, (10, 20, 30))
 
 
+def message_topic_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The top terms, uniqueness and embedding coherence of 20 topics learned from the train messages."""
+    corpus = _corpus(spark, sf_dir)
+    model, _ = TopicTrainer(patience=2).fit(corpus.long_documents().where(F.col("split") == TRAIN), corpus.terms)
+    top = topic_reports.top_terms(model.table(spark), topic_reports.QUALITY_TERMS)
+    quality = topic_reports.topic_quality(top, word_vectors_of(spark, sf_dir))
+    return topic_reports.term_lists(top).select("topic", "terms").join(quality, "topic")
+
+
 def topic_word_softmax(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each topic of the given model as a probability distribution over the terms."""
     numbered = number_rows(read_table(spark, sf_dir, "topic_weights"), ["term"], "term_id")

@@ -78,9 +78,9 @@ class KeyedTable:
         return latest_per_key(stacked, self._keys, "_part").select(self._schema.names)
 
     def _combine(self, parts: list[dict]) -> DataFrame:
-        """The visible rows. The oldest part, usually the largest, is only filtered by the others' keys."""
-        oldest = self._stack(parts[:1])
-        if len(parts) < 2:
-            return oldest.drop("_part")
-        changes = self._stack(parts[1:])
-        return self._newest(changes).unionByName(oldest.join(changes, self._keys, "left_anti").drop("_part"))
+        """Each part without the keys of newer ones; small newer parts are broadcast past a large old one."""
+        visible = [
+            self._stack([part]).join(self._stack(parts[number + 1 :]), self._keys, "left_anti")
+            for number, part in enumerate(parts[:-1])
+        ]
+        return reduce(DataFrame.unionByName, visible, self._stack(parts[-1:])).drop("_part")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import or_blank, single_line, strip
+from corpusmill.operators.joins import fits_broadcast
 from corpusmill.operators.ranking import number_rows
 from corpusmill.sources.scratch import materialize, scratch_path
 from corpusmill.sources.storage import Location
@@ -50,8 +51,7 @@ def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> Da
         .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("n_lines") - F.col("first_serial"))
         .withColumn("file_name", _file_name(F.col("uri")))
     )
-    # There is one row per split, a list that Spark has already held in order to plan the scan.
-    return rows.join(F.broadcast(splits), ["uri", "split"]).select(
+    return rows.join(F.broadcast(splits) if fits_broadcast(splits) else splits, ["uri", "split"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line"), "text"
     )
 

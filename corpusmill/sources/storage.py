@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder; ``str(location)`` is its full URI and ``location / name`` a path below it."""
 
-    def __init__(self, spark: SparkSession, path: "str | Location"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
 
@@ -35,6 +35,15 @@ class Location:
         """The bytes of the file, or of all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files below the folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
+    def last_name(self, pattern: str) -> str | None:
+        """The highest name in the folder that matches a glob pattern."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         listing = self._files.listStatus(self._path) if self.exists() else []

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpusmill.sources.storage import Location
 
 FULL_SPLIT_BYTES = 128 << 20
+MIN_PARTITIONS = 4
 
 EVENT_SPAN = "struct<begin_offset:int,end_offset:int,text:string,type:string,score:double,group_score:double>"
 EVENT_ARGUMENT = "struct<entity_index:int,role:string,score:double>"
@@ -36,6 +37,15 @@ SCHEMAS = {
     "word_pairs": "pair_id bigint, word1 string, word2 string, human_score double",
     "word_vectors": "word string, freq_rank bigint, vector array<float>",
 }
+UNIQUE_KEYS = {
+    "corpus_lines": "line_id",
+    "documents": "doc_id",
+    "messages": "message_id",
+    "pages": "page_id",
+    "plots": "line_no",
+    "press_releases": "release_id",
+    "reviews": "review_id",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,19 +53,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read the named table of a folder of tables; see :func:`read_parquet`."""
-    return read_parquet(spark, table_path(folder, name), name, spread_by)
+    return read_parquet(spark, table_path(folder, name), name, spread)
 
 
-def read_parquet(spark: SparkSession, path: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
     """Read Parquet data with the declared schema of the named table.
 
-    Text work costs far more per byte than reading does, so with ``spread_by`` an input too small to give
-    every core a full split is spread over all cores by that column. A large input is never shuffled.
+    Text work costs far more per byte than reading does. With ``spread``, an input too small to give every core
+    a full split is therefore dealt out to all cores, by its unique key if it has one, so that later steps per
+    document need no shuffle of their own. A large input is never shuffled.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by and Location(spark, path).size() < cores * FULL_SPLIT_BYTES:
-        return table.repartition(cores, spread_by)
-    return table
+    n_partitions = max(spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
+    if not spread or Location(spark, path).size() >= n_partitions * FULL_SPLIT_BYTES:
+        return table
+    return table.repartition(n_partitions, UNIQUE_KEYS[name]) if name in UNIQUE_KEYS else table.repartition(n_partitions)

@@ -22,13 +22,13 @@ class Versions:
 
     def latest(self) -> dict:
         """The current manifest; empty if nothing has been committed."""
-        names = self._manifests.names()
-        return (self._manifests / names[-1]).read_json() if names else {}
+        name = self._manifests.last_name("[0-9]*.json")
+        return (self._manifests / name).read_json() if name else {}
 
     def commit(self, manifest: dict) -> None:
-        names = self._manifests.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
-        (self._manifests / f"{number:012d}.json").write_json(manifest)
+        """Make ``manifest`` the current one."""
+        version = self.latest().get("version", 0) + 1
+        (self._manifests / f"{version:012d}.json").write_json({**manifest, "version": version})
 
 
 @contextmanager

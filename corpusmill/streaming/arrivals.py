@@ -1,6 +1,5 @@
 """Reading arriving files in micro-batches, and writing each batch exactly once."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,8 +37,8 @@ class Arrivals:
 def replay(table: DataFrame, folder: str, n_batches: int = 3) -> Arrivals:
     """Write a table as files that a stream will read in about ``n_batches`` batches, as for a backfill."""
     table.write.parquet(folder)
-    n_files = len(Location(table.sparkSession, folder).names())
-    return Arrivals(folder, files_per_batch=math.ceil(n_files / n_batches))
+    n_files = Location(table.sparkSession, folder).file_count()
+    return Arrivals(folder, files_per_batch=max(n_files // n_batches, 1))
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:

@@ -53,7 +53,7 @@ def test_quartiles_are_interpolated(spark):
 @pytest.mark.parametrize(("tables", "error"), [("small_tables", 0.0001), ("awkward_tables", 0.02)])
 def test_approximate_ngrams_stay_within_their_error(spark, request, configure, tables, error):
     configure({"spark.sql.execution.arrow.maxBytesPerBatch": "200000"})
-    documents = read_table(spark, request.getfixturevalue(tables), "documents", spread_by="doc_id")
+    documents = read_table(spark, request.getfixturevalue(tables), "documents", spread=True)
     found = frequencies.approximate_top_ngrams(documents, terms("text"), 4, 20, error).collect()
     texts = [plain_terms(row.text) for row in documents.collect()]
     for size in range(1, 5):

@@ -83,4 +83,4 @@ def test_row_numbers_have_no_gaps_across_partitions(spark, count):
 
 
 def test_row_range_fetches_by_position(spark):
-    assert tuples(ranking.row_range(spark.range(0, 100, 7), ["id"], 2, 4)) == [(14, 2), (21, 3)]
+    assert tuples(ranking.row_range(spark.range(0, 100, 7), "id", 2, 4)) == [(14, 2), (21, 3)]
