@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
+from corpusmill.core.runtime import get_session
 from corpusmill.jobs import (
     event_tables,
     message_topics,
@@ -23,7 +24,6 @@ from corpusmill.jobs import (
     topic_model,
     word_vectors,
 )
-from corpusmill.runtime import get_session
 from corpusmill.streaming import scoring, search
 from corpusmill.streaming.arrivals import Arrivals
 

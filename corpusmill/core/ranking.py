@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.core.scratch import materialize
 from corpusmill.functions.arrays import constant_array
-from corpusmill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -1,12 +1,11 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
-from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill.sources.storage import Location, unique_name
+from corpusmill.core.storage import Location, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -16,9 +15,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{unique_name(label)}"
 
 
-def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a new Parquet table and return that table."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -36,6 +36,18 @@ def collect_in_order(position: Column, value: Column) -> Column:
     return F.sort_array(F.collect_list(entry))["value"]
 
 
+def sorted_set(items: Column) -> Column:
+    """The distinct non-null elements in ascending order."""
+    return F.sort_array(F.array_distinct(F.array_compact(items)))
+
+
+def map_nested(groups: Column, describe: Callable[[Column, Column, Column], Column]) -> Column:
+    """``describe(item, group_index, item_index)`` for all items of an array of arrays; null lists are empty."""
+    return F.flatten(
+        F.transform(or_empty(groups), lambda group, g: F.transform(or_empty(group), lambda x, i: describe(x, g, i)))
+    )
+
+
 def map_runs(items: Column, body: Callable[[Column, Column], Column], field: str | None = None) -> Column:
     """``body(start, length)`` for each run of non-null neighbours that are equal, or equal in ``field``."""
 

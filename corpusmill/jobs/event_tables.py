@@ -9,10 +9,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.operators import annotations, event_graphs
-from corpusmill.runtime import concurrently
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.scratch import materialize, store
+from corpusmill.operators.events import annotations, event_graphs
 from corpusmill.sources.delimited import read_json_lines
-from corpusmill.sources.scratch import materialize, store
 from corpusmill.sources.tables import SCHEMAS
 from corpusmill.sources.versions import publish
 
@@ -44,7 +44,7 @@ def run(spark: SparkSession, deliveries: str, output: str) -> str:
             "n_edges": tables["edges"],
             "n_unlinked": unlinked,
         }
-        counts = documents.select("doc_id", "file_name", "file_line").join(_rows_per_document(counted), "doc_id", "left")
+        counts = documents.drop("entities", "events").join(_rows_per_document(counted), "doc_id", "left")
         counts.fillna(0, list(counted)).write.parquet(f"{folder}/document_counts")
     return folder
 
@@ -55,9 +55,11 @@ def write_event_tables(nested: DataFrame, folder: str) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
         return store(EVENT_TABLES[name](nested), f"{folder}/{name}")
 
-    return dict(zip(EVENT_TABLES, concurrently(nested.sparkSession, *[partial(write, name) for name in EVENT_TABLES])))
+    written = concurrently(nested.sparkSession, *[partial(write, name) for name in EVENT_TABLES])
+    return dict(zip(EVENT_TABLES, written))
 
 
 def _rows_per_document(tables: Mapping[str, DataFrame]) -> DataFrame:
-    tagged = reduce(DataFrame.union, [rows.select("doc_id", F.lit(name).alias("table")) for name, rows in tables.items()])
-    return tagged.groupBy("doc_id").agg(*[F.count_if(F.col("table") == name).alias(name) for name in tables])
+    tagged = [rows.select("doc_id", F.lit(name).alias("table")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, tagged).groupBy("doc_id").agg(*counts)

@@ -7,18 +7,18 @@ the CSV files ``topic_terms`` and ``doc_topics``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.rows import unnest
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.scratch import materialize, store
 from corpusmill.functions.arrays import collect_in_order
-from corpusmill.operators.cleaning import message_bodies, topic_words
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.rows import unnest
-from corpusmill.operators.topic_corpus import TopicCorpus
-from corpusmill.operators.topic_reports import top_terms, with_main_topic
-from corpusmill.operators.topic_training import TopicTrainer
-from corpusmill.runtime import concurrently
+from corpusmill.operators.text.cleaning import message_bodies, topic_words
+from corpusmill.operators.text.lexicon import Lexicon
+from corpusmill.operators.topics.corpus import TopicCorpus
+from corpusmill.operators.topics.reports import top_terms, with_main_topic
+from corpusmill.operators.topics.training import TopicTrainer
 from corpusmill.sources.delimited import read_csv, write_csv
 from corpusmill.sources.lines import write_numbered_lines
 from corpusmill.sources.messages import read_message_archives
-from corpusmill.sources.scratch import materialize, store
 from corpusmill.sources.versions import publish
 
 TERMS_PER_TOPIC = 10
@@ -38,7 +38,8 @@ def run(spark: SparkSession, archives: str, lexicon: str, output: str, n_topics:
         docnames, corpus = concurrently(spark, write_bodies, lambda: TopicCorpus.fit(words, "message_id"))
         worded = corpus.long_documents(threshold=0)
         model, _ = TopicTrainer(n_topics, patience=2).fit(worded, corpus.terms)
-        mixtures = unnest(model.infer(worded).join(docnames, "message_id"), ["docname"], "proportions", "proportion", "topic")
+        inferred = model.infer(worded).join(docnames, "message_id")
+        mixtures = unnest(inferred, ["docname"], "proportions", "proportion", "topic")
         concurrently(
             spark,
             lambda: write_csv(top_terms(model.table(spark), TERMS_PER_TOPIC).drop("rank"), f"{folder}/topic_terms"),

@@ -6,9 +6,9 @@ that could not be used, with their raw payload and the reason.
 
 from pyspark.sql import SparkSession
 
-from corpusmill.operators.search import Titles
-from corpusmill.operators.search_index import SearchIndex
-from corpusmill.runtime import concurrently
+from corpusmill.core.runtime import concurrently
+from corpusmill.operators.search.documents import Titles
+from corpusmill.operators.search.index import SearchIndex
 from corpusmill.sources.deliveries import parse_deliveries, rejected_records, valid_records
 from corpusmill.sources.tables import read_parquet
 from corpusmill.sources.versions import publish

@@ -6,17 +6,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.scratch import materialize
 from corpusmill.functions.arrays import or_empty
-from corpusmill.operators import search
-from corpusmill.operators.entities import detect_entities
-from corpusmill.operators.facets import facet_terms
-from corpusmill.operators.key_phrases import detect_key_phrases
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.runtime import concurrently
+from corpusmill.operators.extraction.entities import detect_entities
+from corpusmill.operators.extraction.key_phrases import detect_key_phrases
+from corpusmill.operators.search.documents import (
+    FACET_FIELDS,
+    Titles,
+    collect_spans,
+    document_table,
+    export_texts,
+    search_documents,
+    span_texts,
+)
+from corpusmill.operators.search.facets import facet_terms
+from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.sources.delimited import read_tsv, store_json_lines
 from corpusmill.sources.deliveries import ENTITIES, PHRASES
 from corpusmill.sources.keyed_table import KeyedTable
-from corpusmill.sources.scratch import materialize
 from corpusmill.sources.tables import SCHEMAS
 from corpusmill.sources.versions import publish
 
@@ -24,33 +32,33 @@ from corpusmill.sources.versions import publish
 def run(spark: SparkSession, plots: str, movies: str, lexicon: str, output: str) -> str:
     """Extract from every plot, and upsert a document for each one whose film is known."""
     plot_rows = read_tsv(spark, plots, SCHEMAS["plots"])
-    texts, word_lists = search.export_texts(plot_rows), Lexicon.read(spark, lexicon)
-    table = search.document_table(spark, output)
+    texts, word_lists = export_texts(plot_rows), Lexicon.read(spark, lexicon)
+    table = document_table(spark, output)
     with publish(spark, output) as folder:
 
         def write_spans(spans: DataFrame, name: str) -> DataFrame:
-            return store_json_lines(search.collect_spans(spans, name), f"{folder}/{name}")
+            return store_json_lines(collect_spans(spans, name), f"{folder}/{name}")
 
         phrases, entities, titled = concurrently(
             spark,
             lambda: write_spans(detect_key_phrases(texts, "line_no", "text", word_lists), PHRASES),
             lambda: write_spans(detect_entities(texts, ["line_no"], "text", word_lists), ENTITIES),
-            lambda: search.Titles(read_tsv(spark, movies, SCHEMAS["movies"])).attach(plot_rows),
+            lambda: Titles(read_tsv(spark, movies, SCHEMAS["movies"])).attach(plot_rows),
         )
         annotated = titled.join(phrases, "line_no", "left").join(entities, "line_no", "left")
         complete = annotated.withColumns({name: or_empty(name) for name in (PHRASES, ENTITIES)})
-        _load(table, materialize(search.search_documents(complete), "documents"))
-        facet_terms(search.span_texts(table.read()), search.FACET_FIELDS).write.parquet(f"{folder}/facets")
+        _load(table, materialize(search_documents(complete), "documents"))
+        facet_terms(span_texts(table.read()), FACET_FIELDS).write.parquet(f"{folder}/facets")
     return folder
 
 
 def _load(table: KeyedTable, documents: DataFrame) -> None:
     """Store one document and fetch it back before spending time on the bulk load."""
     trial = documents.orderBy("line_no").limit(1)
-    expected = search.span_texts(trial).first()
+    expected = span_texts(trial).first()
     if expected is None:
         return
     table.upsert(trial)
-    if search.span_texts(table.fetch(expected.line_no)).collect() != [expected]:
+    if span_texts(table.fetch(expected.line_no)).collect() != [expected]:
         raise OSError(f"document {expected.line_no} did not come back as it was stored")
     table.upsert(documents)

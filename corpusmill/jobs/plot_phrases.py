@@ -6,13 +6,13 @@ Outputs: the ``cleaned`` corpus, ``ngrams`` with one table per phrase size, and
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.scratch import store
 from corpusmill.functions.tokens import drop_short
-from corpusmill.operators.cleaning import letter_words, report_words
-from corpusmill.operators.frequencies import cloud_weights, top_ngrams
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.runtime import concurrently
+from corpusmill.operators.text.cleaning import letter_words, report_words
+from corpusmill.operators.text.frequencies import cloud_weights, top_ngrams
+from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.sources.delimited import read_tsv
-from corpusmill.sources.scratch import store
 from corpusmill.sources.tables import SCHEMAS
 from corpusmill.sources.versions import publish
 

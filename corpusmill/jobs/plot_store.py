@@ -7,8 +7,8 @@ a film id.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.operators.ranking import latest_per_key
-from corpusmill.runtime import concurrently
+from corpusmill.core.ranking import latest_per_key
+from corpusmill.core.runtime import concurrently
 from corpusmill.sources.keyed_table import KeyedTable
 from corpusmill.sources.tables import read_parquet
 from corpusmill.sources.versions import publish

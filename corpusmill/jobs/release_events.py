@@ -6,12 +6,12 @@ all keyed by file name and line.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusmill.core.runtime import concurrently
 from corpusmill.functions.text import strip
 from corpusmill.jobs.event_tables import write_event_tables
-from corpusmill.operators.annotations import misplaced_spans, unlinked_arguments
-from corpusmill.operators.events import annotate_events
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.runtime import concurrently
+from corpusmill.operators.events.annotations import misplaced_spans, unlinked_arguments
+from corpusmill.operators.extraction.events import annotate_events
+from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.sources.delimited import store_json_lines
 from corpusmill.sources.lines import read_lines
 from corpusmill.sources.versions import publish

@@ -3,18 +3,19 @@
 Outputs: ``profile``, ``label_counts``, ``features`` (by split), ``model.json``, ``scores`` and ``metrics``.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.scratch import store
 from corpusmill.functions.numbers import TRAIN
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.linear_models import fit_logistic, with_decision
-from corpusmill.operators.metrics import classification_metrics
-from corpusmill.operators.profiling import profile_columns
-from corpusmill.operators.sentiment import LABEL, ReviewModel, fit_review_features, label_counts, prepare_reviews
-from corpusmill.runtime import concurrently
+from corpusmill.operators.models.features import with_dense_features
+from corpusmill.operators.models.linear_models import with_decision
+from corpusmill.operators.models.metrics import classification_metrics
+from corpusmill.operators.models.sentiment import LABEL, ReviewModel, label_counts, prepare_reviews
+from corpusmill.operators.text.lexicon import Lexicon
+from corpusmill.operators.text.profiling import profile_columns
 from corpusmill.sources.delimited import read_csv
-from corpusmill.sources.scratch import store
 from corpusmill.sources.tables import SCHEMAS
 from corpusmill.sources.versions import publish
 
@@ -29,14 +30,23 @@ def run(spark: SparkSession, reviews: str, lexicon: str, output: str) -> str:
             lambda: profile_columns(raw).write.json(f"{folder}/profile"),
             lambda: label_counts(raw).write.json(f"{folder}/label_counts"),
         )
-        features = fit_review_features(prepared)
-        labelled = features.transform(prepared.where(F.col(LABEL).isNotNull()))
-        examples = labelled.select("review_id", "features", F.col(LABEL).cast("float").alias("label"), "split")
-        train = store(examples, f"{folder}/features", ["split"]).where(F.col("split") == TRAIN)
-        ReviewModel(features, fit_logistic(train, "label")).save(spark, f"{folder}/model.json")
-
-        scored = with_decision(ReviewModel.load(spark, f"{folder}/model.json").with_margin(prepared))
-        scores = store(scored.select("review_id", "split", LABEL, "margin", "score", "predicted"), f"{folder}/scores")
-        held_out = scores.where(F.col("split") != TRAIN)
-        classification_metrics(held_out, ["split"], LABEL).write.json(f"{folder}/metrics")
+        ReviewModel.fit_sentiment(prepared).save(spark, f"{folder}/model.json")
+        model = ReviewModel.load(spark, f"{folder}/model.json")
+        concurrently(
+            spark,
+            lambda: _write_features(prepared, model, folder),
+            lambda: _write_scores(prepared, model, folder),
+        )
     return folder
+
+
+def _write_features(prepared: DataFrame, model: ReviewModel, folder: str) -> None:
+    labelled = with_dense_features(model.features.transform(prepared.where(F.col(LABEL).isNotNull())))
+    examples = labelled.select("review_id", "features", F.col(LABEL).cast("float").alias("label"), "split")
+    examples.write.partitionBy("split").parquet(f"{folder}/features")
+
+
+def _write_scores(prepared: DataFrame, model: ReviewModel, folder: str) -> None:
+    scored = with_decision(model.with_margin(prepared))
+    scores = store(scored.select("review_id", "split", LABEL, "margin", "score", "predicted"), f"{folder}/scores")
+    classification_metrics(scores.where(F.col("split") != TRAIN), ["split"], LABEL).write.json(f"{folder}/metrics")

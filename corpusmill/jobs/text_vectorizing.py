@@ -5,9 +5,9 @@ Outputs: ``vocabulary``, with which later text can be encoded, and ``vectors``,
 
 from pyspark.sql import SparkSession
 
+from corpusmill.core.scratch import store
 from corpusmill.functions.tokens import terms
-from corpusmill.operators.vocabulary import fit_vocabulary, weigh_terms
-from corpusmill.sources.scratch import store
+from corpusmill.operators.text.vocabulary import fit_vocabulary, weigh_terms
 from corpusmill.sources.tables import read_parquet
 from corpusmill.sources.versions import publish
 

@@ -6,15 +6,15 @@ messages were dropped as too short.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill.operators.cleaning import message_bodies, topic_words
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.rows import small_frame
-from corpusmill.operators.topic_corpus import VOCABULARY_SIZE, TopicCorpus
-from corpusmill.runtime import concurrently
+from corpusmill.core.rows import small_frame
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.storage import Location
+from corpusmill.operators.text.cleaning import message_bodies, topic_words
+from corpusmill.operators.text.lexicon import Lexicon
+from corpusmill.operators.topics.corpus import VOCABULARY_SIZE, TopicCorpus
 from corpusmill.sources.messages import read_message_archives
 from corpusmill.sources.model_files import read_vocabulary, write_vocabulary
 from corpusmill.sources.shards import read_shards, write_shards
-from corpusmill.sources.storage import Location
 from corpusmill.sources.versions import publish, published
 
 

@@ -7,12 +7,12 @@ Outputs: ``model.json`` with the vocabulary, the ``epochs`` run, each topic's wo
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.runtime import concurrently
 from corpusmill.functions.numbers import TEST
 from corpusmill.jobs.topic_corpus import read_corpus
-from corpusmill.operators.topic_inference import TopicModel
-from corpusmill.operators.topic_reports import QUALITY_TERMS, top_terms, topic_uniqueness, weight_rows, with_main_topic
-from corpusmill.operators.topic_training import TopicTrainer
-from corpusmill.runtime import concurrently
+from corpusmill.operators.topics.inference import TopicModel
+from corpusmill.operators.topics.reports import QUALITY_TERMS, top_terms, topic_uniqueness, weight_rows, with_main_topic
+from corpusmill.operators.topics.training import TopicTrainer
 from corpusmill.sources.versions import publish
 
 

@@ -1,18 +1,19 @@
 """Learn word vectors from text files of sentences and compare them with human similarity judgments.
 
-Outputs: ``vectors`` as a table, the same as ``vectors.txt``, and ``evaluation.json``.
+Outputs: ``vectors`` as a table, the same as ``vectors.txt``, ``evaluation.json``, and ``judged_words``, which
+shows the words that the evaluation had to skip as unknown.
 """
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.storage import Location
 from corpusmill.functions.tokens import whitespace_tokens
-from corpusmill.operators.skipgram import SkipGram
-from corpusmill.operators.word_vectors import WordVectors
-from corpusmill.runtime import concurrently
+from corpusmill.operators.embeddings.skipgram import SkipGram
+from corpusmill.operators.embeddings.word_vectors import WordVectors
 from corpusmill.sources.lines import read_lines
 from corpusmill.sources.model_files import write_word_vectors
-from corpusmill.sources.storage import Location
 from corpusmill.sources.tables import read_parquet
 from corpusmill.sources.versions import publish
 
@@ -23,9 +24,12 @@ def run(spark: SparkSession, sentences: str, pairs: str, output: str, settings:
     with publish(spark, output) as folder:
         settings.fit(lines, "line", whitespace_tokens(F.col("text"))).write.parquet(f"{folder}/vectors")
         vectors = load_vectors(spark, folder, settings.dimension)
-        score, _ = concurrently(
+        judged = read_parquet(spark, pairs, "word_pairs")
+        judged_words = judged.select(F.explode(F.array(F.lower("word1"), F.lower("word2"))).alias("word")).distinct()
+        score, *_ = concurrently(
             spark,
-            lambda: vectors.evaluate(read_parquet(spark, pairs, "word_pairs")).first(),
+            lambda: vectors.evaluate(judged).first(),
+            lambda: vectors.look_up(judged_words).write.parquet(f"{folder}/judged_words"),
             lambda: write_word_vectors(vectors.table, f"{folder}/vectors.txt", settings.dimension),
         )
         Location(spark, f"{folder}/evaluation.json").write_json(score.asDict())

@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames or fitted models. They name no table and no storage layout."""
+"""Operators from DataFrames to DataFrames or fitted models, grouped by subject."""

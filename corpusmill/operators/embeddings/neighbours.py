@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.ranking import top_k_per_group
-from corpusmill.operators.rows import small_frame, unnest
-from corpusmill.sources.scratch import materialize
+from corpusmill.core.ranking import top_k_per_group
+from corpusmill.core.rows import small_frame, unnest
+from corpusmill.core.scratch import materialize
 
 MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 32
@@ -39,7 +39,8 @@ def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95)
     placed = materialize(words.withColumn("cells", _nearest_cells(centres, n_probes)), "cells")
 
     # Of many equal vectors only the first k + 1 can be anyone's neighbours, since ties go by word.
-    residents = top_k_per_group(placed, ["vector"], ["word"], k + 1).select("word", "vector", F.col("cells")[0].alias("cell"))
+    eligible = top_k_per_group(placed, ["vector"], ["word"], k + 1)
+    residents = eligible.select("word", "vector", F.col("cells")[0].alias("cell"))
     visitors = unnest(placed, ["word", "vector"], "cells", "cell")
     tiles = ["cell", "row", "column"]
     # One row per cell, so at most MAX_CELLS.

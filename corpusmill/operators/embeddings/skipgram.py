@@ -7,14 +7,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import Lookup
+from corpusmill.core.ranking import number_rows
+from corpusmill.core.rows import small_frame, unnest
+from corpusmill.core.scratch import materialize
 from corpusmill.functions.arrays import collect_in_order
 from corpusmill.functions.numbers import DEFAULT_SEED, uniform_draw
 from corpusmill.functions.vectors import divide, sum_vectors, zeros
-from corpusmill.operators.frequencies import token_counts
-from corpusmill.operators.joins import Lookup
-from corpusmill.operators.ranking import number_rows
-from corpusmill.operators.rows import small_frame, unnest
-from corpusmill.sources.scratch import materialize
+from corpusmill.operators.text.frequencies import token_counts
 
 _NO_SENTENCE_LIMIT = 2**31 - 1
 
@@ -79,7 +79,8 @@ class SkipGram:
             numPartitions=spark.sparkContext.defaultParallelism,
             seed=self.seed,
         ).fit(thinned)
-        return materialize(model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32")), "vectors")
+        vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
+        return materialize(vectors, "vectors")
 
     def _from_contexts(self, sentences: DataFrame, tokens: Column, words: DataFrame, trained: DataFrame) -> DataFrame:
         occurrences = unnest(sentences.select(tokens.alias("tokens")), ["tokens"], "tokens", "centre", "pos")

@@ -8,14 +8,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import Lookup
+from corpusmill.core.rows import unnest
+from corpusmill.core.runtime import cached
+from corpusmill.core.scratch import materialize
 from corpusmill.functions.arrays import constant_array
 from corpusmill.functions.tokens import character_ngrams
 from corpusmill.functions.vectors import cosine, divide, dot, is_complete, norm, sum_vectors, unit, zeros
-from corpusmill.operators.joins import Lookup
-from corpusmill.operators.metrics import rank_correlation
-from corpusmill.operators.rows import unnest
-from corpusmill.runtime import cached
-from corpusmill.sources.scratch import materialize
+from corpusmill.operators.models.metrics import rank_correlation
 
 SUBWORD_SIZES = range(3, 7)
 # Cosines are rounded before ranking, so that equal ones tie whatever their last bits are.

@@ -5,15 +5,13 @@ triggers and arguments. An argument points at an entity of its own document by 0
 link is followed inside the row and nothing here shuffles. All other columns are carried along as the key.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.arrays import bind, or_empty
+from corpusmill.core.rows import unnest
+from corpusmill.functions.arrays import bind, map_nested, or_empty, sorted_set
 from corpusmill.functions.numbers import exceeds
 from corpusmill.functions.text import or_blank
-from corpusmill.operators.rows import unnest
 
 CONFIDENCE_THRESHOLD = 0.5
 SPAN_FIELDS = ("begin_offset", "end_offset", "text", "type", "score", "group_score")
@@ -166,13 +164,13 @@ def compact_events(documents: DataFrame) -> DataFrame:
     events = explode_events(documents).where(F.size("event.triggers") > 0).select(
         *keys,
         _commonest(F.col("event.triggers.type")).alias("event_type"),
-        _sorted_set(F.col("event.triggers.text")).alias("triggers"),
+        sorted_set(F.col("event.triggers.text")).alias("triggers"),
         F.filter(held, lambda h: h["role"].isNotNull() & (F.size(h["texts"]) > 0)).alias("held"),
     )
 
     def role_with_mentions(role: Column) -> Column:
         texts = F.flatten(F.filter("held", lambda h: h["role"] == role)["texts"])
-        return F.struct(role.alias("role"), _sorted_set(texts).alias("mentions"))
+        return F.struct(role.alias("role"), sorted_set(texts).alias("mentions"))
 
     roles = F.transform(F.array_distinct("held.role"), role_with_mentions)
     return events.select(*keys, "event_type", "triggers", F.inline(roles)).select(
@@ -202,13 +200,6 @@ def pivot_roles(compact: DataFrame) -> DataFrame:
     return compact.groupBy(*fixed).agg(by_role.alias("by_role")).select(*fixed, *columns)
 
 
-def map_nested(groups: Column, describe: Callable[[Column, Column, Column], Column]) -> Column:
-    """``describe(item, group_index, item_index)`` for all items of an array of arrays; null lists are empty."""
-    return F.flatten(
-        F.transform(or_empty(groups), lambda group, g: F.transform(or_empty(group), lambda x, i: describe(x, g, i)))
-    )
-
-
 def _explode_entities(documents: DataFrame) -> DataFrame:
     return unnest(documents, document_keys(documents), "entities", "entity", "entity_index")
 
@@ -235,10 +226,6 @@ def _span_columns(span: str, suffix: str) -> list[Column]:
     return [F.col(span)[name].alias(f"{name}_{suffix}") for name in SPAN_FIELDS]
 
 
-def _sorted_set(values: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.array_compact(values)))
-
-
 def _commonest(values: Column) -> Column:
     """The most frequent non-null element, the one seen first on a tie."""
 

@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.joins import Lookup
-from corpusmill.sources.scratch import materialize
+from corpusmill.core.joins import Lookup
+from corpusmill.core.scratch import materialize
 
-CONTRACTION_EDGES = 1_000_000
+MERGED_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,13 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps (Kiveris et al. 2014) turn each component into a star in a number of
     iterations that grows with the logarithm of its size, not with its diameter. Between the steps each task
-    contracts the edges it holds. No step gathers a node's neighbours, so hubs are safe, and each
+    merges the edges it holds. No step gathers a node's neighbours, so hubs are safe, and each
     iteration is stored, so a lost executor costs one step at most.
     """
-    current = materialize(_contract(edges.toDF("node", "parent")), "edges")
+    current = materialize(_merge_locally(edges.toDF("node", "parent")), "edges")
     while not _is_forest_of_stars(current):
-        current = materialize(_contract(_large_star(current)), "edges")
-        current = materialize(_contract(_small_star(current)), "edges")
+        current = materialize(_merge_locally(_large_star(current)), "edges")
+        current = materialize(_merge_locally(_small_star(current)), "edges")
     roots = current.select(F.col("parent").alias("node"), "parent")
     return current.unionByName(roots).distinct().withColumnRenamed("parent", "component")
 
@@ -37,8 +37,9 @@ def describe_components(edges: DataFrame) -> DataFrame:
         F.count("*").alias("degree")
     )
     members = materialize(connected_components(stored).join(degrees, "node"), "members")
-    sizes = Lookup(members.groupBy("component").agg(F.count("*").alias("component_size")), "component", "component_size")
-    return sizes.join(members).select("node", "component", "component_size", "degree")
+    sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
+    sized = Lookup(sizes, "component", frequency="component_size").join(members)
+    return sized.select("node", "component", "component_size", "degree")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -61,20 +62,20 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return claims.distinct().groupBy("node").count().where("count > 1").isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _merge_locally(edges: DataFrame) -> DataFrame:
     """Replace each bounded run of edges by stars that connect the same nodes and point at their smallest."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= CONTRACTION_EDGES:
+            if sum(map(len, held)) >= MERGED_EDGES:
                 yield from _stars(pa.Table.from_batches(held))
                 held = []
         if held:
             yield from _stars(pa.Table.from_batches(held))
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(merge, edges.schema)
 
 
 def _stars(edges: pa.Table) -> list[pa.RecordBatch]:

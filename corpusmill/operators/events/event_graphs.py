@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.arrays import bind, map_runs, or_empty
+from corpusmill.core.rows import unnest
+from corpusmill.functions.arrays import bind, map_runs, or_empty, sorted_set
 from corpusmill.functions.numbers import exceeds
-from corpusmill.operators.annotations import (
+from corpusmill.operators.events.annotations import (
     CONFIDENCE_THRESHOLD,
     document_keys,
     longest_mention_index,
@@ -13,7 +14,6 @@ from corpusmill.operators.annotations import (
     mentions_of,
     points_at_entity,
 )
-from corpusmill.operators.rows import unnest
 
 # Scores lie between 0 and 1; these factors turn them into sizes and weights for drawing.
 NODE_SIZE_FACTOR = 10
@@ -86,10 +86,10 @@ def full_edges(documents: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) ->
         )
 
     def to_spans(groups: str, parent: str, child: str, kind: str) -> Column:
-        return map_nested(
-            F.col(groups),
-            lambda span, g, i: edge(_node_id(parent, g), _node_id(child, g, i), kind, span["text"], span["group_score"]),
-        )
+        def to_span(span: Column, group: Column, item: Column) -> Column:
+            return edge(_node_id(parent, group), _node_id(child, group, item), kind, span["text"], span["group_score"])
+
+        return map_nested(F.col(groups), to_span)
 
     def to_group(argument: Column, event_index: Column, _: Column) -> Column:
         index = argument["entity_index"]
@@ -129,12 +129,11 @@ def entity_network(
         return F.when(is_named, F.lower(mention["text"]))
 
     def participants(links: Column) -> Column:
-        names = F.transform(links, lambda argument: F.get("names", argument["entity_index"]))
-        return F.sort_array(F.array_distinct(F.array_compact(names)))
+        return sorted_set(F.transform(links, lambda argument: F.get("names", argument["entity_index"])))
 
     keys = document_keys(documents)
-    named = documents.withColumn("names", F.transform("entities.mentions", lambda m: bind(_longest_mention(m), name_of)))
-    events = unnest(named, keys, F.transform(_links(threshold), participants), "parties")
+    names = F.transform("entities.mentions", lambda mentions: bind(_longest_mention(mentions), name_of))
+    events = unnest(documents.withColumn("names", names), keys, F.transform(_links(threshold), participants), "parties")
     firsts = unnest(events, ["*"], "parties", "name_a", "position")
     pairs = unnest(firsts, [*keys, "name_a"], F.slice("parties", F.col("position") + 2, F.size("parties")), "name_b")
     return pairs.groupBy(*keys, "name_a", "name_b").count().groupBy("name_a", "name_b").agg(
@@ -145,9 +144,14 @@ def entity_network(
 def _links(threshold: float) -> Column:
     """Per event, its confident arguments; of several for one entity, only the last."""
 
+    def passes(argument: Column) -> Column:
+        return argument["entity_index"].isNotNull() & exceeds(argument["score"], threshold)
+
+    def sortable(argument: Column, position: Column) -> Column:
+        return F.struct(argument["entity_index"].alias("index"), position, argument.alias("argument"))
+
     def last_per_entity(arguments: Column) -> Column:
-        passing = F.filter(or_empty(arguments), lambda a: a["entity_index"].isNotNull() & exceeds(a["score"], threshold))
-        numbered = F.transform(passing, lambda a, i: F.struct(a["entity_index"].alias("index"), i, a.alias("argument")))
+        numbered = F.transform(F.filter(or_empty(arguments), passes), sortable)
         return bind(
             F.sort_array(numbered),
             lambda ordered: map_runs(ordered, lambda start, n: ordered[start + n - 1]["argument"], field="index"),

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusmill.operators.entities import MENTION, scan_spans, with_entities, with_sentences
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.rows import small_frame
+from corpusmill.core.rows import small_frame
+from corpusmill.operators.extraction.entities import MENTION, spans_by_sentence, with_entities
+from corpusmill.operators.text.lexicon import Lexicon
 
 PRONOUN, DESCRIPTION = "pronoun", "description"
 
@@ -32,7 +32,7 @@ def resolve_coreferences(documents: DataFrame, keys: Sequence[str], text: str, l
     names = lexicon.entries(MENTION).select("kind", "entry", "base", "tag", "weight")
     anaphors = [(kind, word, word, tag, 1.0) for (kind, tag), words in ANAPHORS.items() for word in words]
     entries = names.unionByName(small_frame(documents.sparkSession, anaphors, names.schema))
-    spans = with_entities(with_sentences(scan_spans(documents, keys, text, entries), keys), keys)
+    spans = with_entities(spans_by_sentence(documents, keys, text, entries), keys)
 
     is_mention = F.col("kind") == MENTION
     mention = F.when(is_mention, F.struct("begin_offset", "sentence", "entity_index", "canonical"))
@@ -42,7 +42,10 @@ def resolve_coreferences(documents: DataFrame, keys: Sequence[str], text: str, l
         "subject": F.min(mention).over(Window.partitionBy(*keys, "type", "sentence").orderBy("begin_offset")),
     })
     on_topic = F.when(is_mention, (F.col("entity_index") == F.col("topic.entity_index")).cast("int"))
-    resolved = tracked.withColumns({"subject": F.max("subject").over(same_type), "share": F.avg(on_topic).over(same_type)})
+    resolved = tracked.withColumns({
+        "subject": F.max("subject").over(same_type),
+        "share": F.avg(on_topic).over(same_type),
+    })
 
     distance = F.col("sentence") - F.col("subject.sentence")
     is_description = F.col("kind") == DESCRIPTION

@@ -5,13 +5,13 @@ Scores are the weights of the rules that matched, not calibrated probabilities.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import SPACE, or_blank
 from corpusmill.functions.tokens import ALNUM
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.spans import find_listed, find_pattern, leftmost_longest
+from corpusmill.operators.extraction.spans import find_listed, find_pattern, leftmost_longest
+from corpusmill.operators.text.lexicon import Lexicon
 
 # The kinds of span; the first two are also the names of their lists in a lexicon.
 MENTION, TRIGGER, SENTENCE_END = "name", "trigger", "sentence_end"
@@ -29,13 +29,56 @@ _INITIALS = "".join(sorted({month[0] for month in MONTHS}))
 _PATTERNS = rf"(?i)(?=[${_INITIALS}])(?<!{ALNUM}{{1,2}})(?:{_DATE}|{_AMOUNT})|[.!?](?={SPACE})"
 
 
-def scan_spans(documents: DataFrame, keys: Sequence[str], text: str, entries: DataFrame) -> DataFrame:
-    """Find lexicon ``entries``, dates, amounts and sentence ends; spans of one kind never overlap.
+def detect_entities(documents: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon) -> DataFrame:
+    """The mentions of listed names, dates and amounts, which never overlap.
+
+    Returns ``(keys, kind, begin_offset, end_offset, text, type, canonical, score)``. The leftmost candidate
+    wins, then the longest, and then a listed name over a date or amount.
+    """
+    candidates = _candidates(documents, keys, text, lexicon.entries(MENTION))
+    return _without_overlaps(candidates.where(F.col("kind") == MENTION), keys)
+
+
+def spans_by_sentence(documents: DataFrame, keys: Sequence[str], text: str, entries: DataFrame) -> DataFrame:
+    """Like :func:`detect_entities` for lexicon ``entries`` of any kinds, with each span's 0-based ``sentence``.
+
+    Only spans of one kind exclude each other. The end of the first sentence is a row too, so that every
+    document has at least one.
+    """
+    is_end = F.col("kind") == SENTENCE_END
+    earlier = Window.partitionBy(*keys).orderBy("begin_offset").rangeBetween(Window.unboundedPreceding, -1)
+    placed = _candidates(documents, keys, text, entries).withColumn("sentence", F.count_if(is_end).over(earlier))
+    return _without_overlaps(placed.where(~is_end | (F.col("sentence") == 0)), keys)
+
+
+def with_entities(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Group a document's mentions of equal type and canonical name.
 
-    Returns ``(keys, kind, begin_offset, end_offset, text, type, canonical, score)``. Dates and amounts are
-    mentions, and lose only against a listed name of the same extent. Every document ends a sentence, so
-    each has at least one row. Only the spans are shuffled, once, and they stay partitioned by document.
+    Mentions get ``entity_index``, by the entity's first appearance, and ``mention_index`` within it. Their
+    ``group_score`` is 1 for a full name. For an alias it is the alias's weight, raised halfway to 1 if the
+    document also uses the full name.
     """
+    in_order = mentions_of_entity(keys)
+    whole_entity = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_full_name = F.lower("text") == F.lower("canonical")
+    weight = F.least(F.greatest("score", F.lit(MIN_GROUP_SCORE)), F.lit(1.0))
+    alias_score = F.when(F.max(is_full_name).over(whole_entity), (1 + weight) / 2).otherwise(weight)
+    grouped = spans.withColumns({
+        "first_offset": F.min("begin_offset").over(whole_entity),
+        "mention_index": F.row_number().over(in_order) - 1,
+        "group_score": F.when(is_full_name, 1.0).otherwise(alias_score),
+    })
+    appearance = F.dense_rank().over(Window.partitionBy(*keys, "kind").orderBy("first_offset"))
+    return grouped.withColumn("entity_index", F.when(F.col("kind") == MENTION, appearance - 1)).drop("first_offset")
+
+
+def mentions_of_entity(keys: Sequence[str]) -> WindowSpec:
+    """The window over one entity's mentions, in text order."""
+    return Window.partitionBy(*keys, "kind", "type", "canonical").orderBy("begin_offset")
+
+
+def _candidates(documents: DataFrame, keys: Sequence[str], text: str, entries: DataFrame) -> DataFrame:
+    """All matches of entries and patterns. They are shuffled once, by document, and the texts not at all."""
     listed = find_listed(documents, keys, F.col(text), entries).select(
         *keys,
         "kind",
@@ -55,35 +98,9 @@ def scan_spans(documents: DataFrame, keys: Sequence[str], text: str, entries: Da
         "score": F.lit(1.0),
         "by_pattern": F.lit(True),
     })
-    candidates = listed.unionByName(matched).withColumn("end_offset", F.col("begin_offset") + F.length("text"))
-    return leftmost_longest(candidates.repartition(*keys), [*keys, "kind"], F.col("by_pattern")).drop("by_pattern")
-
-
-def detect_entities(documents: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon) -> DataFrame:
-    """The mentions of listed names, dates and amounts, with the columns of :func:`scan_spans`."""
-    return scan_spans(documents, keys, text, lexicon.entries(MENTION)).where(F.col("kind") == MENTION)
+    end = F.col("begin_offset") + F.length("text")
+    return listed.unionByName(matched).withColumn("end_offset", end).repartition(*keys)
 
 
-def with_sentences(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the 0-based ``sentence`` in which each span begins."""
-    earlier = Window.partitionBy(*keys).orderBy("begin_offset").rangeBetween(Window.unboundedPreceding, -1)
-    return spans.withColumn("sentence", F.count_if(F.col("kind") == SENTENCE_END).over(earlier))
-
-
-def with_entities(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Group a document's mentions of equal type and canonical name.
-
-    Mentions get ``entity_index``, by the entity's first appearance, and ``mention_index`` within it. Their
-    ``group_score`` is 1 for a full name. For an alias it is the alias's weight, raised halfway to 1 if the
-    document also uses the full name.
-    """
-    entity = Window.partitionBy(*keys, "kind", "type", "canonical")
-    is_full_name = F.lower("text") == F.lower("canonical")
-    weight = F.least(F.greatest("score", F.lit(MIN_GROUP_SCORE)), F.lit(1.0))
-    grouped = spans.withColumns({
-        "first_offset": F.min("begin_offset").over(entity),
-        "mention_index": F.row_number().over(entity.orderBy("begin_offset")) - 1,
-        "group_score": F.when(is_full_name, 1.0).when(F.max(is_full_name).over(entity), (1 + weight) / 2).otherwise(weight),
-    })
-    appearance = F.dense_rank().over(Window.partitionBy(*keys, "kind").orderBy("first_offset"))
-    return grouped.withColumn("entity_index", F.when(F.col("kind") == MENTION, appearance - 1)).drop("first_offset")
+def _without_overlaps(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return leftmost_longest(candidates, [*keys, "kind"], F.col("by_pattern")).drop("by_pattern")

@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.arrays import collect_in_order, map_runs
-from corpusmill.operators.annotations import SPAN_FIELDS, document_keys, explode_events
-from corpusmill.operators.entities import MENTION, TRIGGER, scan_spans, with_entities, with_sentences
-from corpusmill.operators.lexicon import Lexicon
+from corpusmill.operators.events.annotations import SPAN_FIELDS, document_keys, explode_events
+from corpusmill.operators.extraction.entities import (
+    MENTION,
+    TRIGGER,
+    mentions_of_entity,
+    spans_by_sentence,
+    with_entities,
+)
+from corpusmill.operators.text.lexicon import Lexicon
 
 # An entity type's role when the entity comes before the event's first trigger, and when it does not.
 ROLES = {
@@ -23,7 +29,7 @@ ROLES = {
 def annotate_events(
     documents: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon, event_types: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of ``(keys, entities, events)`` per document, nested as in :mod:`.annotations`.
+    """One row of ``(keys, entities, events)`` per document, nested as in delivered event annotations.
 
     The triggers of one type in one sentence form an event, and the entities mentioned in that sentence are
     its arguments. ``event_types`` narrows the search; by default every type of the lexicon is found.
@@ -31,7 +37,7 @@ def annotate_events(
     entries = lexicon.entries(MENTION, TRIGGER)
     if event_types:
         entries = entries.where((F.col("kind") == MENTION) | F.col("tag").isin(*event_types))
-    spans = with_entities(with_sentences(scan_spans(documents, keys, text, entries), keys), keys)
+    spans = with_entities(spans_by_sentence(documents, keys, text, entries), keys)
     collected = _sentences(spans, keys).groupBy(*keys).agg(
         F.sort_array(F.flatten(F.collect_list("mentions"))).alias("mentions"),
         F.flatten(collect_in_order(F.col("sentence"), F.col("events"))).alias("events"),
@@ -63,18 +69,26 @@ def event_arguments(annotated: DataFrame) -> DataFrame:
 
 
 def _sentences(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each sentence's mentions and events."""
+    """Each sentence's mentions and events. Its parties are the entities that can hold a role, each once."""
     span, offset = F.struct(*SPAN_FIELDS), F.col("begin_offset")
     is_mention = F.col("kind") == MENTION
-    same_entity = Window.partitionBy(*keys, "kind", "type", "canonical").orderBy(offset)
-    is_repeat = F.col("sentence").eqNullSafe(F.lag("sentence").over(same_entity))
-    marked = spans.withColumn("is_party", is_mention & F.col("type").isin(*ROLES) & ~is_repeat)
-    sentences = marked.groupBy(*keys, "sentence").agg(
-        F.collect_list(F.when(is_mention, F.struct("entity_index", span.alias("span"), "canonical"))).alias("mentions"),
-        collect_in_order(F.when(F.col("kind") == TRIGGER, offset), span).alias("triggers"),
-        collect_in_order(F.when(F.col("is_party"), offset), span.withField("entity_index", F.col("entity_index"))).alias("parties"),
+    is_repeat = F.col("sentence").eqNullSafe(F.lag("sentence").over(mentions_of_entity(keys)))
+    mention = F.struct("entity_index", span.alias("span"), "canonical")
+    party = F.struct("entity_index", "begin_offset", "type", "group_score")
+    sentences = (
+        spans.withColumn("is_party", is_mention & F.col("type").isin(*ROLES) & ~is_repeat)
+        .groupBy(*keys, "sentence")
+        .agg(
+            F.collect_list(F.when(is_mention, mention)).alias("mentions"),
+            collect_in_order(F.when(F.col("kind") == TRIGGER, offset), span).alias("triggers"),
+            collect_in_order(F.when(F.col("is_party"), offset), party).alias("parties"),
+        )
     )
-    by_type = F.transform(F.array_distinct("triggers.type"), lambda kind: F.filter("triggers", lambda t: t["type"] == kind))
+
+    def triggers_of(event_type: Column) -> Column:
+        return F.filter("triggers", lambda trigger: trigger["type"] == event_type)
+
+    by_type = F.transform(F.array_distinct("triggers.type"), triggers_of)
     return sentences.select(*keys, "sentence", "mentions", F.transform(by_type, _event).alias("events"))
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.core.rows import unnest
 from corpusmill.functions.tokens import ALNUM, NOT_ALNUM, find_all
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.rows import unnest
+from corpusmill.operators.text.lexicon import Lexicon
 
 _WORD = f"{ALNUM}++(?:['-]{ALNUM}++)*+"
 _PHRASE = f"{ALNUM}++(?:(?:['-]| ++){ALNUM}++)*+"

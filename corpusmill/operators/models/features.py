@@ -4,16 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.storage import Location
 from corpusmill.functions.numbers import finite_or_null
 from corpusmill.functions.tokens import terms
-from corpusmill.functions.vectors import zeros
-from corpusmill.operators.vocabulary import commonest_terms, with_term_vector
-from corpusmill.runtime import concurrently
-from corpusmill.sources.storage import Location
+from corpusmill.operators.text.vocabulary import commonest_terms, with_term_vector
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,10 @@ class TextFeature:
     terms: list[str]
     width: int
 
+    def padded_terms(self) -> list[str]:
+        """The terms, then placeholders that no text can hold because terms have no spaces."""
+        return [*self.terms, *[f"spare {i}" for i in range(len(self.terms), self.width)]]
+
 
 def fit_numeric_features(train: DataFrame, columns: Sequence[str]) -> list[NumericFeature]:
     """Fit all columns in one pass; a column without a finite value gets 0 for each statistic."""
@@ -90,17 +94,17 @@ class FeatureModel:
         """Store the statistics and vocabularies as one new JSON file."""
         Location(spark, path).write_json(asdict(self))
 
-    @property
-    def width(self) -> int:
-        return len(self.numeric) + sum(feature.width for feature in self.text)
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, an array of ``width`` 32-bit numbers."""
-        encoded, parts = rows, [F.array(*[feature.scaled().cast("float") for feature in self.numeric])]
-        for feature in self.text:
-            if feature.terms:
-                name = f"_{feature.column}_flags"
-                encoded = with_term_vector(encoded, name, terms(feature.column), feature.terms, binary=True)
-                parts.append(vector_to_array(F.col(name), "float32"))
-            parts.append(zeros(feature.width - len(feature.terms), "float"))
-        return encoded.select(*rows.columns, F.concat(*parts).alias("features"))
+        """Add ``features``, an MLlib vector of values with 32-bit precision that stays sparse where that pays."""
+        numbers = {f"_{feature.column}_scaled": feature.scaled().cast("float") for feature in self.numeric}
+        flags = {f"_{feature.column}_flags": feature for feature in self.text}
+        encoded = rows.withColumns(numbers)
+        for name, feature in flags.items():
+            encoded = with_term_vector(encoded, name, terms(feature.column), feature.padded_terms(), binary=True)
+        assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
+        return assembler.transform(encoded).select(*rows.columns, "features")
+
+
+def with_dense_features(rows: DataFrame) -> DataFrame:
+    """Turn ``features`` into a plain array of 32-bit numbers, which tools other than MLlib can read."""
+    return rows.withColumn("features", vector_to_array(F.col("features"), "float32"))

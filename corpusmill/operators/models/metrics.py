@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import Lookup
+from corpusmill.core.ranking import number_rows
+from corpusmill.core.rows import unnest
 from corpusmill.functions.numbers import softplus
-from corpusmill.operators.joins import Lookup
-from corpusmill.operators.ranking import number_rows
-from corpusmill.operators.rows import unnest
 
 
 def classification_metrics(scored: DataFrame, groups: Sequence[str], label: str, beta: float = 1) -> DataFrame:

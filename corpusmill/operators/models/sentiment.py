@@ -5,14 +5,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.scratch import materialize
+from corpusmill.core.storage import Location
 from corpusmill.functions.numbers import TRAIN, split_of
-from corpusmill.operators.cleaning import clean_for_sentiment
-from corpusmill.operators.features import FeatureModel
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.linear_models import LinearModel, TermWeights
-from corpusmill.operators.profiling import swap_labels, value_counts
-from corpusmill.sources.scratch import materialize
-from corpusmill.sources.storage import Location
+from corpusmill.operators.models.features import FeatureModel
+from corpusmill.operators.models.linear_models import LinearModel, TermWeights, fit_least_squares, fit_logistic
+from corpusmill.operators.text.cleaning import clean_for_sentiment
+from corpusmill.operators.text.lexicon import Lexicon
+from corpusmill.operators.text.profiling import swap_labels, value_counts
 
 LABEL = "is_negative"
 TEXT_COLUMNS = {"summary": "summary_clean", "review_text": "text_clean"}
@@ -23,7 +23,8 @@ TEXT_FEATURE_WIDTHS = {"summary_clean": 50, "text_clean": 150}
 def label_reviews(reviews: DataFrame) -> DataFrame:
     """Add ``split`` and the target ``is_negative``, which is null unless ``is_positive`` is 0 or 1."""
     positive = F.col("is_positive")
-    return reviews.withColumns({"split": split_of(F.col("review_id")), LABEL: F.when(positive.isin(0, 1), 1 - positive)})
+    target = F.when(positive.isin(0, 1), 1 - positive)
+    return reviews.withColumns({"split": split_of(F.col("review_id")), LABEL: target})
 
 
 def label_counts(reviews: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def prepare_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def fit_review_features(prepared: DataFrame, numeric: tuple[str, ...] = NUMERIC_FEATURES) -> FeatureModel:
     """Fit statistics and vocabularies on the train split of prepared reviews."""
-    return FeatureModel.fit(prepared.where(F.col("split") == TRAIN), numeric, TEXT_FEATURE_WIDTHS)
+    return FeatureModel.fit(_train_split(prepared), numeric, TEXT_FEATURE_WIDTHS)
 
 
 def polarity_model(lexicon: Lexicon) -> TermWeights:
@@ -59,6 +60,18 @@ class ReviewModel:
     features: FeatureModel
     linear: LinearModel
 
+    @classmethod
+    def fit_sentiment(cls, prepared: DataFrame) -> "ReviewModel":
+        """Fit the features and the classifier of negative reviews on the train split."""
+        features = fit_review_features(prepared)
+        return cls(features, fit_logistic(features.transform(_train_split(prepared)), LABEL))
+
+    @classmethod
+    def fit_helpfulness(cls, prepared: DataFrame, target: str) -> "ReviewModel":
+        """Fit a regressor of a target made from the votes, which are therefore not among its features."""
+        features = fit_review_features(prepared, numeric=("review_time",))
+        return cls(features, fit_least_squares(features.transform(_train_split(prepared)), target))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ReviewModel":
         stored = Location(spark, path).read_json()
@@ -71,3 +84,7 @@ class ReviewModel:
     def with_margin(self, cleaned: DataFrame) -> DataFrame:
         """Add the linear model's value for each cleaned review."""
         return self.features.transform(cleaned).withColumn("margin", self.linear.margin()).drop("features")
+
+
+def _train_split(prepared: DataFrame) -> DataFrame:
+    return prepared.where(F.col("split") == TRAIN)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.vocabulary import commonest_terms
+from corpusmill.operators.text.vocabulary import commonest_terms
 
 
 def fit_text_classifier(

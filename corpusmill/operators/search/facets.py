@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.ranking import number_rows, top_k_per_group
-from corpusmill.operators.rows import unnest
+from corpusmill.core.ranking import number_rows, top_k_per_group
+from corpusmill.core.rows import unnest
 
 FACET_SIZE = 25
 

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.operators.facets import facet_counts, top_values
-from corpusmill.operators.joins import within_key_ranges
-from corpusmill.operators.ranking import latest_per_key
-from corpusmill.operators.search import FACET_FIELDS, delivered_documents, document_table, span_texts
-from corpusmill.runtime import cached, concurrently
+from corpusmill.core.joins import within_key_ranges
+from corpusmill.core.ranking import latest_per_key
+from corpusmill.core.runtime import cached, concurrently
+from corpusmill.operators.search.documents import FACET_FIELDS, delivered_documents, document_table, span_texts
+from corpusmill.operators.search.facets import facet_counts, top_values
 from corpusmill.sources.deliveries import RECORD_SCHEMA
 from corpusmill.sources.keyed_table import KeyedTable
 

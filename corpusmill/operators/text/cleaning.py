@@ -8,13 +8,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.core.rows import unnest
 from corpusmill.functions.messages import message_body, strip_footer, strip_header, strip_quotes
 from corpusmill.functions.stemming import stem_tokens
 from corpusmill.functions.text import decode_latin1, remove_tags, remove_urls
 from corpusmill.functions.tokens import drop_numbers, drop_short, find_all, terms, whitespace_tokens, word_tokens
-from corpusmill.operators.frequencies import token_counts
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.rows import unnest
+from corpusmill.operators.text.frequencies import token_counts
+from corpusmill.operators.text.lexicon import Lexicon
 
 MIN_WORD_LENGTH = 3
 

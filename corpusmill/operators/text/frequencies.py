@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.core.ranking import top_k, top_k_per_group
+from corpusmill.core.rows import unnest
 from corpusmill.functions.tokens import ngrams
-from corpusmill.operators.ranking import top_k, top_k_per_group
-from corpusmill.operators.rows import unnest
 
 
 def token_counts(documents: DataFrame, tokens: Column, name: str = "token") -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.operators.rewriting import TokenRewriter
-from corpusmill.operators.rows import small_frame
+from corpusmill.core.rows import small_frame
+from corpusmill.operators.text.rewriting import TokenRewriter
 from corpusmill.sources.tables import SCHEMAS, read_parquet
 
 # English plural endings, each with the singular ending that it stands for.
@@ -16,8 +16,11 @@ PLURAL_ENDINGS = {
 }
 
 # English stop words that carry sentiment: negations, and auxiliaries with their negated forms.
-AUXILIARIES = "are could did does had has have is might must need should was were would".split()
-SENTIMENT_WORDS = ["against", "not", "ain", "don", "don't", "won't", *AUXILIARIES, *[f"{verb}n't" for verb in AUXILIARIES]]
+SENTIMENT_WORDS = """
+    against ain are aren't could couldn't did didn't does doesn't don don't had hadn't has hasn't have haven't
+    is isn't might mightn't must mustn't need needn't not should shouldn't was wasn't were weren't won't
+    would wouldn't
+""".split()
 
 
 class Lexicon:

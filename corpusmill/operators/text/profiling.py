@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.core.ranking import number_rows, top_k_per_group
+from corpusmill.core.rows import unnest
+from corpusmill.core.scratch import materialize
 from corpusmill.functions.arrays import collect_in_order
-from corpusmill.operators.ranking import number_rows, top_k_per_group
-from corpusmill.operators.rows import unnest
-from corpusmill.sources.scratch import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 # These sizes give a standard error of 0.8% for distinct counts and a rank error below 0.2% for quantiles.

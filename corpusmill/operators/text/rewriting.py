@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import Lookup, collect_if_small
+from corpusmill.core.rows import unnest
 from corpusmill.functions.arrays import collect_in_order, or_empty
 from corpusmill.functions.tokens import map_distinct
-from corpusmill.operators.joins import Lookup, collect_if_small
-from corpusmill.operators.rows import unnest
 
 MAX_INLINE_WORDS = 1_000
 

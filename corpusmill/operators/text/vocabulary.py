@@ -7,11 +7,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import Lookup
+from corpusmill.core.ranking import number_rows
+from corpusmill.core.rows import unnest
 from corpusmill.functions.tokens import count_terms
-from corpusmill.operators.frequencies import token_counts
-from corpusmill.operators.joins import Lookup
-from corpusmill.operators.ranking import number_rows
-from corpusmill.operators.rows import unnest
+from corpusmill.operators.text.frequencies import token_counts
 
 
 def term_statistics(documents: DataFrame, tokens: Column) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.core.ranking import top_k_per_group
+from corpusmill.core.rows import unnest
 from corpusmill.functions.arrays import collect_in_order, constant_array
 from corpusmill.functions.numbers import finite_or_null, is_finite
 from corpusmill.functions.vectors import argmax, dot, sum_vectors
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.ranking import top_k_per_group
-from corpusmill.operators.rows import unnest
-from corpusmill.operators.word_vectors import WordVectors
+from corpusmill.operators.embeddings.word_vectors import WordVectors
+from corpusmill.operators.text.lexicon import Lexicon
 
 QUALITY_TERMS = 20
 

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.functions.numbers import TRAIN, split_of
 from corpusmill.functions.text import normalize
 from corpusmill.functions.tokens import ngrams, terms
 from corpusmill.jobs import text_vectorizing
-from corpusmill.operators import vocabulary
-from corpusmill.operators.cleaning import tokenize
-from corpusmill.operators.frequencies import approximate_top_ngrams, top_tokens
+from corpusmill.operators.text import vocabulary
+from corpusmill.operators.text.cleaning import tokenize
+from corpusmill.operators.text.frequencies import approximate_top_ngrams, top_tokens
 from corpusmill.plans.inputs import lexicon_of
 from corpusmill.sources.model_files import write_vocabulary
-from corpusmill.sources.scratch import materialize, scratch_path
 from corpusmill.sources.tables import read_table, table_path
 
 

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.scratch import scratch_path
+from corpusmill.core.storage import Location
 from corpusmill.functions.tokens import terms, whitespace_tokens
 from corpusmill.functions.vectors import norm, unit
 from corpusmill.jobs import word_vectors
-from corpusmill.operators.cleaning import lemmatize_lines
-from corpusmill.operators.frequencies import token_counts
-from corpusmill.operators.neighbours import nearest_neighbours
-from corpusmill.operators.skipgram import SkipGram, thinned_sentences
+from corpusmill.operators.embeddings.neighbours import nearest_neighbours
+from corpusmill.operators.embeddings.skipgram import SkipGram, thinned_sentences
+from corpusmill.operators.text.cleaning import lemmatize_lines
+from corpusmill.operators.text.frequencies import token_counts
 from corpusmill.plans.inputs import lexicon_of, plots_of, word_vectors_of
 from corpusmill.sources.lines import write_lines
 from corpusmill.sources.model_files import read_word_vectors, write_word_vectors
-from corpusmill.sources.scratch import scratch_path
-from corpusmill.sources.storage import Location
 from corpusmill.sources.tables import read_table, table_path
 
 MAPPED_WORDS = 400

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusmill.core.scratch import scratch_path, store
 from corpusmill.jobs import event_tables
-from corpusmill.operators import annotations, event_graphs
-from corpusmill.operators.components import describe_components
-from corpusmill.sources.scratch import scratch_path, store
+from corpusmill.operators.events import annotations, event_graphs
+from corpusmill.operators.events.components import describe_components
 from corpusmill.sources.tables import read_table
 
 

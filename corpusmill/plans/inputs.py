@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.word_vectors import WordVectors
+from corpusmill.core.scratch import scratch_path
+from corpusmill.operators.embeddings.word_vectors import WordVectors
+from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.sources.delimited import write_tsv
-from corpusmill.sources.scratch import scratch_path
 from corpusmill.sources.tables import read_table
 
 WORD_VECTOR_DIMENSION = 50

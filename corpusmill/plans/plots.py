@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.ranking import row_range
+from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.functions.text import or_blank, word_count
 from corpusmill.functions.tokens import ngrams, whitespace_tokens
 from corpusmill.jobs import plot_phrases, plot_store
-from corpusmill.operators import key_phrases
-from corpusmill.operators.cleaning import letter_words, report_words
-from corpusmill.operators.frequencies import cloud_weights, top_tokens
-from corpusmill.operators.profiling import describe_lengths
-from corpusmill.operators.ranking import row_range
-from corpusmill.operators.search import export_texts
-from corpusmill.operators.vocabulary import count_known_terms, fit_vocabulary
+from corpusmill.operators.extraction import key_phrases
+from corpusmill.operators.search.documents import export_texts
+from corpusmill.operators.text.cleaning import letter_words, report_words
+from corpusmill.operators.text.frequencies import cloud_weights, top_tokens
+from corpusmill.operators.text.profiling import describe_lengths
+from corpusmill.operators.text.vocabulary import count_known_terms, fit_vocabulary
 from corpusmill.plans.inputs import export_tsv, lexicon_of, plots_of
 from corpusmill.sources.delimited import read_csv, read_tsv, write_csv
-from corpusmill.sources.scratch import materialize, scratch_path
 from corpusmill.sources.tables import SCHEMAS, read_table, table_path
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.scratch import scratch_path
 from corpusmill.functions.text import strip
 from corpusmill.jobs import release_events
-from corpusmill.operators import coreference, entities
-from corpusmill.operators.events import annotate_events, event_arguments
+from corpusmill.operators.extraction import coreference, entities
+from corpusmill.operators.extraction.events import annotate_events, event_arguments
 from corpusmill.plans.inputs import lexicon_of
 from corpusmill.sources.lines import read_lines, write_named_files
-from corpusmill.sources.scratch import scratch_path
 from corpusmill.sources.tables import read_table, table_path
 
 KEYS = ["release_id"]
@@ -30,13 +30,15 @@ def release_event_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def detect_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listed names, dates and amounts of each release."""
-    return _mentions(spark, sf_dir).select(*KEYS, "begin_offset", "end_offset", F.col("text").alias("mention"), "type", "score")
+    mentions = _mentions(spark, sf_dir).withColumnRenamed("text", "mention")
+    return mentions.select(*KEYS, "begin_offset", "end_offset", "mention", "type", "score")
 
 
 def group_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Those mentions, with full names and aliases grouped into entities."""
-    return entities.with_entities(_mentions(spark, sf_dir), KEYS).select(
-        *KEYS, "entity_index", "mention_index", "begin_offset", F.col("text").alias("mention"), "type", "canonical", "group_score"
+    """Each release's mentions, with full names and aliases grouped into entities."""
+    grouped = entities.with_entities(_mentions(spark, sf_dir), KEYS).withColumnRenamed("text", "mention")
+    return grouped.select(
+        *KEYS, "entity_index", "mention_index", "begin_offset", "mention", "type", "canonical", "group_score"
     )
 
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.runtime import cached
+from corpusmill.core.scratch import scratch_path
 from corpusmill.functions.numbers import TRAIN, finite_or_null
 from corpusmill.jobs import review_sentiment
-from corpusmill.operators import cleaning, sentiment
-from corpusmill.operators.features import FeatureModel, fit_numeric_features
-from corpusmill.operators.linear_models import fit_least_squares, tune_logistic
-from corpusmill.operators.metrics import classification_metrics, regression_metrics
-from corpusmill.operators.profiling import profile_columns
-from corpusmill.operators.sentiment import LABEL, NUMERIC_FEATURES, TEXT_COLUMNS, ReviewModel
+from corpusmill.operators.models import sentiment
+from corpusmill.operators.models.features import FeatureModel, fit_numeric_features, with_dense_features
+from corpusmill.operators.models.linear_models import tune_logistic
+from corpusmill.operators.models.metrics import classification_metrics, regression_metrics
+from corpusmill.operators.models.sentiment import LABEL, NUMERIC_FEATURES, TEXT_COLUMNS, ReviewModel
+from corpusmill.operators.text import cleaning
+from corpusmill.operators.text.profiling import profile_columns
 from corpusmill.plans.inputs import lexicon_of, reviews_of
 from corpusmill.sources.delimited import read_csv, write_csv
-from corpusmill.sources.scratch import materialize, scratch_path
 from corpusmill.sources.tables import SCHEMAS, read_table, table_path
 
 PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
@@ -83,7 +85,8 @@ def review_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review's 202 features, from statistics and vocabularies that are stored for later rows."""
     prepared, path = _prepared(spark, sf_dir), scratch_path(spark, "features")
     sentiment.fit_review_features(prepared).save(spark, path)
-    return FeatureModel.load(spark, path).transform(prepared).select("review_id", "split", "features")
+    encoded = FeatureModel.load(spark, path).transform(prepared)
+    return with_dense_features(encoded).select("review_id", "split", "features")
 
 
 def score_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,8 +106,8 @@ def tune_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Try five penalties for the sentiment classifier, store the best model and report all candidates."""
     prepared = _prepared(spark, sf_dir)
     features = sentiment.fit_review_features(prepared)
-    examples = materialize(features.transform(prepared).select("split", LABEL, "features"), "examples")
-    best, report = tune_logistic(examples, LABEL, PENALTIES)
+    with cached(features.transform(prepared).select("split", LABEL, "features")) as examples:
+        best, report = tune_logistic(examples, LABEL, PENALTIES)
     ReviewModel(features, best).save(spark, scratch_path(spark, "tuned-model"))
     return report
 
@@ -112,9 +115,7 @@ def tune_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each review's helpfulness votes from its time and text; the model and its errors are stored."""
     prepared = _prepared(spark, sf_dir).withColumn("target", finite_or_null(F.col("log_votes")))
-    features = sentiment.fit_review_features(prepared, numeric=("review_time",))
-    train = features.transform(prepared.where(F.col("split") == TRAIN))
-    model, folder = ReviewModel(features, fit_least_squares(train, "target")), scratch_path(spark, "regressor")
+    model, folder = ReviewModel.fit_helpfulness(prepared, "target"), scratch_path(spark, "regressor")
     model.save(spark, f"{folder}/model.json")
     predictions = model.with_margin(prepared).select("review_id", "split", "target", F.col("margin").alias("predicted"))
     regression_metrics(predictions.where(F.col("split") != TRAIN), ["split"], "target").write.json(f"{folder}/errors")

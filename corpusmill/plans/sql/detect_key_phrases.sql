@@ -16,7 +16,11 @@ words AS (
     QUALIFY is_content
 ),
 phrases AS (
-    SELECT line_no, min(piece_end - length(piece))::INT AS begin_offset, max(piece_end) AS end_offset, sum(worth) AS worth
+    SELECT
+        line_no,
+        min(piece_end - length(piece))::INT AS begin_offset,
+        max(piece_end) AS end_offset,
+        sum(worth) AS worth
     FROM (
         SELECT *, avg(n_words) OVER (PARTITION BY line_no, piece) AS worth
         FROM (SELECT *, count(*) OVER (PARTITION BY line_no, phrase_no) AS n_words FROM words)

@@ -1,5 +1,7 @@
 WITH edges (doc_id, src, dst, kind, label, confidence) AS (
-    SELECT doc_id, 'event:' || event_index, format('trigger:{}:{}', event_index, trigger_index), 'trigger', text, group_score
+    SELECT
+        doc_id, 'event:' || event_index, format('trigger:{}:{}', event_index, trigger_index), 'trigger', text,
+        group_score
     FROM ${event_triggers}
     UNION ALL
     SELECT

@@ -19,7 +19,7 @@ steps AS (
     UNION ALL
     SELECT step + 1, line_no, n_tokens, topic, sum(share) / n_tokens
     FROM (
-        SELECT *, n * proportion * probability / sum(proportion * probability) OVER (PARTITION BY line_no, term) AS share
+        SELECT *, proportion * probability AS joint, n * joint / sum(joint) OVER (PARTITION BY line_no, term) AS share
         FROM steps JOIN likelihoods USING (line_no, topic)
         WHERE step < 20
     )

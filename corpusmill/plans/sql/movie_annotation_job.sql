@@ -1,5 +1,8 @@
 WITH newest AS (
-    SELECT line_no, job, arg_max(named, delivery_id) AS named FROM ${delivery_items} WHERE items IS NOT NULL GROUP BY ALL
+    SELECT line_no, job, arg_max(named, delivery_id) AS named
+    FROM ${delivery_items}
+    WHERE items IS NOT NULL
+    GROUP BY ALL
 )
 SELECT
     line_no,

@@ -1,5 +1,7 @@
 WITH lists AS (
-    SELECT line_no, plot.regexp_replace('http[^' || ${white_space} || ']+', '', 'g').regexp_extract_all('[A-Za-z]+') AS words
+    SELECT
+        line_no,
+        plot.regexp_replace('http[^' || ${white_space} || ']+', '', 'g').regexp_extract_all('[A-Za-z]+') AS words
     FROM plots
 ),
 tokens AS (

@@ -26,7 +26,8 @@ patterns (type, pattern) AS (
         )
 ),
 candidates (id, kind, begin_offset, mention, type, canonical, score, by_pattern) AS (
-    SELECT id, kind, begin_offset, mention, tag, base, weight, false FROM stretches JOIN entries ON lower(mention) = entry
+    SELECT id, kind, begin_offset, mention, tag, base, weight, false
+    FROM stretches JOIN entries ON lower(mention) = entry
     UNION ALL
     SELECT id, 'name', begin_offset, regexp_extract(ahead, pattern, 1) AS found, type, lower(found), 1, true
     FROM starts JOIN patterns ON type = if(starts_with(ahead, '$'), 'MONETARY_VALUE', 'DATE')

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.ranking import number_rows
+from corpusmill.core.scratch import scratch_path
 from corpusmill.functions.arrays import constant_array
 from corpusmill.functions.numbers import TRAIN
 from corpusmill.functions.tokens import terms
 from corpusmill.jobs import message_topics, topic_corpus, topic_model
-from corpusmill.operators import topic_reports
-from corpusmill.operators.ranking import number_rows
-from corpusmill.operators.topic_corpus import TopicCorpus
-from corpusmill.operators.topic_inference import TopicTable
-from corpusmill.operators.topic_training import TopicTrainer, compare_topic_counts
+from corpusmill.operators.topics import reports
+from corpusmill.operators.topics.corpus import TopicCorpus
+from corpusmill.operators.topics.inference import TopicTable
+from corpusmill.operators.topics.training import TopicTrainer, compare_topic_counts
 from corpusmill.plans.inputs import lexicon_of, messages_of, plots_of, word_vectors_of
 from corpusmill.sources.messages import write_message_archives
-from corpusmill.sources.scratch import scratch_path
 from corpusmill.sources.shards import read_shards, write_shards
 from corpusmill.sources.tables import read_table, table_path
 from corpusmill.sources.versions import publish
@@ -38,7 +38,8 @@ def topic_corpus_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = topic_corpus.read_corpus(spark, output)
     entry = F.inline(F.arrays_zip("term_ids", "term_counts")).alias("term_id", "term_count")
     term = constant_array(stored.terms, "string")[F.col("term_id")].alias("term")
-    return stored.vectors.select("message_id", "split", entry).select("message_id", term, "term_id", "term_count", "split")
+    entries = stored.vectors.select("message_id", "split", entry)
+    return entries.select("message_id", term, "term_id", "term_count", "split")
 
 
 def sharded_vector_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,30 +75,30 @@ def message_topic_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The top terms, uniqueness and embedding coherence of 20 topics learned from the train messages."""
     corpus = _corpus(spark, sf_dir)
     model, _ = TopicTrainer(patience=2).fit(corpus.long_documents().where(F.col("split") == TRAIN), corpus.terms)
-    top = topic_reports.top_terms(model.table(spark), topic_reports.QUALITY_TERMS)
-    quality = topic_reports.topic_quality(top, word_vectors_of(spark, sf_dir))
-    return topic_reports.term_lists(top).select("topic", "terms").join(quality, "topic")
+    top = reports.top_terms(model.table(spark), reports.QUALITY_TERMS)
+    quality = reports.topic_quality(top, word_vectors_of(spark, sf_dir))
+    return reports.term_lists(top).select("topic", "terms").join(quality, "topic")
 
 
 def topic_word_softmax(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each topic of the given model as a probability distribution over the terms."""
     numbered = number_rows(read_table(spark, sf_dir, "topic_weights"), ["term"], "term_id")
-    return topic_reports.weight_rows(topic_reports.softmax(numbered)).select(
+    return reports.weight_rows(reports.softmax(numbered)).select(
         "topic", "term", F.col("term_id").cast("int"), F.col("weight").alias("probability")
     )
 
 
 def topic_term_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each topic of the given model with its name and ten heaviest terms."""
-    lists = topic_reports.term_lists(topic_reports.top_terms(read_table(spark, sf_dir, "topic_weights"), 10))
-    named = topic_reports.with_topic_names(lists, "topic", lexicon_of(spark, sf_dir))
+    lists = reports.term_lists(reports.top_terms(read_table(spark, sf_dir, "topic_weights"), 10))
+    named = reports.with_topic_names(lists, "topic", lexicon_of(spark, sf_dir))
     return named.select("topic", "name", "terms", "weights")
 
 
 def topic_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The uniqueness and coherence of each topic of the given model, and of the whole."""
-    top = topic_reports.top_terms(read_table(spark, sf_dir, "topic_weights"), topic_reports.QUALITY_TERMS)
-    return topic_reports.topic_quality(top, word_vectors_of(spark, sf_dir))
+    top = reports.top_terms(read_table(spark, sf_dir, "topic_weights"), reports.QUALITY_TERMS)
+    return reports.topic_quality(top, word_vectors_of(spark, sf_dir))
 
 
 def infer_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,11 +109,11 @@ def infer_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def doc_topic_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A film by topic matrix of the mean proportions above 0.1."""
     of_films = _plot_topics(spark, sf_dir).where(F.col("movie_id").isNotNull())
-    return topic_reports.topic_matrix(of_films, "movie_id", CHARTED_TOPICS, LISTING_THRESHOLD)
+    return reports.topic_matrix(of_films, "movie_id", CHARTED_TOPICS, LISTING_THRESHOLD)
 
 
 def _plot_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model = TopicTable(topic_reports.softmax(read_table(spark, sf_dir, "topic_weights")))
+    model = TopicTable(reports.softmax(read_table(spark, sf_dir, "topic_weights")))
     mixtures = model.infer(plots_of(spark, sf_dir), ["line_no", "movie_id"], terms("plot"))
     rows = mixtures.select("*", F.posexplode_outer("proportions").alias("position", "proportion"))
     return rows.withColumn("topic", constant_array(model.topics, "int")[F.col("position")])

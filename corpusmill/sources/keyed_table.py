@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpusmill.operators.ranking import latest_per_key
-from corpusmill.operators.rows import small_frame
-from corpusmill.sources.storage import unique_name
+from corpusmill.core.ranking import latest_per_key
+from corpusmill.core.rows import small_frame
+from corpusmill.core.storage import unique_name
 from corpusmill.sources.versions import Versions
 
 

@@ -10,11 +10,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import fits_broadcast
+from corpusmill.core.ranking import number_rows
+from corpusmill.core.scratch import materialize, scratch_path
+from corpusmill.core.storage import Location
 from corpusmill.functions.text import or_blank, single_line, strip
-from corpusmill.operators.joins import fits_broadcast
-from corpusmill.operators.ranking import number_rows
-from corpusmill.sources.scratch import materialize, scratch_path
-from corpusmill.sources.storage import Location
 from corpusmill.sources.task_files import (
     BUFFER_BYTES,
     create_file,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.ranking import number_rows
 from corpusmill.functions.numbers import TRAIN
-from corpusmill.operators.ranking import number_rows
 
 TRAIN_SHARDS = 8
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill.sources.storage import Location
+from corpusmill.core.storage import Location
 
 FULL_SPLIT_BYTES = 128 << 20
 MIN_PARTITIONS = 4
@@ -69,4 +69,6 @@ def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False
     n_partitions = max(spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
     if not spread or Location(spark, path).size() >= n_partitions * FULL_SPLIT_BYTES:
         return table
-    return table.repartition(n_partitions, UNIQUE_KEYS[name]) if name in UNIQUE_KEYS else table.repartition(n_partitions)
+    if name in UNIQUE_KEYS:
+        return table.repartition(n_partitions, UNIQUE_KEYS[name])
+    return table.repartition(n_partitions)

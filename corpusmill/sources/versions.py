@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from corpusmill.sources.storage import Location, unique_name
+from corpusmill.core.storage import Location, unique_name
 
 
 class Versions:

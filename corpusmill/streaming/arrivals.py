@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from corpusmill.sources.storage import Location
+from corpusmill.core.storage import Location
 from corpusmill.sources.tables import SCHEMAS
 
 REFRESH_INTERVAL = "5 seconds"
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -24,11 +26,9 @@ class Arrivals:
     files_per_batch: int = 1_000
     continuous: bool = False
 
-    def start(
-        self, spark: SparkSession, table: str, output: str, handle: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
+    def start(self, spark: SparkSession, table: str, output: str, handle: BatchHandler) -> StreamingQuery:
         """Pass each batch, read with the named table's schema, to ``handle``, which must be safe to repeat."""
-        rows = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        rows = spark.readStream.load(self.folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=self.files_per_batch)
         trigger = {"processingTime": REFRESH_INTERVAL} if self.continuous else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output}/_checkpoint")
         return writer.trigger(**trigger).start()

@@ -1,18 +1,17 @@
 """Keeping search documents and their dashboard current while deliveries arrive late, twice or corrected."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from corpusmill.operators.search import Titles
-from corpusmill.operators.search_index import FacetCounts, SearchIndex
-from corpusmill.runtime import concurrently
+from corpusmill.core.runtime import concurrently
+from corpusmill.operators.search.documents import Titles
+from corpusmill.operators.search.index import FacetCounts, SearchIndex
 from corpusmill.sources.deliveries import parse_deliveries, rejected_records, valid_records
 from corpusmill.sources.tables import read_parquet
 from corpusmill.sources.versions import publish, published
-from corpusmill.streaming.arrivals import Arrivals, append_batch
+from corpusmill.streaming.arrivals import Arrivals, BatchHandler, append_batch
 
 
 def index_deliveries(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
@@ -44,7 +43,7 @@ def _open_index(spark: SparkSession, plots: str, movies: str, output: str) -> Se
     return SearchIndex(spark, output, titled)
 
 
-def _start(spark: SparkSession, deliveries: Arrivals, output: str, load: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def _start(spark: SparkSession, deliveries: Arrivals, output: str, load: BatchHandler) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_deliveries(batch)
         concurrently(

@@ -14,13 +14,13 @@ NAN, INFINITY = float("nan"), float("inf")
 WORDS = (
     "the of not is no good bad poor broken library br a I cats boxes wolves ladies women mice glasses buses "
     "walking batteries café CAFÉ naïve straße ½½½ x½ 123 4x4 a_b __ don't DON'T it's we'll n't x-n't don't's "
-    "'s well-known a--b rock'n'roll 商品 \U0001d400\U0001d401's \U0001f600 ｚｚ ١٢٣ ée NA null"
+    "'s well-known a--b rock'n'roll 商品 \U0001d400\U0001d401's \U0001f600 ｚｚ ١٢٣ e\u0301e NA null"
 ).split()
 NOISE = [
     "<b>", "</b>", "<br />", "<a\nhref>", "<", ">", "http://x.example/a?b=1", "HTTP://X", "http", "xhttpy", "&amp;",
     ".", "!", "?", ",", '"', '""', "\\", '\\"', "'", "-", "#", "|",
 ]
-GAPS = [" "] * 14 + ["", "  ", "\t", "\n", "\r", "\r\n", "\xa0", "\x85", " ", "　", "\x1c", "\x00"]
+GAPS = [" "] * 14 + ["", "  ", "\t", "\n", "\r", "\r\n", "\xa0", "\x85", "\u2028", "\u3000", "\x1c", "\x00"]
 NAMES = [
     ("acme", "Acme Labs", "ORGANIZATION", 0.5),
     ("acme labs", "Acme Labs", "ORGANIZATION", 0.9),
@@ -65,26 +65,34 @@ def write_awkward_tables(folder, seed=0):
 
 
 class _Maker(random.Random):
+    """Has one method per table, which returns its rows."""
+
     def ids(self, count):
         return [-3, 2**40, *self.sample(range(10 * count), count - 2)]
 
     def maybe(self, value, *others):
+        """Usually the value, sometimes null or one of the others."""
         return value if self.random() < 0.85 else self.choice([None, *others])
 
-    def text(self, length=30, pieces=WORDS * 2 + NOISE):
-        return "".join(self.choice(GAPS) + self.choice(pieces) for _ in range(self.randrange(length))) + self.choice(GAPS)
+    def some(self, make, most):
+        return self.maybe([self.maybe(make()) for _ in range(self.randrange(most + 1))])
+
+    def text(self, length=30, pieces=(*WORDS, *WORDS, *NOISE)):
+        chosen = [self.choice(GAPS) + self.choice(pieces) for _ in range(self.randrange(length))]
+        return "".join(chosen) + self.choice(GAPS)
 
     def story(self):
         listed = [row[0] for row in NAMES + TRIGGERS]
         return self.text(60, WORDS + NOISE + [". "] * 8 + FACTS + listed + [entry.title() for entry in listed] * 2)
 
+    def file_name(self):
+        return self.choice(FILE_NAMES + FILE_NAMES[:1] * 5)
+
     def score(self):
         return self.choice([0.9, 0.75, 1.0, 0.6, 0.51, 0.8, 0.5, 0.2, None, NAN])
 
-    def some(self, make, most):
-        return self.maybe([self.maybe(make()) for _ in range(self.randrange(most + 1))])
-
     def lexicon(self):
+        polarity = {"bad": 0.1, "poor": 0.2, "good": -0.3, "broken": 900.0, "the": NAN, "of": INFINITY}
         return [
             *word_rows("stop", "the of not is no a i don't n't it t s cat"),
             *word_rows("keep", "not n't good"),
@@ -93,20 +101,14 @@ class _Maker(random.Random):
             ("irregular", "boxes", "unlisted", "WORD", 1.0),
             *[("name", *row) for row in NAMES],
             *[("trigger", entry, entry, tag, 0.8) for entry, tag in TRIGGERS],
-            *[
-                ("polarity", term, term, "WORD", weight)
-                for term, weight in {"bad": 0.1, "poor": 0.2, "good": -0.3, "broken": 900.0, "the": NAN, "of": INFINITY}.items()
-            ],
+            *[("polarity", term, term, "WORD", weight) for term, weight in polarity.items()],
             ("topic", "0", "Pets", "WORD", 1.0),
             ("topic", "03", "Never used", "WORD", 1.0),
         ]
 
     def documents(self):
-        copied = self.text()
-        return [
-            (i, self.maybe(self.choice([self.text(), self.text(), copied]), ""), self.maybe("en", "EN", "fr"), "web", 0)
-            for i in self.ids(60)
-        ]
+        texts = [self.text()] * 20 + [self.maybe(self.text(), "") for _ in range(40)]
+        return [(i, text, self.maybe("en", "EN", "fr"), "web", 0) for i, text in zip(self.ids(60), texts)]
 
     def pages(self):
         return [(i, "page", self.maybe(self.text(), "", "<" * 3_000)) for i in self.ids(80)]
@@ -133,28 +135,28 @@ class _Maker(random.Random):
         ]
 
     def messages(self):
-        def line():
-            marks = ["", "--", " -- ", "- -", "\xa0", "> old", " > kept", "| bar", "In article 1", "Kim wrote:", "WROTE:"]
-            return self.choice([self.text(40), self.text(40), self.choice(marks)])
+        marks = ["", "--", " -- ", "- -", "\xa0", "> old", " > kept", "| bar", "In article 1", "Kim wrote:", "WROTE:"]
 
         def content():
-            text = "From: kim" + self.choice(["\n\n"] * 8 + ["\r\n\r\n", "\n"]) + "\n".join(line() for _ in range(self.randrange(12)))
-            return (self.maybe(text) or "").encode("latin-1", "ignore")
+            header = "From: kim" + self.choice(["\n\n"] * 8 + ["\r\n\r\n", "\n"])
+            lines = [self.text(40) if self.randrange(3) else self.choice(marks) for _ in range(self.randrange(12))]
+            return (self.maybe(header + "\n".join(lines)) or "").encode("latin-1", "ignore")
 
-        categories = FILE_NAMES + FILE_NAMES[:1] * 5
-        return [(i, f"folder é/{'long' * 30}/{i}", self.choice(categories), content()) for i in self.ids(150)]
+        return [(i, f"folder é/{'long' * 30}/{i}", self.file_name(), content()) for i in self.ids(150)]
 
     def plots(self):
+        films, long_plot = [1, 1, 1, 1, *range(10)], "\U0001f600 cats " * 900
         return [
-            (line, self.maybe(self.choice([1, 1, 1, 1, *range(10)])), self.maybe(self.story(), "", "\U0001f600 cats " * 900))
+            (line, self.maybe(self.choice(films)), self.maybe(self.story(), "", long_plot))
             for line in [*range(0, 120, 2), 2**40]
         ]
 
     def movies(self):
-        films = [
-            (i, self.maybe("/c/1", ""), self.maybe(self.text(4), "", "Twin"), "1999", self.maybe(1e21, NAN), 90.5, '{"a": "b\\"}', "{}", None)
-            for i in range(8)
-        ]
+        def film(movie_id):
+            name, revenue = self.maybe(self.text(4), "", "Twin"), self.maybe(1e21, NAN)
+            return (movie_id, self.maybe("/c/1", ""), name, "1999", revenue, 90.5, '{"a": "b\\"}', "{}", None)
+
+        films = [film(movie_id) for movie_id in range(8)]
         return films + films[:3] * 2
 
     def plot_annotations(self):
@@ -173,12 +175,12 @@ class _Maker(random.Random):
             return " " + json.dumps({**record, "ErrorCode": self.choice([None, "IGNORED"])}) + "\n"
 
         payloads = BROKEN_PAYLOADS * 2 + [payload() for _ in range(300)]
-        jobs = ["phrases", "entities"] * 10 + ["other"]
-        rows = [(i, self.choice([0] * 20 + list(range(0, 130, 2))), self.choice(jobs), p) for i, p in zip(self.ids(len(payloads)), payloads)]
+        lines, jobs = [0] * 20 + list(range(0, 130, 2)), ["phrases", "entities"] * 10 + ["other"]
+        rows = [(i, self.choice(lines), self.choice(jobs), text) for i, text in zip(self.ids(len(payloads)), payloads)]
         return rows + rows[::7] + rows[-1:] * 50
 
     def press_releases(self):
-        return [(i, self.choice(FILE_NAMES + FILE_NAMES[:1] * 5), self.maybe(self.story(), " ") or "") for i in self.ids(120)]
+        return [(i, self.file_name(), self.maybe(self.story(), " ") or "") for i in self.ids(120)]
 
     def event_annotations(self):
         def span(texts, types):
@@ -195,12 +197,16 @@ class _Maker(random.Random):
             names = ["Acme Labs", "ACME LABS", "\U0001f600" * 7, "ｚ" * 7, *[f"Firm {self.randrange(200)}"] * 12]
             return {"mentions": self.some(lambda: span(names, ["ORGANIZATION"] * 6 + ["PERSON"]), 4)}
 
-        def event():
-            def argument():
-                role = self.maybe(self.choice(["BUYER", "buyer", "a.b c", "triggers"]), "")
-                return {"entity_index": self.maybe(self.randrange(4), -1, 2**31 - 1), "role": role, "score": self.score()}
+        def argument():
+            return {
+                "entity_index": self.maybe(self.randrange(4), -1, 2**31 - 1),
+                "role": self.maybe(self.choice(["BUYER", "buyer", "a.b c", "triggers"]), ""),
+                "score": self.score(),
+            }
 
-            return {"triggers": self.some(lambda: span(["sold", "Sold"], ["IPO", "MERGER"]), 4), "arguments": self.some(argument, 10)}
+        def event():
+            triggers = self.some(lambda: span(["sold", "Sold"], ["IPO", "MERGER"]), 4)
+            return {"triggers": triggers, "arguments": self.some(argument, 10)}
 
         rows = [(i, "wire.txt", i, self.some(entity, 7), self.some(event, 5)) for i in self.ids(250)]
         return rows + rows[::5] + rows[:1] * 100
@@ -214,16 +220,20 @@ class _Maker(random.Random):
             "the": [0.0] * 50, "of": [], "not": vector()[1:], "is": [NAN] * 50, "no": [None] * 50, "good": twin,
             "bad": twin, "": vector(), "two words": vector(), "a\xa0b": vector(), "</s>": [1e-30] * 50,
         }
-        plain = {word: vector() for word in "poor broken cats boxes ladies café walk library don 商品 \U0001d400\U0001d401".split()}
-        return [(word, 3 * rank, value) for rank, (word, value) in enumerate({**odd, **plain}.items())]
+        plain = "poor broken cats boxes ladies café walk library don 商品 \U0001d400\U0001d401".split()
+        entries = [*odd.items(), *[(word, vector()) for word in plain]]
+        return [(word, 3 * rank, value) for rank, (word, value) in enumerate(entries)]
 
     def word_pairs(self):
         words = "good bad GOOD poor cats Café the is unknown boxes".split()
-        return [(i, self.choice(words), self.choice(words), self.maybe(float(self.randrange(4)), NAN, INFINITY, -0.0)) for i in self.ids(90)]
+        return [
+            (i, *self.choices(words, k=2), self.maybe(float(self.randrange(4)), NAN, INFINITY, -0.0))
+            for i in self.ids(90)
+        ]
 
     def topic_weights(self):
         def weights():
-            row = [self.maybe(float(self.randrange(-3, 3)), NAN, -INFINITY), None, 800 + self.random(), self.gauss(0, 2), 0.5]
-            return row[: self.choice([5, 5, 5, 3, 0])]
+            tied = self.maybe(float(self.randrange(-3, 3)), NAN, -INFINITY)
+            return [tied, None, 800 + self.random(), self.gauss(0, 2), 0.5][: self.choice([5, 5, 5, 3, 0])]
 
         return [(term, weights()) for term in sorted({word.lower() for word in WORDS} | {"acme", "labs", "may"})]

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from corpusmill.operators.joins import MAX_BYTES_SETTING, MAX_ROWS_SETTING
+from corpusmill.core.joins import MAX_BYTES_SETTING, MAX_ROWS_SETTING
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -62,7 +62,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_huge(configure, monkeypatch):
     """Make small tables take the paths of huge ones: nothing fits in memory and nothing is coalesced."""
-    monkeypatch.setattr("corpusmill.operators.joins.HOT_KEYS", 3)
+    monkeypatch.setattr("corpusmill.core.joins.HOT_KEYS", 3)
     configure({
         MAX_BYTES_SETTING: "0",
         MAX_ROWS_SETTING: "0",

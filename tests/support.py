@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.rows import small_frame
+from corpusmill.core.rows import small_frame
+from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.plans.sql import statement
 from corpusmill.sources.tables import SCHEMAS, table_path
 

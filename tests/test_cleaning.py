@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
+from corpusmill.core.rows import small_frame
 from corpusmill.functions.stemming import stem
-from corpusmill.operators import cleaning
-from corpusmill.operators.lexicon import Lexicon
-from corpusmill.operators.rows import small_frame
+from corpusmill.operators.text import cleaning
+from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.plans import reviews
 from tests.support import assert_same_rows, make_lexicon, run_sql, tuples, word_rows
 
@@ -16,8 +16,8 @@ STEMS = {
     "possessives": "dog's:dog dogs':dog 'tis:tis n't:n't 've:ve",
     "tenses": "walking:walk agreed:agre feed:feed hopping:hop hoping:hope luxuriated:luxuri sing:sing added:ad",
     "final y": "cry:cri by:by say:say happy:happi saying:say enjoyed:enjoy yearly:year",
-    "compound suffixes": "relational:relat conditional:condit generalization:general analogies:analog fluently:fluentli",
-    "deriving suffixes": "hopefulness:hope formative:format electrical:electr goodness:good",
+    "compound suffixes": "relational:relat generalization:general analogies:analog fluently:fluentli",
+    "deriving suffixes": "conditional:condit hopefulness:hope formative:format electrical:electr goodness:good",
     "residual suffixes": "consignment:consign adoption:adopt agreement:agreement consistency:consist",
     "last letters": "controlling:control rolling:roll knives:knive constable:constabl",
     "prefixes": "generous:generous communism:communism arsenal:arsenal universal:univers",

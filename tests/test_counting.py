@@ -8,9 +8,9 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from corpusmill.core.rows import small_frame
 from corpusmill.functions.tokens import terms
-from corpusmill.operators import frequencies, profiling, vocabulary
-from corpusmill.operators.rows import small_frame
+from corpusmill.operators.text import frequencies, profiling, vocabulary
 from corpusmill.plans import messages
 from corpusmill.sources.tables import read_table, table_path
 from tests.support import tuples
@@ -72,10 +72,11 @@ def test_sketched_profile_is_close_to_the_exact_one(spark, request, tables):
     for message in pq.read_table(table_path(folder, "messages")).to_pylist():
         by_category[message["category"]].append(plain_terms(message["content"].decode("latin-1")))
     profile = messages.approx_corpus_profile(spark, folder).collect()
-    assert {row.category: row.n_messages for row in profile} == {name: len(texts) for name, texts in by_category.items()}
+    assert sorted(row.category for row in profile) == sorted(by_category)
     for row in profile:
         texts = by_category[row.category]
         lengths = [len(words) for words in texts]
+        assert row.n_messages == len(texts)
         assert row.distinct_terms == pytest.approx(len({word for words in texts for word in words}), rel=0.05, abs=2)
         for share, estimate in zip(profiling.QUARTILES, (row.q1, row.q2, row.q3)):
             assert estimate in lengths

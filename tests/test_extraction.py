@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corpusmill.operators import coreference, entities, events, key_phrases, tagging
-from corpusmill.operators.rows import small_frame
+from corpusmill.core.rows import small_frame
+from corpusmill.operators.extraction import coreference, entities, events, key_phrases, tagging
 from corpusmill.plans import search
 from tests.support import make_lexicon, tuples, word_rows
 
@@ -31,7 +31,8 @@ def texts(spark, *values):
 
 
 def test_phrase_scores_by_hand(spark, lexicon):
-    found = key_phrases.detect_key_phrases(texts(spark, "\U0001f600 red  fox of a fox, the", "the", None), "id", "text", lexicon)
+    documents = texts(spark, "\U0001f600 red  fox of a fox, the", "the", None)
+    found = key_phrases.detect_key_phrases(documents, "id", "text", lexicon)
     assert [tuple(row) for row in found.orderBy("begin_offset").collect()] == [
         (0, 2, 10, "red  fox", 1.0),
         (0, 16, 19, "fox", pytest.approx(1.5 / 3.5)),
@@ -93,7 +94,8 @@ def test_tagger_finds_names_it_has_never_seen(spark):
     schema = "text string, spans array<struct<type:string,begin_offset:int,end_offset:int>>"
     rules = tagging.learn_rules(small_frame(spark, [example() for _ in range(30)] + [("", [])], schema))
     unseen = texts(spark, "Later Quincy Zwirbel lived in Ystadt.", "Nothing happened.", None)
-    assert tuples(tagging.tag_spans(unseen, "id", "text", rules).select("text", "type", "begin_offset", "end_offset")) == [
+    found = tagging.tag_spans(unseen, "id", "text", rules)
+    assert tuples(found.select("text", "type", "begin_offset", "end_offset")) == [
         ("Quincy Zwirbel", "PERSON", 6, 20),
         ("Ystadt", "LOCATION", 30, 36),
     ]

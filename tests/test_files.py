@@ -1,7 +1,6 @@
 """Sources and sinks: every format gives back exactly what went in."""
 
 import csv
-import io
 import itertools
 import tarfile
 import zipfile
@@ -9,7 +8,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from corpusmill.operators.rows import small_frame
+from corpusmill.core.rows import small_frame
 from corpusmill.sources import archives, delimited, folders, lines, model_files, shards
 from corpusmill.sources.task_files import create_file
 from tests.awkward_tables import FILE_NAMES
@@ -25,11 +24,11 @@ def test_every_short_text_survives_csv(spark, tmp_path, header, separator):
     delimited.write_csv(small_frame(spark, rows, schema), str(path), header, separator)
 
     assert_same_rows(tuples(delimited.read_csv(spark, str(path), schema, header, separator)), rows)
-    parsed = [
-        (first, int(number), last)
-        for part in path.glob("part-*")
-        for first, number, last in list(csv.reader(io.StringIO(part.read_bytes().decode(), ""), delimiter=separator))[header:]
-    ]
+    parsed = []
+    for part in path.glob("part-*"):
+        with part.open(newline="") as stream:
+            records = list(csv.reader(stream, delimiter=separator))[1 if header else 0 :]
+        parsed += [(first, int(number), last) for first, number, last in records]
     assert_same_rows(parsed, rows)
 
 
@@ -46,7 +45,7 @@ def test_csv_types_can_be_inferred_and_lines_may_end_in_crlf(spark, tmp_path):
 
 
 def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, configure):
-    contents = {name: [f"{name} {i} \r" * (i % 7) for i in range(300)] for name in ("a.txt", "b c+.txt")}
+    contents = {name: [f"{name} {i}\u2028\r" * (i % 7) for i in range(300)] for name in ("a.txt", "b c+.txt")}
     for name, texts in contents.items():
         (tmp_path / name).write_bytes("".join(f"{text}\n" for text in texts).encode())
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
@@ -94,7 +93,8 @@ def test_only_regular_files_of_foreign_archives_give_rows(spark, tmp_path):
     with zipfile.ZipFile(packed / "b.zip", "w") as zipped:
         zipped.writestr("news/", b"")
         zipped.writestr("news/2", b"")
-    assert tuples(archives.read_archives(spark, str(packed))) == [("a.tgz", "news/1", b"\xe9"), ("b.zip", "news/2", b"")]
+    members = archives.read_archives(spark, str(packed))
+    assert tuples(members) == [("a.tgz", "news/1", b"\xe9"), ("b.zip", "news/2", b"")]
 
 
 def test_a_failed_or_repeated_task_leaves_one_whole_file(tmp_path):

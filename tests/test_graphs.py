@@ -4,9 +4,9 @@ import random
 
 import pytest
 
+from corpusmill.core.rows import small_frame
 from corpusmill.jobs import event_tables
-from corpusmill.operators import annotations, components, event_graphs
-from corpusmill.operators.rows import small_frame
+from corpusmill.operators.events import annotations, components, event_graphs
 from corpusmill.sources.tables import EVENT_COLUMNS, read_table
 from corpusmill.sources.versions import published
 from tests.support import assert_equals_sql, tuples
@@ -85,11 +85,11 @@ def flood_fill(edges):
     return {node: min(group) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize("contract", [True, False])
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, configure, monkeypatch, contract):
+@pytest.mark.parametrize("merge_in_tasks", [True, False])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, configure, monkeypatch, merge_in_tasks):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    if not contract:
-        monkeypatch.setattr(components, "CONTRACTION_EDGES", 1)
+    if not merge_in_tasks:
+        monkeypatch.setattr(components, "MERGED_EDGES", 1)
         configure({"spark.sql.execution.arrow.maxBytesPerBatch": "1"})
     draw = random.Random(0)
     chain = draw.sample(range(150), 150)

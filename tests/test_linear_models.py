@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 import regex
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from corpusmill.core.rows import small_frame
 from corpusmill.jobs import review_sentiment
-from corpusmill.operators import linear_models, metrics
-from corpusmill.operators.rows import small_frame
-from corpusmill.operators.sentiment import ReviewModel, label_reviews
-from corpusmill.operators.text_classifier import classify_text, fit_text_classifier
+from corpusmill.operators.models import linear_models, metrics
+from corpusmill.operators.models.sentiment import ReviewModel, label_reviews
+from corpusmill.operators.models.text_classifier import classify_text, fit_text_classifier
 from corpusmill.plans import messages, reviews
 from corpusmill.sources.delimited import write_csv
 from corpusmill.sources.tables import read_table, table_path
@@ -63,8 +64,8 @@ def test_held_out_reviews_never_influence_the_stored_model(spark, awkward_tables
 
 
 def test_tuning_prefers_the_strongest_of_equally_good_penalties(spark):
-    rows = [(split, label, [float(label)]) for split in ("train", "validation", "test") for label in (0, 0, 1)]
-    examples = small_frame(spark, [*rows, ("train", None, [1.0])], "split string, label int, features array<float>")
+    rows = [(split, label, Vectors.dense(label)) for split in ("train", "validation", "test") for label in (0, 0, 1)]
+    examples = spark.createDataFrame([*rows, ("train", None, Vectors.dense(1))], ["split", "label", "features"])
     _, report = linear_models.tune_logistic(examples, "label", (0.001, 0.01, 100))
     columns = ["n_train", "n_validation", "validation_accuracy", "chosen", "test_accuracy"]
     assert [tuple(row) for row in report.orderBy("candidate").select(columns).collect()] == [
@@ -81,11 +82,11 @@ def test_tuned_classifier_is_accurate_on_held_out_reviews(spark, large_tables):
     assert chosen.test_accuracy >= 0.85
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([1, 1], 1.0), ([0, 0], 0.0)])
+@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([1], 1.0), ([0], 0.0)])
 def test_classifier_copes_with_one_class_or_none(spark, labels, score):
-    schema = "label int, features array<float>"
-    model = linear_models.fit_logistic(small_frame(spark, [(label, [0.5]) for label in labels], schema), "label")
-    scored = linear_models.with_decision(small_frame(spark, [(None, [1.0])], schema).withColumn("margin", model.margin()))
+    rows = spark.createDataFrame([(i % 2, Vectors.dense(i)) for i in range(4)], ["label", "features"])
+    model = linear_models.fit_logistic(rows.where(F.col("label").isin(labels)), "label")
+    scored = linear_models.with_decision(rows.withColumn("margin", model.margin()))
     assert scored.first().score == pytest.approx(score)
 
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpusmill.operators import joins, ranking
-from corpusmill.operators.rows import small_frame
+from corpusmill.core import joins, ranking
+from corpusmill.core.rows import small_frame
 from corpusmill.plans import documents, embeddings, events, messages, plots, releases, reviews, topics
 from tests.support import tuples
 

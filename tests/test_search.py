@@ -4,10 +4,10 @@ import json
 
 import pytest
 
+from corpusmill.core.rows import small_frame
 from corpusmill.jobs import movie_annotations, plot_store
-from corpusmill.operators import facets
-from corpusmill.operators.rows import small_frame
-from corpusmill.operators.search import document_table
+from corpusmill.operators.search import facets
+from corpusmill.operators.search.documents import document_table
 from corpusmill.sources.tables import SCHEMAS
 from tests.support import tuples, write_table
 
@@ -22,7 +22,8 @@ def test_an_older_delivery_loaded_later_changes_nothing(spark, tmp_path):
     output = str(tmp_path / "output")
 
     def load(name, rows):
-        return movie_annotations.run(spark, write_table(tmp_path / name, "plot_annotations", rows), plots, movies, output)
+        deliveries = write_table(tmp_path / name, "plot_annotations", rows)
+        return movie_annotations.run(spark, deliveries, plots, movies, output)
 
     load("first", [(5, 1, "phrases", phrases("new")), (6, 1, "entities", '{"Entities": []}')])
     # The two unusable payloads are made up for the test.

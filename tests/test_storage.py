@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from corpusmill.operators.rows import small_frame
+from corpusmill.core.rows import small_frame
 from corpusmill.sources import scratch
 from corpusmill.sources.keyed_table import KeyedTable
 from corpusmill.sources.versions import Versions, publish, published

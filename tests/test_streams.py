@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from corpusmill.operators.search import document_table, span_texts
+from corpusmill.operators.search.documents import document_table, span_texts
 from corpusmill.plans import streams
 from corpusmill.sources.tables import table_path
 from corpusmill.sources.versions import Versions
@@ -15,6 +15,10 @@ from corpusmill.streaming.arrivals import Arrivals, append_batch, read_appended
 from tests.support import assert_equals_sql, tuples
 
 
+def rows_of(folder, name):
+    return pq.read_table(table_path(folder, name))
+
+
 def deliver(table, folder, name):
     """Let one Parquet file arrive whole."""
     folder.mkdir(exist_ok=True)
@@ -23,7 +27,7 @@ def deliver(table, folder, name):
 
 
 def test_each_review_is_scored_and_queued_once_despite_a_crash(spark, awkward_tables, tmp_path, monkeypatch):
-    reviews, inbox, output = pq.read_table(table_path(awkward_tables, "reviews")), tmp_path / "in", str(tmp_path / "out")
+    reviews, inbox, output = rows_of(awkward_tables, "reviews"), tmp_path / "in", str(tmp_path / "out")
 
     def run():
         arrivals = Arrivals(str(inbox), files_per_batch=1)
@@ -48,8 +52,8 @@ def test_each_review_is_scored_and_queued_once_despite_a_crash(spark, awkward_ta
 
 
 @pytest.mark.parametrize(("order", "lost_table"), [("ascending", "documents"), ("descending", "records")])
-def test_dashboard_is_right_after_a_crash_between_commits(spark, awkward_tables, tmp_path, monkeypatch, order, lost_table):
-    deliveries = pq.read_table(table_path(awkward_tables, "plot_annotations")).sort_by([("delivery_id", order)])
+def test_dashboard_survives_a_crash_between_commits(spark, awkward_tables, tmp_path, monkeypatch, order, lost_table):
+    deliveries = rows_of(awkward_tables, "plot_annotations").sort_by([("delivery_id", order)])
     plots, movies = table_path(awkward_tables, "plots"), table_path(awkward_tables, "movies")
     inbox, output, commit = tmp_path / "in", str(tmp_path / "out"), Versions.commit
 
@@ -74,9 +78,10 @@ def test_dashboard_is_right_after_a_crash_between_commits(spark, awkward_tables,
 
 
 def test_a_continuous_stream_picks_up_later_files(spark, awkward_tables, tmp_path):
-    plots, inbox, output = pq.read_table(table_path(awkward_tables, "plots")), tmp_path / "in", str(tmp_path / "out")
+    plots, inbox, output = rows_of(awkward_tables, "plots"), tmp_path / "in", str(tmp_path / "out")
     deliver(plots[:20], inbox, "a")
-    query = scoring.embed_plots(spark, Arrivals(str(inbox), continuous=True), table_path(awkward_tables, "word_vectors"), output)
+    arrivals = Arrivals(str(inbox), continuous=True)
+    query = scoring.embed_plots(spark, arrivals, table_path(awkward_tables, "word_vectors"), output)
     try:
         while query.isActive and not query.recentProgress:
             time.sleep(0.1)
@@ -89,6 +94,6 @@ def test_a_continuous_stream_picks_up_later_files(spark, awkward_tables, tmp_pat
 
 def test_reloaded_classifier_scores_arrivals_as_it_did_before_storing(spark, awkward_tables):
     rows = streams.stream_trained_classifier(spark, awkward_tables).toPandas()
-    assert sorted(rows.review_id) == sorted(pq.read_table(table_path(awkward_tables, "reviews"))["review_id"].to_pylist())
+    assert sorted(rows.review_id) == sorted(rows_of(awkward_tables, "reviews")["review_id"].to_pylist())
     assert rows.score.nunique() > 10
     assert rows.score.tolist() == pytest.approx(rows.batch_score.tolist(), abs=1e-9)

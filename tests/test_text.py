@@ -18,7 +18,7 @@ def test_normalize_removes_urls_first_and_tags_last(spark):
     check(spark, text.normalize, {
         " A <b> B http://x ": "a  b",
         "HTTP://X a<br>b": "http://x ab",
-        "a\xa0 \tb < c": "a b < c",
+        "a\xa0\u2028\tb < c": "a b < c",
         "http": "http",
         None: "",
     })
@@ -34,7 +34,12 @@ def test_stripped_characters_are_exactly_unicode_white_space():
 
 
 def test_header_ends_at_the_first_empty_line(spark):
-    check(spark, messages.strip_header, {"H: 1\n\nx\n\ny": "x\n\ny", "no header": "", "H\r\n\r\nx": "", "\n\n\nx": "\nx"})
+    check(spark, messages.strip_header, {
+        "H: 1\n\nx\n\ny": "x\n\ny",
+        "no header": "",
+        "H\r\n\r\nx": "",
+        "\n\n\nx": "\nx",
+    })
 
 
 def test_quotes_are_dropped_unless_indented(spark):

@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpusmill.core.rows import small_frame
 from corpusmill.functions.tokens import whitespace_tokens
 from corpusmill.jobs import word_vectors
-from corpusmill.operators import neighbours
-from corpusmill.operators.rows import small_frame
-from corpusmill.operators.skipgram import SkipGram
+from corpusmill.operators.embeddings import neighbours
+from corpusmill.operators.embeddings.skipgram import SkipGram
 from corpusmill.plans import embeddings
 from corpusmill.plans.inputs import word_vectors_of
 from tests.support import tuples, write_table
@@ -52,12 +52,14 @@ def test_words_beyond_the_trained_vocabulary_take_after_their_contexts(spark, tm
     pets, cars = "cat dog hen owl".split(), "van bus cab jeep".split()
     lines = [" ".join(pick(group, k=8)) for group in (pets, cars) * 150] + ["cat dog ferret hen owl"] * 5 + ["", "once"]
     (tmp_path / "corpus.txt").write_text("\n".join(lines))
-    pairs = write_table(tmp_path, "word_pairs", [(1, "Ferret", "cat", 9.0), (2, "ferret", "bus", 1.0), (3, "once", "x", 5.0)])
+    judgments = [(1, "Ferret", "cat", 9.0), (2, "ferret", "bus", 1.0), (3, "once", "x", 5.0)]
+    pairs = write_table(tmp_path, "word_pairs", judgments)
     settings = SkipGram(dimension=10, sampling_threshold=1.0, max_trained_words=8)
     folder = word_vectors.run(spark, str(tmp_path / "corpus.txt"), pairs, str(tmp_path / "output"), settings)
 
     local = Path(folder.removeprefix("file:"))
-    assert json.loads((local / "evaluation.json").read_text()) == pytest.approx({"n_pairs": 3, "n_used": 2, "spearman": 1})
+    evaluation = json.loads((local / "evaluation.json").read_text())
+    assert evaluation == pytest.approx({"n_pairs": 3, "n_used": 2, "spearman": 1})
     header, *entries = (local / "vectors.txt").read_text().splitlines()
     assert header == "9 10" and entries[-1].startswith("ferret ")
     unknown = word_vectors.load_vectors(spark, folder, 10).look_up(small_frame(spark, [("once",)], "word string"))
@@ -96,7 +98,8 @@ def assert_mostly_true_neighbours(found, directions, k):
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 def test_nearest_words_against_brute_force(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert_mostly_true_neighbours(embeddings.nearest_words(spark, folder), word_vectors_of(spark, folder).directions(), 10)
+    directions = word_vectors_of(spark, folder).directions()
+    assert_mostly_true_neighbours(embeddings.nearest_words(spark, folder), directions, 10)
 
 
 @pytest.mark.parametrize("count", [2, 7, 1_500])
@@ -106,6 +109,7 @@ def test_neighbours_without_clusters_and_with_a_third_of_vectors_equal(spark, mo
     vectors[::3] = vectors[0]
     vectors[1::6] = vectors[1] + vectors[1::6] * 1e-3
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    directions = small_frame(spark, [(f"w{i}", v) for i, v in enumerate(units.tolist())], "word string, vector array<double>")
+    rows = [(f"w{i}", vector) for i, vector in enumerate(units.tolist())]
+    directions = small_frame(spark, rows, "word string, vector array<double>")
     assert_mostly_true_neighbours(neighbours.nearest_neighbours(directions), directions, 10)
     assert neighbours.nearest_neighbours(directions.where(F.col("word") == "w0")).isEmpty()
