@@ -16,6 +16,9 @@ def unnest(
 
     A plain ``explode`` lets the optimizer add a filter on the array's size and push it down, which computes
     a costly array twice. The outer form with a filter on the position gives the same rows without that.
+
+    A large ``keep`` column is free only while plain expressions consume it. An array lambda, a sort or a write
+    after this step copies it for every element.
     """
     index = position or "_position"
     rows = frame.select(*keep, F.posexplode_outer(items).alias(index, name)).where(F.col(index).isNotNull())

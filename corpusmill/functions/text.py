@@ -55,6 +55,20 @@ def normalize(text: Column | str, keep_case: bool = False) -> Column:
     return remove_tags(collapse_space(strip(without_urls if keep_case else F.lower(without_urls))))
 
 
+def characters(text: Column | str) -> Column:
+    """The text's code points, for :func:`text_between`."""
+    return F.split(text, "")
+
+
+def text_between(spelled: Column | str, begin: Column, end: Column) -> Column:
+    """The non-empty stretch of a column of :func:`characters`; null if the offsets do not describe one.
+
+    ``substring`` walks from the start of the text for each call, which is slow for many spans of a long text.
+    """
+    is_inside = (begin >= 0) & (begin < end) & (end <= F.size(spelled))
+    return F.when(is_inside, F.array_join(F.slice(spelled, begin + 1, end - begin), ""))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of pieces between plain spaces, so 1 for an empty or null text."""
     filled = or_blank(text)

@@ -39,7 +39,7 @@ def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95)
     placed = materialize(words.withColumn("cells", _nearest_cells(centres, n_probes)), "cells")
 
     # Of many equal vectors only the first k + 1 can be anyone's neighbours, since ties go by word.
-    eligible = top_k_per_group(placed, ["vector"], ["word"], k + 1)
+    eligible = top_k_per_group(placed.withColumn("digest", F.xxhash64("vector")), ["digest"], ["word"], k + 1)
     residents = eligible.select("word", "vector", F.col("cells")[0].alias("cell"))
     visitors = unnest(placed, ["word", "vector"], "cells", "cell")
     tiles = ["cell", "row", "column"]

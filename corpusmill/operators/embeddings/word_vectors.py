@@ -60,16 +60,20 @@ class WordVectors:
         the mean of its known n-grams.
         """
         grams = character_ngrams(F.col("word"), SUBWORD_SIZES)
-        wanted = materialize(unnest(words.join(self.table, "word", "left_anti"), ["word"], grams, "gram"), "grams")
+        unknown = words.join(self.table, "word", "left_anti")
+        # Grams refer to their word by a stored id, since a very long word has as many grams as letters.
+        numbered = materialize(unknown.select("word", F.monotonically_increasing_id().alias("id")), "unknown-words")
+        wanted = unnest(numbered, ["id"], grams, "gram")
         offered = Lookup(wanted.select("gram").distinct(), "gram").join(
             unnest(self.table, ["vector"], grams, "gram"), "left_semi"
         )
-        gram_means = offered.groupBy("gram").agg(self._mean().alias("vector"))
-        return Lookup(materialize(gram_means, "gram-vectors"), "gram").join(wanted, "left").groupBy("word").agg(
+        gram_means = materialize(offered.groupBy("gram").agg(self._mean().alias("vector")), "gram-vectors")
+        estimates = Lookup(gram_means, "gram").join(wanted, "left").groupBy("id").agg(
             F.count("*").cast("int").alias("n_grams"),
             F.count("vector").cast("int").alias("n_known_grams"),
             self._mean().alias("vector"),
         )
+        return numbered.join(estimates, "id").drop("id")
 
     def pair_cosines(self, pairs: DataFrame) -> DataFrame:
         """Add the ``cosine`` of the lower-cased ``word1`` and ``word2``; null if either has no direction."""

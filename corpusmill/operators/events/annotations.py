@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpusmill.core.rows import unnest
 from corpusmill.functions.arrays import bind, map_nested, or_empty, sorted_set
 from corpusmill.functions.numbers import exceeds
-from corpusmill.functions.text import or_blank
+from corpusmill.functions.text import characters, or_blank, text_between
 
 CONFIDENCE_THRESHOLD = 0.5
 SPAN_FIELDS = ("begin_offset", "end_offset", "text", "type", "score", "group_score")
@@ -145,10 +145,10 @@ def misplaced_spans(documents: DataFrame, text: str) -> DataFrame:
     spans = map_nested(F.concat(or_empty("entities.mentions"), or_empty("events.triggers")), lambda span, *_: span)
 
     def misplaced(span: Column) -> Column:
-        selected = F.col(text).substr(span["begin_offset"] + 1, span["end_offset"] - span["begin_offset"])
-        return ~selected.eqNullSafe(span["text"])
+        return ~text_between("characters", span["begin_offset"], span["end_offset"]).eqNullSafe(span["text"])
 
-    return documents.select(*document_keys(documents.drop(text)), F.inline(F.filter(spans, misplaced)))
+    spelled = documents.withColumn("characters", characters(text))
+    return spelled.select(*document_keys(documents.drop(text)), F.inline(F.filter(spans, misplaced)))
 
 
 def compact_events(documents: DataFrame) -> DataFrame:
@@ -156,25 +156,32 @@ def compact_events(documents: DataFrame) -> DataFrame:
 
     Events without triggers, and arguments that reach no mention, are left out.
     """
-    keys = [*document_keys(documents), "event_index"]
-    held = F.transform(
-        "event.arguments",
-        lambda a: F.struct(a["role"].alias("role"), mentions_of(a["entity_index"])["text"].alias("texts")),
-    )
-    events = explode_events(documents).where(F.size("event.triggers") > 0).select(
-        *keys,
-        _commonest(F.col("event.triggers.type")).alias("event_type"),
-        sorted_set(F.col("event.triggers.text")).alias("triggers"),
-        F.filter(held, lambda h: h["role"].isNotNull() & (F.size(h["texts"]) > 0)).alias("held"),
-    )
 
-    def role_with_mentions(role: Column) -> Column:
-        texts = F.flatten(F.filter("held", lambda h: h["role"] == role)["texts"])
-        return F.struct(role.alias("role"), sorted_set(texts).alias("mentions"))
+    def texts_of(argument: Column) -> Column:
+        return F.get("entity_texts", argument["entity_index"])
+
+    def roles_of(linked: Column) -> Column:
+        def with_mentions(role: Column) -> Column:
+            texts = F.flatten(F.transform(F.filter(linked, lambda argument: argument["role"] == role), texts_of))
+            return F.struct(role.alias("role"), sorted_set(texts).alias("mentions"))
+
+        return F.transform(sorted_set(linked["role"]), with_mentions)
 
-    roles = F.transform(F.array_distinct("held.role"), role_with_mentions)
-    return events.select(*keys, "event_type", "triggers", F.inline(roles)).select(
-        *keys, "role", "event_type", "triggers", "mentions"
+    def summary(event: Column, index: Column) -> Column:
+        triggers = event["triggers"]
+        linked = F.filter(event["arguments"], lambda argument: texts_of(argument).isNotNull())
+        return F.struct(
+            index.alias("event_index"),
+            _commonest(triggers["type"]).alias("event_type"),
+            sorted_set(triggers["text"]).alias("triggers"),
+            F.when(F.size(triggers) > 0, bind(linked, roles_of)).alias("roles"),
+        )
+
+    keys = document_keys(documents)
+    entity_texts = F.transform("entities.mentions", lambda m: F.when(F.size(m) > 0, sorted_set(m["text"])))
+    events = documents.withColumn("entity_texts", entity_texts).select(*keys, F.inline(F.transform("events", summary)))
+    return events.select(*keys, "event_index", "event_type", "triggers", F.inline("roles")).select(
+        *keys, "event_index", "role", "event_type", "triggers", "mentions"
     )
 
 

@@ -70,10 +70,13 @@ def _heavy_ngrams(token_lists: pa.ListArray, max_size: int, k: int, error: float
     for size in range(1, max_size + 1):
         fits = starts + size <= document_end[starts]
         starts = starts[fits]
+        if not len(starts):
+            return
         extended = pa.array(gram_ids[fits] * len(codes) + codes[starts + size - 1])
         gram_ids = extended.dictionary_encode().indices.to_numpy().astype(np.int64)
         counts = np.bincount(gram_ids)
-        heavy = np.union1d(np.flatnonzero(counts > error * len(starts)), np.argsort(counts)[-k:])
+        top = pc.top_k_unstable(pa.array(counts), k).to_numpy().astype(np.int64)
+        heavy = np.union1d(np.flatnonzero(counts > error * len(starts)), top)
         example = np.empty_like(counts)
         example[gram_ids] = starts
         words = [tokens.take(example[heavy] + offset) for offset in range(size)]

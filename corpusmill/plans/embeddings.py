@@ -36,7 +36,7 @@ def subsample_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_vector_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the corpus as text, run the word vector job on it and return the vectors with their score."""
     sentences = scratch_path(spark, "sentences")
-    write_lines(read_table(spark, sf_dir, "corpus_lines"), sentences, "line_id")
+    write_lines(_corpus_lines(spark, sf_dir), sentences)
     folder = word_vectors.run(spark, sentences, table_path(sf_dir, "word_pairs"), scratch_path(spark, "vectors"))
     spearman = Location(spark, f"{folder}/evaluation.json").read_json()["spearman"]
     return word_vectors.load_vectors(spark, folder).table.withColumn("spearman", F.lit(spearman).cast("double"))
@@ -64,7 +64,7 @@ def lookup_word_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def subword_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vectors for the plots' unknown words, from the character n-grams they share with known ones."""
-    return word_vectors_of(spark, sf_dir).estimate_unknown(_plot_words(spark, sf_dir))
+    return word_vectors_of(spark, sf_dir, spread=True).estimate_unknown(_plot_words(spark, sf_dir))
 
 
 def word_pair_cosine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def project_vectors_2d(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each word's ten most similar words, of which about 95% are the true ones."""
-    return nearest_neighbours(word_vectors_of(spark, sf_dir).directions())
+    return nearest_neighbours(word_vectors_of(spark, sf_dir, spread=True).directions())
 
 
 def _corpus_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ def lexicon_of(spark: SparkSession, sf_dir: str) -> Lexicon:
     return Lexicon(read_table(spark, sf_dir, "lexicon"))
 
 
-def word_vectors_of(spark: SparkSession, sf_dir: str) -> WordVectors:
-    return WordVectors(read_table(spark, sf_dir, "word_vectors"), WORD_VECTOR_DIMENSION)
+def word_vectors_of(spark: SparkSession, sf_dir: str, spread: bool = False) -> WordVectors:
+    return WordVectors(read_table(spark, sf_dir, "word_vectors", spread), WORD_VECTOR_DIMENSION)
 
 
 def messages_of(spark: SparkSession, sf_dir: str) -> DataFrame:

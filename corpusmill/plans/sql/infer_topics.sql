@@ -25,5 +25,9 @@ steps AS (
     )
     GROUP BY step, line_no, n_tokens, topic
 )
-SELECT line_no, topic, start.n_tokens, coalesce(finish.proportion, start.proportion) AS proportion
+SELECT
+    line_no,
+    topic,
+    start.n_tokens,
+    coalesce(finish.proportion, if(start.n_tokens = 0, start.proportion, 0)) AS proportion
 FROM start LEFT JOIN (FROM steps WHERE step = 20) AS finish USING (line_no, topic)

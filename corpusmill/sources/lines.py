@@ -10,8 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusmill.core.joins import fits_broadcast
+from corpusmill.core.joins import collect_if_small
 from corpusmill.core.ranking import number_rows
+from corpusmill.core.rows import small_frame
 from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.core.storage import Location
 from corpusmill.functions.text import or_blank, single_line, strip
@@ -51,19 +52,22 @@ def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> Da
         .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("n_lines") - F.col("first_serial"))
         .withColumn("file_name", _file_name(F.col("uri")))
     )
-    return rows.join(F.broadcast(splits) if fits_broadcast(splits) else splits, ["uri", "split"]).select(
+    few_splits = collect_if_small(splits)
+    if few_splits is not None:
+        splits = F.broadcast(small_frame(spark, few_splits, splits.schema))
+    return rows.join(splits, ["uri", "split"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line"), "text"
     )
 
 
-def write_lines(documents: DataFrame, path: str, order_by: str, text: str = "text") -> None:
-    """Write a folder of files that, read in name order, hold one line per document in the given order."""
-    documents.orderBy(order_by).select(single_line(or_blank(text))).write.text(path)
+def write_lines(documents: DataFrame, path: str, text: Column | str = "text") -> None:
+    """Write a folder of files with one line per document; read in name order, they keep a sorted frame's order."""
+    documents.select(single_line(or_blank(text))).write.text(path)
 
 
 def write_numbered_lines(documents: DataFrame, path: str, key: str, text: str) -> DataFrame:
     """Write the stripped documents as lines in key order, and return the ``(key, line)`` that identify them."""
-    write_lines(documents.withColumn(text, strip(text)), path, key, text)
+    write_lines(documents.orderBy(key), path, strip(text))
     return number_rows(documents.select(key), [key], "line")
 
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.core.rows import small_frame
+from corpusmill.jobs import release_events
 from corpusmill.operators.extraction import coreference, entities, events, key_phrases, tagging
 from corpusmill.plans import search
-from tests.support import make_lexicon, tuples, word_rows
+from tests.support import make_lexicon, tuples, word_rows, write_table
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +107,12 @@ def test_tagger_agrees_with_held_out_deliveries(spark, large_tables):
     for name in ("PERSON", "LOCATION", "ORGANIZATION", "DATE"):
         assert by_type[name].precision_score >= 0.7 and by_type[name].recall_score >= 0.8
     assert by_type["KEY_PHRASE"].recall_score >= 0.5
+
+
+def test_release_job_copes_with_one_enormous_release(spark, tmp_path):
+    (tmp_path / "wire.txt").write_text("\n" + "".join(f"Acme é bought it for ${i}. " for i in range(5_000)) + "\n")
+    lexicon = write_table(tmp_path, "lexicon", [("trigger", "bought", "bought", "CORPORATE_ACQUISITION", 0.9)])
+    folder = release_events.run(spark, str(tmp_path / "wire.txt"), lexicon, str(tmp_path / "output"))
+    assert spark.read.text(f"{folder}/annotations").count() == 2
+    last = spark.read.parquet(f"{folder}/compact_events").orderBy(F.desc("event_index")).first()
+    assert tuple(last) == ("wire.txt", 1, 4_999, "AMOUNT", "CORPORATE_ACQUISITION", ["bought"], ["$4999"])
