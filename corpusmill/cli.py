@@ -19,15 +19,19 @@ from corpusmill.jobs import (
     plot_store,
     release_events,
     review_sentiment,
+    table_import,
     text_vectorizing,
     topic_corpus,
     topic_model,
     word_vectors,
 )
+from corpusmill.plans import catalog
 from corpusmill.streaming import scoring, search
 from corpusmill.streaming.arrivals import Arrivals
 
 COMMANDS: dict[str, Callable] = {
+    "import": table_import.run,
+    "query": catalog.run,
     "review-sentiment": review_sentiment.run,
     "text-vectorizing": text_vectorizing.run,
     "word-vectors": word_vectors.run,
@@ -75,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is int:
                 command.add_argument(flag, type=int, default=parameter.default, metavar="N", help="default %(default)s")
             else:
-                command.add_argument(flag, required=True, metavar="PATH")
+                command.add_argument(flag, required=True)
             if parameter.annotation is Arrivals:
                 command.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch, metavar="N")
                 command.add_argument("--continuous", action="store_true", help="keep waiting for new files")

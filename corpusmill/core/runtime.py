@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -18,7 +18,13 @@ def get_session(name: str) -> SparkSession:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the actions inside the block; lost partitions are recomputed from lineage."""
+    """Cache ``frame`` for the actions inside the block, unless someone else already keeps it cached.
+
+    Lineage stays intact, so partitions that are lost with an executor are recomputed.
+    """
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

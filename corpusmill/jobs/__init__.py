@@ -1,6 +1,5 @@
 """End-to-end batch jobs.
 
-Each module has one entry point, ``run(spark, <input locations>, output)``. It publishes all its outputs
-together as a new version below ``output`` and returns that version's folder, so a job that was stopped is
-simply run again.
+Each module has one entry point, ``run(spark, <input locations>, output)``. Its outputs become visible
+only when they are complete, and it returns their folder. A job that was stopped is simply run again.
 """

@@ -15,7 +15,7 @@ from corpusmill.operators.text.cleaning import message_bodies, topic_words
 from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.operators.topics.corpus import TopicCorpus
 from corpusmill.operators.topics.reports import top_terms, with_main_topic
-from corpusmill.operators.topics.training import TopicTrainer
+from corpusmill.operators.topics.training import SHORT_PATIENCE, TopicTrainer
 from corpusmill.sources.delimited import read_csv, write_csv
 from corpusmill.sources.lines import write_numbered_lines
 from corpusmill.sources.messages import read_message_archives
@@ -37,7 +37,7 @@ def run(spark: SparkSession, archives: str, lexicon: str, output: str, n_topics:
         words = topic_words(bodies, "message_id", "body", Lexicon.read(spark, lexicon))
         docnames, corpus = concurrently(spark, write_bodies, lambda: TopicCorpus.fit(words, "message_id"))
         worded = corpus.long_documents(threshold=0)
-        model, _ = TopicTrainer(n_topics, patience=2).fit(worded, corpus.terms)
+        model, _ = TopicTrainer(n_topics, patience=SHORT_PATIENCE).fit(worded, corpus.terms)
         inferred = model.infer(worded).join(docnames, "message_id")
         mixtures = unnest(inferred, ["docname"], "proportions", "proportion", "topic")
         concurrently(

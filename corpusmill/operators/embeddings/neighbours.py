@@ -37,7 +37,11 @@ def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95)
     cells_for_k = np.searchsorted(np.cumsum(np.sort(sampled_sizes)), k + 1) + 1
     n_probes = max(_probes_for_recall(words, sample[:CALIBRATION_WORDS], centres, k, recall), int(cells_for_k))
     placed = materialize(words.withColumn("cells", _nearest_cells(centres, n_probes)), "cells")
+    return _best(_search_cells(placed, k), k)
 
+
+def _search_cells(placed: DataFrame, k: int) -> DataFrame:
+    """Match each word against the residents of its ``cells``, the first of which is its own."""
     # Of many equal vectors only the first k + 1 can be anyone's neighbours, since ties go by word.
     eligible = top_k_per_group(placed.withColumn("digest", F.xxhash64("vector")), ["digest"], ["word"], k + 1)
     residents = eligible.select("word", "vector", F.col("cells")[0].alias("cell"))
@@ -45,12 +49,11 @@ def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95)
     tiles = ["cell", "row", "column"]
     # One row per cell, so at most MAX_CELLS.
     grid = F.broadcast(_tile_counts(visitors, "n_row").join(_tile_counts(residents, "n_column"), "cell"))
-    matches = (
-        _deal(visitors.join(grid, "cell"), one_of="row", all_of="column").groupBy(tiles)
-        .cogroup(_deal(residents.join(grid, "cell"), one_of="column", all_of="row").groupBy(tiles))
-        .applyInArrow(lambda left, right: _closest(left, right.sort_by("word"), k), _MATCHES)
+    queries = _deal(visitors.join(grid, "cell"), one_of="row", all_of="column").groupBy(tiles)
+    candidates = _deal(residents.join(grid, "cell"), one_of="column", all_of="row").groupBy(tiles)
+    return queries.cogroup(candidates).applyInArrow(
+        lambda left, right: _closest(left, right.sort_by("word"), k), _MATCHES
     )
-    return _best(matches, k)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -65,6 +68,7 @@ def _tile_counts(rows: DataFrame, name: str) -> DataFrame:
 def _deal(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
     """Give each word one place along one side of its cell's grid of tiles, and every place along the other."""
     return rows.select(
+        # Both sides of a tile come from one table; fresh aliases keep Spark from taking them for a self-join.
         *[F.col(name).alias(name) for name in ("word", "vector", "cell")],
         F.pmod(F.xxhash64("word"), F.col(f"n_{one_of}")).alias(one_of),
         F.explode(F.sequence(F.lit(0), F.col(f"n_{all_of}") - 1)).alias(all_of),
@@ -105,18 +109,18 @@ def _nearest_cells(centres: np.ndarray, n_probes: int) -> Column:
     return F.arrow_udf(nearest, "array<int>")("vector")
 
 
-def _probes_for_recall(words: DataFrame, probes: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells hold the wanted share of the exact neighbours of ``probes``; takes one pass."""
+def _probes_for_recall(words: DataFrame, trial: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many cells hold the wanted share of the exact neighbours of the ``trial`` words; takes one pass."""
 
     def closest_with_depth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depths = np.argsort(np.argsort(-_matrix(probes["vector"]) @ centres.T, axis=1, kind="stable"), axis=1)
+        depths = np.argsort(np.argsort(-_matrix(trial["vector"]) @ centres.T, axis=1, kind="stable"), axis=1)
         tiles = (whole.slice(start, TILE_ROWS) for whole in batches for start in range(0, len(whole), TILE_ROWS))
         for batch in tiles:
-            matches = _closest(probes, batch, k)
+            matches = _closest(trial, batch, k)
             homes = _home_cells(_matrix(batch["vector"]), centres)
-            probe = pc.index_in(matches["word"], probes["word"]).to_numpy()
+            word = pc.index_in(matches["word"], trial["word"]).to_numpy()
             neighbour = pc.index_in(matches["neighbour"], batch["word"]).to_numpy()
-            yield from matches.append_column("depth", pa.array(depths[probe, homes[neighbour]] + 1)).to_batches()
+            yield from matches.append_column("depth", pa.array(depths[word, homes[neighbour]] + 1)).to_batches()
 
     exact = _best(words.mapInArrow(closest_with_depth, f"{_MATCHES}, depth bigint"), k)
     return math.ceil(exact.agg(F.percentile("depth", recall)).first()[0])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.core.joins import within_key_ranges
 from corpusmill.core.ranking import latest_per_key
-from corpusmill.core.runtime import cached, concurrently
+from corpusmill.core.runtime import cached
 from corpusmill.operators.search.documents import FACET_FIELDS, delivered_documents, document_table, span_texts
 from corpusmill.operators.search.facets import facet_counts, top_values
 from corpusmill.sources.deliveries import RECORD_SCHEMA
@@ -34,13 +34,15 @@ class SearchIndex:
     def load(self, records: DataFrame, before_commit: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
         """Take in valid records; ``before_commit`` is given the touched documents as they were and will be."""
         with cached(latest_per_key(records, _RECORD_KEYS, "delivery_id")) as incoming:
-            lines, nearby = incoming.select("line_no"), within_key_ranges(incoming, "line_no")
-            remembered = self._records.read_matching(lines).where(nearby)
+            nearby = within_key_ranges(incoming, "line_no")
+            remembered = self._records.read_matching(incoming.select("line_no")).where(nearby)
             newest = latest_per_key(incoming.unionByName(remembered), _RECORD_KEYS, "delivery_id")
-            with cached(newest), cached(delivered_documents(self._titled_plots.where(nearby), newest)) as changed:
+            with (
+                self._records.upserting(newest) as current,
+                self.documents.upserting(delivered_documents(self._titled_plots.where(nearby), current)) as changed,
+            ):
                 if before_commit:
-                    before_commit(self.documents.read_matching(lines).where(nearby), changed)
-                concurrently(self._spark, lambda: self.documents.upsert(changed), lambda: self._records.upsert(newest))
+                    before_commit(self.documents.read_matching(changed.select("line_no")).where(nearby), changed)
 
 
 class FacetCounts:

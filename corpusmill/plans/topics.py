@@ -12,7 +12,7 @@ from corpusmill.jobs import message_topics, topic_corpus, topic_model
 from corpusmill.operators.topics import reports
 from corpusmill.operators.topics.corpus import TopicCorpus
 from corpusmill.operators.topics.inference import TopicTable
-from corpusmill.operators.topics.training import TopicTrainer, compare_topic_counts
+from corpusmill.operators.topics.training import SHORT_PATIENCE, TopicTrainer, compare_topic_counts
 from corpusmill.plans.inputs import lexicon_of, messages_of, plots_of, word_vectors_of
 from corpusmill.sources.messages import write_message_archives
 from corpusmill.sources.shards import read_shards, write_shards
@@ -74,7 +74,8 @@ def topic_count_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 def message_topic_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The top terms, uniqueness and embedding coherence of 20 topics learned from the train messages."""
     corpus = _corpus(spark, sf_dir)
-    model, _ = TopicTrainer(patience=2).fit(corpus.long_documents().where(F.col("split") == TRAIN), corpus.terms)
+    train = corpus.long_documents().where(F.col("split") == TRAIN)
+    model, _ = TopicTrainer(patience=SHORT_PATIENCE).fit(train, corpus.terms)
     top = reports.top_terms(model.table(spark), reports.QUALITY_TERMS)
     quality = reports.topic_quality(top, word_vectors_of(spark, sf_dir))
     return reports.term_lists(top).select("topic", "terms").join(quality, "topic")

@@ -1,6 +1,7 @@
 """A Parquet table with one row per key, kept current by upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +48,20 @@ class KeyedTable:
 
     def upsert(self, load: DataFrame, load_id: int | None = None) -> None:
         """Add ``load``, which has one row per key; repeating the latest ``load_id`` does nothing."""
-        current = self._versions.latest()
-        if load_id is not None and load_id == current.get("load_id"):
-            return
-        parts = [*current.get("parts", []), self._write(load)]
-        if len(parts) > self._max_parts:
-            first = len(parts) - 2
-            while first > 0 and parts[first - 1]["bytes"] <= sum(part["bytes"] for part in parts[first:]):
-                first -= 1
-            parts[first:] = [self._write(self._combine(parts[first:]))]
-        self._versions.commit({"parts": parts, "load_id": load_id})
+        if load_id is None or load_id != self._versions.latest().get("load_id"):
+            self._commit(self._write(load), load_id)
+
+    @contextmanager
+    def upserting(self, load: DataFrame) -> Iterator[DataFrame]:
+        """Write ``load`` and give it to the block as stored; it joins the table if the block succeeds."""
+        part = self._write(load)
+        yield self._combine([part])
+        self._commit(part)
+
+    def unused_folders(self) -> list[str]:
+        """Parts that were folded or never committed; they may be removed while nothing reads or loads."""
+        root, used = self._versions.root, {part["folder"] for part in self._parts()}
+        return [f"{root}/{name}" for name in root.names() if name not in used]
 
     def _write(self, rows: DataFrame) -> dict:
         name = unique_name("part")
@@ -64,6 +69,15 @@ class KeyedTable:
         rows.select(self._schema.names).sortWithinPartitions(self._keys).write.parquet(str(folder))
         return {"folder": name, "bytes": folder.size()}
 
+    def _commit(self, part: dict, load_id: int | None = None) -> None:
+        parts = [*self._parts(), part]
+        if len(parts) > self._max_parts:
+            first = len(parts) - 2
+            while first > 0 and parts[first - 1]["bytes"] <= sum(newer["bytes"] for newer in parts[first:]):
+                first -= 1
+            parts[first:] = [self._write(self._combine(parts[first:]))]
+        self._versions.commit({"parts": parts, "load_id": load_id})
+
     def _parts(self) -> list[dict]:
         return self._versions.latest().get("parts", [])
 

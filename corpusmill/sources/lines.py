@@ -28,23 +28,25 @@ from corpusmill.sources.task_files import (
 
 
 def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
-    """Read LF-ended UTF-8 lines as ``(file_name, line, text)``.
+    """Read LF-ended UTF-8 lines as ``(file_name, line, text)``; see :func:`with_line_numbers`."""
+    return with_line_numbers(spark.read.text(path, lineSep="\n"), across_files).withColumnRenamed("value", "text")
 
-    ``line`` counts from 0 in each file or, with ``across_files``, through all files in name order. Large
-    files are read in parallel splits: a line's number is its place in its split plus the lines of the
-    splits before. The scan is stored first, so that both are taken from the same division into splits.
+
+def with_line_numbers(scan: DataFrame, across_files: bool = False) -> DataFrame:
+    """Put ``file_name`` and ``line`` before the columns of a frame that was just read from files.
+
+    ``line`` counts the records from 0 in each file or, with ``across_files``, through all files in name order.
+    Large files are read in parallel splits: a record's number is its place in its split plus the records of
+    the splits before. The scan is stored first, so that both are taken from the same division into splits.
     """
-    rows = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("text"),
-        ),
-        "lines",
+    placed = scan.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.struct("*").alias("record"),
     )
-    # Shorter names first keeps Spark's part files in order once their numbers outgrow five digits.
-    in_order = Window.orderBy(F.length("uri"), "uri", "split")
+    rows = materialize(placed, "lines")
+    in_order = Window.orderBy(_sortable_name(F.col("uri")), "uri", "split")
     so_far = in_order if across_files else in_order.partitionBy("uri")
     splits = (
         rows.groupBy("uri", "split")
@@ -54,9 +56,9 @@ def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> Da
     )
     few_splits = collect_if_small(splits)
     if few_splits is not None:
-        splits = F.broadcast(small_frame(spark, few_splits, splits.schema))
+        splits = F.broadcast(small_frame(scan.sparkSession, few_splits, splits.schema))
     return rows.join(splits, ["uri", "split"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line"), "text"
+        "file_name", (F.col("serial") + F.col("shift")).alias("line"), "record.*"
     )
 
 
@@ -117,6 +119,11 @@ def _write_in_parts(lines: DataFrame, folder_uri: str) -> None:
     for_each_partition(per_file, join_parts)
 
 
+def _sortable_name(uri: Column) -> Column:
+    """The name with Spark's five-digit part numbers widened, so that part 100000 follows part 99999."""
+    return F.regexp_replace(F.regexp_replace(uri, r"/part-(?=\d{5}-)", "/part-0"), r"/part-(?=\d{6}-)", "/part-0")
+
+
 def _file_name(uri: Column) -> Column:
     stored_name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
     return unescape_name(stored_name)

@@ -67,8 +67,13 @@ def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     n_partitions = max(spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
-    if not spread or Location(spark, path).size() >= n_partitions * FULL_SPLIT_BYTES:
+    if not spread or not _is_smaller(Location(spark, path), n_partitions * FULL_SPLIT_BYTES):
         return table
     if name in UNIQUE_KEYS:
         return table.repartition(n_partitions, UNIQUE_KEYS[name])
     return table.repartition(n_partitions)
+
+
+def _is_smaller(location: Location, limit: int) -> bool:
+    """A glob pattern names no single location and counts as large."""
+    return location.exists() and location.size() < limit

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corpusmill.core.runtime import concurrently
+from corpusmill.core.scratch import materialize
 from corpusmill.operators.search.documents import Titles
 from corpusmill.operators.search.index import FacetCounts, SearchIndex
 from corpusmill.sources.deliveries import parse_deliveries, rejected_records, valid_records
@@ -39,8 +40,9 @@ def dashboard(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _open_index(spark: SparkSession, plots: str, movies: str, output: str) -> SearchIndex:
+    """Plots and titles are joined once, when the stream starts, and stored in line order for range reads."""
     titled = Titles(read_parquet(spark, movies, "movies")).attach(read_parquet(spark, plots, "plots"))
-    return SearchIndex(spark, output, titled)
+    return SearchIndex(spark, output, materialize(titled.sortWithinPartitions("line_no"), "titled-plots"))
 
 
 def _start(spark: SparkSession, deliveries: Arrivals, output: str, load: BatchHandler) -> StreamingQuery:

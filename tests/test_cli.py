@@ -12,7 +12,7 @@ from tests.support import tuples, word_rows, write_table
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stopped:
         cli.main([command, "--help"])
-    assert stopped.value.code == 0 and "--output PATH" in capsys.readouterr().out
+    assert stopped.value.code == 0 and "--output OUTPUT" in capsys.readouterr().out
 
 
 def test_a_job_prints_the_folder_it_published(spark, tmp_path, capsys):
@@ -31,3 +31,13 @@ def test_a_stream_runs_until_its_files_are_read(spark, tmp_path):
     lexicon = write_table(tmp_path, "lexicon", [("polarity", "bad", "bad", "WORD", 0.5)])
     cli.main(["stream-polarity", f"--reviews={tmp_path}/in", f"--lexicon={lexicon}", f"--output={tmp_path}/out"])
     assert tuples(results(spark, f"{tmp_path}/out").select("review_id", "margin", "predicted")) == [(1, 1.0, 1)]
+
+
+def test_raw_files_can_be_imported_and_queried(spark, tmp_path):
+    (tmp_path / "plots.txt").write_text("7\tA fox met a fox\n")
+    importing = ["import", "--table=plots", f"--source={tmp_path}/plots.txt", f"--output={tmp_path}/tables"]
+    cli.main(importing)
+    cli.main(["query", "--name=first_plots", f"--tables={tmp_path}/tables", f"--output={tmp_path}/out"])
+    assert tuples(spark.read.parquet(published(spark, f"{tmp_path}/out"))) == [(0, 0, 7, "A fox met a fox", 5)]
+    with pytest.raises(FileExistsError):
+        cli.main(importing)

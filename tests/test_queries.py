@@ -1,31 +1,14 @@
 """Every query that has an equivalent SQL statement returns exactly that statement's rows."""
 
-import inspect
 from importlib.resources import files
 
 import pytest
 
-from corpusmill.plans import (
-    documents,
-    embeddings,
-    events,
-    messages,
-    plots,
-    releases,
-    reviews,
-    search,
-    sql,
-    streams,
-    topics,
-)
+from corpusmill.plans import documents, embeddings, messages, plots, releases, reviews, search, sql, topics
+from corpusmill.plans.catalog import all_queries
 from tests.support import assert_equals_sql
 
-QUERIES_WITH_SQL = [
-    function
-    for module in (documents, embeddings, events, messages, plots, releases, reviews, search, streams, topics)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and files(sql).joinpath(f"{name}.sql").is_file()
-]
+QUERIES_WITH_SQL = [query for name, query in all_queries().items() if files(sql).joinpath(f"{name}.sql").is_file()]
 
 # Between them, these reach every place where the size of a table decides how it is joined or numbered.
 SIZE_DEPENDENT_QUERIES = [

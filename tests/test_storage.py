@@ -5,8 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from corpusmill.core import scratch
 from corpusmill.core.rows import small_frame
-from corpusmill.sources import scratch
 from corpusmill.sources.keyed_table import KeyedTable
 from corpusmill.sources.versions import Versions, publish, published
 from tests.support import assert_same_rows, tuples
@@ -37,6 +37,8 @@ def test_keyed_table_equals_a_dictionary_while_parts_are_folded(spark, tmp_path)
         expected.update(load)
         assert_same_rows(tuples(table.read()), expected.items())
     assert len(Versions(spark, str(tmp_path)).latest()["parts"]) <= 3
+    unused = tuple(folder.rpartition("/")[2] for folder in table.unused_folders())
+    assert unused and not any(name in path for name in unused for path in table.read().inputFiles())
     assert tuples(table.fetch(3)) == [(3, "load 6")]
     assert tuples(table.read_matching(small_frame(spark, [(4,), (-1,)], "id int"))) == [(4, None)]
 
