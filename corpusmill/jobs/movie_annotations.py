@@ -7,7 +7,7 @@ that could not be used, with their raw payload and the reason.
 from pyspark.sql import SparkSession
 
 from corpusmill.core.runtime import concurrently
-from corpusmill.operators.search.documents import Titles
+from corpusmill.operators.search.documents import with_titles
 from corpusmill.operators.search.index import SearchIndex
 from corpusmill.sources.deliveries import parse_deliveries, rejected_records, valid_records
 from corpusmill.sources.tables import read_parquet
@@ -17,12 +17,11 @@ from corpusmill.sources.versions import publish
 def run(spark: SparkSession, deliveries: str, plots: str, movies: str, output: str) -> str:
     """Upsert a document for every plot with a known film and a valid record of both jobs."""
     parsed = parse_deliveries(read_parquet(spark, deliveries, "plot_annotations", spread=True))
-    titled = Titles(read_parquet(spark, movies, "movies")).attach(read_parquet(spark, plots, "plots"))
-    index = SearchIndex(spark, output, titled)
+    titled = with_titles(read_parquet(spark, plots, "plots"), read_parquet(spark, movies, "movies"))
     with publish(spark, output) as folder:
         concurrently(
             spark,
             lambda: rejected_records(parsed).write.parquet(f"{folder}/quarantine"),
-            lambda: index.load(valid_records(parsed)),
+            lambda: SearchIndex(spark, output).load(valid_records(parsed), titled),
         )
     return folder

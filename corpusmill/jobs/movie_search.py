@@ -12,13 +12,13 @@ from corpusmill.functions.arrays import or_empty
 from corpusmill.operators.extraction.entities import detect_entities
 from corpusmill.operators.extraction.key_phrases import detect_key_phrases
 from corpusmill.operators.search.documents import (
+    DOCUMENT_SCHEMA,
     FACET_FIELDS,
-    Titles,
     collect_spans,
-    document_table,
     export_texts,
     search_documents,
     span_texts,
+    with_titles,
 )
 from corpusmill.operators.search.facets import facet_terms
 from corpusmill.operators.text.lexicon import Lexicon
@@ -43,7 +43,7 @@ def run(spark: SparkSession, plots: str, movies: str, lexicon: str, output: str)
             spark,
             lambda: write_spans(detect_key_phrases(texts, "line_no", "text", word_lists), PHRASES),
             lambda: write_spans(detect_entities(texts, ["line_no"], "text", word_lists), ENTITIES),
-            lambda: Titles(read_tsv(spark, movies, SCHEMAS["movies"])).attach(plot_rows),
+            lambda: with_titles(plot_rows, read_tsv(spark, movies, SCHEMAS["movies"])),
         )
         annotated = titled.join(phrases, "line_no", "left").join(entities, "line_no", "left")
         complete = annotated.withColumns({name: or_empty(name) for name in (PHRASES, ENTITIES)})
@@ -52,6 +52,11 @@ def run(spark: SparkSession, plots: str, movies: str, lexicon: str, output: str)
     return folder
 
 
+def document_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The stored search documents of an output location."""
+    return KeyedTable(spark, f"{output}/documents", ["line_no"], DOCUMENT_SCHEMA)
+
+
 def _load(table: KeyedTable, documents: DataFrame) -> None:
     """Store one document and fetch it back before spending time on the bulk load."""
     trial = documents.orderBy("line_no").limit(1)

@@ -6,43 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.core.joins import within_key_ranges
-from corpusmill.core.ranking import latest_per_key
 from corpusmill.core.runtime import cached
-from corpusmill.operators.search.documents import FACET_FIELDS, delivered_documents, document_table, span_texts
+from corpusmill.operators.search.documents import (
+    DOCUMENT_SCHEMA,
+    ENTITY_FIELDS,
+    FACET_FIELDS,
+    newest_annotations,
+    search_documents,
+    span_texts,
+)
 from corpusmill.operators.search.facets import facet_counts, top_values
-from corpusmill.sources.deliveries import RECORD_SCHEMA
 from corpusmill.sources.keyed_table import KeyedTable
 
-_RECORD_KEYS = ["line_no", "job"]
+ChangeHandler = Callable[[DataFrame, DataFrame], None]
+
+# Each job's newest delivery is remembered in a column, beside the lists that came from it.
+_DELIVERED_FIELDS = {"phrases_delivery": ("keyphrases",), "entities_delivery": tuple(ENTITY_FIELDS)}
 # The document total is counted like a facet that every document holds.
 _TOTAL = "_total"
 
 
 class SearchIndex:
-    """The documents of an output location, and the newest valid record of each line and job behind them.
+    """The stored documents of an output location, including those that still wait for one of the two jobs.
 
-    Because the records are remembered, loads may come in any order and may be repeated: an older or equal
-    record never displaces a newer one. A load writes only the lines that it touches.
+    Loads may come in any order and may be repeated, since an older record never displaces a newer one. A load
+    writes only the lines that it touches.
     """
 
-    def __init__(self, spark: SparkSession, output: str, titled_plots: DataFrame):
-        self._spark = spark
-        self._titled_plots = titled_plots
-        self._records = KeyedTable(spark, f"{output}/records", _RECORD_KEYS, RECORD_SCHEMA)
-        self.documents = document_table(spark, output)
+    def __init__(self, spark: SparkSession, output: str):
+        schema = ", ".join([DOCUMENT_SCHEMA, *[f"{name} bigint" for name in _DELIVERED_FIELDS]])
+        self._table = KeyedTable(spark, f"{output}/documents", ["line_no"], schema)
+
+    def documents(self) -> DataFrame:
+        """The documents for which both jobs have delivered."""
+        return _complete(self._table.read())
 
-    def load(self, records: DataFrame, before_commit: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+    def load(self, records: DataFrame, titled_plots: DataFrame, before_commit: ChangeHandler | None = None) -> None:
         """Take in valid records; ``before_commit`` is given the touched documents as they were and will be."""
-        with cached(latest_per_key(records, _RECORD_KEYS, "delivery_id")) as incoming:
-            nearby = within_key_ranges(incoming, "line_no")
-            remembered = self._records.read_matching(incoming.select("line_no")).where(nearby)
-            newest = latest_per_key(incoming.unionByName(remembered), _RECORD_KEYS, "delivery_id")
-            with (
-                self._records.upserting(newest) as current,
-                self.documents.upserting(delivered_documents(self._titled_plots.where(nearby), current)) as changed,
-            ):
+        with cached(newest_annotations(records)) as annotations:
+            nearby = within_key_ranges(annotations, "line_no")
+            stored = self._table.read_matching(annotations.select("line_no")).where(nearby)
+            arrived = search_documents(titled_plots.where(nearby).join(annotations, "line_no"), *_DELIVERED_FIELDS)
+            with self._table.upserting(_keep_newer_lists(arrived, stored)) as changed:
                 if before_commit:
-                    before_commit(self.documents.read_matching(changed.select("line_no")).where(nearby), changed)
+                    before_commit(_complete(stored), _complete(changed))
 
 
 class FacetCounts:
@@ -65,3 +72,18 @@ class FacetCounts:
         counts = self._table.read().where("n_documents > 0")
         is_total = F.col("field") == _TOTAL
         return top_values(counts.where(~is_total), counts.where(is_total).select("n_documents").scalar())
+
+
+def _complete(rows: DataFrame) -> DataFrame:
+    return rows.dropna(subset=list(_DELIVERED_FIELDS)).drop(*_DELIVERED_FIELDS)
+
+
+def _keep_newer_lists(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived rows, except that a job's lists stay as stored unless a newer delivery brought them."""
+    before = F.col("stored")
+    merged = {}
+    for delivery, fields in _DELIVERED_FIELDS.items():
+        stays = F.col(delivery).isNull() | (before[delivery] > F.col(delivery))
+        merged.update({name: F.when(stays, before[name]).otherwise(F.col(name)) for name in (delivery, *fields)})
+    previous = stored.select("line_no", F.struct(*merged).alias("stored"))
+    return arrived.join(previous, "line_no", "left").withColumns(merged).drop("stored")

@@ -1,6 +1,7 @@
 """DuckDB statements that compute the same results as the queries, written independently of them.
 
-A statement reads the tables as views under their own names, and ``${name}`` embeds another statement.
+A statement reads the tables as views under their own names. ``${name}`` embeds another query's statement or a
+fragment from ``shared``.
 """
 
 import re
@@ -9,7 +10,13 @@ from importlib.resources import files
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states the result of the named query."""
+    return (files(__name__) / f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The complete SQL of the named query."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    folder = files(__name__) if has_statement(name) else files(__name__) / "shared"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda match: f"(\n{statement(match[1])})", text)

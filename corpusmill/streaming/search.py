@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corpusmill.core.runtime import concurrently
 from corpusmill.core.scratch import materialize
-from corpusmill.operators.search.documents import Titles
+from corpusmill.operators.search.documents import with_titles
 from corpusmill.operators.search.index import FacetCounts, SearchIndex
 from corpusmill.sources.deliveries import parse_deliveries, rejected_records, valid_records
 from corpusmill.sources.tables import read_parquet
@@ -17,17 +17,17 @@ from corpusmill.streaming.arrivals import Arrivals, BatchHandler, append_batch
 
 def index_deliveries(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
     """Upsert into ``<output>/documents`` and put unusable records in ``<output>/quarantine``."""
-    index = _open_index(spark, plots, movies, output)
-    return _start(spark, deliveries, output, lambda records, _: index.load(records))
+    index, titled = SearchIndex(spark, output), _titled_plots(spark, plots, movies)
+    return _start(spark, deliveries, output, lambda records, _: index.load(records, titled))
 
 
 def refresh_facets(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
     """Index deliveries, and publish the facets and the document total after every batch."""
-    index, counts = _open_index(spark, plots, movies, output), FacetCounts(spark, output)
+    index, counts, titled = SearchIndex(spark, output), FacetCounts(spark, output), _titled_plots(spark, plots, movies)
 
     def load(records: DataFrame, batch_id: int) -> None:
         # The counts go first: they need the old documents, and their batch id makes a repeat harmless.
-        index.load(records, before_commit=partial(counts.replace, load_id=batch_id))
+        index.load(records, titled, before_commit=partial(counts.replace, load_id=batch_id))
         with publish(spark, f"{output}/dashboard") as folder:
             counts.dashboard().write.parquet(folder)
 
@@ -39,10 +39,10 @@ def dashboard(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(published(spark, f"{output}/dashboard"))
 
 
-def _open_index(spark: SparkSession, plots: str, movies: str, output: str) -> SearchIndex:
+def _titled_plots(spark: SparkSession, plots: str, movies: str) -> DataFrame:
     """Plots and titles are joined once, when the stream starts, and stored in line order for range reads."""
-    titled = Titles(read_parquet(spark, movies, "movies")).attach(read_parquet(spark, plots, "plots"))
-    return SearchIndex(spark, output, materialize(titled.sortWithinPartitions("line_no"), "titled-plots"))
+    titled = with_titles(read_parquet(spark, plots, "plots"), read_parquet(spark, movies, "movies"))
+    return materialize(titled.sortWithinPartitions("line_no"), "titled-plots")
 
 
 def _start(spark: SparkSession, deliveries: Arrivals, output: str, load: BatchHandler) -> StreamingQuery:

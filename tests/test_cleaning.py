@@ -20,6 +20,8 @@ STEMS = {
     "deriving suffixes": "conditional:condit hopefulness:hope formative:format electrical:electr goodness:good",
     "residual suffixes": "consignment:consign adoption:adopt agreement:agreement consistency:consist",
     "last letters": "controlling:control rolling:roll knives:knive constable:constabl",
+    "several steps": "consolatory:consolatori consolingly:consol conspicuously:conspicu conspirators:conspir",
+    "short words": "knackeries:knackeri kneaded:knead knees:knee knightly:knight knitting:knit knocker:knocker",
     "prefixes": "generous:generous communism:communism arsenal:arsenal universal:univers",
     "exceptions": "skies:sky dying:die news:news early:earli herrings:herring proceeds:proceed",
     "other letters": "cafés:café naïvely:naïv 商品s:商品s",

@@ -1,14 +1,12 @@
 """Every query that has an equivalent SQL statement returns exactly that statement's rows."""
 
-from importlib.resources import files
-
 import pytest
 
 from corpusmill.plans import documents, embeddings, messages, plots, releases, reviews, search, sql, topics
 from corpusmill.plans.catalog import all_queries
 from tests.support import assert_equals_sql
 
-QUERIES_WITH_SQL = [query for name, query in all_queries().items() if files(sql).joinpath(f"{name}.sql").is_file()]
+QUERIES_WITH_SQL = [query for name, query in all_queries().items() if sql.has_statement(name)]
 
 # Between them, these reach every place where the size of a table decides how it is joined or numbered.
 SIZE_DEPENDENT_QUERIES = [

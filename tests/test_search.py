@@ -7,7 +7,7 @@ import pytest
 from corpusmill.core.rows import small_frame
 from corpusmill.jobs import movie_annotations, plot_store
 from corpusmill.operators.search import facets
-from corpusmill.operators.search.documents import document_table
+from corpusmill.operators.search.index import SearchIndex
 from corpusmill.sources.tables import SCHEMAS
 from tests.support import tuples, write_table
 
@@ -30,7 +30,7 @@ def test_an_older_delivery_loaded_later_changes_nothing(spark, tmp_path):
     unusable = [(7, 1, "phrases", '{"KeyPh'), (8, 1, "entities", '{"ErrorCode": "TIMED_OUT"}')]
     folder = load("second", [(2, 1, "phrases", phrases("old")), *unusable, *unusable])
 
-    (document,) = document_table(spark, output).read().collect()
+    (document,) = SearchIndex(spark, output).documents().collect()
     assert [tuple(span) for span in document.keyphrases] == [("new", None, 2, 5, 0.5)]
     assert tuples(spark.read.parquet(f"{folder}/quarantine")) == [
         (*unusable[0], "malformed"),

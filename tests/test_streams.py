@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from corpusmill.operators.search.documents import document_table, span_texts
+from corpusmill.operators.search.documents import span_texts
+from corpusmill.operators.search.index import SearchIndex
 from corpusmill.plans import streams
 from corpusmill.sources.tables import table_path
 from corpusmill.sources.versions import Versions
@@ -51,7 +52,7 @@ def test_each_review_is_scored_and_queued_once_despite_a_crash(spark, awkward_ta
     assert tuples(read_appended(spark, f"{output}/queue")) == tuples(scores.where("predicted = 1"))
 
 
-@pytest.mark.parametrize(("order", "lost_table"), [("ascending", "documents"), ("descending", "records")])
+@pytest.mark.parametrize(("order", "lost_table"), [("ascending", "documents"), ("descending", "dashboard")])
 def test_dashboard_survives_a_crash_between_commits(spark, awkward_tables, tmp_path, monkeypatch, order, lost_table):
     deliveries = rows_of(awkward_tables, "plot_annotations").sort_by([("delivery_id", order)])
     plots, movies = table_path(awkward_tables, "plots"), table_path(awkward_tables, "movies")
@@ -74,7 +75,7 @@ def test_dashboard_survives_a_crash_between_commits(spark, awkward_tables, tmp_p
     run()
 
     assert_equals_sql(search.dashboard(spark, output), "facet_terms", awkward_tables)
-    assert_equals_sql(span_texts(document_table(spark, output).read()), "movie_annotation_job", awkward_tables)
+    assert_equals_sql(span_texts(SearchIndex(spark, output).documents()), "movie_annotation_job", awkward_tables)
 
 
 def test_a_continuous_stream_picks_up_later_files(spark, awkward_tables, tmp_path):
