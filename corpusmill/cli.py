@@ -12,13 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusmill.core.runtime import get_session
 from corpusmill.jobs import (
     event_tables,
+    message_categories,
     message_topics,
     movie_annotations,
     movie_search,
     plot_phrases,
     plot_store,
+    plot_tagger,
     release_events,
+    review_helpfulness,
     review_sentiment,
+    review_tuning,
     table_import,
     text_vectorizing,
     topic_corpus,
@@ -33,7 +37,10 @@ COMMANDS: dict[str, Callable] = {
     "import": table_import.run,
     "query": catalog.run,
     "review-sentiment": review_sentiment.run,
+    "review-tuning": review_tuning.run,
+    "review-helpfulness": review_helpfulness.run,
     "text-vectorizing": text_vectorizing.run,
+    "text-encoding": text_vectorizing.encode,
     "word-vectors": word_vectors.run,
     "release-events": release_events.run,
     "event-tables": event_tables.run,
@@ -41,6 +48,8 @@ COMMANDS: dict[str, Callable] = {
     "movie-annotations": movie_annotations.run,
     "plot-phrases": plot_phrases.run,
     "plot-store": plot_store.run,
+    "plot-tagger": plot_tagger.run,
+    "message-categories": message_categories.run,
     "message-topics": message_topics.run,
     "topic-corpus": topic_corpus.run,
     "topic-model": topic_model.run,

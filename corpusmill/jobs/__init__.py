@@ -1,5 +1,5 @@
 """End-to-end batch jobs.
 
-Each module has one entry point, ``run(spark, <input locations>, output)``. Its outputs become visible
+Each module has the entry point, ``run(spark, <input locations>, output)``. Its outputs become visible
 only when they are complete, and it returns their folder. A job that was stopped is simply run again.
 """

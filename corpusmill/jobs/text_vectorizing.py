@@ -9,7 +9,7 @@ from corpusmill.core.scratch import store
 from corpusmill.functions.tokens import terms
 from corpusmill.operators.text.vocabulary import fit_vocabulary, weigh_terms
 from corpusmill.sources.tables import read_parquet
-from corpusmill.sources.versions import publish
+from corpusmill.sources.versions import publish, published
 
 
 def run(spark: SparkSession, documents: str, output: str) -> str:
@@ -19,3 +19,12 @@ def run(spark: SparkSession, documents: str, output: str) -> str:
         vocabulary = store(fit_vocabulary(corpus, terms("text")), f"{folder}/vocabulary")
         weigh_terms(corpus, "doc_id", terms("text"), vocabulary).write.parquet(f"{folder}/vectors")
     return folder
+
+
+def encode(spark: SparkSession, documents: str, fitted: str, output: str) -> str:
+    """Encode new documents with the vocabulary of an earlier run, whose output location is ``fitted``."""
+    vocabulary = spark.read.parquet(f"{published(spark, fitted)}/vocabulary")
+    corpus = read_parquet(spark, documents, "documents", spread=True)
+    with publish(spark, output) as folder:
+        weigh_terms(corpus, "doc_id", terms("text"), vocabulary).write.parquet(f"{folder}/vectors")
+    return folder

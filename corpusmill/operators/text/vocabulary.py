@@ -42,6 +42,7 @@ def fit_vocabulary(
     if max_terms is None:
         numbered = number_rows(kept, ["term"], "term_id")
     else:
+        # The window sees only the max_terms rows that the limit lets through.
         capped = kept.orderBy(F.desc("term_count"), "term").limit(max_terms)
         numbered = capped.withColumn("term_id", F.row_number().over(Window.orderBy("term")) - 1)
     idf = F.log((n_documents + 1) / (F.col("doc_count") + 1)) + 1

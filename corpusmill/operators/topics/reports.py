@@ -89,6 +89,7 @@ def topic_quality(top: DataFrame, vectors: WordVectors) -> DataFrame:
         sum_vectors("vector", vectors.dimension).alias("sum"),
     )
     scored = topics.withColumn("coherence", F.try_divide(dot("sum", "sum") - n, n * (n - 1))).drop("sum")
+    # By now there is one row per topic.
     all_topics = Window.partitionBy()
     return scored.withColumns({f"model_{name}": F.avg(name).over(all_topics) for name in ("uniqueness", "coherence")})
 

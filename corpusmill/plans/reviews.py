@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.core.runtime import cached
 from corpusmill.core.scratch import scratch_path
-from corpusmill.functions.numbers import TRAIN, finite_or_null
-from corpusmill.jobs import review_sentiment
+from corpusmill.functions.numbers import TRAIN
+from corpusmill.jobs import review_helpfulness, review_sentiment, review_tuning
 from corpusmill.operators.models import sentiment
 from corpusmill.operators.models.features import FeatureModel, fit_numeric_features, with_dense_features
-from corpusmill.operators.models.linear_models import tune_logistic
-from corpusmill.operators.models.metrics import classification_metrics, regression_metrics
-from corpusmill.operators.models.sentiment import LABEL, NUMERIC_FEATURES, TEXT_COLUMNS, ReviewModel
+from corpusmill.operators.models.metrics import classification_metrics
+from corpusmill.operators.models.sentiment import LABEL, NUMERIC_FEATURES, TEXT_COLUMNS
 from corpusmill.operators.text import cleaning
 from corpusmill.operators.text.profiling import profile_columns
 from corpusmill.plans.inputs import lexicon_of, reviews_of
 from corpusmill.sources.delimited import read_csv, write_csv
 from corpusmill.sources.tables import SCHEMAS, read_table, table_path
 
-PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
-
 
 def review_sentiment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the reviews as CSV, run the sentiment job on the files and return every review's score."""
@@ -83,7 +79,8 @@ def impute_and_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def review_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review's 202 features, from statistics and vocabularies that are stored for later rows."""
-    prepared, path = _prepared(spark, sf_dir), scratch_path(spark, "features")
+    prepared = sentiment.prepare_reviews(reviews_of(spark, sf_dir), lexicon_of(spark, sf_dir))
+    path = scratch_path(spark, "features")
     sentiment.fit_review_features(prepared).save(spark, path)
     encoded = FeatureModel.load(spark, path).transform(prepared)
     return with_dense_features(encoded).select("review_id", "split", "features")
@@ -103,27 +100,19 @@ def classifier_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tune_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Try five penalties for the sentiment classifier, store the best model and report all candidates."""
-    prepared = _prepared(spark, sf_dir)
-    features = sentiment.fit_review_features(prepared)
-    with cached(features.transform(prepared).select("split", LABEL, "features")) as examples:
-        best, report = tune_logistic(examples, LABEL, PENALTIES)
-    ReviewModel(features, best).save(spark, scratch_path(spark, "tuned-model"))
-    return report
+    """Run the tuning job and return how each of its five penalties did."""
+    folder = review_tuning.run(
+        spark, table_path(sf_dir, "reviews"), table_path(sf_dir, "lexicon"), scratch_path(spark, "tuning")
+    )
+    return spark.read.parquet(f"{folder}/candidates")
 
 
 def train_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predict each review's helpfulness votes from its time and text; the model and its errors are stored."""
-    prepared = _prepared(spark, sf_dir).withColumn("target", finite_or_null(F.col("log_votes")))
-    model, folder = ReviewModel.fit_helpfulness(prepared, "target"), scratch_path(spark, "regressor")
-    model.save(spark, f"{folder}/model.json")
-    predictions = model.with_margin(prepared).select("review_id", "split", "target", F.col("margin").alias("predicted"))
-    regression_metrics(predictions.where(F.col("split") != TRAIN), ["split"], "target").write.json(f"{folder}/errors")
-    return predictions
-
-
-def _prepared(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sentiment.prepare_reviews(reviews_of(spark, sf_dir), lexicon_of(spark, sf_dir))
+    """Run the helpfulness job and return every review's predicted log votes."""
+    folder = review_helpfulness.run(
+        spark, table_path(sf_dir, "reviews"), table_path(sf_dir, "lexicon"), scratch_path(spark, "helpfulness")
+    )
+    return spark.read.parquet(f"{folder}/predictions")
 
 
 def _export_csv(spark: SparkSession, sf_dir: str) -> str:

@@ -46,6 +46,7 @@ def with_line_numbers(scan: DataFrame, across_files: bool = False) -> DataFrame:
         F.struct("*").alias("record"),
     )
     rows = materialize(placed, "lines")
+    # This window runs over one row per split, not over the records.
     in_order = Window.orderBy(_sortable_name(F.col("uri")), "uri", "split")
     so_far = in_order if across_files else in_order.partitionBy("uri")
     splits = (

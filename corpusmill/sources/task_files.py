@@ -1,5 +1,6 @@
 """File access from inside Spark tasks, for the layouts that Spark has no data source for."""
 
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -43,13 +44,17 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
         files.move(pending, path)
 
 
-def file_names(folder_uri: str) -> list[str]:
+def file_names(folder_uri: str) -> Iterator[str]:
     """The visible files directly in a folder, empty ones included; none if it is not a folder."""
     files, path = _locate(folder_uri)
     if files.get_file_info(path).type != fs.FileType.Directory:
-        return []
-    listing = files.get_file_info(fs.FileSelector(path))
-    return [info.base_name for info in listing if info.is_file and not info.base_name.startswith(("_", "."))]
+        names = ()
+    elif isinstance(files, fs.LocalFileSystem):
+        # A mounted folder can be listed as a stream, whereas Arrow returns a listing all at once.
+        names = (entry.name for entry in os.scandir(path) if entry.is_file())
+    else:
+        names = (info.base_name for info in files.get_file_info(fs.FileSelector(path)) if info.is_file)
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def for_each_partition(frame: DataFrame, consume: Callable[[Iterator[tuple]], None]) -> None:

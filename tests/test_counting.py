@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from corpusmill.core.rows import small_frame
 from corpusmill.functions.tokens import terms
+from corpusmill.jobs import text_vectorizing
 from corpusmill.operators.text import frequencies, profiling, vocabulary
 from corpusmill.plans import messages
 from corpusmill.sources.tables import read_table, table_path
-from tests.support import tuples
+from tests.support import tuples, write_table
 
 
 def plain_terms(text):
@@ -82,3 +83,12 @@ def test_sketched_profile_is_close_to_the_exact_one(spark, request, tables):
             assert estimate in lengths
             assert sum(n < estimate for n in lengths) / len(lengths) <= share + 0.01
             assert sum(n <= estimate for n in lengths) / len(lengths) >= share - 0.01
+
+
+def test_new_documents_are_encoded_with_a_published_vocabulary(spark, tmp_path):
+    old = write_table(tmp_path / "old", "documents", [(1, "cat dog", None, None, None), (2, None, None, None, None)])
+    new = write_table(tmp_path / "new", "documents", [(3, "Dog, dog, unicorn", None, None, None)])
+    text_vectorizing.run(spark, old, str(tmp_path / "fitted"))
+    folder = text_vectorizing.encode(spark, new, str(tmp_path / "fitted"), str(tmp_path / "encoded"))
+    expected = (3, "dog", 1, 1, 2, 1.0, math.log(3 / 2) + 1, 1.0)
+    assert tuples(spark.read.parquet(f"{folder}/vectors")) == [pytest.approx(expected)]

@@ -1,5 +1,6 @@
 """Key phrases, entities, events, coreferences and the learned tagger. All names and deals are made up."""
 
+import json
 import random
 
 import pytest
@@ -109,6 +110,21 @@ def test_tagger_agrees_with_held_out_deliveries(spark, large_tables):
     assert by_type["KEY_PHRASE"].recall_score >= 0.5
 
 
+def test_learned_spans_select_their_text_in_the_whole_plot(spark, tmp_path):
+    def delivery(line):
+        span = {"Text": "ystadt", "Type": "LOCATION", "BeginOffset": 9, "EndOffset": 15}
+        return (line, line, "entities", json.dumps({"Entities": [span, {**span, "BeginOffset": 0}]}))
+
+    long_plot = "<p>" + "\U0001f600 " * 4_000 + "Lived in Ystadt."
+    write_table(tmp_path, "plots", [*[(i, 1, " Lived in  Ystadt.") for i in range(5)], (5, 1, long_plot), (6, 1, None)])
+    write_table(tmp_path, "plot_annotations", map(delivery, range(5)))
+    found = search.detect_entities_learned(spark, str(tmp_path)).where("line_no >= 4").drop("score")
+    assert tuples(found) == [
+        (4, "entities", 9, 15, "Ystadt", "LOCATION"),
+        (5, "entities", 8_009, 8_015, "Ystadt", "LOCATION"),
+    ]
+
+
 def test_release_job_copes_with_one_enormous_release(spark, tmp_path):
     (tmp_path / "wire.txt").write_text("\n" + "".join(f"Acme é bought it for ${i}. " for i in range(5_000)) + "\n")
     lexicon = write_table(tmp_path, "lexicon", [("trigger", "bought", "bought", "CORPORATE_ACQUISITION", 0.9)])
