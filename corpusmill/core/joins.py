@@ -48,7 +48,8 @@ class Lookup:
         """
         if self._small:
             return facts.join(F.broadcast(self._table), self._key, how)
-        hot_keys, is_hot = F.broadcast(self._hot_keys(facts)), F.col(self._key).eqNullSafe(F.col("_hot"))
+        hot_keys = F.broadcast(self._hot_keys(facts))
+        is_hot = F.col(self._key).eqNullSafe(F.col("_hot"))
         hot_rows = F.broadcast(self._table.join(hot_keys, is_hot, "left_semi"))
         hot = facts.join(hot_keys, is_hot, "left_semi").join(hot_rows, self._key, how)
         rest = facts.join(hot_keys, is_hot, "left_anti").join(self._table.hint("merge"), self._key, how)

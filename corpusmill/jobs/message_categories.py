@@ -26,7 +26,8 @@ def run(spark: SparkSession, messages: str, lexicon: str, output: str) -> str:
     cleaned = topic_words(bodies, "message_id", "body", Lexicon.read(spark, lexicon))
     split = split_of(F.col("message_id")).alias("split")
     examples = materialize(cleaned.select("message_id", split, "category", "words"), "words")
-    train, held_out = examples.where(F.col("split") == TRAIN), examples.where(F.col("split") != TRAIN)
+    train = examples.where(F.col("split") == TRAIN)
+    held_out = examples.where(F.col("split") != TRAIN)
     with publish(spark, output) as folder:
         if train.isEmpty():
             small_frame(spark, [], PREDICTION_SCHEMA).write.parquet(f"{folder}/predictions")

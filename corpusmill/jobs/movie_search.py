@@ -5,6 +5,7 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusmill.core.runtime import concurrently
 from corpusmill.core.scratch import materialize
@@ -25,14 +26,15 @@ from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.sources.delimited import read_tsv, store_json_lines
 from corpusmill.sources.deliveries import ENTITIES, PHRASES
 from corpusmill.sources.keyed_table import KeyedTable
-from corpusmill.sources.tables import SCHEMAS
+from corpusmill.sources.tables import SCHEMAS, read_delimited
 from corpusmill.sources.versions import publish
 
 
 def run(spark: SparkSession, plots: str, movies: str, lexicon: str, output: str) -> str:
     """Extract from every plot, and upsert a document for each one whose film is known."""
-    plot_rows = read_tsv(spark, plots, SCHEMAS["plots"])
-    texts, word_lists = export_texts(plot_rows), Lexicon.read(spark, lexicon)
+    plot_rows = read_delimited(spark, plots, "plots", tab_separated=True)
+    texts = export_texts(plot_rows)
+    word_lists = Lexicon.read(spark, lexicon)
     table = document_table(spark, output)
     with publish(spark, output) as folder:
 
@@ -59,11 +61,11 @@ def document_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def _load(table: KeyedTable, documents: DataFrame) -> None:
     """Store one document and fetch it back before spending time on the bulk load."""
-    trial = documents.orderBy("line_no").limit(1)
-    expected = span_texts(trial).first()
-    if expected is None:
+    first_line = documents.agg(F.min("line_no")).first()[0]
+    if first_line is None:
         return
+    trial = documents.where(F.col("line_no") == first_line)
     table.upsert(trial)
-    if span_texts(table.fetch(expected.line_no)).collect() != [expected]:
-        raise OSError(f"document {expected.line_no} did not come back as it was stored")
+    if span_texts(table.fetch(first_line)).collect() != span_texts(trial).collect():
+        raise OSError(f"document {first_line} did not come back as it was stored")
     table.upsert(documents)

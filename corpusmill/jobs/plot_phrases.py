@@ -12,15 +12,15 @@ from corpusmill.functions.tokens import drop_short
 from corpusmill.operators.text.cleaning import letter_words, report_words
 from corpusmill.operators.text.frequencies import cloud_weights, top_ngrams
 from corpusmill.operators.text.lexicon import Lexicon
-from corpusmill.sources.delimited import read_tsv
-from corpusmill.sources.tables import SCHEMAS
+from corpusmill.sources.tables import read_delimited
 from corpusmill.sources.versions import publish
 
 
 def run(spark: SparkSession, plots: str, lexicon: str, output: str, max_size: int = 4, top: int = 20) -> str:
     """List the ``top`` phrases of one to ``max_size`` words from headerless plot TSV files."""
     word_lists = Lexicon.read(spark, lexicon)
-    words = letter_words(read_tsv(spark, plots, SCHEMAS["plots"]), "line_no", "plot", word_lists)
+    plot_rows = read_delimited(spark, plots, "plots", tab_separated=True)
+    words = letter_words(plot_rows, "line_no", "plot", word_lists)
     with publish(spark, output) as folder:
         cleaned = store(words.select("line_no", "words"), f"{folder}/cleaned")
         phrases = top_ngrams(cleaned, drop_short("words", 2), range(1, max_size + 1), top)

@@ -21,7 +21,8 @@ def run(spark: SparkSession, plots: str, output: str) -> str:
 
 def load(plots: DataFrame, output: str) -> str:
     """Merge plots into the table; within the load, the highest ``line_no`` of a film wins."""
-    spark, has_id = plots.sparkSession, F.col("movie_id").isNotNull()
+    spark = plots.sparkSession
+    has_id = F.col("movie_id").isNotNull()
     with publish(spark, output) as folder:
         concurrently(
             spark,

@@ -14,6 +14,7 @@ from corpusmill.operators.extraction.events import annotate_events
 from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.sources.delimited import store_json_lines
 from corpusmill.sources.lines import read_lines
+from corpusmill.sources.spreading import spread_over_cores
 from corpusmill.sources.versions import publish
 
 KEYS = ["file_name", "line"]
@@ -21,7 +22,7 @@ KEYS = ["file_name", "line"]
 
 def run(spark: SparkSession, releases: str, lexicon: str, output: str) -> str:
     """Annotate files with one release per line; nothing is published if the annotations are inconsistent."""
-    documents = read_lines(spark, releases).withColumn("text", strip("text"))
+    documents = spread_over_cores(read_lines(spark, releases), releases, KEYS).withColumn("text", strip("text"))
     with publish(spark, output) as folder:
         found = annotate_events(documents, KEYS, "text", Lexicon.read(spark, lexicon))
         nested = store_json_lines(found, f"{folder}/annotations")

@@ -15,14 +15,13 @@ from corpusmill.operators.models.metrics import classification_metrics
 from corpusmill.operators.models.sentiment import LABEL, ReviewModel, label_counts, prepare_reviews
 from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.operators.text.profiling import profile_columns
-from corpusmill.sources.delimited import read_csv
-from corpusmill.sources.tables import SCHEMAS
+from corpusmill.sources.tables import read_delimited
 from corpusmill.sources.versions import publish
 
 
 def run(spark: SparkSession, reviews: str, lexicon: str, output: str) -> str:
     """Train on the labelled train reviews and score all reviews with the model as reloaded from storage."""
-    raw = read_csv(spark, reviews, SCHEMAS["reviews"])
+    raw = read_delimited(spark, reviews, "reviews")
     with publish(spark, output) as folder:
         prepared, *_ = concurrently(
             spark,

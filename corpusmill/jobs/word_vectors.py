@@ -14,13 +14,14 @@ from corpusmill.operators.embeddings.skipgram import SkipGram
 from corpusmill.operators.embeddings.word_vectors import WordVectors
 from corpusmill.sources.lines import read_lines
 from corpusmill.sources.model_files import write_word_vectors
+from corpusmill.sources.spreading import spread_over_cores
 from corpusmill.sources.tables import read_parquet
 from corpusmill.sources.versions import publish
 
 
 def run(spark: SparkSession, sentences: str, pairs: str, output: str, settings: SkipGram = SkipGram()) -> str:
     """Train on files with one sentence per line; the judged ``pairs`` serve only for the evaluation."""
-    lines = read_lines(spark, sentences, across_files=True).select("line", "text")
+    lines = spread_over_cores(read_lines(spark, sentences, across_files=True), sentences, ["line"])
     with publish(spark, output) as folder:
         settings.fit(lines, "line", whitespace_tokens(F.col("text"))).write.parquet(f"{folder}/vectors")
         vectors = load_vectors(spark, folder, settings.dimension)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpusmill.core.ranking import top_k_per_group
 from corpusmill.core.rows import small_frame, unnest
 from corpusmill.core.scratch import materialize
+from corpusmill.functions.numbers import uniform_draw
 
 MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 32
@@ -29,8 +30,9 @@ def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95)
     Crowded cells are cut into tiles of bounded size. Every reported cosine is exact.
     """
     words = materialize(directions, "directions")
-    n_cells = min(math.isqrt(words.count()) + 1, MAX_CELLS)
-    sample = words.orderBy(F.xxhash64("word"), "word").limit(CALIBRATION_WORDS + n_cells * SAMPLE_PER_CELL).toArrow()
+    n_words = words.count()
+    n_cells = min(math.isqrt(n_words) + 1, MAX_CELLS)
+    sample = _sample(words, n_words, CALIBRATION_WORDS + n_cells * SAMPLE_PER_CELL)
     if len(sample) < 2:
         return _best(small_frame(directions.sparkSession, [], _MATCHES), k)
     centres, sampled_sizes = _fit_centres(_matrix(sample["vector"])[-n_cells * SAMPLE_PER_CELL :], n_cells)
@@ -40,6 +42,12 @@ def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95)
     return _best(_search_cells(placed, k), k)
 
 
+def _sample(words: DataFrame, n_words: int, size: int) -> pa.Table:
+    """A repeatable sample in random order; only about twice its size is ever sorted."""
+    draw = uniform_draw("word")
+    return words.where(draw * n_words < 2 * size).orderBy(draw, "word").limit(size).toArrow()
+
+
 def _search_cells(placed: DataFrame, k: int) -> DataFrame:
     """Match each word against the residents of its ``cells``, the first of which is its own."""
     # Of many equal vectors only the first k + 1 can be anyone's neighbours, since ties go by word.

@@ -14,7 +14,9 @@ from corpusmill.operators.extraction.spans import find_listed, find_pattern, lef
 from corpusmill.operators.text.lexicon import Lexicon
 
 # The kinds of span; the first two are also the names of their lists in a lexicon.
-MENTION, TRIGGER, SENTENCE_END = "name", "trigger", "sentence_end"
+MENTION = "name"
+TRIGGER = "trigger"
+SENTENCE_END = "sentence_end"
 MIN_GROUP_SCORE = 0.01
 
 MONTHS = (

@@ -55,7 +55,9 @@ def describe_lengths(table: DataFrame, length: Column) -> DataFrame:
     histogram = table.groupBy(length.cast("long").alias("length")).agg(F.count("*").alias("n")).dropna()
     value, n = F.col("length"), F.col("n")
     exact = value.cast("decimal(38, 0)")
-    count, total, squares = F.sum(n), F.sum(exact * n), F.sum(exact * exact * n)
+    count = F.sum(n)
+    total = F.sum(exact * n)
+    squares = F.sum(exact * exact * n)
     variance = F.try_divide((squares * count - total * total).cast("double"), count * (count - 1.0))
     quartiles = F.percentile(value, QUARTILES, n)
     return histogram.agg(

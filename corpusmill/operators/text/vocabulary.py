@@ -51,8 +51,8 @@ def fit_vocabulary(
 
 def commonest_terms(documents: DataFrame, tokens: Column, max_terms: int) -> list[str]:
     """The ``max_terms`` tokens with the most occurrences, listed in code point order."""
-    commonest = token_counts(documents, tokens).orderBy(F.desc("occurrences"), "token").take(max_terms)
-    return sorted(row.token for row in commonest)
+    commonest = token_counts(documents, tokens).orderBy(F.desc("occurrences"), "token").limit(max_terms)
+    return commonest.agg(F.sort_array(F.collect_list("token"))).first()[0]
 
 
 def count_known_terms(documents: DataFrame, key: str, tokens: Column, vocabulary: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def text_vectorizing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vectorize_unseen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode the held-out documents with the stored vocabulary and idf of the train documents."""
-    documents, is_train = _documents(spark, sf_dir), split_of(F.col("doc_id")) == TRAIN
+    documents = _documents(spark, sf_dir)
+    is_train = split_of(F.col("doc_id")) == TRAIN
     frozen = materialize(vocabulary.fit_vocabulary(documents.where(is_train), terms("text")), "vocabulary")
     return vocabulary.weigh_terms(documents.where(~is_train), "doc_id", terms("text"), frozen).drop("idf")
 

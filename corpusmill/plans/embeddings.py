@@ -27,7 +27,9 @@ def lemmatize_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def subsample_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each occurrence of a frequent word survives thinning; the thinned lines are written."""
-    settings, lines, tokens = SkipGram(), _corpus_lines(spark, sf_dir), whitespace_tokens("text")
+    settings = SkipGram()
+    lines = _corpus_lines(spark, sf_dir)
+    tokens = whitespace_tokens("text")
     draws = settings.draw_tokens(lines, "line_id", tokens, settings.frequent_words(lines, tokens))
     thinned_sentences(draws, "line_id").write.parquet(scratch_path(spark, "thinned"))
     return draws
@@ -44,7 +46,8 @@ def word_vector_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def word_vector_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 400 most frequent words as read back from the vector text format, also at unit length."""
-    vectors, path = word_vectors_of(spark, sf_dir), f"{scratch_path(spark, 'vectors')}/vectors.txt"
+    vectors = word_vectors_of(spark, sf_dir)
+    path = f"{scratch_path(spark, 'vectors')}/vectors.txt"
     write_word_vectors(vectors.table, path, vectors.dimension)
     return read_word_vectors(spark, path).where(F.col("position") < MAPPED_WORDS).select(
         F.col("position").cast("int"), "word", "vector", unit("vector").alias("unit_vector")

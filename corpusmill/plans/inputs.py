@@ -12,26 +12,32 @@ WORD_VECTOR_DIMENSION = 50
 
 
 def lexicon_of(spark: SparkSession, sf_dir: str) -> Lexicon:
+    """The folder's word lists."""
     return Lexicon(read_table(spark, sf_dir, "lexicon"))
 
 
 def word_vectors_of(spark: SparkSession, sf_dir: str, spread: bool = False) -> WordVectors:
+    """The folder's complete word vectors."""
     return WordVectors(read_table(spark, sf_dir, "word_vectors", spread), WORD_VECTOR_DIMENSION)
 
 
 def messages_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The forum messages, spread for text work."""
     return read_table(spark, sf_dir, "messages", spread=True)
 
 
 def plots_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The film plots, spread for text work."""
     return read_table(spark, sf_dir, "plots", spread=True)
 
 
 def reviews_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The product reviews, spread for text work."""
     return read_table(spark, sf_dir, "reviews", spread=True)
 
 
 def deliveries_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw phrase and entity deliveries, spread for text work."""
     return read_table(spark, sf_dir, "plot_annotations", spread=True)
 
 

@@ -26,7 +26,8 @@ def movie_tsv_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def plot_export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plots as exported for annotation and read back, with a flag for those that were shortened."""
-    exported, path = export_texts(plots_of(spark, sf_dir)), scratch_path(spark, "plots")
+    exported = export_texts(plots_of(spark, sf_dir))
+    path = scratch_path(spark, "plots")
     write_csv(exported.select("line_no", "text"), path, header=False)
     stored = read_csv(spark, path, "line_no bigint, text string", header=False, multiline=False)
     return stored.withColumn("text", or_blank("text")).join(exported.select("line_no", "truncated"), "line_no")
@@ -34,7 +35,9 @@ def plot_export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored table of one plot per film, after loading the first plot alone and the rest in two halves."""
-    plots, line, output = read_table(spark, sf_dir, "plots"), F.col("line_no"), scratch_path(spark, "plot-store")
+    plots = read_table(spark, sf_dir, "plots")
+    line = F.col("line_no")
+    output = scratch_path(spark, "plot-store")
     first, middle = plots.agg(F.min(line), F.percentile_approx(line, 0.5)).first()
     for in_load in (line <= first, (line > first) & (line <= middle), (line > first) & (line > middle)):
         plot_store.load(plots.where(in_load), output)
@@ -71,7 +74,8 @@ def word_cloud_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ngram_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count vectors over the 10,000 commonest phrases of up to three words found in at most 80% of plots."""
-    cleaned, phrases = materialize(_report_words(spark, sf_dir), "cleaned"), ngrams(F.col("words"), (1, 2, 3))
+    cleaned = materialize(_report_words(spark, sf_dir), "cleaned")
+    phrases = ngrams(F.col("words"), (1, 2, 3))
     vocabulary = materialize(fit_vocabulary(cleaned, phrases, max_terms=10_000, max_document_share=0.8), "vocabulary")
     return count_known_terms(cleaned, "line_no", phrases, vocabulary).select(
         "line_no", F.col("term").alias("ngram"), "term_id", F.col("term_count").alias("occurrences")

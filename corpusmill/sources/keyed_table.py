@@ -60,7 +60,8 @@ class KeyedTable:
 
     def unused_folders(self) -> list[str]:
         """Parts that were folded or never committed; they may be removed while nothing reads or loads."""
-        root, used = self._versions.root, {part["folder"] for part in self._parts()}
+        root = self._versions.root
+        used = {part["folder"] for part in self._parts()}
         return [f"{root}/{name}" for name in root.names() if name not in used]
 
     def _write(self, rows: DataFrame) -> dict:

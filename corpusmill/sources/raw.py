@@ -32,7 +32,8 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the raw form of the named table; each function of ``READERS`` describes its form."""
     if table not in READERS:
         raise ValueError(f"{table!r} has no raw form; choose from {', '.join(READERS)}")
-    rows, fields = READERS[table](spark, path), StructType.fromDDL(SCHEMAS[table])
+    rows = READERS[table](spark, path)
+    fields = StructType.fromDDL(SCHEMAS[table])
     return rows.toDF(*fields.names).select([F.col(field.name).cast(field.dataType) for field in fields])
 
 

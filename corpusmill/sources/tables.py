@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill.core.storage import Location
-
-FULL_SPLIT_BYTES = 128 << 20
-MIN_PARTITIONS = 4
+from corpusmill.sources.delimited import read_csv, read_tsv
+from corpusmill.sources.spreading import spread_over_cores
 
 EVENT_SPAN = "struct<begin_offset:int,end_offset:int,text:string,type:string,score:double,group_score:double>"
 EVENT_ARGUMENT = "struct<entity_index:int,role:string,score:double>"
@@ -38,13 +36,13 @@ SCHEMAS = {
     "word_vectors": "word string, freq_rank bigint, vector array<float>",
 }
 UNIQUE_KEYS = {
-    "corpus_lines": "line_id",
-    "documents": "doc_id",
-    "messages": "message_id",
-    "pages": "page_id",
-    "plots": "line_no",
-    "press_releases": "release_id",
-    "reviews": "review_id",
+    "corpus_lines": ["line_id"],
+    "documents": ["doc_id"],
+    "messages": ["message_id"],
+    "pages": ["page_id"],
+    "plots": ["line_no"],
+    "press_releases": ["release_id"],
+    "reviews": ["review_id"],
 }
 
 
@@ -59,21 +57,12 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
 
 
 def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
-    """Read Parquet data with the declared schema of the named table.
-
-    Text work costs far more per byte than reading does. With ``spread``, an input too small to give every core
-    a full split is therefore dealt out to all cores, by its unique key if it has one, so that later steps per
-    document need no shuffle of their own. A large input is never shuffled.
-    """
+    """Read Parquet data with the declared schema of the named table; ``spread`` it if text work follows."""
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    n_partitions = max(spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
-    if not spread or not _is_smaller(Location(spark, path), n_partitions * FULL_SPLIT_BYTES):
-        return table
-    if name in UNIQUE_KEYS:
-        return table.repartition(n_partitions, UNIQUE_KEYS[name])
-    return table.repartition(n_partitions)
+    return spread_over_cores(table, path, UNIQUE_KEYS.get(name, ())) if spread else table
 
 
-def _is_smaller(location: Location, limit: int) -> bool:
-    """A glob pattern names no single location and counts as large."""
-    return location.exists() and location.size() < limit
+def read_delimited(spark: SparkSession, path: str, name: str, tab_separated: bool = False) -> DataFrame:
+    """Read the named table from CSV with a header, or from headerless TSV, ready for text work."""
+    table = (read_tsv if tab_separated else read_csv)(spark, path, SCHEMAS[name])
+    return spread_over_cores(table, path, UNIQUE_KEYS.get(name, ()), splittable=False)

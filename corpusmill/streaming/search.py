@@ -17,13 +17,16 @@ from corpusmill.streaming.arrivals import Arrivals, BatchHandler, append_batch
 
 def index_deliveries(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
     """Upsert into ``<output>/documents`` and put unusable records in ``<output>/quarantine``."""
-    index, titled = SearchIndex(spark, output), _titled_plots(spark, plots, movies)
+    index = SearchIndex(spark, output)
+    titled = _titled_plots(spark, plots, movies)
     return _start(spark, deliveries, output, lambda records, _: index.load(records, titled))
 
 
 def refresh_facets(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
     """Index deliveries, and publish the facets and the document total after every batch."""
-    index, counts, titled = SearchIndex(spark, output), FacetCounts(spark, output), _titled_plots(spark, plots, movies)
+    index = SearchIndex(spark, output)
+    counts = FacetCounts(spark, output)
+    titled = _titled_plots(spark, plots, movies)
 
     def load(records: DataFrame, batch_id: int) -> None:
         # The counts go first: they need the old documents, and their batch id makes a repeat harmless.

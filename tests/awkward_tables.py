@@ -145,7 +145,8 @@ class _Maker(random.Random):
         return [(i, f"folder é/{'long' * 30}/{i}", self.file_name(), content()) for i in self.ids(150)]
 
     def plots(self):
-        films, long_plot = [1, 1, 1, 1, *range(10)], "\U0001f600 cats " * 900
+        films = [1, 1, 1, 1, *range(10)]
+        long_plot = "\U0001f600 cats " * 900
         return [
             (line, self.maybe(self.choice(films)), self.maybe(self.story(), "", long_plot))
             for line in [*range(0, 120, 2), 2**40]
@@ -153,7 +154,8 @@ class _Maker(random.Random):
 
     def movies(self):
         def film(movie_id):
-            name, revenue = self.maybe(self.text(4), "", "Twin"), self.maybe(1e21, NAN)
+            name = self.maybe(self.text(4), "", "Twin")
+            revenue = self.maybe(1e21, NAN)
             return (movie_id, self.maybe("/c/1", ""), name, "1999", revenue, 90.5, '{"a": "b\\"}', "{}", None)
 
         films = [film(movie_id) for movie_id in range(8)]
@@ -175,7 +177,8 @@ class _Maker(random.Random):
             return " " + json.dumps({**record, "ErrorCode": self.choice([None, "IGNORED"])}) + "\n"
 
         payloads = BROKEN_PAYLOADS * 2 + [payload() for _ in range(300)]
-        lines, jobs = [0] * 20 + list(range(0, 130, 2)), ["phrases", "entities"] * 10 + ["other"]
+        lines = [0] * 20 + list(range(0, 130, 2))
+        jobs = ["phrases", "entities"] * 10 + ["other"]
         rows = [(i, self.choice(lines), self.choice(jobs), text) for i, text in zip(self.ids(len(payloads)), payloads)]
         return rows + rows[::7] + rows[-1:] * 50
 

@@ -17,7 +17,8 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_a_job_prints_the_folder_it_published(spark, tmp_path, capsys):
     (tmp_path / "plots.tsv").write_text("0\t1\tThe red fox and the red fox\n1\t\t\n")
-    lexicon, output = write_table(tmp_path, "lexicon", word_rows("stop", "the and")), str(tmp_path / "output")
+    lexicon = write_table(tmp_path, "lexicon", word_rows("stop", "the and"))
+    output = str(tmp_path / "output")
     cli.main(["plot-phrases", f"--plots={tmp_path}/plots.tsv", f"--lexicon={lexicon}", f"--output={output}", "--top=1"])
 
     folder = capsys.readouterr().out.strip()

@@ -69,7 +69,8 @@ def test_approximate_ngrams_stay_within_their_error(spark, request, configure, t
 
 @pytest.mark.parametrize("tables", ["large_tables", "awkward_tables"])
 def test_sketched_profile_is_close_to_the_exact_one(spark, request, tables):
-    folder, by_category = request.getfixturevalue(tables), defaultdict(list)
+    folder = request.getfixturevalue(tables)
+    by_category = defaultdict(list)
     for message in pq.read_table(table_path(folder, "messages")).to_pylist():
         by_category[message["category"]].append(plain_terms(message["content"].decode("latin-1")))
     profile = messages.approx_corpus_profile(spark, folder).collect()

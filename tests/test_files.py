@@ -6,6 +6,7 @@ import tarfile
 import zipfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from corpusmill.core.rows import small_frame
@@ -19,7 +20,8 @@ from tests.support import assert_same_rows, tuples
 def test_every_short_text_survives_csv(spark, tmp_path, header, separator):
     alphabet = 'a"\\\n\r \t,\0#'
     texts = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(alphabet, repeat=n)]
-    rows, schema = [(text, i, text) for i, text in enumerate(texts)], "first string, id int, last string"
+    rows = [(text, i, text) for i, text in enumerate(texts)]
+    schema = "first string, id int, last string"
     path = tmp_path / "table"
     delimited.write_csv(small_frame(spark, rows, schema), str(path), header, separator)
 
@@ -109,6 +111,29 @@ def test_a_failed_or_repeated_task_leaves_one_whole_file(tmp_path):
     assert target.read_bytes() == b"first"
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_sinks_survive_the_loss_of_every_first_task_attempt(spark, tmp_path, monkeypatch):
+    def rows_until_lost(batches):
+        for number, row in enumerate(row for batch in batches for row in batch.to_pylist()):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield tuple(row.values())
+
+    for module in ("task_files", "lines"):
+        monkeypatch.setattr(f"corpusmill.sources.{module}.rows_of", rows_until_lost)
+    rows = spark.range(100).select("id", F.col("id").cast("string").alias("text"))
+    files = rows.selectExpr("'all' AS category", "text AS file_name", "text AS member", "binary(text) AS content")
+
+    lines.write_file(rows, str(tmp_path / "lines.txt"), "id")
+    archives.write_archives(files, str(tmp_path / "archives"))
+    folders.write_category_folders(files, str(tmp_path / "tree"))
+
+    expected = [str(number) for number in range(100)]
+    assert (tmp_path / "lines.txt").read_text().split() == expected
+    for read, name in ((archives.read_archives, "archives"), (folders.read_category_folders, "tree")):
+        assert sorted(row.content.decode() for row in read(spark, str(tmp_path / name)).collect()) == sorted(expected)
+
+
 def test_vocabulary_file_has_each_term_on_the_line_of_its_id(spark, tmp_path):
     vocabulary = small_frame(spark, [("zèbre", 2), ("ant", 0), ("bee", 1)], "term string, term_id int")
     path = tmp_path / "my terms.txt"

@@ -63,7 +63,8 @@ def test_event_table_job_can_be_run_again_after_a_stop(spark, awkward_tables, tm
     def stop(_):
         raise ConnectionError
 
-    deliveries, output = str(tmp_path / "deliveries"), str(tmp_path / "output")
+    deliveries = str(tmp_path / "deliveries")
+    output = str(tmp_path / "output")
     read_table(spark, awkward_tables, "event_annotations").write.json(deliveries)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setitem(event_tables.EVENT_TABLES, "edges", stop)

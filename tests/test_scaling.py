@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from corpusmill.core import joins, ranking
 from corpusmill.core.rows import small_frame
 from corpusmill.plans import documents, embeddings, events, messages, plots, releases, reviews, topics
+from corpusmill.sources.spreading import spread_over_cores
 from tests.support import tuples
 
 
 @pytest.fixture
 def plan_at_scale(spark, small_tables, monkeypatch, capsys):
     """A query's physical plan when its input is large enough not to need spreading."""
-    monkeypatch.setattr("corpusmill.sources.tables.FULL_SPLIT_BYTES", 0)
+    monkeypatch.setattr("corpusmill.sources.spreading.FULL_SPLIT_BYTES", 1)
 
     def plan(query):
         query(spark, small_tables).explain()
@@ -50,6 +51,14 @@ def test_filters_and_columns_reach_the_scan(plan_at_scale):
     assert "ReadSchema: struct<text:string,lang:string>" in plan
 
 
+@pytest.mark.parametrize(("n_files", "is_spread"), [(1, True), (64, False)])
+def test_few_unsplittable_files_are_spread_and_many_are_left_alone(spark, tmp_path, n_files, is_spread):
+    for number in range(n_files):
+        (tmp_path / f"{number}.txt").write_text("text\n")
+    rows = spark.read.text(str(tmp_path))
+    assert (spread_over_cores(rows, str(tmp_path), splittable=False) is not rows) == is_spread
+
+
 def test_broadcast_depends_on_the_measured_size(spark, configure):
     table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1_000))
     configure({joins.MAX_BYTES_SETTING: "5000", joins.MAX_ROWS_SETTING: "4"})

@@ -29,7 +29,8 @@ def test_only_a_finished_run_becomes_current(spark, tmp_path):
 
 
 def test_keyed_table_equals_a_dictionary_while_parts_are_folded(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["id"], SCHEMA, max_parts=3), {}
+    table = KeyedTable(spark, str(tmp_path), ["id"], SCHEMA, max_parts=3)
+    expected = {}
     assert table.read().isEmpty()
     for number, ids in enumerate([range(500), [3], [], [3, 4], range(490, 510), [4], [3]]):
         load = {i: None if i == 4 else f"load {number}" for i in ids}

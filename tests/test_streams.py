@@ -28,7 +28,9 @@ def deliver(table, folder, name):
 
 
 def test_each_review_is_scored_and_queued_once_despite_a_crash(spark, awkward_tables, tmp_path, monkeypatch):
-    reviews, inbox, output = rows_of(awkward_tables, "reviews"), tmp_path / "in", str(tmp_path / "out")
+    reviews = rows_of(awkward_tables, "reviews")
+    inbox = tmp_path / "in"
+    output = str(tmp_path / "out")
 
     def run():
         arrivals = Arrivals(str(inbox), files_per_batch=1)
@@ -55,8 +57,11 @@ def test_each_review_is_scored_and_queued_once_despite_a_crash(spark, awkward_ta
 @pytest.mark.parametrize(("order", "lost_table"), [("ascending", "documents"), ("descending", "dashboard")])
 def test_dashboard_survives_a_crash_between_commits(spark, awkward_tables, tmp_path, monkeypatch, order, lost_table):
     deliveries = rows_of(awkward_tables, "plot_annotations").sort_by([("delivery_id", order)])
-    plots, movies = table_path(awkward_tables, "plots"), table_path(awkward_tables, "movies")
-    inbox, output, commit = tmp_path / "in", str(tmp_path / "out"), Versions.commit
+    plots = table_path(awkward_tables, "plots")
+    movies = table_path(awkward_tables, "movies")
+    inbox = tmp_path / "in"
+    output = str(tmp_path / "out")
+    commit = Versions.commit
 
     def run():
         search.refresh_facets(spark, Arrivals(str(inbox)), plots, movies, output).awaitTermination()
@@ -79,7 +84,9 @@ def test_dashboard_survives_a_crash_between_commits(spark, awkward_tables, tmp_p
 
 
 def test_a_continuous_stream_picks_up_later_files(spark, awkward_tables, tmp_path):
-    plots, inbox, output = rows_of(awkward_tables, "plots"), tmp_path / "in", str(tmp_path / "out")
+    plots = rows_of(awkward_tables, "plots")
+    inbox = tmp_path / "in"
+    output = str(tmp_path / "out")
     deliver(plots[:20], inbox, "a")
     arrivals = Arrivals(str(inbox), continuous=True)
     query = scoring.embed_plots(spark, arrivals, table_path(awkward_tables, "word_vectors"), output)

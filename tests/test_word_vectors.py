@@ -27,7 +27,8 @@ def test_thinning_follows_its_probabilities_and_ignores_row_order(spark):
     settings = SkipGram(sampling_threshold=0.001)
 
     def draw(rows):
-        sentences, words = small_frame(spark, rows, "id bigint, text string"), whitespace_tokens("text")
+        sentences = small_frame(spark, rows, "id bigint, text string")
+        words = whitespace_tokens("text")
         return tuples(settings.draw_tokens(sentences, "id", words, settings.frequent_words(sentences, words)))
 
     draws = draw(lines)
@@ -49,7 +50,8 @@ def test_learned_vectors_agree_with_human_judgments(spark, large_tables):
 
 def test_words_beyond_the_trained_vocabulary_take_after_their_contexts(spark, tmp_path):
     pick = random.Random(0).choices
-    pets, cars = "cat dog hen owl".split(), "van bus cab jeep".split()
+    pets = "cat dog hen owl".split()
+    cars = "van bus cab jeep".split()
     lines = [" ".join(pick(group, k=8)) for group in (pets, cars) * 150] + ["cat dog ferret hen owl"] * 5 + ["", "once"]
     (tmp_path / "corpus.txt").write_text("\n".join(lines))
     judgments = [(1, "Ferret", "cat", 9.0), (2, "ferret", "bus", 1.0), (3, "once", "x", 5.0)]
@@ -81,14 +83,16 @@ def test_projection_equals_a_local_eigendecomposition(spark, request, tables):
 
 def assert_mostly_true_neighbours(found, directions, k):
     table = directions.toPandas()
-    vectors, place = np.stack(table.vector), {word: i for i, word in enumerate(table.word)}
+    vectors = np.stack(table.vector)
+    place = {word: i for i, word in enumerate(table.word)}
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -2)
     k = min(k, len(vectors) - 1)
     kth_best = np.partition(cosines, -k, axis=1)[:, -k]
 
     rows = found.toPandas().sort_values(["word", "cosine", "neighbour"], ascending=[True, False, True])
-    words, others = rows.word.map(place).to_numpy(), rows.neighbour.map(place).to_numpy()
+    words = rows.word.map(place).to_numpy()
+    others = rows.neighbour.map(place).to_numpy()
     assert rows["rank"].tolist() == list(range(1, k + 1)) * len(vectors)
     assert not rows.duplicated(["word", "neighbour"]).any()
     np.testing.assert_allclose(rows.cosine, cosines[words, others], atol=1e-9)
