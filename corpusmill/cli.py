@@ -5,6 +5,7 @@ A command's options are the parameters of the function behind it, so the two can
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
@@ -66,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print the folder it published, or run one stream until it ends."""
     options = vars(_parser().parse_args(argv))
     name = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("corpusmill").setLevel(logging.INFO)
     for parameter in _parameters(COMMANDS[name]):
         if parameter.annotation is Arrivals:
             folder = options[parameter.name]

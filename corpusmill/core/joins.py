@@ -1,5 +1,6 @@
 """Joins against lookup tables, safe both for large tables and for keys that hold most of the rows."""
 
+import logging
 from functools import reduce
 from operator import or_
 
@@ -13,6 +14,8 @@ DEFAULT_MAX_BYTES = 64 << 20
 DEFAULT_MAX_ROWS = 200_000
 HOT_KEYS = 10_000
 
+log = logging.getLogger(__name__)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and say whether it is small enough to send to every executor."""
@@ -48,6 +51,7 @@ class Lookup:
         """
         if self._small:
             return facts.join(F.broadcast(self._table), self._key, how)
+        log.info("the lookup table for %s is too large to broadcast; joining by shuffle", self._key)
         hot_keys = F.broadcast(self._hot_keys(facts))
         is_hot = F.col(self._key).eqNullSafe(F.col("_hot"))
         hot_rows = F.broadcast(self._table.join(hot_keys, is_hot, "left_semi"))

@@ -23,6 +23,7 @@ class Location:
         return Location(self.spark, f"{self}/{name}")
 
     def exists(self) -> bool:
+        """Whether a file or folder is stored here."""
         return self._files.exists(self._path)
 
     def require_new(self) -> "Location":
@@ -51,6 +52,7 @@ class Location:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
+        """Create the folder and any missing parents."""
         self._files.mkdirs(self._path)
 
     def make_temporary_folder(self, label: str) -> "Location":
@@ -65,10 +67,12 @@ class Location:
         return Location(self.spark, self._path.getParent().toString()) / unique_name("_pending")
 
     def rename_to(self, target: "Location") -> None:
+        """Move this file or folder to a location where nothing is stored yet."""
         if not self._files.rename(self._path, target.require_new()._path):
             raise OSError(f"could not rename {self} to {target}")
 
     def read_json(self) -> Any:
+        """The value of a small JSON file."""
         stream = self._files.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -76,6 +80,7 @@ class Location:
             stream.close()
 
     def write_json(self, value: Any) -> None:
+        """Create a small JSON file."""
         self.write_bytes(json.dumps(value, indent=1).encode())
 
     def write_bytes(self, content: bytes) -> None:

@@ -17,15 +17,14 @@ MERGED_EDGES = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the two-column ``edges``; a component is its smallest node.
 
-    Large-star and small-star steps (Kiveris et al. 2014) turn each component into a star in a number of
-    iterations that grows with the logarithm of its size, not with its diameter. Between the steps each task
-    merges the edges it holds. No step gathers a node's neighbours, so hubs are safe, and each
-    iteration is stored, so a lost executor costs one step at most.
+    Each iteration (after Kiveris et al. 2014) lets every edge skip one link towards smaller nodes, and then
+    merges the edges that meet in a node. Components become stars in a number of iterations that grows with the
+    logarithm of their size, not with their diameter. Merging also before the shuffle leaves a hub one edge per
+    task, and each iteration is stored, so a lost executor costs one at most.
     """
-    current = materialize(_merge_locally(edges.toDF("node", "parent")), "edges")
+    current = _merge_edges(edges.toDF("node", "parent"))
     while not _is_forest_of_stars(current):
-        current = materialize(_merge_locally(_large_star(current)), "edges")
-        current = materialize(_merge_locally(_small_star(current)), "edges")
+        current = _merge_edges(_skip_one_link(current))
     roots = current.select(F.col("parent").alias("node"), "parent")
     return current.unionByName(roots).distinct().withColumnRenamed("parent", "component")
 
@@ -42,44 +41,42 @@ def describe_components(edges: DataFrame) -> DataFrame:
     return sized.select("node", "component", "component_size", "degree")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _skip_one_link(edges: DataFrame) -> DataFrame:
     """Point each edge's larger end at the smallest neighbour of its smaller end."""
     lowest = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("lowest"))
     moved = Lookup(lowest, "via").join(edges.withColumnRenamed("parent", "via"), "left")
-    return moved.select("node", F.coalesce("lowest", "via").alias("parent")).distinct()
+    return moved.select("node", F.coalesce("lowest", "via").alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node, and all its smaller neighbours, at the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-    neighbours = Lookup(lowest, "node").join(edges).where("parent != lowest").select("parent", "lowest")
-    return lowest.union(neighbours).toDF("node", "parent").distinct()
+def _merge_edges(edges: DataFrame) -> DataFrame:
+    """Store edges that connect the same nodes, each pointing from a node to a smaller ``parent``."""
+    by_node = edges.mapInArrow(_merge_runs, edges.schema).repartition("node").sortWithinPartitions("node")
+    return materialize(by_node.mapInArrow(_merge_runs, edges.schema), "edges")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, counting a parent as its own."""
     claims = edges.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
-    return claims.distinct().groupBy("node").count().where("count > 1").isEmpty()
-
-
-def _merge_locally(edges: DataFrame) -> DataFrame:
-    """Replace each bounded run of edges by stars that connect the same nodes and point at their smallest."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= MERGED_EDGES:
-                yield from _stars(pa.Table.from_batches(held))
-                held = []
-        if held:
-            yield from _stars(pa.Table.from_batches(held))
-
-    return edges.mapInArrow(merge, edges.schema)
-
-
-def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
-    nodes = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks).unique().sort()
+    return claims.groupBy("node").agg((F.min("parent") != F.max("parent")).alias("torn")).where("torn").isEmpty()
+
+
+def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn bounded runs of edges into stars. The last node's edge joins the next run, which may have more."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= MERGED_EDGES:
+            stars = _stars(pa.Table.from_batches(held))
+            is_last = pc.equal(stars["node"], batch["node"][-1])
+            yield from stars.filter(pc.invert(is_last)).to_batches()
+            held = stars.filter(is_last).to_batches()
+    if held:
+        yield from _stars(pa.Table.from_batches(held)).to_batches()
+
+
+def _stars(edges: pa.Table) -> pa.Table:
+    """An edge from every node to the smallest one that these edges connect it with."""
+    nodes = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks, edges["node"].type).unique().sort()
     left, right = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
@@ -88,4 +85,4 @@ def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
             root = root[root]
     # A node whose only edge is a loop has to stay as that loop.
     listed = (root != np.arange(len(nodes))) | (np.bincount(root, minlength=len(nodes)) == 1)
-    return pa.table({"node": nodes.filter(listed), "parent": nodes.take(root[listed])}).to_batches()
+    return pa.table([nodes.filter(listed), nodes.take(root[listed])], schema=edges.schema)

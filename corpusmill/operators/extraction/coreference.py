@@ -33,19 +33,7 @@ def resolve_coreferences(documents: DataFrame, keys: Sequence[str], text: str, l
     anaphors = [(kind, word, word, tag, 1.0) for (kind, tag), words in ANAPHORS.items() for word in words]
     entries = names.unionByName(small_frame(documents.sparkSession, anaphors, names.schema))
     spans = with_entities(spans_by_sentence(documents, keys, text, entries), keys)
-
-    is_mention = F.col("kind") == MENTION
-    mention = F.when(is_mention, F.struct("begin_offset", "sentence", "entity_index", "canonical"))
-    same_type = Window.partitionBy(*keys, "type").orderBy("begin_offset")
-    tracked = _outside_mentions(spans, keys).withColumns({
-        "topic": F.min(mention).over(same_type),
-        "subject": F.min(mention).over(Window.partitionBy(*keys, "type", "sentence").orderBy("begin_offset")),
-    })
-    on_topic = F.when(is_mention, (F.col("entity_index") == F.col("topic.entity_index")).cast("int"))
-    resolved = tracked.withColumns({
-        "subject": F.max("subject").over(same_type),
-        "share": F.avg(on_topic).over(same_type),
-    })
+    resolved = _with_candidates(_outside_mentions(spans, keys), keys)
 
     distance = F.col("sentence") - F.col("subject.sentence")
     is_description = F.col("kind") == DESCRIPTION
@@ -65,6 +53,22 @@ def resolve_coreferences(documents: DataFrame, keys: Sequence[str], text: str, l
     )
 
 
+def _with_candidates(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add, for each span's type, the document's ``topic`` so far with its ``share``, and the latest ``subject``."""
+    is_mention = F.col("kind") == MENTION
+    mention = F.when(is_mention, F.struct("begin_offset", "sentence", "entity_index", "canonical"))
+    same_type = Window.partitionBy(*keys, "type").orderBy("begin_offset")
+    tracked = spans.withColumns({
+        "topic": F.min(mention).over(same_type),
+        "subject": F.min(mention).over(Window.partitionBy(*keys, "type", "sentence").orderBy("begin_offset")),
+    })
+    on_topic = F.when(is_mention, (F.col("entity_index") == F.col("topic.entity_index")).cast("int"))
+    return tracked.withColumns({
+        "subject": F.max("subject").over(same_type),
+        "share": F.avg(on_topic).over(same_type),
+    })
+
+
 def _outside_mentions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mentions, and the other spans that overlap none of them."""
     is_mention = F.col("kind") == MENTION

@@ -17,36 +17,44 @@ def detect_key_phrases(documents: DataFrame, key: str, text: str, lexicon: Lexic
     A phrase is a run of words between stop words and punctuation. Within a document, a word is worth the
     mean length of the phrases it occurs in, a phrase the sum of its words, and the best phrase scores 1.
     """
+    valued = _with_values(_phrases(documents, key, text, lexicon), key)
+    end = F.sum("advance").over(Window.partitionBy(key).orderBy("phrase_index")).cast("int")
+    return valued.withColumn("end_offset", end).select(
+        key,
+        (F.col("end_offset") - F.length("text")).alias("begin_offset"),
+        "end_offset",
+        "text",
+        (F.col("value") / F.max("value").over(Window.partitionBy(key))).alias("score"),
+    )
+
+
+def _phrases(documents: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
+    """Each phrase, with the ``advance`` from the end of the previous one to its own end."""
     # Overwriting stop words with bars of the same length keeps offsets and lets one pattern find phrases.
     pieces = documents.select(key, find_all(text, f"{_WORD}|{NOT_ALNUM}++").alias("pieces"))
     marked = lexicon.stop_filter.apply_keeping_places(pieces.withColumn("kept", F.col("pieces")), key, "kept")
     masked = F.zip_with("kept", "pieces", lambda kept, piece: F.coalesce(kept, F.repeat(F.lit("|"), F.length(piece))))
     gaps_with_phrases = find_all(F.array_join(masked, ""), rf"\G{NOT_ALNUM}*+{_PHRASE}")
-    # The only shuffle: every window below is within a document.
+    # The only shuffle: every later window is within a document.
     stretches = marked.select(key, gaps_with_phrases.alias("stretches")).repartition(key)
-    phrases = unnest(stretches, [key], "stretches", "stretch", "phrase_index").select(
+    return unnest(stretches, [key], "stretches", "stretch", "phrase_index").select(
         key,
         "phrase_index",
         F.length("stretch").alias("advance"),
         F.regexp_replace("stretch", f"^{NOT_ALNUM}++", "").alias("text"),
     )
 
+
+def _with_values(phrases: DataFrame, key: str) -> DataFrame:
+    """Add each phrase's ``value``; its words are summed in order, so equal phrases get exactly equal values."""
     # Only a phrase's first word carries its text through the sorts.
     words = unnest(phrases.withColumn("words", F.split("text", " +")), ["*"], "words", "word", "word_index")
     words = words.withColumns({"n_words": F.size("words"), "text": F.when(F.col("word_index") == 0, F.col("text"))})
     whole_phrase = Window.partitionBy(key, "phrase_index").orderBy("word_index").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    valued = (
+    return (
         words.withColumn("word_value", F.avg("n_words").over(Window.partitionBy(key, "word")))
         .withColumn("value", F.sum("word_value").over(whole_phrase))
         .where(F.col("word_index") == 0)
     )
-    end = F.sum("advance").over(Window.partitionBy(key).orderBy("phrase_index")).cast("int")
-    return valued.withColumn("end_offset", end).select(
-        key,
-        (F.col("end_offset") - F.length("text")).alias("begin_offset"),
-        "end_offset",
-        "text",
-        (F.col("value") / F.max("value").over(Window.partitionBy(key))).alias("score"),
-    )

@@ -26,6 +26,7 @@ class NumericFeature:
     maximum: float
 
     def filled(self) -> Column:
+        """The value, or the training mean in place of null, NaN and the infinities."""
         return F.coalesce(finite_or_null(F.col(self.column)), F.lit(self.mean))
 
     def scaled(self) -> Column:
@@ -71,6 +72,7 @@ class FeatureModel:
 
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], text_widths: Mapping[str, int]) -> "FeatureModel":
+        """Fit the ``numeric`` columns, and for each text column the given number of flags."""
         numbers, *texts = concurrently(
             train.sparkSession,
             partial(fit_numeric_features, train, numeric),
@@ -88,6 +90,7 @@ class FeatureModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
+        """Read what :meth:`save` has stored."""
         return cls.from_dict(Location(spark, path).read_json())
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -74,6 +74,7 @@ class ReviewModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ReviewModel":
+        """Read what :meth:`save` has stored."""
         stored = Location(spark, path).read_json()
         return cls(FeatureModel.from_dict(stored["features"]), LinearModel(**stored["linear"]))
 

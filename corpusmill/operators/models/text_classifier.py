@@ -11,7 +11,7 @@ from corpusmill.operators.text.vocabulary import commonest_terms
 
 
 def fit_text_classifier(
-    train: DataFrame, words: str, category: str, max_terms: int = 5_000, penalty: float = 0.0001
+    train: DataFrame, words: str, category: str, max_terms: int = 5_000, penalty: float = 0.0001, iterations: int = 15
 ) -> PipelineModel:
     """Fit multinomial logistic regression on TF-IDF vectors of unit length.
 
@@ -32,8 +32,7 @@ def fit_text_classifier(
             rawPredictionCol="_margins",
             regParam=penalty,
             standardization=False,
-            maxIter=30,
-            tol=1e-4,
+            maxIter=iterations,
         ),
         IndexToString(inputCol="_prediction", outputCol="predicted", labels=indexer.labels),
     ]

@@ -43,10 +43,11 @@ class SearchIndex:
 
     def load(self, records: DataFrame, titled_plots: DataFrame, before_commit: ChangeHandler | None = None) -> None:
         """Take in valid records; ``before_commit`` is given the touched documents as they were and will be."""
-        with cached(newest_annotations(records)) as annotations:
-            nearby = within_key_ranges(annotations, "line_no")
-            stored = self._table.read_matching(annotations.select("line_no")).where(nearby)
-            arrived = search_documents(titled_plots.where(nearby).join(annotations, "line_no"), *_DELIVERED_FIELDS)
+        with cached(records):
+            nearby = within_key_ranges(records, "line_no")
+            stored = self._table.read_matching(records.select("line_no").distinct()).where(nearby)
+            annotated = titled_plots.where(nearby).join(newest_annotations(records), "line_no")
+            arrived = search_documents(annotated, *_DELIVERED_FIELDS)
             with self._table.upserting(_keep_newer_lists(arrived, stored)) as changed:
                 if before_commit:
                     before_commit(_complete(stored), _complete(changed))
@@ -63,9 +64,9 @@ class FacetCounts:
         """Count the ``new`` documents in place of the ``old``; repeating the latest load does nothing."""
         signed = span_texts(old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1))))
         deltas = facet_counts(signed.withColumn(_TOTAL, F.lit([""])), [*FACET_FIELDS, _TOTAL], F.col("sign"))
-        with cached(deltas.where("n_documents != 0")) as changes:
-            both = changes.unionByName(self._table.read_matching(changes.select("field", "value")))
-            self._table.upsert(both.groupBy("field", "value").agg(F.sum("n_documents").alias("n_documents")), load_id)
+        changes = deltas.where("n_documents != 0")
+        both = changes.unionByName(self._table.read_matching(changes.select("field", "value")))
+        self._table.upsert(both.groupBy("field", "value").agg(F.sum("n_documents").alias("n_documents")), load_id)
 
     def dashboard(self) -> DataFrame:
         """The top values of each facet, with the document total."""

@@ -7,4 +7,10 @@ WITH mixtures AS (
     FROM ${infer_topics}
     GROUP BY ALL
 )
-SELECT mixtures.*, name AS topic_name FROM mixtures LEFT JOIN ${topic_term_lists} ON main_topic = topic
+SELECT
+    line_no,
+    coalesce(n_tokens, 0) AS n_tokens,
+    coalesce(proportions, []) AS proportions,
+    main_topic,
+    name AS topic_name
+FROM plots LEFT JOIN mixtures USING (line_no) LEFT JOIN ${topic_term_lists} ON main_topic = topic

@@ -5,6 +5,7 @@ stops midway has named nothing and can simply be repeated. Superseded folders ar
 retention rules, because a reader may still be using them.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from corpusmill.core.storage import Location, unique_name
 
+log = logging.getLogger(__name__)
+
 
 class Versions:
     """The manifests of one output location, which has one writer at a time."""
@@ -37,6 +40,7 @@ def publish(spark: SparkSession, output: str) -> Iterator[str]:
     versions, name = Versions(spark, output), unique_name("run")
     yield str(versions.root / name)
     versions.commit({"folder": name})
+    log.info("published %s/%s", versions.root, name)
 
 
 def published(spark: SparkSession, output: str) -> str:

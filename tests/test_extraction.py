@@ -91,10 +91,10 @@ def test_tagger_finds_names_it_has_never_seen(spark):
 
     def example():
         first, last, place = ("".join(draw.choices("abcdefgh", k=6)).title() for _ in range(3))
-        return f"Later {first} {last} lived in {place}.", [("PERSON", 6, 19), ("LOCATION", 29, 35)]
+        return "names", f"Later {first} {last} lived in {place}.", [("PERSON", 6, 19), ("LOCATION", 29, 35)]
 
-    schema = "text string, spans array<struct<type:string,begin_offset:int,end_offset:int>>"
-    rules = tagging.learn_rules(small_frame(spark, [example() for _ in range(30)] + [("", [])], schema))
+    schema = "layer string, text string, spans array<struct<type:string,begin_offset:int,end_offset:int>>"
+    rules = tagging.learn_rules(small_frame(spark, [example() for _ in range(30)] + [("names", "", [])], schema))
     unseen = texts(spark, "Later Quincy Zwirbel lived in Ystadt.", "Nothing happened.", None)
     found = tagging.tag_spans(unseen, "id", "text", rules)
     assert tuples(found.select("text", "type", "begin_offset", "end_offset")) == [
