@@ -1,5 +1,7 @@
 """Every query that has an equivalent SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from corpusmill.plans import documents, embeddings, messages, plots, releases, reviews, search, sql, topics
@@ -25,12 +27,24 @@ SIZE_DEPENDENT_QUERIES = [
 ]
 
 
+def compare(spark, query, tables):
+    assert assert_equals_sql(query(spark, tables), query.__name__, tables) > 0
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables):
+    """The selected comparisons, run side by side because on tiny tables they mostly wait for planning."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, spark, query, awkward_tables) for query in selected}
+
+
 @pytest.mark.parametrize("query", QUERIES_WITH_SQL)
-def test_query_equals_sql_on_awkward_rows(spark, awkward_tables, query):
-    assert assert_equals_sql(query(spark, awkward_tables), query.__name__, awkward_tables) > 0
+def test_query_equals_sql_on_awkward_rows(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("query", SIZE_DEPENDENT_QUERIES)
 def test_query_equals_sql_when_nothing_fits_in_memory(spark, awkward_tables, query):
-    assert assert_equals_sql(query(spark, awkward_tables), query.__name__, awkward_tables) > 0
+    compare(spark, query, awkward_tables)
