@@ -1,6 +1,7 @@
 """Text files with one document per line, where a line's number is the document's identity."""
 
 import shutil
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -108,10 +109,7 @@ def _write_in_parts(lines: DataFrame, folder_uri: str) -> None:
 
     def join_parts(written: Iterator[tuple]) -> None:
         for name, parts in groupby(written, key=itemgetter(0)):
-            with create_file(f"{folder_uri}/{name}") as stream:
-                for _, part in parts:
-                    with open_file(f"{parts_uri}/{name}/{part}") as source:
-                        shutil.copyfileobj(source, stream, BUFFER_BYTES)
+            _concatenate([f"{parts_uri}/{name}/{part}" for _, part in parts], f"{folder_uri}/{name}")
 
     encoded = F.concat(single_line(or_blank("text")), F.lit("\n")).cast("binary").alias("line")
     ordered = lines.toDF("name", "position", "text").orderBy("name", "position").select("name", encoded)
@@ -120,6 +118,17 @@ def _write_in_parts(lines: DataFrame, folder_uri: str) -> None:
     for_each_partition(per_file, join_parts)
 
 
+def _concatenate(part_uris: list[str], target_uri: str) -> None:
+    with create_file(target_uri) as stream:
+        # Readers drop a file's byte order mark, so a first line that begins with one needs another before it.
+        with open_file(part_uris[0]) as first:
+            if first.read(len(BOM_UTF8)) == BOM_UTF8:
+                stream.write(BOM_UTF8)
+        for uri in part_uris:
+            with open_file(uri) as source:
+                shutil.copyfileobj(source, stream, BUFFER_BYTES)
+
+
 def _sortable_name(uri: Column) -> Column:
     """The name with Spark's five-digit part numbers widened, so that part 100000 follows part 99999."""
     return F.regexp_replace(F.regexp_replace(uri, r"/part-(?=\d{5}-)", "/part-0"), r"/part-(?=\d{6}-)", "/part-0")

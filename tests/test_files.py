@@ -67,6 +67,12 @@ def test_a_dominant_file_is_written_in_order_by_several_tasks(spark, tmp_path):
     assert (folder / "large").read_text() == "".join(f"line {i}\n" for i in range(10, 1000))
 
 
+def test_a_text_may_begin_with_a_byte_order_mark(spark, tmp_path):
+    rows = [(0, "\N{ZERO WIDTH NO-BREAK SPACE}first"), (1, "\N{ZERO WIDTH NO-BREAK SPACE}second")]
+    lines.write_file(small_frame(spark, rows, "id int, text string"), str(tmp_path / "marked.txt"), "id")
+    assert tuples(lines.read_lines(spark, str(tmp_path)).select("line", "text")) == rows
+
+
 def test_category_folders_keep_empty_files_and_any_name(spark, tmp_path):
     rows = [(name, name, bytes(range(256)) * i) for i, name in enumerate(FILE_NAMES)]
     root = str(tmp_path / "tree")
