@@ -1,6 +1,7 @@
 """Joins against lookup tables, safe both for large tables and for keys that hold most of the rows."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,6 +14,7 @@ MAX_ROWS_SETTING = "spark.corpusmill.broadcast.maxRows"
 DEFAULT_MAX_BYTES = 64 << 20
 DEFAULT_MAX_ROWS = 200_000
 HOT_KEYS = 10_000
+FACTS_PER_SALT = 100
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure one side of a join without hot keys, and mark it for a broadcast or for a sort-merge join."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def collect_if_small(table: DataFrame) -> list[Row] | None:
     """All rows of a word list or model, or None if it has too many to hold in one process."""
     limit = int(table.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
@@ -66,6 +73,29 @@ class Lookup:
         return facts.sparkSession.createDataFrame(commonest.select("_hot").toArrow())
 
 
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``facts`` to a table whose rows may be too wide to broadcast even a few of them.
+
+    The facts of each of the ``HOT_KEYS`` commonest keys are dealt by the columns ``spread_by`` into groups of
+    about ``FACTS_PER_SALT``, and each group gets a copy of the table's rows. The keys are counted in ``facts``,
+    or in ``keys`` if that holds the same ones and is cheaper to read.
+    """
+    counts = (facts if keys is None else keys).groupBy(key).count().where(F.col("count") > FACTS_PER_SALT)
+    commonest = counts.orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    hot = F.broadcast(commonest.select(key, F.ceil(F.col("count") / FACTS_PER_SALT).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def within_key_ranges(rows: DataFrame, key: str, width: int = 100_000, max_ranges: int = 50) -> Column:
     """A filter that keeps at least the integer keys of ``rows``, for the other side of a join with them.
 

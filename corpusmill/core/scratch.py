@@ -1,6 +1,7 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpusmill.core.storage import Location, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -26,16 +28,24 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return store(frame, scratch_path(frame.sparkSession, label))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each query's shuffle files when it ends, for a chain of steps that store their results."""
+    previous = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, previous)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names; only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="corpusmill-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, if it names none, its warehouse, which executors share as well."""
+    return (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 @lru_cache(maxsize=16)

@@ -41,6 +41,19 @@ def sorted_set(items: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(items)))
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of non-negative integers, in a logarithmic number of passes over the array."""
+
+    def look_back(values: Column, step: Column) -> Column:
+        return F.transform(values, lambda x, i: combine(x, F.coalesce(F.get(values, i - step), F.lit(0))))
+
+    def scan(values: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+        return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), values, look_back)
+
+    return bind(numbers, scan)
+
+
 def map_nested(groups: Column, describe: Callable[[Column, Column, Column], Column]) -> Column:
     """``describe(item, group_index, item_index)`` for all items of an array of arrays; null lists are empty."""
     return F.flatten(

@@ -13,10 +13,12 @@ EVENT_COLUMNS = (
 )
 
 SCHEMAS = {
+    "benchmark": "item_id bigint, text string",
     "corpus_lines": "line_id bigint, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "event_annotations": f"doc_id bigint, file_name string, file_line bigint, {EVENT_COLUMNS}",
+    "labels": "doc_id bigint, quality int, toxic int",
     "lexicon": "kind string, entry string, base string, tag string, weight double",
     "messages": "message_id bigint, path string, category string, content binary",
     "movies": (
