@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from corpusmill.core.storage import Location
 
-FULL_SPLIT_BYTES = 128 << 20
 MIN_PARTITIONS = 4
 
 
@@ -20,5 +19,6 @@ def spread_over_cores(rows: DataFrame, path: str, key: Sequence[str] = (), split
     if not location.exists():
         return rows
     n_partitions = max(rows.sparkSession.sparkContext.defaultParallelism, MIN_PARTITIONS)
-    n_splits = location.size() // FULL_SPLIT_BYTES if splittable else location.file_count()
+    split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
+    n_splits = location.size() // split_bytes if splittable else location.file_count()
     return rows if n_splits >= n_partitions else rows.repartition(n_partitions, *key)

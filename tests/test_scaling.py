@@ -11,9 +11,9 @@ from tests.support import tuples
 
 
 @pytest.fixture
-def plan_at_scale(spark, small_tables, monkeypatch, capsys):
+def plan_at_scale(spark, small_tables, configure, capsys):
     """A query's physical plan when its input is large enough not to need spreading."""
-    monkeypatch.setattr("corpusmill.sources.spreading.FULL_SPLIT_BYTES", 1)
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
 
     def plan(query):
         query(spark, small_tables).explain()
