@@ -1,152 +1,150 @@
-"""Approximate nearest neighbours by cosine, through an inverted file of k-means cells."""
+"""Each word's most similar words by cosine, approximately, at a cost per word that barely grows with the table.
 
+Words are only ever compared within *cells* of bounded size. At first a word lies in a fixed number of cells of
+words on the same sides of random hyperplanes. After that, each word's best matches form a cell, so neighbours of
+neighbours meet, until the exact neighbours of a few trial words show that the wanted recall is reached.
+"""
+
+import logging
 import math
 from collections.abc import Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.core.ranking import top_k_per_group
-from corpusmill.core.rows import small_frame, unnest
+from corpusmill.core.joins import Lookup, salted_join
+from corpusmill.core.ragged import as_matrix, flatten, matrix_rows, ranges, run_bounds
+from corpusmill.core.ranking import number_rows, top_k_per_group
+from corpusmill.core.rows import small_frame
 from corpusmill.core.scratch import materialize
-from corpusmill.functions.numbers import uniform_draw
 
-MAX_CELLS = 4_096
-SAMPLE_PER_CELL = 32
-KMEANS_ITERATIONS = 8
-CALIBRATION_WORDS = 500
+PROBES = 6
+CELL_WORDS = 128
+TRIAL_WORDS = 500
 TILE_ROWS = 2_000
-_MATCHES = "word string, neighbour string, cosine double"
+SEATS_PER_TASK = 100_000
+# A refinement that gains less recall than this has stalled, and the search goes on with longer lists.
+MIN_GAIN = 0.01
+_MATCHES = "id long, other long, cosine double"
+
+log = logging.getLogger(__name__)
 
 
 def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
     """``(word, rank, neighbour, cosine)`` for the ``k`` nearest of each ``(word, vector)`` of unit length.
 
-    Each word lives in the cell of its nearest centre and searches only its nearest few cells. How many is
-    measured, not assumed: the exact neighbours of a fixed number of words show what ``recall`` requires.
-    Crowded cells are cut into tiles of bounded size. Every reported cosine is exact.
+    Every reported cosine is exact, and ties go by neighbour.
     """
-    words = materialize(directions, "directions")
-    n_words = words.count()
-    n_cells = min(math.isqrt(n_words) + 1, MAX_CELLS)
-    sample = _sample(words, n_words, CALIBRATION_WORDS + n_cells * SAMPLE_PER_CELL)
-    if len(sample) < 2:
-        return _best(small_frame(directions.sparkSession, [], _MATCHES), k)
-    centres, sampled_sizes = _fit_centres(_matrix(sample["vector"])[-n_cells * SAMPLE_PER_CELL :], n_cells)
-    cells_for_k = np.searchsorted(np.cumsum(np.sort(sampled_sizes)), k + 1) + 1
-    n_probes = max(_probes_for_recall(words, sample[:CALIBRATION_WORDS], centres, k, recall), int(cells_for_k))
-    placed = materialize(words.withColumn("cells", _nearest_cells(centres, n_probes)), "cells")
-    return _best(_search_cells(placed, k), k)
-
-
-def _sample(words: DataFrame, n_words: int, size: int) -> pa.Table:
-    """A repeatable sample in random order; only about twice its size is ever sorted."""
-    draw = uniform_draw("word")
-    return words.where(draw * n_words < 2 * size).orderBy(draw, "word").limit(size).toArrow()
-
-
-def _search_cells(placed: DataFrame, k: int) -> DataFrame:
-    """Match each word against the residents of its ``cells``, the first of which is its own."""
-    # Of many equal vectors only the first k + 1 can be anyone's neighbours, since ties go by word.
-    eligible = top_k_per_group(placed.withColumn("digest", F.xxhash64("vector")), ["digest"], ["word"], k + 1)
-    residents = eligible.select("word", "vector", F.col("cells")[0].alias("cell"))
-    visitors = unnest(placed, ["word", "vector"], "cells", "cell")
-    tiles = ["cell", "row", "column"]
-    # One row per cell, so at most MAX_CELLS.
-    grid = F.broadcast(_tile_counts(visitors, "n_row").join(_tile_counts(residents, "n_column"), "cell"))
-    queries = _deal(visitors.join(grid, "cell"), one_of="row", all_of="column").groupBy(tiles)
-    candidates = _deal(residents.join(grid, "cell"), one_of="column", all_of="row").groupBy(tiles)
-    return queries.cogroup(candidates).applyInArrow(
-        lambda left, right: _closest(left, right.sort_by("word"), k), _MATCHES
-    )
+    words = number_rows(directions, ["word"], "id")
+    n_words, matches = words.count(), small_frame(directions.sparkSession, [], _MATCHES)
+    if n_words > 1:
+        matches = _search(words, n_words, min(k, n_words - 1), recall)
+    names = words.select("id", "word")
+    named = Lookup(names.toDF("other", "neighbour"), "other").join(_best(matches, k).join(names, "id"))
+    return named.select("word", "rank", "neighbour", "cosine")
+
+
+def _search(words: DataFrame, n_words: int, k: int, recall: float) -> DataFrame:
+    bars = materialize(_exact_bars(words, k), "bars")
+    matches, width, reached, stalled = small_frame(words.sparkSession, [], _MATCHES), k, 0.0, True
+    for step in count():
+        if stalled:
+            width, size = 2 * width, max(CELL_WORDS, 4 * width)
+            cells, n_seats = _hashed_cells(words, n_words, size, seed=step), PROBES * n_words
+        else:
+            cells, n_seats = _neighbour_cells(matches, 2 * width), 2 * width * n_words
+        found = _compare_within(cells, words, n_seats, width).union(matches)
+        distinct = found.repartition("id").dropDuplicates(["id", "other"])
+        matches = materialize(_best(distinct, width).drop("rank"), "matches")
+        right = matches.join(F.broadcast(bars), "id").groupBy("id").agg(F.count_if(F.expr("cosine >= bar")).alias("n"))
+        previous, reached = reached, right.agg(F.avg(F.least("n", F.lit(k))) / k).first()[0]
+        log.info("lists of %d words have a recall of %.3f", width, reached)
+        if reached >= recall:
+            return matches
+        stalled = not stalled and reached - previous < MIN_GAIN
+
+
+def _hashed_cells(words: DataFrame, n_words: int, size: int, seed: int) -> DataFrame:
+    """For each probe, sort the words by their sides of random hyperplanes and cut them into even ``members`` lists."""
+
+    @F.arrow_udf("array<long>")
+    def signatures(vectors: pa.Array) -> pa.Array:
+        matrix = as_matrix(vectors)
+        planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], PROBES * 64))
+        return matrix_rows(np.packbits(matrix @ planes > 0, axis=1).view(np.int64))
+
+    signed = words.select("id", F.posexplode(signatures("vector")).alias("probe", "signature"))
+    placed = number_rows(materialize(signed, "signatures"), ["probe", "signature", "id"], "place")
+    cell = F.floor(F.col("place") % n_words / n_words * math.ceil(n_words / size))
+    return placed.groupBy("probe", cell).agg(F.collect_list("id").alias("members")).select("members")
+
+
+def _neighbour_cells(matches: DataFrame, size: int) -> DataFrame:
+    """Each word with the nearest of those that it lists or is listed by."""
+    both_ways = matches.union(matches.select("other", "id", "cosine")).groupBy("id", "other")
+    nearest = _best(both_ways.agg(F.max("cosine").alias("cosine")), size)
+    return nearest.groupBy("id").agg(F.array_append(F.collect_list("other"), F.col("id")).alias("members")).drop("id")
+
+
+def _compare_within(cells: DataFrame, words: DataFrame, n_seats: int, k: int) -> DataFrame:
+    """Each word's best ``k`` matches in the cells of one task; a vector is sent once to each task that needs it."""
+    n_tasks = max(math.ceil(n_seats / SEATS_PER_TASK), words.sparkSession.sparkContext.defaultParallelism)
+    task = F.pmod(F.xxhash64(F.sort_array("members")), F.lit(n_tasks)).cast("int")
+    dealt = materialize(cells.withColumn("task", task), "cells")
+    wanted = dealt.select(F.col("task").alias("task"), F.explode("members").alias("id")).distinct()
+    vectors = salted_join(wanted, words.drop("word"), "id", ["task"])
+    dealt, vectors = (frame.repartitionById(n_tasks, F.col("task")).groupBy("task") for frame in (dealt, vectors))
+    return dealt.cogroup(vectors).applyInArrow(lambda listed, held: _match_cells(listed, held, k), _MATCHES)
+
+
+def _match_cells(cells: pa.Table, words: pa.Table, k: int) -> pa.Table:
+    words = words.sort_by("id")
+    ids, vectors = words["id"].to_numpy(), as_matrix(words["vector"])
+    members, bounds = flatten(cells["members"])
+    members, found = np.searchsorted(ids, members), []
+    # What a match has to beat: the word's k-th best cosine in any cell so far.
+    bars = np.full(len(ids), -np.inf)
+    for start, end in pairwise(bounds):
+        cell = np.sort(members[start:end])
+        cosines = _cosines(vectors[cell], vectors[cell], cell[:, None] == cell)
+        best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+        cosines = np.take_along_axis(cosines, best, axis=1)
+        rows, places = np.nonzero(cosines > bars[cell, None])
+        found.append((cell[rows] * len(ids) + cell[best[rows, places]], cosines[rows, places]))
+        bars[cell] = np.maximum(bars[cell], cosines[:, -1])
+    pairs, cosines = map(np.concatenate, zip(*found))
+    pairs, first = np.unique(pairs, return_index=True)
+    (left, right), cosines = np.divmod(pairs, len(ids)), cosines[first]
+    kept = np.lexsort((-cosines, left))[ranges(0, np.diff(run_bounds(left))) < k]
+    return pa.table({"id": ids[left[kept]], "other": ids[right[kept]], "cosine": cosines[kept]})
+
+
+def _exact_bars(words: DataFrame, k: int) -> DataFrame:
+    """``(id, bar)``: the cosine of the true ``k``-th neighbour of each trial word, from one pass over all words."""
+    trial = words.orderBy(F.xxhash64("word"), "id").limit(TRIAL_WORDS).toArrow()
+    ids, vectors = trial["id"].to_numpy(), as_matrix(trial["vector"])
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (batch.slice(start, TILE_ROWS) for batch in batches for start in range(0, len(batch), TILE_ROWS)):
+            others = tile["id"].to_numpy()
+            cosines = _cosines(vectors, as_matrix(tile["vector"]), ids[:, None] == others)
+            best = np.argsort(-cosines, axis=1)[:, :k]
+            yield pa.record_batch({
+                "id": ids.repeat(best.shape[1]),
+                "other": others[best].ravel(),
+                "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
+            })
+
+    return _best(words.mapInArrow(closest, _MATCHES), k).groupBy("id").agg((F.min("cosine") - 1e-9).alias("bar"))
+
+
+def _cosines(left: np.ndarray, right: np.ndarray, is_same_word: np.ndarray) -> np.ndarray:
+    # Rounding makes equal vectors tie exactly, wherever they sit in the matrix product.
+    return np.where(is_same_word, -np.inf, (left @ right.T).round(12))
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    ranked = top_k_per_group(matches, ["word"], [F.desc("cosine"), "neighbour"], k)
-    return ranked.select("word", "rank", *matches.columns[1:])
-
-
-def _tile_counts(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
-
-
-def _deal(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
-    """Give each word one place along one side of its cell's grid of tiles, and every place along the other."""
-    return rows.select(
-        # Both sides of a tile come from one table; fresh aliases keep Spark from taking them for a self-join.
-        *[F.col(name).alias(name) for name in ("word", "vector", "cell")],
-        F.pmod(F.xxhash64("word"), F.col(f"n_{one_of}")).alias(one_of),
-        F.explode(F.sequence(F.lit(0), F.col(f"n_{all_of}") - 1)).alias(all_of),
-    )
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
-def _similarities(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    for start in range(0, len(vectors), TILE_ROWS):
-        yield vectors[start : start + TILE_ROWS] @ centres.T
-
-
-def _home_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([block.argmax(axis=1) for block in _similarities(vectors, centres)])
-
-
-def _fit_centres(sample: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means on a bounded sample: the centres of the occupied cells and their sample sizes."""
-    centres = sample[:n_cells]
-    for _ in range(KMEANS_ITERATIONS):
-        # A trace of the old centre keeps an empty or perfectly balanced cell from losing its direction.
-        sums = centres * 1e-6
-        np.add.at(sums, _home_cells(sample, centres), sample)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    occupied, sizes = np.unique(_home_cells(sample, centres), return_counts=True)
-    return centres[occupied], sizes
-
-
-def _nearest_cells(centres: np.ndarray, n_probes: int) -> Column:
-    def nearest(vectors: pa.Array) -> pa.Array:
-        blocks = _similarities(_matrix(vectors), centres)
-        cells = np.concatenate([np.argsort(-block, axis=1, kind="stable")[:, :n_probes] for block in blocks])
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
-
-    return F.arrow_udf(nearest, "array<int>")("vector")
-
-
-def _probes_for_recall(words: DataFrame, trial: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells hold the wanted share of the exact neighbours of the ``trial`` words; takes one pass."""
-
-    def closest_with_depth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depths = np.argsort(np.argsort(-_matrix(trial["vector"]) @ centres.T, axis=1, kind="stable"), axis=1)
-        tiles = (whole.slice(start, TILE_ROWS) for whole in batches for start in range(0, len(whole), TILE_ROWS))
-        for batch in tiles:
-            matches = _closest(trial, batch, k)
-            homes = _home_cells(_matrix(batch["vector"]), centres)
-            word = pc.index_in(matches["word"], trial["word"]).to_numpy()
-            neighbour = pc.index_in(matches["neighbour"], batch["word"]).to_numpy()
-            yield from matches.append_column("depth", pa.array(depths[word, homes[neighbour]] + 1)).to_batches()
-
-    exact = _best(words.mapInArrow(closest_with_depth, f"{_MATCHES}, depth bigint"), k)
-    return math.ceil(exact.agg(F.percentile("depth", recall)).first()[0])
-
-
-def _closest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
-    """The matches of each query that include its ``k`` nearest candidates other than itself."""
-    if len(queries) and len(candidates):
-        # Rounding makes equal vectors tie exactly, wherever they sit in the matrix product.
-        cosines = (_matrix(queries["vector"]) @ _matrix(candidates["vector"]).T).round(12)
-    else:
-        cosines = np.empty((len(queries), len(candidates)))
-    width = min(k + 1, len(candidates))
-    columns = np.argpartition(-cosines, width - 1, axis=1)[:, :width].ravel()
-    rows = np.repeat(np.arange(len(queries)), width)
-    matches = pa.table({
-        "word": queries["word"].take(rows),
-        "neighbour": candidates["word"].take(columns),
-        "cosine": cosines[rows, columns],
-    })
-    return matches.filter(pc.not_equal(matches["word"], matches["neighbour"]))
+    return top_k_per_group(matches, ["id"], [F.desc("cosine"), "other"], k)

@@ -1,22 +1,35 @@
-"""Learning word vectors from sentences (Mikolov et al. 2013)."""
+"""Learning word vectors from sentences by skip-gram with negative sampling (Mikolov et al. 2013).
 
+The model is a table with a row per word, so its size is limited by no machine. Sentences are dealt into blocks of
+bounded size. A block gets the rows of its own words, trains them, and sends back how they moved; the moves of all
+blocks are then merged word by word.
+"""
+
+import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.core.joins import Lookup
+from corpusmill.core.joins import Lookup, salted_join
+from corpusmill.core.ragged import as_matrix, flatten, matrix_rows, owners_of
 from corpusmill.core.ranking import number_rows
-from corpusmill.core.rows import small_frame, unnest
+from corpusmill.core.rows import unnest
 from corpusmill.core.scratch import materialize
-from corpusmill.functions.arrays import collect_in_order
+from corpusmill.functions.arrays import collect_in_order, evaluated_once
 from corpusmill.functions.numbers import DEFAULT_SEED, uniform_draw
-from corpusmill.functions.vectors import divide, sum_vectors, zeros
+from corpusmill.functions.vectors import sum_vectors, zeros
 from corpusmill.operators.text.frequencies import token_counts
 
-_NO_SENTENCE_LIMIT = 2**31 - 1
+# The model is merged after this many blocks, and at the end of each epoch.
+BLOCKS_PER_MERGE = 4_096
+# Consecutive tokens that share their noise words, how many of those, and how many such runs make one step.
+_RUN_TOKENS, _NOISE_WORDS, _RUNS_PER_STEP = 16, 16, 16
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -27,9 +40,10 @@ class SkipGram:
     window: int = 5
     epochs: int = 5
     learning_rate: float = 0.05
+    negative_samples: int = 5
     min_count: int = 5
     sampling_threshold: float = 0.0001
-    max_trained_words: int = 500_000
+    block_tokens: int = 1_000_000
     seed: int = DEFAULT_SEED
 
     def frequent_words(self, sentences: DataFrame, tokens: Column) -> DataFrame:
@@ -44,54 +58,108 @@ class SkipGram:
 
     def draw_tokens(self, sentences: DataFrame, key: str, tokens: Column, words: DataFrame) -> DataFrame:
         """``(key, pos, word, keep_probability, kept)`` for each occurrence of :meth:`frequent_words`."""
-        probabilities = Lookup(words.select("word", "keep_probability"), "word")
-        kept = uniform_draw(key, "pos", seed=self.seed) < F.col("keep_probability")
-        occurrences = probabilities.join(unnest(sentences, [key], tokens, "word", "pos"))
-        return occurrences.select(key, "pos", "word", "keep_probability", kept.alias("kept"))
+        return self._draw(sentences, key, tokens, words).select(key, "pos", "word", "keep_probability", "kept")
 
     def fit(self, sentences: DataFrame, key: str, tokens: Column) -> DataFrame:
         """``(word, occurrences, freq_rank, vector)`` for every frequent word.
 
-        MLlib sends its model to all executors, so it trains at most ``max_trained_words`` words. The rarer
-        ones, and any that thinning removed entirely, get the mean vector of the words around them.
+        All of them are trained alike. One that thinning leaves without any neighbour keeps its small random start.
         """
         words = number_rows(self.frequent_words(sentences, tokens), [F.desc("occurrences"), "word"], "freq_rank", 1)
-        draws = self.draw_tokens(sentences, key, tokens, words.where(F.col("freq_rank") <= self.max_trained_words))
-        vectors = self._train(materialize(thinned_sentences(draws, key), "thinned"))
-        untrained = words.join(vectors, "word", "left_anti").select("word")
-        if not untrained.isEmpty():
-            vectors = vectors.unionByName(self._from_contexts(sentences, tokens, untrained, vectors))
-        vector = F.coalesce("vector", zeros(self.dimension, "float")).alias("vector")
-        return words.join(vectors, "word", "left").select("word", "occurrences", "freq_rank", vector)
-
-    def _train(self, thinned: DataFrame) -> DataFrame:
-        spark = thinned.sparkSession
-        if thinned.isEmpty():
-            return small_frame(spark, [], "word string, vector array<float>")
-        model = Word2Vec(
-            inputCol="words",
-            vectorSize=self.dimension,
-            windowSize=self.window,
-            maxIter=self.epochs,
-            stepSize=self.learning_rate,
-            minCount=1,
-            maxSentenceLength=_NO_SENTENCE_LIMIT,
-            numPartitions=spark.sparkContext.defaultParallelism,
-            seed=self.seed,
-        ).fit(thinned)
-        vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
-        return materialize(vectors, "vectors")
-
-    def _from_contexts(self, sentences: DataFrame, tokens: Column, words: DataFrame, trained: DataFrame) -> DataFrame:
-        occurrences = unnest(sentences.select(tokens.alias("tokens")), ["tokens"], "tokens", "centre", "pos")
-        first = F.greatest(F.col("pos") - self.window, F.lit(0))
-        context = F.slice("tokens", first + 1, F.col("pos") + self.window + 1 - first).alias("context")
-        contexts = Lookup(words.toDF("centre"), "centre").join(occurrences.select("centre", context))
-        around = Lookup(trained, "word").join(unnest(contexts, ["centre"], "context", "word"))
-        mean = divide(sum_vectors("vector", self.dimension), F.count("*")).cast("array<float>")
-        return around.groupBy(F.col("centre").alias("word")).agg(mean.alias("vector"))
+        n_tokens = words.agg(F.sum(F.col("occurrences") * F.col("keep_probability"))).first()[0] or 1
+        n_blocks = math.ceil(n_tokens / self.block_tokens)
+        draws = self._draw(sentences, key, tokens, words).withColumn("word", F.col("freq_rank"))
+        lot = F.xxhash64(key)
+        block = F.pmod(lot, F.lit(n_blocks))
+        lines = thinned_sentences(draws, key).select(block.alias("block"), lot.alias("lot"), "words")
+        model = self._train(materialize(lines, "thinned"), words.select(F.col("freq_rank").alias("word")), n_blocks)
+        vectors = model.select(F.col("word").alias("freq_rank"), F.slice("weights", 1, self.dimension).alias("vector"))
+        return words.join(vectors, "freq_rank").select("word", "occurrences", "freq_rank", "vector")
+
+    def _draw(self, sentences: DataFrame, key: str, tokens: Column, words: DataFrame) -> DataFrame:
+        occurrences = Lookup(words, "word", "occurrences").join(unnest(sentences, [key], tokens, "word", "pos"))
+        return occurrences.withColumn("kept", uniform_draw(key, "pos", seed=self.seed) < F.col("keep_probability"))
+
+    def _train(self, lines: DataFrame, words: DataFrame, n_blocks: int) -> DataFrame:
+        """``(word, weights)``, where the weights are a word's own vector and then its vector as context."""
+        places = F.sequence(F.lit(1), F.lit(self.dimension))
+        start = F.transform(places, lambda i: (uniform_draw("word", i, seed=self.seed) - 0.5) / self.dimension)
+        model = words.withColumn("weights", F.concat(start, zeros(self.dimension)).cast("array<float>"))
+        needs = materialize(lines.select("block", F.explode("words").alias("word")).distinct(), "block-words")
+        n_waves = math.ceil(n_blocks / BLOCKS_PER_MERGE)
+        rates = np.linspace(self.learning_rate, 0, self.epochs * n_waves + 1)
+        for step in range(self.epochs * n_waves):
+            log.info("skip-gram merge %d of %d", step + 1, self.epochs * n_waves)
+            in_wave = F.col("block") % n_waves == step % n_waves
+            rows = salted_join(needs.where(in_wave), model, "word", ["block"])
+            moves = self._moves(lines.where(in_wave), rows, math.ceil(n_blocks / n_waves), step, rates[step : step + 2])
+            model = materialize(_merge(model, moves, 2 * self.dimension), "model")
+        return model
+
+    def _moves(self, lines: DataFrame, rows: DataFrame, n_tasks: int, step: int, rates: np.ndarray) -> DataFrame:
+        lines, rows = (frame.repartition(n_tasks, "block").groupBy("block") for frame in (lines, rows))
+        return lines.cogroup(rows).applyInArrow(
+            lambda sentences, words: self._train_block(sentences, words, step, rates),
+            "word long, move array<float>, energy double",
+        )
+
+    def _train_block(self, lines: pa.Table, rows: pa.Table, step: int, rates: np.ndarray) -> pa.Table:
+        """One pass of gradient descent over a block, with the learning rate falling between the two ``rates``."""
+        lines, rows = lines.sort_by("lot"), rows.sort_by("word")
+        rng = np.random.default_rng([self.seed, step, lines["block"][0].as_py()])
+        tokens, bounds = flatten(lines["words"])
+        tokens, before = np.searchsorted(rows["word"].to_numpy(), tokens), as_matrix(rows["weights"])
+        own, context = (half.copy() for half in np.hsplit(before, 2))
+        noise_shares = np.cumsum(np.bincount(tokens) ** 0.75)
+
+        margins = (self.window, self.window + _RUN_TOKENS)
+        tokens, sentences = np.pad(tokens, margins), np.pad(owners_of(bounds), margins, constant_values=-1)
+        span, middle = np.arange(_RUN_TOKENS + 2 * self.window), slice(self.window, self.window + _RUN_TOKENS)
+        distances = np.abs(span[middle, None] - span)
+        # A neighbour counts as often as a window of random width would hold it.
+        closeness = (np.maximum(1 - (distances - 1) / self.window, 0) * (distances > 0)).astype(np.float32)
+
+        starts = rng.permutation(np.arange(0, bounds[-1], _RUN_TOKENS))
+        batches = np.array_split(starts, math.ceil(len(starts) / _RUNS_PER_STEP))
+        for batch, rate in zip(batches, np.linspace(*rates, len(batches), endpoint=False).tolist()):
+            near, sentence = tokens[batch[:, None] + span], sentences[batch[:, None] + span]
+            pulls = closeness * ((sentence[:, middle, None] == sentence[:, None]) & (sentence[:, None] >= 0))
+            pushes = pulls.sum(axis=2, keepdims=True) * (self.negative_samples / _NOISE_WORDS)
+            noise = np.searchsorted(noise_shares, rng.random((len(batch), _NOISE_WORDS)) * noise_shares[-1])
+            _descend(own, context, near[:, middle], np.hstack([near, noise]), rate * pulls, rate * pushes)
+        moves = np.hstack([own, context]) - before
+        energies = (moves**2).sum(axis=1, dtype=np.float64)
+        return pa.table({"word": rows["word"], "move": matrix_rows(moves), "energy": energies})
 
 
 def thinned_sentences(draws: DataFrame, key: str) -> DataFrame:
     """``(key, words)``: the kept tokens of each sentence that has any, in order."""
     return draws.where("kept").groupBy(key).agg(collect_in_order(F.col("pos"), F.col("word")).alias("words"))
+
+
+def _descend(
+    own: np.ndarray, context: np.ndarray, centres: np.ndarray, others: np.ndarray, pulls: np.ndarray, pushes: np.ndarray
+) -> None:
+    """One step of logistic regression that tells each run's neighbours, the first ``others``, from its noise words."""
+    left, right = own[centres], context[others]
+    likely = (1 + np.tanh(left @ right.transpose(0, 2, 1) / 2)) / 2
+    n_near = pulls.shape[2]
+    errors = np.concatenate([pulls * (1 - likely[:, :, :n_near]), -pushes * likely[:, :, n_near:]], axis=2)
+    _add_rows(own, centres.ravel(), errors @ right)
+    _add_rows(context, others.ravel(), errors.transpose(0, 2, 1) @ left)
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add steps to rows. Those of a row that occurs very often are damped, since none has seen the others."""
+    _, inverse, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    damped = steps.reshape(len(rows), -1) * np.minimum(4 / counts[inverse, None], 1).astype(np.float32)
+    np.add.at(matrix.ravel(), (rows[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])).ravel(), damped.ravel())
+
+
+def _merge(model: DataFrame, moves: DataFrame, width: int) -> DataFrame:
+    """Apply each word's moves: independent ones add up, and those that agree are averaged (Maleki et al. 2021)."""
+    merged = moves.groupBy("word").agg(sum_vectors("move", width).alias("move"), F.sum("energy").alias("energy"))
+    share = F.least(F.try_divide("energy", F.aggregate("move", F.lit(0.0), lambda total, x: total + x * x)), F.lit(1.0))
+    joined = model.join(merged.withColumn("share", evaluated_once(share)), "word", "left")
+    moved = F.zip_with("weights", "move", lambda weight, move: (weight + F.col("share") * move).cast("float"))
+    return joined.select("word", F.coalesce(moved, "weights").alias("weights"))

@@ -37,6 +37,12 @@ class WordVectors:
         """``(word, vector)`` at unit length, without the zero vectors, which have no direction."""
         return self.table.where(norm("vector") > 0).select("word", unit("vector").alias("vector"))
 
+    def centred(self) -> "WordVectors":
+        """The vectors less their mean. Freshly learned ones share a direction, which raises every cosine."""
+        centre = constant_array(self.table.agg(self._mean()).first()[0], "double")
+        shifted = self.table.withColumn("vector", F.zip_with("vector", centre, lambda x, mean: x - mean))
+        return WordVectors(shifted, self.dimension)
+
     def look_up(self, words: DataFrame) -> DataFrame:
         """Add ``known`` and ``vector`` to rows with a ``word``; unknown words get zeros."""
         found = self._by_word.join(words, "left")

@@ -48,7 +48,30 @@ def test_learned_vectors_agree_with_human_judgments(spark, large_tables):
     assert rows.spearman.nunique() == 1 and rows.spearman.iloc[0] >= 0.65
 
 
-def test_words_beyond_the_trained_vocabulary_take_after_their_contexts(spark, tmp_path):
+def test_the_thinned_lines_are_written_in_order(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(embeddings, "scratch_path", lambda _, label: str(tmp_path / label))
+    kept = embeddings.subsample_tokens(spark, small_tables).where("kept").toPandas().sort_values("pos")
+    assert dict(
+        spark.read.parquet(str(tmp_path / "thinned")).collect()
+    ) == kept.groupby("line_id").word.agg(list).to_dict()
+
+
+def test_rare_words_that_only_meet_each_other_are_learned_across_blocks(spark):
+    pick = random.Random(0).choices
+    groups = [[f"{name}{i}" for i in range(size)] for name, size in (("common", 20), ("elm", 4), ("gnu", 4))]
+    lines = [pick(group, k=8) for group, n_lines in zip(groups, (600, 24, 24)) for _ in range(n_lines)]
+    settings = SkipGram(dimension=10, sampling_threshold=1.0, block_tokens=1_500)
+    learned = settings.fit(
+        small_frame(spark, list(enumerate(lines)), "id int, words array<string>"), "id", F.col("words")
+    )
+    vectors = np.array([row.vector for row in sorted(learned.where("freq_rank > 20").collect())])
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors / lengths) @ (vectors / lengths).T
+    assert lengths.min() > 0.5
+    assert min(cosines[:4, :4].min(), cosines[4:, 4:].min()) > max(0.9, cosines[:4, 4:].max())
+
+
+def test_job_writes_its_vectors_and_their_evaluation(spark, tmp_path):
     pick = random.Random(0).choices
     pets = "cat dog hen owl".split()
     cars = "van bus cab jeep".split()
@@ -56,7 +79,7 @@ def test_words_beyond_the_trained_vocabulary_take_after_their_contexts(spark, tm
     (tmp_path / "corpus.txt").write_text("\n".join(lines))
     judgments = [(1, "Ferret", "cat", 9.0), (2, "ferret", "bus", 1.0), (3, "once", "x", 5.0)]
     pairs = write_table(tmp_path, "word_pairs", judgments)
-    settings = SkipGram(dimension=10, sampling_threshold=1.0, max_trained_words=8)
+    settings = SkipGram(dimension=10, sampling_threshold=1.0)
     folder = word_vectors.run(spark, str(tmp_path / "corpus.txt"), pairs, str(tmp_path / "output"), settings)
 
     local = Path(folder.removeprefix("file:"))
@@ -117,3 +140,22 @@ def test_neighbours_without_clusters_and_with_a_third_of_vectors_equal(spark, mo
     directions = small_frame(spark, rows, "word string, vector array<double>")
     assert_mostly_true_neighbours(neighbours.nearest_neighbours(directions), directions, 10)
     assert neighbours.nearest_neighbours(directions.where(F.col("word") == "w0")).isEmpty()
+
+
+def test_candidates_per_word_stay_level_when_the_table_grows_tenfold(spark, monkeypatch):
+    compare, pairs = neighbours._compare_within, Counter()
+
+    def counting(cells, words, *rest):
+        pairs[words.count()] += cells.agg(F.sum(F.size("members") ** 2)).first()[0]
+        return compare(cells, words, *rest)
+
+    monkeypatch.setattr(neighbours, "_compare_within", counting)
+    rng = np.random.default_rng(1)
+    for count in (1_000, 10_000):
+        vectors = rng.normal(size=(count // 25, 30)).repeat(25, axis=0) + 0.7 * rng.normal(size=(count, 30))
+        rows = [
+            (f"w{i}", vector) for i, vector in enumerate((vectors / np.linalg.norm(vectors, axis=1)[:, None]).tolist())
+        ]
+        directions = small_frame(spark, rows, "word string, vector array<double>")
+        assert_mostly_true_neighbours(neighbours.nearest_neighbours(directions), directions, 10)
+    assert pairs[10_000] / 10_000 < 2 * pairs[1_000] / 1_000
