@@ -1,6 +1,6 @@
 """Learn to assign forum messages to their categories from the body text alone.
 
-Outputs: the MLlib pipeline ``model``, which includes vocabulary and category names, and the ``predictions`` for
+Outputs: the ``model``, which includes vocabulary and category names, and the ``predictions`` for
 the validation and test messages. Without train messages there is no model and nothing is predicted.
 """
 
@@ -33,9 +33,11 @@ def run(spark: SparkSession, messages: str, lexicon: str, output: str) -> str:
             small_frame(spark, [], PREDICTION_SCHEMA).write.parquet(f"{folder}/predictions")
         else:
             model = fit_text_classifier(train, "words", "category")
+            classified = classify_text(held_out, "message_id", "words", model)
+            predictions = held_out.drop("words").join(classified, "message_id")
             concurrently(
                 spark,
                 lambda: model.save(f"{folder}/model"),
-                lambda: classify_text(held_out, model).drop("words").write.parquet(f"{folder}/predictions"),
+                lambda: predictions.write.parquet(f"{folder}/predictions"),
             )
     return folder

@@ -1,45 +1,73 @@
-"""Assigning documents to one of many categories from their words."""
+"""Assigning documents to one of many categories from their words.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The classifier is multinomial naive Bayes, a linear model whose weights follow from counts. It therefore needs no
+iterations, and the weights stay a table with a row for every word of the training documents.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.operators.text.vocabulary import commonest_terms
-
-
-def fit_text_classifier(
-    train: DataFrame, words: str, category: str, max_terms: int = 5_000, penalty: float = 0.0001, iterations: int = 15
-) -> PipelineModel:
-    """Fit multinomial logistic regression on TF-IDF vectors of unit length.
-
-    The result is a plain MLlib pipeline: saving it stores the vocabulary and category names with the weights.
-    """
-    vocabulary = commonest_terms(train, F.col(words), max_terms) or [""]
-    indexer = StringIndexer(inputCol=category, outputCol="_label", stringOrderType="alphabetAsc").fit(train)
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, words, "_counts"),
-        IDF(inputCol="_counts", outputCol="_tfidf"),
-        Normalizer(inputCol="_tfidf", outputCol="_features"),
-        LogisticRegression(
-            family="multinomial",
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="_prediction",
-            probabilityCol="_probabilities",
-            rawPredictionCol="_margins",
-            regParam=penalty,
-            standardization=False,
-            maxIter=iterations,
-        ),
-        IndexToString(inputCol="_prediction", outputCol="predicted", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(train))
-
-
-def classify_text(documents: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the most probable category as ``predicted``, and its ``probability``."""
-    probability = F.array_max(vector_to_array(F.col("_probabilities")))
-    return model.transform(documents).select(*documents.columns, "predicted", probability.alias("probability"))
+from corpusmill.core.joins import Lookup
+from corpusmill.core.rows import unnest
+from corpusmill.core.scratch import materialize
+from corpusmill.core.storage import Location
+from corpusmill.functions.arrays import bind, constant_array
+from corpusmill.functions.vectors import argmax, sum_vectors, total
+
+MAX_CATEGORIES = 10_000
+
+
+@dataclass(frozen=True)
+class TextClassifier:
+    """The ``categories`` with their ``intercepts``, and ``(word, weights)`` with a weight for each of them."""
+
+    categories: list[str]
+    intercepts: list[float]
+    vocabulary: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
+        """Read what :meth:`save` has stored."""
+        intercepts = Location(spark, f"{path}/categories.json").read_json()
+        return cls(list(intercepts), list(intercepts.values()), spark.read.parquet(f"{path}/vocabulary"))
+
+    def save(self, path: str) -> None:
+        """Store the weighted vocabulary and the category names in a new folder."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        intercepts = dict(zip(self.categories, self.intercepts))
+        Location(self.vocabulary.sparkSession, f"{path}/categories.json").write_json(intercepts)
+
+
+def fit_text_classifier(train: DataFrame, words: str, category: str, smoothing: float = 0.3) -> TextClassifier:
+    """Learn from every word of ``train``; a word counts once per document, so no long text outweighs the rest."""
+    sizes = dict(sorted(train.groupBy(category).count().take(MAX_CATEGORIES + 1)))
+    if len(sizes) > MAX_CATEGORIES:
+        raise ValueError(f"{category} has more than {MAX_CATEGORIES} values")
+    listed = unnest(train, [F.col(category).alias("category")], F.array_distinct(words), "word")
+    counts = materialize(listed.groupBy("word", "category").count(), "word-counts")
+    totals, n_words = dict(counts.groupBy("category").sum("count").collect()), counts.select("word").distinct().count()
+
+    by_category = F.map_from_entries(F.collect_list(F.struct("category", "count")))
+    by_word = counts.groupBy("word").agg(by_category.alias("counts"))
+    weights = F.zip_with(
+        constant_array(list(sizes), "string"),
+        constant_array([totals.get(name, 0) + smoothing * n_words for name in sizes], "double"),
+        lambda name, whole: F.log((F.coalesce(F.try_element_at("counts", name), F.lit(0)) + smoothing) / whole),
+    )
+    vocabulary = materialize(by_word.select("word", weights.alias("weights")), "word-weights")
+    return TextClassifier(list(sizes), [math.log(size) for size in sizes.values()], vocabulary)
+
+
+def classify_text(documents: DataFrame, key: str, words: str, model: TextClassifier) -> DataFrame:
+    """``(key, predicted, probability)``: each document's most probable category; unknown words are skipped."""
+    listed = documents.select(key, F.explode_outer(F.array_distinct(words)).alias("word"))
+    weighted = Lookup(model.vocabulary, "word").join(listed, "left")
+    sums = weighted.groupBy(key).agg(sum_vectors("weights", len(model.categories)).alias("sums"))
+    margins = F.zip_with("sums", constant_array(model.intercepts, "double"), lambda left, right: left + right)
+    scored = sums.select(key, margins.alias("margins"))
+    odds = bind(F.array_max("margins"), lambda best: total(F.transform("margins", lambda margin: F.exp(margin - best))))
+    predicted = constant_array(model.categories, "string")[argmax("margins")]
+    return scored.select(key, predicted.alias("predicted"), (1 / odds).alias("probability"))

@@ -28,12 +28,13 @@ def read_csv(
     header: bool = True,
     separator: str = ",",
     multiline: bool = True,
-    line_end: str = "\n",
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV, failing on a malformed record or on a header that disagrees with the schema.
 
     Without a schema, the types are inferred at the cost of one more pass. A ``multiline`` file may hold
-    line breaks inside quotes and is read by one task; other files are split.
+    line breaks inside quotes and is read by one task; other files are split. Unless ``line_end`` is
+    given, the first line shows whether records end in LF or CRLF.
     """
     return spark.read.csv(
         path,
@@ -43,7 +44,7 @@ def read_csv(
         header=header,
         sep=separator,
         multiLine=multiline,
-        lineSep=line_end,
+        lineSep=line_end or _line_end(spark, path),
         mode="FAILFAST",
         **_QUOTING,
     )
@@ -68,3 +69,9 @@ def store_json_lines(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as JSON lines and return what was written."""
     frame.write.json(path)
     return read_json_lines(frame.sparkSession, path, frame.schema)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    (first,) = spark.read.text(path, lineSep="\n").first() or [""]
+    is_inside_quotes = first.count('"') % 2
+    return "\r\n" if first.endswith("\r") and not is_inside_quotes else "\n"

@@ -41,9 +41,10 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
 
 
 def test_csv_types_can_be_inferred_and_lines_may_end_in_crlf(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"n,ok,text\r\n1,true,x\r\n")
-    table = delimited.read_csv(spark, str(tmp_path), None, line_end="\r\n")
-    assert (table.dtypes, tuples(table)) == ([("n", "int"), ("ok", "boolean"), ("text", "string")], [(1, True, "x")])
+    (tmp_path / "a.csv").write_bytes(b'n,ok,text\r\n1,true,x\r\n2,false,"y\nz"\r\n')
+    table = delimited.read_csv(spark, str(tmp_path), None)
+    assert table.dtypes == [("n", "int"), ("ok", "boolean"), ("text", "string")]
+    assert tuples(table) == [(1, True, "x"), (2, False, "y\nz")]
 
 
 def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, configure):

@@ -6,7 +6,6 @@ from collections import Counter
 import numpy as np
 import pytest
 import regex
-from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from corpusmill.core.rows import small_frame
 from corpusmill.jobs import review_sentiment
 from corpusmill.operators.models import linear_models, metrics
 from corpusmill.operators.models.sentiment import ReviewModel, label_reviews
-from corpusmill.operators.models.text_classifier import classify_text, fit_text_classifier
+from corpusmill.operators.models.text_classifier import TextClassifier, classify_text, fit_text_classifier
 from corpusmill.plans import messages, reviews
 from corpusmill.sources.delimited import write_csv
 from corpusmill.sources.tables import read_table, table_path
@@ -119,5 +118,32 @@ def test_reloaded_category_classifier_handles_unknown_and_empty_texts(spark, tmp
     train = small_frame(spark, [("pets", ["cat"]), ("cars", ["tyre"]), ("food", ["pie"]), ("food", [])] * 3, schema)
     fit_text_classifier(train, "words", "category").save(str(tmp_path / "model"))
     unseen = small_frame(spark, [("pets", ["cat", "unicorn"]), ("cars", ["tyre"]), ("food", [])], schema)
-    classified = classify_text(unseen, PipelineModel.load(str(tmp_path / "model"))).collect()
-    assert [row.predicted for row in classified] == [row.category for row in classified]
+    classified = classify_text(unseen, "category", "words", TextClassifier.load(spark, str(tmp_path / "model")))
+    assert_same_rows(
+        tuples(classified), [("pets", "pets", 3.3 / 4.2), ("cars", "cars", 3.3 / 4.2), ("food", "food", 0.5)]
+    )
+
+
+def test_a_category_marked_only_by_the_rarest_of_many_words_is_predicted(spark):
+    schema, common = "category string, words array<string>", [f"word{i}" for i in range(6_000)]
+    train = small_frame(
+        spark, [("usual", common), ("usual", common), ("rare", common), ("rare", [*common, "zebu"])], schema
+    )
+    model = fit_text_classifier(train, "words", "category")
+    unseen = small_frame(spark, [("rare", ["word1", "zebu"]), ("usual", ["word1"])], schema)
+    assert all(row.predicted == row.category for row in classify_text(unseen, "category", "words", model).collect())
+
+
+def test_a_crlf_file_runs_through_the_job_and_its_features_are_stored(spark, awkward_tables, tmp_path):
+    header = "review_id,review_text,summary,verified,review_time,log_votes,is_positive"
+    rows = [f'{i},"{"lovely" if i % 2 else "awful"}\nthing",,true,{i},0.5,{i % 2}' for i in range(40)]
+    (tmp_path / "reviews.csv").write_bytes("".join(f"{line}\r\n" for line in [header, *rows]).encode())
+    lexicon = table_path(awkward_tables, "lexicon")
+    folder = review_sentiment.run(spark, str(tmp_path / "reviews.csv"), lexicon, str(tmp_path / "output"))
+    scores = spark.read.parquet(f"{folder}/scores")
+    assert dict(scores.select("review_id", "predicted").collect()) == {i: 1 - i % 2 for i in range(40)}
+    features = spark.read.parquet(f"{folder}/features")
+    assert dict(features.dtypes)["features"] == "array<float>"
+    assert sorted((row.review_id, len(row.features), row.label) for row in features.collect()) == [
+        (i, 202, 1.0 - i % 2) for i in range(40)
+    ]
