@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
 
+from corpusmill.core.scratch import materialize
+
 MAX_BYTES_SETTING = "spark.corpusmill.broadcast.maxBytes"
 MAX_ROWS_SETTING = "spark.corpusmill.broadcast.maxRows"
 DEFAULT_MAX_BYTES = 64 << 20
@@ -21,9 +21,7 @@ log = logging.getLogger(__name__)
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and say whether it is small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return _measure(table)[0] <= _max_bytes(table)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -32,10 +30,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def collect_if_small(table: DataFrame) -> list[Row] | None:
-    """All rows of a word list or model, or None if it has too many to hold in one process."""
+    """All rows of a word list or model, or None if they are too many or too large to hold in one process.
+
+    Rows that are narrow enough to fit in any permitted number are taken at once; wider ones are measured first.
+    """
     limit = int(table.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    rows = table.take(limit + 1)
-    return rows if len(rows) <= limit else None
+    is_narrow = _row_bytes(table) <= _max_bytes(table) // (limit + 1)
+    rows = [row for (row,) in table.select(F.when(is_narrow, F.struct("*"))).take(limit + 1)]
+    if len(rows) > limit:
+        return None
+    if all(rows):
+        return rows
+    return table.collect() if fits_broadcast(table) else None
 
 
 class Lookup:
@@ -48,17 +54,20 @@ class Lookup:
         self._table = table
         self._key = key
         self._frequency = frequency
-        self._small = fits_broadcast(table)
+        total, widest = _measure(table)
+        self._small = total <= _max_bytes(table)
+        self._n_hot_keys = min(HOT_KEYS, DEFAULT_MAX_BYTES // widest)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        A small table is broadcast. Of a large one, only the rows of the ``HOT_KEYS`` commonest keys are. The
-        remaining facts are shuffled, and none of their keys can hold more than one fact in ``HOT_KEYS``.
+        A small table is broadcast. Of a large one, only the rows of the commonest keys are: ``HOT_KEYS`` of them, or
+        fewer if rows are wide. The facts are then stored, so that they are computed once, and the rest is shuffled.
         """
         if self._small:
             return facts.join(F.broadcast(self._table), self._key, how)
         log.info("the lookup table for %s is too large to broadcast; joining by shuffle", self._key)
+        facts = materialize(facts, "facts")
         hot_keys = F.broadcast(self._hot_keys(facts))
         is_hot = F.col(self._key).eqNullSafe(F.col("_hot"))
         hot_rows = F.broadcast(self._table.join(hot_keys, is_hot, "left_semi"))
@@ -69,7 +78,7 @@ class Lookup:
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The keys are fixed here, so that both halves of the join agree on them whatever the ties."""
         counts = self._table.select(self._key, self._frequency) if self._frequency else facts.groupBy(self._key).count()
-        commonest = counts.toDF("_hot", "count").orderBy(F.desc("count")).limit(HOT_KEYS)
+        commonest = counts.toDF("_hot", "count").orderBy(F.desc("count")).limit(self._n_hot_keys)
         return facts.sparkSession.createDataFrame(commonest.select("_hot").toArrow())
 
 
@@ -96,15 +105,18 @@ def salted_join(
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def within_key_ranges(rows: DataFrame, key: str, width: int = 100_000, max_ranges: int = 50) -> Column:
-    """A filter that keeps at least the integer keys of ``rows``, for the other side of a join with them.
+def _max_bytes(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
 
-    If the keys lie in a few ranges, the filter reaches that side's Parquet scan and skips most of it.
-    """
-    ranges = rows.groupBy(F.floor(F.col(key) / width)).agg(F.min(key), F.max(key)).take(max_ranges + 1)
-    if len(ranges) > max_ranges:
-        return F.lit(True)
-    return reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges], F.lit(False))
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """The bytes of the table and of its widest row."""
+    total, widest = table.select(_row_bytes(table).alias("bytes")).agg(F.sum("bytes"), F.max("bytes")).first()
+    return total or 0, widest or 1
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    return sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

@@ -11,10 +11,23 @@ from corpusmill.core.storage import Location, unique_name
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_passing_folders: dict[SparkSession, Location] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach and that lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{unique_name(label)}"
+    folder = _passing_folders.get(spark) or _session_folder(spark, shared_folder(spark))
+    return f"{folder}/{unique_name(label)}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the session's scratch paths last only for the block, as those of one batch of a stream should."""
+    _passing_folders[spark] = Location(spark, shared_folder(spark)).make_temporary_folder("corpusmill")
+    try:
+        yield
+    finally:
+        _passing_folders.pop(spark).remove()
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:

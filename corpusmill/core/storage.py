@@ -26,6 +26,10 @@ class Location:
         """Whether a file or folder is stored here."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is stored here."""
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
     def require_new(self) -> "Location":
         """This location, provided that nothing is stored there yet."""
         if self.exists():
@@ -62,6 +66,11 @@ class Location:
         self._files.deleteOnExit(folder._path)
         return folder
 
+    def remove(self) -> None:
+        """Remove a file or folder that this run has made."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
     def pending(self) -> "Location":
         """A hidden, unused sibling in which to prepare this location's content."""
         return Location(self.spark, self._path.getParent().toString()) / unique_name("_pending")

@@ -9,14 +9,14 @@ from pyspark.sql import SparkSession
 from corpusmill.core.runtime import concurrently
 from corpusmill.operators.search.documents import with_titles
 from corpusmill.operators.search.index import SearchIndex
-from corpusmill.sources.deliveries import parse_deliveries, rejected_records, valid_records
+from corpusmill.sources.deliveries import rejected_records, store_parsed, valid_records
 from corpusmill.sources.tables import read_parquet
 from corpusmill.sources.versions import publish
 
 
 def run(spark: SparkSession, deliveries: str, plots: str, movies: str, output: str) -> str:
     """Upsert a document for every plot with a known film and a valid record of both jobs."""
-    parsed = parse_deliveries(read_parquet(spark, deliveries, "plot_annotations", spread=True))
+    parsed = store_parsed(read_parquet(spark, deliveries, "plot_annotations", spread=True))
     titled = with_titles(read_parquet(spark, plots, "plots"), read_parquet(spark, movies, "movies"))
     with publish(spark, output) as folder:
         concurrently(

@@ -1,25 +1,28 @@
 """A Parquet table with one row per key, kept current by upserts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpusmill.core.ranking import latest_per_key
 from corpusmill.core.rows import small_frame
-from corpusmill.core.storage import unique_name
 from corpusmill.sources.versions import Versions
 
+BUCKET_BYTES = 16 << 20
+
 
 class KeyedTable:
     """Rows that are replaced whole when their key is loaded again.
 
     Each load is written as a part of its own, and newer parts hide older rows, so a small load does not
-    rewrite a large table. Beyond ``max_parts``, the newest parts of similar size are folded into one. A
-    load becomes visible at once or not at all.
+    rewrite a large table. Beyond ``max_parts``, the newest parts of similar size are folded into one. A large part
+    is partitioned by key hash into buckets of about ``BUCKET_BYTES``, so finding a key reads one bucket per part,
+    whatever the table's size. A load becomes visible at once or not at all.
     """
 
     def __init__(
@@ -36,20 +39,33 @@ class KeyedTable:
         return self._combine(self._parts())
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys``, which holds some or all of the key columns."""
-        return self._newest(self._stack(self._parts()).join(keys, keys.columns, "left_semi"))
+        """The current rows that agree with a row of ``keys``, which holds the key columns; reads only their buckets."""
+        parts = self._parts()
+        finest = max((part.get("n_buckets", 1) for part in parts), default=1)
+        # One number per bucket at most.
+        touched = [row[0] for row in keys.select(self._bucket(finest)).distinct().collect()] if finest > 1 else [0]
+        matching = self._stack(parts, touched).join(keys, self._keys, "left_semi")
+        newest = latest_per_key(matching, self._keys, "_part") if len(parts) > 1 else matching
+        return newest.select(self._schema.names)
 
     def fetch(self, *key) -> DataFrame:
-        """The row with this key, if there is one; the filter reaches the Parquet scans."""
-        rows = self._stack(self._parts())
-        for name, value in zip(self._keys, key, strict=True):
-            rows = rows.where(F.col(name) == value)
-        return self._newest(rows)
-
-    def upsert(self, load: DataFrame, load_id: int | None = None) -> None:
-        """Add ``load``, which has one row per key; repeating the latest ``load_id`` does nothing."""
+        """The row with this key, if there is one."""
+        return self.read_matching(small_frame(self._spark, [key], StructType([self._schema[k] for k in self._keys])))
+
+    def summary(self) -> Any:
+        """What the latest load's ``summarize`` returned."""
+        return self._versions.latest().get("summary")
+
+    def upsert(
+        self, load: DataFrame, load_id: int | None = None, summarize: Callable[[DataFrame], Any] | None = None
+    ) -> None:
+        """Add ``load``, which has one row per key; repeating the latest ``load_id`` does nothing.
+
+        ``summarize`` sees the load as stored, before it is visible, and its small JSON result is committed with it.
+        """
         if load_id is None or load_id != self._versions.latest().get("load_id"):
-            self._commit(self._write(load), load_id)
+            part = self._write(load)
+            self._commit(part, load_id=load_id, summary=summarize(self._combine([part])) if summarize else None)
 
     @contextmanager
     def upserting(self, load: DataFrame) -> Iterator[DataFrame]:
@@ -64,33 +80,47 @@ class KeyedTable:
         used = {part["folder"] for part in self._parts()}
         return [f"{root}/{name}" for name in root.names() if name not in used]
 
-    def _write(self, rows: DataFrame) -> dict:
-        name = unique_name("part")
-        folder = self._versions.root / name
-        rows.select(self._schema.names).sortWithinPartitions(self._keys).write.parquet(str(folder))
-        return {"folder": name, "bytes": folder.size()}
+    def _bucket(self, n_buckets: int) -> Column:
+        keys = [F.col(name).cast(self._schema[name].dataType) for name in self._keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+
+    def _write(self, rows: DataFrame, expected_bytes: int = 0) -> dict:
+        """Write a part; a load whose size turns out to call for buckets is written once more.
 
-    def _commit(self, part: dict, load_id: int | None = None) -> None:
+        The number of buckets is a power of two, so a key's bucket in a finer part tells that in a coarser one.
+        """
+        name, n_buckets = self._versions.new_folder("part"), 1 << (expected_bytes // BUCKET_BYTES).bit_length()
+        folder = self._versions.root / name
+        dealt = rows.select(*self._schema.names, self._bucket(n_buckets).alias("_bucket"))
+        grouped = dealt.repartition(n_buckets, "_bucket") if n_buckets > 1 else dealt
+        grouped.sortWithinPartitions("_bucket", *self._keys).write.partitionBy("_bucket").parquet(str(folder))
+        part = {"folder": name, "bytes": folder.size(), "n_buckets": n_buckets}
+        needs_buckets = not expected_bytes and part["bytes"] > BUCKET_BYTES
+        return self._write(self._combine([part]), part["bytes"]) if needs_buckets else part
+
+    def _commit(self, part: dict, **notes: Any) -> None:
         parts = [*self._parts(), part]
         if len(parts) > self._max_parts:
             first = len(parts) - 2
             while first > 0 and parts[first - 1]["bytes"] <= sum(newer["bytes"] for newer in parts[first:]):
                 first -= 1
-            parts[first:] = [self._write(self._combine(parts[first:]))]
-        self._versions.commit({"parts": parts, "load_id": load_id})
+            parts[first:] = [self._write(self._combine(parts[first:]), sum(old["bytes"] for old in parts[first:]))]
+        self._versions.commit({"parts": parts, **notes})
 
     def _parts(self) -> list[dict]:
         return self._versions.latest().get("parts", [])
 
-    def _stack(self, parts: list[dict]) -> DataFrame:
-        """All rows of the parts, hidden ones included, with their ``_part`` number."""
-        reader = self._spark.read.schema(self._schema)
-        frames = [reader.parquet(f"{self._versions.root}/{part['folder']}") for part in parts]
-        numbered = enumerate(frames or [small_frame(self._spark, [], self._schema)])
-        return reduce(DataFrame.union, [frame.withColumn("_part", F.lit(number)) for number, frame in numbered])
-
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        return latest_per_key(stacked, self._keys, "_part").select(self._schema.names)
+    def _stack(self, parts: list[dict], buckets: list[int] | None = None) -> DataFrame:
+        """All rows of the parts, or of some buckets, hidden ones included, with their ``_part`` number."""
+        frames = [self._scan(part, buckets) for part in parts] or [small_frame(self._spark, [], self._schema)]
+        return reduce(DataFrame.union, [frame.withColumn("_part", F.lit(n)) for n, frame in enumerate(frames)])
+
+    def _scan(self, part: dict, buckets: list[int] | None) -> DataFrame:
+        folders, n_buckets = [self._versions.root / part["folder"]], part.get("n_buckets", 1)
+        if buckets is not None and n_buckets > 1:
+            wanted = [folders[0] / f"_bucket={bucket}" for bucket in {bucket % n_buckets for bucket in buckets}]
+            folders = [folder for folder in wanted if folder.exists()]
+        return self._spark.read.schema(self._schema).parquet(*map(str, folders)).select(self._schema.names)
 
     def _combine(self, parts: list[dict]) -> DataFrame:
         """Each part without the keys of newer ones; small newer parts are broadcast past a large old one."""

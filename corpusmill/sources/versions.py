@@ -1,46 +1,79 @@
 """Publishing outputs as versions, so that readers only ever see complete ones.
 
 Data goes to a folder of its own and becomes current when a small numbered manifest names it. A run that
-stops midway has named nothing and can simply be repeated. Superseded folders are left for the storage's
-retention rules, because a reader may still be using them.
+stops midway has named nothing and can simply be repeated. A long run, such as a stream, removes its own versions
+once ``KEPT_VERSIONS`` newer ones exist. What other runs wrote is left for the storage's retention rules.
 """
 
 import logging
+from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 from corpusmill.core.storage import Location, unique_name
 
+# Readers have this many commits' time to finish with a version.
+KEPT_VERSIONS = 100
+
 log = logging.getLogger(__name__)
 
 
 class Versions:
-    """The manifests of one output location, which has one writer at a time."""
+    """The manifests of one output location, which has one writer at a time.
+
+    A manifest names its data as ``folder``, or as the ``folder`` of each of its ``parts``.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.root = Location(spark, output)
         self._manifests = self.root / "_versions"
+        self._own_manifests: deque[Location] = deque()
+        # The folders made here, and the last version that needed each; None until the next commit.
+        self._own_folders: dict[str, int | None] = {}
 
     def latest(self) -> dict:
         """The current manifest; empty if nothing has been committed."""
         name = self._manifests.last_name("[0-9]*.json")
         return (self._manifests / name).read_json() if name else {}
 
+    def new_folder(self, label: str) -> str:
+        """An unused name below the root, for data that the next commit may name."""
+        name = unique_name(label)
+        self._own_folders[name] = None
+        return name
+
     def commit(self, manifest: dict) -> None:
         """Make ``manifest`` the current one."""
         version = self.latest().get("version", 0) + 1
-        (self._manifests / f"{version:012d}.json").write_json({**manifest, "version": version})
+        file = self._manifests / f"{version:012d}.json"
+        file.write_json({**manifest, "version": version})
+        self._own_manifests.append(file)
+        self._expire(version, {part.get("folder") for part in manifest.get("parts", [manifest])})
+
+    @contextmanager
+    def publishing(self) -> Iterator[str]:
+        """Give a new folder and make it the current version if the block succeeds."""
+        name = self.new_folder("run")
+        yield str(self.root / name)
+        self.commit({"folder": name})
+        log.info("published %s/%s", self.root, name)
+
+    def _expire(self, version: int, in_use: set[str]) -> None:
+        while len(self._own_manifests) > KEPT_VERSIONS:
+            self._own_manifests.popleft().remove()
+        for name, last_needed in list(self._own_folders.items()):
+            if last_needed is None or name in in_use:
+                self._own_folders[name] = version
+            elif last_needed <= version - KEPT_VERSIONS:
+                (self.root / name).remove()
+                del self._own_folders[name]
 
 
-@contextmanager
-def publish(spark: SparkSession, output: str) -> Iterator[str]:
+def publish(spark: SparkSession, output: str) -> AbstractContextManager[str]:
     """Give a new folder below ``output`` and make it the current version if the block succeeds."""
-    versions, name = Versions(spark, output), unique_name("run")
-    yield str(versions.root / name)
-    versions.commit({"folder": name})
-    log.info("published %s/%s", versions.root, name)
+    return Versions(spark, output).publishing()
 
 
 def published(spark: SparkSession, output: str) -> str:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from corpusmill.core.scratch import passing_scratch
 from corpusmill.core.storage import Location
 from corpusmill.sources.tables import SCHEMAS
 
@@ -28,9 +29,14 @@ class Arrivals:
 
     def start(self, spark: SparkSession, table: str, output: str, handle: BatchHandler) -> StreamingQuery:
         """Pass each batch, read with the named table's schema, to ``handle``, which must be safe to repeat."""
+
+        def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+            with passing_scratch(batch.sparkSession):
+                handle(batch, batch_id)
+
         rows = spark.readStream.load(self.folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=self.files_per_batch)
         trigger = {"processingTime": REFRESH_INTERVAL} if self.continuous else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output}/_checkpoint")
+        writer = rows.writeStream.foreachBatch(handle_tidily).option("checkpointLocation", f"{output}/_checkpoint")
         return writer.trigger(**trigger).start()
 
 

@@ -1,37 +1,40 @@
 """Keeping search documents and their dashboard current while deliveries arrive late, twice or corrected."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corpusmill.core.runtime import concurrently
-from corpusmill.core.scratch import materialize
+from corpusmill.core.scratch import scratch_path
 from corpusmill.operators.search.documents import with_titles
 from corpusmill.operators.search.index import FacetCounts, SearchIndex
-from corpusmill.sources.deliveries import parse_deliveries, rejected_records, valid_records
+from corpusmill.sources.deliveries import rejected_records, store_parsed, valid_records
+from corpusmill.sources.keyed_table import KeyedTable
 from corpusmill.sources.tables import read_parquet
-from corpusmill.sources.versions import publish, published
+from corpusmill.sources.versions import Versions, published
 from corpusmill.streaming.arrivals import Arrivals, BatchHandler, append_batch
 
 
 def index_deliveries(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
     """Upsert into ``<output>/documents`` and put unusable records in ``<output>/quarantine``."""
     index = SearchIndex(spark, output)
-    titled = _titled_plots(spark, plots, movies)
-    return _start(spark, deliveries, output, lambda records, _: index.load(records, titled))
+    plots_of = _plot_finder(spark, plots, movies)
+    return _start(spark, deliveries, output, lambda records, _: index.load(records, plots_of(records)))
 
 
 def refresh_facets(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
     """Index deliveries, and publish the facets and the document total after every batch."""
     index = SearchIndex(spark, output)
     counts = FacetCounts(spark, output)
-    titled = _titled_plots(spark, plots, movies)
+    dashboards = Versions(spark, f"{output}/dashboard")
+    plots_of = _plot_finder(spark, plots, movies)
 
     def load(records: DataFrame, batch_id: int) -> None:
         # The counts go first: they need the old documents, and their batch id makes a repeat harmless.
-        index.load(records, titled, before_commit=partial(counts.replace, load_id=batch_id))
-        with publish(spark, f"{output}/dashboard") as folder:
+        index.load(records, plots_of(records), before_commit=partial(counts.replace, load_id=batch_id))
+        with dashboards.publishing() as folder:
             counts.dashboard().write.parquet(folder)
 
     return _start(spark, deliveries, output, load)
@@ -42,15 +45,17 @@ def dashboard(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(published(spark, f"{output}/dashboard"))
 
 
-def _titled_plots(spark: SparkSession, plots: str, movies: str) -> DataFrame:
-    """Plots and titles are joined once, when the stream starts, and stored in line order for range reads."""
+def _plot_finder(spark: SparkSession, plots: str, movies: str) -> Callable[[DataFrame], DataFrame]:
+    """Plots and titles are joined once, when the stream starts, and stored so that a batch reads only its buckets."""
     titled = with_titles(read_parquet(spark, plots, "plots"), read_parquet(spark, movies, "movies"))
-    return materialize(titled.sortWithinPartitions("line_no"), "titled-plots")
+    table = KeyedTable(spark, scratch_path(spark, "titled-plots"), ["line_no"], titled.schema)
+    table.upsert(titled)
+    return lambda records: table.read_matching(records.select("line_no").distinct())
 
 
 def _start(spark: SparkSession, deliveries: Arrivals, output: str, load: BatchHandler) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_deliveries(batch)
+        parsed = store_parsed(batch)
         concurrently(
             spark,
             lambda: append_batch(rejected_records(parsed), f"{output}/quarantine", batch_id),

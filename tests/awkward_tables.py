@@ -52,13 +52,15 @@ BROKEN_PAYLOADS = [
     '{"keyphrases": [], "entities": []}', '{"KeyPhrases": [], "Entities": []} x', '{"KeyPhrases": []}{"Entities": []}',
     '{"KeyPhrases": [], "Entities": []}]', '[{"KeyPhrases": [], "Entities": []}]', "{'KeyPhrases': []}",
     '{"ErrorCode": 5}', '{"ErrorCode": "TIMED_OUT"}', '{"ErrorCode": "", "KeyPhrases": 1, "Entities": {}}',
+    '{"KeyPhrases": [{"Text": "a", "Score": 0.5}], "Entities": [], "File": "x", "File": "x"}',
+    '{"ErrorCode": "E", "x": 1, "x": 2}',
 ]
 
 
 def write_awkward_tables(folder, seed=0):
-    """Write every table into ``folder``; the same seed gives the same rows."""
+    """Write every table that the queries of ``plans`` read into ``folder``; the same seed gives the same rows."""
     maker = _Maker(seed)
-    for name in SCHEMAS:
+    for name in (name for name in SCHEMAS if hasattr(maker, name)):
         rows = getattr(maker, name)()
         maker.shuffle(rows)
         write_table(folder, name, rows)

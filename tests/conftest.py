@@ -68,6 +68,7 @@ def as_if_huge(configure, monkeypatch):
     configure({
         MAX_BYTES_SETTING: "0",
         MAX_ROWS_SETTING: "0",
+        "spark.sql.files.minPartitionNum": "8",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     })

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.core import joins, ranking
-from corpusmill.core.rows import small_frame
 from corpusmill.plans import documents, embeddings, events, messages, plots, releases, reviews, topics
 from corpusmill.sources.spreading import spread_over_cores
 from tests.support import tuples
@@ -64,6 +63,7 @@ def test_broadcast_depends_on_the_measured_size(spark, configure):
     configure({joins.MAX_BYTES_SETTING: "5000", joins.MAX_ROWS_SETTING: "4"})
     assert joins.fits_broadcast(table.limit(4)) and not joins.fits_broadcast(table)
     assert len(joins.collect_if_small(table.limit(4))) == 4 and joins.collect_if_small(table) is None
+    assert joins.collect_if_small(table.limit(2).withColumn("text", F.repeat("text", 3))) is None
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -77,11 +77,27 @@ def test_a_large_lookup_is_exact_and_spreads_hot_keys(spark, how):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
 
 
-def test_key_ranges_cover_the_keys_or_give_up(spark):
-    keys = small_frame(spark, [(-5,), (3,), (4,), (95,)], "id bigint")
-    numbers = spark.range(-10, 100)
-    assert tuples(numbers.where(joins.within_key_ranges(keys, "id", width=10))) == tuples(keys)
-    assert numbers.where(joins.within_key_ranges(keys, "id", width=10, max_ranges=2)).count() == 110
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_lookup_computes_its_facts_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert joins.Lookup(spark.range(50), "id").join(spark.range(100).mapInArrow(counted, "id long")).count() == 50
+    assert computed.value == 100
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_is_exact_and_spreads_a_key_that_holds_most_rows(spark, how):
+    facts = spark.range(8_000).withColumn("key", F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id")))
+    table = spark.range(4_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = joins.salted_join(facts, table, "key", ["id"], how)
+    assert tuples(joined) == tuples(facts.join(table, "key", how))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3_500
 
 
 @pytest.mark.usefixtures("as_if_huge")

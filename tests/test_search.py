@@ -5,11 +5,14 @@ import json
 import pytest
 
 from corpusmill.core.rows import small_frame
-from corpusmill.jobs import movie_annotations, plot_store
+from corpusmill.jobs import movie_annotations, movie_search, plot_store
 from corpusmill.operators.search import facets
-from corpusmill.operators.search.index import SearchIndex
+from corpusmill.operators.search.documents import DOCUMENT_SCHEMA, FACET_FIELDS, span_texts
+from corpusmill.operators.search.index import FacetCounts, SearchIndex
+from corpusmill.sources.deliveries import parse_deliveries
+from corpusmill.sources.keyed_table import KeyedTable
 from corpusmill.sources.tables import SCHEMAS
-from tests.support import tuples, write_table
+from tests.support import tuples, word_rows, write_table
 
 
 def phrases(text):
@@ -58,3 +61,42 @@ def test_drill_down_takes_any_choices(spark, choices, names):
     dashboard = facets.drill_down(documents, ["tags", "places"], choices, listed="name").orderBy("rank").collect()
     assert [row.value for row in dashboard if row.field == "name"] == names
     assert all(row.n_documents == row.total_documents for row in dashboard if (row.field, row.value) in choices)
+
+
+def test_a_record_may_repeat_a_field_name(spark):
+    payloads = ['{"KeyPhrases":[{"Text":"a","Score":0.5}],"File":"x","File":"x"}', '{"ErrorCode":"E","x":1,"x":2}']
+    parsed = parse_deliveries(
+        small_frame(spark, [("phrases", text) for text in payloads], "job string, payload string")
+    )
+    assert tuples(parsed.select("status", "error_code", "items.text")) == [("error", "E", None), ("ok", None, ["a"])]
+
+
+def test_stored_counts_are_scanned_only_when_their_leaders_have_fallen(spark, tmp_path, monkeypatch):
+    def documents(*values):
+        rows = [(0, 0, "", "", [{"text": f"v{value:03d}"} for value in held], [], [], [], []) for held in values]
+        return small_frame(spark, rows, DOCUMENT_SCHEMA)
+
+    scans, read = [], KeyedTable.read
+    monkeypatch.setattr("corpusmill.operators.search.index.LEADERS", 30)
+    monkeypatch.setattr(KeyedTable, "read", lambda table: scans.append(load_id) or read(table))
+    counts, held = FacetCounts(spark, str(tmp_path)), []
+    loads = [([], [range(100), range(3), range(3, 40)]), ([], [[99], [99]]), ([range(3)], []), ([range(3, 40)], [])]
+    for load_id, (old, new) in enumerate(loads):
+        counts.replace(documents(*old), documents(*new), load_id)
+        held = [values for values in held if values not in old] + new
+        assert tuples(counts.dashboard()) == tuples(facets.facet_terms(span_texts(documents(*held)), FACET_FIELDS))
+    assert scans == [0, 3]
+
+
+def test_search_job_publishes_the_facets_of_its_documents(spark, tmp_path):
+    (tmp_path / "plots.tsv").write_text("0\t7\tA fox in Ystadt\n1\t7\tA fox\n")
+    (tmp_path / "movies.tsv").write_text("7\t\tFilm" + "\t" * 6 + "\n")
+    lexicon = write_table(
+        tmp_path, "lexicon", [*word_rows("stop", "a in"), ("name", "ystadt", "Ystadt", "LOCATION", 1.0)]
+    )
+    folder = movie_search.run(spark, f"{tmp_path}/plots.tsv", f"{tmp_path}/movies.tsv", lexicon, f"{tmp_path}/output")
+    assert tuples(spark.read.parquet(f"{folder}/facets")) == [
+        ("keyphrases", 1, "fox", 2, 2),
+        ("keyphrases", 2, "ystadt", 1, 2),
+        ("location", 1, "ystadt", 1, 2),
+    ]

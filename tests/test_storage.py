@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.core import scratch
 from corpusmill.core.rows import small_frame
+from corpusmill.core.storage import Location
 from corpusmill.sources.keyed_table import KeyedTable
 from corpusmill.sources.versions import Versions, publish, published
 from tests.support import assert_same_rows, tuples
@@ -67,9 +68,42 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
-    assert scratch.shared_folder(named) == "hdfs:///shared"
+def test_a_session_without_a_checkpoint_folder_uses_its_warehouse():
+    def folder(settings):
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        return scratch.shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
+
+    warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert folder(warehouse) == "hdfs:///warehouse"
+    assert folder({**warehouse, "spark.checkpoint.dir": "hdfs:///shared"}) == "hdfs:///shared"
+
+
+def test_the_scratch_tables_of_a_batch_end_with_it(spark):
+    lasting = scratch.materialize(spark.range(3), "numbers")
+    with scratch.passing_scratch(spark):
+        passing = scratch.materialize(lasting, "numbers").inputFiles()
+    assert passing and not any(Location(spark, path).exists() for path in passing)
+    assert lasting.count() == 3
+
+
+def test_scattered_keys_read_only_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("corpusmill.sources.keyed_table.BUCKET_BYTES", 20_000)
+    table = KeyedTable(spark, str(tmp_path), ["id"], SCHEMA)
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS id", "md5(string(id)) AS text"))
+    table.upsert(small_frame(spark, [(9_000, "late")], SCHEMA))
+    keys = small_frame(spark, [(3,), (9_000,), (19_999,)], "id bigint")
+    found = table.read_matching(keys)
+    assert tuples(found) == tuples(table.read().join(keys, "id", "left_semi")) and (9_000, "late") in tuples(found)
+    assert len(found.inputFiles()) <= 4 and len(table.read().inputFiles()) > 30
+    assert table.read_matching(keys.limit(0)).isEmpty()
+
+
+def test_a_long_run_expires_its_own_versions_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("corpusmill.sources.versions.KEPT_VERSIONS", 2)
+    KeyedTable(spark, str(tmp_path), ["id"], SCHEMA).upsert(small_frame(spark, [(0, "earlier run")], SCHEMA))
+    earlier = set(tmp_path.rglob("*"))
+    table = KeyedTable(spark, str(tmp_path), ["id"], SCHEMA, max_parts=2)
+    for number in range(1, 13):
+        table.upsert(small_frame(spark, [(number, "this run")], SCHEMA))
+        assert len(list(tmp_path.glob("_versions/*.json"))) <= 3 and len(list(tmp_path.glob("part-*"))) <= 6
+    assert table.read().count() == 13 and earlier <= set(tmp_path.rglob("*"))
