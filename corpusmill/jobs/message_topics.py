@@ -1,7 +1,7 @@
 """Find the topics of archived forum messages and say how much of each message belongs to each topic.
 
-Outputs: the stripped bodies as text in ``messages``, the ``docnames`` that tie its lines to message ids, and
-the CSV files ``topic_terms`` and ``doc_topics``.
+Outputs: the stripped bodies as text in ``messages``, the ``docnames`` that tie its lines to message ids and
+paths, and the CSV files ``topic_terms`` and ``doc_topics``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,40 +18,51 @@ from corpusmill.operators.topics.reports import top_terms, with_main_topic
 from corpusmill.operators.topics.training import SHORT_PATIENCE, TopicTrainer
 from corpusmill.sources.delimited import read_csv, write_csv
 from corpusmill.sources.lines import write_numbered_lines
-from corpusmill.sources.messages import read_message_archives
+from corpusmill.sources.messages import read_messages
 from corpusmill.sources.versions import publish
 
 TERMS_PER_TOPIC = 10
 
 
 def run(spark: SparkSession, archives: str, lexicon: str, output: str, n_topics: int = 20) -> str:
-    """Learn from the bodies of all messages; headers and categories never enter the fit."""
-    bodies = materialize(message_bodies(read_message_archives(spark, archives)).select("message_id", "body"), "bodies")
+    """Learn from the bodies of all messages in archives or a folder tree; headers and paths never enter the fit."""
+    bodies = materialize(message_bodies(read_messages(spark, archives)).drop("content"), "bodies")
     with publish(spark, output) as folder:
 
         def write_bodies() -> DataFrame:
             lines = write_numbered_lines(bodies, f"{folder}/messages", "message_id", "body")
-            docname = F.concat(F.lit("messages:"), F.col("line").cast("string"))
-            return store(lines.select("message_id", docname.alias("docname")), f"{folder}/docnames")
+            named = lines.select("message_id", F.format_string("messages:%d", "line").alias("docname"))
+            return store(named.join(bodies.drop("body"), "message_id"), f"{folder}/docnames")
 
         words = topic_words(bodies, "message_id", "body", Lexicon.read(spark, lexicon))
         docnames, corpus = concurrently(spark, write_bodies, lambda: TopicCorpus.fit(words, "message_id"))
-        worded = corpus.long_documents(threshold=0)
-        model, _ = TopicTrainer(n_topics, patience=SHORT_PATIENCE).fit(worded, corpus.terms)
-        inferred = model.infer(worded).join(docnames, "message_id")
-        mixtures = unnest(inferred, ["docname"], "proportions", "proportion", "topic")
-        concurrently(
-            spark,
-            lambda: write_csv(top_terms(model.table(spark), TERMS_PER_TOPIC).drop("rank"), f"{folder}/topic_terms"),
-            lambda: write_csv(mixtures, f"{folder}/doc_topics"),
-        )
+        write_topic_files(corpus, n_topics, folder, docnames)
     return folder
 
 
 def report(spark: SparkSession, folder: str) -> DataFrame:
     """Each message of a published version with its mixture and main topic; null without vocabulary words."""
+    return with_topics(spark.read.schema("message_id bigint, docname string").parquet(f"{folder}/docnames"), folder)
+
+
+def write_topic_files(corpus: TopicCorpus, n_topics: int, folder: str, docnames: DataFrame | None = None) -> None:
+    """Fit topics and write both CSV files; a corpus that is keyed by ``message_id`` needs the ``docnames``."""
+    spark, worded = corpus.vectors.sparkSession, corpus.long_documents(threshold=0)
+    model, _ = TopicTrainer(n_topics, patience=SHORT_PATIENCE).fit(worded, corpus.terms)
+    inferred = model.infer(worded)
+    named = inferred if docnames is None else inferred.join(docnames, "message_id")
+    concurrently(
+        spark,
+        lambda: write_csv(top_terms(model.table(spark), TERMS_PER_TOPIC).drop("rank"), f"{folder}/topic_terms"),
+        lambda: write_csv(unnest(named, ["docname"], "proportions", "proportion", "topic"), f"{folder}/doc_topics"),
+    )
+
+
+def with_topics(documents: DataFrame, folder: str, multiline: bool = False) -> DataFrame:
+    """Add to rows with a ``docname``, which may be ``multiline``, what a folder's two CSV files say about them."""
+    spark = documents.sparkSession
     terms = read_csv(spark, f"{folder}/topic_terms", "topic int, term string, weight double", multiline=False)
-    topics = read_csv(spark, f"{folder}/doc_topics", "docname string, topic int, proportion double", multiline=False)
+    schema = "docname string, topic int, proportion double"
+    topics = read_csv(spark, f"{folder}/doc_topics", schema, multiline=multiline)
     mixtures = topics.groupBy("docname").agg(collect_in_order(F.col("topic"), F.col("proportion")).alias("proportions"))
-    docnames = spark.read.schema("message_id bigint, docname string").parquet(f"{folder}/docnames")
-    return with_main_topic(docnames.join(mixtures, "docname", "left").select(*docnames.columns, "proportions"), terms)
+    return with_main_topic(documents.join(mixtures, "docname", "left").select(*documents.columns, "proportions"), terms)

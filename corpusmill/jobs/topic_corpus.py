@@ -1,7 +1,7 @@
-"""Prepare a topic model's training input from archived forum messages.
+"""Prepare a topic model's training input from forum messages in archives or a folder tree.
 
-Outputs: ``vocabulary.txt``, count ``vectors`` by split and shard, and ``summary.json``, which says how many
-messages were dropped as too short.
+Outputs: ``vocabulary.txt``, count ``vectors`` by split and shard, the ``paths`` behind their message ids, and
+``summary.json``, which says how many messages were dropped as too short.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from corpusmill.core.storage import Location
 from corpusmill.operators.text.cleaning import message_bodies, topic_words
 from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.operators.topics.corpus import VOCABULARY_SIZE, TopicCorpus
-from corpusmill.sources.messages import read_message_archives
+from corpusmill.sources.messages import read_messages
 from corpusmill.sources.model_files import read_vocabulary, write_vocabulary
 from corpusmill.sources.shards import read_shards, write_shards
 from corpusmill.sources.versions import publish, published
@@ -20,8 +20,9 @@ from corpusmill.sources.versions import publish, published
 
 def run(spark: SparkSession, archives: str, lexicon: str, output: str, vocabulary_size: int = VOCABULARY_SIZE) -> str:
     """Strip, clean and count the messages; the vocabulary is fitted before any is dropped."""
-    messages = read_message_archives(spark, archives)
-    return publish_corpus(spark, message_corpus(messages, Lexicon.read(spark, lexicon), vocabulary_size), output)
+    messages = read_messages(spark, archives)
+    corpus = message_corpus(messages, Lexicon.read(spark, lexicon), vocabulary_size)
+    return publish_corpus(spark, corpus, output, messages.select("message_id", "path"))
 
 
 def message_corpus(messages: DataFrame, lexicon: Lexicon, vocabulary_size: int = VOCABULARY_SIZE) -> TopicCorpus:
@@ -30,10 +31,12 @@ def message_corpus(messages: DataFrame, lexicon: Lexicon, vocabulary_size: int =
     return TopicCorpus.fit(words, "message_id", vocabulary_size)
 
 
-def publish_corpus(spark: SparkSession, corpus: TopicCorpus, output: str) -> str:
+def publish_corpus(spark: SparkSession, corpus: TopicCorpus, output: str, paths: DataFrame | None = None) -> str:
     """Publish a corpus in the layout that :mod:`.topic_model` trains on."""
     vocabulary = small_frame(spark, list(enumerate(corpus.terms)), "term_id int, term string")
     with publish(spark, output) as folder:
+        if paths is not None:
+            paths.write.parquet(f"{folder}/paths")
         concurrently(
             spark,
             lambda: write_vocabulary(vocabulary, f"{folder}/vocabulary.txt"),

@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import Lookup
 from corpusmill.core.ranking import number_rows
-from corpusmill.core.scratch import scratch_path
+from corpusmill.core.runtime import concurrently
+from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.functions.arrays import constant_array
-from corpusmill.functions.numbers import TRAIN
+from corpusmill.functions.numbers import TRAIN, split_of
 from corpusmill.functions.tokens import terms
-from corpusmill.jobs import message_topics, topic_corpus, topic_model
+from corpusmill.jobs import folder_topics, message_topics, topic_corpus, topic_inference, topic_model
+from corpusmill.operators.embeddings.skipgram import SkipGram
+from corpusmill.operators.embeddings.word_vectors import WordVectors
+from corpusmill.operators.text.cleaning import message_bodies, topic_words
 from corpusmill.operators.topics import reports
 from corpusmill.operators.topics.corpus import TopicCorpus
 from corpusmill.operators.topics.inference import TopicTable
 from corpusmill.operators.topics.training import SHORT_PATIENCE, TopicTrainer, compare_topic_counts
 from corpusmill.plans.inputs import lexicon_of, messages_of, plots_of, word_vectors_of
+from corpusmill.sources.folders import write_category_folders
 from corpusmill.sources.messages import write_message_archives
 from corpusmill.sources.shards import read_shards, write_shards
 from corpusmill.sources.tables import read_table, table_path
+from corpusmill.sources.task_files import unescape_name
 from corpusmill.sources.versions import publish
 
 CHARTED_TOPICS = range(20)
@@ -31,6 +38,17 @@ def message_topic_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return message_topics.report(spark, folder)
 
 
+def folder_topic_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the messages as ``<category>/post-<n>.txt``, run the job on that tree and return each file's topics."""
+    folder = folder_topics.run(
+        spark, _export_tree(spark, sf_dir), table_path(sf_dir, "lexicon"), scratch_path(spark, "topics")
+    )
+    category, file_name = unescape_name(F.substring_index("docname", "/", 1)), F.substring_index("docname", "/", -1)
+    report = folder_topics.report(spark, folder)
+    path = F.concat_ws("/", category, file_name)
+    return report.select(path.alias("path"), category.alias("folder"), *report.columns[1:])
+
+
 def topic_corpus_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the messages, run the corpus job on the archives and return the stored counts in long form."""
     output = scratch_path(spark, "corpus")
@@ -51,10 +69,18 @@ def sharded_vector_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topic_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the training corpus, run the model job on it and return the test messages' topics."""
-    corpus = scratch_path(spark, "corpus")
-    topic_corpus.publish_corpus(spark, _corpus(spark, sf_dir), corpus)
-    folder = topic_model.run(spark, corpus, scratch_path(spark, "topic-model"))
-    return spark.read.parquet(f"{folder}/test_mixtures")
+    return _train_and_store(spark, sf_dir, scratch_path(spark, "topic-model"))
+
+
+def message_inference_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every message's topics under a stored model, beside the mixture that the training run gave a test message."""
+    model, lexicon = scratch_path(spark, "topic-model"), table_path(sf_dir, "lexicon")
+    tested, archives = concurrently(
+        spark, lambda: _train_and_store(spark, sf_dir, model), lambda: _export_archives(spark, sf_dir)
+    )
+    folder = topic_inference.run(spark, model, archives, lexicon, scratch_path(spark, "mixtures"))
+    first = tested.select("message_id", F.col("proportions").alias("first_proportions"))
+    return spark.read.parquet(f"{folder}/mixtures").drop("path").join(first, "message_id", "left")
 
 
 def topic_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,13 +98,22 @@ def topic_count_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def message_topic_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The top terms, uniqueness and embedding coherence of 20 topics learned from the train messages."""
-    corpus = _corpus(spark, sf_dir)
-    train = corpus.long_documents().where(F.col("split") == TRAIN)
-    model, _ = TopicTrainer(patience=SHORT_PATIENCE).fit(train, corpus.terms)
+    """The top terms, uniqueness and coherence of 20 topics of the train messages, by word vectors learned there too.
+
+    ``n_scored_topics`` says how many topics had two terms with vectors, and so entered ``model_coherence``.
+    """
+    cleaned = topic_words(message_bodies(messages_of(spark, sf_dir)), "message_id", "body", lexicon_of(spark, sf_dir))
+    words = materialize(cleaned.select("message_id", "words").where(split_of(F.col("message_id")) == TRAIN), "words")
+    corpus, settings = TopicCorpus.fit(words, "message_id"), SkipGram()
+    (model, _), vectors = concurrently(
+        spark,
+        lambda: TopicTrainer(patience=SHORT_PATIENCE).fit(corpus.long_documents(), corpus.terms),
+        lambda: settings.fit(words, "message_id", F.col("words")),
+    )
     top = reports.top_terms(model.table(spark), reports.QUALITY_TERMS)
-    quality = reports.topic_quality(top, word_vectors_of(spark, sf_dir))
-    return reports.term_lists(top).select("topic", "terms").join(quality, "topic")
+    quality = materialize(reports.topic_quality(top, WordVectors(vectors, settings.dimension).centred()), "quality")
+    described = reports.term_lists(top).select("topic", "terms").join(quality, "topic")
+    return described.withColumn("n_scored_topics", quality.agg(F.count("coherence")).scalar())
 
 
 def topic_word_softmax(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,6 +159,21 @@ def _corpus(spark: SparkSession, sf_dir: str) -> TopicCorpus:
     return topic_corpus.message_corpus(messages_of(spark, sf_dir), lexicon_of(spark, sf_dir))
 
 
+def _train_and_store(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    corpus = scratch_path(spark, "corpus")
+    topic_corpus.publish_corpus(spark, _corpus(spark, sf_dir), corpus)
+    return spark.read.parquet(f"{topic_model.run(spark, corpus, output)}/test_mixtures")
+
+
+def _export_tree(spark: SparkSession, sf_dir: str) -> str:
+    """Number each category's messages from 0 without sending a category to one task, and write them as files."""
+    ordered = number_rows(read_table(spark, sf_dir, "messages"), ["category", "message_id"], "place")
+    placed = Lookup(ordered.groupBy("category").agg(F.min("place").alias("first")), "category").join(ordered)
+    root, file_name = scratch_path(spark, "tree"), F.format_string("post-%d.txt", F.col("place") - F.col("first"))
+    write_category_folders(placed.withColumn("file_name", file_name), root)
+    return root
+
+
 def _export_archives(spark: SparkSession, sf_dir: str) -> str:
     folder = scratch_path(spark, "archives")
     write_message_archives(messages_of(spark, sf_dir), folder)

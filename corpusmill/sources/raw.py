@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpusmill.core.ranking import number_rows
-from corpusmill.sources.archives import read_archives
 from corpusmill.sources.delimited import read_csv, read_json_lines, read_tsv
 from corpusmill.sources.deliveries import JOBS
 from corpusmill.sources.lines import read_lines, with_line_numbers
+from corpusmill.sources.messages import read_messages
 from corpusmill.sources.model_files import read_word_vectors
 from corpusmill.sources.tables import SCHEMAS
 
@@ -66,9 +66,9 @@ def _plot_annotations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, path: str) -> DataFrame:
-    """tar.gz or zip archives with one file per message, in a folder named after its category."""
-    members = number_rows(read_archives(spark, path), ["member", "archive"], "id")
-    return members.select("id", "member", F.element_at(F.split("member", "/"), -2), "content")
+    """Archives or a plain tree with one file per message, in a folder named after its category."""
+    files = number_rows(read_messages(spark, path), ["path", "message_id"], "id")
+    return files.select("id", "path", F.regexp_extract("path", "([^/]*)/[^/]*$", 1), "content")
 
 
 def _corpus_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # File endings that make Spark decompress a file.
 _CODEC_ENDINGS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd"
 _EMPTY_NAME = "%"
+_PENDING = re.compile("_pending-[0-9a-f]{32}$")
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -44,17 +46,16 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
         files.move(pending, path)
 
 
-def file_names(folder_uri: str) -> Iterator[str]:
-    """The visible files directly in a folder, empty ones included; none if it is not a folder."""
+def folder_entries(folder_uri: str) -> Iterator[tuple[str, bool]]:
+    """The name of each finished file and each folder directly in a folder, and whether it is a folder."""
     files, path = _locate(folder_uri)
-    if files.get_file_info(path).type != fs.FileType.Directory:
-        names = ()
-    elif isinstance(files, fs.LocalFileSystem):
+    if isinstance(files, fs.LocalFileSystem):
         # A mounted folder can be listed as a stream, whereas Arrow returns a listing all at once.
-        names = (entry.name for entry in os.scandir(path) if entry.is_file())
+        found = ((entry.name, entry.is_dir(follow_symlinks=False), entry.is_file()) for entry in os.scandir(path))
     else:
-        names = (info.base_name for info in files.get_file_info(fs.FileSelector(path)) if info.is_file)
-    return (name for name in names if not name.startswith(("_", ".")))
+        listing = files.get_file_info(fs.FileSelector(path))
+        found = ((info.base_name, not info.is_file, info.is_file) for info in listing)
+    return ((name, folder) for name, folder, file in found if (folder or file) and not _PENDING.match(name))
 
 
 def for_each_partition(frame: DataFrame, consume: Callable[[Iterator[tuple]], None]) -> None:
