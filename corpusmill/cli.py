@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusmill.core.runtime import get_session
 from corpusmill.jobs import (
     event_tables,
+    folder_topics,
     message_categories,
     message_topics,
     movie_annotations,
@@ -25,8 +26,10 @@ from corpusmill.jobs import (
     review_sentiment,
     review_tuning,
     table_import,
+    targeted_graphs,
     text_vectorizing,
     topic_corpus,
+    topic_inference,
     topic_model,
     word_vectors,
 )
@@ -44,6 +47,7 @@ COMMANDS: dict[str, Callable] = {
     "text-encoding": text_vectorizing.encode,
     "word-vectors": word_vectors.run,
     "release-events": release_events.run,
+    "targeted-graphs": targeted_graphs.run,
     "event-tables": event_tables.run,
     "movie-search": movie_search.run,
     "movie-annotations": movie_annotations.run,
@@ -52,8 +56,10 @@ COMMANDS: dict[str, Callable] = {
     "plot-tagger": plot_tagger.run,
     "message-categories": message_categories.run,
     "message-topics": message_topics.run,
+    "folder-topics": folder_topics.run,
     "topic-corpus": topic_corpus.run,
     "topic-model": topic_model.run,
+    "topic-inference": topic_inference.run,
     "stream-polarity": scoring.score_by_polarity,
     "stream-classifier": scoring.score_by_classifier,
     "stream-vectors": scoring.embed_plots,
@@ -61,6 +67,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-documents": search.index_deliveries,
     "stream-facets": search.refresh_facets,
 }
+_NUMBERS = (int, float)
+_LISTS = (Sequence[str], Sequence[str] | None)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -88,8 +96,11 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         for parameter in _parameters(function):
             flag = f"--{parameter.name.replace('_', '-')}"
-            if parameter.annotation is int:
-                command.add_argument(flag, type=int, default=parameter.default, metavar="N", help="default %(default)s")
+            optional = {"default": parameter.default, "help": "default %(default)s"}
+            if parameter.annotation in _NUMBERS:
+                command.add_argument(flag, type=parameter.annotation, metavar="N", **optional)
+            elif parameter.annotation in _LISTS:
+                command.add_argument(flag, nargs="*", metavar="NAME", **optional)
             else:
                 command.add_argument(flag, required=True)
             if parameter.annotation is Arrivals:
@@ -100,4 +111,5 @@ def _parser() -> argparse.ArgumentParser:
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     """The parameters that can be given on a command line."""
-    return [p for p in inspect.signature(function).parameters.values() if p.annotation in (str, int, Arrivals)]
+    kinds = (str, Arrivals, *_NUMBERS, *_LISTS)
+    return [p for p in inspect.signature(function).parameters.values() if p.annotation in kinds]

@@ -3,7 +3,7 @@
 Outputs: the tables of :func:`write_event_tables`, ``unlinked_arguments`` and ``document_counts``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +16,21 @@ from corpusmill.sources.delimited import read_json_lines
 from corpusmill.sources.tables import SCHEMAS
 from corpusmill.sources.versions import publish
 
-EVENT_TABLES = {
-    "spans": annotations.ordered_spans,
-    "flat_events": annotations.join_events_entities,
-    "compact_events": annotations.compact_events,
-    "nodes": event_graphs.compact_nodes,
-    "edges": event_graphs.compact_edges,
-}
 
+def run(
+    spark: SparkSession,
+    deliveries: str,
+    output: str,
+    event_types: Sequence[str] | None = None,
+    threshold: float = annotations.CONFIDENCE_THRESHOLD,
+) -> str:
+    """Load nested JSON lines, in which a document may be delivered more than once.
 
-def run(spark: SparkSession, deliveries: str, output: str) -> str:
-    """Load nested JSON lines, in which a document may be delivered more than once."""
+    All event types are kept unless some are named, and the graphs are pruned at the threshold.
+    """
     delivered = read_json_lines(spark, deliveries, SCHEMAS["event_annotations"])
     documents = materialize(delivered.dropDuplicates(["doc_id"]), "annotations")
-    nested = documents.select("doc_id", "entities", "events")
+    nested = annotations.keep_event_types(documents.select("doc_id", "entities", "events"), event_types)
     with publish(spark, output) as folder:
         tables, unlinked = concurrently(
             spark,
@@ -49,14 +50,20 @@ def run(spark: SparkSession, deliveries: str, output: str) -> str:
     return folder
 
 
-def write_event_tables(nested: DataFrame, folder: str) -> dict[str, DataFrame]:
+def write_event_tables(nested: DataFrame, folder: str, threshold: float) -> dict[str, DataFrame]:
     """Write ``spans``, ``flat_events``, ``compact_events``, ``nodes`` and ``edges``, and return them."""
+    tables = {
+        "spans": annotations.ordered_spans,
+        "flat_events": annotations.join_events_entities,
+        "compact_events": annotations.compact_events,
+        "nodes": partial(event_graphs.compact_nodes, threshold=threshold),
+        "edges": partial(event_graphs.compact_edges, threshold=threshold),
+    }
 
     def write(name: str) -> DataFrame:
-        return store(EVENT_TABLES[name](nested), f"{folder}/{name}")
+        return store(tables[name](nested), f"{folder}/{name}")
 
-    written = concurrently(nested.sparkSession, *[partial(write, name) for name in EVENT_TABLES])
-    return dict(zip(EVENT_TABLES, written))
+    return dict(zip(tables, concurrently(nested.sparkSession, *[partial(write, name) for name in tables])))
 
 
 def _rows_per_document(tables: Mapping[str, DataFrame]) -> DataFrame:

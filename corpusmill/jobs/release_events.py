@@ -4,12 +4,14 @@ Outputs: ``annotations`` as nested JSON lines, and the tables of :func:`.event_t
 all keyed by file name and line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.core.runtime import concurrently
 from corpusmill.functions.text import strip
 from corpusmill.jobs.event_tables import write_event_tables
-from corpusmill.operators.events.annotations import misplaced_spans, unlinked_arguments
+from corpusmill.operators.events.annotations import CONFIDENCE_THRESHOLD, misplaced_spans, unlinked_arguments
 from corpusmill.operators.extraction.events import annotate_events
 from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.sources.delimited import store_json_lines
@@ -20,21 +22,36 @@ from corpusmill.sources.versions import publish
 KEYS = ["file_name", "line"]
 
 
-def run(spark: SparkSession, releases: str, lexicon: str, output: str) -> str:
-    """Annotate files with one release per line; nothing is published if the annotations are inconsistent."""
-    documents = spread_over_cores(read_lines(spark, releases), releases, KEYS).withColumn("text", strip("text"))
+def run(
+    spark: SparkSession,
+    releases: str,
+    lexicon: str,
+    output: str,
+    event_types: Sequence[str] | None = None,
+    threshold: float = CONFIDENCE_THRESHOLD,
+) -> str:
+    """Annotate files with one release per line; nothing is published if the annotations are inconsistent.
+
+    All event types are kept unless some are named, and the graphs are pruned at the threshold.
+    """
+    documents = read_releases(spark, releases)
     with publish(spark, output) as folder:
-        found = annotate_events(documents, KEYS, "text", Lexicon.read(spark, lexicon))
+        found = annotate_events(documents, KEYS, "text", Lexicon.read(spark, lexicon), event_types)
         nested = store_json_lines(found, f"{folder}/annotations")
         concurrently(
             spark,
             lambda: _require_none(misplaced_spans(nested.join(documents, KEYS), "text"), "a span misses its text"),
             lambda: _require_none(unlinked_arguments(nested), "an argument points at no entity"),
-            lambda: write_event_tables(nested, folder),
+            lambda: write_event_tables(nested, folder, threshold),
         )
     return folder
 
 
+def read_releases(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line, text)``: each line of the files as a stripped release."""
+    return spread_over_cores(read_lines(spark, path), path, KEYS).withColumn("text", strip("text"))
+
+
 def _require_none(violations: DataFrame, problem: str) -> None:
     example = violations.first()
     if example is not None:

@@ -5,6 +5,8 @@ triggers and arguments. An argument points at an entity of its own document by 0
 link is followed inside the row and nothing here shuffles. All other columns are carried along as the key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def longest_mention_index(mentions: Column) -> Column:
     return F.array_max(lengths)["position"]
 
 
+def keep_event_types(documents: DataFrame, event_types: Sequence[str] | None) -> DataFrame:
+    """Put null in place of events without a trigger of these types, so that indexes stay; None keeps all."""
+    if event_types is None:
+        return documents
+
+    def if_wanted(event: Column) -> Column:
+        return F.when(F.exists(event["triggers"], lambda trigger: trigger["type"].isin(list(event_types))), event)
+
+    return documents.withColumn("events", F.transform("events", if_wanted))
+
+
 def explode_events(documents: DataFrame) -> DataFrame:
     """One row per ``event`` with its ``event_index`` and its document's ``entities``."""
     return unnest(documents, [*document_keys(documents), "entities"], "events", "event", "event_index")

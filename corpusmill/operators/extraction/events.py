@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.arrays import collect_in_order, map_runs
-from corpusmill.operators.events.annotations import SPAN_FIELDS, document_keys, explode_events
+from corpusmill.operators.events.annotations import SPAN_FIELDS, document_keys, explode_events, keep_event_types
 from corpusmill.operators.extraction.entities import (
     MENTION,
     TRIGGER,
@@ -16,6 +16,11 @@ from corpusmill.operators.extraction.entities import (
 )
 from corpusmill.operators.text.lexicon import Lexicon
 
+# The kinds of business event that lexicons have triggers for.
+EVENT_TYPES = (
+    "BANKRUPTCY", "EMPLOYMENT", "CORPORATE_ACQUISITION", "INVESTMENT_GENERAL", "CORPORATE_MERGER", "IPO",
+    "RIGHTS_ISSUE", "SECONDARY_OFFERING", "SHELF_OFFERING", "TENDER_OFFERING", "STOCK_SPLIT",
+)
 # An entity type's role when the entity comes before the event's first trigger, and when it does not.
 ROLES = {
     "PERSON": ("ACTOR", "TARGET"),
@@ -27,17 +32,28 @@ ROLES = {
 
 
 def annotate_events(
-    documents: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon, event_types: Sequence[str] = ()
+    documents: DataFrame,
+    keys: Sequence[str],
+    text: str,
+    lexicon: Lexicon,
+    event_types: Sequence[str] | None = None,
+    rule_scores: bool = False,
 ) -> DataFrame:
     """One row of ``(keys, entities, events)`` per document, nested as in delivered event annotations.
 
     The triggers of one type in one sentence form an event, and the entities mentioned in that sentence are
-    its arguments. ``event_types`` narrows the search; by default every type of the lexicon is found.
+    its arguments. ``event_types`` keeps only some, under their original indexes; by default all stay.
+
+    With ``rule_scores``, a span's ``group_score`` is simply its rule's weight, and an argument scores the highest
+    weight among its entity's mentions in the sentence.
     """
-    entries = lexicon.entries(MENTION, TRIGGER)
-    if event_types:
-        entries = entries.where((F.col("kind") == MENTION) | F.col("tag").isin(*event_types))
-    spans = with_entities(spans_by_sentence(documents, keys, text, entries), keys)
+    spans = with_entities(spans_by_sentence(documents, keys, text, lexicon.entries(MENTION, TRIGGER)), keys)
+    scores = {"party_score": F.col("group_score")}
+    if rule_scores:
+        in_sentence = Window.partitionBy(*keys, "entity_index", "sentence")
+        best = F.max(F.when(~F.isnan("score"), F.col("score"))).over(in_sentence)
+        scores = {"party_score": best, "group_score": F.col("score")}
+    spans = spans.withColumns(scores)
     collected = _sentences(spans, keys).groupBy(*keys).agg(
         F.sort_array(F.flatten(F.collect_list("mentions"))).alias("mentions"),
         F.flatten(collect_in_order(F.col("sentence"), F.col("events"))).alias("events"),
@@ -49,12 +65,14 @@ def annotate_events(
             F.slice("mentions", start + 1, count)["span"].alias("mentions"),
         )
 
-    return collected.select(*keys, map_runs(F.col("mentions"), entity, "entity_index").alias("entities"), "events")
+    entities = map_runs(F.col("mentions"), entity, "entity_index").alias("entities")
+    return keep_event_types(collected.select(*keys, entities, "events"), event_types)
 
 
 def event_arguments(annotated: DataFrame) -> DataFrame:
     """One row per event and argument of :func:`annotate_events`; an event without any gets index -1."""
-    arguments = explode_events(annotated).withColumn("argument", F.explode_outer("event.arguments"))
+    events = explode_events(annotated).dropna(subset="event")
+    arguments = events.withColumn("argument", F.explode_outer("event.arguments"))
     trigger = F.col("event.triggers")[0]
     return arguments.select(
         *document_keys(annotated),
@@ -74,7 +92,7 @@ def _sentences(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_mention = F.col("kind") == MENTION
     is_repeat = F.col("sentence").eqNullSafe(F.lag("sentence").over(mentions_of_entity(keys)))
     mention = F.struct("entity_index", span.alias("span"), "canonical")
-    party = F.struct("entity_index", "begin_offset", "type", "group_score")
+    party = F.struct("entity_index", "begin_offset", "type", "party_score")
     sentences = (
         spans.withColumn("is_party", is_mention & F.col("type").isin(*ROLES) & ~is_repeat)
         .groupBy(*keys, "sentence")
@@ -100,7 +118,7 @@ def _event(triggers: Column) -> Column:
         return F.struct(
             party["entity_index"].alias("entity_index"),
             roles[party["type"]][side].alias("role"),
-            party["group_score"].alias("score"),
+            party["party_score"].alias("score"),
         )
 
     return F.struct(triggers.alias("triggers"), F.transform("parties", argument).alias("arguments"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.core.scratch import scratch_path
 from corpusmill.functions.text import strip
-from corpusmill.jobs import release_events
+from corpusmill.jobs import release_events, targeted_graphs
 from corpusmill.operators.extraction import coreference, entities
 from corpusmill.operators.extraction.events import annotate_events, event_arguments
 from corpusmill.plans.inputs import lexicon_of
@@ -13,6 +13,7 @@ from corpusmill.sources.lines import read_lines, write_named_files
 from corpusmill.sources.tables import read_table, table_path
 
 KEYS = ["release_id"]
+TAKEOVER_TYPES = ("CORPORATE_ACQUISITION", "CORPORATE_MERGER", "TENDER_OFFERING")
 
 
 def release_doclines_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,6 +29,13 @@ def release_event_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/compact_events")
 
 
+def targeted_event_graph_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the releases as text files and return the labelled edges of their confident takeover events."""
+    lexicon, output = table_path(sf_dir, "lexicon"), scratch_path(spark, "graphs")
+    folder = targeted_graphs.run(spark, _export_files(spark, sf_dir), lexicon, output, TAKEOVER_TYPES)
+    return targeted_graphs.labelled_edges(spark, folder)
+
+
 def detect_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listed names, dates and amounts of each release."""
     mentions = _mentions(spark, sf_dir).withColumnRenamed("text", "mention")
@@ -48,7 +56,7 @@ def detect_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resolve_coreferences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pronouns and descriptions of each release, with the entities they stand for."""
+    """The pronouns and descriptions of each release, with the entities they stand for, if any."""
     return coreference.resolve_coreferences(_releases(spark, sf_dir), KEYS, "text", lexicon_of(spark, sf_dir))
 
 

@@ -60,14 +60,14 @@ def test_checks_find_wrong_offsets_and_links(document):
 
 
 def test_event_table_job_can_be_run_again_after_a_stop(spark, awkward_tables, tmp_path, monkeypatch):
-    def stop(_):
+    def stop(*_, **__):
         raise ConnectionError
 
     deliveries = str(tmp_path / "deliveries")
     output = str(tmp_path / "output")
     read_table(spark, awkward_tables, "event_annotations").write.json(deliveries)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setitem(event_tables.EVENT_TABLES, "edges", stop)
+        patch.setattr(event_tables.event_graphs, "compact_edges", stop)
         event_tables.run(spark, deliveries, output)
     with pytest.raises(FileNotFoundError):
         published(spark, output)
@@ -99,3 +99,16 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, configure, mon
     draw.shuffle(edges)
     found = components.connected_components(small_frame(spark, edges, "a int, b int")).collect()
     assert sorted(map(tuple, found)) == sorted(flood_fill(edges).items())
+
+
+def test_event_table_job_takes_event_types_and_a_threshold(spark, awkward_tables, tmp_path):
+    delivered = read_table(spark, awkward_tables, "event_annotations")
+    delivered.write.json(str(tmp_path / "deliveries"))
+    folder = event_tables.run(spark, str(tmp_path / "deliveries"), str(tmp_path / "output"), ["IPO"], 0.7)
+    nested = delivered.select("doc_id", "entities", "events").dropDuplicates(["doc_id"])
+    wanted = annotations.explode_events(nested).where("array_contains(event.triggers.type, 'IPO')")
+    sources = {(row.doc_id, f"tr{row.event_index}") for row in wanted.collect()}
+    edges = tuples(event_tables.event_graphs.compact_edges(nested, 0.7))
+    assert edges != tuples(spark.read.parquet(f"{folder}/edges")) == [
+        edge for edge in edges if edge[:2] in sources
+    ] != []
