@@ -2,73 +2,110 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.core.rows import small_frame
+from corpusmill.functions.arrays import bind
 from corpusmill.operators.extraction.entities import MENTION, spans_by_sentence, with_entities
 from corpusmill.operators.text.lexicon import Lexicon
 
-PRONOUN, DESCRIPTION = "pronoun", "description"
+PRONOUN, PLURAL, DESCRIPTION, SPEAKER = "pronoun", "plural", "description", "speaker"
 
-# The expressions that can stand for an entity of each type.
+# The expressions that can stand for an entity of each type; plurals take persons and organizations alike.
 ANAPHORS = {
     (PRONOUN, "PERSON"): ("he", "him", "his", "himself", "she", "her", "hers", "herself"),
     (PRONOUN, "ORGANIZATION"): ("it", "its", "itself"),
-    (DESCRIPTION, "ORGANIZATION"): ("the company", "the firm", "the group", "the corporation", "we", "our"),
+    (PLURAL, None): ("they", "them", "their", "theirs", "themselves"),
+    (DESCRIPTION, "ORGANIZATION"): ("the company", "the firm", "the group", "the corporation"),
     (DESCRIPTION, "LOCATION"): ("the city", "the town"),
+    (SPEAKER, "ORGANIZATION"): ("we", "our"),
 }
+PARTY_TYPES = ("PERSON", "ORGANIZATION")
 MAX_SENTENCE_DISTANCE = 2
+# For how many sentences without a mention the document's first entity stays what a description means.
+TOPIC_SENTENCES = 5
 
 
 def resolve_coreferences(documents: DataFrame, keys: Sequence[str], text: str, lexicon: Lexicon) -> DataFrame:
-    """One row per resolved expression, with the entity it stands for and the mention it points back to.
+    """One row per expression and entity it stands for, with the mention it points back to; nulls if there is none.
 
-    A description, like a writer's "we", stands for what the document is about: the first entity of its type.
-    Its ``score`` is that entity's share of the type's mentions so far. A pronoun stands for the subject, the
-    first mention of its type, of the latest sentence that has one, at most two sentences back. Its score
-    halves with each sentence in between. Entity indexes are those of :func:`.entities.with_entities`.
+    A pronoun stands for the subject, the first mention of its type, of the latest sentence that has one, at most
+    two sentences back. A plural stands for that sentence's parties: those of the first one's type if there are
+    several, or else all. Their ``score`` halves with each sentence in between.
+
+    The writer's "we" stands for the document's topic, the first entity of its type, and scores the topic's share of
+    the type's mentions so far. So does a description, until the topic has faded; then it takes the latest subject.
+    Entity indexes are those of :func:`.entities.with_entities`.
     """
     names = lexicon.entries(MENTION).select("kind", "entry", "base", "tag", "weight")
     anaphors = [(kind, word, word, tag, 1.0) for (kind, tag), words in ANAPHORS.items() for word in words]
     entries = names.unionByName(small_frame(documents.sparkSession, anaphors, names.schema))
     spans = with_entities(spans_by_sentence(documents, keys, text, entries), keys)
-    resolved = _with_candidates(_outside_mentions(spans, keys), keys)
+    tracked = _with_parties(_with_candidates(_outside_mentions(spans, keys), keys), keys)
+
+    def distance(mention: Column) -> Column:
+        return F.col("sentence") - mention["sentence"]
 
-    distance = F.col("sentence") - F.col("subject.sentence")
-    is_description = F.col("kind") == DESCRIPTION
-    is_near_pronoun = (F.col("kind") == PRONOUN) & (distance <= MAX_SENTENCE_DISTANCE)
-    antecedent = F.when(is_description, F.col("topic")).when(is_near_pronoun, F.col("subject"))
-    return resolved.withColumn("antecedent", antecedent).where(F.col("antecedent").isNotNull()).select(
+    kind, topic, subject = F.col("kind"), F.col("topic"), F.col("subject")
+    is_present = (distance(topic) <= TOPIC_SENTENCES) | (topic["sentence"] == subject["sentence"])
+    means_topic = (kind == SPEAKER) | ((kind == DESCRIPTION) & is_present)
+    single = F.array(F.when(means_topic, topic).otherwise(subject))
+    candidates = F.when(kind == PLURAL, _plural(F.col("parties"))).otherwise(single)
+    reaches_far = kind.isin(DESCRIPTION, SPEAKER)
+    in_reach = F.filter(candidates, lambda mention: reaches_far | (distance(mention) <= MAX_SENTENCE_DISTANCE))
+    expressions = tracked.where(kind.isin(PRONOUN, PLURAL, DESCRIPTION, SPEAKER))
+    return expressions.withColumn("antecedent", F.explode_outer(in_reach)).select(
         *keys,
         "begin_offset",
         "end_offset",
         F.col("text").alias("mention"),
         "kind",
-        "type",
+        F.coalesce("antecedent.type", "type").alias("type"),
         "antecedent.entity_index",
         "antecedent.canonical",
         F.col("antecedent.begin_offset").alias("antecedent_offset"),
-        F.when(is_description, F.col("share")).otherwise(F.pow(0.5, distance)).alias("score"),
+        F.when(means_topic, F.col("share")).otherwise(F.pow(0.5, distance(F.col("antecedent")))).alias("score"),
     )
 
 
+def _mention() -> Column:
+    return F.when(F.col("kind") == MENTION, F.struct("begin_offset", "sentence", "entity_index", "canonical", "type"))
+
+
 def _with_candidates(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add, for each span's type, the document's ``topic`` so far with its ``share``, and the latest ``subject``."""
-    is_mention = F.col("kind") == MENTION
-    mention = F.when(is_mention, F.struct("begin_offset", "sentence", "entity_index", "canonical"))
+    """Add, for each span's type, the latest mention of the ``topic`` with its ``share``, and the latest ``subject``."""
     same_type = Window.partitionBy(*keys, "type").orderBy("begin_offset")
     tracked = spans.withColumns({
-        "topic": F.min(mention).over(same_type),
-        "subject": F.min(mention).over(Window.partitionBy(*keys, "type", "sentence").orderBy("begin_offset")),
+        "on_topic": F.col("entity_index") == F.min("entity_index").over(same_type),
+        "subject": F.min(_mention()).over(Window.partitionBy(*keys, "type", "sentence").orderBy("begin_offset")),
     })
-    on_topic = F.when(is_mention, (F.col("entity_index") == F.col("topic.entity_index")).cast("int"))
     return tracked.withColumns({
+        "topic": F.max(F.when(F.col("on_topic"), _mention())).over(same_type),
         "subject": F.max("subject").over(same_type),
-        "share": F.avg(on_topic).over(same_type),
+        "share": F.avg(F.col("on_topic").cast("int")).over(same_type),
     })
 
 
+def _with_parties(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to plurals the ``parties``: the persons and organizations before them in the latest sentence with any."""
+    party = F.when(F.col("type").isin(*PARTY_TYPES), _mention())
+    latest = F.max(party["sentence"]).over(Window.partitionBy(*keys).orderBy("begin_offset"))
+    named = F.sort_array(F.collect_list(party).over(Window.partitionBy(*keys, "latest")))
+    listed = spans.withColumn("latest", latest).withColumn("parties", F.when(F.col("kind") == PLURAL, named))
+    offset = F.col("begin_offset")
+    return listed.withColumn("parties", F.filter("parties", lambda other: other["begin_offset"] < offset))
+
+
+def _plural(parties: Column) -> Column:
+    def narrowed(distinct: Column) -> Column:
+        alike = F.filter(distinct, lambda party: party["type"] == distinct[0]["type"])
+        return F.when(F.size(alike) > 1, alike).otherwise(distinct)
+
+    indexes = parties["entity_index"]
+    return bind(F.filter(parties, lambda party, i: F.array_position(indexes, party["entity_index"]) == i + 1), narrowed)
+
+
 def _outside_mentions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mentions, and the other spans that overlap none of them."""
     is_mention = F.col("kind") == MENTION

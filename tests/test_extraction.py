@@ -6,10 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpusmill import cli
 from corpusmill.core.rows import small_frame
-from corpusmill.jobs import release_events
+from corpusmill.jobs import plot_tagger, release_events, targeted_graphs
 from corpusmill.operators.extraction import coreference, entities, events, key_phrases, tagging
 from corpusmill.plans import search
+from corpusmill.sources.versions import published
 from tests.support import make_lexicon, tuples, word_rows, write_table
 
 
@@ -76,14 +78,47 @@ def test_coreferences_by_hand(spark, lexicon):
         "The company grew. Time passed. It snowed."
     )
     found = coreference.resolve_coreferences(texts(spark, text, "We have no name."), ["id"], "text", lexicon)
-    rows = found.orderBy("begin_offset").collect()
+    rows = found.orderBy("id", "begin_offset").collect()
     assert [(row.mention, row.canonical, row.entity_index, row.score) for row in rows] == [
+        ("It", None, None, None),
         ("its", "Acme Labs", 0, 1.0),
         ("She", "Ada Lund", 1, 0.5),
         ("it", "Fix It Now", 3, 1.0),
         ("The company", "Acme Labs", 0, pytest.approx(1 / 3)),
+        ("It", None, None, None),
+        ("We", None, None, None),
     ]
-    assert all(text[row.antecedent_offset :].startswith(row.canonical) for row in rows)
+    assert all(text[row.antecedent_offset :].startswith(row.canonical) for row in rows if row.canonical)
+
+
+def test_planted_antecedents_are_recovered(spark):
+    firms, people = [f"Firm{i}" for i in range(30)], [f"Person{i}" for i in range(30)]
+    names = [(name, "ORGANIZATION") for name in firms] + [(name, "PERSON") for name in people]
+    # Each episode has one expression, and names what that stands for.
+    episodes = [
+        ("{a} and {b} signed. They will share a plant.", "a b"),
+        ("{p} joined {a}. Their talks were long.", "p a"),
+        ("{a} met {p} and {b}, and their offer stands.", "a b"),
+        ("{a} opened a lab. The company will grow.", "a"),
+        ("{issuer} bought {a}. {b} objected. The firm is calm.", "issuer"),
+        ("{a} lost. We won.", "issuer"),
+        ("{p} left {a}. Rain fell. She retired.", "p"),
+        ("{a} sued {b}. It wants money.", "a"),
+        ("Nobody knows them.", ""),
+    ]
+    draw, releases, expected = random.Random(0), [], []
+    for _ in range(40):
+        issuer, *others = draw.sample(firms, len(firms))
+        text = f"{issuer} reports."
+        for pattern, meant in draw.choices(episodes, k=6):
+            cast = {"issuer": issuer, "a": others.pop(), "b": others.pop(), "p": draw.choice(people)}
+            text += " Time passed." * draw.randint(6, 100) + " " + pattern.format(**cast)
+            expected.append({cast[role] for role in meant.split()})
+        releases.append(text)
+    lexicon = make_lexicon(spark, [("name", name.lower(), name, tag, 1.0) for name, tag in names])
+    found = coreference.resolve_coreferences(texts(spark, *releases), ["id"], "text", lexicon)
+    resolved = found.groupBy("id", "begin_offset").agg(F.collect_set("canonical"))
+    assert [set(meant) for _, _, meant in sorted(resolved.collect())] == expected
 
 
 def test_tagger_finds_names_it_has_never_seen(spark):
@@ -107,9 +142,39 @@ def test_tagger_agrees_with_held_out_deliveries(spark, large_tables):
     by_type = {row.type: row for row in search.tagger_evaluation(spark, large_tables).collect()}
     for name in ("PERSON", "LOCATION", "ORGANIZATION", "DATE"):
         assert by_type[name].precision_score >= 0.7 and by_type[name].recall_score >= 0.8
+    assert by_type["EVENT"].precision_score >= 0.5 and by_type["EVENT"].recall_score >= 0.5
     assert by_type["KEY_PHRASE"].recall_score >= 0.5
 
 
+def test_phrases_are_precise_when_every_phrase_is_annotated(spark, tmp_path):
+    draw, plots, deliveries = random.Random(0), [], []
+    for line in range(300):
+        text, spans = "", []
+        for _ in range(5):
+            for lead in (draw.choice(["the", "then a"]), f"{draw.choice(['meets', 'follows'])} the", "in a"):
+                phrase = " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(draw.randint(1, 2)))
+                text += f"{lead} {phrase} "
+                spans.append({"Text": phrase, "BeginOffset": len(text) - len(phrase) - 1, "EndOffset": len(text) - 1})
+            text = text.rstrip() + ". "
+        plots.append((line, None, text))
+        deliveries.append((line, line, "phrases", json.dumps({"KeyPhrases": spans})))
+    write_table(tmp_path, "plots", plots)
+    write_table(tmp_path, "plot_annotations", deliveries)
+    (row,) = search.tagger_evaluation(spark, str(tmp_path)).collect()
+    assert row.precision_score >= 0.9 and row.recall_score >= 0.9
+
+
+def test_late_spans_are_learned_and_misplaced_ones_are_counted(spark, tmp_path):
+    span = {"Text": "ystadt", "Type": "LOCATION", "BeginOffset": 6_009, "EndOffset": 6_015}
+    payload = json.dumps({"Entities": [span, {**span, "BeginOffset": 0}]})
+    plots = write_table(tmp_path, "plots", [(i, None, "so it " * 1_000 + "lived in Ystadt.") for i in range(20)])
+    deliveries = write_table(tmp_path, "plot_annotations", [(i, i, "entities", payload) for i in range(20)])
+    (row,) = search.tagger_evaluation(spark, str(tmp_path)).collect()
+    assert row.n_delivered == row.n_tagged == row.n_agreed == row.n_rejected > 0
+    folder = plot_tagger.run(spark, deliveries, plots, str(tmp_path / "output"))
+    assert spark.read.parquet(f"{folder}/quarantine").where("begin_offset = 0").count() == 20
+
+
 def test_learned_spans_select_their_text_in_the_whole_plot(spark, tmp_path):
     def delivery(line):
         span = {"Text": "ystadt", "Type": "LOCATION", "BeginOffset": 9, "EndOffset": 15}
@@ -132,3 +197,35 @@ def test_release_job_copes_with_one_enormous_release(spark, tmp_path):
     assert spark.read.text(f"{folder}/annotations").count() == 2
     last = spark.read.parquet(f"{folder}/compact_events").orderBy(F.desc("event_index")).first()
     assert tuple(last) == ("wire.txt", 1, 4_999, "AMOUNT", "CORPORATE_ACQUISITION", ["bought"], ["$4999"])
+
+
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [
+        (
+            [],
+            [("tr0", "en0", 60, "EMPLOYMENT", None), ("tr1", "en0", 60, None, None), ("tr1", "en1", 90, None, "Bolt")],
+        ),
+        (
+            ["--event-types", "IPO", "--threshold", "0.2"],
+            [("tr1", "en0", 60, "IPO", "Acme Labs"), ("tr1", "en1", 90, "IPO", "Bolt")],
+        ),
+        (["--threshold", "0.6"], [("tr1", "en1", 90, None, "Bolt")]),
+        (["--event-types"], []),
+    ],
+)
+def test_graphs_of_chosen_event_types_at_a_chosen_threshold(spark, tmp_path, options, expected):
+    (tmp_path / "wire.txt").write_text("Acme hired. Acme Labs, or Acme, floated Bolt.\n")
+    lexicon = write_table(tmp_path, "lexicon", [
+        ("name", "acme labs", "Acme Labs", "ORGANIZATION", 0.3),
+        ("name", "acme", "Acme Labs", "ORGANIZATION", 0.6),
+        ("name", "bolt", "Bolt", "ORGANIZATION", 0.9),
+        ("trigger", "hired", "hired", "EMPLOYMENT", 0.9),
+        ("trigger", "floated", "floated", "IPO", 0.5),
+    ])
+    output = str(tmp_path / "output")
+    cli.main(
+        ["targeted-graphs", f"--releases={tmp_path}/wire.txt", f"--lexicon={lexicon}", f"--output={output}", *options]
+    )
+    edges = targeted_graphs.labelled_edges(spark, published(spark, output))
+    assert tuples(edges.select("src", "dst", "weight", "src_label", "dst_label")) == expected
