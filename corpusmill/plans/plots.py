@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import broadcast_if_small
 from corpusmill.core.ranking import row_range
 from corpusmill.core.scratch import materialize, scratch_path
-from corpusmill.functions.text import or_blank, word_count
+from corpusmill.functions.text import word_count
 from corpusmill.functions.tokens import ngrams, whitespace_tokens
 from corpusmill.jobs import plot_phrases, plot_store
 from corpusmill.operators.extraction import key_phrases
@@ -26,11 +27,12 @@ def movie_tsv_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def plot_export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plots as exported for annotation and read back, with a flag for those that were shortened."""
-    exported = export_texts(plots_of(spark, sf_dir))
+    exported = materialize(export_texts(plots_of(spark, sf_dir)), "exported")
     path = scratch_path(spark, "plots")
     write_csv(exported.select("line_no", "text"), path, header=False)
     stored = read_csv(spark, path, "line_no bigint, text string", header=False, multiline=False)
-    return stored.withColumn("text", or_blank("text")).join(exported.select("line_no", "truncated"), "line_no")
+    shortened = broadcast_if_small(exported.where("truncated").drop("text"))
+    return stored.join(shortened, "line_no", "left").fillna({"text": "", "truncated": False})
 
 
 def document_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
