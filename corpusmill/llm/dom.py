@@ -60,7 +60,7 @@ class Node:
 def outline(html: str) -> list[Node]:
     """The nodes of any string read as HTML, in page order and starting with a root; broken nesting is mended."""
     builder = _OutlineBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     return builder.nodes
 
@@ -94,7 +94,7 @@ class _OutlineBuilder(HTMLParser):
         words = _name_words(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
         boilerplate = tag in BOILERPLATE_TAGS or not words.isdisjoint(BOILERPLATE_WORDS)
         if visible and (is_block or (boilerplate and not self._n_open["pre"] and not self._n_open["code"])):
-            landmark = tag in LANDMARK_TAGS or given.get("role") in LANDMARK_TAGS or given.get("itemprop") == "articleBody"
+            landmark = not LANDMARK_TAGS.isdisjoint([tag, given.get("role")]) or given.get("itemprop") == "articleBody"
             named_content = not words.isdisjoint(CONTENT_WORDS)
             self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, landmark, named_content, boilerplate))
             parent = len(self.nodes) - 1

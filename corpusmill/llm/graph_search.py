@@ -51,7 +51,7 @@ def search_graph(
     spark = queries.sparkSession
     asked = materialize(usable_vectors(queries, key, vector).where(F.size("vector") == graph.dimension), "queries")
     with releasing_shuffles(spark):
-        distinct = asked.drop("id").dropDuplicates(["digest"]).join(graph.nodes.select("digest", "node"), "digest", "left")
+        distinct = asked.drop("id").dropDuplicates(["digest"]).join(graph.nodes.drop("vector"), "digest", "left")
         points = materialize(distinct.withColumn("query", F.monotonically_increasing_id()), "points")
         n_points, width = points.count(), max(beam, k + 1)
         exact = materialize(_exact_radii(graph, points.orderBy("digest").limit(recall_sample), k + 1), "exact")
@@ -83,7 +83,8 @@ class _Search:
         """Evenly spaced nodes from a start that depends on the query, and the query's own node if it has one."""
         n_nodes, count = max(self.graph.n_nodes, 1), min(self.width, self.graph.n_nodes)
         start = F.pmod(F.xxhash64("digest", F.lit(self.width)), F.lit(n_nodes))
-        spaced = F.transform(F.array_repeat(start, count), lambda first, i: (first + i * F.lit(n_nodes // max(count, 1)).cast("long")) % n_nodes)
+        stride = F.lit(n_nodes // max(count, 1)).cast("long")
+        spaced = F.transform(F.array_repeat(start, count), lambda first, i: (first + i * stride) % n_nodes)
         nodes = F.array_compact(F.array_append(spaced, F.col("node")))
         return self._route(self.points.select("query", "vector", F.lit(math.inf).alias("bound"), nodes.alias("nodes")))
 
@@ -115,7 +116,8 @@ class _Search:
         n_blocks, width = self.graph.n_blocks, self.width
         vectors = by_block(self.graph.nodes.drop("digest"), F.col("node"), n_blocks)
         met = by_block(requests, F.col("nodes")[0], n_blocks).cogroup(vectors).applyInArrow(_measure, _BEAMS)
-        known = met if beams is None else met.unionByName(beams.withColumn("fresh", F.array_repeat(F.lit(False), F.size("nodes"))))
+        visited = F.array_repeat(F.lit(False), F.size("nodes"))
+        known = met if beams is None else met.unionByName(beams.withColumn("fresh", visited))
         n_tasks = max(math.ceil(self.n_points * width / BEAM_NODES_PER_TASK), 1)
         merged = by_block(known, F.xxhash64("query"), n_tasks).applyInArrow(lambda rows: _merge(rows, width), _BEAMS)
         return materialize(merged, "beams")
@@ -148,14 +150,16 @@ def _measure(requests: pa.Table, block: pa.Table) -> pa.Table:
             distances[part] = np.linalg.norm(points[owners[part]] - vectors[places[part]], axis=1)
     near = distances <= requests["bound"].to_numpy()[owners]
     kept = bounds_of(row_sums(near, bounds, np.int64))
-    return _beam_rows(requests["query"].to_numpy(), kept, nodes[near], distances[near], near[near]).filter(np.diff(kept) > 0)
+    rows = _beam_rows(requests["query"].to_numpy(), kept, nodes[near], distances[near], np.ones(kept[-1], bool))
+    return rows.filter(np.diff(kept) > 0)
 
 
 def _merge(rows: pa.Table, width: int) -> pa.Table:
     (nodes, bounds), distances, fresh = flatten(rows["nodes"]), flatten(rows["distances"])[0], flatten(rows["fresh"])[0]
     queries = np.repeat(rows["query"].to_numpy(), np.diff(bounds))
     visited_first = np.argsort(fresh, kind="stable")
-    kept = visited_first[nearest_distinct(queries[visited_first], nodes[visited_first], distances[visited_first], width)]
+    queries, nodes, distances, fresh = (column[visited_first] for column in (queries, nodes, distances, fresh))
+    kept = nearest_distinct(queries, nodes, distances, width)
     runs = run_bounds(queries[kept])
     return _beam_rows(queries[kept[runs[:-1]]], runs, nodes[kept], distances[kept], fresh[kept])
 
@@ -192,7 +196,7 @@ def _recall(beams: DataFrame, exact: DataFrame) -> float:
 def _answers(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
     """Turn nodes back into rows; of many equal rows only the first few can be among the nearest."""
     first_rows = top_k_per_group(graph.rows.select("digest", "id").distinct(), ["digest"], ["id"], k + 1)
-    ids = graph.nodes.select("digest", "node").join(first_rows, "digest").select("node", F.col("id").alias("neighbour_id"))
+    ids = graph.nodes.join(first_rows, "digest").select("node", F.col("id").alias("neighbour_id"))
     entries = F.slice(F.arrays_zip(F.col("nodes").alias("node"), F.col("distances").alias("distance")), 1, k + 1)
     nearest = salted_join(beams.select("digest", F.inline(entries)), ids, "node", ["digest"])
     pairs = salted_join(asked.select(F.col("id").alias("query_id"), "digest"), nearest, "digest", ["query_id"])

@@ -58,7 +58,8 @@ class ContentModel:
         @F.arrow_udf("string")
         def extract_main_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for pages in batches:
-                yield pa.array([text for rows in text_slices(pages) for text in self._extract(pages[rows])], pa.string())
+                texts = [text for rows in text_slices(pages) for text in self._extract(pages[rows])]
+                yield pa.array(texts, pa.string())
 
         return extract_main_text(readable(html))
 
@@ -96,7 +97,8 @@ def fit_content_model(
     last_lot = examples.select("lot").distinct().orderBy("lot").limit(max_pages).agg(F.max("lot")).first()[0]
     sample = examples.where(F.col("lot") <= last_lot).dropDuplicates(["lot"])
     schema = "lot long, node long, parent long, depth long, content boolean, features array<float>"
-    table = materialize(sample.mapInArrow(_labelled_nodes, schema), "nodes").orderBy("lot", "node").limit(max_nodes).toArrow()
+    nodes = materialize(sample.mapInArrow(_labelled_nodes, schema), "nodes")
+    table = nodes.orderBy("lot", "node").limit(max_nodes).toArrow()
     if not len(table):
         return ContentModel(_PRIOR)
     node, parent, depth, content = (table[name].to_numpy() for name in ("node", "parent", "depth", "content"))
@@ -148,7 +150,7 @@ class _Layout:
         return [count > 0 and i >= top for i, count in enumerate(held)]
 
     def _boilerplate_marks(self) -> Iterator[bool]:
-        """A name such as ``has-sidebar``, or a form, around the main text marks nothing, nor does an article's header."""
+        """An article's header marks nothing, nor does a form or a name like ``has-sidebar`` around the story."""
         nodes = self._nodes
         mains, headlines = self._totals(n.tag == "main" for n in nodes), self._totals(n.tag == "h1" for n in nodes)
         paragraphs, in_article = self._totals(n.tag == "p" for n in nodes), self._inherited(n.landmark for n in nodes)
@@ -158,7 +160,8 @@ class _Layout:
 
     def _innermost_landmarks(self) -> list[bool]:
         """Landmarks with a fair part of the text, except those that merely enclose one with most of theirs."""
-        marked = [self._hints and n.landmark and 5 * clean > self._clean[0] for n, clean in zip(self._nodes, self._clean)]
+        is_fair = [5 * clean > self._clean[0] for clean in self._clean]
+        marked = [self._hints and node.landmark and fair for node, fair in zip(self._nodes, is_fair)]
         largest = [0] * len(marked)
         for i in range(len(marked) - 1, 0, -1):
             parent = self._nodes[i].parent
@@ -205,7 +208,8 @@ class _Layout:
 def _blocks(nodes: Iterable[Node]) -> dict[int, str]:
     """The non-empty text of each block that these nodes have runs of."""
     runs = groupby((node for node in nodes if node.pieces), lambda node: node.block)
-    texts = ((block, " ".join("".join(piece for run in parts for piece in run.pieces).split())) for block, parts in runs)
+    joined = ((block, "".join(piece for run in parts for piece in run.pieces)) for block, parts in runs)
+    texts = ((block, " ".join(text.split())) for block, text in joined)
     return {block: text for block, text in texts if text}
 
 
@@ -214,7 +218,8 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         nodes = outline(page["html"])
         layout = _Layout(nodes)
         if page["main_text"] is None:
-            runs = [n.n_chars > 0 and inside and not b for n, inside, b in zip(nodes, layout.in_landmark, layout.boilerplate)]
+            places = zip(nodes, layout.in_landmark, layout.boilerplate)
+            runs = [node.n_chars > 0 and inside and not marked for node, inside, marked in places]
             if not any(runs):
                 continue
         else:

@@ -67,7 +67,8 @@ def jaccard_join(
         rings = materialize(_describe_rings(families, ratio), "rings")
         tiles = materialize(_tile_pairs(_candidate_families(families, ratio), rings, count_links), "tiles")
         placed = salted_join(families, rings, "leader", ["set_id"])
-        links = materialize(_implied_links(placed).unionByName(_compared_links(tiles, placed, sets.joinable, ratio)), "links")
+        compared = _compared_links(tiles, placed, sets.joinable, ratio)
+        links = materialize(_implied_links(placed).unionByName(compared), "links")
         components = connected_components(links.select("set_id", "partner")).toDF("set_id", "component_id")
         totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
         linked = materialize(components.join(totals, "set_id"), "linked")
@@ -90,7 +91,8 @@ def drop_near_duplicates(
     classes = jaccard_join(docs, key, text, width, threshold, count_links=False).toDF("id", "size", "component_id")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.struct("*").alias("row"))
     copies = classes.where(F.col("id") != F.col("component_id")).select("id", F.lit(False).alias("stays"))
-    repeated = rows.dropna(subset="id").groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("stays"))
+    counts = rows.dropna(subset="id").groupBy("id").count()
+    repeated = counts.where("count > 1").select("id", F.lit(True).alias("stays"))
     special = materialize(copies.unionByName(repeated).groupBy("id").agg(F.min("stays").alias("stays")), "copies")
     kept = rows.join(broadcast_if_small(special.select("id")), "id", "left_anti")
     if not special.where("stays").isEmpty():
@@ -109,7 +111,8 @@ def _form_families(sets: DataFrame, ratio: Fraction) -> DataFrame:
     anchors = F.explode(F.slice(F.sort_array("shared"), 1, ANCHORS)).alias("anchor")
     anchored = materialize(sets.select("set_id", "centrality", anchors), "anchors")
     best = F.max(F.struct("centrality", F.col("set_id").alias("leader"))).alias("best")
-    offers = salted_join(anchored, anchored.groupBy("anchor").agg(best), "anchor", ["set_id"]).select("set_id", "best.*")
+    leaders = anchored.groupBy("anchor").agg(best)
+    offers = salted_join(anchored, leaders, "anchor", ["set_id"]).select("set_id", "best.*")
     alone = sets.select("set_id", F.lit(0.0).alias("centrality"), F.col("set_id").alias("leader"))
     offers = offers.unionByName(alone).groupBy("set_id", "leader").agg(F.max("centrality").alias("merit"))
     offers = materialize(offers, "offers")
@@ -118,7 +121,8 @@ def _form_families(sets: DataFrame, ratio: Fraction) -> DataFrame:
     others = salted_join(offers.where(~is_own), _bases(sets), "leader", ["set_id"])
     compared = others.unionByName(offers.where(is_own), allowMissingColumns=True).join(sets.hint("merge"), "set_id")
     base = F.coalesce("base", "shared")
-    differences = compared.withColumns({"added": F.array_except("shared", base), "removed": F.array_except(base, "shared")})
+    added, removed = F.array_except("shared", base), F.array_except(base, "shared")
+    differences = compared.withColumns({"added": added, "removed": removed})
     union = F.col("size") + F.size("removed")
     distance_rings = (union - F.size("shared") + F.size("added")) * RINGS * ratio.denominator
     ring = F.ceil(distance_rings / (union * (ratio.denominator - ratio.numerator)))

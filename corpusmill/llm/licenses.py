@@ -65,12 +65,12 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     )
     is_usable = F.size("wording").between(2, MAX_TEMPLATE_WORDS) & F.col("min_similarity").between(0.5, 1)
     if unusable := table.where(~is_usable).first():
-        raise ValueError(f"template {unusable.template} needs 2 to {MAX_TEMPLATE_WORDS} words and a similarity from 0.5")
+        raise ValueError(f"template {unusable.template} needs 2 to {MAX_TEMPLATE_WORDS} words and similarity from 0.5")
     return table.withColumn("drift", F.floor(F.size("wording") * (1 / F.col("min_similarity") - 1)).cast("int"))
 
 
 def _grams(words: Column, width: int) -> Column:
-    return F.transform(words, lambda word, i: F.xxhash64(F.lit(width), word, *(F.get(words, i + n) for n in range(1, width))))
+    return F.transform(words, lambda _, i: F.xxhash64(F.lit(width), *(F.get(words, i + n) for n in range(width))))
 
 
 def _hits(documents: DataFrame, templates: DataFrame) -> DataFrame:
@@ -82,11 +82,13 @@ def _hits(documents: DataFrame, templates: DataFrame) -> DataFrame:
     own_grams = F.when(F.size(wording) == 2, F.slice(_grams(wording, 2), 1, 1)).otherwise(
         F.slice(_grams(wording, GRAM_WORDS), 1, F.size(wording) - GRAM_WORDS + 1)
     )
-    index = templates.select("template", "drift", F.size(wording).alias("size"), F.posexplode(own_grams).alias("at", "gram"))
+    placed = F.posexplode(own_grams).alias("at", "gram")
+    index = broadcast_if_small(templates.select("template", "drift", F.size(wording).alias("size"), placed))
 
     all_grams = F.concat(F.array(F.lit(None).cast("long")), _grams(words, 2), _grams(words, GRAM_WORDS))
-    grams = unnest(documents.withColumn("grams", evaluated_once(all_grams)), ["key", "words"], "grams", "gram", "number")
-    hits = grams.join(broadcast_if_small(index), "gram", "left").where(F.col("template").isNotNull() | (F.col("number") == 0))
+    hashed = documents.withColumn("grams", evaluated_once(all_grams))
+    grams = unnest(hashed, ["key", "words"], "grams", "gram", "number")
+    hits = grams.join(index, "gram", "left").where(F.col("template").isNotNull() | (F.col("number") == 0))
     diagonal = F.try_mod(F.col("number") - 1, F.size(words)) - F.col("at")
     first = F.greatest(diagonal - F.col("drift"), F.lit(0))
     context = F.slice(words, first + 1, diagonal + F.col("size") + F.col("drift") - first)
@@ -121,7 +123,8 @@ def _verified_span() -> Column:
         start = F.greatest(first, offset)
         length = F.greatest(F.least(last + size, offset + F.size(best["context"])) - start, F.lit(0))
         distance = F.levenshtein(spell(F.slice(best["context"], start - offset + 1, length)), spell(wording))
-        return F.struct((1 - distance / F.greatest(size, length)).alias("similarity"), start.alias("start"), length.alias("length"))
+        similarity = 1 - distance / F.greatest(size, length)
+        return F.struct(similarity.alias("similarity"), start.alias("start"), length.alias("length"))
 
     found = F.array_max(F.flatten(F.transform("diagonals", lambda a: F.transform("diagonals", lambda b: span(a, b)))))
     # One changed word costs at most the votes of the k-grams that hold it.

@@ -30,10 +30,12 @@ def pack_pieces(
     payload = F.struct("*").alias("row")
     rows = pieces.drop("sequence_id", "offset").select(payload, F.monotonically_increasing_id().alias("item"))
     rows = materialize(rows, "pieces")
-    items = rows.select("item", F.col("row")[length].cast("long").alias("size")).where(F.col("size").between(1, capacity))
+    size = F.col("row")[length].cast("long")
+    items = rows.where(size.between(1, capacity)).select("item", size.alias("size"))
     levels = _pack_levels(items, capacity, pool_size, math.ceil(nearly_full * capacity))
     places = materialize(reduce(_place_within, reversed(levels)), "places")
-    return rows.join(broadcast_if_small(places), "item", "left").select("row.*", F.col("bin").alias("sequence_id"), "offset")
+    placed = rows.join(broadcast_if_small(places), "item", "left")
+    return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def _place_within(outer: DataFrame, inner: DataFrame) -> DataFrame:
     """Move the items of a level along with their bins, where the level above has placed those."""
     moves = outer.toDF("bin", "outer_bin", "shift")
     return inner.join(moves, "bin", "left").select(
-        "item", F.coalesce("outer_bin", "bin").alias("bin"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")
+        "item",
+        F.coalesce("outer_bin", "bin").alias("bin"),
+        (F.col("offset") + F.zeroifnull("shift")).alias("offset"),
     )
 
 

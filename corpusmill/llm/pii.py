@@ -6,6 +6,7 @@ reliable each labeler is (Dawid and Skene 1979), and the resulting soft labels t
 That classifier is a column expression, so no text is ever shuffled.
 """
 
+import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
 from operator import add
@@ -62,7 +63,8 @@ class PiiModel:
         def rewrite(spans: Column, reached: Column, wide: Column) -> Column:
             # In UTF-32 a position is an offset, so no piece needs a scan from the start of the text.
             def piece(start: Column, end: Column) -> Column:
-                return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), F.substr(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+                encoded = F.substr(wide, 4 * start + 1, 4 * (end - start))
+                return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), encoded), "UTF-32")
 
             def up_to(span: Column, i: Column) -> Column:
                 start = F.coalesce(F.get(reached, i - 1), F.lit(0))
@@ -73,7 +75,7 @@ class PiiModel:
 
         def masked(spans: Column) -> Column:
             reached, wide = running(spans.end, F.greatest), F.encode(text, "UTF-32")
-            rewritten = bind(F.struct(reached.alias("reached"), wide.alias("wide")), lambda s: rewrite(spans, s.reached, s.wide))
+            rewritten = bind(reached, lambda ends: bind(wide, lambda encoded: rewrite(spans, ends, encoded)))
             return F.coalesce(F.when(F.size(spans) > 0, rewritten), text)
 
         return bind(self._found(text), masked)
@@ -96,7 +98,8 @@ class PiiModel:
             def is_kept(span: Column, covered: Column) -> Column:
                 return certain[span.kind] | (span.end > F.coalesce(covered, F.lit(0)))
 
-            return bind(running(spans.end, F.greatest), lambda ends: F.filter(spans, lambda s, i: is_kept(s, F.get(ends, i - 1))))
+            reached = running(spans.end, F.greatest)
+            return bind(reached, lambda ends: F.filter(spans, lambda span, i: is_kept(span, F.get(ends, i - 1))))
 
         return bind(F.sort_array(F.transform(F.filter(candidates(text), is_personal), place)), outermost)
 
@@ -126,7 +129,8 @@ def candidates(text: Column | str) -> Column:
     triggers = sorted({kind.trigger for kind in KINDS})
 
     def search(triggered: Column) -> Column:
-        found = [F.when(triggered[triggers.index(kind.trigger)], _propose(text, n, kind)) for n, kind in enumerate(KINDS)]
+        flags = [triggered[triggers.index(kind.trigger)] for kind in KINDS]
+        found = [F.when(flags[number], _propose(text, number, kind)) for number, kind in enumerate(KINDS)]
         return F.flatten(F.array_compact(F.array(*found)))
 
     return bind(F.array(*(F.regexp_like(text, F.lit(trigger)) for trigger in triggers)), search)
@@ -157,7 +161,8 @@ def _propose(text: Column | str, number: int, kind: Kind) -> Column:
             votes = [labeler(kind, value, before) for labeler in LABELERS.values()]
             return F.array(*votes, *(shape(value).cast("int") for shape in _SHAPES))
 
-        return F.struct(F.lit(number), end - F.length(value), end, bind(F.right(gap, F.lit(CONTEXT_CHARACTERS)), features))
+        before = F.right(gap, F.lit(CONTEXT_CHARACTERS))
+        return F.struct(F.lit(number), end - F.length(value), end, bind(before, features))
 
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))

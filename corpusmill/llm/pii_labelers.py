@@ -23,7 +23,7 @@ GIVEN_NAMES = (
     "rachel richard robert sandra sara sarah sofia sophie stefan stephen steven susan thomas william wolfgang"
 ).split()
 # Words after which a number or code names a thing and not a person.
-TECHNICAL_CUES = "build|checksum|commit|digest|hash|invoice|isbn|md5|order|release|revision|serial|sha1|sha256|sku|version"
+TECHNICAL_CUES = "build|checksum|commit|digest|hash|invoice|isbn|md5|order|release|revision|serial|sha1|sha256|version"
 
 
 def matches(pattern: str) -> Check:
@@ -107,7 +107,8 @@ KINDS = (
         0.7, _PHONE_CUES, lambda value: F.length(_digits(value)).between(8, 15), certain=True,
     ),
     Kind(
-        "account", _NUMBER, r"(?<![\w.+-])(?:[0-9]{4}(?:[\x20-]?[0-9]{4}){3}|3[47][0-9]{2}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5})\b",
+        "account", _NUMBER,
+        r"(?<![\w.+-])(?:[0-9]{4}(?:[\x20-]?[0-9]{4}){3}|3[47][0-9]{2}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5})\b",
         0.6, _CARD_CUES,
     ),
     Kind(

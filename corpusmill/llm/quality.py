@@ -70,7 +70,8 @@ def fit_quality_model(
     sample = F.broadcast(known.orderBy("lot", "key").limit(max_documents))
     examples = docs.select(F.col(key).alias("key"), readable(text).alias("text")).join(sample, "key")
     lines = examples.mapInArrow(_labelled_lines, "lot long, line long, good boolean, features array<float>")
-    table = materialize(lines, "lines").dropDuplicates(["lot", "line"]).orderBy("lot", "line").limit(max_lines).toArrow()
+    distinct = materialize(lines, "lines").dropDuplicates(["lot", "line"])
+    table = distinct.orderBy("lot", "line").limit(max_lines).toArrow()
     weights = np.zeros((_N_FEATURES, 3))
     if len(table):
         chains = owners_of(run_bounds(table["lot"].to_numpy())) // 2

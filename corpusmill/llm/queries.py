@@ -91,7 +91,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     return docs.select("doc_id", evaluated_once(fit_pii_model(docs).spans("text")).alias("spans")).select(
         "doc_id",

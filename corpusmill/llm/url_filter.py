@@ -137,7 +137,8 @@ def _shrink(groups: DataFrame) -> DataFrame:
     strength = DEFAULT_STRENGTH
     if n_groups > 1:
         strength = min(max(possible / observed - 1, MIN_STRENGTH), MAX_STRENGTH) if observed > 0 else MAX_STRENGTH
-    return groups.withColumns({"bad_rate": (F.col("n_bad") + strength * prior) / (n + strength), "evidence": n + strength})
+    evidence = n + strength
+    return groups.withColumns({"bad_rate": (F.col("n_bad") + strength * prior) / evidence, "evidence": evidence})
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from corpusmill.sources.tables import read_table
 from tests.llm.samples import ODD_TEXTS, documents, made_up_words
 from tests.support import evaluate, tuples, write_table
 
-LABELLED = [("en", "The cat sat, on the mat."), ("en", "that hat"), ("de", "Der Hund läuft über den Hof"), ("ru", "кот спит")]
+LABELLED = [
+    ("en", "The cat sat, on the mat."), ("en", "that hat"), ("de", "Der Hund läuft über den Hof"), ("ru", "кот спит")
+]
 
 
 def grams(text):
@@ -29,7 +31,9 @@ def plain_naive_bayes(text):
     known = set().union(*counts.values())
     scores = {
         lang: sum(other == lang for other, _ in LABELLED)
-        * math.prod(((own[g] + 0.1) / (own.total() + 0.1 * len(known))) ** n for g, n in grams(text).items() if g in known)
+        * math.prod(
+            ((own[g] + 0.1) / (own.total() + 0.1 * len(known))) ** n for g, n in grams(text).items() if g in known
+        )
         for lang, own in counts.items()
     }
     best = max(scores, key=scores.get)
@@ -55,7 +59,9 @@ def test_language_of_odd_texts_ties_and_untrained_models(spark):
 
 
 def test_languages_of_held_out_documents(spark, large_tables):
-    rows = languages(spark, large_tables).join(read_table(spark, large_tables, "documents").drop("text"), "doc_id").collect()
+    rows = languages(spark, large_tables).join(
+        read_table(spark, large_tables, "documents").drop("text"), "doc_id"
+    ).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(right) >= 0.98 * len(right)
@@ -74,7 +80,9 @@ def test_held_out_labels_change_no_prediction(spark, small_tables, tmp_path):
         return zlib.crc32(str(row.doc_id).encode()) % n
 
     docs, labels = (read_table(spark, small_tables, name).collect() for name in ("documents", "labels"))
-    write_table(tmp_path, "documents", [(*row[:2], "xx" if fold(row, 4) == 2 else row.lang, None, None) for row in docs])
+    write_table(
+        tmp_path, "documents", [(*row[:2], "xx" if fold(row, 4) == 2 else row.lang, None, None) for row in docs]
+    )
     write_table(tmp_path, "labels", [(row.doc_id, row.quality ^ (fold(row, 3) == 1), None) for row in labels])
     for query in (languages, quality_scores):
         assert tuples(query(spark, str(tmp_path))) == tuples(query(spark, small_tables))
@@ -89,7 +97,9 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark):
 
     texts = ["\n".join(line(i % 2, rng.randint(3, 40)) for _ in range(4)) for i in range(200)]
     labels = [(i, i % 2) for i in range(200)] + [(0, 0), (1, None), (None, 1), (200, 1), (999, 0)]
-    model = fit_quality_model(documents(spark, texts + ODD_TEXTS), small_frame(spark, labels, "doc_id long, quality int"))
+    model = fit_quality_model(
+        documents(spark, texts + ODD_TEXTS), small_frame(spark, labels, "doc_id long, quality int")
+    )
     lines = [line(True, 30), line(True), line(False), line(False), line(True)]
     long_text = "\n".join(line(i < 500) for i in range(5_000))
     mixed, mostly_bad, *odd = evaluate(spark, model.assess, ["\n".join(lines), long_text, *ODD_TEXTS])

@@ -48,7 +48,9 @@ def test_verbatim_reformatted_and_edited_items_are_found_in_every_shard(spark, m
 
     verbatim = [planted([f"“{word.upper()},”\n" for word in words]) for words in items]
     changed = [planted([*words[:15], "changed", *words[16:]]) for words in items[2:]]
-    clean = [planted(rng.sample(words, len(words))) for words in items[2:]] + [planted(words[:12]) for words in items[2:]]
+    clean = [
+        planted(rng.sample(words, len(words))) for words in items[2:]
+    ] + [planted(words[:12]) for words in items[2:]]
     huge = " ".join(made_up_words(rng, 300_000) + items[1])
     found = find(spark, [*verbatim, *changed, *clean, huge], [(i, " ".join(words)) for i, words in enumerate(items)])
     assert found[:63] == [[(i, 1.0, 7, 7 + len(words))] for i, words in enumerate(items)]

@@ -16,7 +16,9 @@ from tests.support import tuples, write_table
 def test_descent_finds_neighbours_and_search_reaches_its_recall(spark):
     rng = np.random.default_rng(0)
     spread, centre = rng.normal(size=(1_400, 12)), rng.normal(size=12)
-    points = np.vstack([spread, centre + 0.01 * rng.normal(size=(600, 12)), np.tile(spread[0], (1_000, 1))]).astype(np.float32)
+    points = np.vstack(
+        [spread, centre + 0.01 * rng.normal(size=(600, 12)), np.tile(spread[0], (1_000, 1))]
+    ).astype(np.float32)
     rows = [(7 * i, point.tolist(), "extra") for i, point in enumerate(points)]
     vectors = small_frame(spark, rows, "vec_id long, embedding array<float>, node string")
     graph = build_graph(vectors, degree=12)
@@ -29,7 +31,9 @@ def test_descent_finds_neighbours_and_search_reaches_its_recall(spark):
     assert np.mean([np.isin(np.argsort(distances(row.node)[:2_000])[1:11], row.others) for row in circles]) >= 0.9
 
     answers = defaultdict(list)
-    for query, rank, neighbour, distance in sorted(tuples(search_graph(graph, vectors.where("vec_id % 20 = 0"), beam=24))):
+    for query, rank, neighbour, distance in sorted(
+        tuples(search_graph(graph, vectors.where("vec_id % 20 = 0"), beam=24))
+    ):
         assert distance == pytest.approx(distances(query // 7)[neighbour // 7], rel=1e-12)
         answers[query // 7].append(neighbour // 7)
         assert rank == len(answers[query // 7])
@@ -40,7 +44,10 @@ def test_descent_finds_neighbours_and_search_reaches_its_recall(spark):
 
 def test_unusable_vectors_ties_repeats_and_fewer_candidates_than_wanted(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
-    rows = [(0, [1.0, 1.0]), (5, [1.0, 2.0]), (5, [1.0, 2.0]), (3, [2.0, 1.0]), (100, [1.0, 1.0]), (9, [4.0, 5.0]), (None, [1.0, 1.5])]
+    rows = [
+        (0, [1.0, 1.0]), (5, [1.0, 2.0]), (5, [1.0, 2.0]), (3, [2.0, 1.0]), (100, [1.0, 1.0]), (9, [4.0, 5.0]),
+        (None, [1.0, 1.5]),
+    ]
     rows += [(200 + 100 * i, vector) for i, vector in enumerate(unusable)]
     write_table(tmp_path, "embeddings", [(*row, None) for row in rows])
     assert sorted(tuples(nearest_vectors(spark, str(tmp_path)))) == [

@@ -32,9 +32,13 @@ def made_up_page(rng, layout):
         return " ".join(made_up_words(rng, rng.randint(low, high)))
 
     blocks = [("<h1>{}</h1>", sentence(2, 8))] + [("<p>{}</p>", sentence(15, 80)) for _ in range(rng.randint(1, 8))]
-    extras = ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>", "<table><tr><td>{}</table>", "<div>{}</div>"]
+    extras = [
+        "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>", "<table><tr><td>{}</table>", "<div>{}</div>"
+    ]
     blocks += [(form, sentence(1, 8)) for form in rng.sample(extras, rng.randint(0, 5))]
-    comments = "".join(f'<article class="comment"><p>{sentence(10, 60)}</p></article>' for _ in range(rng.randint(0, 40)))
+    comments = "".join(
+        f'<article class="comment"><p>{sentence(10, 60)}</p></article>' for _ in range(rng.randint(0, 40))
+    )
     page = layout.format(
         story="".join(form.format(text) for form, text in blocks),
         short=sentence(2, 7),
@@ -53,7 +57,9 @@ def model(spark, large_tables):
 def test_query_returns_the_article_of_every_page(spark, small_tables):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks))
+        )
 
     pages = read_table(spark, small_tables, "pages").collect()
     expected = {(page.page_id, page.url, article(page.html), len(article(page.html))) for page in pages}
@@ -72,8 +78,12 @@ def test_odd_and_broken_markup(spark, model):
         "": "",
         "<nav><a href=/>Home</a></nav><footer>Only a footer</footer>": "",
         "no markup, 1 < 2": "no markup, 1 < 2",
-        "<article><p> a&amp;b &#x1F600;&nbsp;\n in<b>line</b><br>x<!-- no --><![odd]></p><p> </p><p>y": "a&b 😀 inline x\ny",
-        '<article><script>"</p>"</script><p>one <span class="ad">buy</span>two <a href=/>link</a></p>tail</article>': "one two link\ntail",
+        "<article><p> a&amp;b &#x1F600;&nbsp;\n in<b>line</b><br>x<!-- no --><![odd]></p><p> </p><p>y": (
+            "a&b 😀 inline x\ny"
+        ),
+        '<article><script>"</p>"</script><p>one <span class="ad">buy</span>two <a href=/>link</a></p>tail</article>': (
+            "one two link\ntail"
+        ),
         "<article><header><h1>Title</h1></header><p>Text</p><p>Text</p></article>": "Title\nText\nText",
         "<article>" + "<div>" * 5_000 + "<p>deep</p>" + "</i>" * 5_000: "deep",
         "<article>" + "<p>many words here" * 30_000: "\n".join(["many words here"] * 30_000),
@@ -92,4 +102,6 @@ def test_labelled_pages_overrule_the_prior(spark):
     schema, (unseen, text) = "html string, main_text string", page(99)
     labelled = small_frame(spark, [*map(page, range(60)), page(0), (None, ""), ("<p>x", None)], schema)
     assert evaluate(spark, fit_content_model(labelled, main_text="main_text").main_text, [unseen]) == [text]
-    assert evaluate(spark, fit_content_model(small_frame(spark, [], schema)).main_text, [unseen]) == text.split("\n")[:1]
+    assert evaluate(
+        spark, fit_content_model(small_frame(spark, [], schema)).main_text, [unseen]
+    ) == text.split("\n")[:1]

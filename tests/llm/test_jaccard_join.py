@@ -91,7 +91,9 @@ def test_other_widths_and_thresholds_without_link_counts(spark):
 def test_a_large_group_of_close_copies_is_linked_without_comparisons(spark, monkeypatch):
     rng = random.Random(3)
     base, compared, compare = made_up_words(rng, 400), [], join_module._compared_links
-    monkeypatch.setattr(join_module, "_compared_links", lambda *args: compared.append(args[0].count()) or compare(*args))
+    monkeypatch.setattr(
+        join_module, "_compared_links", lambda *args: compared.append(args[0].count()) or compare(*args)
+    )
     found = jaccard_join(documents(spark, [" ".join(edited(rng, base, 2)) for _ in range(1_500)]))
     assert tuples(found.select("component_id", "n_links").distinct()) == [(0, 1_499)]
     assert compared == [0]
@@ -100,7 +102,9 @@ def test_a_large_group_of_close_copies_is_linked_without_comparisons(spark, monk
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     exactly_similar = ["a b c d e f g h", "a b c d e f g"]
     ids = [9, 7, 7, -2**63, 3, 3, None, None, 4, 5]
-    docs = documents(spark, [*exactly_similar, "a b c d e f g", "other", "short", "the longer text", "x", "x", None, ""], ids)
+    docs = documents(
+        spark, [*exactly_similar, "a b c d e f g", "other", "short", "the longer text", "x", "x", None, ""], ids
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(tuples(kept.select("doc_id", "text"))) == Counter(

@@ -16,7 +16,9 @@ NAMES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["ge
 
 def named_places(text):
     words = re.findall(WORD, (text or "").encode().lower().decode())
-    places = [(i, label) for i in range(len(words)) for label, name in NAMES.items() if words[i : i + len(name)] == name]
+    places = [
+        (i, label) for i in range(len(words)) for label, name in NAMES.items() if words[i : i + len(name)] == name
+    ]
     starts = [start for start, _ in places]
     labels = ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
@@ -25,8 +27,13 @@ def named_places(text):
 def test_names_are_found_wherever_a_plain_search_finds_them(spark, tmp_path):
     rng = random.Random(1)
     parts = ["MIT", "mit", "License", "license", "Apache", "general", "PUBLIC", "licenses", "é", "mİt", "2"]
-    texts = ["".join(word + rng.choice([" ", "\n", "_", ", ", "", "\u00a0"]) for word in rng.choices(parts, k=60)) for _ in range(150)]
-    texts += [*ODD_TEXTS, "mit license", "license", "MIT license " * 3_000, "word " * 200_000 + "General Public License"]
+    texts = [
+        "".join(word + rng.choice([" ", "\n", "_", ", ", "", "\u00a0"]) for word in rng.choices(parts, k=60))
+        for _ in range(150)
+    ]
+    texts += [
+        *ODD_TEXTS, "mit license", "license", "MIT license " * 3_000, "word " * 200_000 + "General Public License"
+    ]
     write_table(tmp_path, "documents", [(i, text, None, None, None) for i, text in enumerate(texts)])
     result = license_mentions(spark, str(tmp_path))
     rows = sorted(tuples(result))
@@ -40,15 +47,25 @@ def test_edited_notices_are_found_across_diagonals_and_shuffled_ones_are_not(spa
     notice = next(template.text for template in NOTICES if template.label == "isc").replace("/", " ").split()
     changed = notice[:8] + ["two", "insertions"] + notice[8:20] + notice[21:]
     reordered = notice[22:] + notice[11:22] + notice[:11]
-    texts = [" ".join(made_up_words(rng, 10) + words + made_up_words(rng, 5)) for words in (notice, changed, reordered, notice[:9])]
-    found = {row.doc_id: [(s.label, s.start, s.end, s.similarity) for s in row.spans] for row in scan_licenses(documents(spark, texts)).collect()}
+    texts = [
+        " ".join(made_up_words(rng, 10) + words + made_up_words(rng, 5))
+        for words in (notice, changed, reordered, notice[:9])
+    ]
+    found = {
+        row.doc_id: [(s.label, s.start, s.end, s.similarity) for s in row.spans]
+        for row in scan_licenses(documents(spark, texts)).collect()
+    }
     n = len(notice)
-    assert found == {0: [("isc", 10, 10 + n, 1.0)], 1: [("isc", 10, 11 + n, pytest.approx(1 - 3 / (n + 1)))], 2: [], 3: []}
+    assert found == {
+        0: [("isc", 10, 10 + n, 1.0)], 1: [("isc", 10, 11 + n, pytest.approx(1 - 3 / (n + 1)))], 2: [], 3: []
+    }
 
 
 def test_repeated_rows_null_keys_empty_tables_and_unusable_templates(spark):
     docs = documents(spark, ["under CC BY-NC 4.0"] * 2 + ["All rights reserved."], [1, 1, None])
-    assert tuples(scan_licenses(docs).select("doc_id", "n_words", "spans.label")) == [(1, 6, ["cc-by-nc"]), (None, 3, ["reserved"])]
+    assert tuples(
+        scan_licenses(docs).select("doc_id", "n_words", "spans.label")
+    ) == [(1, 6, ["cc-by-nc"]), (None, 3, ["reserved"])]
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         scan_licenses(docs, templates=[Template("short", "copyleft")])

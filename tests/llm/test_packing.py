@@ -46,8 +46,13 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, name):
     monkeypatch.setattr("corpusmill.llm.tokenizing.SLICE_BYTES", 2_000)
     monkeypatch.setattr("corpusmill.llm.tokenizing.MAX_REMEMBERED_BYTES", 3_000)
     rng, file = random.Random(0), default_tokenizer().replace("byte_bpe_50k.json", name)
-    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u0085", "\u3000", "word", "é", "中", "😀", "'s", "'", "12", ".", "<|endoftext|>", "\x1c"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(1_500)] + ODD_TEXTS + ["a b " * 40_000, " a" * 15]
+    parts = [
+        " ", " ", " ", "\n", "\t", "\u00a0", "\u0085", "\u3000", "word", "é", "中", "😀", "'s", "'", "12", ".",
+        "<|endoftext|>", "\x1c",
+    ]
+    texts = [
+        "".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(1_500)
+    ] + ODD_TEXTS + ["a b " * 40_000, " a" * 15]
     ids = [None, 1, *range(1, len(texts) - 1)]
     found = tuples(token_pieces(documents(spark, texts, ids), file, 2, 16))
     assert sorted(found, key=repr) == sorted(plain_pieces(zip(ids, texts), file, 16), key=repr)

@@ -40,7 +40,10 @@ def plain_spans(text):
 
 def test_certain_kinds_equal_the_plain_patterns(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["a@b.c", "_", "@", ".", ".", "1.2", "255", "256", "007", "4111 1111", "-1111-1111", "+", "+49 (30)", " ", "é😀", "\n", "0"]
+    parts = [
+        "a@b.c", "_", "@", ".", ".", "1.2", "255", "256", "007", "4111 1111", "-1111-1111", "+", "+49 (30)", " ",
+        "é😀", "\n", "0",
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(1_500)]
     texts += [*ODD_TEXTS, "1 " * 50_000, "x@" + "a." * 2_000 + "b", "x@y.zz 10.0.0.1, " * 3_000, "4111 1111-1111-1111"]
     write_table(tmp_path, "documents", [(i, text, None, None, None) for i, text in enumerate(texts)])
@@ -58,7 +61,9 @@ def test_votes_decide_the_other_kinds_and_masking_leaves_the_rest_alone(spark):
     cases = {
         "\ufeff😀 Write to jo@example.org, é or +1 (555) 010-9999!": "\ufeff😀 Write to [EMAIL], é or [PHONE]!",
         "Dear Maria Quill, meet Dr. Zorba Vantz in New York.": "Dear [NAME], meet Dr. [NAME] in New York.",
-        'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9" and password=hunter2hunter2': 'token = "[SECRET]" and password=[SECRET]',
+        'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9" and password=hunter2hunter2': (
+            'token = "[SECRET]" and password=[SECRET]'
+        ),
         "SSN 123-45-6789, call 555-010-9999": "SSN [NATIONAL_ID], call [LOCAL_PHONE]",
         "pay DE89 3704 0044 0532 0130 00 or 1234567812345678": "pay [IBAN] or [ACCOUNT]",
         "jo [at] example [dot] org": "[SPELLED_EMAIL]",

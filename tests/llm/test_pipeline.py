@@ -28,14 +28,18 @@ def test_stages_remove_and_mask_what_was_planted(spark, tmp_path):
     write_table(tmp_path, "documents", rows + rows[:2])
     write_table(tmp_path, "benchmark", [(0, item)])
 
-    docs = read_table(spark, str(tmp_path), "documents").selectExpr("*", *(f"1 AS {name}" for name in (*CLASHING_COLUMNS, "masked")))
+    docs = read_table(spark, str(tmp_path), "documents").selectExpr(
+        "*", *(f"1 AS {name}" for name in (*CLASHING_COLUMNS, "masked"))
+    )
     columns, left = docs.dtypes, set(clean | planted)
     for (name, stage), removed in zip(corpus_pipeline.STAGES, [{20, 21, 22}, {30, 31}, {40}, set()]):
         docs, left = materialize(stage(spark, docs, str(tmp_path)), name), left - removed
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == left
 
     expected = clean | {50: "write to [EMAIL] today"}
-    assert sorted((row.doc_id, row.text, row.n_chars) for row in docs.collect()) == [(i, t, len(t)) for i, t in expected.items()]
+    assert sorted(
+        (row.doc_id, row.text, row.n_chars) for row in docs.collect()
+    ) == [(i, t, len(t)) for i, t in expected.items()]
     pieces = sorted(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect())
     tokenizer = Tokenizer.from_file(default_tokenizer())
     for doc_id, text in expected.items():

@@ -10,7 +10,10 @@ from corpusmill.llm.random_field import Forest, fit_weights
 
 @pytest.mark.parametrize(
     "forest",
-    [Forest.of_chains(np.array([0, 1, 2, 3, 0, 0, 1])), Forest(np.array([-1, 0, 0, 1, 1, -1, 4]), np.array([0, 1, 1, 2, 2, 0, 3]))],
+    [
+        Forest.of_chains(np.array([0, 1, 2, 3, 0, 0, 1])),
+        Forest(np.array([-1, 0, 0, 1, 1, -1, 4]), np.array([0, 1, 1, 2, 2, 0, 3])),
+    ],
 )
 def test_marginals_and_partition_function_equal_enumeration(forest):
     potentials = np.random.default_rng(0).normal(0, 2, (7, 3))

@@ -35,7 +35,9 @@ def test_hosts_inherit_from_their_domain_until_they_have_evidence(spark, as_if_h
     outcomes |= {"honest.spam.co.uk": [False] * 60, "allowed.spam.co.uk": [True] * 20, "10.0.0.1": [None]}
     rows = [(None, f"http://{host}/", bad, "extra") for host, pages in outcomes.items() for bad in pages]
     pages = small_frame(spark, rows, "page_id long, url string, bad boolean, host string")
-    rules = [("allowed.spam.co.uk", "/", "allow"), ("10.0.0.1", "", "allow"), ("10.0.0.1", "", "block"), (None, "/", "block")]
+    rules = [
+        ("allowed.spam.co.uk", "/", "allow"), ("10.0.0.1", "", "allow"), ("10.0.0.1", "", "block"), (None, "/", "block")
+    ]
     result = filter_urls(pages, F.col("bad"), small_frame(spark, rules, RULE_SCHEMA)).collect()
     assert len(result) == len(rows)
     blocked = {row.host for row in result if row.verdict == "block"}
@@ -46,7 +48,10 @@ def test_hosts_inherit_from_their_domain_until_they_have_evidence(spark, as_if_h
 
 def test_shrinkage_estimates_rates_better_than_counting(spark):
     rng = np.random.default_rng(0)
-    truth = {f"h{h}.d{d}.org": rate for d, mean in enumerate(rng.beta(2, 3, 40)) for h, rate in enumerate(rng.beta(20 * mean, 20 * (1 - mean), 15))}
+    truth = {
+        f"h{h}.d{d}.org": rate
+        for d, mean in enumerate(rng.beta(2, 3, 40)) for h, rate in enumerate(rng.beta(20 * mean, 20 * (1 - mean), 15))
+    }
     rows = [(host, bool(bad)) for host, rate in truth.items() for bad in rng.random(6) < rate]
     found = host_reputation(small_frame(spark, rows, "host string, bad boolean")).collect()
     shrunk = np.mean([(row.bad_rate - truth[row.host]) ** 2 for row in found])
@@ -56,7 +61,10 @@ def test_shrinkage_estimates_rates_better_than_counting(spark):
 
 
 def test_spam_outcomes_and_an_empty_table(spark, tmp_path):
-    pages = ["<p>A plain page.</p><script>casino</script>", "<p>Online CASINO</p>", "<p>" + "buy " * 9, "a$$$ b###", "<br>", None]
+    pages = [
+        "<p>A plain page.</p><script>casino</script>", "<p>Online CASINO</p>", "<p>" + "buy " * 9, "a$$$ b###",
+        "<br>", None,
+    ]
     assert evaluate(spark, looks_like_spam, pages) == [False, True, True, True, None, None]
     write_table(tmp_path, "pages", [])
     assert url_verdicts(spark, str(tmp_path)).isEmpty()
