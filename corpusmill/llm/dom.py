@@ -14,7 +14,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNREAD_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | {"blockquote", "p", "pre"}
 # The open elements that the start of another ends, where end tags may be left out.
 ENDED_BY = {
     "li": {"li"},
@@ -92,7 +93,7 @@ class _OutlineBuilder(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         visible = visible and tag not in UNREAD_TAGS and not (given and _is_hidden(given))
         words = _name_words(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
-        boilerplate = tag in BOILERPLATE_TAGS or not words.isdisjoint(BOILERPLATE_WORDS)
+        boilerplate = tag in BOILERPLATE_TAGS or (tag not in HEADING_TAGS and not words.isdisjoint(BOILERPLATE_WORDS))
         if visible and (is_block or (boilerplate and not self._n_open["pre"] and not self._n_open["code"])):
             landmark = not LANDMARK_TAGS.isdisjoint([tag, given.get("role")]) or given.get("itemprop") == "articleBody"
             named_content = not words.isdisjoint(CONTENT_WORDS)

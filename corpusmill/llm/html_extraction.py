@@ -19,8 +19,9 @@ from corpusmill.llm.dom import PROSE_TAGS, Node, outline
 from corpusmill.llm.random_field import Forest, fit_weights
 from corpusmill.llm.words import readable, text_slices
 
-# The prior mean of each feature's weights: the log odds of content below a parent that is none, and below one that is.
+# What each feature adds, untrained, to the log odds of content below a parent that is none, and below one that is.
 PRIOR_ODDS = {
+    "share of the page": (0.0, 0.0),
     "element": (-5.0, 3.0),
     "text run": (-4.0, 6.0),
     "prose element": (1.0, 2.0),
@@ -36,14 +37,13 @@ PRIOR_ODDS = {
     "outside the landmarks": (-9.0, -6.0),
     "in boilerplate": (-16.0, -16.0),
 }
-_PRIOR = np.array([[opens, -stays, 0.0] for opens, stays in PRIOR_ODDS.values()])
-# A node that prefers to be off whatever its parent is must not push that parent to be on.
-_PRIOR[_PRIOR[:, 1] > 0, 1:] -= _PRIOR[_PRIOR[:, 1] > 0, 1:2] * [0.5, 0.5]
+# Text beside a headline counts this many times when the densest element is chosen.
+_HEADLINE_BONUS = 5
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """The weights of the parent-child potentials."""
+    """The learned weights of the parent-child potentials, which correct those that follow from ``PRIOR_ODDS``."""
 
     weights: np.ndarray
 
@@ -69,7 +69,7 @@ class ContentModel:
         features = np.array([row for nodes in trees for row in _Layout(nodes).features()], np.float32)
         parents, depths = np.array([(node.parent, node.depth) for nodes in trees for node in nodes]).T
         forest = Forest(np.where(parents < 0, -1, parents + np.repeat(bounds[:-1], np.diff(bounds))), depths)
-        is_content = forest.marginals(features @ self.weights) >= 0.5
+        is_content = forest.marginals(_prior_potentials(features) + _by_share(features) @ self.weights) >= 0.5
         for nodes, start in zip(trees, bounds):
             kept = (node for node, keep in zip(nodes, is_content[start : start + len(nodes)]) if keep)
             yield "\n".join(_blocks(kept).values())
@@ -81,14 +81,14 @@ def fit_content_model(
     main_text: str | None = None,
     max_pages: int = 2_000,
     max_nodes: int = 200_000,
-    precision: float = 2.0,
+    precision: float = 0.5,
 ) -> ContentModel:
     """Learn from at most ``max_pages`` distinct labelled pages, chosen by hash, and ``max_nodes`` of their nodes.
 
     The column ``main_text`` labels a page with its content blocks, one per line; null is no label. Without such a
     column, the pages that have an ``article`` or ``main`` element label themselves. Every other page is shown with
     its names and landmarks removed, so that the model also learns from layout alone. With no labelled page the
-    prior weights stay.
+    prior odds decide.
     """
     label = F.col(main_text) if main_text else F.lit(None).cast("string")
     examples = pages.select(readable(html).alias("html"), label.alias("main_text"))
@@ -100,10 +100,23 @@ def fit_content_model(
     nodes = materialize(sample.mapInArrow(_labelled_nodes, schema), "nodes")
     table = nodes.orderBy("lot", "node").limit(max_nodes).toArrow()
     if not len(table):
-        return ContentModel(_PRIOR)
+        return ContentModel(np.zeros((len(PRIOR_ODDS), 3)))
     node, parent, depth, content = (table[name].to_numpy() for name in ("node", "parent", "depth", "content"))
     forest = Forest(np.where(parent < 0, -1, np.arange(len(table)) - node + parent), depth)
-    return ContentModel(fit_weights(forest, as_matrix(table["features"]), content, _PRIOR, precision))
+    features = as_matrix(table["features"])
+    return ContentModel(fit_weights(forest, _by_share(features), content, precision, _prior_potentials(features)))
+
+
+def _by_share(features: np.ndarray) -> np.ndarray:
+    """Learned evidence counts by a node's share of the text, so a thousand tiny cells cannot outvote their table."""
+    return features * features[:, :1]
+
+
+def _prior_potentials(features: np.ndarray) -> np.ndarray:
+    """Each node's odds given its parent, normalized so that the mere number of children sways no parent."""
+    opens, stays = (features @ np.array(list(PRIOR_ODDS.values()))).T
+    closes = np.logaddexp(0, opens) - np.logaddexp(0, stays)
+    return np.column_stack([opens, closes, closes + stays])
 
 
 class _Layout:
@@ -122,11 +135,14 @@ class _Layout:
         """For each node, the values in the order of ``PRIOR_ODDS``."""
         nodes, total = self._nodes, max(self._clean[0], 1)
         n_runs = self._totals(node.n_chars > 0 for node in nodes)
-        own_text, around_core, core = self._own_text(), *self._core()
+        own_text = self._own_text()
+        core = self._core(own_text)
+        around_core = set(self._path(core)) - {core}
         has_landmark = any(self._landmarks)
         for i, node in enumerate(nodes):
             is_run, link_density = node.tag == "#text", self._link_chars[i] / max(self.chars[i], 1)
             yield (
+                self.chars[i] / max(self.chars[0], 1),
                 not is_run,
                 is_run,
                 node.tag in PROSE_TAGS,
@@ -176,21 +192,24 @@ class _Layout:
                 own[node.parent] += self._clean[i]
         return own
 
-    def _core(self) -> tuple[set[int], int | None]:
-        """The containers around the lowest one that has most of the unmarked text and all paragraphs near it."""
-        nodes, own = self._nodes, self._own_text()
-        weight = self._totals(
-            clean * (3 if nodes[node.parent].tag in PROSE_TAGS else 1) * (node.tag == "#text")
-            for node, clean in zip(nodes, self._clean)
-        )
-        has_prose = {node.parent for node, clean in zip(nodes, self._clean) if node.tag in PROSE_TAGS and clean}
-        path = []
-        for i, node in enumerate(nodes):
-            if 3 * weight[i] > 2 * weight[0] and node.tag != "#text" and node.tag not in PROSE_TAGS:
-                path.append(i)
-                if i in has_prose and 10 * own[i] > self._clean[i]:
-                    break
-        return set(path[:-1]), path[-1] if path else None
+    def _core(self, own_text: list[int]) -> int:
+        """The lowest element that holds the densest text and its headline or, failing that, most of the page's."""
+        nodes, clean = self._nodes, self._clean
+        headlines = self._totals(node.tag == "h1" and size > 0 for node, size in zip(nodes, clean))
+        titled = {
+            node.parent for node, size in zip(nodes, clean) if node.tag == "h1" and 0 < size < own_text[node.parent]
+        }
+        containers = (i for i, node in enumerate(nodes) if node.tag not in PROSE_TAGS)
+        densest = max(containers, key=lambda i: own_text[i] * (_HEADLINE_BONUS if i in titled else 1))
+        for i in self._path(densest):
+            if headlines[i] or (3 * clean[i] > 2 * clean[0] and not headlines[nodes[i].parent]):
+                return i
+        return 0
+
+    def _path(self, node: int) -> Iterator[int]:
+        while node >= 0:
+            yield node
+            node = self._nodes[node].parent
 
     def _totals(self, values: Iterable[int]) -> list[int]:
         totals = list(map(int, values))

@@ -78,7 +78,7 @@ def fit_quality_model(
         order = np.lexsort((np.random.default_rng(0).random(len(table)) * (chains % 2), chains))
         positions = ranges(0, np.diff(run_bounds(chains)))
         features, good = _in_context(as_matrix(table["features"])[order], positions), table["good"].to_numpy()[order]
-        weights = fit_weights(Forest.of_chains(positions), features, good, weights, precision)
+        weights = fit_weights(Forest.of_chains(positions), features, good, precision)
     return QualityModel(weights.astype(np.float32))
 
 

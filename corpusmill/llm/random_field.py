@@ -50,20 +50,19 @@ class Forest:
 
 
 def fit_weights(
-    forest: Forest, features: np.ndarray, labels: np.ndarray, prior: np.ndarray, precision: float
+    forest: Forest, features: np.ndarray, labels: np.ndarray, precision: float, base: np.ndarray | float = 0.0
 ) -> np.ndarray:
-    """The feature by state weights of highest posterior, under a Gaussian around ``prior``."""
+    """The feature by state weights of highest posterior under a Gaussian prior; they add to ``base`` potentials."""
     above = np.append(labels, False)[forest.parents]
     observed = np.column_stack([~above & labels, above & ~labels, above & labels])
 
-    def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        shift = flat.reshape(prior.shape) - prior
-        potentials = features @ flat.reshape(prior.shape).astype(features.dtype)
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        potentials = base + features @ weights.reshape(-1, 3).astype(features.dtype)
         expected, log_partition = forest.infer(potentials)
-        value = log_partition - potentials.sum(where=observed, dtype=np.float64) + precision / 2 * (shift**2).sum()
-        return value, (features.T @ (expected - observed).astype(features.dtype) + precision * shift).ravel()
+        value = log_partition - potentials.sum(where=observed, dtype=np.float64) + precision / 2 * (weights @ weights)
+        return value, (features.T @ (expected - observed).astype(features.dtype)).ravel() + precision * weights
 
-    return _minimize(loss, prior.ravel()).reshape(prior.shape)
+    return _minimize(loss, np.zeros(3 * features.shape[1])).reshape(-1, 3)
 
 
 def _minimize(

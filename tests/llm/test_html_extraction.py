@@ -24,6 +24,9 @@ LAYOUTS = [
     "{links}<footer>{short}</footer>{comments}</article></form>",
     '<main><article>{story}</article><div><p>{long}</p></div></main><div style="display: none"><p>{long}</p></div>',
     "<nav>{links}</nav>{story}<footer>{short}</footer>",
+    "<article>{story}" + "<aside>{short}</aside>" * 100 + "</article>",
+    "<div>{story}</div><div>{short}</div>" + "<nav>{links}</nav>" * 20,
+    "<div>{links}</div><div><div>{story}</div><div>{unnamed_comments}</div></div><div><p>{short}</p></div>",
 ]
 
 
@@ -44,6 +47,7 @@ def made_up_page(rng, layout):
         short=sentence(2, 7),
         long=sentence(20, 40),
         links="<ul>" + "".join(f'<li><a href="/">{sentence(1, 3)}</a>' for _ in range(rng.randint(3, 30))) + "</ul>",
+        unnamed_comments="".join(f"<div><b>{sentence(1, 2)}</b><p>{sentence(3, 12)}</p></div>" for _ in range(30)),
         comments=f'<section id="comments"><h2>Comments</h2>{comments}</section>',
     )
     return f"<html><head><title>{sentence(2, 5)}</title></head><body>{page}", "\n".join(text for _, text in blocks)
@@ -85,6 +89,10 @@ def test_odd_and_broken_markup(spark, model):
             "one two link\ntail"
         ),
         "<article><header><h1>Title</h1></header><p>Text</p><p>Text</p></article>": "Title\nText\nText",
+        "<div><h1>Title</h1><section><h2>One</h2><p>A long first part</section><section><p>Two</section></div><p>x": (
+            "Title\nOne\nA long first part\nTwo"
+        ),
+        "<article><p>Table<table>" + "<tr><td>1<td>2" * 500: "Table" + "\n1\n2" * 500,
         "<article>" + "<div>" * 5_000 + "<p>deep</p>" + "</i>" * 5_000: "deep",
         "<article>" + "<p>many words here" * 30_000: "\n".join(["many words here"] * 30_000),
     }

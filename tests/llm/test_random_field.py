@@ -29,5 +29,5 @@ def test_fitting_recovers_the_transitions_of_a_markov_chain():
     labels = np.cumsum(rng.random((400, 50)) < [0.5] + [0.1] * 49, axis=1).ravel() % 2 == 1
     positions = np.tile(np.arange(50), 400)
     features = np.column_stack([positions > 0, positions == 0]).astype(float)
-    opens, closes, stays = fit_weights(Forest.of_chains(positions), features, labels, np.zeros((2, 3)), 0.01)[0]
+    opens, closes, stays = fit_weights(Forest.of_chains(positions), features, labels, 0.01)[0]
     assert stays - opens - closes == pytest.approx(2 * np.log(9), abs=0.15)
