@@ -111,7 +111,7 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
 
 
 def _verified_span() -> Column:
-    """The best span that starts on one of the merged diagonals and ends on one, or null if votes are too few."""
+    """The best span that starts and ends on diagonals near the strongest, or null if votes are too few."""
     wording, best, size = F.col("wording"), F.col("best"), F.size("wording")
     offset = F.greatest(best["diagonal"] - best["drift"], F.lit(0))
 
@@ -126,7 +126,8 @@ def _verified_span() -> Column:
         similarity = 1 - distance / F.greatest(size, length)
         return F.struct(similarity.alias("similarity"), start.alias("start"), length.alias("length"))
 
-    found = F.array_max(F.flatten(F.transform("diagonals", lambda a: F.transform("diagonals", lambda b: span(a, b)))))
+    near = F.filter("diagonals", lambda diagonal: F.abs(diagonal - best["diagonal"]) <= best["drift"])
+    found = F.array_max(F.flatten(F.transform(near, lambda first: F.transform(near, lambda last: span(first, last)))))
     # One changed word costs at most the votes of the k-grams that hold it.
     least_votes = size - GRAM_WORDS + 1 - GRAM_WORDS * F.ceil(size * (1 - F.col("min_similarity")))
     described = bind(

@@ -32,7 +32,8 @@ def test_names_are_found_wherever_a_plain_search_finds_them(spark, tmp_path):
         for _ in range(150)
     ]
     texts += [
-        *ODD_TEXTS, "mit license", "license", "MIT license " * 3_000, "word " * 200_000 + "General Public License"
+        *ODD_TEXTS, "mit license", "license", "this software and " * 5_000,
+        "MIT license " * 3_000, "word " * 200_000 + "General Public License"
     ]
     write_table(tmp_path, "documents", [(i, text, None, None, None) for i, text in enumerate(texts)])
     result = license_mentions(spark, str(tmp_path))
