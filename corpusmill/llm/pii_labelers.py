@@ -108,7 +108,7 @@ KINDS = (
     ),
     Kind(
         "account", _NUMBER,
-        r"(?<![\w.+-])(?:[0-9]{4}(?:[\x20-]?[0-9]{4}){3}|3[47][0-9]{2}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5})\b",
+        r"(?<![\w.+-])(?<![A-Z]{2}[0-9]{2}\x20)(?:[0-9]{4}(?:[\x20-]?[0-9]{4}){3}|3[47][0-9]{13})\b",
         0.6, _CARD_CUES,
     ),
     Kind(
