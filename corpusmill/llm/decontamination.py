@@ -9,6 +9,7 @@ weighted shingle overlap. The documents are never shuffled.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.core.joins import salted_join
 from corpusmill.core.ragged import bounds_of, flatten, nest, owners_of, ranges, row_sums, run_bounds, slices
+from corpusmill.core.rows import unnest
 from corpusmill.core.scratch import materialize
 from corpusmill.llm.words import NOT_ALPHANUMERIC, Words, mix, readable, text_slices
 
@@ -46,21 +48,32 @@ class LeakFinder:
     width: int = 5
     threshold: float = 0.75
 
-    def leaks(self, text: Column | str, benchmark: DataFrame) -> Column:
-        """For a text, the best passage of each item of ``(item_id, text)`` that it holds, in the order of the ids.
+    def find(self, docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """``(key, item_id, similarity, first_word, end_word)`` for each row and each item that it holds.
 
-        An entry has ``item_id``, ``similarity``, ``first_word`` and ``end_word`` (exclusive); of equally good
-        passages the first counts. Null and empty texts hold nothing, and such items, or those without an id, are
-        held by nothing. An item with fewer words than a shingle matches only a text of just those words. Repeated
-        items count once. The benchmark is sent to the tasks in shards of about ``MAX_SHARD_WORDS`` words.
+        ``benchmark`` is ``(item_id, text)``. The best passage is reported, the first on a tie, with ``end_word``
+        exclusive. Each row is judged by itself, whatever its key, and other columns are ignored.
+
+        Null and empty texts hold nothing, and such items, or those without an id, are held by nothing. An item
+        with fewer words than a shingle matches only a text of just those words. Repeated items count once.
         """
+        per_shard = [unnest(docs, [key], scan(readable(text)), "leak") for scan in self._scanners(benchmark)]
+        return reduce(DataFrame.union, per_shard).select(key, "leak.*")
+
+    def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+        """The rows of ``docs`` in which :meth:`find` finds nothing."""
+        for number, scan in enumerate(self._scanners(benchmark)):
+            # Storing keeps Spark from loading several shards into one task.
+            docs = (materialize(docs, "clean") if number else docs).where(F.size(scan(readable(text))) == 0)
+        return docs
+
+    def _scanners(self, benchmark: DataFrame) -> Iterator[Callable[[Column], Column]]:
+        """A function from a text to its leaks for each shard of about ``MAX_SHARD_WORDS`` words, which is broadcast."""
         items = materialize(self._weigh(benchmark), "items")
-        n_shards = math.ceil((items.agg(F.sum(F.size("weights") + self.width)).first()[0] or 0) / MAX_SHARD_WORDS)
+        n_shards = math.ceil((items.agg(F.sum(F.size("weights") + self.width)).first()[0] or 1) / MAX_SHARD_WORDS)
         shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-        context = benchmark.sparkSession.sparkContext
-        shards = [context.broadcast(items.where(shard == number).toArrow()) for number in range(n_shards)]
-        found = [self._scanner(shard)(readable(text)) for shard in shards]
-        return F.sort_array(F.concat(F.array().cast(_LEAKS), *found))
+        for number in range(n_shards):
+            yield self._scanner(benchmark.sparkSession.sparkContext.broadcast(items.where(shard == number).toArrow()))
 
     def _weigh(self, benchmark: DataFrame) -> DataFrame:
         """``(item_id, text, shingles, weights)``; a shingle weighs one over the number of texts that have it."""

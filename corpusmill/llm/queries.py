@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.core.rows import small_frame, unnest
+from corpusmill.core.rows import small_frame
 from corpusmill.functions.arrays import evaluated_once, sorted_set
 from corpusmill.llm.decontamination import LeakFinder
 from corpusmill.llm.graph_search import search_graph
@@ -61,10 +61,7 @@ def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A row for each document and benchmark item that it holds, with the passage; clean documents have none."""
-    leaks = LeakFinder().leaks("text", read_table(spark, sf_dir, "benchmark"))
-    return unnest(_documents(spark, sf_dir).select("doc_id", leaks.alias("leaks")), ["doc_id"], "leaks", "leak").select(
-        "doc_id", "leak.*"
-    )
+    return LeakFinder().find(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,8 +15,11 @@ from tests.llm.samples import ODD_TEXTS, documents, made_up_words
 
 
 def find(spark, texts, items):
-    leaks = LeakFinder().leaks("text", small_frame(spark, items, SCHEMAS["benchmark"]))
-    return [[*map(tuple, found)] for _, found in sorted(documents(spark, texts).select("doc_id", leaks).collect())]
+    found = [[] for _ in texts]
+    leaks = LeakFinder().find(documents(spark, texts), small_frame(spark, items, SCHEMAS["benchmark"]))
+    for row in sorted(leaks.collect()):
+        found[row.doc_id].append(row[1:])
+    return found
 
 
 @pytest.mark.parametrize("radius", [0, 3, 6, 9, 11])
@@ -66,6 +69,13 @@ def test_an_instruction_that_all_items_share_is_no_leak(spark):
     assert find(spark, [f"{instruction} and some other words here", items[4][1]], items) == [[], [(4, 1.0, 0, 45)]]
 
 
+def test_rows_are_dropped_for_an_item_of_any_shard(spark, monkeypatch):
+    monkeypatch.setattr("corpusmill.llm.decontamination.MAX_SHARD_WORDS", 60)
+    texts = [" ".join(made_up_words(random.Random(seed), 20)) for seed in range(9)]
+    docs, items = documents(spark, [*texts, None]), small_frame(spark, [*enumerate(texts[:8])], SCHEMAS["benchmark"])
+    assert sorted(LeakFinder().drop_contaminated(docs, items).collect()) == sorted(docs.where("doc_id >= 8").collect())
+
+
 def test_odd_texts_and_items(spark):
     item = "one two three four five six"
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, "?!"), (5, "Yes")]
