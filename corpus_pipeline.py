@@ -40,7 +40,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds an item of the ``benchmark`` table; null and empty texts stay."""
-    return docs.where(F.size(LeakFinder().leaks("text", read_table(spark, sf_dir, "benchmark"))) == 0)
+    return LeakFinder().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
