@@ -5,19 +5,24 @@ stage before it kept. All but the last return the columns they were given. Each
 session's shared folder and read again, so a lost executor costs part of one stage at most.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.runtime import get_session
 from corpusmill.core.scratch import materialize
 from corpusmill.functions.arrays import evaluated_once
 from corpusmill.llm.decontamination import LeakFinder
 from corpusmill.llm.jaccard_join import drop_near_duplicates
 from corpusmill.llm.language_id import fit_language_model
-from corpusmill.llm.packing import pack_pieces
+from corpusmill.llm.packing import assemble_sequences, pack_pieces
 from corpusmill.llm.pii import fit_pii_model
 from corpusmill.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, default_tokenizer
 from corpusmill.llm.tokenizing import token_pieces
 from corpusmill.sources.tables import read_table
+from corpusmill.sources.versions import publish
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -76,3 +81,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the training ``sequences``, and the ``pieces`` that say where each document lies in them."""
+    parser = argparse.ArgumentParser(description="Clean, tokenize and pack a table of documents.")
+    parser.add_argument("--tables", required=True)
+    parser.add_argument("--output", required=True)
+    options = parser.parse_args(argv)
+    spark = get_session("corpus pipeline")
+    placed = run(spark, options.tables)
+    with publish(spark, options.output) as folder:
+        assemble_sequences(placed).write.parquet(f"{folder}/sequences")
+        placed.drop("ids").write.parquet(f"{folder}/pieces")
+    print(folder)
+
+
+if __name__ == "__main__":
+    main()
