@@ -7,8 +7,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpusmill.core.scratch import materialize
+from corpusmill.llm.__main__ import main
 from corpusmill.llm.queries import default_tokenizer
 from corpusmill.sources.tables import read_table
+from corpusmill.sources.versions import published
 from tests.llm.samples import CLASHING_COLUMNS, made_up_words
 from tests.support import write_table
 
@@ -50,4 +52,12 @@ def test_stages_remove_and_mask_what_was_planted(spark, tmp_path):
 def test_empty_tables_pass_through(spark, tmp_path):
     write_table(tmp_path, "documents", [])
     write_table(tmp_path, "benchmark", [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main([f"--tables={tmp_path}", f"--output={tmp_path}/out"])
+    for name in ("sequences", "pieces"):
+        assert spark.read.parquet(f"{published(spark, f'{tmp_path}/out')}/{name}").isEmpty()
+
+
+def test_a_single_query_runs_from_the_command_line(spark, tmp_path):
+    write_table(tmp_path, "documents", [(0, "Under the MIT License", None, None, None)])
+    main(["--name=license_mentions", f"--tables={tmp_path}", f"--output={tmp_path}/out"])
+    assert spark.read.parquet(published(spark, f"{tmp_path}/out")).first().labels == "mit"
