@@ -1,8 +1,8 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import json
-from collections.abc import Iterator
-from itertools import chain
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from corpusmill.core.ragged import bounds_of, flatten, nest, pack, ranges, slices, unpack
+from corpusmill.core.ragged import bounds_of, flatten, nest, pack, ranges, unpack
 from corpusmill.llm.words import readable, text_slices
 
-SLICE_BYTES = 4 << 20
-MAX_REMEMBERED_BYTES = 16 << 20
-_ENCODED_BYTES_AT_ONCE = 1 << 17
+SLICE_BYTES = 2 << 20
+MAX_REMEMBERED_BYTES = 8 << 20
+
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def token_pieces(
@@ -30,16 +32,18 @@ def token_pieces(
 
     A null text is empty. Each row is a document, also if its key is null or repeated; other columns are ignored.
     """
-    description = Path(tokenizer_file).read_text(encoding="utf-8")
-    model, by_words = docs.sparkSession.sparkContext.broadcast(description), _splits_at_spaces(json.loads(description))
+    # A worker keeps a broadcast value between tasks, so the encoder that the first task puts there serves the rest.
+    shared = docs.sparkSession.sparkContext.broadcast({"description": Path(tokenizer_file).read_bytes()})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(model.value)
-        encode = encoder.encode_by_words if by_words else encoder.encode
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _load_encoder(shared.value["description"])
+        encode = shared.value["encoder"]
         for batch in batches:
             for rows in text_slices(batch["text"], SLICE_BYTES):
                 ids, bounds = flatten(encode(batch["text"][rows]))
                 yield _cut(batch["key"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col(key).alias("key"), readable(text).alias("text"))
     schema = f"key {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
@@ -60,54 +64,76 @@ def _cut(keys: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> p
     })
 
 
-def _splits_at_spaces(description: dict) -> bool:
-    """Whether no token can reach from a visible character over the space after it, as in plain byte-level BPE."""
-    splitter = description.get("pre_tokenizer") or {}
+def _load_encoder(description: bytes) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their ids."""
+    tokenizer = Tokenizer.from_buffer(description)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _is_plain_byte_level(tokenizer):
+        return _WordEncoder(tokenizer).encode
+    return lambda texts: _id_lists(tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer first splits texts by the usual byte-level pattern, so no token crosses a word's end."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
-        description.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or " " in token["content"] for token in description.get("added_tokens", []))
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) and not token.rstrip for token in added)
     )
 
 
-class _Encoder:
-    """A tokenizer that remembers the ids of the words it has seen, up to a fixed number of bytes."""
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, bounds = array("I"), array("i", [0])
+    for more in lists:
+        ids.extend(more)
+        bounds.append(len(ids))
+    return nest(np.asarray(ids), np.asarray(bounds))
+
 
-    def __init__(self, description: str):
-        self._tokenizer = Tokenizer.from_str(description)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+class _WordEncoder:
+    """Encodes each distinct word once, and remembers words up to a fixed number of bytes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        characters = [" ", *filter(_LATIN_WORD.fullmatch, map(chr, range(0x250)))]
+        self._spelling = {ord(each): tokenizer.pre_tokenizer.pre_tokenize_str(each)[0][0] for each in characters}
+        self._words, self._ids = pa.array([], pa.binary()), _id_lists([])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        parts = [self._ids[:0]]
-        for rows in slices(np.diff(unpack(texts)[1]) + 1, _ENCODED_BYTES_AT_ONCE):
-            strings = texts[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            parts.append(nest(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of([*map(len, ids)])))
-        return pa.concat_arrays(parts)
-
-    def encode_by_words(self, texts: pa.Array) -> pa.ListArray:
-        """The same ids, from encoding each distinct word once."""
         data, text_bounds = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        # Visible for certain are printable ASCII characters and the two-byte ones from U+00C0 on.
-        is_cut[1:] = (data > 0x20) & (data < 0x7F)
-        is_cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        is_cut[:-1] &= data == 0x20
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_bounds(data, text_bounds)
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             earliest = slice(len(self._words) // 2)
             self._words, self._ids = self._words[earliest], self._ids[earliest]
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, pack(data, cuts)]).dictionary_encode()
+        new_words = coded.dictionary[n_known:].cast(pa.string()).to_numpy(zero_copy_only=False)
         self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self.encode(coded.dictionary[n_known:])])
+        self._ids = pa.concat_arrays([self._ids, _id_lists(map(self._encode_word, new_words))])
         ids, word_bounds = flatten(self._ids.take(coded.indices[n_known:]))
         return nest(ids, word_bounds[np.searchsorted(cuts, text_bounds)])
+
+    def _encode_word(self, word: str) -> list[int]:
+        # A run of letters needs no further splitting, which would cost more than merging its tokens.
+        if _LATIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 at which the byte-level pattern is sure to split, and to go on as if the text began there."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # Visible for certain are printable ASCII characters and the two-byte ones from U+00C0 on.
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    following, is_cut = data[1:], np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & ((following == ord(",")) | (following == ord(".")))
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)

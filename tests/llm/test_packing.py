@@ -47,8 +47,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, name):
     monkeypatch.setattr("corpusmill.llm.tokenizing.MAX_REMEMBERED_BYTES", 3_000)
     rng, file = random.Random(0), default_tokenizer().replace("byte_bpe_50k.json", name)
     parts = [
-        " ", " ", " ", "\n", "\t", "\u00a0", "\u0085", "\u3000", "word", "é", "中", "😀", "'s", "'", "12", ".",
-        "<|endoftext|>", "\x1c",
+        " ", " ", " ", "\n", "\t", "\u00a0", "\u0085", "\u3000", "word", "Zq", ",", "×",
+        "é", "中", "😀", "'s", "'", "12", ".", "<|endoftext|>", "\x1c",
     ]
     texts = [
         "".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(1_500)
