@@ -13,6 +13,8 @@ MAX_BYTES_SETTING = "spark.corpusmill.broadcast.maxBytes"
 MAX_ROWS_SETTING = "spark.corpusmill.broadcast.maxRows"
 DEFAULT_MAX_BYTES = 64 << 20
 DEFAULT_MAX_ROWS = 200_000
+# What a row costs in a hash table beyond its values.
+ROW_OVERHEAD_BYTES = 64
 HOT_KEYS = 10_000
 FACTS_PER_SALT = 100
 
@@ -116,7 +118,7 @@ def _measure(table: DataFrame) -> tuple[int, int]:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    return sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return ROW_OVERHEAD_BYTES + sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
