@@ -57,7 +57,7 @@ class Lookup:
         self._key = key
         self._frequency = frequency
         total, widest = _measure(table)
-        self._small = total <= _max_bytes(table)
+        self.is_broadcast = total <= _max_bytes(table)
         self._n_hot_keys = min(HOT_KEYS, DEFAULT_MAX_BYTES // widest)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -66,7 +66,7 @@ class Lookup:
         A small table is broadcast. Of a large one, only the rows of the commonest keys are: ``HOT_KEYS`` of them, or
         fewer if rows are wide. The facts are then stored, so that they are computed once, and the rest is shuffled.
         """
-        if self._small:
+        if self.is_broadcast:
             return facts.join(F.broadcast(self._table), self._key, how)
         log.info("the lookup table for %s is too large to broadcast; joining by shuffle", self._key)
         facts = materialize(facts, "facts")

@@ -1,13 +1,17 @@
 """Vocabularies and the bag-of-words weightings built on them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.core.joins import Lookup
+from corpusmill.core.ragged import row_sums, run_bounds
 from corpusmill.core.ranking import number_rows
 from corpusmill.core.rows import unnest
 from corpusmill.functions.tokens import count_terms
@@ -57,31 +61,25 @@ def commonest_terms(documents: DataFrame, tokens: Column, max_terms: int) -> lis
 
 def count_known_terms(documents: DataFrame, key: str, tokens: Column, vocabulary: DataFrame) -> DataFrame:
     """``(key, term, term_id, idf, term_count)`` for each document and vocabulary term in it."""
-    counts = unnest(documents, [key], count_terms(tokens), "entry").select(key, "entry.*")
-    known = Lookup(vocabulary.select("term", "term_id", "idf", "doc_count"), "term", "doc_count").join(counts)
-    return known.select(key, "term", "term_id", "idf", "term_count")
+    return _count_known(documents, key, tokens, _by_term(vocabulary))
 
 
 def weigh_terms(documents: DataFrame, key: str, tokens: Column, vocabulary: DataFrame) -> DataFrame:
     """Encode documents in long form as binary, count, TF and TF-IDF vectors; unknown terms are skipped.
 
-    TF and TF-IDF are scaled to Euclidean length 1 per document.
+    TF and TF-IDF are scaled to Euclidean length 1 per document. A vocabulary that can be broadcast leaves a
+    document's rows side by side, and then nothing is shuffled.
     """
-
-    def unit_length(weight: Column) -> Column:
-        return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-
-    count = F.col("term_count")
-    return count_known_terms(documents, key, tokens, vocabulary).select(
-        key,
-        "term",
-        "term_id",
-        F.lit(1).alias("present"),
-        count,
-        unit_length(count).alias("tf"),
-        "idf",
-        unit_length(count * F.col("idf")).alias("tfidf"),
-    )
+    lookup = _by_term(vocabulary)
+    count = F.col("term_count").cast("double")
+    weights = {"tf": count, "tfidf": count * F.col("idf")}
+    rows = _count_known(documents, key, tokens, lookup).withColumns(weights)
+    if lookup.is_broadcast:
+        scaled = rows.mapInArrow(partial(_scale_runs, key, list(weights)), rows.schema)
+    else:
+        document = Window.partitionBy(key)
+        scaled = rows.withColumns({name: x / F.sqrt(F.sum(x * x).over(document)) for name, x in weights.items()})
+    return scaled.select(key, "term", "term_id", F.lit(1).alias("present"), "term_count", "tf", "idf", "tfidf")
 
 
 def with_term_vector(
@@ -99,3 +97,32 @@ def with_count_arrays(documents: DataFrame, tokens: Column, terms: Sequence[str]
     return with_term_vector(documents, "_vector", tokens, terms).withColumns(
         {"term_ids": parts["indices"], "term_counts": parts["values"].cast("array<float>")}
     ).drop("_vector")
+
+
+def _by_term(vocabulary: DataFrame) -> Lookup:
+    return Lookup(vocabulary.select("term", "term_id", "idf", "doc_count"), "term", "doc_count")
+
+
+def _count_known(documents: DataFrame, key: str, tokens: Column, vocabulary: Lookup) -> DataFrame:
+    counts = unnest(documents, [key], count_terms(tokens), "entry").select(key, "entry.*")
+    return vocabulary.join(counts).select(key, "term", "term_id", "idf", "term_count")
+
+
+def _scale_runs(key: str, names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scale columns to length 1 within each run of one key; a batch's last run waits for the next batch."""
+
+    def scaled(rows: pa.RecordBatch) -> pa.RecordBatch:
+        bounds = run_bounds(rows[key].to_numpy(zero_copy_only=False))
+        for name in names:
+            values = rows[name].to_numpy()
+            lengths = np.repeat(np.sqrt(row_sums(values**2, bounds)), np.diff(bounds))
+            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values / lengths))
+        return rows
+
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        last_run = run_bounds(rows[key].to_numpy(zero_copy_only=False))[-2]
+        waiting = [rows[last_run:]]
+        yield scaled(rows[:last_run])
+    yield from map(scaled, waiting)

@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from corpusmill.core.rows import small_frame
+from corpusmill.core.scratch import materialize
 from corpusmill.functions.tokens import terms
 from corpusmill.jobs import text_vectorizing
 from corpusmill.operators.text import frequencies, profiling, vocabulary
@@ -38,6 +39,15 @@ def test_weightings_by_hand(spark, corpus):
     ]
 
 
+def test_norms_need_no_shuffle_and_span_batches(corpus, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    fitted = materialize(vocabulary.fit_vocabulary(corpus, terms("text")), "vocabulary")
+    weighted = vocabulary.weigh_terms(corpus.coalesce(1), "id", terms("text"), fitted)
+    assert "- Exchange" not in weighted._jdf.queryExecution().executedPlan().toString()
+    lengths = weighted.groupBy("id").agg(F.sum(F.col("tf") ** 2), F.sum(F.col("tfidf") ** 2))
+    assert tuples(lengths) == [pytest.approx((i, 1, 1)) for i in range(3)]
+
+
 def test_document_bounds_are_inclusive_and_come_before_the_cap(corpus):
     def chosen(**limits):
         return tuples(vocabulary.fit_vocabulary(corpus, terms("text"), **limits).select("term_id", "term"))
