@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Element names of the HTML standard, by how they take part in the text.
 BLOCK_TAGS = frozenset(
@@ -38,6 +38,16 @@ BOILERPLATE_WORDS = frozenset(
 )
 
 _ENCLOSING_TAGS = BLOCK_TAGS | UNREAD_TAGS | {"a"}
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))"""
+    r"""|<(?P<slash>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"""|<[!?/][^>]*+>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -59,38 +69,50 @@ class Node:
 
 
 def outline(html: str) -> list[Node]:
-    """The nodes of any string read as HTML, in page order and starting with a root; broken nesting is mended."""
-    builder = _OutlineBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
+    """The nodes of any string read as HTML, in page order and starting with a root; broken nesting is mended.
+
+    Reading takes linear time, which the standard library's parser does not on tags that never end.
+    """
+    builder, position = _OutlineBuilder(), int(html.startswith("\N{BYTE ORDER MARK}"))
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        tag, position = (markup["tag"] or "").lower(), markup.end()
+        if markup["slash"]:
+            builder.end(tag)
+        elif tag in _RAW_TEXT_ENDS and not markup[0].endswith("/>"):
+            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        elif tag:
+            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup["rest"])}
+            builder.start(tag, attributes)
+            if markup[0].endswith("/>"):
+                builder.end(tag)
+    builder.add_text(html[position:])
     return builder.nodes
 
 
-class _OutlineBuilder(HTMLParser):
+class _OutlineBuilder:
     """Inline elements become nodes only if they are named as boilerplate; unread and hidden ones leave nothing."""
 
     def __init__(self):
-        super().__init__()
         self.nodes = [Node(-1, 0, "#root")]
         # For each open element: its tag, the node that takes its children, and whether it is visible.
         self._open = [("#root", 0, True)]
         self._n_open = Counter()
         self._block = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, given: dict[str, str]) -> None:
+        """Open an element with the given attributes."""
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
+        if tag == "a" == self._open[-1][0]:
+            self.end("a")
         is_block = tag in BLOCK_TAGS
-        _, parent, visible = self._open[-1]
         if is_block or tag == "hr":
             self._end_implied(tag)
-            _, parent, visible = self._open[-1]
-            self._block += visible
+        _, parent, visible = self._open[-1]
+        self._block += visible and (is_block or tag == "hr")
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
-        if tag == "a" and self._open[-1][0] == "a":
-            self.handle_endtag("a")
-        given = {name: value or "" for name, value in attrs}
         visible = visible and tag not in UNREAD_TAGS and not (given and _is_hidden(given))
         words = _name_words(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
         boilerplate = tag in BOILERPLATE_TAGS or (tag not in HEADING_TAGS and not words.isdisjoint(BOILERPLATE_WORDS))
@@ -102,8 +124,8 @@ class _OutlineBuilder(HTMLParser):
         self._open.append((tag, parent, visible))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        # An inline element that ends inside a block which it opened does not end that block.
+    def end(self, tag: str) -> None:
+        """Close an element and all within it; the end of an inline element does not close an open block."""
         if not self._n_open[tag] or (tag not in _ENCLOSING_TAGS and self._open[-1][0] in BLOCK_TAGS):
             return
         while True:
@@ -113,10 +135,12 @@ class _OutlineBuilder(HTMLParser):
             if ended == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, raw: str) -> None:
+        """Add what stands between two tags."""
+        data = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         _, parent, visible = self._open[-1]
         run, n_chars = self.nodes[-1], len(data.strip())
-        if not visible or (run.block != self._block and not n_chars):
+        if not visible or not data or (run.block != self._block and not n_chars):
             return
         if run.block != self._block or run.parent != parent:
             run = Node(parent, self.nodes[parent].depth + 1, "#text", block=self._block)
@@ -125,15 +149,11 @@ class _OutlineBuilder(HTMLParser):
         run.n_chars += n_chars
         run.n_link_chars += n_chars * (self._n_open["a"] > 0)
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do."""
-        return self.parse_bogus_comment(start, report)
-
     def _end_implied(self, tag: str) -> None:
         if self._n_open["p"] and not any(self._n_open[unread] for unread in UNREAD_TAGS):
-            self.handle_endtag("p")
+            self.end("p")
         while self._open[-1][0] in ENDED_BY.get(tag, ()):
-            self.handle_endtag(self._open[-1][0])
+            self.end(self._open[-1][0])
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

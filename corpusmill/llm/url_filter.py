@@ -40,7 +40,7 @@ def url_path(url: Column | str) -> Column:
 
 
 def looks_like_spam(html: Column | str, terms: Sequence[str] = SPAM_TERMS) -> Column:
-    """A page outcome for crawls without reviewed labels: spam terms, stuffed keywords or a flood of symbols.
+    """A page outcome for crawls without labels: spam terms, stuffed keywords or a flood of symbols.
 
     It is null, which is no outcome, for a page without visible text.
     """

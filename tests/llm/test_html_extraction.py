@@ -81,6 +81,8 @@ def test_odd_and_broken_markup(spark, model):
         None: "",
         "": "",
         "<nav><a href=/>Home</a></nav><footer>Only a footer</footer>": "",
+        f"<article><p>&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\N{REPLACEMENT CHARACTER}",
+        "<ARTICLE><P title='a > b'>cut off" + "<a " * 100_000: "cut off",
         "no markup, 1 < 2": "no markup, 1 < 2",
         "<article><p> a&amp;b &#x1F600;&nbsp;\n in<b>line</b><br>x<!-- no --><![odd]></p><p> </p><p>y": (
             "a&b 😀 inline x\ny"
