@@ -41,6 +41,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return store(frame, scratch_path(frame.sparkSession, label))
 
 
+class Iterations:
+    """Stores the successive states of an iteration, keeping only the latest."""
+
+    def __init__(self, label: str):
+        self._label, self._latest = label, None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store ``state``, which may be computed from the previous one, and then remove that."""
+        previous, self._latest = self._latest, scratch_path(state.sparkSession, self._label)
+        stored = store(state, self._latest)
+        if previous:
+            Location(state.sparkSession, previous).remove()
+        return stored
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop each query's shuffle files when it ends, for a chain of steps that store their results."""
@@ -53,12 +68,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, if it names none, its warehouse, which executors share as well."""
-    return (
-        spark.conf.get(SHARED_FOLDER_SETTING, None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The checkpoint folder that the session names; only a local session may fall back on its SQL warehouse."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 @lru_cache(maxsize=16)

@@ -19,7 +19,7 @@ from corpusmill.core.joins import Lookup, salted_join
 from corpusmill.core.ragged import as_matrix, flatten, matrix_rows, ranges, run_bounds
 from corpusmill.core.ranking import number_rows, top_k_per_group
 from corpusmill.core.rows import small_frame
-from corpusmill.core.scratch import materialize
+from corpusmill.core.scratch import Iterations, materialize
 
 PROBES = 6
 CELL_WORDS = 128
@@ -48,7 +48,7 @@ def nearest_neighbours(directions: DataFrame, k: int = 10, recall: float = 0.95)
 
 
 def _search(words: DataFrame, n_words: int, k: int, recall: float) -> DataFrame:
-    bars = materialize(_exact_bars(words, k), "bars")
+    bars, states = materialize(_exact_bars(words, k), "bars"), Iterations("matches")
     matches, width, reached, stalled = small_frame(words.sparkSession, [], _MATCHES), k, 0.0, True
     for step in count():
         if stalled:
@@ -58,7 +58,7 @@ def _search(words: DataFrame, n_words: int, k: int, recall: float) -> DataFrame:
             cells, n_seats = _neighbour_cells(matches, 2 * width), 2 * width * n_words
         found = _compare_within(cells, words, n_seats, width).union(matches)
         distinct = found.repartition("id").dropDuplicates(["id", "other"])
-        matches = materialize(_best(distinct, width).drop("rank"), "matches")
+        matches = states.advance(_best(distinct, width).drop("rank"))
         right = matches.join(F.broadcast(bars), "id").groupBy("id").agg(F.count_if(F.expr("cosine >= bar")).alias("n"))
         previous, reached = reached, right.agg(F.avg(F.least("n", F.lit(k))) / k).first()[0]
         log.info("lists of %d words have a recall of %.3f", width, reached)

@@ -18,7 +18,7 @@ from corpusmill.core.joins import Lookup, salted_join
 from corpusmill.core.ragged import as_matrix, flatten, matrix_rows, owners_of
 from corpusmill.core.ranking import number_rows
 from corpusmill.core.rows import unnest
-from corpusmill.core.scratch import materialize
+from corpusmill.core.scratch import Iterations, materialize
 from corpusmill.functions.arrays import collect_in_order, evaluated_once
 from corpusmill.functions.numbers import DEFAULT_SEED, uniform_draw
 from corpusmill.functions.vectors import sum_vectors, zeros
@@ -86,14 +86,14 @@ class SkipGram:
         start = F.transform(places, lambda i: (uniform_draw("word", i, seed=self.seed) - 0.5) / self.dimension)
         model = words.withColumn("weights", F.concat(start, zeros(self.dimension)).cast("array<float>"))
         needs = materialize(lines.select("block", F.explode("words").alias("word")).distinct(), "block-words")
-        n_waves = math.ceil(n_blocks / BLOCKS_PER_MERGE)
+        models, n_waves = Iterations("model"), math.ceil(n_blocks / BLOCKS_PER_MERGE)
         rates = np.linspace(self.learning_rate, 0, self.epochs * n_waves + 1)
         for step in range(self.epochs * n_waves):
             log.info("skip-gram merge %d of %d", step + 1, self.epochs * n_waves)
             in_wave = F.col("block") % n_waves == step % n_waves
             rows = salted_join(needs.where(in_wave), model, "word", ["block"])
             moves = self._moves(lines.where(in_wave), rows, math.ceil(n_blocks / n_waves), step, rates[step : step + 2])
-            model = materialize(_merge(model, moves, 2 * self.dimension), "model")
+            model = models.advance(_merge(model, moves, 2 * self.dimension))
         return model
 
     def _moves(self, lines: DataFrame, rows: DataFrame, n_tasks: int, step: int, rates: np.ndarray) -> DataFrame:

@@ -68,14 +68,23 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles())
 
 
-def test_a_session_without_a_checkpoint_folder_uses_its_warehouse():
-    def folder(settings):
-        context = SimpleNamespace(getCheckpointDir=lambda: None)
-        return scratch.shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
-
-    warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
-    assert folder(warehouse) == "hdfs:///warehouse"
-    assert folder({**warehouse, "spark.checkpoint.dir": "hdfs:///shared"}) == "hdfs:///shared"
+def test_a_cluster_must_name_its_shared_folder():
+    def folder(master, settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": "file:/warehouse", **settings}
+        return scratch.shared_folder(SimpleNamespace(conf=conf, sparkContext=context))
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folder("yarn", {})
+    assert folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}) == "hdfs:///shared"
+    assert folder("local[2]", {}) == "file:/warehouse"
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    states = scratch.Iterations("numbers")
+    first = states.advance(spark.range(3))
+    assert tuples(states.advance(first.select(F.col("id") + 1).toDF("id"))) == [(1,), (2,), (3,)]
+    assert not any(Location(spark, path).exists() for path in first.inputFiles())
 
 
 def test_the_scratch_tables_of_a_batch_end_with_it(spark):
