@@ -8,6 +8,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from corpusmill.core.rows import small_frame
@@ -87,6 +88,19 @@ def test_several_pools_pack_nearly_as_tightly_as_possible(spark, as_if_huge, len
     assert sum(fills) == sum(row[0] for row in rows) and len(fills) <= most * math.ceil(sum(fills) / 100)
 
 
+def test_no_piece_is_lost_or_repeated_when_first_task_attempts_fail(spark, configure):
+    def lost_midway(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield batch
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    pieces = spark.range(600).selectExpr("id", "id % 9 + 1 AS length").repartition(3)
+    rows = pack_pieces(pieces.mapInArrow(lost_midway, pieces.schema), 10, pool_size=250).collect()
+    assert sorted(row.id for row in rows) == list(range(600)) and sequence_fills(rows, 10)
+
+
 def test_sequences_are_assembled_in_order_and_unfit_pieces_left_out(spark):
     rows = [(1, b"a"), (3, b"bbb"), (2, b"cc"), (None, b""), (0, b""), (5, b"eeeee")]
     placed = pack_pieces(small_frame(spark, rows, "length long, ids binary"), 4)
