@@ -25,6 +25,7 @@ from corpusmill.sources.tables import read_table
 from corpusmill.sources.versions import publish
 
 MIN_LANGUAGE_SCORE = 0.5
+ARROW_BATCH_BYTES = 2 << 20
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,6 +33,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     The languages are learned from the documents that have a ``lang``. If none has, every text with a letter stays.
     """
+    _use_small_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -40,11 +42,13 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep one row with the smallest id; texts without words all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds an item of the ``benchmark`` table; null and empty texts stay."""
+    _use_small_batches(spark)
     return LeakFinder().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -63,9 +67,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is empty. :func:`corpusmill.llm.packing.assemble_sequences` joins the pieces of each sequence.
     """
+    _use_small_batches(spark)
     return pack_pieces(token_pieces(docs, default_tokenizer(), END_OF_DOCUMENT, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark's default batch holds tens of megabytes of text, in several copies outside the heap, for every core."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("language_id", keep_identified),
     ("near_duplicates", keep_one_per_group),
