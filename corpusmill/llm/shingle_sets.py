@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.core.joins import broadcast_if_small, salted_join
-from corpusmill.core.ragged import bounds_of, nest, owners_of, pack, row_sums, run_bounds, unpack
+from corpusmill.core.ragged import bounds_of, nest, owners_of, pack, ranges, row_sums, run_bounds, unpack
 from corpusmill.core.scratch import materialize
 from corpusmill.llm.words import Words, mix, text_slices
 
@@ -33,6 +33,8 @@ MAX_HOT_SHINGLES = 250_000
 _HOT_KEY = 0
 _COUNTED = np.dtype([("key", "<u4"), ("level", "u1")])
 _CENSUS = "doc_id long, fingerprint binary, shingle long, count long"
+_REPLIES = "home int, bucket long, owners binary, counted binary"
+_WANTED = "doc_id long, copies long, fingerprint binary, keys binary, levels binary"
 _SETS = "set_id long, copies long, size long, shared array<long>, centrality double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -57,16 +59,11 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> ShingleSe
     counter = _ShingleCounter.for_census(census, width)
 
     postings = texts.mapInArrow(counter.post, "bucket int, keys binary, owners binary")
-    replies = postings.repartitionById(counter.n_buckets, "bucket").mapInArrow(
-        _count_bucket, "doc_id long, bucket int, counted binary"
-    )
-    replies = replies.repartition("doc_id").groupBy("doc_id").agg(
-        (F.sum(F.length("counted")) / _COUNTED.itemsize).alias("n_shared"),
-        F.collect_list(F.struct("bucket", "counted")).alias("replies"),
-    )
-    first_copies = members.where(F.col("doc_id") == F.col("set_id")).join(replies, "doc_id")
-    enough = F.col("n_shared") * threshold.denominator >= F.col("size") * threshold.numerator
-    wanted = materialize(first_copies.where(enough).select("doc_id", "copies", "fingerprint", "replies"), "wanted")
+    replies = postings.repartitionById(counter.n_buckets, "bucket").mapInArrow(counter.count, _REPLIES)
+    first_copies = members.where(F.col("doc_id") == F.col("set_id")).withColumn("home", counter.home_of("doc_id"))
+    at_home = [rows.repartitionById(counter.n_buckets, "home").groupBy("home") for rows in (first_copies, replies)]
+    gathered = at_home[0].cogroup(at_home[1]).applyInArrow(lambda sets, told: _gather(sets, told, threshold), _WANTED)
+    wanted = materialize(gathered, "wanted")
 
     wanted_texts = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
     ordered = wanted_texts.join(wanted.hint("merge"), "doc_id").mapInArrow(counter.order, _SETS)
@@ -125,29 +122,52 @@ class _ShingleCounter:
         return cls(width, n_buckets, context.broadcast((hot["shingle"].to_numpy(), _level(hot["count"].to_numpy()))))
 
     def post(self, batches: Batches) -> Batches:
-        """One row per slice and bucket. A hot shingle goes to the bucket of its document, under a fixed key."""
+        """One row per slice and bucket. A hot shingle goes to its document's home bucket, under a fixed key."""
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 shingles, bounds = Words.of(batch["text"][rows]).shingle_sets(self.width)
                 owners = np.repeat(batch["doc_id"][rows].to_numpy(), np.diff(bounds))
                 is_hot = _look_up(*self.hot.value, shingles.view(np.int64)) > 0
-                buckets = self._bucket(np.where(is_hot, mix(owners.view(np.uint64)), shingles))
+                buckets = np.where(is_hot, self._home(owners), self._bucket(shingles))
                 keys = np.where(is_hot, np.uint32(_HOT_KEY), shingles.astype(np.uint32))
-                order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
-                runs = run_bounds(buckets[order])
+                order, runs = self._grouped(buckets)
                 yield pa.record_batch({
                     "bucket": buckets[order[runs[:-1]]].astype(np.int32),
                     "keys": pack(keys[order], runs),
                     "owners": pack(owners[order], runs),
                 })
 
+    def count(self, batches: Batches) -> Batches:
+        """For the keys that occur more than once in this partition's bucket, one row of replies per home bucket."""
+        held = list(batches)
+        if not held:
+            return
+        postings = pa.Table.from_batches(held)
+        keys, owners = unpack(postings["keys"], np.uint32)[0], unpack(postings["owners"], np.int64)[0]
+        _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        shared = np.flatnonzero((counts[inverse] > 1) | (keys == _HOT_KEY))
+        homes = self._home(owners[shared])
+        order, runs = self._grouped(homes)
+        shared, counted = shared[order], np.empty(len(shared), _COUNTED)
+        counted["key"], counted["level"] = keys[shared], _level(counts[inverse[shared]])
+        yield pa.record_batch({
+            "home": homes[order[runs[:-1]]].astype(np.int32),
+            "bucket": np.full(len(runs) - 1, postings["bucket"][0].as_py()),
+            "owners": pack(owners[shared], runs),
+            "counted": pack(counted, runs),
+        })
+
+    def home_of(self, doc_id: str) -> Column:
+        """The bucket in which the replies for a document meet."""
+        return F.arrow_udf(lambda ids: pa.array(self._home(ids.to_numpy()), pa.int32()), "int")(doc_id)
+
     def order(self, batches: Batches) -> Batches:
         """The sets of texts that come with the buckets' replies."""
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 part = batch[rows]
                 shingles, bounds = Words.of(part["text"]).shingle_sets(self.width)
-                levels = self._levels(shingles, part["replies"].flatten())
+                levels = self._levels(shingles, part)
                 order = np.lexsort((levels, owners_of(bounds)))
                 shared = shingles[order[levels[order] > 0]].view(np.int64)
                 sets = pa.record_batch({
@@ -159,35 +179,36 @@ class _ShingleCounter:
                 })
                 yield sets.filter(pc.equal(_fingerprints(shingles, bounds), part["fingerprint"]))
 
-    def _levels(self, shingles: np.ndarray, replies: pa.StructArray) -> np.ndarray:
-        counted, bounds = unpack(replies.field("counted"), _COUNTED)
-        buckets = np.repeat(replies.field("bucket").to_numpy().astype(np.int64), np.diff(bounds))
-        known, first = np.unique(buckets << 32 | counted["key"], return_index=True)
-        levels = _look_up(known, counted["level"][first], self._bucket(shingles) << 32 | shingles.astype(np.uint32))
+    def _levels(self, shingles: np.ndarray, replies: pa.RecordBatch) -> np.ndarray:
+        known, first = np.unique(unpack(replies["keys"], np.int64)[0], return_index=True)
+        keys = self._bucket(shingles) << 32 | shingles.astype(np.uint32)
+        levels = _look_up(known, unpack(replies["levels"])[0][first], keys)
         hot_levels = _look_up(*self.hot.value, shingles.view(np.int64))
         return np.where(hot_levels > 0, hot_levels, levels)
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(32)).view(np.int64) * self.n_buckets >> 32
 
-
-def _count_bucket(batches: Batches) -> Batches:
-    """Tell each document which of its keys in this partition's bucket occur more than once, and how often."""
-    held = list(batches)
-    if not held:
-        return
-    postings = pa.Table.from_batches(held)
-    keys, owners = unpack(postings["keys"], np.uint32)[0], unpack(postings["owners"], np.int64)[0]
-    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = np.flatnonzero((counts[inverse] > 1) | (keys == _HOT_KEY))
-    counted = np.empty(len(shared), _COUNTED)
-    counted["key"], counted["level"] = keys[shared], _level(counts[inverse[shared]])
-    runs = run_bounds(owners[shared])
-    yield pa.record_batch({
-        "doc_id": owners[shared[runs[:-1]]],
-        "bucket": pa.repeat(postings["bucket"][0], len(runs) - 1),
-        "counted": pack(counted, runs),
-    })
+    def _home(self, doc_ids: np.ndarray) -> np.ndarray:
+        return self._bucket(mix(doc_ids.view(np.uint64)))
+
+    def _grouped(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
+        return order, run_bounds(buckets[order])
+
+
+def _gather(sets: pa.Table, replies: pa.Table, threshold: Fraction) -> pa.Table:
+    """The sets of one home bucket that share enough of their shingles, with the keys and levels of those."""
+    owners, (counted, bounds) = unpack(replies["owners"], np.int64)[0], unpack(replies["counted"], _COUNTED)
+    keys = np.repeat(replies["bucket"].to_numpy(), np.diff(bounds)) << 32 | counted["key"]
+    order = np.argsort(owners, kind="stable")
+    starts, ends = (np.searchsorted(owners[order], sets["doc_id"].to_numpy(), side) for side in ("left", "right"))
+    n_shared = ends - starts
+    enough = (n_shared > 0) & (n_shared * threshold.denominator >= sets["size"].to_numpy() * threshold.numerator)
+    chosen, bounds = order[ranges(starts[enough], n_shared[enough])], bounds_of(n_shared[enough])
+    wanted = sets.select(["doc_id", "copies", "fingerprint"]).filter(enough)
+    levels = pack(counted["level"][chosen], bounds)
+    return wanted.append_column("keys", pack(keys[chosen], bounds)).append_column("levels", levels)
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
