@@ -14,18 +14,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.core.joins import Lookup, salted_join
-from corpusmill.core.ragged import as_matrix, flatten, matrix_rows, owners_of
+from corpusmill.core.joins import Lookup
+from corpusmill.core.ragged import as_matrix, flatten, matrix_rows, owners_of, row_sums, run_bounds
 from corpusmill.core.ranking import number_rows
 from corpusmill.core.rows import unnest
 from corpusmill.core.scratch import Iterations, materialize
-from corpusmill.functions.arrays import collect_in_order, evaluated_once
+from corpusmill.functions.arrays import collect_in_order
 from corpusmill.functions.numbers import DEFAULT_SEED, uniform_draw
-from corpusmill.functions.vectors import sum_vectors, zeros
+from corpusmill.functions.vectors import zeros
 from corpusmill.operators.text.frequencies import token_counts
 
-# The model is merged after this many blocks, and at the end of each epoch.
+# The model is merged after this many blocks, which bounds the rows of even the commonest word, and after each epoch.
 BLOCKS_PER_MERGE = 4_096
+ROWS_PER_SHARD = 50_000
+_MODEL = "word long, weights array<float>"
 # Consecutive tokens that share their noise words, how many of those, and how many such runs make one step.
 _RUN_TOKENS, _NOISE_WORDS, _RUNS_PER_STEP = 16, 16, 16
 
@@ -87,24 +89,24 @@ class SkipGram:
         model = words.withColumn("weights", F.concat(start, zeros(self.dimension)).cast("array<float>"))
         needs = materialize(lines.select("block", F.explode("words").alias("word")).distinct(), "block-words")
         models, n_waves = Iterations("model"), math.ceil(n_blocks / BLOCKS_PER_MERGE)
+        n_shards = (needs.count() // n_waves + words.count()) // ROWS_PER_SHARD + 1
         rates = np.linspace(self.learning_rate, 0, self.epochs * n_waves + 1)
         for step in range(self.epochs * n_waves):
             log.info("skip-gram merge %d of %d", step + 1, self.epochs * n_waves)
             in_wave = F.col("block") % n_waves == step % n_waves
-            rows = salted_join(needs.where(in_wave), model, "word", ["block"])
+            rows = needs.where(in_wave).join(model, "word")
             moves = self._moves(lines.where(in_wave), rows, math.ceil(n_blocks / n_waves), step, rates[step : step + 2])
-            model = models.advance(_merge(model, moves, 2 * self.dimension))
+            both = model.withColumn("is_move", F.lit(False)).union(moves.withColumn("is_move", F.lit(True)))
+            shards = both.withColumn("shard", F.col("word") % n_shards).groupBy("shard")
+            model = models.advance(shards.applyInArrow(_merge, _MODEL))
         return model
 
     def _moves(self, lines: DataFrame, rows: DataFrame, n_tasks: int, step: int, rates: np.ndarray) -> DataFrame:
         lines, rows = (frame.repartition(n_tasks, "block").groupBy("block") for frame in (lines, rows))
-        return lines.cogroup(rows).applyInArrow(
-            lambda sentences, words: self._train_block(sentences, words, step, rates),
-            "word long, move array<float>, energy double",
-        )
+        return lines.cogroup(rows).applyInArrow(lambda text, held: self._train_block(text, held, step, rates), _MODEL)
 
     def _train_block(self, lines: pa.Table, rows: pa.Table, step: int, rates: np.ndarray) -> pa.Table:
-        """One pass of gradient descent over a block, with the learning rate falling between the two ``rates``."""
+        """How one pass over a block moves its words, with the learning rate falling between the two ``rates``."""
         lines, rows = lines.sort_by("lot"), rows.sort_by("word")
         rng = np.random.default_rng([self.seed, step, lines["block"][0].as_py()])
         tokens, bounds = flatten(lines["words"])
@@ -128,8 +130,7 @@ class SkipGram:
             noise = np.searchsorted(noise_shares, rng.random((len(batch), _NOISE_WORDS)) * noise_shares[-1])
             _descend(own, context, near[:, middle], np.hstack([near, noise]), rate * pulls, rate * pushes)
         moves = np.hstack([own, context]) - before
-        energies = (moves**2).sum(axis=1, dtype=np.float64)
-        return pa.table({"word": rows["word"], "move": matrix_rows(moves), "energy": energies})
+        return pa.table({"word": rows["word"], "weights": matrix_rows(moves)})
 
 
 def thinned_sentences(draws: DataFrame, key: str) -> DataFrame:
@@ -156,10 +157,13 @@ def _add_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     np.add.at(matrix.ravel(), (rows[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])).ravel(), damped.ravel())
 
 
-def _merge(model: DataFrame, moves: DataFrame, width: int) -> DataFrame:
+def _merge(rows: pa.Table) -> pa.Table:
     """Apply each word's moves: independent ones add up, and those that agree are averaged (Maleki et al. 2021)."""
-    merged = moves.groupBy("word").agg(sum_vectors("move", width).alias("move"), F.sum("energy").alias("energy"))
-    share = F.least(F.try_divide("energy", F.aggregate("move", F.lit(0.0), lambda total, x: total + x * x)), F.lit(1.0))
-    joined = model.join(merged.withColumn("share", evaluated_once(share)), "word", "left")
-    moved = F.zip_with("weights", "move", lambda weight, move: (weight + F.col("share") * move).cast("float"))
-    return joined.select("word", F.coalesce(moved, "weights").alias("weights"))
+    rows = rows.sort_by([("word", "ascending"), ("is_move", "ascending")])
+    bounds, moves = run_bounds(rows["word"].to_numpy()), as_matrix(rows["weights"]).copy()
+    weights = moves[bounds[:-1]]
+    moves[bounds[:-1]] = 0
+    total = row_sums(moves, bounds)
+    share = row_sums((moves**2).sum(axis=1), bounds) / np.maximum((total**2).sum(axis=1), 1e-30)
+    merged = weights + np.minimum(share, 1)[:, None] * total
+    return pa.table({"word": rows["word"].take(bounds[:-1]), "weights": matrix_rows(merged)})
