@@ -1,12 +1,13 @@
 """Learning word vectors from sentences by skip-gram with negative sampling (Mikolov et al. 2013).
 
 The model is a table with a row per word, so its size is limited by no machine. Sentences are dealt into blocks of
-bounded size. A block gets the rows of its own words, trains them, and sends back how they moved; the moves of all
-blocks are then merged word by word.
+bounded size. A block gets the rows of its own words, trains them, and sends back how they moved. The blocks of one
+*wave* train side by side, and their moves are then merged word by word.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +25,10 @@ from corpusmill.functions.numbers import DEFAULT_SEED, uniform_draw
 from corpusmill.functions.vectors import zeros
 from corpusmill.operators.text.frequencies import token_counts
 
-# The model is merged after this many blocks, which bounds the rows of even the commonest word, and after each epoch.
-BLOCKS_PER_MERGE = 4_096
+# This bounds the rows that even the commonest word has in a merge.
+MAX_WAVE_BLOCKS = 4_096
+# A wave adds at most this share to the training done before it.
+WAVE_GROWTH = 0.25
 ROWS_PER_SHARD = 50_000
 _MODEL = "word long, weights array<float>"
 # Consecutive tokens that share their noise words, how many of those, and how many such runs make one step.
@@ -72,9 +75,9 @@ class SkipGram:
         n_blocks = math.ceil(n_tokens / self.block_tokens)
         draws = self._draw(sentences, key, tokens, words).withColumn("word", F.col("freq_rank"))
         lot = F.xxhash64(key)
-        block = F.pmod(lot, F.lit(n_blocks))
+        block = F.pmod(lot, F.lit(n_blocks)).cast("int")
         lines = thinned_sentences(draws, key).select(block.alias("block"), lot.alias("lot"), "words")
-        model = self._train(materialize(lines, "thinned"), words.select(F.col("freq_rank").alias("word")), n_blocks)
+        model = self._train(_store_by_block(lines, "thinned"), words.select(F.col("freq_rank").alias("word")), n_blocks)
         vectors = model.select(F.col("word").alias("freq_rank"), F.slice("weights", 1, self.dimension).alias("vector"))
         return words.join(vectors, "freq_rank").select("word", "occurrences", "freq_rank", "vector")
 
@@ -87,28 +90,27 @@ class SkipGram:
         places = F.sequence(F.lit(1), F.lit(self.dimension))
         start = F.transform(places, lambda i: (uniform_draw("word", i, seed=self.seed) - 0.5) / self.dimension)
         model = words.withColumn("weights", F.concat(start, zeros(self.dimension)).cast("array<float>"))
-        needs = materialize(lines.select("block", F.explode("words").alias("word")).distinct(), "block-words")
-        models, n_waves = Iterations("model"), math.ceil(n_blocks / BLOCKS_PER_MERGE)
-        n_shards = (needs.count() // n_waves + words.count()) // ROWS_PER_SHARD + 1
-        rates = np.linspace(self.learning_rate, 0, self.epochs * n_waves + 1)
-        for step in range(self.epochs * n_waves):
-            log.info("skip-gram merge %d of %d", step + 1, self.epochs * n_waves)
-            in_wave = F.col("block") % n_waves == step % n_waves
-            rows = needs.where(in_wave).join(model, "word")
-            moves = self._moves(lines.where(in_wave), rows, math.ceil(n_blocks / n_waves), step, rates[step : step + 2])
+        needs = _store_by_block(lines.select("block", F.explode("words").alias("word")).distinct(), "block-words")
+        models, n_words, n_needs = Iterations("model"), words.count(), needs.count()
+        for epoch, wave in plan_waves(n_blocks, self.epochs):
+            log.info("skip-gram epoch %d, blocks %d to %d of %d", epoch + 1, wave.start + 1, wave.stop, n_blocks)
+            in_wave = F.col("block").between(wave.start, wave.stop - 1)
+            rates = self.learning_rate * (1 - (epoch + np.array([wave.start, wave.stop]) / n_blocks) / self.epochs)
+            moves = self._moves(lines.where(in_wave), needs.where(in_wave).join(model, "word"), len(wave), epoch, rates)
+            n_shards = (n_needs * len(wave) // n_blocks + n_words) // ROWS_PER_SHARD + 1
             both = model.withColumn("is_move", F.lit(False)).union(moves.withColumn("is_move", F.lit(True)))
             shards = both.withColumn("shard", F.col("word") % n_shards).groupBy("shard")
             model = models.advance(shards.applyInArrow(_merge, _MODEL))
         return model
 
-    def _moves(self, lines: DataFrame, rows: DataFrame, n_tasks: int, step: int, rates: np.ndarray) -> DataFrame:
-        lines, rows = (frame.repartition(n_tasks, "block").groupBy("block") for frame in (lines, rows))
-        return lines.cogroup(rows).applyInArrow(lambda text, held: self._train_block(text, held, step, rates), _MODEL)
+    def _moves(self, lines: DataFrame, rows: DataFrame, n_tasks: int, epoch: int, rates: np.ndarray) -> DataFrame:
+        lines, rows = (frame.repartitionById(n_tasks, "block").groupBy("block") for frame in (lines, rows))
+        return lines.cogroup(rows).applyInArrow(lambda text, held: self._train_block(text, held, epoch, rates), _MODEL)
 
-    def _train_block(self, lines: pa.Table, rows: pa.Table, step: int, rates: np.ndarray) -> pa.Table:
+    def _train_block(self, lines: pa.Table, rows: pa.Table, epoch: int, rates: np.ndarray) -> pa.Table:
         """How one pass over a block moves its words, with the learning rate falling between the two ``rates``."""
         lines, rows = lines.sort_by("lot"), rows.sort_by("word")
-        rng = np.random.default_rng([self.seed, step, lines["block"][0].as_py()])
+        rng = np.random.default_rng([self.seed, epoch, lines["block"][0].as_py()])
         tokens, bounds = flatten(lines["words"])
         tokens, before = np.searchsorted(rows["word"].to_numpy(), tokens), as_matrix(rows["weights"])
         own, context = (half.copy() for half in np.hsplit(before, 2))
@@ -138,6 +140,25 @@ def thinned_sentences(draws: DataFrame, key: str) -> DataFrame:
     return draws.where("kept").groupBy(key).agg(collect_in_order(F.col("pos"), F.col("word")).alias("words"))
 
 
+def plan_waves(n_blocks: int, epochs: int) -> Iterator[tuple[int, range]]:
+    """The epoch and the blocks of each wave.
+
+    Blocks that start from an untrained model each lay the words out in their own way, and their moves blur when
+    merged. Waves therefore begin with one block and grow as the layout settles, to their full size by the 45th.
+    """
+    done = 0
+    while done < epochs * n_blocks:
+        epoch, first = divmod(done, n_blocks)
+        size = min(max(int(done * WAVE_GROWTH), 1), MAX_WAVE_BLOCKS, n_blocks - first)
+        yield epoch, range(first, first + size)
+        done += size
+
+
+def _store_by_block(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows in the order of their blocks, so that a wave's scan skips the row groups of the others."""
+    return materialize(rows.orderBy("block"), label)
+
+
 def _descend(
     own: np.ndarray, context: np.ndarray, centres: np.ndarray, others: np.ndarray, pulls: np.ndarray, pushes: np.ndarray
 ) -> None:

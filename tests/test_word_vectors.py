@@ -4,6 +4,7 @@ import json
 import math
 import random
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from corpusmill.core.rows import small_frame
 from corpusmill.functions.tokens import whitespace_tokens
 from corpusmill.jobs import word_vectors
 from corpusmill.operators.embeddings import neighbours
-from corpusmill.operators.embeddings.skipgram import SkipGram
+from corpusmill.operators.embeddings.skipgram import MAX_WAVE_BLOCKS, SkipGram, plan_waves
 from corpusmill.plans import embeddings
 from corpusmill.plans.inputs import word_vectors_of
 from tests.support import tuples, write_table
@@ -71,6 +72,14 @@ def test_rare_words_that_only_meet_each_other_are_learned_across_blocks(spark):
     assert min(cosines[:4, :4].min(), cosines[4:, 4:].min()) > max(0.9, cosines[:4, 4:].max())
 
 
+@pytest.mark.parametrize("n_blocks", [1, 7, 100_000])
+def test_waves_start_small_and_train_every_block_once_per_epoch(n_blocks):
+    waves = list(plan_waves(n_blocks, epochs=3))
+    assert [(epoch, block) for epoch, wave in waves for block in wave] == list(product(range(3), range(n_blocks)))
+    assert len(waves[0][1]) == 1 and max(len(wave) for _, wave in waves) <= MAX_WAVE_BLOCKS
+    assert len(waves) <= 3 * math.ceil(n_blocks / MAX_WAVE_BLOCKS) + 45
+
+
 def test_job_writes_its_vectors_and_their_evaluation(spark, tmp_path):
     pick = random.Random(0).choices
     pets = "cat dog hen owl".split()
