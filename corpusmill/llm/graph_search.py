@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from corpusmill.core.joins import salted_join
 from corpusmill.core.ragged import as_matrix, bounds_of, flatten, nest, owners_of, row_sums, run_bounds, slices
 from corpusmill.core.ranking import top_k_per_group
-from corpusmill.core.scratch import materialize, releasing_shuffles
+from corpusmill.core.scratch import Iterations, materialize, releasing_shuffles
 from corpusmill.llm.neighbour_graph import NeighbourGraph, by_block, nearest_distinct, usable_vectors
 
 BEAM_NODES_PER_TASK = 50_000
@@ -55,9 +55,9 @@ def search_graph(
         points = materialize(distinct.withColumn("query", F.monotonically_increasing_id()), "points")
         n_points, width = points.count(), max(beam, k + 1)
         exact = materialize(_exact_radii(graph, points.orderBy("digest").limit(recall_sample), k + 1), "exact")
-        beams = None
+        states, beams = Iterations("beams"), None
         while True:
-            beams = _Search(graph, points, n_points, width).run(beams)
+            beams = _Search(graph, points, n_points, width, states).run(beams)
             reached = _recall(beams, exact)
             log.info("a beam of %d nodes has a recall of %.3f", width, reached)
             if reached >= recall or width >= graph.n_nodes:
@@ -71,6 +71,7 @@ class _Search:
     points: DataFrame
     n_points: int
     width: int
+    states: Iterations
 
     def run(self, earlier: DataFrame | None) -> DataFrame:
         """Rows of ``_BEAMS`` in which no node is ``fresh``, that is unvisited, any more."""
@@ -120,7 +121,7 @@ class _Search:
         known = met if beams is None else met.unionByName(beams.withColumn("fresh", visited))
         n_tasks = max(math.ceil(self.n_points * width / BEAM_NODES_PER_TASK), 1)
         merged = by_block(known, F.xxhash64("query"), n_tasks).applyInArrow(lambda rows: _merge(rows, width), _BEAMS)
-        return materialize(merged, "beams")
+        return self.states.advance(merged)
 
 
 def _per_block(requests: pa.Table, owners: np.ndarray, nodes: np.ndarray, n_blocks: int) -> pa.Table:

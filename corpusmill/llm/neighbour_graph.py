@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.core.ragged import as_matrix, flatten, nest, ranges, run_bounds
 from corpusmill.core.ranking import number_rows
-from corpusmill.core.scratch import materialize, releasing_shuffles
+from corpusmill.core.scratch import Iterations, materialize, releasing_shuffles
 
 MAX_BLOCK_NODES = 8_192
 MAX_BLOCK_NUMBERS = 1 << 19
@@ -102,9 +102,9 @@ class _Descent:
     degree: int
 
     def run(self, tolerance: float) -> DataFrame:
-        circles, spread = self._random_circles(), math.inf
+        states, circles, spread = Iterations("circles"), self._random_circles(), math.inf
         while True:
-            circles = materialize(self._improve(circles), "circles")
+            circles = states.advance(self._improve(circles))
             radius = F.array_max(F.slice("distances", 1, self.degree))
             previous, spread = spread, circles.agg(F.avg(F.log(radius))).first()[0]
             log.info("the mean log distance to the last of %d neighbours is %s", self.degree, spread)
