@@ -34,7 +34,18 @@ BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead menu "
     "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "respond responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
+)
+# Class names that give an element's state or subject, such as "has-sidebar" or "tag-social", and not its role.
+STATE_NAME = re.compile(r"(?:category|has|no|tag|with|without)[-_].*|.*[-_](?:closed|disabled|enabled|open)")
+# Words that are often run together with a role, as in "sitefooter" or "commentlist".
+AFFIXES = re.compile(r"^(?:left|main|right|site|top)|(?:area|bar|box|form|list)$")
+# Headings that open reader comments or a list of other pages, in English, French, German and Spanish.
+BOILERPLATE_HEADING = re.compile(
+    r"(?:\d++ )?(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|commentaires?|kommentare?|comentarios?)(?: \(\d++\))?:?",
+    re.IGNORECASE,
 )
 
 _ENCLOSING_TAGS = BLOCK_TAGS | UNREAD_TAGS | {"a"}
@@ -114,7 +125,7 @@ class _OutlineBuilder:
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
         visible = visible and tag not in UNREAD_TAGS and not (given and _is_hidden(given))
-        words = _name_words(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
+        words = _role_words(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
         boilerplate = tag in BOILERPLATE_TAGS or (tag not in HEADING_TAGS and not words.isdisjoint(BOILERPLATE_WORDS))
         if visible and (is_block or (boilerplate and not self._n_open["pre"] and not self._n_open["code"])):
             landmark = not LANDMARK_TAGS.isdisjoint([tag, given.get("role")]) or given.get("itemprop") == "articleBody"
@@ -129,9 +140,11 @@ class _OutlineBuilder:
         if not self._n_open[tag] or (tag not in _ENCLOSING_TAGS and self._open[-1][0] in BLOCK_TAGS):
             return
         while True:
-            ended, _, visible = self._open.pop()
+            ended, node, visible = self._open.pop()
             self._n_open[ended] -= 1
             self._block += visible and ended in BLOCK_TAGS
+            if visible and ended in HEADING_TAGS:
+                self._read_heading(node)
             if ended == tag:
                 return
 
@@ -149,6 +162,14 @@ class _OutlineBuilder:
         run.n_chars += n_chars
         run.n_link_chars += n_chars * (self._n_open["a"] > 0)
 
+    def _read_heading(self, number: int) -> None:
+        """A subheading such as "3 Comments" names the element that it opens, as a class name would."""
+        heading, run = self.nodes[number], self.nodes[-1]
+        opened = self.nodes[heading.parent]
+        comes_first = 0 < heading.parent == number - 1 and run.parent == number
+        if comes_first and heading.tag != "h1" and not (opened.landmark or opened.named_content):
+            opened.named_boilerplate |= bool(BOILERPLATE_HEADING.fullmatch(" ".join("".join(run.pieces).split())))
+
     def _end_implied(self, tag: str) -> None:
         if self._n_open["p"] and not any(self._n_open[unread] for unread in UNREAD_TAGS):
             self.end("p")
@@ -160,5 +181,7 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _name_words(names: str) -> frozenset[str]:
-    return frozenset(map(str.lower, _NAME_WORD.findall(names)))
+def _role_words(names: str) -> set[str]:
+    roles = [name for name in names.split() if not STATE_NAME.fullmatch(name)]
+    words = {word.lower() for name in roles for word in _NAME_WORD.findall(name)}
+    return words | {AFFIXES.sub("", word) for word in words}

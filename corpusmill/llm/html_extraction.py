@@ -126,7 +126,7 @@ class _Layout:
         self._nodes, self._hints = nodes, hints
         self.chars = self._totals(node.n_chars for node in nodes)
         self._link_chars = self._totals(node.n_link_chars for node in nodes)
-        self.boilerplate = self._inherited(self._boilerplate_marks())
+        self.boilerplate = self._inherited(self._without_frames([*self._boilerplate_marks()]))
         self._clean = self._totals((n.n_chars - n.n_link_chars) * (not b) for n, b in zip(nodes, self.boilerplate))
         self._landmarks = self._innermost_landmarks()
         self.in_landmark = self._inherited(self._landmarks)
@@ -166,7 +166,7 @@ class _Layout:
         return [count > 0 and i >= top for i, count in enumerate(held)]
 
     def _boilerplate_marks(self) -> Iterator[bool]:
-        """An article's header marks nothing, nor does a form or a name like ``has-sidebar`` around the story."""
+        """An article's header marks nothing, nor does a form or a layout's name around the headline and story."""
         nodes = self._nodes
         mains, headlines = self._totals(n.tag == "main" for n in nodes), self._totals(n.tag == "h1" for n in nodes)
         paragraphs, in_article = self._totals(n.tag == "p" for n in nodes), self._inherited(n.landmark for n in nodes)
@@ -174,6 +174,26 @@ class _Layout:
             holds_story = headlines[i] and (in_article[i] or (paragraphs[i] and 2 * self.chars[i] > self.chars[0]))
             yield self._hints and node.named_boilerplate and not mains[i] and not holds_story
 
+    def _without_frames(self, marks: list[bool]) -> Iterator[bool]:
+        """Lift the mark of a form or division that frames the page: with it, nothing would be left to read.
+
+        A frame holds other marked elements, and besides them a landmark or else every character of the page.
+        """
+        nodes, n_marks = self._nodes, self._totals(marks)
+        # A node's region is named after the nearest marked element at or above it, or after the root.
+        regions = [0] * len(nodes)
+        for i in range(1, len(nodes)):
+            regions[i] = i if marks[i] else regions[nodes[i].parent]
+        with_landmark = {region for region, node in zip(regions, nodes) if node.landmark}
+        occupied = with_landmark | {region for region, node in zip(regions, nodes) if node.n_chars > node.n_link_chars}
+        vacant = {0} - occupied
+        for i, node in enumerate(nodes):
+            encloses = marks[i] and n_marks[i] > 1 and (i in with_landmark or self.chars[i] == self.chars[0])
+            is_frame = encloses and node.tag in ("div", "form") and regions[node.parent] in vacant
+            if is_frame and i not in occupied:
+                vacant.add(i)
+            yield marks[i] and not is_frame
+
     def _innermost_landmarks(self) -> list[bool]:
         """Landmarks with a fair part of the text, except those that merely enclose one with most of theirs."""
         is_fair = [5 * clean > self._clean[0] for clean in self._clean]

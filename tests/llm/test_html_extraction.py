@@ -28,13 +28,23 @@ LAYOUTS = [
     "<div>{story}</div><div>{short}</div>" + "<nav>{links}</nav>" * 20,
     "<div>{links}</div><div><div>{story}</div><div>{unnamed_comments}</div></div><div><p>{short}</p></div>",
 ]
+# Layouts whose names mislead or say nothing; they must be read with and without an ``h1`` to go by.
+MISLEADING_LAYOUTS = [
+    '<nav>{links}</nav><article class="post tag-social category-ads comments-open">{story}</article>{comments}',
+    '<form id="page"><nav>{links}</nav><div>{story}</div>{comments}<footer>{short}</footer></form>',
+    '<div class="with-sidebar"><div class="entry">{story}</div><div class="sidebar"><p>{long}</div>{comments}</div>',
+    '<form><div class="content-sidebar-wrap"><article>{story}</article><aside><p>{long}</aside>{comments}</div></form>',
+    '<div class="sidebar-left"><div role="main">{story}</div><aside>{links}</aside></div><footer>{short}</footer>',
+    "<main><article>{story}</article><section><h2>30 <b>Comments</b></h2>{unnamed_comments}</section></main>",
+    '<div class="post">{story}<ol class="commentlist">{unnamed_comments}</ol><div id="sitefooter">{long}</div></div>',
+]
 
 
-def made_up_page(rng, layout):
+def made_up_page(rng, layout, headline="<h1>{}</h1>"):
     def sentence(low, high):
         return " ".join(made_up_words(rng, rng.randint(low, high)))
 
-    blocks = [("<h1>{}</h1>", sentence(2, 8))] + [("<p>{}</p>", sentence(15, 80)) for _ in range(rng.randint(1, 8))]
+    blocks = [(headline, sentence(2, 8))] + [("<p>{}</p>", sentence(15, 80)) for _ in range(rng.randint(1, 8))]
     extras = [
         "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>", "<table><tr><td>{}</table>", "<div>{}</div>"
     ]
@@ -76,11 +86,21 @@ def test_unseen_layouts(spark, model, number):
     assert sum(found == text for found, text in zip(evaluate(spark, model.main_text, pages), texts)) >= 57
 
 
+@pytest.mark.parametrize("number", range(len(MISLEADING_LAYOUTS)))
+def test_misleading_names_neither_hide_the_story_nor_add_to_it(spark, model, number):
+    headlines = enumerate(["<h1>{}</h1>", "<h2>{}</h2>", "<p>{}</p>"] * 20)
+    pages, texts = zip(*(made_up_page(random.Random(n), MISLEADING_LAYOUTS[number], form) for n, form in headlines))
+    assert sum(found == text for found, text in zip(evaluate(spark, model.main_text, pages), texts)) >= 57
+
+
 def test_odd_and_broken_markup(spark, model):
     cases = {
         None: "",
         "": "",
         "<nav><a href=/>Home</a></nav><footer>Only a footer</footer>": "",
+        "<form><p>Only a form</p></form>": "",
+        '<article></article><div class="sidebar"><p>About us<div class="widget">Weather</div></div>': "",
+        "<article><h2>Comments</h2><p>A story about comments</article>": "Comments\nA story about comments",
         f"<article><p>&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\N{REPLACEMENT CHARACTER}",
         "<ARTICLE><P title='a > b'>cut off" + "<a " * 100_000: "cut off",
         "no markup, 1 < 2": "no markup, 1 < 2",
