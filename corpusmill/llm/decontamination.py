@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from corpusmill.core.joins import salted_join
 from corpusmill.core.ragged import bounds_of, flatten, nest, owners_of, ranges, row_sums, run_bounds, slices
 from corpusmill.core.rows import unnest
-from corpusmill.core.scratch import materialize
+from corpusmill.core.scratch import Iterations, materialize
 from corpusmill.llm.words import NOT_ALPHANUMERIC, Words, mix, readable, text_slices
 
 MAX_SHARD_WORDS = 250_000
@@ -62,9 +62,10 @@ class LeakFinder:
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
         """The rows of ``docs`` in which :meth:`find` finds nothing."""
+        survivors = Iterations("clean")
         for number, scan in enumerate(self._scanners(benchmark)):
             # Storing keeps Spark from loading several shards into one task.
-            docs = (materialize(docs, "clean") if number else docs).where(F.size(scan(readable(text))) == 0)
+            docs = (survivors.advance(docs) if number else docs).where(F.size(scan(readable(text))) == 0)
         return docs
 
     def _scanners(self, benchmark: DataFrame) -> Iterator[Callable[[Column], Column]]:
