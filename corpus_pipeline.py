@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on everything that the
 stage before it kept. All but the last return the columns they were given. Each result is written as Parquet to the
-session's shared folder and read again, so a lost executor costs part of one stage at most.
+session's shared folder and read again, so a lost executor costs part of one stage at most. :func:`resume` keeps
+the results beyond the application's end, so that a stopped run goes on after its last finished stage.
 """
 
 import argparse
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.core.runtime import get_session
-from corpusmill.core.scratch import materialize
+from corpusmill.core.scratch import materialize, store
+from corpusmill.core.storage import Location
 from corpusmill.functions.arrays import evaluated_once
 from corpusmill.llm.decontamination import LeakFinder
 from corpusmill.llm.jaccard_join import drop_near_duplicates
@@ -22,7 +24,7 @@ from corpusmill.llm.pii import fit_pii_model
 from corpusmill.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, default_tokenizer
 from corpusmill.llm.tokenizing import token_pieces
 from corpusmill.sources.tables import read_table
-from corpusmill.sources.versions import publish
+from corpusmill.sources.versions import Versions, publish, published
 
 MIN_LANGUAGE_SCORE = 0.5
 ARROW_BATCH_BYTES = 2 << 20
@@ -93,14 +95,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """As :func:`run`, but publish each stage's result below ``work`` and reuse those that are already there.
+
+    A stage's manifest records its input and how many ``rows`` it returned. A stage runs again when its input lies
+    elsewhere than it did, so tables that change in place need a new ``work`` folder.
+    """
+    docs, source = read_table(spark, sf_dir, "documents", spread=True), str(Location(spark, sf_dir))
+    for name, stage in STAGES:
+        versions = Versions(spark, f"{work}/{name}")
+        if versions.latest().get("input") != source:
+            folder = versions.new_folder("run")
+            stored = store(stage(spark, docs, sf_dir), str(versions.root / folder))
+            versions.commit({"folder": folder, "input": source, "rows": stored.count()})
+        source = published(spark, f"{work}/{name}")
+        docs = spark.read.parquet(source)
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Publish the training ``sequences``, and the ``pieces`` that say where each document lies in them."""
     parser = argparse.ArgumentParser(description="Clean, tokenize and pack a table of documents.")
     parser.add_argument("--tables", required=True)
     parser.add_argument("--output", required=True)
+    parser.add_argument("--work", help="a folder that keeps each stage's result, from which a stopped run goes on")
     options = parser.parse_args(argv)
     spark = get_session("corpus pipeline")
-    placed = run(spark, options.tables)
+    placed = resume(spark, options.tables, options.work) if options.work else run(spark, options.tables)
     with publish(spark, options.output) as folder:
         assemble_sequences(placed).write.parquet(f"{folder}/sequences")
         placed.drop("ids").write.parquet(f"{folder}/pieces")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,7 +11,7 @@ from corpusmill.core.scratch import materialize
 from corpusmill.llm.__main__ import main
 from corpusmill.llm.queries import default_tokenizer
 from corpusmill.sources.tables import read_table
-from corpusmill.sources.versions import published
+from corpusmill.sources.versions import Versions, published
 from tests.llm.samples import CLASHING_COLUMNS, made_up_words
 from tests.support import write_table
 
@@ -57,6 +58,33 @@ def test_empty_tables_pass_through(spark, tmp_path):
         assert spark.read.parquet(f"{published(spark, f'{tmp_path}/out')}/{name}").isEmpty()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def keep(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    def resume(tables, second_condition="doc_id > 1"):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one", "doc_id > 0"), stage("two", second_condition)])
+        started.clear()
+        kept = corpus_pipeline.resume(spark, f"{tmp_path}/{tables}", f"{tmp_path}/work")
+        return sorted(row.doc_id for row in kept.collect()), started
+
+    for tables, n_rows in (("old", 3), ("new", 4)):
+        (tmp_path / tables).mkdir()
+        write_table(tmp_path / tables, "documents", [(i, "text", None, None, None) for i in range(n_rows)])
+    with pytest.raises(Exception, match="stopped midway"):
+        resume("old", "assert_true(doc_id < 2, 'stopped midway') IS NULL")
+    assert resume("old") == ([2], ["two"])
+    assert resume("old") == ([2], [])
+    assert resume("new") == ([2, 3], ["one", "two"])
+    assert [Versions(spark, f"{tmp_path}/work/{name}").latest()["rows"] for name in ("one", "two")] == [3, 2]
+
+
 def test_a_single_query_runs_from_the_command_line(spark, tmp_path):
     write_table(tmp_path, "documents", [(0, "Under the MIT License", None, None, None)])
     main(["--name=license_mentions", f"--tables={tmp_path}", f"--output={tmp_path}/out"])
