@@ -138,6 +138,20 @@ def test_tagger_finds_names_it_has_never_seen(spark):
     ]
 
 
+def test_any_type_is_learned_if_it_is_given_consistently_and_stray_types_are_not(spark):
+    draw = random.Random(0)
+
+    def example(number):
+        person, title = ("".join(draw.choices("abcdefgh", k=6)).title() for _ in range(2))
+        spans = [("PERSON" if number % 10 else "OTHER", 6, 12), ("TITLE", 23, 29)]
+        return "names", f"Later {person} sang from {title}.", spans
+
+    schema = "layer string, text string, spans array<struct<type:string,begin_offset:int,end_offset:int>>"
+    rules = tagging.learn_rules(small_frame(spark, [*map(example, range(60))], schema))
+    found = tagging.tag_spans(texts(spark, "Later Quincy sang from Zwirbel."), "id", "text", rules)
+    assert tuples(found.select("text", "type")) == [("Quincy", "PERSON"), ("Zwirbel", "TITLE")]
+
+
 def test_tagger_agrees_with_held_out_deliveries(spark, large_tables):
     by_type = {row.type: row for row in search.tagger_evaluation(spark, large_tables).collect()}
     for name in ("PERSON", "LOCATION", "ORGANIZATION", "DATE"):
