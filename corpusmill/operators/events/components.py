@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.core.joins import Lookup
-from corpusmill.core.scratch import materialize
+from corpusmill.core.scratch import Iterations, materialize
 
 MERGED_EDGES = 1_000_000
 
@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of their size, not with their diameter. Merging also before the shuffle leaves a hub one edge per
     task, and each iteration is stored, so a lost executor costs one at most.
     """
-    current = _merge_edges(edges.toDF("node", "parent"))
+    states = Iterations("edges")
+    current = states.advance(_merge_edges(edges.toDF("node", "parent")))
     while not _is_forest_of_stars(current):
-        current = _merge_edges(_skip_one_link(current))
+        current = states.advance(_merge_edges(_skip_one_link(current)))
     roots = current.select(F.col("parent").alias("node"), "parent")
     return current.unionByName(roots).distinct().withColumnRenamed("parent", "component")
 
@@ -49,9 +50,9 @@ def _skip_one_link(edges: DataFrame) -> DataFrame:
 
 
 def _merge_edges(edges: DataFrame) -> DataFrame:
-    """Store edges that connect the same nodes, each pointing from a node to a smaller ``parent``."""
+    """Edges that connect the same nodes, each pointing from a node to a smaller ``parent``."""
     by_node = edges.mapInArrow(_merge_runs, edges.schema).repartition("node").sortWithinPartitions("node")
-    return materialize(by_node.mapInArrow(_merge_runs, edges.schema), "edges")
+    return by_node.mapInArrow(_merge_runs, edges.schema)
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
