@@ -1,9 +1,8 @@
-"""Finding benchmark items inside documents, verbatim or lightly edited.
+"""Finding benchmark items inside documents, verbatim, in part or lightly edited.
 
-A window of about an item's size slides over every document, one word at a time, and gets a 64-bit SimHash. The
-items' fingerprints are indexed in four 16-bit blocks (Norouzi et al. 2012): two fingerprints within the radius
-are within about a quarter of it in some block, so none is missed. Each candidate is then verified by its exact
-weighted shingle overlap. The documents are never shuffled.
+Each item is indexed by its anchors: its heaviest shingles, so many that the others together stay below the threshold
+(prefix filtering, Chaudhuri et al. 2006). A passage that reaches the threshold holds an anchor, so none is missed.
+Every passage around an anchor is then verified by its exact weighted shingle overlap. The documents are never shuffled.
 """
 
 import math
@@ -25,11 +24,11 @@ from corpusmill.core.scratch import Iterations, materialize
 from corpusmill.llm.words import NOT_ALPHANUMERIC, Words, mix, readable, text_slices
 
 MAX_SHARD_WORDS = 250_000
-# Items share a window size if it covers at least this part of each.
-MIN_WINDOW_SHARE = 0.8
-WINDOWS_AT_ONCE = 8192
 VERIFIED_WORDS_AT_ONCE = 500_000
 
+# An item's whole weight. Shares of it are integers, so running sums over them do not drift.
+_WHOLE = 1 << 60
+_SLOT_BITS = 20
 _LEAKS = "array<struct<item_id:long,similarity:double,first_word:long,end_word:long>>"
 # Spaces and punctuation beyond ASCII: the Latin-1, general and CJK punctuation blocks.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
@@ -37,14 +36,14 @@ _WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 
 @dataclass(frozen=True)
 class LeakFinder:
-    """Settings: the Hamming ``radius`` of candidates, and the shingle ``width`` and ``threshold`` of verification.
+    """Settings: the ``width`` of a shingle in words, and the ``threshold`` of similarity that makes a leak.
 
-    Similarity is the share of an item's shingle weight that an item-sized passage holds. A shingle weighs less the
-    more items it occurs in, so an instruction that many items repeat is no leak by itself. Case and punctuation
-    are ignored. A verbatim copy is always found; an edited one if its fingerprint stays within the radius.
+    Similarity is the share of an item's shingle weight that a passage holds. A passage is at most as long as the
+    item, plus an eighth on either side for inserted words. A shingle weighs less the more items it occurs in, so an
+    instruction that many items repeat is no leak by itself. Case and punctuation are ignored. Every item for which
+    some passage reaches the threshold is found.
     """
 
-    radius: int = 9
     width: int = 5
     threshold: float = 0.75
 
@@ -105,144 +104,105 @@ class LeakFinder:
         return find_leaks
 
 
-class HammingIndex:
-    """Finds all indexed 64-bit fingerprints within a radius of given ones."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        values = np.arange(1 << 16, dtype=np.uint16)
-        # If every block differed by more than its own radius, the whole would differ by more than ``radius``.
-        for block in range(min(radius + 1, 4)):
-            flips = values[np.bitwise_count(values) <= (radius - block) // 4]
-            keys = (_block(fingerprints, block)[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=1 << 16)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
-
-    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of probes and of fingerprints near them; a pair appears once for each block that finds it."""
-        pairs = []
-        for block, (occupied, bounds, entries) in enumerate(self._tables):
-            keys = _block(probes, block).astype(np.intp)
-            asking = np.flatnonzero(occupied[keys])
-            starts = bounds[keys[asking]]
-            counts = bounds[keys[asking] + 1] - starts
-            asking, listed = np.repeat(asking, counts), entries[ranges(starts, counts)]
-            near = np.bitwise_count(probes[asking] ^ self._fingerprints.take(listed)) <= self._radius
-            pairs.append(np.stack([asking[near], listed[near]]))
-        return tuple(np.concatenate(pairs, axis=1))
-
-
 class _ItemIndex:
-    """One shard of items: the fingerprints of their first, middle and last windows, and their weighted shingles."""
+    """One shard of items: their weighted shingles, and the anchors among them."""
 
     def __init__(self, items: pa.Table, settings: LeakFinder):
         self._settings, self._ids = settings, items["item_id"].to_numpy()
-        words = _plain_words(items["text"].combine_chunks())
-        self._sizes = np.diff(words.bounds)
-        self._by_window = {}
-        for window, members in _window_classes(self._sizes):
-            spare = self._sizes[members] - window
-            places = np.stack([np.tile(members, 3), np.concatenate([0 * spare, spare // 2, spare])])
-            owners, offsets = np.unique(places, axis=1)
-            passages = words.passages(words.bounds[owners] + offsets, np.full(len(owners), window))
-            fingerprints = np.concatenate([found for _, _, found in _sliding_simhashes(passages, [window])])
-            self._by_window[window] = HammingIndex(fingerprints[::window].copy(), settings.radius), owners, offsets
+        sizes = np.diff(_plain_words(items["text"].combine_chunks()).bounds)
+        # How far a passage's last shingle may lie from its first.
+        self._reach = np.maximum(sizes + 2 * (sizes // 8) - settings.width, 0)
 
         (shingles, bounds), weights = flatten(items["shingles"]), flatten(items["weights"])[0]
-        keys = _item_keys(owners_of(bounds), shingles.view(np.uint64))
+        shingles, owners = shingles.view(np.uint64), owners_of(bounds)
+        shares = np.rint(weights / row_sums(weights, bounds)[owners] * _WHOLE).astype(np.int64)
+        keys = _item_keys(owners, shingles)
         order = np.argsort(keys)
-        self._keys, self._weights, self._totals = keys[order], weights[order], row_sums(weights, bounds)
+        self._keys, self._shares = keys[order], shares[order]
+
+        lightest_first = np.lexsort((shares, owners))
+        # Overflows cancel in the difference of two running sums.
+        running = bounds_of(shares[lightest_first])
+        anchors = lightest_first[_similarity(running[1:] - running[bounds[owners]]) >= settings.threshold]
+        anchors = anchors[np.argsort(shingles[anchors])]
+        self._anchors, self._anchor_items = shingles[anchors], owners[anchors]
+        self._occupied = np.zeros(1 << _SLOT_BITS, bool)
+        self._occupied[_slots(self._anchors)] = True
 
     def search(self, words: Words) -> pa.ListArray:
         """The verified leaks of each text."""
-        texts, items, starts, ends = self._candidates(words)
-        verified = np.zeros((3, len(items)))
-        for part in slices(ends - starts, VERIFIED_WORDS_AT_ONCE):
-            verified[:, part] = self._verify(words.passages(starts[part], (ends - starts)[part]), items[part])
-        similarity, first, end = verified[0], *(verified[1:].astype(np.int64) + starts - words.bounds[texts])
+        shingles, bounds = words.shingles(self._settings.width)
+        verified = [self._verify(shingles, *stretches) for stretches in self._candidates(shingles, bounds)]
+        items, shares, first, last = np.concatenate([np.empty((4, 0), np.int64), *verified], axis=1)
+        texts, similarity = np.searchsorted(bounds, first, "right") - 1, _similarity(shares)
+        end = np.minimum(last - bounds[texts] + self._settings.width, np.diff(words.bounds)[texts])
         order = np.lexsort((first, -similarity, items, texts))
         best = order[run_bounds((texts * len(self._ids) + items)[order])[:-1]]
-        best = best[similarity[best] >= self._settings.threshold]
         leaks = pa.StructArray.from_arrays(
-            [self._ids[items[best]], similarity[best], first[best], end[best]],
+            [self._ids[items[best]], similarity[best], (first - bounds[texts])[best], end[best]],
             ["item_id", "similarity", "first_word", "end_word"],
         )
         return nest(leaks, np.searchsorted(texts[best], np.arange(len(words.bounds))))
 
-    def _candidates(self, words: Words) -> np.ndarray:
-        """Rows of text, item, start and end for passages with a similar fingerprint, widened for inserted words."""
-        found = [np.empty((4, 0), np.int64)]
-        for window, first, fingerprints in _sliding_simhashes(words, list(self._by_window)):
-            index, owners, offsets = self._by_window[window]
-            at, entries = index.search(fingerprints)
-            if len(at):
-                found.append(np.stack([first + at, first + at + window, owners[entries], offsets[entries]]))
-        begins, ends, items, offsets = np.concatenate(found, axis=1)
-        texts = np.searchsorted(words.bounds, begins, "right") - 1
-        low, high, sizes = words.bounds[texts], words.bounds[texts + 1], self._sizes[items]
-        possible = (ends <= high) & ((sizes >= self._settings.width) | (sizes == high - low))
-        starts, slack = begins - offsets, sizes // 8
-        passages = np.stack([texts, items, np.maximum(starts - slack, low), np.minimum(starts + sizes + slack, high)])
-        return np.unique(passages[:, possible], axis=1)
-
-    def _verify(self, passages: Words, items: np.ndarray) -> np.ndarray:
-        """Rows of each passage's similarity to its item, and of the first and end word of what they share."""
-        shingles, bounds = passages.shingles(self._settings.width)
-        owners = owners_of(bounds)
-        keys = _item_keys(items[owners], shingles)
-        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        hits = np.flatnonzero(self._keys[at] == keys)
-        hits = np.sort(hits[np.unique(owners[hits] * len(self._keys) + at[hits], return_index=True)[1]])
-        runs = run_bounds(owners[hits])
-        matched = owners[hits[runs[:-1]]]
-        result = np.zeros((3, len(items)))
-        result[0, matched] = (row_sums(self._weights[at[hits]], runs) / self._totals[items[matched]]).round(12)
-        result[1, matched] = hits[runs[:-1]] - bounds[matched]
-        result[2, matched] = hits[runs[1:] - 1] - bounds[matched] + self._settings.width
-        result[2] = np.minimum(result[2], np.diff(passages.bounds))
-        return result
+    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of item, start and end for stretches that cover every passage with an anchor, a group at a time."""
+        asking = np.flatnonzero(self._occupied[_slots(shingles)])
+        entries = np.searchsorted(self._anchors, shingles[asking])
+        counts = np.searchsorted(self._anchors, shingles[asking], "right") - entries
+        for part in slices(counts, VERIFIED_WORDS_AT_ONCE):
+            items = self._anchor_items[ranges(entries[part], counts[part])]
+            stretches = self._around(np.repeat(asking[part], counts[part]), items, bounds)
+            for group in slices(stretches[2] - stretches[1], VERIFIED_WORDS_AT_ONCE):
+                yield stretches[:, group]
+
+    def _around(self, places: np.ndarray, items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rows of item, start and end for the shingles within reach of ascending places, merged where they overlap."""
+        order = np.argsort(items, kind="stable")
+        places, items = places[order], items[order]
+        texts = np.searchsorted(bounds, places, "right") - 1
+        starts = np.maximum(places - self._reach[items], bounds[texts])
+        ends = np.minimum(places + self._reach[items] + 1, bounds[texts + 1])
+        border = np.ones(len(items) + 1, bool)
+        border[1:-1] = (items[1:] != items[:-1]) | (starts[1:] >= ends[:-1])
+        return np.stack([items[border[:-1]], starts[border[:-1]], ends[border[1:]]])
+
+    def _verify(self, shingles: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Rows of item, share, and first and last shared shingle for each stretch's best passage, if it is a leak."""
+        places, stretches = ranges(starts, ends - starts), owners_of(bounds_of(ends - starts))
+        keys = _item_keys(items[stretches], shingles[places])
+        entries = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        shared = self._keys[entries] == keys
+        places, stretches, entries = places[shared], stretches[shared], entries[shared]
+
+        # A passage begins at each shared shingle. A shingle counts in those from the earliest that reaches it without
+        # holding it already, up to its own.
+        apart = stretches * (len(shingles) + self._reach.max()) + places
+        earliest = np.searchsorted(apart, apart - self._reach[items[stretches]])
+        order = np.argsort(entries, kind="stable")
+        repeats = np.flatnonzero(np.diff(entries[order]) == 0)
+        np.maximum.at(earliest, order[repeats + 1], order[repeats] + 1)
+        steps, last = np.concatenate([[0], -self._shares[entries]]), np.zeros(len(places), np.int64)
+        np.add.at(steps, earliest, self._shares[entries])
+        np.maximum.at(last, earliest, np.arange(len(places)))
+        shares, last = np.cumsum(steps[:-1]), np.maximum.accumulate(last)
+
+        similarity = _similarity(shares)
+        best = np.lexsort((-similarity, stretches))[run_bounds(stretches)[:-1]]
+        best = best[similarity[best] >= self._settings.threshold]
+        return np.stack([items[stretches[best]], shares[best], places[best], places[last[best]]])
 
 
 def _plain_words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), NOT_ALPHANUMERIC)
 
 
-def _window_classes(sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Window sizes, each that of the shortest item left, with the items that use it."""
-    left = np.arange(len(sizes))
-    while len(left):
-        window = int(sizes[left].min())
-        fits = sizes[left] * MIN_WINDOW_SHARE <= window
-        yield window, left[fits]
-        left = left[~fits]
-
+def _similarity(shares: np.ndarray) -> np.ndarray:
+    return (shares / _WHOLE).round(12)
 
-def _sliding_simhashes(words: Words, windows: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """``(window, first, fingerprints)``: the SimHash of every run of ``window`` words, in stretches from ``first``.
 
-    A word votes 0 or 3 on each bit of its hash, and a short, and so probably common, word only 1 or 2. The
-    64 running tallies are added several to a machine word; overflows cancel in the difference of two of them.
-    """
-    longest = max(windows, default=1)
-    lane = np.min_scalar_type(3 * longest)
-    for first in range(0, len(words.hashes), WINDOWS_AT_ONCE):
-        stretch = slice(first, first + WINDOWS_AT_ONCE + longest - 1)
-        hashes = words.hashes[stretch]
-        low_bits = np.where(words.lengths[stretch] > 3, hashes, ~hashes)
-        high = np.unpackbits(hashes.view(np.uint8))
-        votes = (high + high + np.unpackbits(low_bits.view(np.uint8))).astype(lane, copy=False)
-        votes = votes.view(np.uint64).reshape(len(hashes), -1)
-        tallies = np.zeros((len(hashes) + 1, votes.shape[1]), np.uint64)
-        np.cumsum(votes, axis=0, out=tallies[1:])
-        for window in windows:
-            ends = tallies[window : window + WINDOWS_AT_ONCE]
-            majority = (ends - tallies[: len(ends)]).ravel().view(lane) > 3 * window // 2
-            yield window, first, np.packbits(majority).view(np.uint64)
-
-
-def _block(fingerprints: np.ndarray, number: int) -> np.ndarray:
-    return fingerprints.view(np.uint16)[number::4]
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    """Places in a small table that spares most shingles the search among the anchors."""
+    return (shingles >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def _item_keys(items: np.ndarray, shingles: np.ndarray) -> np.ndarray:

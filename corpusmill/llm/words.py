@@ -64,11 +64,6 @@ class Words:
         lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
         return cls(_hash_spans(data.tobytes().lower(), starts, lengths), lengths, np.searchsorted(starts, text_bounds))
 
-    def passages(self, starts: np.ndarray, counts: np.ndarray) -> "Words":
-        """Runs of these words, each as a text of its own."""
-        chosen = ranges(starts, counts)
-        return Words(self.hashes[chosen], self.lengths[chosen], bounds_of(counts))
-
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's runs of ``width`` words in order, with bounds; a shorter text is one, an empty one none."""
         counts = np.diff(self.bounds)

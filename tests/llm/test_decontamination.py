@@ -1,44 +1,95 @@
-"""Planted benchmark items are found, and the index misses no fingerprint within its radius."""
+"""Planted benchmark items are found, and no passage that reaches the threshold is missed."""
 
+import math
 import random
+from collections import Counter
 
-import numpy as np
-import pyarrow as pa
 import pytest
 
 from corpusmill.core.rows import small_frame
-from corpusmill.llm.decontamination import HammingIndex, LeakFinder, _sliding_simhashes
+from corpusmill.llm.decontamination import VERIFIED_WORDS_AT_ONCE, LeakFinder
 from corpusmill.llm.queries import benchmark_leaks
-from corpusmill.llm.words import Words
 from corpusmill.sources.tables import SCHEMAS, read_table
-from tests.llm.samples import ODD_TEXTS, documents, made_up_words
+from tests.llm.samples import ODD_TEXTS, documents, edited, made_up_words
 
 
-def find(spark, texts, items):
+def find(spark, texts, items, **settings):
     found = [[] for _ in texts]
-    leaks = LeakFinder().find(documents(spark, texts), small_frame(spark, items, SCHEMAS["benchmark"]))
+    leaks = LeakFinder(**settings).find(documents(spark, texts), small_frame(spark, items, SCHEMAS["benchmark"]))
     for row in sorted(leaks.collect()):
         found[row.doc_id].append(row[1:])
     return found
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 9, 11])
-def test_index_finds_exactly_the_fingerprints_within_the_radius(radius):
-    rng = np.random.default_rng(radius)
-    stored = rng.integers(0, 2**64, 300, np.uint64)
-    flips = np.packbits(rng.random((6_000, 64)) < rng.random((6_000, 1)) * 0.3).view(np.uint64)
-    probes = np.tile(stored, 20) ^ flips
-    expected = np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).search(probes))) == set(zip(*expected))
+def best_passages(texts, items, width=5, threshold=0.75):
+    """What ``find`` must give for lists of words, by trying every passage of every text against every item."""
 
+    def shingles(words):
+        return [tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))]
 
-@pytest.mark.parametrize("window", [1, 14, 85, 300])
-def test_sliding_fingerprints_equal_those_computed_one_by_one(window):
-    words = Words.of(pa.array([" ".join(made_up_words(random.Random(0), 9_000))]))
-    signs = np.unpackbits(words.hashes.view(np.uint8)).reshape(-1, 64) * 2.0 - 1
-    votes = signs * np.where(words.lengths > 3, 3, 1)[:, None]
-    expected = np.packbits([votes[i : i + window].sum(axis=0) > 0 for i in range(9_001 - window)]).view(np.uint64)
-    assert (np.concatenate([found for _, _, found in _sliding_simhashes(words, [window])]) == expected).all()
+    sets = [frozenset(shingles(words)) for words in items]
+    counts = Counter(shingle for distinct in set(sets) for shingle in distinct)
+    found = [[] for _ in texts]
+    for leaks, text in zip(found, texts):
+        held = shingles(text)
+        for number, (item, wanted) in enumerate(zip(items, sets)):
+            total, span = sum(1 / counts[shingle] for shingle in wanted), len(item) + 2 * (len(item) // 8)
+            best = (number, 0)
+            for first in (at for at, shingle in enumerate(held) if shingle in wanted):
+                passage = held[first : first + max(span - width + 1, 1)]
+                shared = wanted.intersection(passage)
+                similarity = round(sum(1 / counts[shingle] for shingle in shared) / total, 12)
+                if similarity > best[1]:
+                    best = (number, similarity, first, min(first + max(map(passage.index, shared)) + width, len(text)))
+            if best[1] >= threshold:
+                leaks.append((number, pytest.approx(best[1], abs=1e-11), *best[2:]))
+    return found
+
+
+def find_in_words(spark, texts, items, **settings):
+    return find(spark, [*map(" ".join, texts)], [*enumerate(map(" ".join, items))], **settings)
+
+
+def test_partial_and_reworded_quotes_are_found_as_by_trying_every_passage(spark):
+    # The items and their shortened and reworded copies are made up for the test.
+    rng = random.Random(3)
+    items = [made_up_words(rng, n) for n in range(15, 60)]
+    quotes = []
+    for words in items:
+        most, at = math.ceil(0.8 * len(words)), rng.randrange(len(words) - 5)
+        quotes += [words[:most], words[-most:], edited(rng, words, 2)]
+        quotes += [words[:at] + made_up_words(rng, n) + words[at + n :] for n in (4, 5)]
+    texts = [made_up_words(rng, 30) + quote + made_up_words(rng, 30) for quote in quotes]
+    expected = best_passages(texts, items)
+    assert 100 < sum(map(bool, expected)) < len(texts)
+    assert find_in_words(spark, texts, items) == expected
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(5, 0.75), (3, 0.5), (2, 1.0)])
+def test_repetitive_texts_and_overlapping_items_are_found_as_by_trying_every_passage(spark, width, threshold):
+    # Made up for the test from three words, so that shingles repeat within texts and among items.
+    rng = random.Random(width)
+    items = [rng.choices("abc", k=rng.randint(1, 40)) for _ in range(30)]
+    texts = [
+        rng.choices("abc", k=rng.randint(0, 20)) + edited(rng, words, 1) * rng.randint(1, 3) for words in items * 3
+    ] + items
+    expected = best_passages(texts, items, width, threshold)
+    assert find_in_words(spark, texts, items, width=width, threshold=threshold) == expected
+
+
+def test_the_best_passage_is_found_among_more_matches_than_are_verified_at_once(spark):
+    item = ["la"] * 20 + made_up_words(random.Random(4), 2)
+    n = 2 * VERIFIED_WORDS_AT_ONCE
+    found = find_in_words(spark, [["la"] * n + item[:-1] + ["gap"] * 30 + item], [item], threshold=0.3)
+    assert found == [[(0, 1.0, n + 51, n + 73)]]
+
+
+def test_a_question_is_found_without_the_instruction_that_all_items_share(spark):
+    rng = random.Random(5)
+    instruction, questions = made_up_words(rng, 40), [made_up_words(rng, 25) for _ in range(30)]
+    texts = [made_up_words(rng, 60) + question + made_up_words(rng, 60) for question in questions]
+    found = find_in_words(spark, texts, [instruction + question for question in questions])
+    assert [[leak[0] for leak in leaks] for leaks in found] == [[number] for number in range(30)]
 
 
 def test_verbatim_reformatted_and_edited_items_are_found_in_every_shard(spark, monkeypatch):
