@@ -41,7 +41,7 @@ class LeakFinder:
     Similarity is the share of an item's shingle weight that a passage holds. A passage is at most as long as the
     item, plus an eighth on either side for inserted words. A shingle weighs less the more items it occurs in, so an
     instruction that many items repeat is no leak by itself. Case and punctuation are ignored. Every item for which
-    some passage reaches the threshold is found.
+    some passage reaches the threshold is found, also in a text that is shorter than the item.
     """
 
     width: int = 5

@@ -92,6 +92,20 @@ def test_a_question_is_found_without_the_instruction_that_all_items_share(spark)
     assert [[leak[0] for leak in leaks] for leaks in found] == [[number] for number in range(30)]
 
 
+def test_a_text_shorter_than_the_item_that_it_quotes_is_found_and_dropped(spark):
+    # The items and their copies with words left out are made up for the test.
+    rng = random.Random(6)
+    items = [made_up_words(rng, n) for n in (15, 19, 24, 31, 39, 49)]
+    texts = [text for words in items for text in (words[1:], words[:-1], words[: math.ceil(0.9 * len(words))])]
+    texts += [words[:12] + words[13:] for words in items[2:]]
+    expected = best_passages(texts, items)
+    assert all(expected)
+    assert find_in_words(spark, texts, items) == expected
+    docs = documents(spark, [" ".join(words) for words in [*texts, items[-1][:20]]])
+    benchmark = small_frame(spark, [*enumerate(map(" ".join, items))], SCHEMAS["benchmark"])
+    assert [row.doc_id for row in LeakFinder().drop_contaminated(docs, benchmark).collect()] == [len(texts)]
+
+
 def test_verbatim_reformatted_and_edited_items_are_found_in_every_shard(spark, monkeypatch):
     monkeypatch.setattr("corpusmill.llm.decontamination.MAX_SHARD_WORDS", 2_000)
     rng = random.Random(1)
