@@ -106,6 +106,17 @@ def test_a_text_shorter_than_the_item_that_it_quotes_is_found_and_dropped(spark)
     assert [row.doc_id for row in LeakFinder().drop_contaminated(docs, benchmark).collect()] == [len(texts)]
 
 
+@pytest.mark.parametrize(("n_changed", "shortest"), [(1, 24), (2, 44)])
+def test_changed_inner_words_hide_only_short_items(spark, n_changed, shortest):
+    # The items and their changed copies are made up for the test; each change costs five shingles.
+    rng = random.Random(7)
+    items = [made_up_words(rng, n) for n in range(15, 60) for _ in range(10)]
+    changed = [["changed" if at in (4, 10)[:n_changed] else word for at, word in enumerate(words)] for words in items]
+    found = find_in_words(spark, [made_up_words(rng, 20) + words + made_up_words(rng, 20) for words in changed], items)
+    expected = [[number] if len(words) >= shortest else [] for number, words in enumerate(items)]
+    assert [[leak[0] for leak in leaks] for leaks in found] == expected
+
+
 def test_verbatim_reformatted_and_edited_items_are_found_in_every_shard(spark, monkeypatch):
     monkeypatch.setattr("corpusmill.llm.decontamination.MAX_SHARD_WORDS", 2_000)
     rng = random.Random(1)
