@@ -14,6 +14,7 @@ EVENT_COLUMNS = (
 
 SCHEMAS = {
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "corpus_lines": "line_id bigint, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from corpusmill.core.scratch import passing_scratch
 from corpusmill.core.storage import Location
@@ -27,24 +28,44 @@ class Arrivals:
     files_per_batch: int = 1_000
     continuous: bool = False
 
-    def start(self, spark: SparkSession, table: str, output: str, handle: BatchHandler) -> StreamingQuery:
-        """Pass each batch, read with the named table's schema, to ``handle``, which must be safe to repeat."""
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """The stream of the files' rows."""
+        location = Location(spark, self.folder)
+        parent, _, name = str(location).rpartition("/")
+        # Spark streams folders and patterns only, so a single file is named by a pattern.
+        path = f"{parent}/{{{name}}}" if location.exists() and not location.is_folder() else self.folder
+        return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=self.files_per_batch)
+
+    def write(self, rows: DataFrame, output: str, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Pass each batch of a stream that was made from :meth:`read` to ``handle``, which must be safe to repeat."""
 
         def handle_tidily(batch: DataFrame, batch_id: int) -> None:
             with passing_scratch(batch.sparkSession):
                 handle(batch, batch_id)
 
-        rows = spark.readStream.load(self.folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=self.files_per_batch)
         trigger = {"processingTime": REFRESH_INTERVAL} if self.continuous else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(handle_tidily).option("checkpointLocation", f"{output}/_checkpoint")
-        return writer.trigger(**trigger).start()
+        writer = rows.writeStream.foreachBatch(handle_tidily).option("checkpointLocation", checkpoint_of(output))
+        return writer.outputMode(mode).trigger(**trigger).start()
+
+    def start(self, spark: SparkSession, table: str, output: str, handle: BatchHandler) -> StreamingQuery:
+        """Pass each batch, read with the named table's schema, to ``handle``, which must be safe to repeat."""
+        return self.write(self.read(spark, SCHEMAS[table]), output, handle)
+
+
+def checkpoint_of(output: str) -> str:
+    """Where the stream with this output keeps its progress and its state."""
+    return f"{output}/_checkpoint"
 
 
 def replay(table: DataFrame, folder: str, n_batches: int = 3) -> Arrivals:
-    """Write a table as files that a stream will read in about ``n_batches`` batches, as for a backfill."""
+    """Write a table as files that a stream will read in about ``n_batches`` batches."""
     table.write.parquet(folder)
-    n_files = Location(table.sparkSession, folder).file_count()
-    return Arrivals(folder, files_per_batch=max(n_files // n_batches, 1))
+    return backfill(table.sparkSession, folder, n_batches)
+
+
+def backfill(spark: SparkSession, path: str, n_batches: int = 3) -> Arrivals:
+    """The files that are already at ``path``, to be read in about ``n_batches`` batches."""
+    return Arrivals(path, files_per_batch=max(Location(spark, path).file_count() // n_batches, 1))
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:

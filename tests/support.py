@@ -46,16 +46,24 @@ def tuples(frame):
 
 def run_sql(name, folder):
     """The result of a query's SQL statement on a folder of tables, as an Arrow table."""
+    return run_statement(statement(name), folder)
+
+
+def run_statement(text, folder):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             if Path(table_path(folder, table)).exists():
                 database.execute(f"CREATE VIEW {table} AS FROM '{table_path(folder, table)}'")
-        return database.sql(statement(name)).to_arrow_table()
+        return database.sql(text).to_arrow_table()
 
 
 def assert_equals_sql(frame, name, folder):
     """The frame has the columns, types and rows of the named statement; returns the number of rows."""
-    actual, expected = frame.toArrow(), run_sql(name, folder)
+    return assert_equals_statement(frame, statement(name), folder)
+
+
+def assert_equals_statement(frame, text, folder):
+    actual, expected = frame.toArrow(), run_statement(text, folder)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_rows(actual), _rows(expected))
     return len(actual)
