@@ -36,3 +36,45 @@ SELECT doc_id, size AS n_shingles,
     (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
 FROM sizes s
 """
+
+FILTER_INTERACTIONS = r"""
+WITH
+texts AS (SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text FROM documents),
+split AS (SELECT *, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM texts),
+judged AS (
+    SELECT part,
+        concat(
+            CASE WHEN len(words) < 100 THEN 'A' END,
+            CASE WHEN 100 * len(list_distinct(words)) < 80 * len(words) THEN 'B' END,
+            CASE WHEN 100 * len(regexp_extract_all(text, '[A-Z]')) > 10 * length(text) THEN 'C' END,
+            CASE WHEN regexp_matches(text, '[#$%&*|]') THEN 'D' END,
+            CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY text) THEN 'E' END
+        ) AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM split
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+),
+steps AS (SELECT filter_order, strpos(filter_order, letter)::INT AS step, letter FROM orders, letters),
+outcomes AS (
+    SELECT *, contains(failed, letter) AS fails, translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, steps
+),
+counts AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT fails AND NOT gone) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed,
+        count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost
+    FROM outcomes
+    GROUP BY part, filter_order, step, letter
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counts
+"""
