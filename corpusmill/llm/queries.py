@@ -5,9 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import Lookup
 from corpusmill.core.rows import small_frame
+from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.functions.arrays import evaluated_once, sorted_set
 from corpusmill.llm.decontamination import LeakFinder
+from corpusmill.llm.filter_audit import STANDARD_FILTERS, FilterAudit
 from corpusmill.llm.graph_search import search_graph
 from corpusmill.llm.html_extraction import fit_content_model
 from corpusmill.llm.jaccard_join import jaccard_join
@@ -21,7 +24,9 @@ from corpusmill.llm.pii_labelers import KINDS
 from corpusmill.llm.quality import fit_quality_model
 from corpusmill.llm.tokenizing import token_pieces
 from corpusmill.llm.url_filter import RULE_SCHEMA, filter_urls, looks_like_spam
-from corpusmill.sources.tables import read_table
+from corpusmill.llm.vector_codes import fit_codebooks, usable
+from corpusmill.sources.tables import read_table, table_path
+from corpusmill.streaming.arrivals import backfill
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -124,6 +129,26 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what each of four text filters and the duplicate filter removes in each of their 120 orders."""
+    audit, output = FilterAudit(STANDARD_FILTERS), scratch_path(spark, "audit")
+    files = backfill(spark, table_path(sf_dir, "documents"))
+    audit.start(files, read_table(spark, sf_dir, "labels"), output).awaitTermination()
+    return audit.report(audit.counters(spark, output))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable embedding as eight codebook entries, with its error, that of its label, and the codebooks' digest."""
+    vectors = read_table(spark, sf_dir, "embeddings").where(usable("embedding"))
+    codebooks = fit_codebooks(vectors)
+    # In a struct, null joins like any other label.
+    label, encoded = F.struct("label").alias("label"), codebooks.encode("embedding").alias("encoded")
+    codes = materialize(vectors.select("vec_id", label, encoded).select("vec_id", "label", "encoded.*"), "codes")
+    by_label = Lookup(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label")
+    digest = F.lit(codebooks.fingerprint()).alias("codebooks_sha256")
+    return by_label.join(codes).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents", spread=True)
 
