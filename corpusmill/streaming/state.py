@@ -19,6 +19,8 @@ STATE_SETTINGS = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition reserves megabytes of disk, however little it holds.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
     # This check guards chained stateful steps against rows behind a watermark, and these streams have none.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
