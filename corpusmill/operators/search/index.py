@@ -1,32 +1,13 @@
-"""Keeping stored search documents, and their facet counts, current as deliveries come in."""
-
-from collections.abc import Callable, Sequence
+"""Keeping stored search documents current as deliveries come in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.core.ranking import top_k_per_group
-from corpusmill.core.rows import small_frame
-from corpusmill.operators.search.documents import (
-    DOCUMENT_SCHEMA,
-    ENTITY_FIELDS,
-    FACET_FIELDS,
-    newest_annotations,
-    search_documents,
-    span_texts,
-)
-from corpusmill.operators.search.facets import FACET_SIZE, facet_counts, top_values
+from corpusmill.operators.search.documents import DOCUMENT_SCHEMA, ENTITY_FIELDS, newest_annotations, search_documents
 from corpusmill.sources.keyed_table import KeyedTable
 
-ChangeHandler = Callable[[DataFrame, DataFrame], None]
-
 # Each job's newest delivery is remembered in a column, beside the lists that came from it.
 _DELIVERED_FIELDS = {"phrases_delivery": ("keyphrases",), "entities_delivery": tuple(ENTITY_FIELDS)}
-# The document total is counted like a facet that every document holds.
-_TOTAL = "_total"
-_COUNTS = "field string, value string, n_documents bigint"
-# How many of each facet's top values are followed from load to load.
-LEADERS = 8 * FACET_SIZE
 
 
 class SearchIndex:
@@ -42,71 +23,17 @@ class SearchIndex:
 
     def documents(self) -> DataFrame:
         """The documents for which both jobs have delivered."""
-        return _complete(self._table.read())
+        return self._table.read().dropna(subset=list(_DELIVERED_FIELDS)).drop(*_DELIVERED_FIELDS)
 
-    def load(self, records: DataFrame, titled_plots: DataFrame, before_commit: ChangeHandler | None = None) -> None:
-        """Take in valid records; ``before_commit`` is given the touched documents as they were and will be."""
+    def load(self, records: DataFrame, titled_plots: DataFrame) -> None:
+        """Merge valid records with what is stored for their lines."""
         stored = self._table.read_matching(records.select("line_no").distinct())
         arrived = search_documents(titled_plots.join(newest_annotations(records), "line_no"), *_DELIVERED_FIELDS)
-        with self._table.upserting(_keep_newer_lists(arrived, stored)) as changed:
-            if before_commit:
-                before_commit(_complete(stored), _complete(changed))
-
-
-class FacetCounts:
-    """Stored facet counts that are adjusted by what changed, so the documents are never recounted.
-
-    Each facet's leading values are committed with the counts, together with the place behind which all others
-    rank. The dashboard comes from them, and the counts are scanned only if too many leaders have fallen behind it.
-    """
-
-    def __init__(self, spark: SparkSession, output: str):
-        self._spark = spark
-        self._table = KeyedTable(spark, f"{output}/facet_counts", ["field", "value"], _COUNTS)
-
-    def replace(self, old: DataFrame, new: DataFrame, load_id: int) -> None:
-        """Count the ``new`` documents in place of the ``old``; repeating the latest load does nothing."""
-        signed = span_texts(old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1))))
-        deltas = facet_counts(signed.withColumn(_TOTAL, F.lit([""])), [*FACET_FIELDS, _TOTAL], F.col("sign"))
-        changes = deltas.where("n_documents != 0")
-        both = changes.unionByName(self._table.read_matching(changes.select("field", "value")))
-        counts = both.groupBy("field", "value").agg(F.sum("n_documents").alias("n_documents"))
-        self._table.upsert(counts, load_id, self._leaders_after)
-
-    def dashboard(self) -> DataFrame:
-        """The top values of each facet, with the document total."""
-        leaders = self._table.summary() or self._leaders_after(small_frame(self._spark, [], _COUNTS))
-        total = sum(count for _, _, count in leaders[_TOTAL]["rows"])
-        rows = [row for field in FACET_FIELDS for row in leaders[field]["rows"]]
-        return top_values(small_frame(self._spark, rows, _COUNTS), F.lit(total).cast("long"))
-
-    def _leaders_after(self, changed: DataFrame) -> dict[str, dict]:
-        """For each field, its leading ``rows`` and the ``cutoff`` row, which is None if it has no other values."""
-        known = self._table.summary()
-        if known:
-            earlier = small_frame(self._spark, [row for facet in known.values() for row in facet["rows"]], _COUNTS)
-            leaders = _leaders(earlier, changed, {field: facet["cutoff"] for field, facet in known.items()})
-            if all(facet["cutoff"] is None or len(facet["rows"]) >= FACET_SIZE for facet in leaders.values()):
-                return leaders
-        return _leaders(self._table.read(), changed, {})
-
-
-def _leaders(counts: DataFrame, changed: DataFrame, cutoffs: dict[str, Sequence | None]) -> dict[str, dict]:
-    def place(row: Sequence) -> tuple[int, str]:
-        return -row[2], row[1]
-
-    current = counts.join(changed, ["field", "value"], "left_anti").unionByName(changed).where("n_documents > 0")
-    top = top_k_per_group(current, ["field"], [F.desc("n_documents"), "value"], LEADERS).drop("rank").collect()
-    leaders = {}
-    for field in (*FACET_FIELDS, _TOTAL):
-        cutoff = cutoffs.get(field)
-        rows = [row for row in top if row.field == field and (cutoff is None or place(row) <= place(cutoff))]
-        leaders[field] = {"rows": rows, "cutoff": max(rows, key=place) if len(rows) == LEADERS else cutoff}
-    return leaders
-
+        self._table.upsert(_keep_newer_lists(arrived, stored))
 
-def _complete(rows: DataFrame) -> DataFrame:
-    return rows.dropna(subset=list(_DELIVERED_FIELDS)).drop(*_DELIVERED_FIELDS)
+    def replace(self, annotated_plots: DataFrame, load_id: int) -> None:
+        """Store titled plots whose annotations are known to be the newest, without reading their stored rows."""
+        self._table.upsert(search_documents(annotated_plots, *_DELIVERED_FIELDS), load_id)
 
 
 def _keep_newer_lists(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """A Parquet table with one row per key, kept current by upserts."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,27 +50,10 @@ class KeyedTable:
         """The row with this key, if there is one."""
         return self.read_matching(small_frame(self._spark, [key], StructType([self._schema[k] for k in self._keys])))
 
-    def summary(self) -> Any:
-        """What the latest load's ``summarize`` returned."""
-        return self._versions.latest().get("summary")
-
-    def upsert(
-        self, load: DataFrame, load_id: int | None = None, summarize: Callable[[DataFrame], Any] | None = None
-    ) -> None:
-        """Add ``load``, which has one row per key; repeating the latest ``load_id`` does nothing.
-
-        ``summarize`` sees the load as stored, before it is visible, and its small JSON result is committed with it.
-        """
+    def upsert(self, load: DataFrame, load_id: int | None = None) -> None:
+        """Add ``load``, which has one row per key; repeating the latest ``load_id`` does nothing."""
         if load_id is None or load_id != self._versions.latest().get("load_id"):
-            part = self._write(load)
-            self._commit(part, load_id=load_id, summary=summarize(self._combine([part])) if summarize else None)
-
-    @contextmanager
-    def upserting(self, load: DataFrame) -> Iterator[DataFrame]:
-        """Write ``load`` and give it to the block as stored; it joins the table if the block succeeds."""
-        part = self._write(load)
-        yield self._combine([part])
-        self._commit(part)
+            self._commit(self._write(load), load_id)
 
     def unused_folders(self) -> list[str]:
         """Parts that were folded or never committed; they may be removed while nothing reads or loads."""
@@ -98,14 +79,14 @@ class KeyedTable:
         needs_buckets = not expected_bytes and part["bytes"] > BUCKET_BYTES
         return self._write(self._combine([part]), part["bytes"]) if needs_buckets else part
 
-    def _commit(self, part: dict, **notes: Any) -> None:
+    def _commit(self, part: dict, load_id: int | None) -> None:
         parts = [*self._parts(), part]
         if len(parts) > self._max_parts:
             first = len(parts) - 2
             while first > 0 and parts[first - 1]["bytes"] <= sum(newer["bytes"] for newer in parts[first:]):
                 first -= 1
             parts[first:] = [self._write(self._combine(parts[first:]), sum(old["bytes"] for old in parts[first:]))]
-        self._versions.commit({"parts": parts, **notes})
+        self._versions.commit({"parts": parts, "load_id": load_id})
 
     def _parts(self) -> list[dict]:
         return self._versions.latest().get("parts", [])

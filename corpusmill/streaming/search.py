@@ -1,43 +1,73 @@
-"""Keeping search documents and their dashboard current while deliveries arrive late, twice or corrected."""
+"""Keeping search documents and their dashboard current while deliveries arrive late, twice or corrected.
 
-from collections.abc import Callable
-from functools import partial
+Spark's keyed state holds, for each line, its titled plot and the newest valid record of each job. A batch touches
+only the state of its own lines and reads no stored table. The plots are read once, by the very first batch.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpusmill.core.runtime import concurrently
-from corpusmill.core.scratch import scratch_path
-from corpusmill.operators.search.documents import with_titles
-from corpusmill.operators.search.index import FacetCounts, SearchIndex
-from corpusmill.sources.deliveries import rejected_records, store_parsed, valid_records
-from corpusmill.sources.keyed_table import KeyedTable
-from corpusmill.sources.tables import read_parquet
+from corpusmill.core.scratch import materialize
+from corpusmill.core.storage import Location
+from corpusmill.operators.search.dashboards import Dashboards
+from corpusmill.operators.search.documents import FACET_FIELDS, facet_lists, span_texts, with_titles
+from corpusmill.operators.search.index import SearchIndex
+from corpusmill.sources.deliveries import JOBS, OK, REJECTION_SCHEMA, SPAN, named_spans, parse_deliveries, rejection
+from corpusmill.sources.tables import SCHEMAS, read_parquet
 from corpusmill.sources.versions import Versions, published
-from corpusmill.streaming.arrivals import Arrivals, BatchHandler, append_batch
+from corpusmill.streaming.arrivals import Arrivals, append_batch, checkpoint_of
+from corpusmill.streaming.state import ADDED, NO_SLOT, PASSED, aggregate_state, record_changes, stateful_session
+
+# Each job has the slot of its position, and the plot has the next.
+_PLOT_SLOT = len(JOBS)
+_PLOT_FIELDS = "movie_id bigint, name string, plot string"
 
 
 def index_deliveries(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
     """Upsert into ``<output>/documents`` and put unusable records in ``<output>/quarantine``."""
-    index = SearchIndex(spark, output)
-    plots_of = _plot_finder(spark, plots, movies)
-    return _start(spark, deliveries, output, lambda records, _: index.load(records, plots_of(records)))
+    spark = stateful_session(spark)
+    index, contents = SearchIndex(spark, output), F.col("contents")
+    record = F.to_json(F.struct("delivery_id", named_spans("items").alias("spans")))
+    parts = _delivered_parts(spark, deliveries, record, rejected=F.to_json(rejection()))
+    plot_parts = _plot_parts(spark, plots, movies, output, F.to_json(F.struct("movie_id", "name", "plot")))
+
+    def annotated_plots(added: DataFrame) -> DataFrame:
+        rows = added.select(F.col("key").alias("line_no"), contents, _fields(contents[_PLOT_SLOT], _PLOT_FIELDS))
+        for slot, job in enumerate(JOBS):
+            newest = F.from_json(contents[slot], f"delivery_id bigint, spans array<{SPAN}>")
+            rows = rows.withColumns({job: newest["spans"], f"{job}_delivery": newest["delivery_id"]})
+        return rows
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changes = materialize(batch, "changes")
+        rejected = changes.where(F.col("sign") == PASSED).select(_fields(contents[0], REJECTION_SCHEMA)).distinct()
+        concurrently(
+            spark,
+            lambda: append_batch(rejected, f"{output}/quarantine", batch_id),
+            lambda: index.replace(annotated_plots(changes.where(F.col("sign") == ADDED)), batch_id),
+        )
+
+    return deliveries.write(record_changes(parts.union(plot_parts), _PLOT_SLOT + 1), output, store)
 
 
 def refresh_facets(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
-    """Index deliveries, and publish the facets and the document total after every batch."""
-    index = SearchIndex(spark, output)
-    counts = FacetCounts(spark, output)
-    dashboards = Versions(spark, f"{output}/dashboard")
-    plots_of = _plot_finder(spark, plots, movies)
+    """Publish the facets of the search documents, and their total, after every batch."""
+    spark = stateful_session(spark)
+    dashboards = Dashboards(spark, f"{output}/dashboard", FACET_FIELDS)
+    bare = F.transform(named_spans("items"), lambda span: span.dropFields("begin_offset", "end_offset", "score"))
+    values = F.array_distinct(bare)
+    parts = _delivered_parts(spark, deliveries, F.to_json(values)).union(_plot_parts(spark, plots, movies, output))
+
+    # A corrected document comes out twice, withdrawn and added, and the counts are a second keyed state.
+    spans = {job: F.from_json(F.col("contents")[slot], f"array<{SPAN}>") for slot, job in enumerate(JOBS)}
+    signed = record_changes(parts, _PLOT_SLOT + 1).withColumns(spans).select("sign", *facet_lists())
 
-    def load(records: DataFrame, batch_id: int) -> None:
-        # The counts go first: they need the old documents, and their batch id makes a repeat harmless.
-        index.load(records, plots_of(records), before_commit=partial(counts.replace, load_id=batch_id))
-        with dashboards.publishing() as folder:
-            counts.dashboard().write.parquet(folder)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        dashboards.publish(materialize(batch, "counts"), lambda: counts_after(spark, output, batch_id - 1))
 
-    return _start(spark, deliveries, output, load)
+    return deliveries.write(dashboards.count(span_texts(signed)), output, publish, mode="update")
 
 
 def dashboard(spark: SparkSession, output: str) -> DataFrame:
@@ -45,21 +75,39 @@ def dashboard(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(published(spark, f"{output}/dashboard"))
 
 
-def _plot_finder(spark: SparkSession, plots: str, movies: str) -> Callable[[DataFrame], DataFrame]:
-    """Plots and titles are joined once, when the stream starts, and stored so that a batch reads only its buckets."""
-    titled = with_titles(read_parquet(spark, plots, "plots"), read_parquet(spark, movies, "movies"))
-    table = KeyedTable(spark, scratch_path(spark, "titled-plots"), ["line_no"], titled.schema)
-    table.upsert(titled)
-    return lambda records: table.read_matching(records.select("line_no").distinct())
-
-
-def _start(spark: SparkSession, deliveries: Arrivals, output: str, load: BatchHandler) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = store_parsed(batch)
-        concurrently(
-            spark,
-            lambda: append_batch(rejected_records(parsed), f"{output}/quarantine", batch_id),
-            lambda: load(valid_records(parsed), batch_id),
-        )
-
-    return deliveries.start(spark, "plot_annotations", output, handle)
+def counts_after(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """Every ``(field, value, n_documents)`` after a recent batch of :func:`refresh_facets`, read from its state."""
+    return aggregate_state(spark, checkpoint_of(output), batch_id).toDF("field", "value", "n_documents")
+
+
+def _delivered_parts(
+    spark: SparkSession, deliveries: Arrivals, valid: Column, rejected: Column | None = None
+) -> DataFrame:
+    """The stream of what is kept of ``valid`` records and, if it is given, passed on of ``rejected`` ones."""
+    parsed, is_ok = parse_deliveries(deliveries.read(spark, SCHEMAS["plot_annotations"])), F.col("status") == OK
+    return (parsed.where(is_ok) if rejected is None else parsed).select(
+        F.when(is_ok, F.col("line_no")).otherwise(F.col("delivery_id")).alias("key"),
+        F.when(is_ok, F.array_position(F.lit(list(JOBS)), F.col("job")) - 1).otherwise(NO_SLOT).alias("slot"),
+        F.col("delivery_id").alias("version"),
+        F.when(is_ok, valid).otherwise(rejected).alias("content"),
+    )
+
+
+def _plot_parts(spark: SparkSession, plots: str, movies: str, output: str, content: Column | str = "") -> DataFrame:
+    """The titled plots as a stream of one batch. They are joined at the first start and kept for all later ones."""
+    versions = Versions(spark, f"{output}/plots")
+    inputs = [str(Location(spark, path)) for path in (plots, movies)]
+    if not versions.latest():
+        titled = with_titles(read_parquet(spark, plots, "plots"), read_parquet(spark, movies, "movies"))
+        folder = versions.new_folder("run")
+        titled.select("line_no", F.lit(content).alias("content")).write.parquet(str(versions.root / folder))
+        versions.commit({"folder": folder, "inputs": inputs})
+    if versions.latest()["inputs"] != inputs:
+        raise ValueError(f"{output} was started with other plots or movies; choose a new output")
+    stored = spark.readStream.schema("line_no bigint, content string").parquet(published(spark, f"{output}/plots"))
+    return stored.select("line_no", F.lit(_PLOT_SLOT), F.lit(0), "content")
+
+
+def _fields(record: Column, schema: str) -> Column:
+    """The fields of a JSON record as columns."""
+    return F.inline(F.array(F.from_json(record, schema)))

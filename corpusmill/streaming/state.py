@@ -1,11 +1,13 @@
 """Spark's keyed state: the settings that let it outgrow memory, and records whose parts arrive one by one."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from corpusmill.core.runtime import session_with
@@ -32,14 +34,23 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     return session_with(spark, {name: chosen.get(name, value) for name, value in STATE_SETTINGS.items()})
 
 
+def aggregate_state(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The keys and running values of a stream's last aggregation, as they were after a recent batch."""
+    state = stateful_session(spark).read.load(checkpoint, "statestore", batchId=batch_id, operatorId=0)
+    return state.select("key.*", "value.*")
+
+
 def record_changes(parts: DataFrame, n_slots: int) -> DataFrame:
     """Turn a stream of ``(key, slot, version, content)``, without nulls, into ``(key, sign, contents)``.
 
     A key's state is the content of the highest version in each of its slots, which count from 0; of equal versions
     the first to arrive stays. Its record is ``ADDED`` once every slot is filled. When a batch changes the record,
     the old one is ``WITHDRAWN`` and the new one added, so sums over ``sign`` are always those of the current
-    records. Rows of ``NO_SLOT`` come out as ``PASSED``, with their one content, and leave no state.
+    records. Rows of ``NO_SLOT`` come out as ``PASSED``, with their content in the first place, and leave no state.
     """
+    # Spark pads the output with NaN, which neither an array nor a 64-bit number would survive.
+    slots = [f"slot_{number}" for number in range(n_slots)]
+    as_output = partial(pd.DataFrame, columns=["key", "sign", *slots])
 
     def update(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = state.getOption or ([None] * n_slots, [None] * n_slots)
@@ -48,25 +59,26 @@ def record_changes(parts: DataFrame, n_slots: int) -> DataFrame:
             passing = []
             for _, slot, version, content in rows.to_numpy(object).tolist():
                 if slot == NO_SLOT:
-                    passing.append((key[0], PASSED, [content]))
+                    passing.append((str(key[0]), PASSED, content, *[None] * (n_slots - 1)))
                 elif versions[slot] is None or version > versions[slot]:
                     versions[slot], contents[slot] = version, content
             if passing:
-                yield pd.DataFrame(passing)
+                yield as_output(passing)
         if versions != before[0]:
             state.update((versions, contents))
         signed = ((WITHDRAWN, before[1]), (ADDED, contents))
         if contents != before[1] and None not in contents:
-            yield pd.DataFrame([(key[0], sign, record) for sign, record in signed if None not in record])
+            yield as_output([(str(key[0]), sign, *record) for sign, record in signed if None not in record])
 
     typed = parts.selectExpr("bigint(key)", "int(slot)", "bigint(version)", "string(content)")
-    return typed.mapInArrow(_without_outdated, typed.schema).groupBy("key").applyInPandasWithState(
+    changes = typed.mapInArrow(_without_outdated, typed.schema).groupBy("key").applyInPandasWithState(
         update,
-        "key bigint, sign int, contents array<string>",
+        ", ".join(["key string, sign int", *[f"{slot} string" for slot in slots]]),
         "versions array<bigint>, contents array<string>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    return changes.select(F.col("key").cast("long"), "sign", F.array(*slots).alias("contents"))
 
 
 def _without_outdated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,19 +1,26 @@
 """Streams give their batch results however they are stopped and resumed."""
 
+import json
 import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from corpusmill.core.rows import small_frame
 from corpusmill.operators.search.documents import span_texts
+from corpusmill.operators.search.facets import facet_terms
 from corpusmill.operators.search.index import SearchIndex
 from corpusmill.plans import streams
-from corpusmill.sources.tables import table_path
+from corpusmill.sources.deliveries import parse_deliveries, rejected_records
+from corpusmill.sources.tables import read_table, table_path
 from corpusmill.sources.versions import Versions
 from corpusmill.streaming import scoring, search
 from corpusmill.streaming.arrivals import Arrivals, append_batch, read_appended
-from tests.support import assert_equals_sql, tuples
+from tests.support import assert_equals_sql, tuples, write_table
+
+# Beyond this, neighbouring ids are equal as floating-point numbers.
+FAR = 1 << 62
 
 
 def rows_of(folder, name):
@@ -60,11 +67,12 @@ def test_dashboard_survives_a_crash_between_commits(spark, awkward_tables, tmp_p
     plots = table_path(awkward_tables, "plots")
     movies = table_path(awkward_tables, "movies")
     inbox = tmp_path / "in"
-    output = str(tmp_path / "out")
+    output, indexed = str(tmp_path / "out"), str(tmp_path / "indexed")
     commit = Versions.commit
 
     def run():
         search.refresh_facets(spark, Arrivals(str(inbox)), plots, movies, output).awaitTermination()
+        search.index_deliveries(spark, Arrivals(str(inbox)), plots, movies, indexed).awaitTermination()
 
     def commit_all_but_one(versions, manifest):
         if str(versions.root).endswith(lost_table):
@@ -80,7 +88,51 @@ def test_dashboard_survives_a_crash_between_commits(spark, awkward_tables, tmp_p
     run()
 
     assert_equals_sql(search.dashboard(spark, output), "facet_terms", awkward_tables)
-    assert_equals_sql(span_texts(SearchIndex(spark, output).documents()), "movie_annotation_job", awkward_tables)
+    assert_equals_sql(span_texts(SearchIndex(spark, indexed).documents()), "movie_annotation_job", awkward_tables)
+    rejected = rejected_records(parse_deliveries(read_table(spark, awkward_tables, "plot_annotations")))
+    assert tuples(read_appended(spark, f"{indexed}/quarantine").distinct()) == tuples(rejected) != []
+
+
+def test_corrections_are_retracted_from_state_that_outlasts_restarts(spark, tmp_path, monkeypatch):
+    def phrases(values):
+        return json.dumps({"KeyPhrases": [{"Text": f"v{value:03d}"} for value in values]})
+
+    def counts_after(session, folder, batch_id):
+        scans.append(batch_id + 1)
+        return stored_counts(session, folder, batch_id)
+
+    scans, stored_counts = [], search.counts_after
+    monkeypatch.setattr("corpusmill.operators.search.dashboards.LEADERS", 30)
+    monkeypatch.setattr(search, "counts_after", counts_after)
+    plots = write_table(tmp_path, "plots", [(FAR + line, 7, "A plot") for line in range(5)])
+    movies = write_table(tmp_path, "movies", [(7, None, "Film", *[None] * 6)])
+    inbox, output = tmp_path / "in", str(tmp_path / "out")
+
+    # Delivery, line and phrases: new documents, two corrections, then a late record and a repeated one.
+    loads = [
+        [(10, 0, range(100)), (11, 1, range(3)), (12, 2, range(3, 40))],
+        [(13, 3, [99]), (14, 4, [99, 99])],
+        [(15, 1, [])],
+        [(16, 2, [])],
+        [(9, 0, [1]), (12, 2, range(3, 40))],
+    ]
+    newest = {}
+    for number, load in enumerate(loads):
+        rows = [(FAR + delivery, FAR + line, "phrases", phrases(values)) for delivery, line, values in load]
+        rows += [(line, FAR + line, "entities", '{"Entities": []}') for _, line, _ in load]
+        deliver(pq.read_table(write_table(tmp_path, "plot_annotations", rows)), inbox, str(number))
+        query = search.refresh_facets(spark, Arrivals(str(inbox)), plots, movies, output)
+        query.awaitTermination()
+
+        newest |= {line: (id_, values) for id_, line, values in load if id_ > newest.get(line, [0])[0]}
+        held = [([f"v{value:03d}" for value in values],) for _, values in newest.values()]
+        expected = facet_terms(small_frame(spark, held, "keyphrases array<string>"), ["keyphrases"])
+        assert tuples(search.dashboard(spark, output)) == tuples(expected)
+        # Only the first start reads the plots.
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows) + 5 * (number == 0)
+    assert scans == [3]
+    with pytest.raises(ValueError, match="other plots"):
+        search.refresh_facets(spark, Arrivals(str(inbox)), movies, movies, output)
 
 
 def test_a_continuous_stream_picks_up_later_files(spark, awkward_tables, tmp_path):
