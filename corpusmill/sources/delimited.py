@@ -1,10 +1,15 @@
 """CSV, TSV and JSON lines that carry free text unchanged and are read with declared schemas."""
 
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_QUOTING = {
+QUOTING = {
     "quote": '"',
     "escape": '"',
     # Left at its default, this option makes the reader swallow NUL characters.
@@ -13,12 +18,14 @@ _QUOTING = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def write_csv(frame: DataFrame, path: str, header: bool = True, separator: str = ",") -> None:
     """Write UTF-8 CSV with doubled inner quotes; null, NaN and the empty string become empty fields."""
     floats = [name for name, kind in frame.dtypes if kind in ("float", "double")]
     present = frame.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
-    present.write.csv(path, header=header, sep=separator, lineSep="\n", emptyValue="", **_QUOTING)
+    present.write.csv(path, header=header, sep=separator, lineSep="\n", emptyValue="", **QUOTING)
 
 
 def read_csv(
@@ -28,26 +35,30 @@ def read_csv(
     header: bool = True,
     separator: str = ",",
     multiline: bool = True,
-    line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV, failing on a malformed record or on a header that disagrees with the schema.
 
     Without a schema, the types are inferred at the cost of one more pass. A ``multiline`` file may hold
-    line breaks inside quotes and is read by one task; other files are split. Unless ``line_end`` is
-    given, the first line shows whether records end in LF or CRLF.
+    line breaks inside quotes and is read by one task, so see :mod:`.csv_ranges` for a large one; other files are
+    split. Each file may end its records in LF or in CRLF.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        enforceSchema=False,
-        header=header,
-        sep=separator,
-        multiLine=multiline,
-        lineSep=line_end or _line_end(spark, path),
-        mode="FAILFAST",
-        **_QUOTING,
-    )
+    return reduce(DataFrame.union, csv_scans(spark, path, schema, header, separator, multiline))
+
+
+def csv_scans(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None,
+    header: bool = True,
+    separator: str = ",",
+    multiline: bool = True,
+) -> list[DataFrame]:
+    """The rows of :func:`read_csv` as one file scan for each kind of line end."""
+    options = {"inferSchema": schema is None, "enforceSchema": False, "mode": "FAILFAST", **QUOTING}
+    return [
+        spark.read.csv(files, schema, separator, header=header, multiLine=multiline, lineSep=line_end, **options)
+        for line_end, files in _files_by_line_end(spark, path).items()
+    ]
 
 
 def write_tsv(frame: DataFrame, path: str) -> None:
@@ -71,7 +82,22 @@ def store_json_lines(frame: DataFrame, path: str) -> DataFrame:
     return read_json_lines(frame.sparkSession, path, frame.schema)
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    (first,) = spark.read.text(path, lineSep="\n").first() or [""]
-    is_inside_quotes = first.count('"') % 2
-    return "\r\n" if first.endswith("\r") and not is_inside_quotes else "\n"
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """A file is CRLF if its last line ends in CR, or its first does outside quotes."""
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        line.endswith("\r").alias("has_cr"),
+        (line.endswith("\r") & (F.regexp_count(line, F.lit('"')) % 2 == 0)).alias("has_unquoted_cr"),
+    )
+    splits = lines.groupBy("uri", "split").agg(
+        F.min_by("has_unquoted_cr", "serial").alias("first"), F.max_by("has_cr", "serial").alias("last")
+    )
+    # One row per file, as in the listing that Spark itself holds.
+    files = splits.groupBy("uri").agg(F.min_by("first", "split") | F.max_by("last", "split")).collect()
+    grouped = defaultdict(list)
+    for uri, is_crlf in files:
+        grouped["\r\n" if is_crlf else "\n"].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
+    return grouped if len(grouped) > 1 else {next(iter(grouped), "\n"): [path]}

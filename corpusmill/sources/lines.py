@@ -2,7 +2,8 @@
 
 import shutil
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,23 +31,23 @@ from corpusmill.sources.task_files import (
 
 def read_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
     """Read LF-ended UTF-8 lines as ``(file_name, line, text)``; see :func:`with_line_numbers`."""
-    return with_line_numbers(spark.read.text(path, lineSep="\n"), across_files).withColumnRenamed("value", "text")
+    return with_line_numbers([spark.read.text(path, lineSep="\n")], across_files).withColumnRenamed("value", "text")
 
 
-def with_line_numbers(scan: DataFrame, across_files: bool = False) -> DataFrame:
-    """Put ``file_name`` and ``line`` before the columns of a frame that was just read from files.
+def with_line_numbers(scans: Sequence[DataFrame], across_files: bool = False) -> DataFrame:
+    """Put ``file_name`` and ``line`` before the columns of frames that were just read from different files.
 
     ``line`` counts the records from 0 in each file or, with ``across_files``, through all files in name order.
     Large files are read in parallel splits: a record's number is its place in its split plus the records of
     the splits before. The scan is stored first, so that both are taken from the same division into splits.
     """
-    placed = scan.select(
+    placed = (
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.struct("*").alias("record"),
     )
-    rows = materialize(placed, "lines")
+    rows = materialize(reduce(DataFrame.union, [scan.select(*placed) for scan in scans]), "lines")
     # This window runs over one row per split, not over the records.
     in_order = Window.orderBy(_sortable_name(F.col("uri")), "uri", "split")
     so_far = in_order if across_files else in_order.partitionBy("uri")
@@ -58,7 +59,7 @@ def with_line_numbers(scan: DataFrame, across_files: bool = False) -> DataFrame:
     )
     few_splits = collect_if_small(splits)
     if few_splits is not None:
-        splits = F.broadcast(small_frame(scan.sparkSession, few_splits, splits.schema))
+        splits = F.broadcast(small_frame(rows.sparkSession, few_splits, splits.schema))
     return rows.join(splits, ["uri", "split"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line"), "record.*"
     )

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpusmill.core.ranking import number_rows
-from corpusmill.sources.delimited import read_csv, read_json_lines, read_tsv
+from corpusmill.sources.delimited import csv_scans, read_csv, read_json_lines, read_tsv
 from corpusmill.sources.deliveries import JOBS
 from corpusmill.sources.lines import read_lines, with_line_numbers
-from corpusmill.sources.messages import read_messages
+from corpusmill.sources.messages import folder_of, read_messages
 from corpusmill.sources.model_files import read_word_vectors
 from corpusmill.sources.tables import SCHEMAS
 
@@ -39,7 +39,7 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def _reviews(spark: SparkSession, path: str) -> DataFrame:
     """CSV under any header: text, summary, verified, time, log votes and the label."""
-    return _id_first(read_csv(spark, path, schema=None))
+    return _id_first(csv_scans(spark, path, schema=None))
 
 
 def _plots(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +68,7 @@ def _plot_annotations(spark: SparkSession, path: str) -> DataFrame:
 def _messages(spark: SparkSession, path: str) -> DataFrame:
     """Archives or a plain tree with one file per message, in a folder named after its category."""
     files = number_rows(read_messages(spark, path), ["path", "message_id"], "id")
-    return files.select("id", "path", F.regexp_extract("path", "([^/]*)/[^/]*$", 1), "content")
+    return files.select("id", "path", folder_of("path"), "content")
 
 
 def _corpus_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,7 +94,8 @@ def _word_vectors(spark: SparkSession, path: str) -> DataFrame:
 
 def _word_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Headerless TSV of two words and their judged similarity."""
-    return _id_first(read_tsv(spark, path, "word1 string, word2 string, human_score double"))
+    schema = "word1 string, word2 string, human_score double"
+    return _id_first(csv_scans(spark, path, schema, header=False, separator="\t"))
 
 
 def _lexicon(spark: SparkSession, path: str) -> DataFrame:
@@ -103,8 +104,8 @@ def _lexicon(spark: SparkSession, path: str) -> DataFrame:
     return entries.withColumn("base", F.coalesce("base", "entry")).fillna({"tag": "WORD", "weight": 1.0}).distinct()
 
 
-def _id_first(records: DataFrame) -> DataFrame:
-    return with_line_numbers(records, across_files=True).drop("file_name")
+def _id_first(scans: list[DataFrame]) -> DataFrame:
+    return with_line_numbers(scans, across_files=True).drop("file_name")
 
 
 READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

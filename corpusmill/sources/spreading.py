@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corpusmill.core.storage import Location
 
 MIN_PARTITIONS = 4
+MIN_RANGE_BYTES = 16 << 10
 
 
 def spread_over_cores(rows: DataFrame, path: str, key: Sequence[str] = (), splittable: bool = True) -> DataFrame:
@@ -22,3 +24,14 @@ def spread_over_cores(rows: DataFrame, path: str, key: Sequence[str] = (), split
     split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
     n_splits = location.size() // split_bytes if splittable else location.file_count()
     return rows if n_splits >= n_partitions else rows.repartition(n_partitions, *key)
+
+
+def plan_ranges(files: DataFrame) -> tuple[int, int]:
+    """For files of a given ``length``, the bytes that one task should read, and about how many tasks that takes.
+
+    That is Spark's size of a split, or less if some cores would otherwise stay idle.
+    """
+    spark, total = files.sparkSession, files.agg(F.sum("length")).first()[0] or 0
+    per_core = total // max(spark.sparkContext.defaultParallelism, MIN_PARTITIONS) + 1
+    size = min(spark._jconf.filesMaxPartitionBytes(), max(per_core, MIN_RANGE_BYTES))
+    return size, total // size + 1

@@ -13,14 +13,16 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.core.storage import Location
+
 BUFFER_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
 BATCH_ROWS = 10_000
+# File endings that make Spark decompress a file.
+CODEC_ENDINGS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd"
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-# File endings that make Spark decompress a file.
-_CODEC_ENDINGS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd"
 _EMPTY_NAME = "%"
 _PENDING = re.compile("_pending-[0-9a-f]{32}$")
 
@@ -68,6 +70,17 @@ def for_each_partition(frame: DataFrame, consume: Callable[[Iterator[tuple]], No
     frame.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
+def join_parts(parts: Location, target: Location, join: Callable[[list[str], pa.NativeFile], None]) -> None:
+    """Let one task make a new file from a folder of parts, which ``join`` is given in the order of their names."""
+    part_uris, target_uri = [f"{parts}/{name}" for name in parts.names()], str(target.require_new())
+
+    def write(_: Iterator[tuple]) -> None:
+        with create_file(target_uri) as stream:
+            join(part_uris, stream)
+
+    for_each_partition(target.spark.range(0, 1, numPartitions=1), write)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples."""
     for batch in batches:
@@ -90,7 +103,7 @@ def batches_of(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
 def escape_name(name: Column) -> Column:
     """Make any value a file name that stays in its folder, is not hidden and is not taken as compressed."""
     encoded = F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    plain = F.regexp_replace(encoded, rf"^\.|\.(?=(?i:{_CODEC_ENDINGS})$)", "%2E")
+    plain = F.regexp_replace(encoded, rf"^\.|\.(?=(?i:{CODEC_ENDINGS})$)", "%2E")
     return F.when(name == "", _EMPTY_NAME).otherwise(F.regexp_replace(plain, "^_|_$", "%5F"))
 
 
