@@ -10,7 +10,7 @@ from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.functions.arrays import constant_array
 from corpusmill.functions.numbers import TRAIN, split_of
 from corpusmill.functions.tokens import terms
-from corpusmill.jobs import folder_topics, message_topics, topic_corpus, topic_inference, topic_model
+from corpusmill.jobs import folder_topics, message_topics, online_topics, topic_corpus, topic_inference, topic_model
 from corpusmill.operators.embeddings.skipgram import SkipGram
 from corpusmill.operators.embeddings.word_vectors import WordVectors
 from corpusmill.operators.text.cleaning import message_bodies, topic_words
@@ -72,6 +72,13 @@ def topic_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _train_and_store(spark, sf_dir, scratch_path(spark, "topic-model"))
 
 
+def online_topic_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the training corpus, train on its mini-batches and return the topics with the validation loss."""
+    corpus = scratch_path(spark, "corpus")
+    topic_corpus.publish_corpus(spark, _corpus(spark, sf_dir), corpus)
+    return spark.read.parquet(f"{online_topics.run(spark, corpus, scratch_path(spark, 'topic-model'))}/topics")
+
+
 def message_inference_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message's topics under a stored model, beside the mixture that the training run gave a test message."""
     model, lexicon = scratch_path(spark, "topic-model"), table_path(sf_dir, "lexicon")
