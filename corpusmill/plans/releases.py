@@ -8,6 +8,7 @@ from corpusmill.functions.text import strip
 from corpusmill.jobs import release_events, targeted_graphs
 from corpusmill.operators.extraction import coreference, entities
 from corpusmill.operators.extraction.events import annotate_events, event_arguments
+from corpusmill.operators.extraction.name_groups import group_names
 from corpusmill.plans.inputs import lexicon_of
 from corpusmill.sources.lines import read_lines, write_named_files
 from corpusmill.sources.tables import read_table, table_path
@@ -50,6 +51,11 @@ def group_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def group_unlisted_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each release's persons and organizations, listed or not, with short forms grouped without the alias list."""
+    return group_names(_releases(spark, sf_dir), KEYS, "text", lexicon_of(spark, sf_dir))
+
+
 def detect_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each release's business events with their role-tagged arguments."""
     return event_arguments(annotate_events(_releases(spark, sf_dir), KEYS, "text", lexicon_of(spark, sf_dir)))
