@@ -15,13 +15,16 @@ from corpusmill.jobs import (
     event_tables,
     folder_topics,
     message_categories,
+    message_classifier,
     message_topics,
     movie_annotations,
     movie_search,
+    online_topics,
     plot_phrases,
     plot_store,
     plot_tagger,
     release_events,
+    review_cross_validation,
     review_helpfulness,
     review_sentiment,
     review_tuning,
@@ -34,7 +37,7 @@ from corpusmill.jobs import (
     word_vectors,
 )
 from corpusmill.plans import catalog
-from corpusmill.streaming import scoring, search
+from corpusmill.streaming import scoring, search, topics
 from corpusmill.streaming.arrivals import Arrivals
 
 COMMANDS: dict[str, Callable] = {
@@ -42,6 +45,7 @@ COMMANDS: dict[str, Callable] = {
     "query": catalog.run,
     "review-sentiment": review_sentiment.run,
     "review-tuning": review_tuning.run,
+    "review-cross-validation": review_cross_validation.run,
     "review-helpfulness": review_helpfulness.run,
     "text-vectorizing": text_vectorizing.run,
     "text-encoding": text_vectorizing.encode,
@@ -55,15 +59,20 @@ COMMANDS: dict[str, Callable] = {
     "plot-store": plot_store.run,
     "plot-tagger": plot_tagger.run,
     "message-categories": message_categories.run,
+    "message-classifier": message_classifier.run,
     "message-topics": message_topics.run,
     "folder-topics": folder_topics.run,
     "topic-corpus": topic_corpus.run,
     "topic-model": topic_model.run,
+    "online-topics": online_topics.run,
     "topic-inference": topic_inference.run,
     "stream-polarity": scoring.score_by_polarity,
     "stream-classifier": scoring.score_by_classifier,
+    "stream-pipeline": scoring.score_by_pipeline,
     "stream-vectors": scoring.embed_plots,
     "stream-topics": scoring.infer_plot_topics,
+    "stream-topic-training": topics.learn_topics,
+    "stream-topic-loss": topics.validate,
     "stream-documents": search.index_deliveries,
     "stream-facets": search.refresh_facets,
 }

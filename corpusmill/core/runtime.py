@@ -41,8 +41,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions together, so that none leaves the cluster idle."""
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None) -> list[T]:
+    """Submit independent Spark actions together, or ``at_once`` at a time, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(at_once or len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -38,11 +38,19 @@ def split_of(key: Column, seed: int = DEFAULT_SEED) -> Column:
 
     The split comes from an MD5 digest, so any other tool can repeat it and new rows never move old ones.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 10
-    return F.lit([TRAIN] * 8 + [VALIDATION, TEST])[bucket]
+    return F.lit([TRAIN] * 8 + [VALIDATION, TEST])[_digest_word(key, seed, 0) % 10]
+
+
+def fold_of(key: Column, n_folds: int, seed: int = DEFAULT_SEED) -> Column:
+    """Assign keys to folds from 0, by other digits of the digest than those that decide the split."""
+    return (_digest_word(key, seed, 1) % n_folds).cast("int")
 
 
 def uniform_draw(*keys: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """A number in [0, 1) that is the same for these keys in every run and every task retry."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
+
+
+def _digest_word(key: Column, seed: int, word: int) -> Column:
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 8 * word + 1, 8), 16, 10).cast("long")

@@ -52,15 +52,17 @@ def tokenize(documents: DataFrame, key: str, text: str) -> DataFrame:
     return unnest(modes, [key, "mode"], "tokens", "token", "pos")
 
 
+def review_words(text: Column | str) -> Column:
+    """The lower-cased words outside tags, without numbers and short tokens."""
+    return drop_numbers(drop_short(word_tokens(remove_tags(F.lower(text))), MIN_WORD_LENGTH))
+
+
 def sentiment_tokens(documents: DataFrame, key: str, columns: Mapping[str, str], lexicon: Lexicon) -> DataFrame:
     """Add, for each ``text column: new column``, the words that may carry sentiment.
 
     Tags, numbers, short tokens and stop words go; negations and auxiliaries on the keep list stay.
     """
-    words = {
-        target: drop_numbers(drop_short(word_tokens(remove_tags(F.lower(source))), MIN_WORD_LENGTH))
-        for source, target in columns.items()
-    }
+    words = {target: review_words(source) for source, target in columns.items()}
     return lexicon.sentiment_stop_filter.apply(documents.withColumns(words), key, *words)
 
 

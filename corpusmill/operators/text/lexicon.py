@@ -65,8 +65,11 @@ class Lexicon:
     @cached_property
     def sentiment_stop_filter(self) -> TokenRewriter:
         """Drops the stop words that carry no sentiment."""
-        neutral = self.entries("stop").join(self.entries("keep"), "entry", "left_anti")
-        return TokenRewriter.dropping(neutral.select("entry"))
+        return TokenRewriter.dropping(self.neutral_stop_words())
+
+    def neutral_stop_words(self) -> DataFrame:
+        """The ``entry`` of each stop word that is not on the keep list."""
+        return self.entries("stop").join(self.entries("keep"), "entry", "left_anti").select("entry")
 
     @cached_property
     def lemmatizer(self) -> TokenRewriter:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.core.scratch import scratch_path
 from corpusmill.functions.numbers import TRAIN
-from corpusmill.jobs import review_helpfulness, review_sentiment, review_tuning
+from corpusmill.jobs import review_cross_validation, review_helpfulness, review_sentiment, review_tuning
 from corpusmill.operators.models import sentiment
 from corpusmill.operators.models.features import FeatureModel, fit_numeric_features, with_dense_features
 from corpusmill.operators.models.metrics import classification_metrics
@@ -13,6 +13,7 @@ from corpusmill.operators.models.sentiment import LABEL, NUMERIC_FEATURES, TEXT_
 from corpusmill.operators.text import cleaning
 from corpusmill.operators.text.profiling import profile_columns
 from corpusmill.plans.inputs import lexicon_of, reviews_of
+from corpusmill.sources.csv_ranges import write_csv_file
 from corpusmill.sources.delimited import read_csv, write_csv
 from corpusmill.sources.tables import SCHEMAS, read_table, table_path
 
@@ -107,6 +108,18 @@ def tune_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/candidates")
 
 
+def review_tuning_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the reviews as one CSV file, cross-validate on it and return how each candidate did in each fold."""
+    file = scratch_path(spark, "reviews") + ".csv"
+    write_csv_file(reviews_of(spark, sf_dir), file)
+    folder = review_cross_validation.run(spark, file, table_path(sf_dir, "lexicon"), scratch_path(spark, "tuning"))
+    return review_cross_validation.report(spark, folder).select(
+        "candidate", "fold", F.col("classifier_regParam").alias("penalty"), F.col("text_size").cast("int"),
+        "n_fit", "n_held", "votes_mean", "text_terms", "accuracy", "log_loss",
+        "mean_accuracy", "sd_accuracy", "chosen", "test_accuracy",
+    )
+
+
 def train_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the helpfulness job and return every review's predicted log votes."""
     folder = review_helpfulness.run(
