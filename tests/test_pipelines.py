@@ -114,7 +114,8 @@ def test_any_grid_may_be_tuned_and_a_tie_goes_to_the_simplest_model(spark, tmp_p
     write_csv_file(small_frame(spark, rows, SCHEMAS["reviews"]), f"{tmp_path}/reviews.csv")
     lexicon = write_table(tmp_path, "lexicon", word_rows("stop", "the"))
     files = [f"--reviews={tmp_path}/reviews.csv", f"--lexicon={lexicon}", f"--output={tmp_path}/out"]
-    cli.main(["review-cross-validation", *files, "--n-folds=2", "--grid", "classifier.regParam=0.02,0", "text.size=9,7"])
+    grid = ["classifier.regParam=0.02,0", "text.size=9,7"]
+    cli.main(["review-cross-validation", *files, "--n-folds=2", "--grid", *grid])
 
     folder = published(spark, f"{tmp_path}/out")
     report = review_cross_validation.report(spark, folder)
