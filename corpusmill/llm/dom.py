@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+from corpusmill.llm.element_names import UNNAMED, Names, name_words, read_names
+
 # Element names of the HTML standard, by how they take part in the text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -26,21 +28,9 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements, and words of class names, ids and roles, that commonly announce the main text or what surrounds it.
+# Elements that announce the main text, or what surrounds it.
 LANDMARK_TAGS = frozenset({"article", "main"})
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-# Class names that give an element's state or subject, such as "has-sidebar" or "tag-social", and not its role.
-STATE_NAME = re.compile(r"(?:category|has|no|tag|with|without)[-_].*|.*[-_](?:closed|disabled|enabled|open)")
-# Words that are often run together with a role, as in "sitefooter" or "commentlist".
-AFFIXES = re.compile(r"^(?:left|main|right|site|top)|(?:area|bar|box|form|list)$")
 # Headings that open reader comments or a list of other pages, in English, French, German and Spanish.
 BOILERPLATE_HEADING = re.compile(
     r"(?:\d++ )?(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
@@ -59,7 +49,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands of them.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,8 +60,11 @@ class Node:
     depth: int
     tag: str
     landmark: bool = False
-    named_content: bool = False
+    names: Names = UNNAMED
     named_boilerplate: bool = False
+    # For a heading: whether it announces boilerplate, and whether no section of a story could bear it.
+    announces: bool = False
+    announces_clearly: bool = False
     block: int = -1
     pieces: list[str] = field(default_factory=list)
     n_chars: int = 0
@@ -125,12 +117,14 @@ class _OutlineBuilder:
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
         visible = visible and tag not in UNREAD_TAGS and not (given and _is_hidden(given))
-        words = _role_words(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
-        boilerplate = tag in BOILERPLATE_TAGS or (tag not in HEADING_TAGS and not words.isdisjoint(BOILERPLATE_WORDS))
+        # The id of a heading, or of anything in one, is an anchor that repeats its words.
+        in_heading = tag in HEADING_TAGS or self.nodes[parent].tag in HEADING_TAGS
+        classes = f"{given.get('class', '')} {given.get('role', '')}"
+        names = read_names(classes, "" if in_heading else given.get("id", ""))
+        boilerplate = tag in BOILERPLATE_TAGS or (tag not in HEADING_TAGS and names.is_boilerplate)
         if visible and (is_block or (boilerplate and not self._n_open["pre"] and not self._n_open["code"])):
             landmark = not LANDMARK_TAGS.isdisjoint([tag, given.get("role")]) or given.get("itemprop") == "articleBody"
-            named_content = not words.isdisjoint(CONTENT_WORDS)
-            self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, landmark, named_content, boilerplate))
+            self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, landmark, names, boilerplate))
             parent = len(self.nodes) - 1
         self._open.append((tag, parent, visible))
         self._n_open[tag] += 1
@@ -163,12 +157,18 @@ class _OutlineBuilder:
         run.n_link_chars += n_chars * (self._n_open["a"] > 0)
 
     def _read_heading(self, number: int) -> None:
-        """A subheading such as "3 Comments" names the element that it opens, as a class name would."""
-        heading, run = self.nodes[number], self.nodes[-1]
+        """A subheading such as "3 Comments" names the element that it opens; one that repeats its id, a subject."""
+        heading = self.nodes[number]
+        title = " ".join("".join(piece for node in self.nodes[number : number + 8] for piece in node.pieces).split())
+        heading.announces = heading.tag != "h1" and bool(BOILERPLATE_HEADING.fullmatch(title))
+        heading.announces_clearly = heading.announces and " " in title
         opened = self.nodes[heading.parent]
-        comes_first = 0 < heading.parent == number - 1 and run.parent == number
-        if comes_first and heading.tag != "h1" and not (opened.landmark or opened.named_content):
-            opened.named_boilerplate |= bool(BOILERPLATE_HEADING.fullmatch(" ".join("".join(run.pieces).split())))
+        if not 0 < heading.parent == number - 1:
+            return
+        if heading.announces:
+            opened.named_boilerplate |= not (opened.landmark or opened.names.is_content)
+        elif opened.tag == "section" or (opened.tag == "div" and not opened.names.is_plain):
+            opened.named_boilerplate &= opened.names.in_class or not opened.names.suspect <= name_words(title)
 
     def _end_implied(self, tag: str) -> None:
         if self._n_open["p"] and not any(self._n_open[unread] for unread in UNREAD_TAGS):
@@ -179,9 +179,3 @@ class _OutlineBuilder:
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-
-
-def _role_words(names: str) -> set[str]:
-    roles = [name for name in names.split() if not STATE_NAME.fullmatch(name)]
-    words = {word.lower() for name in roles for word in _NAME_WORD.findall(name)}
-    return words | {AFFIXES.sub("", word) for word in words}

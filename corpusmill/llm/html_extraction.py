@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from corpusmill.core.ragged import as_matrix, bounds_of, matrix_rows
 from corpusmill.core.scratch import materialize
-from corpusmill.llm.dom import PROSE_TAGS, Node, outline
+from corpusmill.llm.dom import BLOCK_TAGS, HEADING_TAGS, PROSE_TAGS, Node, outline
+from corpusmill.llm.element_names import ADVERT_WORDS, NAME_BUCKETS
 from corpusmill.llm.random_field import Forest, fit_weights
 from corpusmill.llm.words import readable, text_slices
 
@@ -33,6 +34,7 @@ PRIOR_ODDS = {
     "around the core": (-4.0, 0.0),
     "headline": (7.0, 2.0),
     "named as content": (1.5, 0.5),
+    "name with a suspect word": (-1.0, -0.5),
     "landmark": (9.0, 2.0),
     "outside the landmarks": (-9.0, -6.0),
     "in boilerplate": (-16.0, -16.0),
@@ -43,16 +45,33 @@ _HEADLINE_BONUS = 5
 
 @dataclass(frozen=True)
 class ContentModel:
-    """The learned weights of the parent-child potentials, which correct those that follow from ``PRIOR_ODDS``."""
+    """What the parent-child potentials are made of.
 
+    ``odds`` are like ``PRIOR_ODDS``, followed by those of the hashed words of an element's names. ``weights`` add
+    evidence that also passes upwards, from a node to its parent.
+    """
+
+    odds: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def untrained(cls) -> "ContentModel":
+        """The prior odds alone."""
+        return cls(np.vstack([*PRIOR_ODDS.values(), np.zeros((NAME_BUCKETS, 2))]), np.zeros((len(PRIOR_ODDS), 3)))
+
+    def potentials(self, features: np.ndarray, names: np.ndarray) -> np.ndarray:
+        """Each node's odds given its parent, normalized so that the mere number of children sways no parent."""
+        opens, stays = (_with_names(features, names) @ self.odds.astype(np.float32)).T
+        closes = np.logaddexp(0, opens) - np.logaddexp(0, stays)
+        return np.column_stack([opens, closes, closes + stays]) + _by_share(features) @ self.weights
+
     def main_text(self, html: Column | str) -> Column:
         """The blocks of a whole page that are more likely content than not, in page order and one per line.
 
         Character references are decoded, and white space within a block, ``<br>`` included, becomes one space.
         Scripts, styles, controls and hidden elements are never text. A null page, or one without content, gives
-        the empty string; broken markup is read as far as it goes.
+        the empty string; broken markup is read as far as it goes. Each page is judged by its own markup alone, so
+        repeated rows, keys and other columns do not matter.
         """
 
         @F.arrow_udf("string")
@@ -69,7 +88,8 @@ class ContentModel:
         features = np.array([row for nodes in trees for row in _Layout(nodes).features()], np.float32)
         parents, depths = np.array([(node.parent, node.depth) for nodes in trees for node in nodes]).T
         forest = Forest(np.where(parents < 0, -1, parents + np.repeat(bounds[:-1], np.diff(bounds))), depths)
-        is_content = forest.marginals(_prior_potentials(features) + _by_share(features) @ self.weights) >= 0.5
+        names = np.array([node.names.hashed for nodes in trees for node in nodes])
+        is_content = forest.marginals(self.potentials(features, names)) >= 0.5
         for nodes, start in zip(trees, bounds):
             kept = (node for node, keep in zip(nodes, is_content[start : start + len(nodes)]) if keep)
             yield "\n".join(_blocks(kept).values())
@@ -96,27 +116,33 @@ def fit_content_model(
     examples = examples.where(is_labelled).withColumn("lot", F.xxhash64("html", "main_text"))
     last_lot = examples.select("lot").distinct().orderBy("lot").limit(max_pages).agg(F.max("lot")).first()[0]
     sample = examples.where(F.col("lot") <= last_lot).dropDuplicates(["lot"])
-    schema = "lot long, node long, parent long, depth long, content boolean, features array<float>"
+    schema = "lot long, node long, parent long, depth long, content boolean, names long, features array<float>"
     nodes = materialize(sample.mapInArrow(_labelled_nodes, schema), "nodes")
     table = nodes.orderBy("lot", "node").limit(max_nodes).toArrow()
-    if not len(table):
-        return ContentModel(np.zeros((len(PRIOR_ODDS), 3)))
+    return _fit(table, precision) if len(table) else ContentModel.untrained()
+
+
+def _fit(table: pa.Table, precision: float) -> ContentModel:
+    """Fit the odds below either kind of parent by logistic regression, and then the weights on whole trees."""
     node, parent, depth, content = (table[name].to_numpy() for name in ("node", "parent", "depth", "content"))
     forest = Forest(np.where(parent < 0, -1, np.arange(len(table)) - node + parent), depth)
-    features = as_matrix(table["features"])
-    return ContentModel(fit_weights(forest, _by_share(features), content, precision, _prior_potentials(features)))
+    features, names, model = as_matrix(table["features"]), table["names"].to_numpy(), ContentModel.untrained()
+    for state, odds in enumerate(model.odds.T):
+        below = np.append(content, False)[forest.parents] == state
+        inputs, unconnected = _with_names(features[below], names[below]), Forest.of_chains(np.zeros(below.sum()))
+        odds += fit_weights(unconnected, inputs, content[below], precision, (inputs @ odds)[:, None])[:, 0]
+    base = model.potentials(features, names)
+    return ContentModel(model.odds, fit_weights(forest, _by_share(features), content, precision, base))
 
 
-def _by_share(features: np.ndarray) -> np.ndarray:
-    """Learned evidence counts by a node's share of the text, so a thousand tiny cells cannot outvote their table."""
-    return features * features[:, :1]
+def _with_names(features: np.ndarray, names: np.ndarray) -> np.ndarray:
+    flags = np.unpackbits(names.astype("<i8").view(np.uint8).reshape(-1, 8), 1, NAME_BUCKETS, "little")
+    return np.hstack([features, flags])
 
 
-def _prior_potentials(features: np.ndarray) -> np.ndarray:
-    """Each node's odds given its parent, normalized so that the mere number of children sways no parent."""
-    opens, stays = (features @ np.array(list(PRIOR_ODDS.values()))).T
-    closes = np.logaddexp(0, opens) - np.logaddexp(0, stays)
-    return np.column_stack([opens, closes, closes + stays])
+def _by_share(features: np.ndarray) -> np.ndarray:
+    """Evidence for a parent counts by a node's share of the text, so many tiny cells cannot outvote their table."""
+    return features * features[:, :1]
 
 
 class _Layout:
@@ -126,6 +152,7 @@ class _Layout:
         self._nodes, self._hints = nodes, hints
         self.chars = self._totals(node.n_chars for node in nodes)
         self._link_chars = self._totals(node.n_link_chars for node in nodes)
+        self._in_sentence, self._separators = self._within_lines()
         self.boilerplate = self._inherited(self._without_frames([*self._boilerplate_marks()]))
         self._clean = self._totals((n.n_chars - n.n_link_chars) * (not b) for n, b in zip(nodes, self.boilerplate))
         self._landmarks = self._innermost_landmarks()
@@ -140,7 +167,8 @@ class _Layout:
         around_core = set(self._path(core)) - {core}
         has_landmark = any(self._landmarks)
         for i, node in enumerate(nodes):
-            is_run, link_density = node.tag == "#text", self._link_chars[i] / max(self.chars[i], 1)
+            is_run = node.tag == "#text" or i in self._in_sentence
+            link_density = self._link_chars[i] / max(self.chars[i], 1)
             yield (
                 self.chars[i] / max(self.chars[0], 1),
                 not is_run,
@@ -153,7 +181,8 @@ class _Layout:
                 i == core,
                 i in around_core,
                 node.tag == "h1" and link_density < 0.5,
-                self._hints and node.named_content,
+                self._hints and node.names.is_content,
+                self._hints and bool(node.names.suspect),
                 self._landmarks[i],
                 has_landmark and not self.in_landmark[i],
                 self.boilerplate[i],
@@ -165,14 +194,59 @@ class _Layout:
         top = max(i for i, node in enumerate(self._nodes) if held[i] == held[0] and node.tag != "#text")
         return [count > 0 and i >= top for i, count in enumerate(held)]
 
-    def _boilerplate_marks(self) -> Iterator[bool]:
-        """An article's header marks nothing, nor does a form or a layout's name around the headline and story."""
+    def _within_lines(self) -> tuple[set[int], set[int]]:
+        """The named inline elements, other than adverts, amid unnamed words; and the mere separators of the others."""
         nodes = self._nodes
+        runs = [(i, node) for i, node in enumerate(nodes) if node.n_chars]
+        named = {i: run for i, run in runs if run.parent and nodes[run.parent].tag not in BLOCK_TAGS}
+        lines = {run.block for run in named.values()}
+        beside = {i: run for i, run in runs if run.block in lines and i not in named}
+        worded = {run.block for run in beside.values() if any(map(str.isalnum, "".join(run.pieces)))}
+        amid_words = {run.parent for run in named.values() if run.block in worded}
+        return (
+            {i for i in amid_words if nodes[i].names.suspect.isdisjoint(ADVERT_WORDS)},
+            {i for i, run in beside.items() if run.block not in worded},
+        )
+
+    def _boilerplate_marks(self) -> Iterator[bool]:
+        """Where a name, a tag or a heading says boilerplate, and neither place nor content says otherwise."""
+        nodes, unnamed = self._nodes, self._announced() | self._separators
         mains, headlines = self._totals(n.tag == "main" for n in nodes), self._totals(n.tag == "h1" for n in nodes)
         paragraphs, in_article = self._totals(n.tag == "p" for n in nodes), self._inherited(n.landmark for n in nodes)
+        headings = self._totals(n.tag in HEADING_TAGS for n in nodes)
+        stories = {node.parent for node in nodes if node.tag == "h1"} & {n.parent for n in nodes if n.tag == "p"}
+
+        def belongs_to_story(i: int, node: Node) -> bool:
+            if mains[i] or i in self._in_sentence:
+                return True
+            if headlines[i]:
+                return in_article[i] or (paragraphs[i] and 2 * self.chars[i] > self.chars[0])
+            is_inside = in_article[i] or node.parent in stories or nodes[node.parent].tag == "section"
+            if node.tag == "header" or node.names.suspect == {"header"}:
+                return node.tag in ("tr", "th") or (is_inside and headings[i])
+            is_prose = (paragraphs[i] or headings[i]) and 2 * self._link_chars[i] < self.chars[i]
+            return not node.named_boilerplate and is_inside and is_prose
+
         for i, node in enumerate(nodes):
-            holds_story = headlines[i] and (in_article[i] or (paragraphs[i] and 2 * self.chars[i] > self.chars[0]))
-            yield self._hints and node.named_boilerplate and not mains[i] and not holds_story
+            is_named = node.named_boilerplate or (node.names.suspect and node.tag not in HEADING_TAGS)
+            yield self._hints and (i in unnamed or bool(is_named and not belongs_to_story(i, node)))
+
+    def _announced(self) -> set[int]:
+        """Headings such as "3 Comments" with their following siblings, up to a heading of the same rank.
+
+        A bare "Comments" may also title a story or one of its sections, so it counts only as the last of several.
+        """
+        announced, sections = set(), {}
+        for i, node in enumerate(self._nodes):
+            members = sections.get(node.parent)
+            if members and node.tag in HEADING_TAGS and node.tag <= self._nodes[members[0]].tag:
+                announced.update(members if self._nodes[members[0]].announces_clearly or node.announces else ())
+                del sections[node.parent]
+            elif members:
+                members.append(i)
+            if node.announces_clearly or (node.announces and node.parent != i - 1):
+                sections.setdefault(node.parent, [i])
+        return announced.union(*sections.values())
 
     def _without_frames(self, marks: list[bool]) -> Iterator[bool]:
         """Lift the mark of a form or division that frames the page: with it, nothing would be left to read.
@@ -271,5 +345,6 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             "parent": [node.parent for node in nodes],
             "depth": [node.depth for node in nodes],
             "content": layout.content_region(runs),
+            "names": [node.names.hashed * (shown is layout) for node in nodes],
             "features": matrix_rows(np.array([*shown.features()], np.float32)),
         })

@@ -3,15 +3,19 @@
 import html
 import random
 import re
+from itertools import product
 
+import numpy as np
 import pytest
 
 from corpusmill.core.rows import small_frame
-from corpusmill.llm.html_extraction import fit_content_model
+from corpusmill.llm.dom import outline
+from corpusmill.llm.html_extraction import ContentModel, _Layout, fit_content_model
 from corpusmill.llm.queries import page_texts
+from corpusmill.llm.random_field import Forest
 from corpusmill.sources.tables import read_table
-from tests.llm.samples import made_up_words
-from tests.support import evaluate
+from tests.llm.samples import CLASHING_COLUMNS, made_up_words
+from tests.support import evaluate, tuples, write_table
 
 LAYOUTS = [
     "<header><h1>{short}</h1><nav>{links}</nav></header><main><article>{story}</article>{comments}</main>"
@@ -38,6 +42,24 @@ MISLEADING_LAYOUTS = [
     "<main><article>{story}</article><section><h2>30 <b>Comments</b></h2>{unnamed_comments}</section></main>",
     '<div class="post">{story}<ol class="commentlist">{unnamed_comments}</ol><div id="sitefooter">{long}</div></div>',
 ]
+# What may follow the start of a story, with the lines that it adds to the story.
+CONTINUATIONS = {
+    '<section id="discussion"><h2>Discussion</h2><p>It holds.</section>': ["Discussion", "It holds."],
+    '<section id="side-effects"><p>Some felt sick.</section>': ["Some felt sick."],
+    '<section id="binary-search"><h2>Halving</h2><p>Look in the middle.</section>': ["Halving", "Look in the middle."],
+    '<section id="cookies"><h2>Cookies</h2><p>Bake them.</section>': ["Cookies", "Bake them."],
+    '<div id="ad-hoc-networks"><h2>Ad hoc networks</h2><p>No hub.</div>': ["Ad hoc networks", "No hub."],
+    '<h2><span id="Social_history">Social history</span></h2><p>Long.': ["Social history", "Long."],
+    "<section><header><h2>Later years</h2></header><p>Calm.</section>": ["Later years", "Calm."],
+    '<table><tr class="header"><th>Name<th>Age<tr><td>Ada<td>36</table>': ["Name", "Age", "Ada", "36"],
+    '<p>They met <a class="related-link">X</a> in May.': ["They met X in May."],
+    "<h2>Comments</h2><p>Use a hash.<h2>Strings</h2><p>Quote.": ["Comments", "Use a hash.", "Strings", "Quote."],
+    "<h3>3 Comments</h3><p>First!<div><b>Bo</b><p>I disagree with all of this.</div>": [],
+    "<h2>Comments</h2><p>First!<h2>Leave a reply</h2><p>Be kind.": [],
+    '<section class="newsletter"><h2>Our newsletter</h2><p>Sign up today.</section>': [],
+    '<div class="social"><p>Follow us</div><div id="side-box"><a>One</a> <a>Two</a></div>': [],
+    '<div class="werbung">Kaufen</div><p><span class="share">Share</span> | <a class="login">Log in</a>': [],
+}
 
 
 def made_up_page(rng, layout, headline="<h1>{}</h1>"):
@@ -135,3 +157,49 @@ def test_labelled_pages_overrule_the_prior(spark):
     assert evaluate(
         spark, fit_content_model(small_frame(spark, [], schema)).main_text, [unseen]
     ) == text.split("\n")[:1]
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<main>{}</main>", '<div class="post">{}</div>'])
+def test_a_subject_in_a_name_hides_nothing_and_announced_comments_go(spark, model, frame):
+    start = ["A title", " ".join(made_up_words(random.Random(0), 60))]
+    stories = [frame.format(f"<h1>{start[0]}</h1><p>{start[1]}</p>{rest}") for rest in CONTINUATIONS]
+    pages = [f"<nav><a>Home</a></nav>{story}<footer>Imprint</footer>" for story in stories]
+    assert evaluate(spark, model.main_text, pages) == ["\n".join(start + lines) for lines in CONTINUATIONS.values()]
+
+
+def test_a_site_s_own_names_are_learned_where_the_prior_fails(spark):
+    # On this made-up site, adverts are called "zing" and the summary of a story stands in an aside.
+    def page(seed):
+        rng = random.Random(seed)
+        forms = ["<p>{}</p>"] * rng.randint(2, 6) + ['<div class="zing">{}</div>', '<aside class="gist">{}</aside>']
+        blocks = [(form, " ".join(made_up_words(rng, rng.randint(5, 50)))) for form in rng.sample(forms, len(forms))]
+        story = "".join(form.format(text) for form, text in blocks)
+        markup = f"<nav>Menu</nav><article>{story}<aside>Tip</aside></article><footer>Imprint</footer>"
+        return markup, "\n".join(text for form, text in blocks if "zing" not in form)
+
+    def n_right(model):
+        return sum(found == text for found, text in zip(evaluate(spark, model.main_text, unseen), texts))
+
+    labelled = small_frame(spark, [*map(page, range(300))], "html string, main_text string")
+    unseen, texts = zip(*map(page, range(300, 350)))
+    assert n_right(fit_content_model(labelled, main_text="main_text")) >= 48
+    assert n_right(ContentModel.untrained()) == 0
+
+
+def test_the_marginals_of_a_page_equal_those_of_all_its_labellings(model):
+    nodes = outline('<div><a>Home</a></div><div class="post"><h2>Title</h2><p>Some text</div><div>Imprint</div>')
+    parents, depths, names = np.array([(node.parent, node.depth, node.names.hashed) for node in nodes]).T
+    potentials = model.potentials(np.array([*_Layout(nodes).features()], np.float32), names) / 4
+    labellings = np.array(list(product([False, True], repeat=len(nodes))))
+    above = labellings[:, parents] & (parents >= 0)
+    states = np.stack([~above & labellings, above & ~labellings, above & labellings], axis=2)
+    odds = np.exp((states * potentials).sum(axis=(1, 2)))
+    assert Forest(parents, depths).marginals(potentials) == pytest.approx(odds @ labellings / odds.sum())
+
+
+def test_repeated_pages_clashing_columns_and_an_empty_table(spark, tmp_path):
+    write_table(tmp_path, "pages", [])
+    assert page_texts(spark, str(tmp_path)).collect() == []
+    extras = [f"'extra' AS {name}" for name in (*CLASHING_COLUMNS, "lot", "main_text", "features")]
+    pages = small_frame(spark, [(1, "<main>Text</main>")] * 2, "page_id long, html string").selectExpr("*", *extras)
+    assert tuples(pages.select("page_id", fit_content_model(pages).main_text("html"))) == [(1, "Text")] * 2
