@@ -2,12 +2,15 @@
 
 Each item is indexed by its anchors: its heaviest shingles, so many that the others together stay below the threshold
 (prefix filtering, Chaudhuri et al. 2006). A passage that reaches the threshold holds an anchor, so none is missed.
-Every passage around an anchor is then verified by its exact weighted shingle overlap. The documents are never shuffled.
+Every passage around an anchor is then verified by its exact weighted shingle overlap.
+
+A benchmark of one shard is sent to every task, and no document is shuffled. Of a larger one only the anchors are sent,
+at eight bytes each. The documents are still scanned once, and those with an anchor go to the shards that it belongs to.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -17,21 +20,28 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.core.joins import salted_join
+from corpusmill.core.joins import broadcast_if_small, salted_join
 from corpusmill.core.ragged import bounds_of, flatten, nest, owners_of, ranges, row_sums, run_bounds, slices
 from corpusmill.core.rows import unnest
 from corpusmill.core.scratch import Iterations, materialize
+from corpusmill.functions.arrays import constant_array
 from corpusmill.llm.words import NOT_ALPHANUMERIC, Words, mix, readable, text_slices
 
 MAX_SHARD_WORDS = 250_000
+# The anchors that one scan of the documents looks for; at the default threshold, those of 32 million words.
+MAX_SCANNED_ANCHORS = 8_000_000
+ROUTED_BYTES_PER_TASK = 16 << 20
 VERIFIED_WORDS_AT_ONCE = 500_000
 
 # An item's whole weight. Shares of it are integers, so running sums over them do not drift.
 _WHOLE = 1 << 60
 _SLOT_BITS = 20
+_SHARD_MASK = np.uint64(0xFFFF)
 _LEAKS = "array<struct<item_id:long,similarity:double,first_word:long,end_word:long>>"
-# Spaces and punctuation beyond ASCII: the Latin-1, general and CJK punctuation blocks.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
+# Spaces and punctuation beyond ASCII: the Latin-1, general, CJK and full-width punctuation.
+_WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff20}]"
+# Scripts that are written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 
 
 @dataclass(frozen=True)
@@ -42,10 +52,14 @@ class LeakFinder:
     item, plus an eighth on either side for inserted words. A shingle weighs less the more items it occurs in, so an
     instruction that many items repeat is no leak by itself. Case and punctuation are ignored. Every item for which
     some passage reaches the threshold is found, also in a text that is shorter than the item.
+
+    In a script without spaces each character is a word. An item shorter than a shingle has to be quoted whole. With
+    fewer than ``min_words`` it would be in countless texts by chance, so it matches only a text of just those words.
     """
 
     width: int = 5
     threshold: float = 0.75
+    min_words: int = 3
 
     def find(self, docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """``(key, item_id, similarity, first_word, end_word)`` for each row and each item that it holds.
@@ -53,34 +67,48 @@ class LeakFinder:
         ``benchmark`` is ``(item_id, text)``. The best passage is reported, the first on a tie, with ``end_word``
         exclusive. Each row is judged by itself, whatever its key, and other columns are ignored.
 
-        Null and empty texts hold nothing, and such items, or those without an id, are held by nothing. An item
-        with fewer words than a shingle matches only a text of just those words. Repeated items count once.
+        Null and empty texts hold nothing, and such items, or those without an id, are held by nothing. Repeated
+        items count once, and an empty table of either kind gives no rows.
         """
-        per_shard = [unnest(docs, [key], scan(readable(text)), "leak") for scan in self._scanners(benchmark)]
-        return reduce(DataFrame.union, per_shard).select(key, "leak.*")
+        texts = docs.select(F.col(key).alias("key"), readable(text).alias("text"))
+        found = reduce(DataFrame.union, [scan.leaks(texts) for scan in self._scans(benchmark)])
+        return found.select(F.col("key").alias(key), "leak.*")
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
         """The rows of ``docs`` in which :meth:`find` finds nothing."""
         survivors = Iterations("clean")
-        for number, scan in enumerate(self._scanners(benchmark)):
-            # Storing keeps Spark from loading several shards into one task.
-            docs = (survivors.advance(docs) if number else docs).where(F.size(scan(readable(text))) == 0)
+        for number, scan in enumerate(self._scans(benchmark)):
+            # Storing keeps Spark from loading the anchors of several scans into one task.
+            docs = scan.clean(survivors.advance(docs) if number else docs, readable(text))
         return docs
 
-    def _scanners(self, benchmark: DataFrame) -> Iterator[Callable[[Column], Column]]:
-        """A function from a text to its leaks for each shard of about ``MAX_SHARD_WORDS`` words, which is broadcast."""
+    def width_for(self, n_words: np.ndarray) -> np.ndarray:
+        """The width of the shingles by which items of these lengths are compared."""
+        return np.where(n_words < self.min_words, self.width, np.minimum(n_words, self.width))
+
+    def _scans(self, benchmark: DataFrame) -> Iterator["_DirectScan | _RoutedScan"]:
         items = materialize(self._weigh(benchmark), "items")
         n_shards = math.ceil((items.agg(F.sum(F.size("weights") + self.width)).first()[0] or 1) / MAX_SHARD_WORDS)
-        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-        for number in range(n_shards):
-            yield self._scanner(benchmark.sparkSession.sparkContext.broadcast(items.where(shard == number).toArrow()))
+        if n_shards == 1:
+            yield _DirectScan(self, items)
+            return
+        # Of an item's shingles, no more than one beyond this share are anchors.
+        anchor_share = max(1 - self.threshold, 1 / self.width)
+        per_scan = min(math.ceil(MAX_SCANNED_ANCHORS / (anchor_share * MAX_SHARD_WORDS)), int(_SHARD_MASK), n_shards)
+        for first in range(0, n_shards, per_scan):
+            sharded = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) - first)
+            yield _RoutedScan(self, sharded.where(F.col("shard").between(0, per_scan - 1)), per_scan)
 
     def _weigh(self, benchmark: DataFrame) -> DataFrame:
         """``(item_id, text, shingles, weights)``; a shingle weighs one over the number of texts that have it."""
 
         @F.arrow_udf("array<long>")
         def shingle_set(texts: pa.Array) -> pa.Array:
-            shingles, bounds = _plain_words(texts).shingle_sets(self.width)
+            words = _plain_words(texts)
+            (shingles, bounds), widths = words.shingle_sets(self.width), self.width_for(np.diff(words.bounds))
+            for width in range(self.min_words, self.width):
+                narrow, narrow_bounds = words.shingles(width)
+                shingles[bounds[:-1][widths == width]] = narrow[narrow_bounds[:-1][widths == width]]
             return nest(shingles.view(np.int64), bounds)
 
         items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).dropna().distinct()
@@ -94,22 +122,121 @@ class LeakFinder:
             "item_id", "text", F.col("entries.shingle").alias("shingles"), F.col("entries.weight").alias("weights")
         )
 
-    def _scanner(self, shard: Broadcast) -> Callable[[Column], Column]:
+
+class _DirectScan:
+    """Verifies every text where it is read, against one broadcast shard."""
+
+    def __init__(self, settings: LeakFinder, items: DataFrame):
+        shard = items.sparkSession.sparkContext.broadcast(items.toArrow())
+
         @F.arrow_udf(_LEAKS)
         def find_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = _ItemIndex(shard.value, self)
-            for texts in batches:
-                yield pa.concat_arrays([index.search(_plain_words(texts[rows])) for rows in text_slices(texts)])
+            yield from map(_Shard(shard.value, settings).search, batches)
 
-        return find_leaks
+        self._find_leaks = find_leaks
 
+    def leaks(self, texts: DataFrame) -> DataFrame:
+        """``(key, leak)`` for rows of ``(key, text)``."""
+        return unnest(texts, ["key"], self._find_leaks("text"), "leak")
 
-class _ItemIndex:
-    """One shard of items: their weighted shingles, and the anchors among them."""
+    def clean(self, docs: DataFrame, text: Column) -> DataFrame:
+        """The rows without a leak."""
+        return docs.where(F.size(self._find_leaks(text)) == 0)
+
+
+class _RoutedScan:
+    """Looks for the anchors of many shards at once, and verifies a text only against the shards that it touches."""
+
+    def __init__(self, settings: LeakFinder, items: DataFrame, n_shards: int):
+        def list_anchors(shard: tuple, rows: pa.Table) -> pa.Table:
+            anchors = np.concatenate([index.anchors for index in _Shard(rows, settings).indexes])
+            return pa.table({"route": np.unique(anchors & ~_SHARD_MASK | np.uint64(shard[0].as_py())).view(np.int64)})
+
+        routes = items.groupBy("shard").applyInArrow(list_anchors, "route long").toArrow()["route"].to_numpy()
+        shared = items.sparkSession.sparkContext.broadcast(np.sort(routes.view(np.uint64)))
+        self._settings, self._items, self._n_shards = settings, items, n_shards
+        self._touched = _router(shared, range(min(settings.min_words, settings.width), settings.width + 1))
+
+    def leaks(self, texts: DataFrame) -> DataFrame:
+        """``(key, leak)`` for rows of ``(key, text)``; a shard that many texts touch is copied to many tasks."""
+        routed = unnest(texts, ["key", "text"], self._touched("text"), "shard")
+        routed = materialize(routed.withColumn("serial", F.monotonically_increasing_id()), "routed")
+        sizes = dict(routed.groupBy("shard").agg(F.sum(F.octet_length("text"))).collect())
+        needed = [sizes.get(shard, 0) // ROUTED_BYTES_PER_TASK + 1 for shard in range(self._n_shards)]
+        n_tasks = constant_array(needed, "long")[F.col("shard").cast("int")]
+        dealt = routed.withColumn("task", F.pmod(F.xxhash64("serial"), n_tasks))
+        copied = self._items.withColumn("task", F.explode(F.sequence(F.lit(0), n_tasks - 1)))
+        groups = dealt.groupBy("shard", "task").cogroup(copied.groupBy("shard", "task"))
+        schema = f"key {texts.schema['key'].dataType.simpleString()}, leaks {_LEAKS}"
+        return unnest(groups.applyInArrow(_verifier(self._settings), schema), ["key"], "leaks", "leak")
+
+    def clean(self, docs: DataFrame, text: Column) -> DataFrame:
+        """The rows without a leak. The documents are read twice, so that only those with an anchor are shuffled."""
+        is_suspect, serial = F.size(self._touched(text)) > 0, F.monotonically_increasing_id()
+        suspects = docs.where(is_suspect).select(serial.alias("key"), text.alias("text"), F.struct("*").alias("row"))
+        suspects = materialize(suspects, "suspects")
+        leaking = materialize(self.leaks(suspects.drop("row")).select("key").distinct(), "leaking")
+        return docs.where(~is_suspect).union(suspects.join(broadcast_if_small(leaking), "key", "anti").select("row.*"))
+
+
+def _router(routes: Broadcast, widths: Iterable[int]) -> Callable[[Column | str], Column]:
+    """A function from a text to the shards of its anchors; a route is an anchor with its shard in the lowest bits."""
+
+    def touched(words: Words) -> pa.ListArray:
+        pairs = []
+        for shingles, bounds in map(words.shingles, widths):
+            first = np.searchsorted(routes.value, shingles & ~_SHARD_MASK)
+            asking = np.flatnonzero(first < len(routes.value))
+            asking = asking[routes.value[first[asking]] ^ shingles[asking] <= _SHARD_MASK]
+            counts = np.searchsorted(routes.value, shingles[asking] | _SHARD_MASK, "right") - first[asking]
+            shards = (routes.value[ranges(first[asking], counts)] & _SHARD_MASK).view(np.int64)
+            pairs.append(np.stack([np.repeat(np.searchsorted(bounds, asking, "right") - 1, counts), shards]))
+        texts, shards = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        return nest(shards, np.searchsorted(texts, np.arange(len(words.bounds))))
+
+    @F.arrow_udf("array<long>")
+    def touched_shards(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([touched(_plain_words(texts[rows])) for rows in text_slices(texts)])
+
+    return touched_shards
+
+
+def _verifier(settings: LeakFinder) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def verify(texts: pa.Table, items: pa.Table) -> pa.Table:
+        if not len(texts):
+            return pa.table({})
+        return pa.table({"key": texts["key"], "leaks": _Shard(items, settings).search(texts["text"].combine_chunks())})
+
+    return verify
+
+
+class _Shard:
+    """Items of about ``MAX_SHARD_WORDS`` words, with an index for each width of shingles among them."""
 
     def __init__(self, items: pa.Table, settings: LeakFinder):
-        self._settings, self._ids = settings, items["item_id"].to_numpy()
         sizes = np.diff(_plain_words(items["text"].combine_chunks()).bounds)
+        widths = settings.width_for(sizes)
+        self.indexes = [
+            _ItemIndex(items.filter(widths == width), sizes[widths == width], replace(settings, width=width))
+            for width in sorted({settings.width, *widths.tolist()})
+        ]
+
+    def search(self, texts: pa.Array) -> pa.ListArray:
+        """The verified leaks of each text."""
+        return pa.concat_arrays([self._search(_plain_words(texts[rows])) for rows in text_slices(texts)])
+
+    def _search(self, words: Words) -> pa.ListArray:
+        texts, leaks = zip(*(index.search(words) for index in self.indexes))
+        holders = np.concatenate(texts)
+        bounds = bounds_of(np.bincount(holders, minlength=len(words.bounds) - 1))
+        return nest(pa.concat_arrays(leaks).take(np.argsort(holders, kind="stable")), bounds)
+
+
+class _ItemIndex:
+    """Items of one shingle width: their weighted shingles, and the anchors among them."""
+
+    def __init__(self, items: pa.Table, sizes: np.ndarray, settings: LeakFinder):
+        self._settings, self._ids = settings, items["item_id"].to_numpy()
         # How far a passage's last shingle may lie from its first.
         self._reach = np.maximum(sizes + 2 * (sizes // 8) - settings.width, 0)
 
@@ -125,12 +252,12 @@ class _ItemIndex:
         running = bounds_of(shares[lightest_first])
         anchors = lightest_first[_similarity(running[1:] - running[bounds[owners]]) >= settings.threshold]
         anchors = anchors[np.argsort(shingles[anchors])]
-        self._anchors, self._anchor_items = shingles[anchors], owners[anchors]
+        self.anchors, self._anchor_items = shingles[anchors], owners[anchors]
         self._occupied = np.zeros(1 << _SLOT_BITS, bool)
-        self._occupied[_slots(self._anchors)] = True
+        self._occupied[_slots(self.anchors)] = True
 
-    def search(self, words: Words) -> pa.ListArray:
-        """The verified leaks of each text."""
+    def search(self, words: Words) -> tuple[np.ndarray, pa.StructArray]:
+        """The verified leaks, and for each the number of the text that holds it."""
         shingles, bounds = words.shingles(self._settings.width)
         verified = [self._verify(shingles, *stretches) for stretches in self._candidates(shingles, bounds)]
         items, shares, first, last = np.concatenate([np.empty((4, 0), np.int64), *verified], axis=1)
@@ -142,13 +269,13 @@ class _ItemIndex:
             [self._ids[items[best]], similarity[best], (first - bounds[texts])[best], end[best]],
             ["item_id", "similarity", "first_word", "end_word"],
         )
-        return nest(leaks, np.searchsorted(texts[best], np.arange(len(words.bounds))))
+        return texts[best], leaks
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of item, start and end for stretches that cover every passage with an anchor, a group at a time."""
         asking = np.flatnonzero(self._occupied[_slots(shingles)])
-        entries = np.searchsorted(self._anchors, shingles[asking])
-        counts = np.searchsorted(self._anchors, shingles[asking], "right") - entries
+        entries = np.searchsorted(self.anchors, shingles[asking])
+        counts = np.searchsorted(self.anchors, shingles[asking], "right") - entries
         for part in slices(counts, VERIFIED_WORDS_AT_ONCE):
             items = self._anchor_items[ranges(entries[part], counts[part])]
             stretches = self._around(np.repeat(asking[part], counts[part]), items, bounds)
@@ -193,7 +320,8 @@ class _ItemIndex:
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), NOT_ALPHANUMERIC)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"({_UNSPACED})|{_WIDE_PUNCTUATION}", r" \1 ")
+    return Words.of(spaced, NOT_ALPHANUMERIC)
 
 
 def _similarity(shares: np.ndarray) -> np.ndarray:

@@ -21,18 +21,19 @@ def find(spark, texts, items, **settings):
     return found
 
 
-def best_passages(texts, items, width=5, threshold=0.75):
+def best_passages(texts, items, full_width=5, threshold=0.75):
     """What ``find`` must give for lists of words, by trying every passage of every text against every item."""
 
-    def shingles(words):
+    def shingles(words, width):
         return [tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))]
 
-    sets = [frozenset(shingles(words)) for words in items]
+    widths = [min(len(words), full_width) if len(words) >= 3 else full_width for words in items]
+    sets = [*map(frozenset, map(shingles, items, widths))]
     counts = Counter(shingle for distinct in set(sets) for shingle in distinct)
     found = [[] for _ in texts]
     for leaks, text in zip(found, texts):
-        held = shingles(text)
-        for number, (item, wanted) in enumerate(zip(items, sets)):
+        for number, (item, wanted, width) in enumerate(zip(items, sets, widths)):
+            held = shingles(text, width)
             total, span = sum(1 / counts[shingle] for shingle in wanted), len(item) + 2 * (len(item) // 8)
             best = (number, 0)
             for first in (at for at, shingle in enumerate(held) if shingle in wanted):
@@ -152,6 +153,36 @@ def test_rows_are_dropped_for_an_item_of_any_shard(spark, monkeypatch):
     assert sorted(LeakFinder().drop_contaminated(docs, items).collect()) == sorted(docs.where("doc_id >= 8").collect())
 
 
+@pytest.mark.parametrize(("shard_words", "scanned_anchors"), [(10_000, 10_000), (10, 10_000), (10, 5)])
+def test_short_and_unspaced_items_are_found_inside_prose(spark, monkeypatch, shard_words, scanned_anchors):
+    monkeypatch.setattr("corpusmill.llm.decontamination.MAX_SHARD_WORDS", shard_words)
+    monkeypatch.setattr("corpusmill.llm.decontamination.MAX_SCANNED_ANCHORS", scanned_anchors)
+    items = [(0, "Who wrote Middlemarch?"), (1, "Name the tallest tree."), (2, "世界上最长的河流是哪一条？"), (3, "Why not?")]
+    texts = [
+        "A quiz: who wrote “Middlemarch”? Then name the tallest tree, and why not.",
+        "老师问：世界上最长的河流是哪一条呢。",
+        "Who wrote it? Name the tallest one. 世界上最长的桥",
+        *ODD_TEXTS,
+    ]
+    assert find(spark, texts, items) == [[(0, 1.0, 2, 5), (1, 1.0, 6, 10)], [(2, 1.0, 3, 15)]] + [[]] * (len(texts) - 2)
+
+
+def test_many_shards_take_one_scan_and_a_much_quoted_one_takes_many_tasks(spark, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr("corpusmill.llm.decontamination.MAX_SHARD_WORDS", 100)
+    monkeypatch.setattr("corpusmill.llm.decontamination.ROUTED_BYTES_PER_TASK", 1_000)
+    texts = [" ".join(made_up_words(random.Random(seed), 20)) for seed in range(150)]
+    docs, n_read = documents(spark, texts + texts[:1] * 50), spark.sparkContext.accumulator(0)
+    items = small_frame(spark, [*enumerate(texts[:100])], SCHEMAS["benchmark"])
+    found = LeakFinder().find(docs.mapInArrow(counted, docs.schema), items).collect()
+    assert sorted(row[:2] for row in found) == [(i, i) for i in range(100)] + [(i, 0) for i in range(150, 200)]
+    assert n_read.value == 200
+
+
 def test_odd_texts_and_items(spark):
     item = "one two three four five six"
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, "?!"), (5, "Yes")]
