@@ -9,6 +9,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from corpusmill.core.joins import salted_join
 from corpusmill.core.ragged import as_matrix, bounds_of, flatten, nest, owners_of, row_sums, run_bounds, slices
 from corpusmill.core.ranking import top_k_per_group
 from corpusmill.core.scratch import Iterations, materialize, releasing_shuffles
-from corpusmill.llm.neighbour_graph import NeighbourGraph, by_block, nearest_distinct, usable_vectors
+from corpusmill.llm.neighbour_graph import NeighbourGraph, build_graph, by_block, nearest_distinct, usable_vectors
 
 BEAM_NODES_PER_TASK = 50_000
 _NUMBERS_AT_ONCE = 1 << 20
@@ -29,6 +30,19 @@ _BEAMS = "query long, nodes array<long>, distances array<double>, fresh array<bo
 log = logging.getLogger(__name__)
 
 
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding"
+) -> DataFrame:
+    """As :func:`search_graph`, with a graph for each length of the queries; other lengths have no distance to one."""
+    lengths = usable_vectors(queries, key, vector).select(F.size("vector")).distinct().collect()
+    of_length = [F.size(vector) == length for (length,) in lengths] or [F.lit(False)]
+    found = [
+        search_graph(build_graph(vectors.where(fits), key, vector), queries.where(fits), k, key, vector)
+        for fits in of_length
+    ]
+    return reduce(DataFrame.union, found)
+
+
 def search_graph(
     graph: NeighbourGraph,
     queries: DataFrame,

@@ -11,13 +11,12 @@ from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.functions.arrays import evaluated_once, sorted_set
 from corpusmill.llm.decontamination import LeakFinder
 from corpusmill.llm.filter_audit import STANDARD_FILTERS, FilterAudit
-from corpusmill.llm.graph_search import search_graph
+from corpusmill.llm.graph_search import nearest_neighbours
 from corpusmill.llm.html_extraction import fit_content_model
 from corpusmill.llm.jaccard_join import jaccard_join
 from corpusmill.llm.language_id import fit_language_model
 from corpusmill.llm.license_templates import CORE_NAMES
 from corpusmill.llm.licenses import scan_licenses
-from corpusmill.llm.neighbour_graph import build_graph
 from corpusmill.llm.packing import pack_pieces
 from corpusmill.llm.pii import fit_pii_model
 from corpusmill.llm.pii_labelers import KINDS
@@ -112,7 +111,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest of all embeddings for each one whose id is divisible by 100, with the distance as ``score``."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    found = search_graph(build_graph(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
     return found.toDF("query_id", "rank", "vec_id", "score")
 
 

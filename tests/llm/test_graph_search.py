@@ -56,6 +56,12 @@ def test_unusable_vectors_ties_repeats_and_fewer_candidates_than_wanted(spark, t
     ]
 
 
+def test_each_length_of_vectors_is_searched_by_itself(spark, tmp_path):
+    rows = [(0, [1.0]), (1, [3.0]), (2, [4.0]), (100, [1.0, 1.0]), (101, [4.0, 5.0])]
+    write_table(tmp_path, "embeddings", [(*row, None) for row in rows])
+    assert sorted(tuples(nearest_vectors(spark, str(tmp_path)))) == [(0, 1, 1, 2.0), (0, 2, 2, 3.0), (100, 1, 101, 5.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0], None)]])
 def test_tables_without_any_neighbour(spark, tmp_path, rows):
     write_table(tmp_path, "embeddings", rows)
