@@ -3,7 +3,9 @@
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,41 +59,67 @@ class CharacterGrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log priors, and a language by bucket matrix of log probabilities."""
+    """Log priors, a language by bucket matrix of log probabilities, and each language's for an unseen n-gram.
+
+    The matrix holds 0 for the n-grams that no language has shown, so that they do not vote.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_unseen: np.ndarray
     grams: CharacterGrams
 
-    def predict(self, spark: SparkSession, text: Column | str) -> Column:
+    def predict(self, spark: SparkSession, text: Column | str, min_typicality: float | None = None) -> Column:
         """A struct of the likeliest ``lang`` of a whole text and its posterior probability as ``score``.
 
         Ties go to the first language in alphabetical order. A null text, one without a letter, and every text under
         a model without languages get ``und`` and 0.
+
+        The posterior only compares the known languages, and is near 1 also for gibberish or an unknown language.
+        With ``min_typicality`` those get ``und`` too. Typicality is the mean log probability of a text's n-grams,
+        scaled to be 1 for the language's own training texts and 0 where a uniform guess would do as well.
         """
-        matrix = spark.sparkContext.broadcast(self.log_probabilities)
-        names, log_priors, grams = pa.array([*self.languages, UNDETERMINED]), self.log_priors, self.grams
+        shared = spark.sparkContext.broadcast(self.log_probabilities)
+        names, model = pa.array([*self.languages, UNDETERMINED]), replace(self, log_probabilities=None)
 
         @F.arrow_udf("lang string, score double")
         def identify_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            letters = _letters()
+            whole, letters = replace(model, log_probabilities=shared.value), _letters()
             for texts in batches:
-                scores = np.tile(log_priors, (len(texts), 1))
-                has_letters = np.zeros(len(texts), bool)
-                for rows, bounds, buckets, counts in grams.count(texts, letters):
-                    has_letters[rows] |= np.diff(bounds) > 0
-                    for language, weights in enumerate(matrix.value):
-                        scores[rows, language] += row_sums(weights[buckets] * counts, bounds)
-                best, posterior = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
-                if len(log_priors):
-                    known = scores[has_letters]
-                    best[has_letters] = known.argmax(axis=1)
-                    posterior[has_letters] = 1 / np.exp(known - known.max(axis=1, keepdims=True)).sum(axis=1)
+                best, posterior = whole._identify(texts, letters, min_typicality)
                 yield pa.StructArray.from_arrays([names.take(best), pa.array(posterior)], ["lang", "score"])
 
         return identify_language(readable(text))
 
+    def _identify(self, texts: pa.Array, letters: np.ndarray, min_typicality: float | None) -> tuple[np.ndarray, ...]:
+        sums = np.zeros((len(texts), len(self.languages) + 2))
+        for rows, bounds, buckets, counts in self.grams.count(texts, letters):
+            gathered, weights = self._by_bucket.take(buckets, axis=0), counts.astype(np.float64)
+            sums[rows] += [weights[start:end] @ gathered[start:end] for start, end in pairwise(bounds.tolist())]
+        likelihoods, n_unseen, n_grams = sums[:, :-2], sums[:, -2], sums[:, -1]
+        if not self.languages:
+            return np.zeros(len(texts), int), np.zeros(len(texts))
+        scores = likelihoods + self.log_priors
+        best, is_known = scores.argmax(axis=1), n_grams > 0
+        if min_typicality is not None:
+            found = likelihoods[np.arange(len(texts)), best] + n_unseen * self.log_unseen[best]
+            uniform = -self.grams.bits * np.log(2)
+            is_known &= found >= n_grams * (uniform + min_typicality * (self._typical[best] - uniform))
+        posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return np.where(is_known, best, len(self.languages)), posterior * is_known
+
+    @cached_property
+    def _by_bucket(self) -> np.ndarray:
+        """A row for each bucket: its log probabilities, whether it is unseen, and 1 to count it."""
+        is_unseen = ~self.log_probabilities.any(axis=0)
+        return np.vstack([self.log_probabilities, is_unseen, np.ones_like(is_unseen)]).T.copy()
+
+    @cached_property
+    def _typical(self) -> np.ndarray:
+        """The mean log probability of each language's own n-grams."""
+        return np.array([np.exp(weights) @ weights for weights in self.log_probabilities])
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -132,9 +160,10 @@ def fit_language_model(
         counts[row, flatten(table["bucket"][row : row + 1])[0]] = flatten(table["count"][row : row + 1])[0]
     seen = counts.any(axis=0)
     counts += smoothing
-    log_probabilities = np.log(counts / counts.sum(axis=1, where=seen, keepdims=True)) * seen
+    totals = counts.sum(axis=1, where=seen)
+    log_probabilities = np.log(counts / totals[:, None]) * seen
     log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(languages, log_priors, log_probabilities, grams)
+    return LanguageModel(languages, log_priors, log_probabilities, np.log(smoothing / totals), grams)
 
 
 def _letters() -> np.ndarray:

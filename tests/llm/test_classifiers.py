@@ -67,6 +67,26 @@ def test_languages_of_held_out_documents(spark, large_tables):
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_gibberish_and_unknown_languages_can_be_rejected(spark, large_tables):
+    docs = read_table(spark, large_tables, "documents", spread=True)
+    model = fit_language_model(docs.where("doc_id % 4 = 0"))
+
+    def language(text):
+        return model.predict(spark, text, min_typicality=0.25)["lang"]
+
+    foreign = ["Suomen kieltä puhuvat äidinkielenään pääosin suomalaiset.", "Кошка спит на тёплом подоконнике."]
+    gibberish = [" ".join(made_up_words(random.Random(seed), 30)) for seed in range(200)]
+    assert set(evaluate(spark, language, foreign + gibberish)) == {"und"}
+    assert docs.where("doc_id % 4 = 1").where(language("text") == "und").count() <= 2
+
+
+@pytest.mark.parametrize("query", [languages, quality_scores])
+def test_an_empty_table_gives_no_rows(spark, tmp_path, query):
+    for name in ("documents", "labels"):
+        write_table(tmp_path, name, [])
+    assert query(spark, str(tmp_path)).collect() == []
+
+
 def test_quality_of_held_out_documents(spark, large_tables):
     rows = quality_scores(spark, large_tables).join(read_table(spark, large_tables, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
