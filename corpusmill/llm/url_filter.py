@@ -9,8 +9,9 @@ import re
 import string
 from collections.abc import Sequence
 from itertools import pairwise
-from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +20,18 @@ from corpusmill.core.scratch import materialize
 from corpusmill.functions.arrays import bind
 
 RULE_SCHEMA = "host string, path string, verdict string"
-# Widely used public suffixes of two labels; every top-level domain is a suffix too.
+# Widely used public suffixes of registries and of hosting services; every top-level domain is a suffix too.
 LONG_SUFFIXES = (
     "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
     "com.mx", "com.tr", "edu.au", "gov.au", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk",
+    "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "s3.amazonaws.com",
 )
 # Terms of gambling, pill and click-fraud pages.
 SPAM_TERMS = ("casino", "cheap pills", "free bets", "payday loan", "replica watches", "viagra")
 MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 2.0, 10.0, 1_000.0
 
+_QUANTILE_CELLS = 256
+
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to a slash, ``?`` or ``#``, with A to Z in lower case; else empty."""
@@ -60,12 +64,16 @@ def host_reputation(
 ) -> DataFrame:
     """``(host, n, n_bad, bad_rate, lower_bound)`` for every host of ``(host, bad)``; a null outcome is not counted.
 
-    ``bad_rate`` is the posterior mean. The true rate exceeds ``lower_bound`` with probability ``confidence``, by
-    the normal approximation of the posterior. Hosts that differ only in user, port or a final dot share their pages.
+    ``bad_rate`` is the posterior mean. The true rate exceeds ``lower_bound`` with probability ``confidence``. Hosts
+    that differ only in user, port or a final dot share their pages. Of the ``long_suffixes`` the longest that fits
+    counts, and a registered domain has one label more.
     """
     counts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
     site = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*+)?\z", "")
-    n_labels = F.when(F.substring_index(site, ".", -2).isin(*long_suffixes), 2).otherwise(1)
+    n_labels = F.lit(1)
+    for n in sorted({suffix.count(".") + 1 for suffix in long_suffixes}):
+        listed = [suffix for suffix in long_suffixes if suffix.count(".") + 1 == n]
+        n_labels = F.when(F.substring_index(site, ".", -n).isin(listed), n).otherwise(n_labels)
     is_address = site.rlike(r"^[0-9.]*+\z|^\[")
     hosts = materialize(
         counts.withColumns({
@@ -82,26 +90,55 @@ def host_reputation(
         groups = hosts.groupBy(child).agg(F.min(parent).alias(parent), *totals)
         priors = Lookup(level.select(parent, F.col("bad_rate").alias("prior")), parent)
         level = _shrink(materialize(priors.join(groups), child))
-    variance = F.col("bad_rate") * (1 - F.col("bad_rate")) / (F.col("evidence") + 1)
-    bound = F.greatest(F.col("bad_rate") - NormalDist().inv_cdf(confidence) * F.sqrt(variance), F.lit(0.0))
+
+    @F.arrow_udf("double")
+    def posterior_bound(rates: pa.Array, evidence: pa.Array) -> pa.Array:
+        bad = rates.to_numpy() * evidence.to_numpy()
+        return pa.array(beta_quantiles(bad, evidence.to_numpy() - bad, 1 - confidence))
+
+    bound = posterior_bound("bad_rate", "evidence")
     sites = level.select("site", "n", "n_bad", "bad_rate", bound.alias("lower_bound"))
     return Lookup(sites, "site").join(hosts.select("host", "site")).drop("site")
 
 
+def beta_quantiles(a: np.ndarray, b: np.ndarray, probability: float) -> np.ndarray:
+    """One quantile of many beta distributions, to about three decimals.
+
+    The density of the log odds is smooth and has one peak, so it is summed over cells that widen away from that.
+    """
+    a, b = a.clip(1e-9)[:, None], b.clip(1e-9)[:, None]
+    spread = np.sqrt(1 / a + 1 / b)
+    scale, reach = np.minimum(spread, 1), 6 * spread + 12 / np.minimum(a, b)
+    edges = np.log(a / b) + scale * np.sinh(np.linspace(-1, 1, _QUANTILE_CELLS + 1) * np.arcsinh(reach / scale))
+    widths = np.diff(edges)
+    log_density = a * (middles := edges[:, 1:] - widths / 2) - (a + b) * np.logaddexp(0, middles)
+    masses = np.exp(log_density - log_density.max(axis=1, keepdims=True)) * widths
+    surplus = masses.cumsum(axis=1) - probability * masses.sum(axis=1, keepdims=True)
+    cell = np.arange(len(a)), (surplus > 0).argmax(axis=1)
+    return np.exp(-np.logaddexp(0, widths[cell] * surplus[cell] / masses[cell] - edges[:, 1:][cell]))
+
+
 def filter_urls(
-    pages: DataFrame, bad: Column, rules: DataFrame, key: str = "page_id", url: str = "url", max_bad_rate: float = 0.5
+    pages: DataFrame,
+    bad: Column,
+    rules: DataFrame,
+    key: str = "page_id",
+    url: str = "url",
+    max_bad_rate: float = 0.5,
+    long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """``(key, host, path, rule, verdict, bad_rate, lower_bound)`` for every row, repeated ones included.
 
-    ``bad`` is a page's outcome, or null if it has none. A rule of ``RULE_SCHEMA`` fits its host and all subdomains
-    if the path starts with its own. The longest rule decides, then the one with the longer host, then ``block``.
-    Without a rule, a URL is blocked if its host's ``lower_bound`` exceeds ``max_bad_rate``.
+    ``bad`` is a page's outcome, such as a label column or a classifier's verdict, or null if it has none. A rule of
+    ``RULE_SCHEMA`` fits its host and all subdomains if the path starts with its own. The longest rule decides, then
+    the one with the longer host, then ``block``. Without a rule, a URL is blocked if its host's ``lower_bound``
+    exceeds ``max_bad_rate``.
 
     Null and malformed URLs share the empty host. Rules that hold a null, and other columns, are ignored.
     """
     columns = [F.col(key).alias("key"), url_host(url).alias("host"), url_path(url).alias("path"), bad.alias("bad")]
     urls = materialize(pages.select(*columns), "urls")
-    reputation = materialize(host_reputation(urls), "reputation")
+    reputation = materialize(host_reputation(urls, long_suffixes=long_suffixes), "reputation")
     hosts = materialize(reputation.join(_rules_by_host(reputation, rules.dropna()), "host", "left"), "verdicts")
     rule = F.array_max(F.filter("rules", lambda candidate: F.col("path").startswith(candidate["path"])))
     by_reputation = F.when(F.col("lower_bound") > max_bad_rate, "block").otherwise("allow")

@@ -1,12 +1,15 @@
 """URL rules on hand-worked cases, and reputation on simulated hosts."""
 
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.core.rows import small_frame
 from corpusmill.llm.queries import url_verdicts
-from corpusmill.llm.url_filter import RULE_SCHEMA, filter_urls, host_reputation, looks_like_spam
+from corpusmill.llm.url_filter import RULE_SCHEMA, beta_quantiles, filter_urls, host_reputation, looks_like_spam
 from tests.support import evaluate, tuples, write_table
 
 
@@ -60,6 +63,57 @@ def test_shrinkage_estimates_rates_better_than_counting(spark):
     assert np.mean([row.lower_bound <= truth[row.host] for row in found]) == pytest.approx(0.95, abs=0.07)
 
 
+def plain_posteriors(pages, suffixes):
+    """The beta parameters of each host of ``(host, bad)`` pages."""
+
+    def lineage(host):
+        suffix = max((s for s in (*suffixes, host.rpartition(".")[2]) if host.endswith(f".{s}")), key=len)
+        return suffix, ".".join(host.split(".")[-suffix.count(".") - 2 :]), host
+
+    known = [bad for _, bad in pages if bad is not None]
+    posteriors = {(): (sum(known) + 1, len(known) - sum(known) + 1)}
+    for depth in (1, 2, 3):
+        groups = defaultdict(list)
+        for host, bad in pages:
+            groups[lineage(host)[:depth]] += [] if bad is None else [bad]
+        means = {key: posteriors[key[:-1]][0] / sum(posteriors[key[:-1]]) for key in groups}
+        judged = [(len(own), sum(own), means[key]) for key, own in groups.items() if len(own) > 1]
+        excess = sum((k - n * p) ** 2 / n - p * (1 - p) for n, k, p in judged)
+        strength = np.clip(sum((n - 1) * p * (1 - p) for n, _, p in judged) / max(excess, 1e-12) - 1, 2, 1_000)
+        for key, own in groups.items():
+            posteriors[key] = sum(own) + strength * means[key], len(own) - sum(own) + strength * (1 - means[key])
+    return {key[2]: parameters for key, parameters in posteriors.items() if len(key) == 3}
+
+
+def test_random_hosts_are_judged_as_by_plain_python(spark):
+    rng, suffixes = random.Random(0), ["co.uk", "sites.host.io"]
+    endings = [f"d{d}.{suffix}" for d in range(6) for suffix in (*suffixes, "uk", "io", "org")]
+    rates = {ending: rng.betavariate(0.5, 0.5) for ending in endings}
+    pages = [
+        (f"h{rng.randrange(5)}.{ending}", rng.choice([None, *[rng.random() < rates[ending]] * 4]))
+        for ending in rng.choices(endings, k=1_000)
+    ]
+    paths = ["/", "/a/", "/a/b/", "/c"]
+    rules = [(rng.choice([*endings, "io"]), rng.choice(paths), rng.choice(["allow", "block"])) for _ in range(30)]
+    rows = [(i, f"https://{host}{rng.choice(paths)}?q", bad) for i, (host, bad) in enumerate(pages)]
+    table = small_frame(spark, rows, "page_id long, url string, bad boolean")
+    listed, posteriors = small_frame(spark, rules, RULE_SCHEMA), plain_posteriors(pages, suffixes)
+    bounds = {host: np.quantile(np.random.default_rng(0).beta(*ab, 100_000), 0.05) for host, ab in posteriors.items()}
+    for row in filter_urls(table, F.col("bad"), listed, long_suffixes=suffixes).collect():
+        assert row.bad_rate == pytest.approx(posteriors[row.host][0] / sum(posteriors[row.host]))
+        assert row.lower_bound == pytest.approx(bounds[row.host], abs=0.005)
+        fitting = [rule for rule in rules if f".{row.host}".endswith(f".{rule[0]}") and row.path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
+        by_reputation = (None, "block" if row.lower_bound > 0.5 else "allow")
+        assert (row.rule, row.verdict) == ((best[0] + best[1], best[2]) if best else by_reputation)
+
+
+def test_beta_quantiles_equal_their_closed_forms():
+    shapes, ones = np.logspace(-3, 10, 40), np.ones(40)
+    assert beta_quantiles(shapes, ones, 0.05) == pytest.approx(0.05 ** (1 / shapes), abs=0.002)
+    assert beta_quantiles(ones, shapes, 0.05) == pytest.approx(1 - 0.95 ** (1 / shapes), abs=0.002)
+
+
 def test_spam_outcomes_and_an_empty_table(spark, tmp_path):
     pages = [
         "<p>A plain page.</p><script>casino</script>", "<p>Online CASINO</p>", "<p>" + "buy " * 9, "a$$$ b###",
