@@ -4,6 +4,8 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of table
 stage before it kept. All but the last return the columns they were given. Each result is written as Parquet to the
 session's shared folder and read again, so a lost executor costs part of one stage at most. :func:`resume` keeps
 the results beyond the application's end, so that a stopped run goes on after its last finished stage.
+
+Every stage reads whole texts of any length, is not disturbed by further columns, and gives no rows for none.
 """
 
 import argparse
@@ -27,19 +29,24 @@ from corpusmill.sources.tables import read_table
 from corpusmill.sources.versions import Versions, publish, published
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_TYPICALITY = 0.25
 ARROW_BATCH_BYTES = 2 << 20
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, those without a letter, and those for which no language is likelier than all others together.
+    """Drop null texts, those without a letter, gibberish, and texts that are in no one known language.
 
-    The languages are learned from the documents that have a ``lang``. If none has, every text with a letter stays.
+    The languages are learned from the documents that have a ``lang``, and the others are given theirs. If none has
+    one, every text with a letter stays. Each row is judged by itself, also a repeated one.
     """
     _use_small_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.predict(spark, "text")["score"] >= MIN_LANGUAGE_SCORE)
+    guess = evaluated_once(model.predict(spark, "text", MIN_TYPICALITY)).alias("guess")
+    kept = docs.select(F.struct("*").alias("row"), guess).where(F.col("guess.score") >= MIN_LANGUAGE_SCORE)
+    named = F.col("row").withField("lang", F.coalesce("row.lang", "guess.lang"))
+    return kept.select(named.alias("row")).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +56,16 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of the ``benchmark`` table; null and empty texts stay."""
+    """Drop every row that holds an item of the ``benchmark`` table, each by itself; null and empty texts stay."""
     _use_small_batches(spark)
     return LeakFinder().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with markers in place of personal data; ``n_chars`` is renewed where the text changes."""
+    """Keep every row, also a repeated one, with markers in place of personal data.
+
+    Null and empty texts stay as they are, and ``n_chars`` is renewed where the text changes.
+    """
     masked = docs.select(F.struct("*").alias("row"), evaluated_once(fit_pii_model(docs).redact("text")).alias("masked"))
     row = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
@@ -67,7 +77,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, piece, start, length, ids, sequence_id, offset)``: every row's tokens, placed in sequences.
 
-    A null text is empty. :func:`corpusmill.llm.packing.assemble_sequences` joins the pieces of each sequence.
+    A null text is empty, and a repeated row is packed each time. :func:`corpusmill.llm.packing.assemble_sequences`
+    joins the pieces of each sequence.
     """
     _use_small_batches(spark)
     return pack_pieces(token_pieces(docs, default_tokenizer(), END_OF_DOCUMENT, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
