@@ -13,7 +13,7 @@ from corpusmill.llm.queries import default_tokenizer
 from corpusmill.sources.tables import read_table
 from corpusmill.sources.versions import Versions, published
 from tests.llm.samples import CLASHING_COLUMNS, made_up_words
-from tests.support import write_table
+from tests.support import tuples, write_table
 
 
 def test_stages_remove_and_mask_what_was_planted(spark, tmp_path):
@@ -22,7 +22,7 @@ def test_stages_remove_and_mask_what_was_planted(spark, tmp_path):
     item = " ".join(made_up_words(rng, 30))
     # The address is made up for the test.
     planted = {
-        20: None, 21: "", 22: "12 + 34",
+        20: None, 21: "", 22: "12 + 34", 24: "Кошка спит на тёплом подоконнике.",
         30: clean[0], 31: clean[1].upper() + " and more",
         40: f"{clean[2][:200]} {item}",
         50: "write to someone@example.org today",
@@ -35,10 +35,11 @@ def test_stages_remove_and_mask_what_was_planted(spark, tmp_path):
         "*", *(f"1 AS {name}" for name in (*CLASHING_COLUMNS, "masked"))
     )
     columns, left = docs.dtypes, set(clean | planted)
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{20, 21, 22}, {30, 31}, {40}, set()]):
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{20, 21, 22, 24}, {30, 31}, {40}, set()]):
         docs, left = materialize(stage(spark, docs, str(tmp_path)), name), left - removed
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == left
 
+    assert {row.lang for row in docs.collect()} == {"en"}
     expected = clean | {50: "write to [EMAIL] today"}
     assert sorted(
         (row.doc_id, row.text, row.n_chars) for row in docs.collect()
@@ -50,6 +51,18 @@ def test_stages_remove_and_mask_what_was_planted(spark, tmp_path):
         assert (tokenizer.decode(ids[:-1]), ids[-1]) == (text, 2)
 
 
+def test_null_empty_repeated_and_very_long_texts_pass_the_last_stages(spark, tmp_path):
+    texts = [None, "", "same text", " ".join(made_up_words(random.Random(0), 100_000))]
+    rows = [(i, text, None, None, None) for i, text in enumerate(texts)]
+    write_table(tmp_path, "documents", [*rows, rows[2], (None, *rows[2][1:])])
+    write_table(tmp_path, "benchmark", [(0, "an item that nobody quotes"), (1, None)])
+    docs = read_table(spark, str(tmp_path), "documents")
+    for stage in (corpus_pipeline.keep_uncontaminated, corpus_pipeline.mask_personal_data):
+        assert tuples(stage(spark, docs, str(tmp_path))) == tuples(docs)
+    first_pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).where("piece = 0")
+    assert tuples(first_pieces.select("doc_id")) == tuples(docs.select("doc_id"))
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     write_table(tmp_path, "documents", [])
     write_table(tmp_path, "benchmark", [])
