@@ -9,21 +9,16 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.numbers import TRAIN, VALIDATION
 from corpusmill.jobs.topic_corpus import read_corpus
-from corpusmill.operators.topics.online import BATCH_SIZE, PASSES, fit_by_mini_batches, held_out_loss
+from corpusmill.operators.topics.online import PASSES, fit_by_mini_batches, held_out_loss
 from corpusmill.operators.topics.reports import QUALITY_TERMS, top_terms, topic_uniqueness
 from corpusmill.operators.topics.training import TopicTrainer
 from corpusmill.sources.versions import publish
 
 
 def run(
-    spark: SparkSession,
-    corpus: str,
-    output: str,
-    n_topics: int = 20,
-    batch_size: int = BATCH_SIZE,
-    passes: int = PASSES,
+    spark: SparkSession, corpus: str, output: str, n_topics: int = 20, batch_size: int = 0, passes: int = PASSES
 ) -> str:
-    """Train by mini-batches on the current version of ``corpus``, the output location of :mod:`.topic_corpus`."""
+    """Train by mini-batches on the output of :mod:`.topic_corpus`; a ``batch_size`` of 0 grows with the corpus."""
     stored = read_corpus(spark, corpus)
     train, validation = (stored.vectors.where(F.col("split") == split) for split in (TRAIN, VALIDATION))
     model = fit_by_mini_batches(train, stored.terms, TopicTrainer(n_topics), batch_size, passes)

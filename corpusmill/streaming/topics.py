@@ -33,9 +33,12 @@ def learn_topics(
     lexicon: str,
     output: str,
     n_topics: int = 20,
-    batch_size: int = 1_024,
+    batch_size: int = 0,
 ) -> StreamingQuery:
-    """Update a stored topic model over a vocabulary file, once per ``batch_size`` arriving train messages."""
+    """Update a stored topic model over a vocabulary file, once per ``batch_size`` arriving train messages.
+
+    A ``batch_size`` of 0 grows with the number of messages that arrive together.
+    """
     word_lists, versions = Lexicon.read(spark, lexicon), Versions(spark, f"{output}/model")
     terms = _read_terms(spark, vocabulary)
 
