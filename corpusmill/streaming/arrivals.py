@@ -12,6 +12,8 @@ from corpusmill.core.storage import Location
 from corpusmill.sources.tables import SCHEMAS
 
 REFRESH_INTERVAL = "5 seconds"
+# By default Spark skips a file that was written a week before the newest one, however late it arrives.
+MAX_FILE_AGE = "36500d"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -34,7 +36,8 @@ class Arrivals:
         parent, _, name = str(location).rpartition("/")
         # Spark streams folders and patterns only, so a single file is named by a pattern.
         path = f"{parent}/{{{name}}}" if location.exists() and not location.is_folder() else self.folder
-        return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=self.files_per_batch)
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": MAX_FILE_AGE}
+        return spark.readStream.load(path, "parquet", schema, **options)
 
     def write(self, rows: DataFrame, output: str, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Pass each batch of a stream that was made from :meth:`read` to ``handle``, which must be safe to repeat."""
