@@ -11,7 +11,9 @@ import logging
 import shutil
 from codecs import BOM_UTF8
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corpusmill.core.rows import unnest
 from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.core.storage import Location
-from corpusmill.sources.delimited import QUOTING, read_csv, write_csv
+from corpusmill.sources.delimited import QUOTING, csv_scans, write_csv
 from corpusmill.sources.spreading import plan_ranges
 from corpusmill.sources.task_files import BUFFER_BYTES, CODEC_ENDINGS, join_parts, open_file, rows_of
 
@@ -31,6 +34,7 @@ _QUOTE, _LF = b'"\n'
 # Spark's parser of single records takes this character for the end of one.
 _UNPARSABLE = "\uffff".encode()
 _SURVEY = "path string, length bigint, start bigint, n_quotes bigint, first array<bigint>, regular array<boolean>"
+_CHUNKS = "_metadata struct<file_path:string,file_block_start:bigint>, records array<binary>"
 
 log = logging.getLogger(__name__)
 
@@ -59,24 +63,45 @@ def read_csv_in_ranges(
     Each record may end in LF or CRLF. Counting quotes proves nothing if a file is compressed or has a quote in an
     unquoted field. The first pass notices that, and every file is then read by one task after all.
     """
+    scans = csv_range_scans(spark, path, schema, header, separator)
+    return reduce(DataFrame.union, [scan.drop("_metadata") for scan in scans])
+
+
+def csv_range_scans(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    header: bool = True,
+    separator: str = ",",
+    check_header: bool = True,
+) -> list[DataFrame]:
+    """The rows of :func:`read_csv_in_ranges` with their file and range in ``_metadata``, as a file scan has them."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     ranges = _record_ranges(spark.read.load(path, format="binaryFile").select("path", "length"), separator)
     if ranges is None:
         log.warning("%s cannot be divided at its records; each file is read by one task", path)
-        return read_csv(spark, path, declared, header, separator)
+        return csv_scans(spark, path, declared, header, separator, check_header=check_header)
 
     def cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, start, end in rows_of(batches):
+            place = pa.StructArray.from_arrays([[quote(uri, "/:")], [start]], ["file_path", "file_block_start"])
             awaits_header = header and start == 0
             for records in filter(None, _records(uri, start, end)):
-                if awaits_header:
-                    _check_header(records.pop(0), declared.names, separator, uri)
-                    awaits_header = False
-                yield pa.record_batch({"record": pa.array(records, pa.binary())})
+                if awaits_header and check_header:
+                    _check_header(records[0], declared.names, separator, uri)
+                chunk, awaits_header = pa.array([records[awaits_header:]], pa.list_(pa.binary())), False
+                yield pa.record_batch({"_metadata": place, "records": chunk})
 
+    chunks = ranges.mapInArrow(cut_records, _CHUNKS)
     options = {"sep": separator, "multiLine": True, "mode": "FAILFAST", **QUOTING}
     fields = F.from_csv(F.col("record").cast("string"), declared.toDDL(), options)
-    return ranges.mapInArrow(cut_records, "record binary").select(F.inline(F.array(fields)))
+    return [unnest(chunks, ["_metadata"], "records", "record").select("_metadata", F.inline(F.array(fields)))]
+
+
+def has_large_files(spark: SparkSession, path: str) -> bool:
+    """Whether the files at ``path`` are, on average, more than one task should read."""
+    location = Location(spark, path)
+    return location.exists() and location.size() > location.file_count() * spark._jconf.filesMaxPartitionBytes()
 
 
 def _record_ranges(files: DataFrame, separator: str) -> DataFrame | None:

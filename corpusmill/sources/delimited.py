@@ -40,7 +40,7 @@ def read_csv(
 
     Without a schema, the types are inferred at the cost of one more pass. A ``multiline`` file may hold
     line breaks inside quotes and is read by one task, so see :mod:`.csv_ranges` for a large one; other files are
-    split. Each file may end its records in LF or in CRLF.
+    split. Each file may end its records in LF or in CRLF, which a pass over its lines tells first.
     """
     return reduce(DataFrame.union, csv_scans(spark, path, schema, header, separator, multiline))
 
@@ -52,9 +52,10 @@ def csv_scans(
     header: bool = True,
     separator: str = ",",
     multiline: bool = True,
+    check_header: bool = True,
 ) -> list[DataFrame]:
     """The rows of :func:`read_csv` as one file scan for each kind of line end."""
-    options = {"inferSchema": schema is None, "enforceSchema": False, "mode": "FAILFAST", **QUOTING}
+    options = {"inferSchema": schema is None, "enforceSchema": not check_header, "mode": "FAILFAST", **QUOTING}
     return [
         spark.read.csv(files, schema, separator, header=header, multiLine=multiline, lineSep=line_end, **options)
         for line_end, files in _files_by_line_end(spark, path).items()

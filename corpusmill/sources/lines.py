@@ -45,9 +45,9 @@ def with_line_numbers(scans: Sequence[DataFrame], across_files: bool = False) ->
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.struct("*").alias("record"),
     )
-    rows = materialize(reduce(DataFrame.union, [scan.select(*placed) for scan in scans]), "lines")
+    records = [scan.select(*placed, F.struct("*").dropFields("_metadata").alias("record")) for scan in scans]
+    rows = materialize(reduce(DataFrame.union, records), "lines")
     # This window runs over one row per split, not over the records.
     in_order = Window.orderBy(_sortable_name(F.col("uri")), "uri", "split")
     so_far = in_order if across_files else in_order.partitionBy("uri")

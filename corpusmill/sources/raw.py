@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpusmill.core.ranking import number_rows
+from corpusmill.sources.csv_ranges import csv_range_scans, has_large_files
 from corpusmill.sources.delimited import csv_scans, read_csv, read_json_lines, read_tsv
 from corpusmill.sources.deliveries import JOBS
 from corpusmill.sources.lines import read_lines, with_line_numbers
@@ -39,7 +40,9 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def _reviews(spark: SparkSession, path: str) -> DataFrame:
     """CSV under any header: text, summary, verified, time, log votes and the label."""
-    return _id_first(csv_scans(spark, path, schema=None))
+    schema = "text string, summary string, verified boolean, time double, votes double, label double"
+    scans = csv_range_scans if has_large_files(spark, path) else csv_scans
+    return _id_first(scans(spark, path, schema, check_header=False))
 
 
 def _plots(spark: SparkSession, path: str) -> DataFrame:

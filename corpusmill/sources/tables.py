@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill.core.storage import Location
-from corpusmill.sources.csv_ranges import read_csv_in_ranges
+from corpusmill.sources.csv_ranges import has_large_files, read_csv_in_ranges
 from corpusmill.sources.delimited import read_csv
 from corpusmill.sources.spreading import spread_over_cores
 
@@ -69,8 +68,8 @@ def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False
 
 def read_delimited(spark: SparkSession, path: str, name: str, tab_separated: bool = False) -> DataFrame:
     """Read the named table from CSV with a header, or from headerless TSV; large files are read in ranges."""
-    layout, location = (SCHEMAS[name], not tab_separated, "\t" if tab_separated else ","), Location(spark, path)
-    if location.exists() and location.size() > location.file_count() * spark._jconf.filesMaxPartitionBytes():
+    layout = SCHEMAS[name], not tab_separated, "\t" if tab_separated else ","
+    if has_large_files(spark, path):
         return read_csv_in_ranges(spark, path, *layout)
     table = read_csv(spark, path, *layout)
     return spread_over_cores(table, path, UNIQUE_KEYS.get(name, ()), splittable=False)
