@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.core.joins import Lookup
 from corpusmill.core.ranking import number_rows
 from corpusmill.core.rows import unnest
+from corpusmill.core.scratch import materialize
 from corpusmill.functions.numbers import softplus
 
 
@@ -46,6 +47,32 @@ def regression_metrics(scored: DataFrame, groups: Sequence[str], target: str) ->
     )
 
 
+def grouping_metrics(found: DataFrame, truth: DataFrame, item: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """One row: the precision and recall of the items, and of the pairs of shared items that lie in one group.
+
+    Both frames have a row per ``item`` and the ``group`` columns. Pairs are counted from group sizes, never formed.
+    """
+    left, right = (rows.select(*item, F.struct(*group).alias(name)) for rows, name in ((found, "a"), (truth, "b")))
+    cells = materialize(left.join(right, list(item), "full").groupBy("a", "b").count(), "cells")
+
+    def n_items(*sides: str) -> Column:
+        return cells.dropna(subset=list(sides)).agg(F.zeroifnull(F.sum("count"))).scalar()
+
+    def n_pairs(*sides: str) -> Column:
+        sizes = cells.dropna().groupBy(*sides).agg(F.sum("count").cast("double").alias("n"))
+        return sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).scalar()
+
+    return found.sparkSession.range(1).select(
+        n_items("a").alias("n_found"),
+        n_items("b").alias("n_true"),
+        F.try_divide(n_items("a", "b"), n_items("a")).alias("precision_score"),
+        F.try_divide(n_items("a", "b"), n_items("b")).alias("recall_score"),
+        F.try_divide(n_pairs("a", "b"), n_pairs("a")).alias("pair_precision"),
+        F.try_divide(n_pairs("a", "b"), n_pairs("b")).alias("pair_recall"),
+        F.try_divide(2 * n_pairs("a", "b"), n_pairs("a") + n_pairs("b")).alias("pair_f1"),
+    )
+
+
 def rank_correlation(rows: DataFrame, key: str, left: str, right: str) -> DataFrame:
     """One row of ``n_used`` and Spearman's ``spearman`` over the rows that have both values.
 

@@ -8,7 +8,9 @@ from corpusmill.functions.text import strip
 from corpusmill.jobs import release_events, targeted_graphs
 from corpusmill.operators.extraction import coreference, entities
 from corpusmill.operators.extraction.events import annotate_events, event_arguments
+from corpusmill.operators.extraction.name_candidates import ORGANIZATION, PERSON
 from corpusmill.operators.extraction.name_groups import group_names
+from corpusmill.operators.models.metrics import grouping_metrics
 from corpusmill.plans.inputs import lexicon_of
 from corpusmill.sources.lines import read_lines, write_named_files
 from corpusmill.sources.tables import read_table, table_path
@@ -56,6 +58,13 @@ def group_unlisted_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_names(_releases(spark, sf_dir), KEYS, "text", lexicon_of(spark, sf_dir))
 
 
+def name_group_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the groups that were found without the alias list agree with those that it gives."""
+    listed = group_mentions(spark, sf_dir).where(F.col("type").isin(PERSON, ORGANIZATION))
+    mention, entity = [*KEYS, "begin_offset", "mention", "type"], [*KEYS, "entity_index"]
+    return grouping_metrics(group_unlisted_names(spark, sf_dir), listed, mention, entity)
+
+
 def detect_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each release's business events with their role-tagged arguments."""
     return event_arguments(annotate_events(_releases(spark, sf_dir), KEYS, "text", lexicon_of(spark, sf_dir)))

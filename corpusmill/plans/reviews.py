@@ -13,7 +13,7 @@ from corpusmill.operators.models.sentiment import LABEL, NUMERIC_FEATURES, TEXT_
 from corpusmill.operators.text import cleaning
 from corpusmill.operators.text.profiling import profile_columns
 from corpusmill.plans.inputs import lexicon_of, reviews_of
-from corpusmill.sources.csv_ranges import write_csv_file
+from corpusmill.sources.csv_ranges import read_csv_in_ranges, write_csv_file
 from corpusmill.sources.delimited import read_csv, write_csv
 from corpusmill.sources.tables import SCHEMAS, read_table, table_path
 
@@ -31,6 +31,11 @@ def review_csv_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_csv(spark, _export_csv(spark, sf_dir), SCHEMAS["reviews"])
 
 
+def review_csv_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The reviews as many tasks read them back from a single CSV file with line breaks inside quotes."""
+    return read_csv_in_ranges(spark, _export_csv_file(spark, sf_dir), SCHEMAS["reviews"])
+
+
 def review_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The row count, and each column's type and missing values."""
     return profile_columns(read_table(spark, sf_dir, "reviews"))
@@ -110,8 +115,7 @@ def tune_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def review_tuning_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the reviews as one CSV file, cross-validate on it and return how each candidate did in each fold."""
-    file = scratch_path(spark, "reviews") + ".csv"
-    write_csv_file(reviews_of(spark, sf_dir), file)
+    file = _export_csv_file(spark, sf_dir)
     folder = review_cross_validation.run(spark, file, table_path(sf_dir, "lexicon"), scratch_path(spark, "tuning"))
     return review_cross_validation.report(spark, folder).select(
         "candidate", "fold", F.col("classifier_regParam").alias("penalty"), F.col("text_size").cast("int"),
@@ -128,6 +132,12 @@ def train_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/predictions")
 
 
+def _export_csv_file(spark: SparkSession, sf_dir: str) -> str:
+    file = scratch_path(spark, "reviews") + ".csv"
+    write_csv_file(reviews_of(spark, sf_dir), file)
+    return file
+
+
 def _export_csv(spark: SparkSession, sf_dir: str) -> str:
     path = scratch_path(spark, "reviews")
     write_csv(reviews_of(spark, sf_dir), path)

@@ -75,9 +75,10 @@ def dashboard(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(published(spark, f"{output}/dashboard"))
 
 
-def counts_after(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
-    """Every ``(field, value, n_documents)`` after a recent batch of :func:`refresh_facets`, read from its state."""
-    return aggregate_state(spark, checkpoint_of(output), batch_id).toDF("field", "value", "n_documents")
+def counts_after(spark: SparkSession, output: str, batch_id: int | None = None) -> DataFrame:
+    """Every ``(field, value, n_documents)`` in the state of :func:`refresh_facets`, by default the latest."""
+    counts = aggregate_state(spark, checkpoint_of(output), batch_id).toDF("field", "value", "n_documents")
+    return counts.where("n_documents > 0")
 
 
 def _delivered_parts(

@@ -34,8 +34,8 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     return session_with(spark, {name: chosen.get(name, value) for name, value in STATE_SETTINGS.items()})
 
 
-def aggregate_state(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
-    """The keys and running values of a stream's last aggregation, as they were after a recent batch."""
+def aggregate_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """The keys and running values of a stream's last aggregation, after its latest batch or a recent one."""
     state = stateful_session(spark).read.load(checkpoint, "statestore", batchId=batch_id, operatorId=0)
     return state.select("key.*", "value.*")
 

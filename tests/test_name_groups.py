@@ -8,6 +8,7 @@ import pytest
 
 from corpusmill.core.rows import small_frame
 from corpusmill.operators.extraction.name_groups import group_names
+from corpusmill.operators.models.metrics import grouping_metrics
 from corpusmill.plans import releases
 from tests.support import make_lexicon, word_rows
 
@@ -68,6 +69,14 @@ def test_an_ambiguous_short_form_scores_lower_and_a_long_text_loses_nothing(foun
     assert found[found.id == len(CASES)].entity_index.tolist() == [0] * 6_000
 
 
+def test_grouping_metrics_by_hand(spark):
+    found = small_frame(spark, [*zip("abcdx", (0, 0, 0, 1, 1))], "item string, entity int")
+    truth = small_frame(spark, [*zip("abcdyz", (5, 5, 6, 6, 6, 7))], "item string, entity int")
+    metrics = grouping_metrics(found, truth, ["item"], ["entity"]).first()
+    assert metrics == pytest.approx((5, 6, 4 / 5, 4 / 6, 1 / 3, 1 / 2, 2 / 5))
+    assert grouping_metrics(found.limit(0), truth, ["item"], ["entity"]).first() == (0, 6, None, 0, None, None, None)
+
+
 def test_groups_agree_with_those_of_the_withheld_aliases(spark, large_tables):
     def n_pairs(*columns):
         sizes = shared.groupby(["release_id", *columns]).size()
