@@ -6,11 +6,13 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpusmill.core.rows import small_frame
 from corpusmill.llm.language_id import CharacterGrams, fit_language_model
-from corpusmill.llm.quality import fit_quality_model
+from corpusmill.llm.quality import Lines, QualityModel, _in_context, fit_quality_model
 from corpusmill.llm.queries import languages, quality_scores
 from corpusmill.sources.tables import read_table
 from tests.llm.samples import ODD_TEXTS, documents, made_up_words
@@ -130,6 +132,19 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark):
     assert [row.score for row in odd[:3]] == [0, 0, 0] and all(0 <= row.score <= 1 for row in odd)
 
 
+def test_line_scores_equal_a_plain_forward_backward_pass(spark):
+    text = "\n".join(" ".join(made_up_words(random.Random(n), n % 9)) + "!" * (n % 3) for n in range(1, 41))
+    features = _in_context(Lines.of(pa.array([text])).features, np.arange(40))
+    model = QualityModel(np.random.default_rng(0).normal(0, 0.3, (features.shape[1], 3)))
+    steps = [np.exp([[0, opens], [closes, stays]]) for opens, closes, stays in features @ model.weights]
+    forward, backward = [np.array([1, 0])], [np.ones(2)]
+    for early, late in zip(steps, reversed(steps)):
+        forward.append(forward[-1] @ early)
+        backward.insert(0, late @ backward[0])
+    expected = [before[1] * after[1] / (before @ after) for before, after in zip(forward[1:], backward[1:])]
+    assert evaluate(spark, model.assess, [text])[0].line_scores == pytest.approx(expected, abs=1e-6)
+
+
 def test_quality_without_labels_is_undecided(spark):
     model = fit_quality_model(documents(spark, []), small_frame(spark, [], "doc_id long, quality int"))
     assert [row.score for row in evaluate(spark, model.assess, ["Some text.\nMore.", None])] == pytest.approx([0.5, 0])

@@ -68,6 +68,17 @@ def test_query_places_every_piece_in_nearly_the_fewest_sequences(spark, small_ta
     assert len(fills) <= 1.04 * math.ceil(sum(fills) / 1024)
 
 
+def test_one_pool_is_packed_as_by_plain_best_fit(spark):
+    lengths, fills = random.Random(2).choices(range(1, 80), k=500), []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= 100), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + length)
+    placed = pack_pieces(small_frame(spark, [*zip(lengths)], "length long"), 100).collect()
+    assert sorted(sequence_fills(placed, 100)) == sorted(fills)
+
+
 def test_merging_underfull_bins_removes_most_of_the_waste_of_tiny_pools(spark):
     rng = random.Random(1)
     pieces = small_frame(spark, [(rng.randint(1, 29),) for _ in range(400)], "length long")
