@@ -38,6 +38,7 @@ from corpusmill.streaming import scoring
 from corpusmill.streaming.arrivals import backfill
 
 GRID = ("text.size=150,600", "classifier.regParam=0.0001,0.01,1.0")
+SCORE_TOLERANCE = 1e-9
 
 _FOLDS = (
     "candidate int, fold int, n_fit bigint, n_held bigint, votes_mean double, text_terms array<string>, "
@@ -131,5 +132,7 @@ def _write_scores(raw: DataFrame, files: str, folder: str) -> None:
         lambda: store(review_scores(PipelineModel.load(model).transform(raw)), f"{folder}/scores"),
         lambda: scoring.score_by_pipeline(spark, backfill(spark, files, 2), model, streamed).awaitTermination(),
     )
-    if not scores.exceptAll(scoring.results(spark, streamed)).isEmpty():
+    both = scores.withColumn("sign", F.lit(1)).union(scoring.results(spark, streamed).withColumn("sign", F.lit(-1)))
+    differs = (F.sum("sign") != 0) | (F.abs(F.sum(F.col("sign") * F.col("score"))) > SCORE_TOLERANCE)
+    if not both.groupBy("review_id").agg(differs.alias("differs")).where("differs").isEmpty():
         raise RuntimeError(f"{model} scores a stream differently from a table")

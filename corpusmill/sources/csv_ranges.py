@@ -33,7 +33,7 @@ CHUNK_BYTES = 4 << 20
 _QUOTE, _LF = b'"\n'
 # Spark's parser of single records takes this character for the end of one.
 _UNPARSABLE = "\uffff".encode()
-_SURVEY = "path string, length bigint, start bigint, n_quotes bigint, first array<bigint>, regular array<boolean>"
+_FINDINGS = "path string, length bigint, start bigint, n_quotes bigint, first array<bigint>, regular array<boolean>"
 _CHUNKS = "_metadata struct<file_path:string,file_block_start:bigint>, records array<binary>"
 
 log = logging.getLogger(__name__)
@@ -107,9 +107,9 @@ def has_large_files(spark: SparkSession, path: str) -> bool:
 def _record_ranges(files: DataFrame, separator: str) -> DataFrame | None:
     """``(path, start, end)`` for ranges of whole records, one per partition; None unless all quoting is regular."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, length, start in rows_of(batches):
-            found = _survey(uri, start, min(start + size, length), separator.encode())
+            found = _inspect(uri, start, min(start + size, length), separator.encode())
             yield pa.RecordBatch.from_pylist([{"path": uri, "length": length, "start": start, **found}])
 
     size, n_tasks = plan_ranges(files)
@@ -120,7 +120,7 @@ def _record_ranges(files: DataFrame, separator: str) -> DataFrame | None:
     quotes_so_far = F.sum("n_quotes").over(in_file)
     parity = ((quotes_so_far - F.col("n_quotes")) % 2).cast("int")
     is_closed = (F.col("start") + size < F.col("length")) | (quotes_so_far % 2 == 0)
-    settled = materialize(ranges.mapInArrow(survey, _SURVEY), "ranges").withColumns({
+    settled = materialize(ranges.mapInArrow(inspect_ranges, _FINDINGS), "ranges").withColumns({
         "first": F.col("first")[parity],
         "regular": F.col("regular")[parity] & is_closed & ~F.col("path").rlike(rf"(?i)\.({CODEC_ENDINGS})$"),
     })
@@ -130,7 +130,7 @@ def _record_ranges(files: DataFrame, separator: str) -> DataFrame | None:
     return settled.where("first >= 0").select("path", "first", end).repartitionByRange(n_tasks, "path", "first")
 
 
-def _survey(uri: str, start: int, end: int, separator: bytes) -> dict:
+def _inspect(uri: str, start: int, end: int, separator: bytes) -> dict:
     """A range's ``n_quotes``, and two answers for an even and an odd number of quotes before it.
 
     ``first`` is where the first record after a line break in the range starts, or -1. It is ``regular`` if every
