@@ -82,31 +82,29 @@ class LeakFinder:
             docs = scan.clean(survivors.advance(docs) if number else docs, readable(text))
         return docs
 
-    def width_for(self, n_words: np.ndarray) -> np.ndarray:
-        """The width of the shingles by which items of these lengths are compared."""
-        return np.where(n_words < self.min_words, self.width, np.minimum(n_words, self.width))
-
     def _scans(self, benchmark: DataFrame) -> Iterator["_DirectScan | _RoutedScan"]:
-        items = materialize(self._weigh(benchmark), "items")
+        matching = _Matching(self.width, self.threshold, self.min_words)
+        items = materialize(self._weigh(benchmark, matching), "items")
         n_shards = math.ceil((items.agg(F.sum(F.size("weights") + self.width)).first()[0] or 1) / MAX_SHARD_WORDS)
         if n_shards == 1:
-            yield _DirectScan(self, items)
+            yield _DirectScan(matching, items)
             return
         # Of an item's shingles, no more than one beyond this share are anchors.
         anchor_share = max(1 - self.threshold, 1 / self.width)
         per_scan = min(math.ceil(MAX_SCANNED_ANCHORS / (anchor_share * MAX_SHARD_WORDS)), int(_SHARD_MASK), n_shards)
         for first in range(0, n_shards, per_scan):
             sharded = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) - first)
-            yield _RoutedScan(self, sharded.where(F.col("shard").between(0, per_scan - 1)), per_scan)
+            yield _RoutedScan(matching, sharded.where(F.col("shard").between(0, per_scan - 1)), per_scan)
 
-    def _weigh(self, benchmark: DataFrame) -> DataFrame:
+    @staticmethod
+    def _weigh(benchmark: DataFrame, matching: "_Matching") -> DataFrame:
         """``(item_id, text, shingles, weights)``; a shingle weighs one over the number of texts that have it."""
 
         @F.arrow_udf("array<long>")
         def shingle_set(texts: pa.Array) -> pa.Array:
             words = _plain_words(texts)
-            (shingles, bounds), widths = words.shingle_sets(self.width), self.width_for(np.diff(words.bounds))
-            for width in range(self.min_words, self.width):
+            (shingles, bounds), widths = words.shingle_sets(matching.width), matching.width_for(np.diff(words.bounds))
+            for width in range(matching.min_words, matching.width):
                 narrow, narrow_bounds = words.shingles(width)
                 shingles[bounds[:-1][widths == width]] = narrow[narrow_bounds[:-1][widths == width]]
             return nest(shingles.view(np.int64), bounds)
@@ -123,10 +121,23 @@ class LeakFinder:
         )
 
 
+@dataclass(frozen=True)
+class _Matching:
+    """The finder's settings alone, which travel to tasks without the code that plans their work."""
+
+    width: int
+    threshold: float
+    min_words: int
+
+    def width_for(self, n_words: np.ndarray) -> np.ndarray:
+        """The width of the shingles by which items of these lengths are compared."""
+        return np.where(n_words < self.min_words, self.width, np.minimum(n_words, self.width))
+
+
 class _DirectScan:
     """Verifies every text where it is read, against one broadcast shard."""
 
-    def __init__(self, settings: LeakFinder, items: DataFrame):
+    def __init__(self, settings: _Matching, items: DataFrame):
         shard = items.sparkSession.sparkContext.broadcast(items.toArrow())
 
         @F.arrow_udf(_LEAKS)
@@ -147,7 +158,7 @@ class _DirectScan:
 class _RoutedScan:
     """Looks for the anchors of many shards at once, and verifies a text only against the shards that it touches."""
 
-    def __init__(self, settings: LeakFinder, items: DataFrame, n_shards: int):
+    def __init__(self, settings: _Matching, items: DataFrame, n_shards: int):
         def list_anchors(shard: tuple, rows: pa.Table) -> pa.Table:
             anchors = np.concatenate([index.anchors for index in _Shard(rows, settings).indexes])
             return pa.table({"route": np.unique(anchors & ~_SHARD_MASK | np.uint64(shard[0].as_py())).view(np.int64)})
@@ -201,7 +212,7 @@ def _router(routes: Broadcast, widths: Iterable[int]) -> Callable[[Column | str]
     return touched_shards
 
 
-def _verifier(settings: LeakFinder) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _verifier(settings: _Matching) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def verify(texts: pa.Table, items: pa.Table) -> pa.Table:
         if not len(texts):
             return pa.table({})
@@ -213,7 +224,7 @@ def _verifier(settings: LeakFinder) -> Callable[[pa.Table, pa.Table], pa.Table]:
 class _Shard:
     """Items of about ``MAX_SHARD_WORDS`` words, with an index for each width of shingles among them."""
 
-    def __init__(self, items: pa.Table, settings: LeakFinder):
+    def __init__(self, items: pa.Table, settings: _Matching):
         sizes = np.diff(_plain_words(items["text"].combine_chunks()).bounds)
         widths = settings.width_for(sizes)
         self.indexes = [
@@ -235,7 +246,7 @@ class _Shard:
 class _ItemIndex:
     """Items of one shingle width: their weighted shingles, and the anchors among them."""
 
-    def __init__(self, items: pa.Table, sizes: np.ndarray, settings: LeakFinder):
+    def __init__(self, items: pa.Table, sizes: np.ndarray, settings: _Matching):
         self._settings, self._ids = settings, items["item_id"].to_numpy()
         # How far a passage's last shingle may lie from its first.
         self._reach = np.maximum(sizes + 2 * (sizes // 8) - settings.width, 0)
