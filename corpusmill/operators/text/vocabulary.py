@@ -1,19 +1,16 @@
 """Vocabularies and the bag-of-words weightings built on them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from corpusmill.core.joins import Lookup
-from corpusmill.core.ragged import row_sums, run_bounds
+from corpusmill.core.joins import Lookup, collect_if_small
 from corpusmill.core.ranking import number_rows
 from corpusmill.core.rows import unnest
+from corpusmill.functions.arrays import constant_array, or_empty
 from corpusmill.functions.tokens import count_terms
 from corpusmill.operators.text.frequencies import token_counts
 
@@ -61,25 +58,27 @@ def commonest_terms(documents: DataFrame, tokens: Column, max_terms: int) -> lis
 
 def count_known_terms(documents: DataFrame, key: str, tokens: Column, vocabulary: DataFrame) -> DataFrame:
     """``(key, term, term_id, idf, term_count)`` for each document and vocabulary term in it."""
-    return _count_known(documents, key, tokens, _by_term(vocabulary))
+    counts = unnest(documents, [key], count_terms(tokens), "entry").select(key, "entry.*")
+    by_term = Lookup(vocabulary.select("term", "term_id", "idf", "doc_count"), "term", "doc_count")
+    return by_term.join(counts).select(key, "term", "term_id", "idf", "term_count")
 
 
 def weigh_terms(documents: DataFrame, key: str, tokens: Column, vocabulary: DataFrame) -> DataFrame:
     """Encode documents in long form as binary, count, TF and TF-IDF vectors; unknown terms are skipped.
 
-    TF and TF-IDF are scaled to Euclidean length 1 per document. A vocabulary that can be broadcast leaves a
-    document's rows side by side, and then nothing is shuffled.
+    TF and TF-IDF are scaled to Euclidean length 1 per document. Under a vocabulary that can be sent to tasks, a
+    document is counted and measured as one sparse vector, and nothing is shuffled. A larger one is joined.
     """
-    lookup = _by_term(vocabulary)
-    count = F.col("term_count").cast("double")
-    weights = {"tf": count, "tfidf": count * F.col("idf")}
-    rows = _count_known(documents, key, tokens, lookup).withColumns(weights)
-    if lookup.is_broadcast:
-        scaled = rows.mapInArrow(partial(_scale_runs, key, list(weights)), rows.schema)
+    entries = vocabulary.select("term", "term_id", "idf")
+    count, idf = F.col("term_count").cast("double"), F.col("idf")
+    if listed := collect_if_small(entries):
+        rows = _measured_vectors(documents, key, tokens, listed, entries.schema.simpleString())
     else:
-        document = Window.partitionBy(key)
-        scaled = rows.withColumns({name: x / F.sqrt(F.sum(x * x).over(document)) for name, x in weights.items()})
-    return scaled.select(key, "term", "term_id", F.lit(1).alias("present"), "term_count", "tf", "idf", "tfidf")
+        document, weights = Window.partitionBy(key), {"tf_length": count, "tfidf_length": count * idf}
+        lengths = {name: F.sqrt(F.sum(x * x).over(document)) for name, x in weights.items()}
+        rows = count_known_terms(documents, key, tokens, vocabulary).withColumns(lengths)
+    tf, tfidf = (count / F.col("tf_length")).alias("tf"), (count * idf / F.col("tfidf_length")).alias("tfidf")
+    return rows.select(key, "term", "term_id", F.lit(1).alias("present"), "term_count", tf, "idf", tfidf)
 
 
 def with_term_vector(
@@ -99,30 +98,20 @@ def with_count_arrays(documents: DataFrame, tokens: Column, terms: Sequence[str]
     ).drop("_vector")
 
 
-def _by_term(vocabulary: DataFrame) -> Lookup:
-    return Lookup(vocabulary.select("term", "term_id", "idf", "doc_count"), "term", "doc_count")
-
-
-def _count_known(documents: DataFrame, key: str, tokens: Column, vocabulary: Lookup) -> DataFrame:
-    counts = unnest(documents, [key], count_terms(tokens), "entry").select(key, "entry.*")
-    return vocabulary.join(counts).select(key, "term", "term_id", "idf", "term_count")
-
-
-def _scale_runs(key: str, names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scale columns to length 1 within each run of one key; a batch's last run waits for the next batch."""
-
-    def scaled(rows: pa.RecordBatch) -> pa.RecordBatch:
-        bounds = run_bounds(rows[key].to_numpy(zero_copy_only=False))
-        for name in names:
-            values = rows[name].to_numpy()
-            lengths = np.repeat(np.sqrt(row_sums(values**2, bounds)), np.diff(bounds))
-            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values / lengths))
-        return rows
-
-    waiting = []
-    for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        last_run = run_bounds(rows[key].to_numpy(zero_copy_only=False))[-2]
-        waiting = [rows[last_run:]]
-        yield scaled(rows[:last_run])
-    yield from map(scaled, waiting)
+def _measured_vectors(documents: DataFrame, key: str, tokens: Column, entries: list[Row], entry_type: str) -> DataFrame:
+    """As :func:`count_known_terms`, with the ``tf_length`` and ``tfidf_length`` of each row's document."""
+    listed = constant_array([entry.asDict() for entry in entries], entry_type)
+    vectors = with_term_vector(documents, "_vector", or_empty(tokens), [entry.term for entry in entries])
+    parts = F.unwrap_udt("_vector")
+    counted = vectors.select(key, F.arrays_zip(parts["indices"], parts["values"]).alias("counts"))
+
+    def length(weight: Callable[[Column], Column]) -> Column:
+        return F.sqrt(F.aggregate("counts", F.lit(0.0), lambda total, item: total + weight(item) * weight(item)))
+
+    measured = counted.withColumns({
+        "tf_length": length(lambda item: item["values"]),
+        "tfidf_length": length(lambda item: item["values"] * listed[item["indices"]]["idf"]),
+    })
+    rows = unnest(measured, [key, "tf_length", "tfidf_length"], "counts", "item")
+    named = rows.withColumns({"entry": listed[F.col("item.indices")], "term_count": F.col("item.values").cast("long")})
+    return named.select(key, "entry.*", "term_count", "tf_length", "tfidf_length")

@@ -39,11 +39,10 @@ def test_weightings_by_hand(spark, corpus):
     ]
 
 
-def test_norms_need_no_shuffle_and_span_batches(corpus, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+def test_norms_need_neither_a_shuffle_nor_python(corpus):
     fitted = materialize(vocabulary.fit_vocabulary(corpus, terms("text")), "vocabulary")
     weighted = vocabulary.weigh_terms(corpus.coalesce(1), "id", terms("text"), fitted)
-    assert "- Exchange" not in weighted._jdf.queryExecution().executedPlan().toString()
+    assert not regex.search("- Exchange|Arrow|Python", weighted._jdf.queryExecution().executedPlan().toString())
     lengths = weighted.groupBy("id").agg(F.sum(F.col("tf") ** 2), F.sum(F.col("tfidf") ** 2))
     assert tuples(lengths) == [pytest.approx((i, 1, 1)) for i in range(3)]
 
