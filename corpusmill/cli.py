@@ -111,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.annotation in _LISTS:
                 command.add_argument(flag, nargs="*", metavar="NAME", **optional)
             else:
-                command.add_argument(flag, required=True)
+                command.add_argument(flag, required=parameter.default is not None)
             if parameter.annotation is Arrivals:
                 command.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch, metavar="N")
                 command.add_argument("--continuous", action="store_true", help="keep waiting for new files")
@@ -120,5 +120,5 @@ def _parser() -> argparse.ArgumentParser:
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     """The parameters that can be given on a command line."""
-    kinds = (str, Arrivals, *_NUMBERS, *_LISTS)
+    kinds = (str, str | None, Arrivals, *_NUMBERS, *_LISTS)
     return [p for p in inspect.signature(function).parameters.values() if p.annotation in kinds]

@@ -50,6 +50,16 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Dat
     return stored.withColumn(name, constant_array(list(offsets), "bigint")[partition] + within)
 
 
+def running_totals(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the sum of the integer ``amount`` over all earlier rows, in ranges as :func:`number_rows` does."""
+    stored = materialize(rows.orderBy(*order).withColumn(name, F.spark_partition_id()), "ranges")
+    sums = dict(stored.groupBy(name).agg(F.sum(amount)).collect())
+    offsets = accumulate((sums.get(i) or 0 for i in range(max(sums, default=0))), initial=0)
+    earlier = Window.partitionBy(name).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return stored.withColumn(name, constant_array(list(offsets), "bigint")[F.col(name)] + within)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the highest ``version``."""
     newest_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version)))

@@ -12,13 +12,28 @@ from corpusmill.jobs.message_topics import with_topics, write_topic_files
 from corpusmill.operators.text.cleaning import message_bodies, topic_words
 from corpusmill.operators.text.lexicon import Lexicon
 from corpusmill.operators.topics.corpus import TopicCorpus
-from corpusmill.sources.folders import read_tree
+from corpusmill.sources.folders import read_by_inventory, read_inventory, read_tree
 from corpusmill.sources.versions import publish
 
 
-def run(spark: SparkSession, tree: str, lexicon: str, output: str, n_topics: int = 20) -> str:
-    """Learn from the bodies of all Latin-1 files below a folder; their paths never enter the fit."""
-    bodies = message_bodies(read_tree(spark, tree)).select(F.col("path").alias("docname"), "body")
+def run(
+    spark: SparkSession,
+    tree: str,
+    lexicon: str,
+    output: str,
+    n_topics: int = 20,
+    inventory: str | None = None,
+    prefix: str | None = None,
+) -> str:
+    """Learn from the bodies of all Latin-1 files below a folder; their paths never enter the fit.
+
+    With a store's ``inventory`` report, in which the tree is the folder ``prefix``, no folder is listed.
+    """
+    if inventory is None:
+        files = read_tree(spark, tree)
+    else:
+        files = read_by_inventory(read_inventory(spark, inventory, prefix or ""), tree)
+    bodies = message_bodies(files).select(F.col("path").alias("docname"), "body")
     words = materialize(topic_words(bodies, "docname", "body", Lexicon.read(spark, lexicon)).drop("body"), "words")
     with publish(spark, output) as folder:
         words.select("docname", F.size("words").cast("long").alias("n_words")).write.parquet(f"{folder}/documents")

@@ -7,11 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from corpusmill.cli import main
+from corpusmill.core.rows import small_frame
 from corpusmill.jobs import folder_topics, message_topics, topic_corpus, topic_inference
 from corpusmill.operators.topics.inference import TopicModel
 from corpusmill.plans import topics
 from corpusmill.sources import folders
-from corpusmill.sources.versions import publish
+from corpusmill.sources.versions import publish, published
 from tests.support import run_sql, tuples, word_rows, write_table
 
 CARS, PETS = b"Subject: x\n\n" + b"tyre brake " * 20, b"Subject: x\n\n" + b"kitten caf\xe9 " * 20
@@ -64,6 +66,46 @@ def test_reading_tasks_grow_with_the_number_of_files(spark, tmp_path, monkeypatc
     assert folders.read_tree(spark, root).rdd.getNumPartitions() == 12
 
 
+def test_an_inventory_bounds_the_files_and_bytes_of_each_task(spark, tmp_path, monkeypatch, configure, as_if_huge):
+    monkeypatch.setattr(folders, "FILES_PER_TASK", 40)
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    files = {f"crowded/{i}": b"" for i in range(100)} | {f"large/{i}": bytes([i]) * 4_000 for i in range(10)}
+    root = write_tree(tmp_path, files | {"crowded/unlisted": b"x"})
+    rows = [(path, len(content) or None) for path, content in files.items()] * 2 + [(None, 7)]
+    read = folders.read_by_inventory(small_frame(spark, rows, "path string, size long"), root)
+    found = read.selectExpr("*", "spark_partition_id() AS task", "length(content) AS n_bytes").toPandas()
+    assert sorted(zip(found.path, found.content)) == sorted(files.items())
+    assert found.groupby("task").size().max() <= 40 and found.groupby("task").n_bytes.sum().max() <= 14_000
+
+
+def test_an_inventory_may_be_empty_but_not_wrong(spark, tmp_path):
+    def read(*paths):
+        inventory = small_frame(spark, [(path, 1) for path in paths], "path string, size long")
+        return folders.read_by_inventory(inventory, f"{tmp_path}/tree").collect()
+
+    write_tree(tmp_path, {"tree/a/1": b"x", "outside": b"x"})
+    assert read() == []
+    for path, problem in (("a/../../outside", "leads out of the tree"), ("a/2", "FileNotFoundError")):
+        with pytest.raises(Exception, match=problem):
+            read(path)
+
+
+def test_topics_are_learned_from_the_current_objects_of_a_bucket_report(spark, tmp_path, lexicon):
+    tree = write_tree(tmp_path / "forum", {"cars/1": CARS, "pets/a b": PETS, "pets/unlisted": PETS})
+    objects = [
+        ("forum/cars/1", 1, True, False), ("forum/pets/a b", 1, None, None), ("forum/cars/", 0, True, False),
+        ("forum/gone", None, True, True), ("forum/gone", 1, False, False), ("forum2/cars/2", 1, True, False),
+    ]
+    report = small_frame(spark, objects, "key string, size long, is_latest boolean, is_delete_marker boolean")
+    report.write.parquet(f"{tmp_path}/report")
+    main([
+        "folder-topics", f"--tree={tree}", f"--lexicon={lexicon}", f"--output={tmp_path}/out", "--n-topics=2",
+        f"--inventory={tmp_path}/report", "--prefix=forum",
+    ])
+    documents = spark.read.parquet(published(spark, f"{tmp_path}/out") + "/documents")
+    assert tuples(documents) == [("cars/1", 40), ("pets/a b", 40)]
+
+
 def test_folder_query_numbers_each_category_from_zero(spark, awkward_tables):
     messages = pd.read_parquet(f"{awkward_tables}/messages.parquet").sort_values("message_id")
     messages = messages.merge(run_sql("clean_for_topics", awkward_tables).to_pandas())
