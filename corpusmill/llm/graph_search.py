@@ -21,7 +21,7 @@ from corpusmill.core.joins import salted_join
 from corpusmill.core.ragged import as_matrix, bounds_of, flatten, nest, owners_of, row_sums, run_bounds, slices
 from corpusmill.core.ranking import top_k_per_group
 from corpusmill.core.scratch import Iterations, materialize, releasing_shuffles
-from corpusmill.llm.neighbour_graph import NeighbourGraph, build_graph, by_block, nearest_distinct, usable_vectors
+from corpusmill.llm.neighbour_graph import NeighbourGraph, build_graph, by_block, usable_vectors
 
 BEAM_NODES_PER_TASK = 50_000
 _NUMBERS_AT_ONCE = 1 << 20
@@ -174,11 +174,24 @@ def _merge(rows: pa.Table, width: int) -> pa.Table:
     queries = np.repeat(rows["query"].to_numpy(), np.diff(bounds))
     visited_first = np.argsort(fresh, kind="stable")
     queries, nodes, distances, fresh = (column[visited_first] for column in (queries, nodes, distances, fresh))
-    kept = nearest_distinct(queries, nodes, distances, width)
+    kept = _nearest_distinct(queries, nodes, distances, width)
     runs = run_bounds(queries[kept])
     return _beam_rows(queries[kept[runs[:-1]]], runs, nodes[kept], distances[kept], fresh[kept])
 
 
+def _nearest_distinct(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
+    """Positions of each owner's ``k`` nearest others, by owner, distance and other; the first of a repeated pair."""
+    if not len(owners):
+        return np.empty(0, np.int64)
+    dense = np.unique(owners, return_inverse=True)[1]
+    pairs = dense * (others.max() + 1) + others
+    order = np.argsort(pairs)
+    distinct = np.minimum.reduceat(order, run_bounds(pairs[order])[:-1])
+    bounds = run_bounds(dense[distinct]).tolist()
+    runs = (distinct[start:end] for start, end in zip(bounds, bounds[1:]))
+    return np.concatenate([run[np.argsort(distances[run], kind="stable")[:k]] for run in runs])
+
+
 def _beam_rows(queries: np.ndarray, bounds: np.ndarray, *columns: np.ndarray) -> pa.Table:
     return pa.table([queries, *(nest(column, bounds) for column in columns)], ["query", "nodes", "distances", "fresh"])
 

@@ -2,28 +2,36 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from random links, each iteration joins every
 node's *circle*, its nearest nodes and those that have it among theirs, with their vectors, and introduces the
-members to each other. Nodes lie in blocks of bounded size, and a vector travels once to each block that needs it.
+members to each other. A link is *fresh* until its circle has met once. Only pairs with a fresh member are compared,
+and a circle without any asks for no vectors. Nodes lie in blocks of bounded size, and a vector travels once to each
+block that needs it.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from corpusmill.core.ragged import as_matrix, flatten, nest, ranges, run_bounds
+from corpusmill.core.ragged import flatten, nest, owners_of, pack, ranges, run_bounds, unpack
 from corpusmill.core.ranking import number_rows
 from corpusmill.core.scratch import Iterations, materialize, releasing_shuffles
 
 MAX_BLOCK_NODES = 8_192
 MAX_BLOCK_NUMBERS = 1 << 19
-# Within one circle, each member is introduced to this many of the others, the nearest.
+# Where members would gain more links from one circle than this on average, each gets only so many, the nearest.
 INTRODUCTIONS = 4
-_CIRCLES_AT_ONCE = 64
-_LINKS = "node long, others array<long>, distances array<float>"
+_CIRCLES_AT_ONCE = 32
+_CIRCLES = "node long, others array<long>, distances array<float>, fresh array<boolean>"
+# Between tasks, a node's links are one binary value, which Spark moves without looking at each link.
+_LINK = np.dtype([("other", "<i8"), ("distance", "<f4"), ("fresh", "?")])
+_LINKS = "node long, links binary"
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +41,7 @@ class NeighbourGraph:
     """Equal vectors are one node, and nodes are numbered from 0 in the order of their smallest id.
 
     ``rows`` is ``(id, vector, digest)``, ``nodes`` is ``(node, vector, digest)``, and ``circles`` is
-    ``(node, others, distances)`` with the nearest first.
+    ``(node, others, distances)`` with the nearest first. ``fresh_links`` counts the links that each iteration added.
     """
 
     rows: DataFrame
@@ -42,6 +50,7 @@ class NeighbourGraph:
     n_nodes: int
     n_blocks: int
     dimension: int
+    fresh_links: tuple[int, ...]
 
 
 def build_graph(
@@ -63,8 +72,9 @@ def build_graph(
         n_nodes = nodes.count()
         block_nodes = max(min(MAX_BLOCK_NODES, MAX_BLOCK_NUMBERS // dimension), 1)
         n_blocks = max(math.ceil(n_nodes / block_nodes), min(spark.sparkContext.defaultParallelism, n_nodes // 256), 1)
-        circles = _Descent(nodes.drop("digest"), n_nodes, n_blocks, degree).run(tolerance)
-    return NeighbourGraph(rows, nodes, circles, n_nodes, n_blocks, dimension)
+        points = materialize(nodes.drop("digest").mapInArrow(_pack_points, "node long, point binary"), "points")
+        circles, fresh_links = _Descent(points, n_nodes, n_blocks, degree).run(tolerance)
+    return NeighbourGraph(rows, nodes, circles.drop("fresh"), n_nodes, n_blocks, dimension, fresh_links)
 
 
 def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -81,102 +91,148 @@ def by_block(rows: DataFrame, number: Column, n_blocks: int) -> GroupedData:
     return blocked.toDF(*blocked.columns).repartitionById(n_blocks, "block").groupBy("block")
 
 
-def nearest_distinct(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
-    """Positions of each owner's ``k`` nearest others, by owner, distance and other; the first of a repeated pair."""
-    if not len(owners):
-        return np.empty(0, np.int64)
-    dense = np.unique(owners, return_inverse=True)[1]
-    pairs = dense * (others.max() + 1) + others
-    order = np.argsort(pairs)
-    distinct = np.minimum.reduceat(order, run_bounds(pairs[order])[:-1])
-    bounds = run_bounds(dense[distinct]).tolist()
-    runs = (distinct[start:end] for start, end in zip(bounds, bounds[1:]))
-    return np.concatenate([run[np.argsort(distances[run], kind="stable")[:k]] for run in runs])
-
-
 @dataclass(frozen=True)
 class _Descent:
-    nodes: DataFrame
+    points: DataFrame
     n_nodes: int
     n_blocks: int
     degree: int
 
-    def run(self, tolerance: float) -> DataFrame:
-        states, circles, spread = Iterations("circles"), self._random_circles(), math.inf
+    def run(self, tolerance: float) -> tuple[DataFrame, tuple[int, ...]]:
+        states, circles, spread, fresh_links = Iterations("circles"), self._random_circles(), math.inf, ()
+        radius = F.array_max(F.slice("distances", 1, self.degree))
+        progress = F.avg(F.log(radius)), F.sum(F.size(F.array_remove("fresh", False)))
         while True:
             circles = states.advance(self._improve(circles))
-            radius = F.array_max(F.slice("distances", 1, self.degree))
-            previous, spread = spread, circles.agg(F.avg(F.log(radius))).first()[0]
-            log.info("the mean log distance to the last of %d neighbours is %s", self.degree, spread)
-            if self.n_nodes <= self.degree or spread is None or not previous - spread >= tolerance:
-                return circles
+            previous, (spread, n_fresh) = spread, circles.agg(*progress).first()
+            fresh_links += (n_fresh or 0,)
+            log.info("%s links are fresh; the mean log distance to neighbour %d is %s", n_fresh, self.degree, spread)
+            if not n_fresh or self.n_nodes <= self.degree or spread is None or not previous - spread >= tolerance:
+                return circles, fresh_links
 
     def _random_circles(self) -> DataFrame:
-        draws = F.sequence(F.lit(1), F.lit(2 * self.degree))
-        others = F.transform(draws, lambda draw: F.pmod(F.xxhash64("node", draw), F.lit(max(self.n_nodes, 1))))
-        return self.nodes.select(
-            "node",
-            F.array_remove(F.array_distinct(others), F.col("node")).alias("others"),
-            F.array().cast("array<float>").alias("distances"),
+        draws = (F.pmod(F.xxhash64("node", F.lit(i)), F.lit(max(self.n_nodes, 1))) for i in range(2 * self.degree))
+        others = F.array_except(F.array(*draws), F.array("node")).alias("others")
+        return self.points.select("node", others).withColumns(
+            {"distances": F.array().cast("array<float>"), "fresh": F.array_repeat(F.lit(True), F.size("others"))}
         )
 
     def _improve(self, circles: DataFrame) -> DataFrame:
         node, degree, n_blocks = F.col("node"), self.degree, self.n_blocks
         everyone = F.explode(F.array_prepend("others", node)).alias("member")
-        wanted = circles.select(F.pmod(node, F.lit(n_blocks)).alias("host"), everyone).distinct()
+        unsettled = circles.where(F.array_contains("fresh", True))
+        wanted = unsettled.select(F.pmod(node, F.lit(n_blocks)).alias("host"), everyone).distinct()
         radii = circles.select("node", F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius"))
-        members = wanted.join(self.nodes.join(radii, "node").withColumnRenamed("node", "member"), "member")
+        members = wanted.join(self.points.join(radii, "node").withColumnRenamed("node", "member"), "member")
         introduced = by_block(circles, node, n_blocks).cogroup(by_block(members, F.col("host"), n_blocks)).applyInArrow(
-            lambda hosted, guests: _introduce(hosted, guests, degree), _LINKS
+            lambda hosted, guests: _introduce(hosted, guests).nearest(degree).packed(), _LINKS
+        )
+        # Each block trims the reverse links that it sends, so a hub gets one short row from it.
+        mutual = by_block(introduced, node, n_blocks).applyInArrow(
+            lambda rows: _Links.unpacked(rows).nearest(degree).both_ways().nearest(2 * degree).packed(), _LINKS
         )
-        mutual = by_block(introduced, node, n_blocks).applyInArrow(lambda links: _link_both_ways(links, degree), _LINKS)
-        return by_block(mutual, node, n_blocks).applyInArrow(lambda links: _nearest(*_edges(links), 2 * degree), _LINKS)
-
-
-def _introduce(circles: pa.Table, members: pa.Table, degree: int) -> pa.Table:
-    """Links from each node to its circle, and between members where they beat what the member has."""
-    if not len(circles):
-        return _nearest(*_edges(circles), degree)
-    members = members.sort_by("member")
-    ids, radii, vectors = members["member"].to_numpy(), members["radius"].to_numpy(), as_matrix(members["vector"])
-    others, bounds = flatten(circles["others"])
-    sizes = np.diff(bounds)
-    # Each row lists a node and its circle, and is filled up with the node.
-    seats = np.repeat(np.searchsorted(ids, circles["node"].to_numpy())[:, None], sizes.max() + 1, axis=1)
-    seats[np.repeat(np.arange(len(sizes)), sizes), ranges(1, sizes)] = np.searchsorted(ids, others)
-    n_best, links = min(INTRODUCTIONS, seats.shape[1]), []
+        return by_block(mutual, node, n_blocks).applyInArrow(
+            lambda rows: _Links.unpacked(rows).nearest(2 * degree).as_circles(), _CIRCLES
+        )
+
+
+class _Links(NamedTuple):
+    nodes: np.ndarray
+    others: np.ndarray
+    distances: np.ndarray
+    fresh: np.ndarray
+
+    @classmethod
+    def of_circles(cls, circles: pa.Table) -> "_Links":
+        (others, bounds), (distances, _), (fresh, _) = (flatten(circles[name]) for name in cls._fields[1:])
+        return cls(np.repeat(circles["node"].to_numpy(), np.diff(bounds)), others, distances, fresh)
+
+    @classmethod
+    def unpacked(cls, rows: pa.Table) -> "_Links":
+        links, bounds = unpack(rows["links"], _LINK)
+        return cls(np.repeat(rows["node"].to_numpy(), np.diff(bounds)), *(links[name].copy() for name in _LINK.names))
+
+    def nearest(self, k: int) -> "_Links":
+        """Each node's ``k`` nearest others, by node and distance; a link stays fresh only if all its repeats are."""
+        owners = pa.array(self.nodes).dictionary_encode().indices.to_numpy().astype(np.int64)
+        pairs = owners * (self.others.max(initial=0) + 1) + self.others
+        order = np.argsort(2 * pairs + self.fresh)
+        distinct = order[run_bounds(pairs[order])[:-1]]
+        # Floats without a sign sort like their bits.
+        ranked = distinct[np.argsort(owners[distinct] << 32 | self.distances[distinct].view(np.uint32))]
+        bounds = run_bounds(owners[ranked])
+        kept = ranked[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
+        return _Links(*(column[kept] for column in self))
+
+    def both_ways(self) -> "_Links":
+        return _Links(*map(np.append, self, self._replace(nodes=self.others, others=self.nodes)))
+
+    def packed(self) -> pa.Table:
+        bounds, links = run_bounds(self.nodes), np.asarray(np.rec.fromarrays(self[1:], _LINK))
+        return pa.table({"node": self.nodes[bounds[:-1]], "links": pack(links, bounds)})
+
+    def as_circles(self) -> pa.Table:
+        bounds = run_bounds(self.nodes)
+        lists = [nest(column, bounds) for column in self[1:]]
+        return pa.table([self.nodes[bounds[:-1]], *lists], ["node", *self._fields[1:]])
+
+
+def _pack_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Single precision is enough to choose links; components are clipped so that their squares stay finite."""
+    for batch in batches:
+        values, bounds = flatten(batch["vector"])
+        points = pack(values.clip(-1e15, 1e15).astype(np.float32), bounds)
+        yield pa.record_batch({"node": batch["node"], "point": points})
+
+
+def _introduce(circles: pa.Table, members: pa.Table) -> _Links:
+    """The links of the circles, fresh no more, and fresh ones between members that beat what a member has."""
+    fresh, bounds = flatten(circles["fresh"])
+    n_fresh = np.bincount(owners_of(bounds)[fresh], minlength=len(circles))
+    links = [_Links.of_circles(circles.filter(n_fresh == 0))]
+    if n_fresh.any():
+        # Circles with about as many fresh members are compared together.
+        order = np.lexsort((circles["node"].to_numpy(), -n_fresh))[: np.count_nonzero(n_fresh)]
+        links += _meetings(circles.take(order), n_fresh[order], members)
+    return _Links(*map(np.concatenate, zip(*links)))
+
+
+def _meetings(circles: pa.Table, n_fresh: np.ndarray, members: pa.Table) -> Iterator[_Links]:
+    ids, vectors = members["member"].to_numpy(), unpack(members["point"], np.float32)[0].reshape(len(members), -1)
+    limits = (0.9999 * members["radius"].to_numpy() ** 2).astype(np.float32)
+    hosts, seats = _seating(circles, members["member"])
+
+    def links(nodes: np.ndarray, others: np.ndarray, squares: np.ndarray, fresh: bool) -> _Links:
+        return _Links(ids[nodes], ids[others], np.sqrt(np.abs(squares)), np.full(len(nodes), fresh))
+
     for start in range(0, len(seats), _CIRCLES_AT_ONCE):
-        seated = seats[start : start + _CIRCLES_AT_ONCE]
-        points = vectors[seated].astype(np.float64)
-        points -= points[:, :1].copy()
-        norms = np.einsum("ijk,ijk->ij", points, points)
-        squares = norms[:, :, None] + norms[:, None, :] - 2 * (points @ points.transpose(0, 2, 1))
-        squares[seated[:, :, None] == seated[:, None, :]] = np.inf
-        cutoff = np.partition(squares, n_best - 1, axis=2)[:, :, n_best - 1]
-        cutoff = np.minimum(cutoff, 0.99999 * radii[seated] ** 2)
-        cutoff[:, 0] = np.inf
-        row, left, right = np.nonzero((squares <= cutoff[:, :, None]) & (squares < np.inf))
-        distances = np.sqrt(squares[row, left, right].clip(0, 1e76)).astype(np.float32)
-        links.append((ids[seated[row, left]], ids[seated[row, right]], distances))
-    return _nearest(*map(np.concatenate, zip(*links)), degree)
-
-
-def _link_both_ways(links: pa.Table, degree: int) -> pa.Table:
-    """Keep each node's nearest links and add their reverses; a hub gets one short row from each block."""
-    nodes, others, distances = _edges(_nearest(*_edges(links), degree))
-    return _nearest(np.append(nodes, others), np.append(others, nodes), np.tile(distances, 2), 2 * degree)
-
-
-def _edges(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    others, bounds = flatten(links["others"])
-    return np.repeat(links["node"].to_numpy(), np.diff(bounds)), others, flatten(links["distances"])[0]
-
-
-def _nearest(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, k: int) -> pa.Table:
-    kept = nearest_distinct(nodes, others, distances, k)
-    bounds = run_bounds(nodes[kept])
-    return pa.table({
-        "node": nodes[kept[bounds[:-1]]],
-        "others": nest(others[kept], bounds),
-        "distances": nest(distances[kept], bounds),
-    })
+        rows, width = slice(start, start + _CIRCLES_AT_ONCE), n_fresh[start]
+        seated, is_taken = seats[rows], seats[rows] != hosts[rows, None]
+        points = vectors[seated] - vectors[hosts[rows], None]
+        norms = np.where(is_taken, np.einsum("ijk,ijk->ij", points, points), np.inf)
+        yield links(hosts[rows].repeat(is_taken.sum(axis=1)), seated[is_taken], norms[is_taken], fresh=False)
+
+        squares = (-2 * points[:, :width]) @ points.transpose(0, 2, 1)
+        squares += norms[:, :width, None]
+        squares += norms[:, None, :]
+        squares[:, np.arange(width), np.arange(width)] = np.inf
+        for guests, reach in ((seated[:, :width], squares), (seated[:, width:], squares[:, :, width:].mT)):
+            row, guest, seat = _gains(reach, limits[guests])
+            yield links(guests[row, guest], seated[row, seat], reach[row, guest, seat], fresh=True)
+
+
+def _seating(circles: pa.Table, members: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """As places in ``members``: each circle's node, and a row of its others, fresh first, filled up with the node."""
+    (others, bounds), (fresh, _) = flatten(circles["others"]), flatten(circles["fresh"])
+    hosts, owners, sizes = pc.index_in(circles["node"], members).to_numpy(), owners_of(bounds), np.diff(bounds)
+    seats = np.repeat(hosts[:, None], sizes.max(), axis=1)
+    seats[owners, ranges(0, sizes)] = pc.index_in(others[np.argsort(2 * owners - fresh, kind="stable")], members)
+    return hosts, seats
+
+
+def _gains(squares: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where the squared distances in each row are below the row's limit; see ``INTRODUCTIONS``."""
+    gains = squares < limits[:, :, None]
+    if np.count_nonzero(gains) > INTRODUCTIONS * limits.size:
+        gains &= squares <= np.sort(squares)[:, :, INTRODUCTIONS - 1, None]
+    return np.unravel_index(np.flatnonzero(gains), gains.shape)

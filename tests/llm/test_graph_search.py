@@ -13,6 +13,10 @@ from corpusmill.llm.queries import nearest_vectors
 from tests.support import tuples, write_table
 
 
+def vector_table(spark, points):
+    return small_frame(spark, [*enumerate(points.tolist())], "vec_id long, embedding array<double>")
+
+
 def test_descent_finds_neighbours_and_search_reaches_its_recall(spark):
     rng = np.random.default_rng(0)
     spread, centre = rng.normal(size=(1_400, 12)), rng.normal(size=12)
@@ -23,6 +27,7 @@ def test_descent_finds_neighbours_and_search_reaches_its_recall(spark):
     vectors = small_frame(spark, rows, "vec_id long, embedding array<float>, node string")
     graph = build_graph(vectors, degree=12)
     assert graph.n_nodes == 2_000
+    assert graph.fresh_links[-1] < graph.fresh_links[0] / 10
 
     def distances(i):
         return np.linalg.norm(points.astype(float) - points[i], axis=1)
@@ -42,6 +47,15 @@ def test_descent_finds_neighbours_and_search_reaches_its_recall(spark):
     assert answers[2_500] == exact[2_500] and {len(found) for found in answers.values()} == {10}
 
 
+def test_settled_circles_keep_their_links_until_none_is_fresh(spark):
+    points = np.random.default_rng(1).random((400, 2))
+    graph = build_graph(vector_table(spark, points), degree=10, tolerance=0)
+    assert graph.fresh_links[-1] == 0
+    circles = sorted(graph.circles.collect())
+    exact = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:6]
+    np.testing.assert_allclose([row.distances[:5] for row in circles], exact, atol=1e-5)
+
+
 def test_unusable_vectors_ties_repeats_and_fewer_candidates_than_wanted(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [
