@@ -62,6 +62,35 @@ def test_edited_notices_are_found_across_diagonals_and_shuffled_ones_are_not(spa
     }
 
 
+def best_sliding_similarity(words, wording):
+    best = 0
+    for start in range(len(words)):
+        distances = list(range(len(wording) + 1))
+        for length, word in enumerate(words[start:], 1):
+            above, distances = distances, [length]
+            for i, expected in enumerate(wording):
+                distances.append(min(above[i] + (word != expected), above[i + 1] + 1, distances[i] + 1))
+            best = max(best, 1 - distances[-1] / max(length, len(wording)))
+    return best
+
+
+def test_edited_notices_score_as_under_a_sliding_edit_distance(spark):
+    rng = random.Random(3)
+    wording, lists = made_up_words(rng, 40), []
+    for _ in range(60):
+        inner = wording[3:-3]
+        for _ in range(rng.randint(0, 14)):
+            at = rng.randrange(len(inner))
+            inner[at : at + rng.randint(0, 1)] = made_up_words(rng, rng.randint(0, 1))
+        lists.append(made_up_words(rng, 4) + wording[:3] + inner + wording[-3:] + made_up_words(rng, 4))
+    template = Template("own", " ".join(wording), 0.84)
+    scanned = scan_licenses(documents(spark, [*map(" ".join, lists)]), templates=[template]).where("size(spans) > 0")
+    best = (best_sliding_similarity(words, wording) for words in lists)
+    expected = [(i, pytest.approx(similarity)) for i, similarity in enumerate(best) if similarity >= 0.84]
+    assert 10 < len(expected) < 60
+    assert sorted(tuples(scanned.selectExpr("doc_id", "array_max(spans.similarity)"))) == expected
+
+
 def test_repeated_rows_null_keys_empty_tables_and_unusable_templates(spark):
     docs = documents(spark, ["under CC BY-NC 4.0"] * 2 + ["All rights reserved."], [1, 1, None])
     assert tuples(

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from corpusmill.llm.pii import estimate_reliabilities, fit_pii_model
+from corpusmill.llm.pii_labelers import KINDS
 from corpusmill.llm.queries import personal_data
 from tests.llm.samples import ODD_TEXTS, documents
 from tests.support import evaluate, tuples, write_table
@@ -78,6 +79,16 @@ def test_votes_decide_the_other_kinds_and_masking_leaves_the_rest_alone(spark):
         assert evaluate(spark, fit_pii_model(documents(spark, corpus)).redact, texts) == [*cases.values(), *harmless]
 
 
+def test_fitting_teaches_which_of_two_disagreeing_labelers_to_trust(spark):
+    # A check of shape that keeps contradicting the cue and the list of token prefixes.
+    corpus = ["token=ghp_abcdefghijklmnopqrs"] * 300
+    unfitted, fitted = (fit_pii_model(documents(spark, texts)) for texts in ([], corpus))
+    secret = [kind.name for kind in KINDS].index("secret")
+    assert fitted.reliabilities[secret, 0] < 0.6 < unfitted.reliabilities[secret, 0]
+    assert evaluate(spark, unfitted.redact, corpus[:1]) == corpus[:1]
+    assert evaluate(spark, fitted.redact, corpus[:1]) == ["token=[SECRET]"]
+
+
 def test_reliabilities_are_recovered_without_labels():
     rng = np.random.default_rng(0)
     truth, reliabilities = np.where(rng.random((50_000, 1)) < 0.3, 1, -1), [0.95, 0.6, 0.8, 0.7]
