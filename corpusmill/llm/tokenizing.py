@@ -4,17 +4,20 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from corpusmill.core.ragged import bounds_of, flatten, nest, pack, ranges, unpack
 from corpusmill.llm.words import readable, text_slices
 
+# The package is imported where it is used, so that the other operators work without it.
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SLICE_BYTES = 2 << 20
 MAX_REMEMBERED_BYTES = 8 << 20
 
@@ -66,6 +69,8 @@ def _cut(keys: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> p
 
 def _load_encoder(description: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids."""
+    from tokenizers import Tokenizer
+
     tokenizer = Tokenizer.from_buffer(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -74,8 +79,10 @@ def _load_encoder(description: bytes) -> Callable[[pa.Array], pa.ListArray]:
     return lambda texts: _id_lists(tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
 
 
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+def _is_plain_byte_level(tokenizer: "Tokenizer") -> bool:
     """Whether the tokenizer first splits texts by the usual byte-level pattern, so no token crosses a word's end."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
@@ -97,7 +104,7 @@ def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
 class _WordEncoder:
     """Encodes each distinct word once, and remembers words up to a fixed number of bytes."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: "Tokenizer"):
         self._tokenizer, self._model = tokenizer, tokenizer.model
         characters = [" ", *filter(_LATIN_WORD.fullmatch, map(chr, range(0x250)))]
         self._spelling = {ord(each): tokenizer.pre_tokenizer.pre_tokenize_str(each)[0][0] for each in characters}
