@@ -5,7 +5,8 @@ stage before it kept. All but the last return the columns they were given. Each
 session's shared folder and read again, so a lost executor costs part of one stage at most. :func:`resume` keeps
 the results beyond the application's end, so that a stopped run goes on after its last finished stage.
 
-Every stage reads whole texts of any length, is not disturbed by further columns, and gives no rows for none.
+Every stage reads whole texts of any length, is not disturbed by further columns, and gives no rows for none. A stage
+may shrink the session's Arrow batches; :func:`run` and :func:`resume` undo that once its result is stored.
 """
 
 import argparse
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.core.runtime import get_session
+from corpusmill.core.runtime import get_session, restoring
 from corpusmill.core.scratch import materialize, store
 from corpusmill.core.storage import Location
 from corpusmill.functions.arrays import evaluated_once
@@ -30,7 +31,7 @@ from corpusmill.sources.versions import Versions, publish, published
 
 MIN_LANGUAGE_SCORE = 0.5
 MIN_TYPICALITY = 0.25
-ARROW_BATCH_BYTES = 2 << 20
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Spark's default batch holds tens of megabytes of text, in several copies outside the heap, for every core."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 STAGES = [
@@ -102,7 +103,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
     docs = read_table(spark, sf_dir, "documents", spread=True)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with restoring(spark, ARROW_BATCH_SETTING):
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
@@ -117,7 +119,8 @@ def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
         versions = Versions(spark, f"{work}/{name}")
         if versions.latest().get("input") != source:
             folder = versions.new_folder("run")
-            stored = store(stage(spark, docs, sf_dir), str(versions.root / folder))
+            with restoring(spark, ARROW_BATCH_SETTING):
+                stored = store(stage(spark, docs, sf_dir), str(versions.root / folder))
             versions.commit({"folder": folder, "input": source, "rows": stored.count()})
         source = published(spark, f"{work}/{name}")
         docs = spark.read.parquet(source)

@@ -25,6 +25,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+@contextmanager
+def restoring(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Give a session setting its present value again after the block."""
+    previous = spark.conf.get(setting)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block, unless someone else already keeps it cached.
