@@ -63,10 +63,12 @@ def test_null_empty_repeated_and_very_long_texts_pass_the_last_stages(spark, tmp
     assert tuples(first_pieces.select("doc_id")) == tuples(docs.select("doc_id"))
 
 
-def test_empty_tables_pass_through(spark, tmp_path):
+def test_empty_tables_pass_through(spark, tmp_path, configure):
     write_table(tmp_path, "documents", [])
     write_table(tmp_path, "benchmark", [])
+    configure({corpus_pipeline.ARROW_BATCH_SETTING: "5000000"})
     corpus_pipeline.main([f"--tables={tmp_path}", f"--output={tmp_path}/out"])
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "5000000"
     for name in ("sequences", "pieces"):
         assert spark.read.parquet(f"{published(spark, f'{tmp_path}/out')}/{name}").isEmpty()
 
