@@ -3,15 +3,27 @@
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.core.ragged import as_matrix, matrix_rows, nest, owners_of, pack, ranges, row_sums, run_bounds, unpack
+from corpusmill.core.ragged import (
+    as_matrix,
+    matrix_rows,
+    nest,
+    owners_of,
+    pack,
+    ranges,
+    row_sums,
+    run_bounds,
+    slices,
+    unpack,
+)
 from corpusmill.core.scratch import materialize
-from corpusmill.llm.random_field import Forest, fit_weights
+from corpusmill.llm.random_field import Forest, chain_marginals, fit_weights
 from corpusmill.llm.words import WHITE_SPACE, Words, mix, readable, text_slices
 
 _SENTENCE_ENDS = b".!?"
@@ -20,6 +32,8 @@ _SYMBOLS = string.punctuation.encode().translate(None, _SENTENCE_ENDS + _PROSE_M
 _BYTE_CLASSES = (string.ascii_uppercase.encode(), string.digits.encode(), _SENTENCE_ENDS, _PROSE_MARKS, _SYMBOLS)
 N_LINE_FEATURES = len(_BYTE_CLASSES) + 9
 _N_FEATURES = 4 * N_LINE_FEATURES + 1
+# Features exist for one window of lines at a time; every line counts as a few bytes more than it has.
+WINDOW_BYTES, _LINE_BYTES = 2 << 20, 32
 
 
 @dataclass(frozen=True)
@@ -31,7 +45,8 @@ class QualityModel:
     def assess(self, text: Column | str) -> Column:
         """A struct of ``line_scores``, each line's probability of being good, and their mean by length as ``score``.
 
-        Lines end at a line feed. A null or blank text has nothing good in it and scores 0.
+        Lines end at a line feed. A null or blank text has nothing good in it and scores 0. A text of any length is
+        one chain, and only a few numbers per line are held for all of it.
         """
 
         @F.arrow_udf("score double, line_scores array<float>")
@@ -42,9 +57,11 @@ class QualityModel:
         return assess_quality(readable(text))
 
     def _assess(self, lines: "Lines") -> pa.StructArray:
-        positions = ranges(0, np.diff(lines.bounds))
-        good = Forest.of_chains(positions).marginals(_in_context(lines.features, positions) @ self.weights)
-        scores = row_sums(good * lines.lengths, lines.bounds) / np.maximum(row_sums(lines.lengths, lines.bounds), 1)
+        potentials, lengths = np.empty((len(lines.is_first), 3), np.float32), np.empty(len(lines.is_first), np.int32)
+        for window in lines.windows():
+            potentials[window.lines], lengths[window.lines] = window.features @ self.weights, window.lengths
+        good = chain_marginals(potentials, lines.is_first)
+        scores = row_sums(good * lengths, lines.bounds) / np.maximum(row_sums(lengths, lines.bounds), 1)
         columns = [pa.array(scores.clip(0, 1)), nest(good.astype(np.float32), lines.bounds)]
         return pa.StructArray.from_arrays(columns, ["score", "line_scores"])
 
@@ -63,65 +80,105 @@ def fit_quality_model(
 
     Lines take their document's label, 1 being good. A training chain joins two documents, and every other one
     mixes their lines, so that the model sees quality change within a text. Null labels and keys are ignored, and of
-    several labels for a key the lowest counts. Without any labelled line, every line is good with probability 0.5.
+    several labels for a key the lowest counts. Each distinct text of a repeated key is one example. Without any
+    labelled line, every line is good with probability 0.5.
     """
     known = labels.select(F.col(key).alias("key"), (F.col(label).cast("int") == 1).alias("good")).dropna()
     known = known.groupBy("key").agg(F.min("good").alias("good")).withColumn("lot", F.xxhash64("key"))
     sample = F.broadcast(known.orderBy("lot", "key").limit(max_documents))
     examples = docs.select(F.col(key).alias("key"), readable(text).alias("text")).join(sample, "key")
-    lines = examples.mapInArrow(_labelled_lines, "lot long, line long, good boolean, features array<float>")
-    distinct = materialize(lines, "lines").dropDuplicates(["lot", "line"])
-    table = distinct.orderBy("lot", "line").limit(max_lines).toArrow()
+    lines = examples.withColumn("version", F.xxhash64("key", "text")).mapInArrow(
+        _labelled_lines, "lot long, version long, line long, good boolean, features array<float>"
+    )
+    distinct = materialize(lines, "lines").dropDuplicates(["lot", "version", "line"])
+    table = distinct.orderBy("lot", "version", "line").limit(max_lines).toArrow()
     weights = np.zeros((_N_FEATURES, 3))
     if len(table):
-        chains = owners_of(run_bounds(table["lot"].to_numpy())) // 2
+        chains = owners_of(run_bounds(table["version"].to_numpy())) // 2
         order = np.lexsort((np.random.default_rng(0).random(len(table)) * (chains % 2), chains))
         positions = ranges(0, np.diff(run_bounds(chains)))
-        features, good = _in_context(as_matrix(table["features"])[order], positions), table["good"].to_numpy()[order]
-        weights = fit_weights(Forest.of_chains(positions), features, good, precision)
+        features = _in_context(as_matrix(table["features"])[order], positions == 0)
+        weights = fit_weights(Forest.of_chains(positions), features, table["good"].to_numpy()[order], precision)
     return QualityModel(weights.astype(np.float32))
 
 
 @dataclass(frozen=True)
-class Lines:
-    """The features and visible bytes of every line, and the bounds between the texts."""
+class LineWindow:
+    """For a run of ``lines``, their ``features`` with those of their neighbours, and their visible bytes."""
 
+    lines: slice
     features: np.ndarray
     lengths: np.ndarray
+
+
+@dataclass(frozen=True)
+class Lines:
+    """The bytes of some texts, the ``cuts`` between their lines, and the ``bounds`` between the texts in lines."""
+
+    data: np.ndarray
+    cuts: np.ndarray
     bounds: np.ndarray
+    is_first: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Lines":
-        """Describe lines without regard to their language."""
+        """Cut texts after every line feed."""
         data, text_bounds = unpack(texts)
-        cuts = np.union1d(text_bounds, np.flatnonzero(data == ord("\n")) + 1)
-        bounds = np.searchsorted(cuts, text_bounds)
-        words = Words.of(pack(data, cuts))
-        n_words, lengths = np.diff(words.bounds), row_sums(words.lengths, words.bounds)
-
-        def per_word(amounts: np.ndarray) -> np.ndarray:
-            return row_sums(amounts, words.bounds, np.int64) / np.maximum(n_words, 1)
-
-        def places(characters: bytes) -> np.ndarray:
-            return np.frombuffer(data.tobytes().translate(bytes(code in characters for code in range(256))), bool)
-
-        shares = [row_sums(places(kind), cuts, np.int32) / np.maximum(lengths, 1) for kind in _BYTE_CLASSES]
-        visible = np.append(data[~places(WHITE_SPACE)], 0)
-        last = np.where(lengths > 0, visible[np.cumsum(lengths) - 1], 0)
-        triples, triple_bounds = words.shingles(3)
-        features = [
-            np.log1p(n_words) / 4,
-            *np.sqrt(shares),
-            n_words == 0,
-            np.isin(last, list(_SENTENCE_ENDS)),
-            np.log1p(per_word(words.lengths)) - 2,
-            per_word(words.lengths <= 3),
-            per_word(_seen_before(words.hashes, words.bounds)),
-            per_word((words.hashes == np.roll(words.hashes, 1)) & (ranges(0, n_words) > 0)),
-            row_sums(_seen_before(triples, triple_bounds), triple_bounds, np.int64) / np.maximum(n_words, 1),
-            _seen_before(row_sums(words.hashes, words.bounds), bounds) & (n_words > 0),
-        ]
-        return cls(np.column_stack(features).astype(np.float32), lengths, bounds)
+        is_cut = np.append(True, data == ord("\n"))
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        bounds, is_first = np.searchsorted(cuts, text_bounds), np.zeros(len(cuts), bool)
+        is_first[bounds] = True
+        return cls(data, cuts, bounds, is_first[:-1])
+
+    def windows(self) -> Iterator[LineWindow]:
+        """Describe the lines without regard to their language; where the windows end changes nothing."""
+
+        @lru_cache(maxsize=1)
+        def read(start: int, stop: int) -> tuple[slice, slice, pa.Array, Words]:
+            wide = slice(max(start - 1, 0), stop + 1)
+            cuts = self.cuts[wide.start : wide.stop + 1]
+            lines = pack(self.data[cuts[0] : cuts[-1]], cuts - cuts[0])
+            return wide, slice(start - wide.start, stop - wide.start), lines, Words.of(lines)
+
+        runs, hashes = [*slices(np.diff(self.cuts) + _LINE_BYTES, WINDOW_BYTES)], np.empty(len(self.is_first), "u8")
+        for run in runs:
+            _, inner, _, words = read(run.start, run.stop)
+            hashes[run] = row_sums(words.hashes, words.bounds)[inner]
+        is_repeat = _seen_before(hashes, self.bounds)
+        for run in runs:
+            wide, inner, lines, words = read(run.start, run.stop)
+            features = _in_context(_own_features(lines, words, is_repeat[wide]), self.is_first[wide])
+            yield LineWindow(run, features[inner], row_sums(words.lengths, words.bounds)[inner])
+
+
+def _own_features(lines: pa.Array, words: Words, is_repeat: np.ndarray) -> np.ndarray:
+    data, cuts = unpack(lines)
+    n_words, lengths = np.diff(words.bounds), row_sums(words.lengths, words.bounds)
+
+    def per_word(amounts: np.ndarray) -> np.ndarray:
+        return row_sums(amounts, words.bounds, np.int64) / np.maximum(n_words, 1)
+
+    def places(characters: bytes) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(bytes(code in characters for code in range(256))), bool)
+
+    shares = [row_sums(places(kind), cuts, np.int32) / np.maximum(lengths, 1) for kind in _BYTE_CLASSES]
+    visible = np.append(data[~places(WHITE_SPACE)], 0)
+    last = np.where(lengths > 0, visible[np.cumsum(lengths) - 1], 0)
+    triples, triple_bounds = words.shingles(3)
+    features = [
+        np.log1p(n_words) / 4,
+        *np.sqrt(shares),
+        n_words == 0,
+        np.isin(last, list(_SENTENCE_ENDS)),
+        np.log1p(per_word(words.lengths)) - 2,
+        per_word(words.lengths <= 3),
+        per_word(_seen_before(words.hashes, words.bounds)),
+        per_word((words.hashes == np.roll(words.hashes, 1)) & (ranges(0, n_words) > 0)),
+        row_sums(_seen_before(triples, triple_bounds), triple_bounds, np.int64) / np.maximum(n_words, 1),
+        is_repeat & (n_words > 0),
+    ]
+    return np.column_stack(features).astype(np.float32)
 
 
 def _seen_before(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -133,9 +190,9 @@ def _seen_before(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _in_context(own: np.ndarray, positions: np.ndarray) -> np.ndarray:
+def _in_context(own: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """A line's features, the same scaled by its length, those of the lines before and after it, and a constant."""
-    has_previous = (positions > 0)[:, None]
+    has_previous = np.append(False, ~is_first[1:])[:, None]
     before, after = np.roll(own, 1, axis=0) * has_previous, np.roll(own * has_previous, -1, axis=0)
     return np.hstack([own, own * own[:, :1], before, after, np.ones((len(own), 1), np.float32)])
 
@@ -144,10 +201,13 @@ def _labelled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for rows in text_slices(batch["text"]):
             lines = Lines.of(batch["text"][rows])
-            owners = owners_of(lines.bounds)
-            yield pa.record_batch({
-                "lot": batch["lot"][rows].take(owners),
-                "line": ranges(0, np.diff(lines.bounds)),
-                "good": batch["good"][rows].take(owners),
-                "features": matrix_rows(lines.features),
-            })
+            for window in lines.windows():
+                numbers = np.arange(window.lines.start, window.lines.stop)
+                owners = np.searchsorted(lines.bounds, numbers, side="right") - 1
+                yield pa.record_batch({
+                    "lot": batch["lot"][rows].take(owners),
+                    "version": batch["version"][rows].take(owners),
+                    "line": numbers - lines.bounds[owners],
+                    "good": batch["good"][rows].take(owners),
+                    "features": matrix_rows(window.features[:, :N_LINE_FEATURES]),
+                })

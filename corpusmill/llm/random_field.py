@@ -13,6 +13,8 @@ import numpy as np
 
 from corpusmill.core.ragged import run_bounds
 
+CHAIN_WINDOW = 1 << 16
+
 
 class Forest:
     """Trees over numbered nodes, given by each node's parent (-1 for a root) and depth."""
@@ -49,6 +51,37 @@ class Forest:
         return np.column_stack([(1 - above) * opening, above * (1 - staying), above * staying]), if_off.sum()
 
 
+def chain_marginals(potentials: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """As :meth:`Forest.marginals` for consecutive chains, in a number of steps that is logarithmic in a window."""
+    windows = [slice(start, start + CHAIN_WINDOW) for start in range(0, len(potentials), CHAIN_WINDOW)]
+
+    def transitions(nodes: slice) -> np.ndarray:
+        # A first node takes no notice of the one before it, so all chains can be passed through as one.
+        opens, closes, stays = potentials[nodes].T.astype(np.float64)
+        from_off = np.stack([np.zeros_like(opens), opens])
+        return np.stack([from_off, np.where(is_first[nodes], from_off, np.stack([closes, stays]))])
+
+    log_odds, forward, backward = np.empty(len(potentials)), [0.0], [0.0]
+    for nodes in windows:
+        forward = _messages(transitions(nodes), forward[-1])
+        log_odds[nodes] = forward[1:]
+    for nodes in reversed(windows):
+        backward = _messages(transitions(nodes).transpose(1, 0, 2)[:, :, ::-1], backward[-1])
+        log_odds[nodes] += backward[-2::-1]
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _messages(steps: np.ndarray, start: float) -> np.ndarray:
+    """The log odds before and after each of the log matrices ``steps[:, :, i]``, by multiplying them in pairs."""
+    messages = np.full(steps.shape[2] + 1, start)
+    if steps.shape[2] > 1:
+        first, second = steps[:, :, :-1:2], steps[:, :, 1::2]
+        messages[::2] = _messages(np.logaddexp(first[:, :1] + second[0], first[:, 1:] + second[1]), start)
+    off, on = np.logaddexp(steps[0, :, ::2], steps[1, :, ::2] + messages[:-1:2])
+    messages[1::2] = on - off
+    return messages
+
+
 def fit_weights(
     forest: Forest, features: np.ndarray, labels: np.ndarray, precision: float, base: np.ndarray | float = 0.0
 ) -> np.ndarray:

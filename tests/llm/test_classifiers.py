@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pytest
 
 from corpusmill.core.rows import small_frame
 from corpusmill.llm.language_id import CharacterGrams, fit_language_model
-from corpusmill.llm.quality import Lines, QualityModel, _in_context, fit_quality_model
+from corpusmill.llm.quality import N_LINE_FEATURES, Lines, QualityModel, fit_quality_model
 from corpusmill.llm.queries import languages, quality_scores
 from corpusmill.sources.tables import read_table
 from tests.llm.samples import ODD_TEXTS, documents, made_up_words
@@ -134,7 +135,7 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark):
 
 def test_line_scores_equal_a_plain_forward_backward_pass(spark):
     text = "\n".join(" ".join(made_up_words(random.Random(n), n % 9)) + "!" * (n % 3) for n in range(1, 41))
-    features = _in_context(Lines.of(pa.array([text])).features, np.arange(40))
+    features = next(Lines.of(pa.array([text])).windows()).features
     model = QualityModel(np.random.default_rng(0).normal(0, 0.3, (features.shape[1], 3)))
     steps = [np.exp([[0, opens], [closes, stays]]) for opens, closes, stays in features @ model.weights]
     forward, backward = [np.array([1, 0])], [np.ones(2)]
@@ -145,6 +146,42 @@ def test_line_scores_equal_a_plain_forward_backward_pass(spark):
     assert evaluate(spark, model.assess, [text])[0].line_scores == pytest.approx(expected, abs=1e-6)
 
 
+def random_quality_model():
+    return QualityModel(np.random.default_rng(0).normal(0, 0.5, (4 * N_LINE_FEATURES + 1, 3)).astype(np.float32))
+
+
+def test_the_size_of_windows_changes_no_line_score(monkeypatch):
+    rng = random.Random(0)
+    choices = ["", "$$$", *(" ".join(made_up_words(rng, n)) + "." for n in range(1, 20))]
+    lines = Lines.of(pa.array(["\n".join(rng.choices(choices, k=n)) for n in (0, 1, 90, 0, 2, 33)]))
+    whole = random_quality_model()._assess(lines).field("line_scores").flatten().to_pylist()
+    monkeypatch.setattr("corpusmill.llm.quality.WINDOW_BYTES", 300)
+    monkeypatch.setattr("corpusmill.llm.random_field.CHAIN_WINDOW", 7)
+    windowed = random_quality_model()._assess(lines).field("line_scores").flatten().to_pylist()
+    assert windowed == pytest.approx(whole, abs=1e-5)
+
+
+def test_five_million_lines_take_little_memory():
+    texts = pa.array(["a\n" * 5_000_000])
+    tracemalloc.start()
+    try:
+        assessed = random_quality_model()._assess(Lines.of(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(assessed.field("line_scores").flatten()) == 5_000_000 and peak < 64 * 5_000_000
+
+
+def test_repeated_keys_teach_the_same_in_any_order(spark):
+    labels = small_frame(spark, [(0, 1), (1, 0)], "doc_id long, quality int")
+    rows = [(0, "A good line.\nAnother one."), (0, "Other words, too."), (1, "$$$ $$$")]
+    first, second = (
+        fit_quality_model(small_frame(spark, docs, "doc_id long, text string"), labels).weights
+        for docs in (rows, rows[::-1] * 2)
+    )
+    assert first.any() and (first == second).all()
+
+
 def test_quality_without_labels_is_undecided(spark):
     model = fit_quality_model(documents(spark, []), small_frame(spark, [], "doc_id long, quality int"))
     assert [row.score for row in evaluate(spark, model.assess, ["Some text.\nMore.", None])] == pytest.approx([0.5, 0])
