@@ -24,9 +24,20 @@ from corpusmill.sources.versions import publish
 TERMS_PER_TOPIC = 10
 
 
-def run(spark: SparkSession, archives: str, lexicon: str, output: str, n_topics: int = 20) -> str:
-    """Learn from the bodies of all messages in archives or a folder tree; headers and paths never enter the fit."""
-    bodies = materialize(message_bodies(read_messages(spark, archives)).drop("content"), "bodies")
+def run(
+    spark: SparkSession,
+    archives: str,
+    lexicon: str,
+    output: str,
+    n_topics: int = 20,
+    inventory: str | None = None,
+    prefix: str | None = None,
+) -> str:
+    """Learn from the bodies of all messages in archives or a folder tree; headers and paths never enter the fit.
+
+    With a store's ``inventory`` report, in which the messages are the folder ``prefix``, no folder is listed.
+    """
+    bodies = materialize(message_bodies(read_messages(spark, archives, inventory, prefix)).drop("content"), "bodies")
     with publish(spark, output) as folder:
 
         def write_bodies() -> DataFrame:

@@ -18,9 +18,20 @@ from corpusmill.sources.shards import read_shards, write_shards
 from corpusmill.sources.versions import publish, published
 
 
-def run(spark: SparkSession, archives: str, lexicon: str, output: str, vocabulary_size: int = VOCABULARY_SIZE) -> str:
-    """Strip, clean and count the messages; the vocabulary is fitted before any is dropped."""
-    messages = read_messages(spark, archives)
+def run(
+    spark: SparkSession,
+    archives: str,
+    lexicon: str,
+    output: str,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    inventory: str | None = None,
+    prefix: str | None = None,
+) -> str:
+    """Strip, clean and count the messages; the vocabulary is fitted before any is dropped.
+
+    With a store's ``inventory`` report, in which the messages are the folder ``prefix``, no folder is listed.
+    """
+    messages = read_messages(spark, archives, inventory, prefix)
     corpus = message_corpus(messages, Lexicon.read(spark, lexicon), vocabulary_size)
     return publish_corpus(spark, corpus, output, messages.select("message_id", "path"))
 

@@ -17,10 +17,21 @@ from corpusmill.sources.messages import read_messages
 from corpusmill.sources.versions import publish, published
 
 
-def run(spark: SparkSession, model: str, messages: str, lexicon: str, output: str) -> str:
-    """Infer the topics of archives or a folder tree; ``model`` is the output location of :mod:`.topic_model`."""
+def run(
+    spark: SparkSession,
+    model: str,
+    messages: str,
+    lexicon: str,
+    output: str,
+    inventory: str | None = None,
+    prefix: str | None = None,
+) -> str:
+    """Infer the topics of archives or a folder tree; ``model`` is the output location of :mod:`.topic_model`.
+
+    With a store's ``inventory`` report, in which the messages are the folder ``prefix``, no folder is listed.
+    """
     stored = TopicModel.load(spark, f"{published(spark, model)}/model.json")
-    bodies = message_bodies(read_messages(spark, messages))
+    bodies = message_bodies(read_messages(spark, messages, inventory, prefix))
     words = topic_words(bodies, "message_id", "body", Lexicon.read(spark, lexicon))
     vectors = with_count_arrays(words, F.col("words"), stored.terms).withColumn("n_words", F.size("words"))
     mixtures = stored.infer(vectors.where(F.lit(stored.trained))).select(

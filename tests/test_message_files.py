@@ -1,5 +1,6 @@
 """Topic jobs on files as people have them: any names, plain folders, and a model from an earlier run."""
 
+import tarfile
 import zipfile
 from pathlib import Path
 
@@ -9,10 +10,11 @@ import pytest
 
 from corpusmill.cli import main
 from corpusmill.core.rows import small_frame
-from corpusmill.jobs import folder_topics, message_topics, topic_corpus, topic_inference
+from corpusmill.jobs import folder_topics, message_classifier, message_topics, topic_corpus, topic_inference
 from corpusmill.operators.topics.inference import TopicModel
 from corpusmill.plans import topics
 from corpusmill.sources import folders
+from corpusmill.sources.messages import read_messages
 from corpusmill.sources.versions import publish, published
 from tests.support import run_sql, tuples, word_rows, write_table
 
@@ -106,6 +108,44 @@ def test_topics_are_learned_from_the_current_objects_of_a_bucket_report(spark, t
     assert tuples(documents) == [("cars/1", 40), ("pets/a b", 40)]
 
 
+@pytest.fixture
+def reported_forum(spark, tmp_path, monkeypatch):
+    """A folder that cannot be listed, and a report that names four of its messages, two of them in archives."""
+    root = tmp_path / "forum"
+    write_tree(root, {"cars/1": CARS, "pets/2": PETS, "pets/9": PETS, "unlisted.zip": b"", "_SUCCESS": b""})
+    with zipfile.ZipFile(root / "old posts.zip", "w") as archive:
+        archive.writestr("cars/3", CARS)
+    with tarfile.open(root / "older.tgz", "w:gz") as archive:
+        archive.add(root / "pets/2", "pets/4")
+    names = ["cars/1", "pets/2", "old posts.zip", "old posts.zip", "older.tgz", "_SUCCESS"]
+    report = small_frame(spark, [(f"forum/{name}", 100) for name in names], "key string, size long")
+    report.write.parquet(f"{tmp_path}/report")
+    monkeypatch.delattr("corpusmill.sources.messages._listed_files")
+    return str(root), {"inventory": f"{tmp_path}/report", "prefix": "forum"}
+
+
+def test_a_report_may_name_both_plain_files_and_archives(spark, reported_forum):
+    root, report = reported_forum
+    assert tuples(read_messages(spark, root, **report)) == [
+        (1, "cars/1", CARS), (2, "pets/2", PETS), (3, "cars/3", CARS), (4, "pets/4", PETS)
+    ]
+    assert read_messages(spark, root, report["inventory"], "elsewhere").isEmpty()
+
+
+def test_every_message_job_reads_by_a_report(spark, tmp_path, lexicon, reported_forum):
+    root, report = reported_forum
+    with publish(spark, f"{tmp_path}/model") as folder:
+        TopicModel(["kitten", "tyre"], np.array([[0.9, 0.1], [0.1, 0.9]])).save(spark, f"{folder}/model.json")
+    tables = [
+        message_topics.run(spark, root, lexicon, f"{tmp_path}/topics", n_topics=2, **report) + "/docnames",
+        topic_corpus.run(spark, root, lexicon, f"{tmp_path}/corpus", **report) + "/paths",
+        topic_inference.run(spark, f"{tmp_path}/model", root, lexicon, f"{tmp_path}/new", **report) + "/mixtures",
+        message_classifier.run(spark, root, f"{tmp_path}/classifier", n_buckets=64, **report) + "/scores",
+    ]
+    for table in tables:
+        assert tuples(spark.read.parquet(table).select("message_id")) == [(1,), (2,), (3,), (4,)]
+
+
 def test_folder_query_numbers_each_category_from_zero(spark, awkward_tables):
     messages = pd.read_parquet(f"{awkward_tables}/messages.parquet").sort_values("message_id")
     messages = messages.merge(run_sql("clean_for_topics", awkward_tables).to_pandas())
