@@ -75,6 +75,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-topic-loss": topics.validate,
     "stream-documents": search.index_deliveries,
     "stream-facets": search.refresh_facets,
+    "load-plots": search.load_plots,
+    "filter-dashboard": search.filter_dashboard,
 }
 _NUMBERS = (int, float)
 _LISTS = (Sequence[str], Sequence[str] | None)
@@ -111,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.annotation in _LISTS:
                 command.add_argument(flag, nargs="*", metavar="NAME", **optional)
             else:
-                command.add_argument(flag, required=parameter.default is not None)
+                command.add_argument(flag, required=parameter.annotation != str | None)
             if parameter.annotation is Arrivals:
                 command.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch, metavar="N")
                 command.add_argument("--continuous", action="store_true", help="keep waiting for new files")

@@ -36,6 +36,14 @@ def commonest_value(documents: DataFrame, field: str) -> str | None:
     return first.value if first else None
 
 
+def top_choices(documents: DataFrame, fields: Sequence[str]) -> list[tuple[str, str | None]]:
+    """The choices of someone who picks the head of each facet in turn, among the documents that are left."""
+    choices = []
+    for field in fields:
+        choices.append((field, commonest_value(holding(documents, choices), field)))
+    return choices
+
+
 def holding(documents: DataFrame, choices: Sequence[tuple[str, str | None]]) -> DataFrame:
     """The documents that hold every chosen ``(field, value)``; no document holds None."""
     for field, value in choices:

@@ -1,37 +1,51 @@
 """Keeping search documents and their dashboard current while deliveries arrive late, twice or corrected.
 
 Spark's keyed state holds, for each line, its titled plot and the newest valid record of each job. A batch touches
-only the state of its own lines and reads no stored table. The plots are read once, by the very first batch.
+only the state of its own lines and reads no stored table. Plots may come at the first start, at any time later by
+:func:`load_plots`, or both, and each load is read once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpusmill.core.runtime import concurrently
 from corpusmill.core.scratch import materialize
-from corpusmill.core.storage import Location
 from corpusmill.operators.search.dashboards import Dashboards
-from corpusmill.operators.search.documents import FACET_FIELDS, facet_lists, span_texts, with_titles
+from corpusmill.operators.search.documents import FACET_FIELDS, facet_lists, span_texts
+from corpusmill.operators.search.facets import drill_down, holding
 from corpusmill.operators.search.index import SearchIndex
 from corpusmill.sources.deliveries import JOBS, OK, REJECTION_SCHEMA, SPAN, named_spans, parse_deliveries, rejection
-from corpusmill.sources.tables import SCHEMAS, read_parquet
-from corpusmill.sources.versions import Versions, published
+from corpusmill.sources.tables import SCHEMAS
+from corpusmill.sources.versions import publish, published
 from corpusmill.streaming.arrivals import Arrivals, append_batch, checkpoint_of
-from corpusmill.streaming.state import ADDED, NO_SLOT, PASSED, aggregate_state, record_changes, stateful_session
+from corpusmill.streaming.plot_loads import PlotLoads
+from corpusmill.streaming.state import (
+    ADDED,
+    NO_SLOT,
+    PASSED,
+    aggregate_state,
+    aggregated_records,
+    record_changes,
+    stateful_session,
+)
 
 # Each job has the slot of its position, and the plot has the next.
 _PLOT_SLOT = len(JOBS)
 _PLOT_FIELDS = "movie_id bigint, name string, plot string"
 
 
-def index_deliveries(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
+def index_deliveries(
+    spark: SparkSession, deliveries: Arrivals, plots: str | None, movies: str | None, output: str
+) -> StreamingQuery:
     """Upsert into ``<output>/documents`` and put unusable records in ``<output>/quarantine``."""
     spark = stateful_session(spark)
     index, contents = SearchIndex(spark, output), F.col("contents")
     record = F.to_json(F.struct("delivery_id", named_spans("items").alias("spans")))
     parts = _delivered_parts(spark, deliveries, record, rejected=F.to_json(rejection()))
-    plot_parts = _plot_parts(spark, plots, movies, output, F.to_json(F.struct("movie_id", "name", "plot")))
+    plot_parts = _plot_parts(spark, plots, movies, output, ["movie_id", "name", "plot"])
 
     def annotated_plots(added: DataFrame) -> DataFrame:
         rows = added.select(F.col("key").alias("line_no"), contents, _fields(contents[_PLOT_SLOT], _PLOT_FIELDS))
@@ -52,22 +66,33 @@ def index_deliveries(spark: SparkSession, deliveries: Arrivals, plots: str, movi
     return deliveries.write(record_changes(parts.union(plot_parts), _PLOT_SLOT + 1), output, store)
 
 
-def refresh_facets(spark: SparkSession, deliveries: Arrivals, plots: str, movies: str, output: str) -> StreamingQuery:
+def refresh_facets(
+    spark: SparkSession, deliveries: Arrivals, plots: str | None, movies: str | None, output: str
+) -> StreamingQuery:
     """Publish the facets of the search documents, and their total, after every batch."""
     spark = stateful_session(spark)
     dashboards = Dashboards(spark, f"{output}/dashboard", FACET_FIELDS)
     bare = F.transform(named_spans("items"), lambda span: span.dropFields("begin_offset", "end_offset", "score"))
     values = F.array_distinct(bare)
-    parts = _delivered_parts(spark, deliveries, F.to_json(values)).union(_plot_parts(spark, plots, movies, output))
+    plot_parts = _plot_parts(spark, plots, movies, output, ["name"])
+    parts = _delivered_parts(spark, deliveries, F.to_json(values)).union(plot_parts)
 
     # A corrected document comes out twice, withdrawn and added, and the counts are a second keyed state.
-    spans = {job: F.from_json(F.col("contents")[slot], f"array<{SPAN}>") for slot, job in enumerate(JOBS)}
-    signed = record_changes(parts, _PLOT_SLOT + 1).withColumns(spans).select("sign", *facet_lists())
+    signed = _facet_values(record_changes(parts, _PLOT_SLOT + 1), "sign")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         dashboards.publish(materialize(batch, "counts"), lambda: counts_after(spark, output, batch_id - 1))
 
-    return deliveries.write(dashboards.count(span_texts(signed)), output, publish, mode="update")
+    return deliveries.write(dashboards.count(signed), output, refresh, mode="update")
+
+
+def load_plots(spark: SparkSession, plots: str, movies: str, output: str) -> str:
+    """Give a running or stopped search stream new or corrected plots, which its next batch takes in.
+
+    A plot replaces that of earlier loads for its line, and completes a document whose deliveries were waiting for it.
+    A plot without a film is left out and replaces nothing.
+    """
+    return PlotLoads(spark, output).add(plots, movies)
 
 
 def dashboard(spark: SparkSession, output: str) -> DataFrame:
@@ -81,6 +106,30 @@ def counts_after(spark: SparkSession, output: str, batch_id: int | None = None)
     return counts.where("n_documents > 0")
 
 
+def documents_after(spark: SparkSession, output: str, batch_id: int | None = None) -> DataFrame:
+    """The ``line_no``, film ``name`` and facet values of the documents behind :func:`counts_after`."""
+    records = aggregated_records(spark, checkpoint_of(output), batch_id)
+    name = F.from_json(F.col("contents")[_PLOT_SLOT], "name string")["name"]
+    return _facet_values(records, F.col("key").alias("line_no"), name.alias("name"))
+
+
+def filter_dashboard(spark: SparkSession, stream: str, output: str, choices: Sequence[str] = ()) -> str:
+    """Publish the facets and films of a facet stream's current documents that hold every ``field=value`` chosen."""
+    pairs = [tuple(choice.split("=", 1)) for choice in choices]
+    if any(len(pair) != 2 or pair[0] not in FACET_FIELDS for pair in pairs):
+        raise ValueError(f"a choice is field=value, with a field of {', '.join(FACET_FIELDS)}")
+    kept = materialize(holding(documents_after(spark, stream), pairs), "documents")
+    with publish(spark, output) as folder:
+        drill_down(kept, FACET_FIELDS, [], listed="name").write.parquet(f"{folder}/facets")
+    return folder
+
+
+def _facet_values(records: DataFrame, *keep: Column | str) -> DataFrame:
+    """The ``keep`` columns and the values of each facet, for the records of :func:`refresh_facets`."""
+    spans = {job: F.from_json(F.col("contents")[slot], f"array<{SPAN}>") for slot, job in enumerate(JOBS)}
+    return span_texts(records.withColumns(spans).select(*keep, *facet_lists()))
+
+
 def _delivered_parts(
     spark: SparkSession, deliveries: Arrivals, valid: Column, rejected: Column | None = None
 ) -> DataFrame:
@@ -94,19 +143,13 @@ def _delivered_parts(
     )
 
 
-def _plot_parts(spark: SparkSession, plots: str, movies: str, output: str, content: Column | str = "") -> DataFrame:
-    """The titled plots as a stream of one batch. They are joined at the first start and kept for all later ones."""
-    versions = Versions(spark, f"{output}/plots")
-    inputs = [str(Location(spark, path)) for path in (plots, movies)]
-    if not versions.latest():
-        titled = with_titles(read_parquet(spark, plots, "plots"), read_parquet(spark, movies, "movies"))
-        folder = versions.new_folder("run")
-        titled.select("line_no", F.lit(content).alias("content")).write.parquet(str(versions.root / folder))
-        versions.commit({"folder": folder, "inputs": inputs})
-    if versions.latest()["inputs"] != inputs:
-        raise ValueError(f"{output} was started with other plots or movies; choose a new output")
-    stored = spark.readStream.schema("line_no bigint, content string").parquet(published(spark, f"{output}/plots"))
-    return stored.select("line_no", F.lit(_PLOT_SLOT), F.lit(0), "content")
+def _plot_parts(
+    spark: SparkSession, plots: str | None, movies: str | None, output: str, fields: Sequence[str]
+) -> DataFrame:
+    """The stream of titled plots, whose version is the number of their load."""
+    loads = PlotLoads(spark, output)
+    loads.begin(fields, plots, movies)
+    return loads.stream().select("line_no", F.lit(_PLOT_SLOT), "load", "content")
 
 
 def _fields(record: Column, schema: str) -> Column:

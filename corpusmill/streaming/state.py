@@ -36,8 +36,13 @@ def stateful_session(spark: SparkSession) -> SparkSession:
 
 def aggregate_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
     """The keys and running values of a stream's last aggregation, after its latest batch or a recent one."""
-    state = stateful_session(spark).read.load(checkpoint, "statestore", batchId=batch_id, operatorId=0)
-    return state.select("key.*", "value.*")
+    return _read_state(spark, checkpoint, 0, batch_id).select("key.*", "value.*")
+
+
+def aggregated_records(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """``(key, contents)`` of the current records, where that aggregation sums up :func:`record_changes`."""
+    slots = _read_state(spark, checkpoint, 1, batch_id).select("key.key", "value.groupState.contents")
+    return slots.where(F.forall("contents", lambda content: content.isNotNull()))
 
 
 def record_changes(parts: DataFrame, n_slots: int) -> DataFrame:
@@ -81,6 +86,11 @@ def record_changes(parts: DataFrame, n_slots: int) -> DataFrame:
     return changes.select(F.col("key").cast("long"), "sign", F.array(*slots).alias("contents"))
 
 
+def _read_state(spark: SparkSession, checkpoint: str, operator: int, batch_id: int | None) -> DataFrame:
+    """A stream's stateful operators are numbered from its end."""
+    return stateful_session(spark).read.load(checkpoint, "statestore", batchId=batch_id, operatorId=operator)
+
+
 def _without_outdated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the newest row of each key and slot, so that a busy key sends few rows to its one task."""
     for batch in batches:

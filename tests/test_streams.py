@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from corpusmill.cli import main
 from corpusmill.core.rows import small_frame
+from corpusmill.core.storage import Location
 from corpusmill.operators.search.documents import span_texts
 from corpusmill.operators.search.facets import facet_terms
 from corpusmill.operators.search.index import SearchIndex
 from corpusmill.plans import streams
 from corpusmill.sources.deliveries import parse_deliveries, rejected_records
 from corpusmill.sources.tables import read_table, table_path
-from corpusmill.sources.versions import Versions
+from corpusmill.sources.versions import Versions, published
 from corpusmill.streaming import scoring, search
 from corpusmill.streaming.arrivals import Arrivals, append_batch, read_appended
 from tests.support import assert_equals_sql, tuples, write_table
@@ -135,6 +137,77 @@ def test_corrections_are_retracted_from_state_that_outlasts_restarts(spark, tmp_
         search.refresh_facets(spark, Arrivals(str(inbox)), movies, movies, output)
 
 
+def deliver_phrases(tmp_path, phrases):
+    """Deliver one phrase and no entity for each line from 0, and return the inbox."""
+    payloads = [json.dumps({"KeyPhrases": [{"Text": phrase}]}) for phrase in phrases]
+    rows = [(2 * line, line, "phrases", payload) for line, payload in enumerate(payloads)]
+    rows += [(2 * line + 1, line, "entities", '{"Entities": []}') for line in range(len(phrases))]
+    deliver(pq.read_table(write_table(tmp_path, "plot_annotations", rows)), tmp_path / "in", "a")
+    return str(tmp_path / "in")
+
+
+def write_films(folder, names):
+    return write_table(folder, "movies", [(number, None, name, *[None] * 6) for number, name in enumerate(names)])
+
+
+def test_later_loads_complete_and_correct_documents_and_a_broken_one_is_unseen(spark, tmp_path, monkeypatch):
+    inbox, output = Arrivals(deliver_phrases(tmp_path, "abc")), str(tmp_path / "out")
+    movies = write_films(tmp_path, ["Dawn", "Dusk"])
+    first = write_table(tmp_path / "first", "plots", [(0, 0, "Draft"), (1, 0, "Kept")])
+
+    def documents():
+        search.index_deliveries(spark, inbox, first, movies, output).awaitTermination()
+        return tuples(SearchIndex(spark, output).documents().select("line_no", "name", "plot"))
+
+    def load(name, rows):
+        search.load_plots(spark, write_table(tmp_path / name, "plots", rows), movies, output)
+
+    def crash(*_):
+        raise ConnectionError
+
+    with pytest.raises(FileNotFoundError, match="no search stream"):
+        load("early", [])
+    assert documents() == [(0, "Dawn", "Draft"), (1, "Dawn", "Kept")]
+    load("second", [(0, 0, "Revised"), (1, 99, "Of an unknown film"), (2, 1, None), (3, 1, "Never annotated")])
+    load("third", [(0, 1, "Final")])
+    load("empty", [])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "rename_to", crash)
+        load("broken", [(0, 0, "Half written")])
+    assert documents() == [(0, "Dusk", "Final"), (1, "Dawn", "Kept"), (2, "Dusk", None)]
+
+
+def test_a_running_facet_stream_takes_in_plots_and_is_filtered_from_its_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("corpusmill.streaming.arrivals.REFRESH_INTERVAL", "100 milliseconds")
+    inbox, output = deliver_phrases(tmp_path, ["x=1", "x=1", "y", "x=1", "x=1"]), str(tmp_path / "out")
+    movies = write_films(tmp_path, ["Dawn", "Dusk", None])
+
+    def load(name, films):
+        plots = write_table(tmp_path / name, "plots", [(line, film, "A plot") for line, film in enumerate(films)])
+        main(["load-plots", f"--plots={plots}", f"--movies={movies}", f"--output={output}"])
+        # The first wait may end with a look for files that began before the load appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    query = search.refresh_facets(spark, Arrivals(inbox, continuous=True), None, None, output)
+    try:
+        query.processAllAvailable()
+        assert search.dashboard(spark, output).isEmpty()
+        load("first", [0, 0, 1, 2])
+        load("renamed", [1])
+        main(["filter-dashboard", f"--stream={output}", f"--output={tmp_path}/view", "--choices", "keyphrases=x=1"])
+    finally:
+        query.stop()
+    assert tuples(search.dashboard(spark, output)) == [("keyphrases", 1, "x=1", 3, 4), ("keyphrases", 2, "y", 1, 4)]
+    assert tuples(spark.read.parquet(published(spark, f"{tmp_path}/view") + "/facets")) == [
+        ("keyphrases", 1, "x=1", 3, 3), ("name", 1, "Dawn", 1, 3), ("name", 2, "Dusk", 1, 3)
+    ]
+    earlier = search.documents_after(spark, output, batch_id=1).select("line_no", "name")
+    assert tuples(earlier) == [(0, "Dawn"), (1, "Dawn"), (2, "Dusk"), (3, None)]
+    with pytest.raises(ValueError, match="field=value"):
+        search.filter_dashboard(spark, output, f"{tmp_path}/view", ["colour=red"])
+
+
 def test_a_continuous_stream_picks_up_later_files(spark, awkward_tables, tmp_path):
     plots = rows_of(awkward_tables, "plots")
     inbox = tmp_path / "in"
