@@ -2,28 +2,30 @@
 
 Each query keeps a *beam* of the nearest nodes it has met. In a hop, the blocks that hold its unvisited beam nodes
 name their circles, and the blocks that hold those measure them. All queries hop together until no beam changes, so
-neither the graph nor the queries have to fit anywhere.
+neither the graph nor the queries have to fit anywhere. A block that too many queries reach is copied to several tasks.
 """
 
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from corpusmill.core.joins import salted_join
+from corpusmill.core.joins import Lookup, salted_join
 from corpusmill.core.ragged import as_matrix, bounds_of, flatten, nest, owners_of, row_sums, run_bounds, slices
-from corpusmill.core.ranking import top_k_per_group
+from corpusmill.core.ranking import running_totals, top_k_per_group
 from corpusmill.core.scratch import Iterations, materialize, releasing_shuffles
 from corpusmill.llm.neighbour_graph import NeighbourGraph, build_graph, by_block, usable_vectors
 
 BEAM_NODES_PER_TASK = 50_000
+# A request carries its query's vector, and a task takes requests with about this many components in all.
+REQUEST_NUMBERS_PER_TASK = 1 << 22
 _NUMBERS_AT_ONCE = 1 << 20
 _BEAMS = "query long, nodes array<long>, distances array<double>, fresh array<boolean>"
 
@@ -86,6 +88,7 @@ class _Search:
     n_points: int
     width: int
     states: Iterations
+    stored_requests: Iterations = field(default_factory=lambda: Iterations("requests"))
 
     def run(self, earlier: DataFrame | None) -> DataFrame:
         """Rows of ``_BEAMS`` in which no node is ``fresh``, that is unvisited, any more."""
@@ -109,8 +112,7 @@ class _Search:
         active = beams.where(F.array_contains("fresh", True)).join(self.points, "query")
         visits = self._route(active.select("query", "vector", bound.alias("bound"), fresh.alias("nodes")))
         n_blocks = self.graph.n_blocks
-        circles = by_block(self.graph.circles.drop("distances"), F.col("node"), n_blocks)
-        return by_block(visits, F.col("nodes")[0], n_blocks).cogroup(circles).applyInArrow(
+        return self._deliver(visits, self.graph.circles.drop("distances")).applyInArrow(
             lambda asked, held: _name_circles(asked, held, n_blocks), visits.schema
         )
 
@@ -128,15 +130,38 @@ class _Search:
         return typed.mapInArrow(split, f"query long, vector {vector_type}, bound double, nodes array<long>")
 
     def _advance(self, requests: DataFrame, beams: DataFrame | None) -> DataFrame:
-        n_blocks, width = self.graph.n_blocks, self.width
-        vectors = by_block(self.graph.nodes.drop("digest"), F.col("node"), n_blocks)
-        met = by_block(requests, F.col("nodes")[0], n_blocks).cogroup(vectors).applyInArrow(_measure, _BEAMS)
+        width = self.width
+        met = self._deliver(requests, self.graph.nodes.drop("digest")).applyInArrow(_measure, _BEAMS)
         visited = F.array_repeat(F.lit(False), F.size("nodes"))
         known = met if beams is None else met.unionByName(beams.withColumn("fresh", visited))
         n_tasks = max(math.ceil(self.n_points * width / BEAM_NODES_PER_TASK), 1)
         merged = by_block(known, F.xxhash64("query"), n_tasks).applyInArrow(lambda rows: _merge(rows, width), _BEAMS)
         return self.states.advance(merged)
 
+    def _deliver(self, requests: DataFrame, held: DataFrame) -> PandasCogroupedOps:
+        """Bring requests to the rows ``held`` by their block; they are counted first if they could overfill a task."""
+        n_blocks, limit = self.graph.n_blocks, max(REQUEST_NUMBERS_PER_TASK // self.graph.dimension, 1)
+        if self.n_points * min(n_blocks, self.width) <= limit:
+            return by_block(requests, F.col("nodes")[0], n_blocks).cogroup(by_block(held, F.col("node"), n_blocks))
+        return share_blocks(self.stored_requests.advance(requests), held, n_blocks, limit)
+
+
+def share_blocks(requests: DataFrame, held: DataFrame, n_blocks: int, limit: int) -> PandasCogroupedOps:
+    """Deal each block's requests by query to tasks of about ``limit``, each with a copy of the block's ``held`` rows.
+
+    A block without requests is not sent anywhere.
+    """
+    asked = requests.withColumn("home", F.col("nodes")[0] % n_blocks)
+    copies = asked.groupBy("home").agg(F.ceil(F.count("*") / limit).alias("copies"))
+    tasks = materialize(running_totals(copies, ["home"], "copies", "first"), "tasks")
+    n_tasks, of_block, first = tasks.agg(F.sum("copies")).first()[0] or 1, Lookup(tasks, "home"), F.col("first")
+    own_task = first + F.pmod(F.xxhash64("query"), F.col("copies"))
+    every_task = F.explode(F.sequence(first, first + F.col("copies") - 1))
+    dealt = of_block.join(asked).select(*requests.columns, own_task.alias("task"))
+    blocks = of_block.join(held.withColumn("home", F.col("node") % n_blocks))
+    copied = blocks.select(*held.columns, every_task.alias("task"))
+    return by_block(dealt, F.col("task"), n_tasks).cogroup(by_block(copied, F.col("task"), n_tasks))
+
 
 def _per_block(requests: pa.Table, owners: np.ndarray, nodes: np.ndarray, n_blocks: int) -> pa.Table:
     """Copies of the requests that ask for these nodes, one for each block and without repeated nodes."""

@@ -4,10 +4,11 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpusmill.core.rows import small_frame
-from corpusmill.llm.graph_search import search_graph
+from corpusmill.llm.graph_search import search_graph, share_blocks
 from corpusmill.llm.neighbour_graph import build_graph
 from corpusmill.llm.queries import nearest_vectors
 from tests.support import tuples, write_table
@@ -56,6 +57,26 @@ def test_settled_circles_keep_their_links_until_none_is_fresh(spark):
     np.testing.assert_allclose([row.distances[:5] for row in circles], exact, atol=1e-5)
 
 
+def test_a_block_that_most_queries_reach_is_shared_among_tasks(spark, as_if_huge):
+    def describe(asked, held):
+        is_served = np.isin(np.concatenate(asked["nodes"].to_pylist()), held["node"]).all()
+        return pa.table({"n_requests": [len(asked)], "n_held": [len(held)], "is_served": [is_served]})
+
+    requests = spark.range(3_000).selectExpr("id AS query", "array(IF(id < 2900, 7, id % 5)) AS nodes")
+    shared = share_blocks(requests, spark.range(100).toDF("node"), n_blocks=10, limit=500)
+    tasks = shared.applyInArrow(describe, "n_requests long, n_held long, is_served boolean").toPandas()
+    assert len(tasks) == 6 + 5 and tasks.n_requests.sum() == 3_000 and tasks.n_requests.max() < 600
+    assert tasks.is_served.all() and set(tasks.n_held) == {10}
+
+
+def test_sharing_blocks_changes_no_answer(spark, monkeypatch):
+    vectors = vector_table(spark, np.random.default_rng(2).normal(size=(150, 4)))
+    graph = build_graph(vectors)
+    unshared = tuples(search_graph(graph, vectors, beam=16))
+    monkeypatch.setattr("corpusmill.llm.graph_search.REQUEST_NUMBERS_PER_TASK", 4 * 40)
+    assert tuples(search_graph(graph, vectors, beam=16)) == unshared and len(unshared) == 1_500
+
+
 def test_unusable_vectors_ties_repeats_and_fewer_candidates_than_wanted(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [
