@@ -34,6 +34,7 @@ from corpusmill.jobs import (
     topic_corpus,
     topic_inference,
     topic_model,
+    topic_pipeline,
     word_vectors,
 )
 from corpusmill.plans import catalog
@@ -66,6 +67,7 @@ COMMANDS: dict[str, Callable] = {
     "topic-model": topic_model.run,
     "online-topics": online_topics.run,
     "topic-inference": topic_inference.run,
+    "topic-pipeline": topic_pipeline.run,
     "stream-polarity": scoring.score_by_polarity,
     "stream-classifier": scoring.score_by_classifier,
     "stream-pipeline": scoring.score_by_pipeline,
@@ -73,6 +75,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-topics": scoring.infer_plot_topics,
     "stream-topic-training": topics.learn_topics,
     "stream-topic-loss": topics.validate,
+    "stream-message-topics": scoring.infer_message_topics,
     "stream-documents": search.index_deliveries,
     "stream-facets": search.refresh_facets,
     "load-plots": search.load_plots,

@@ -96,10 +96,14 @@ def letter_words(documents: DataFrame, key: str, text: str, lexicon: Lexicon) ->
     return _content_lemmas(documents, key, F.array_remove(words, "br"), lexicon)
 
 
+def topic_tokens(text: Column | str) -> Column:
+    """The lower-cased words outside tags, without digits and short words."""
+    return drop_numbers(find_all(remove_tags(F.lower(text)), rf"[\p{{L}}_\p{{Nl}}\p{{No}}]{{{MIN_WORD_LENGTH},}}"))
+
+
 def topic_words(documents: DataFrame, key: str, text: str, lexicon: Lexicon) -> DataFrame:
     """Add ``words``: the lower-cased words without tags, digits, short words or stop words, as lemmas."""
-    words = find_all(remove_tags(F.lower(text)), rf"[\p{{L}}_\p{{Nl}}\p{{No}}]{{{MIN_WORD_LENGTH},}}")
-    return _content_lemmas(documents, key, drop_numbers(words), lexicon)
+    return _content_lemmas(documents, key, topic_tokens(text), lexicon)
 
 
 def report_words(cleaned: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:

@@ -10,7 +10,15 @@ from corpusmill.core.scratch import materialize, scratch_path
 from corpusmill.functions.arrays import constant_array
 from corpusmill.functions.numbers import TRAIN, split_of
 from corpusmill.functions.tokens import terms
-from corpusmill.jobs import folder_topics, message_topics, online_topics, topic_corpus, topic_inference, topic_model
+from corpusmill.jobs import (
+    folder_topics,
+    message_topics,
+    online_topics,
+    topic_corpus,
+    topic_inference,
+    topic_model,
+    topic_pipeline,
+)
 from corpusmill.operators.embeddings.skipgram import SkipGram
 from corpusmill.operators.embeddings.word_vectors import WordVectors
 from corpusmill.operators.text.cleaning import message_bodies, topic_words
@@ -72,6 +80,12 @@ def topic_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _train_and_store(spark, sf_dir, scratch_path(spark, "topic-model"))
 
 
+def topic_pipeline_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store cleaning, vocabulary and topics as one pipeline, and return each raw message's topics under it."""
+    inputs = [table_path(sf_dir, name) for name in ("messages", "lexicon")]
+    return spark.read.parquet(f"{topic_pipeline.run(spark, *inputs, scratch_path(spark, 'topics'))}/mixtures")
+
+
 def online_topic_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the training corpus, train on its mini-batches and return the topics with the validation loss."""
     corpus = scratch_path(spark, "corpus")
