@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.core import scratch
 from corpusmill.core.rows import small_frame
+from corpusmill.core.runtime import session_with
 from corpusmill.core.storage import Location
 from corpusmill.sources.keyed_table import KeyedTable
 from corpusmill.sources.versions import Versions, publish, published
@@ -116,3 +117,9 @@ def test_a_long_run_expires_its_own_versions_and_no_others(spark, tmp_path, monk
         table.upsert(small_frame(spark, [(number, "this run")], SCHEMA))
         assert len(list(tmp_path.glob("_versions/*.json"))) <= 3 and len(list(tmp_path.glob("part-*"))) <= 6
     assert table.read().count() == 13 and earlier <= set(tmp_path.rglob("*"))
+
+
+def test_a_derived_session_inherits_a_shared_folder_that_was_named_after_the_start(spark, tmp_path):
+    parent = spark.newSession()
+    parent._jconf.setConfString(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
+    assert scratch.shared_folder(session_with(parent, {})) == str(tmp_path)
