@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import never_broadcast
 from corpusmill.operators.search.documents import DOCUMENT_SCHEMA, ENTITY_FIELDS, newest_annotations, search_documents
 from corpusmill.sources.keyed_table import KeyedTable
 
@@ -28,7 +29,8 @@ class SearchIndex:
     def load(self, records: DataFrame, titled_plots: DataFrame) -> None:
         """Merge valid records with what is stored for their lines."""
         stored = self._table.read_matching(records.select("line_no").distinct())
-        arrived = search_documents(titled_plots.join(newest_annotations(records), "line_no"), *_DELIVERED_FIELDS)
+        annotated = titled_plots.join(never_broadcast(newest_annotations(records)), "line_no")
+        arrived = search_documents(annotated, *_DELIVERED_FIELDS)
         self._table.upsert(_keep_newer_lists(arrived, stored))
 
     def replace(self, annotated_plots: DataFrame, load_id: int) -> None:
@@ -44,4 +46,4 @@ def _keep_newer_lists(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         stays = F.col(delivery).isNull() | (before[delivery] > F.col(delivery))
         merged.update({name: F.when(stays, before[name]).otherwise(F.col(name)) for name in (delivery, *fields)})
     previous = stored.select("line_no", F.struct(*merged).alias("stored"))
-    return arrived.join(previous, "line_no", "left").withColumns(merged).drop("stored")
+    return arrived.join(never_broadcast(previous), "line_no", "left").withColumns(merged).drop("stored")
