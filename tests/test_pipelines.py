@@ -176,3 +176,9 @@ def test_classifier_job_beats_the_log_loss_of_naive_bayes(spark, large_tables, t
     margins = np.array([weights[held[i]].sum(axis=0) for i in np.flatnonzero(is_test)]) + np.log(np.bincount(truth))
     naive_loss = np.logaddexp.reduce(margins, axis=1) - margins[np.arange(len(margins)), truth[is_test]]
     assert metrics.log_loss < naive_loss.mean()
+
+
+def test_a_block_of_training_rows_outweighs_the_weights_that_are_passed_over_for_it(spark):
+    rows = small_frame(spark, [(f"word{n}", f"kind{n}") for n in range(20)], "text string, kind string")
+    softmax = fit_ngram_classifier(rows, "text", "kind", max_iterations=1).stages[-2]
+    assert softmax.getMaxBlockSizeInMB() * 2**20 > 8 * softmax.numFeatures * softmax.numClasses
