@@ -1,8 +1,8 @@
 """Keeping search documents and their dashboard current while deliveries arrive late, twice or corrected.
 
 Spark's keyed state holds, for each line, its titled plot and the newest valid record of each job. A batch touches
-only the state of its own lines and reads no stored table. Plots may come at the first start, at any time later by
-:func:`load_plots`, or both, and each load is read once.
+only the pages of state that hold its own lines and reads no stored table. Plots may come at the first start, at any
+time later by :func:`load_plots`, or both, and each load is read once.
 """
 
 from collections.abc import Sequence
@@ -29,7 +29,7 @@ from corpusmill.streaming.state import (
     aggregate_state,
     aggregated_records,
     record_changes,
-    stateful_session,
+    record_session,
 )
 
 # Each job has the slot of its position, and the plot has the next.
@@ -41,7 +41,7 @@ def index_deliveries(
     spark: SparkSession, deliveries: Arrivals, plots: str | None, movies: str | None, output: str
 ) -> StreamingQuery:
     """Upsert into ``<output>/documents`` and put unusable records in ``<output>/quarantine``."""
-    spark = stateful_session(spark)
+    spark = record_session(spark)
     index, contents = SearchIndex(spark, output), F.col("contents")
     record = F.to_json(F.struct("delivery_id", named_spans("items").alias("spans")))
     parts = _delivered_parts(spark, deliveries, record, rejected=F.to_json(rejection()))
@@ -70,7 +70,7 @@ def refresh_facets(
     spark: SparkSession, deliveries: Arrivals, plots: str | None, movies: str | None, output: str
 ) -> StreamingQuery:
     """Publish the facets of the search documents, and their total, after every batch."""
-    spark = stateful_session(spark)
+    spark = record_session(spark)
     dashboards = Dashboards(spark, f"{output}/dashboard", FACET_FIELDS)
     bare = F.transform(named_spans("items"), lambda span: span.dropFields("begin_offset", "end_offset", "score"))
     values = F.array_distinct(bare)

@@ -230,3 +230,20 @@ def test_reloaded_classifier_scores_arrivals_as_it_did_before_storing(spark, awk
     assert sorted(rows.review_id) == sorted(rows_of(awkward_tables, "reviews")["review_id"].to_pylist())
     assert rows.score.nunique() > 10
     assert rows.score.tolist() == pytest.approx(rows.batch_score.tolist(), abs=1e-9)
+
+
+def test_neighbouring_lines_share_a_page_of_state_and_are_corrected_one_by_one(spark, tmp_path):
+    inbox, output = Arrivals(deliver_phrases(tmp_path, [f"p{line}" for line in range(100)])), str(tmp_path / "out")
+    query = search.index_deliveries(spark, inbox, None, None, output)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 4
+
+    phrase = '{"KeyPhrases": [{"Text": "new"}]}'
+    rows = [(500, 31, "phrases", phrase), (-1, 32, "phrases", phrase), (501, -1, "phrases", phrase)]
+    rows.append((502, -1, "entities", '{"Entities": []}'))
+    deliver(pq.read_table(write_table(tmp_path, "plot_annotations", rows)), tmp_path / "in", "b")
+    plots = write_table(tmp_path, "plots", [(line, 0, "A plot") for line in range(-1, 100)])
+    search.load_plots(spark, plots, write_films(tmp_path, ["Dawn"]), output)
+    search.index_deliveries(spark, inbox, None, None, output).awaitTermination()
+    stored = span_texts(SearchIndex(spark, output).documents()).select("line_no", "keyphrases")
+    assert dict(stored.collect()) == {line: [f"p{line}"] for line in range(100)} | {-1: ["new"], 31: ["new"]}
