@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators.text.cleaning import message_bodies, topic_words
 from corpusmill.operators.text.lexicon import Lexicon
-from corpusmill.operators.text.vocabulary import with_count_arrays
 from corpusmill.operators.topics.inference import TopicModel
 from corpusmill.operators.topics.reports import QUALITY_TERMS, top_terms, with_main_topic
 from corpusmill.sources.messages import read_messages
@@ -33,8 +32,8 @@ def run(
     stored = TopicModel.load(spark, f"{published(spark, model)}/model.json")
     bodies = message_bodies(read_messages(spark, messages, inventory, prefix))
     words = topic_words(bodies, "message_id", "body", Lexicon.read(spark, lexicon))
-    vectors = with_count_arrays(words, F.col("words"), stored.terms).withColumn("n_words", F.size("words"))
-    mixtures = stored.infer(vectors.where(F.lit(stored.trained))).select(
+    inferred = words.where(F.lit(stored.trained)).withColumn("inferred", stored.infer_words("words"))
+    mixtures = inferred.select("message_id", "path", "inferred.*").select(
         "message_id",
         "path",
         "n_tokens",
