@@ -4,9 +4,10 @@ Outputs: ``vocabulary``, with which later text can be encoded, and ``vectors``,
 """
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from corpusmill.core.scratch import store
-from corpusmill.functions.tokens import terms
+from corpusmill.core.scratch import materialize, store
+from corpusmill.functions.tokens import count_terms, terms
 from corpusmill.operators.text.vocabulary import fit_vocabulary, weigh_terms
 from corpusmill.sources.tables import read_parquet
 from corpusmill.sources.versions import publish, published
@@ -15,9 +16,11 @@ from corpusmill.sources.versions import publish, published
 def run(spark: SparkSession, documents: str, output: str) -> str:
     """Fit the vocabulary on a Parquet table of ``(doc_id, text)`` and encode every document with it."""
     corpus = read_parquet(spark, documents, "documents", spread=True)
+    counted = materialize(corpus.select("doc_id", count_terms(terms("text")).alias("entries")), "term-counts")
     with publish(spark, output) as folder:
-        vocabulary = store(fit_vocabulary(corpus, terms("text")), f"{folder}/vocabulary")
-        weigh_terms(corpus, "doc_id", terms("text"), vocabulary).write.parquet(f"{folder}/vectors")
+        vocabulary = store(fit_vocabulary(counted, F.col("entries")), f"{folder}/vocabulary")
+        vectors = weigh_terms(counted, "doc_id", F.col("entries"), vocabulary)
+        vectors.write.parquet(f"{folder}/vectors", compression="zstd")
     return folder
 
 

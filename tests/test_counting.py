@@ -8,6 +8,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from corpusmill.core.joins import MAX_BYTES_SETTING, MAX_ROWS_SETTING
 from corpusmill.core.rows import small_frame
 from corpusmill.core.scratch import materialize
 from corpusmill.functions.tokens import terms
@@ -103,3 +104,19 @@ def test_new_documents_are_encoded_with_a_published_vocabulary(spark, tmp_path):
     folder = text_vectorizing.encode(spark, new, str(tmp_path / "fitted"), str(tmp_path / "encoded"))
     expected = (3, "dog", 1, 1, 2, 1.0, math.log(3 / 2) + 1, 1.0)
     assert tuples(spark.read.parquet(f"{folder}/vectors")) == [pytest.approx(expected)]
+
+
+def test_a_large_vocabulary_gives_the_same_weights_without_sorting_every_entry(spark, configure):
+    texts = [(i, f"the the and w{i % 7} rare{i} rare{i} pair{i // 2}") for i in range(40)]
+    fitted = vocabulary.fit_vocabulary(small_frame(spark, texts, "id int, text string"), terms("text"))
+    others = [(3, "the rare3 unicorn"), (None, "the rare1"), (None, "and"), (50, None), (51, "unicorn"), (52, "rare9")]
+    documents = small_frame(spark, texts + others, "id int, text string")
+    side_by_side = documents.coalesce(1).sortWithinPartitions("id")
+    expected = tuples(vocabulary.weigh_terms(side_by_side, "id", terms("text"), fitted))
+
+    configure({MAX_BYTES_SETTING: "2000", MAX_ROWS_SETTING: "9", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    weighted = vocabulary.weigh_terms(documents, "id", terms("text"), fitted)
+    assert tuples(weighted) == [pytest.approx(row) for row in expected]
+    assert "Window" not in weighted._jdf.queryExecution().executedPlan().toString()
+    lengths = weighted.groupBy("id").agg(F.sum(F.col("tf") ** 2), F.sum(F.col("tfidf") ** 2)).drop("id")
+    assert tuples(lengths) == [pytest.approx((1, 1))] * 42
