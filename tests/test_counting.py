@@ -1,8 +1,11 @@
 """Vocabularies, weightings, profiles and the approximate counts."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import regex
@@ -120,3 +123,19 @@ def test_a_large_vocabulary_gives_the_same_weights_without_sorting_every_entry(s
     assert "Window" not in weighted._jdf.queryExecution().executedPlan().toString()
     lengths = weighted.groupBy("id").agg(F.sum(F.col("tf") ** 2), F.sum(F.col("tfidf") ** 2)).drop("id")
     assert tuples(lengths) == [pytest.approx((1, 1))] * 42
+
+
+def test_a_long_batch_is_counted_exactly_in_a_few_bytes_per_token():
+    codes = np.random.default_rng(0).zipf(1.1, 2_000_000) % 50_000
+    lists = pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, 500), pa.array(codes).cast("string"))
+    tracemalloc.start()
+    reported = pa.Table.from_batches(frequencies._heavy_ngrams(lists, 4, 20, 0.0001)).to_pandas()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * len(codes)
+
+    rows = codes.reshape(-1, 500)
+    pairs, counts = np.unique(rows[:, :-1] * 50_000 + rows[:, 1:], return_counts=True)
+    heavy = counts > 0.0001 * counts.sum()
+    expected = {f"{pair // 50_000} {pair % 50_000}": count for pair, count in zip(pairs[heavy], counts[heavy])}
+    assert reported[reported["size"] == 2].set_index("ngram")["count"].to_dict() == expected
