@@ -18,7 +18,6 @@ from corpusmill.operators.search.documents import FACET_FIELDS, facet_lists, spa
 from corpusmill.operators.search.facets import drill_down, holding
 from corpusmill.operators.search.index import SearchIndex
 from corpusmill.sources.deliveries import JOBS, OK, REJECTION_SCHEMA, SPAN, named_spans, parse_deliveries, rejection
-from corpusmill.sources.tables import SCHEMAS
 from corpusmill.sources.versions import publish, published
 from corpusmill.streaming.arrivals import Arrivals, append_batch, checkpoint_of
 from corpusmill.streaming.plot_loads import PlotLoads
@@ -134,7 +133,7 @@ def _delivered_parts(
     spark: SparkSession, deliveries: Arrivals, valid: Column, rejected: Column | None = None
 ) -> DataFrame:
     """The stream of what is kept of ``valid`` records and, if it is given, passed on of ``rejected`` ones."""
-    parsed, is_ok = parse_deliveries(deliveries.read(spark, SCHEMAS["plot_annotations"])), F.col("status") == OK
+    parsed, is_ok = parse_deliveries(deliveries.read_spread(spark, "plot_annotations")), F.col("status") == OK
     return (parsed.where(is_ok) if rejected is None else parsed).select(
         F.when(is_ok, F.col("line_no")).otherwise(F.col("delivery_id")).alias("key"),
         F.when(is_ok, F.array_position(F.lit(list(JOBS)), F.col("job")) - 1).otherwise(NO_SLOT).alias("slot"),

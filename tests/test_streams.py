@@ -247,3 +247,14 @@ def test_neighbouring_lines_share_a_page_of_state_and_are_corrected_one_by_one(s
     search.index_deliveries(spark, inbox, None, None, output).awaitTermination()
     stored = span_texts(SearchIndex(spark, output).documents()).select("line_no", "keyphrases")
     assert dict(stored.collect()) == {line: [f"p{line}"] for line in range(100)} | {-1: ["new"], 31: ["new"]}
+
+
+def test_one_file_of_deliveries_is_parsed_by_all_cores_and_counted_exactly(spark, tmp_path, capsys):
+    inbox, output = Arrivals(deliver_phrases(tmp_path, "ab" * 50), files_per_batch=1), str(tmp_path / "out")
+    plots = write_table(tmp_path, "plots", [(line, 0, "A plot") for line in range(99)])
+    query = search.refresh_facets(spark, inbox, plots, write_films(tmp_path, ["Dawn"]), output)
+    query.awaitTermination()
+    query.explain()
+    assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in capsys.readouterr().out
+    counts = search.counts_after(spark, output).where("field = 'keyphrases'")
+    assert tuples(counts) == [("keyphrases", "a", 50), ("keyphrases", "b", 49)]
